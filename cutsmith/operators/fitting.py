@@ -136,7 +136,9 @@ class _Descent:
         else:
             self.damping = max(10 * self.damping, 1e-3)
         self.finished = self.converged or self.products is None or self.damping > 1e12
-        if not self.finished:
+        if self.converged:
+            self.best = self.best + self._step(0.0)
+        elif not self.finished:
             self.trial = self.best + self._step(self.damping)
 
     def scale(self) -> np.ndarray:

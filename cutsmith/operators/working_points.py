@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.numeric import INFINITY, is_finite, nan_to_null
-from cutsmith.functions.sql import array, choose, named, number, quote, text
+from cutsmith.functions.sql import array, doubles, named, number, quote, text, texts
 from cutsmith.operators.columns import require_columns, with_columns
 from cutsmith.operators.scoring import GREATER, LESS
 from cutsmith.runtime import collect_model, literal_table
@@ -23,6 +23,7 @@ WORKING_POINTS_SCHEMA = f"source string, region string, wp string, target_eff do
 # The bound that stands for an open side of a window.
 OPEN_BOUND = 1e30
 
+_NUMERIC_BOUNDS = f"nvl(c.lo, -{INFINITY}) AS lo, nvl(c.hi, {INFINITY}) AS hi"
 _WP_DIGITS = "nullif(regexp_extract(wp, '[0-9]+', 0), '')"
 
 
@@ -64,28 +65,32 @@ class WorkingPoints:
         ``failures`` holds a 0 or 1 for each of ``variables``. Catalyst drops whichever of these goes unused.
         """
         self.check(rows)
-        bounds, fails, strict = {}, {}, []
+        bounds, fails, strict = {}, [], []
         for slot, variable in enumerate(self.variables):
             value, lo, hi = quote(variable), f"cut_lo_{slot}", f"cut_hi_{slot}"
-            for name, side, open_side in ((lo, "lo", f"-{INFINITY}"), (hi, "hi", INFINITY)):
-                bounds[name] = f"IF({cut_on(text(variable))} IS NULL, NULL, nvl({cut_on(text(variable))}.{side}, {open_side}))"
-            fails[f"fails_{slot}"] = f"IF({lo} IS NULL OR {value} >= {lo} AND {value} <= {hi}, 0, 1)"
+            bounds |= {lo: f"windows[{text(variable)}].lo", hi: f"windows[{text(variable)}].hi"}
+            fails.append(f"IF({lo} IS NULL OR {value} >= {lo} AND {value} <= {hi}, 0, 1)")
             strict.append(f"IF({lo} IS NULL OR {value} > {lo} AND {value} < {hi}, 0, 1)")
-        n_failed = " + ".join(["0", *fails])
-        failed_slot = " + ".join(["0", *(f"{slot} * {name}" for slot, name in enumerate(fails))])
-        flagged = with_columns(rows.join(self.table.select(*POINT, *named(**bounds)), "region"), **fails)
-        return with_columns(
-            flagged,
-            n_failed=n_failed,
-            passes=f"{n_failed} = 0",
+        windows = named(windows=f"map_from_arrays(cuts.variable, transform(cuts, c -> struct({_NUMERIC_BOUNDS})))")
+        joined = rows.join(self.table.select(*POINT, *windows).select(*POINT, *named(**bounds)), "region")
+
+        # One sum counts the failed cuts in its upper 32 bits and adds up their slots in the lower ones.
+        tallied = with_columns(
+            joined,
+            tally=" + ".join(["0L", *(f"{flag} * {2**32 + slot}L" for slot, flag in enumerate(fails))]),
             passes_strict=f"{' + '.join(['0', *strict])} = 0",
-            only_failed=f"IF({n_failed} = 1, string({choose(failed_slot, map(text, self.variables))}), NULL)",
             failures=f"CAST({array(fails)} AS array<int>)",
-        ).drop(*bounds, *fails)
+        )
+        return with_columns(
+            tallied,
+            passes="tally = 0",
+            n_failed="int(tally >> 32)",
+            only_failed=f"IF(tally >> 32 = 1, get({texts(self.variables)}, int(tally - {2**32})), NULL)",
+        ).drop(*bounds, "tally")
 
     def slot(self, variable: str) -> str:
         """The position in ``variables`` of the variable that a SQL expression names."""
-        return f"int(array_position(CAST({array(map(text, self.variables))} AS array<string>), {variable})) - 1"
+        return f"int(array_position({texts(self.variables)}, {variable})) - 1"
 
     def with_verdicts(self, rows: DataFrame) -> DataFrame:
         """Keep one row per input row, and add two parallel arrays for the working points of its region.
@@ -93,14 +98,14 @@ class WorkingPoints:
         ``points`` holds (source, wp, target_eff) in name order, and ``verdicts`` says which of them the row passes.
         """
         self.check(rows)
-        window = f"struct({self.slot('c.variable')} AS slot, nvl(c.lo, -{INFINITY}) AS lo, nvl(c.hi, {INFINITY}) AS hi)"
+        window = f"struct({self.slot('c.variable')} AS slot, {_NUMERIC_BOUNDS})"
         entry = f"struct(struct(source, wp, target_eff) AS point, transform(cuts, c -> {window}) AS windows)"
         per_region = (
             self.table.groupBy("region")
             .agg(*named(entries=f"sort_array(collect_list({entry}))"))
             .selectExpr("region", "entries.point AS points", "entries.windows AS windows")
         )
-        valued = with_columns(rows, cut_values=f"CAST({array(map(quote, self.variables))} AS array<double>)")
+        valued = with_columns(rows, cut_values=doubles(self.variables))
         meets = "coalesce(cut_values[c.slot] >= c.lo AND cut_values[c.slot] <= c.hi, false)"
         verdicts = f"transform(windows, own -> forall(own, c -> {meets}))"
         return with_columns(valued.join(per_region, "region"), verdicts=verdicts).drop("cut_values", "windows")
