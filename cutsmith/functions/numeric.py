@@ -5,6 +5,7 @@ would accept it; with these helpers a missing number meets no comparison.
 """
 
 INFINITY = "double('inf')"
+NAN = "double('nan')"
 
 
 def is_present(value: str) -> str:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cutsmith.functions.sql import array, quote, text
+from cutsmith.functions.sql import is_in, quote, text, texts
 from cutsmith.operators.columns import require_columns
 from cutsmith.operators.selection import SIGNAL
 
@@ -41,15 +41,16 @@ Search = Generator[Measurement, np.ndarray, Any]
 def pack_rows(rows: DataFrame, regions: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Blocks (region, is_signal, matrix) of the rows in these regions, built in place without a shuffle."""
     require_columns(rows, variables, "cut variables")
-    region_no = f"array_position(CAST({array(map(text, regions))} AS array<string>), region) - 1"
-    numbers = rows.where(rows["region"].isin(list(regions))).selectExpr(
+    region_no = f"array_position({texts(regions)}, region) - 1"
+    numbers = rows.where(is_in("region", regions)).selectExpr(
         f"2 * ({region_no}) + int(cls = {text(SIGNAL)}) AS group_no",
         *(f"double({quote(name)}) AS number_{i}" for i, name in enumerate(["weight", *variables])),
     )
 
     def block(group_no: int, pieces: list[np.ndarray]) -> pa.RecordBatch:
         matrix = np.concatenate(pieces, axis=1).tobytes()
-        return pa.record_batch([[regions[group_no // 2]], [bool(group_no % 2)], [matrix]], ["region", "is_signal", "matrix"])
+        region, is_signal = regions[group_no // 2], bool(group_no % 2)
+        return pa.record_batch({"region": [region], "is_signal": [is_signal], "matrix": [matrix]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = defaultdict(list)
@@ -131,9 +132,10 @@ def _task_sums(measurements: Sequence[Measurement], variables: Sequence[str], en
         for batch in batches:
             for region, is_signal, matrix in zip(batch["region"].to_pylist(), batch["is_signal"], batch["matrix"]):
                 columns, weights = unpack(matrix, variables)
+                class_no = 0 if is_signal.as_py() else 1
                 for measurement, share in zip(measurements, shares):
                     if measurement.region == region:
-                        share[0 if is_signal.as_py() else 1] += np.append(measurement.sums(columns, weights), weights.sum())
+                        share[class_no] += np.append(measurement.sums(columns, weights), weights.sum())
         yield pa.record_batch([[sums.tobytes()]], ["sums"])
 
     return measure

@@ -13,7 +13,7 @@ def describe_columns(rows: DataFrame, order: str = "row_id") -> DataFrame:
 
     The first row is the one with the least ``order``, a SQL expression.
     """
-    fields = [(field.name, field.dataType.simpleString(), isinstance(field.dataType, NumericType)) for field in rows.schema]
+    fields = [(name, kind, isinstance(rows.schema[name].dataType, NumericType)) for name, kind in rows.dtypes]
     columns = literal_table(
         rows.sparkSession,
         ((column_no, *field) for column_no, field in enumerate(fields)),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.binning import Axes, bin_on_axis, inside_axis
 from cutsmith.functions.numeric import ratio
-from cutsmith.functions.sql import array, choose, each, named, quote, text
+from cutsmith.functions.sql import doubles, each, named, text, texts
 from cutsmith.operators.columns import require_columns, with_columns
 
 
@@ -27,13 +27,13 @@ def histograms(rows: DataFrame, keys: Sequence[str], axes: Axes, **sums: str) ->
     """
     require_columns(rows, axes, "histogram variables")
     sums = sums or {"n": "count(*)", "sum_w": "sum(weight)"}
-    binnings, values = list(axes.values()), array(f"double({quote(name)})" for name in axes)
+    binnings = list(axes.values())
     return (
-        rows.selectExpr("*", f"posexplode({values}) AS (axis_no, axis_value)")
+        rows.selectExpr("*", f"posexplode({doubles(axes)}) AS (axis_no, axis_value)")
         .where(inside_axis(binnings, "axis_no", "axis_value"))
         .groupBy(*keys, "axis_no", *named(bin=bin_on_axis(binnings, "axis_no", "axis_value")))
         .agg(*named(**sums))
-        .select(*keys, *named(variable=choose("axis_no", map(text, axes))), "bin", *sums)
+        .select(*keys, *named(variable=f"{texts(axes)}[axis_no]"), "bin", *sums)
     )
 
 

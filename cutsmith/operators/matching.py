@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from cutsmith.functions.kinematics import delta_eta, delta_phi, delta_r
-from cutsmith.functions.numeric import nan_to_null
+from cutsmith.functions.numeric import NAN, nan_to_null
 from cutsmith.functions.sql import named, number, quote
 from cutsmith.operators.columns import with_columns
 
@@ -52,6 +52,11 @@ def truth_label(cone: str, *, require_match: bool = False) -> str:
         ELSE {UNMATCHED} END"""
 
 
+def electron_fields(events: DataFrame) -> list[str]:
+    """The measurements that the events hold for each electron."""
+    return events.schema["reco"].dataType.elementType.names
+
+
 def true_electrons(events: DataFrame) -> DataFrame:
     """One row per stable true electron, with its position among them and in the whole truth list."""
     return (
@@ -64,8 +69,8 @@ def true_electrons(events: DataFrame) -> DataFrame:
 def electron_pairs(events: DataFrame) -> DataFrame:
     """Every measured electron beside every stable true electron of the same event, with their distance."""
     pairs = (
-        _with_candidates(events)
-        .selectExpr(*EVENT_KEY, "candidates", "posexplode(arrays_zip(reco.eta, reco.phi)) AS (electron_idx, electron)")
+        _with_candidates(events, fields=())
+        .selectExpr(*EVENT_KEY, "candidates", "posexplode(reco) AS (electron_idx, electron)")
         .selectExpr(*EVENT_KEY, "electron_idx", "electron", "posexplode(candidates) AS (gen_idx, candidate)")
     )
     offsets = named(
@@ -90,19 +95,18 @@ def distinct_parents(events: DataFrame) -> DataFrame:
 def matched_electrons(events: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per measured electron: the event's columns, ``electron_idx`` and three structs.
 
-    ``electron`` holds the requested fields (all by default; naming them prunes the scan). ``matched`` is the nearest
-    stable true electron at any distance, the first one on a tie, and ``parent`` is that particle's distinct parent.
+    ``electron`` holds its direction and ``fields`` (all by default; naming them prunes the scan). ``matched`` is the
+    nearest stable true electron at any distance, the first on a tie, and ``parent`` is that one's distinct parent.
     """
     distance = delta_r(delta_eta("eta", "c.eta"), delta_phi("phi", "c.phi"))
-    ranked = f"struct(coalesce({distance}, double('nan')) AS gen_dr, k AS gen_idx, c.truth_idx, c.pt, c.pdgid)"
+    ranked = f"struct(coalesce({distance}, {NAN}) AS gen_dr, k AS gen_idx, c.truth_idx, c.pt, c.pdgid)"
     nearest = f"zip_with(reco.eta, reco.phi, (eta, phi) -> array_min(transform(candidates, (c, k) -> {ranked})))"
     # Using `candidates` twice also keeps Catalyst from inlining it, which would rebuild it for every electron.
     matches = f"IF(size(candidates) > 0, transform({nearest}, m -> IF(isnan(m.gen_dr), NULL, m)), NULL)"
     parents = f"transform(matches, m -> IF(m IS NULL, NULL, {_distinct_parent('m')}))"
-    electrons = "reco" if fields is None else f"arrays_zip({', '.join(f'reco.{quote(name)}' for name in fields)})"
 
-    per_event = with_columns(with_columns(_with_candidates(events), matches=matches), parents=parents)
-    return per_event.selectExpr("*", f"posexplode({electrons}) AS (electron_idx, electron)").selectExpr(
+    per_event = with_columns(with_columns(_with_candidates(events, fields), matches=matches), parents=parents)
+    return per_event.selectExpr("*", "posexplode(reco) AS (electron_idx, electron)").selectExpr(
         *(quote(name) for name in events.columns if name not in ("reco", "truth")),
         "electron_idx",
         "electron",
@@ -116,7 +120,7 @@ def build_ntuple(events: DataFrame, spec: NtupleSpec = NtupleSpec()) -> DataFram
 
     ``row_id`` is a hash of the electron's identity, so it is the same in every run and for every copy of an event.
     """
-    fields = spec.electron_fields or events.schema["reco"].dataType.elementType.names
+    fields = spec.electron_fields or electron_fields(events)
     return matched_electrons(events, spec.electron_fields).selectExpr(
         f"xxhash64(sample_name, {', '.join(EVENT_KEY)}, electron_idx) AS row_id",
         *EVENT_KEY,
@@ -129,14 +133,17 @@ def build_ntuple(events: DataFrame, spec: NtupleSpec = NtupleSpec()) -> DataFram
     )
 
 
-def _with_candidates(events: DataFrame) -> DataFrame:
+def _with_candidates(events: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Add ``candidates``, the event's stable true electrons, and ``longest_chain``, a bound on any walk from one."""
+    if fields is not None:
+        kept = ", ".join(f"reco.{quote(name)}" for name in dict.fromkeys(["eta", "phi", *fields]))
+        events = with_columns(events, reco=f"arrays_zip({kept})")
     candidate = "struct(i AS truth_idx, double(p.pt) AS pt, double(p.eta) AS eta, double(p.phi) AS phi, p.pdgid)"
     wanted = is_true_electron("p.pdgid", "p.status")
     return with_columns(
         events,
         candidates=f"array_compact(transform(truth, (p, i) -> IF({wanted}, {candidate}, NULL)))",
-        longest_chain=f"size(filter(truth.pdgid, code -> code IN ({ELECTRON}, -{ELECTRON})))",
+        longest_chain=f"size(truth) - size(array_remove(array_remove(truth.pdgid, {ELECTRON}), -{ELECTRON}))",
     )
 
 

@@ -13,7 +13,7 @@ from cutsmith.functions.binning import Binning, bin_on_axis, inside_axis
 from cutsmith.functions.numeric import is_finite
 from cutsmith.functions.sql import choose, named, text
 from cutsmith.operators.columns import resolving, with_columns
-from cutsmith.operators.quantiles import approximate_quantiles, exact_quantiles
+from cutsmith.operators.quantiles import quantiles
 
 _CELL = ("profile_no", "slice_no", "bin")
 
@@ -63,11 +63,7 @@ def quantile_profiles(
 ) -> DataFrame:
     """The count ``n`` and the named quantiles of y in every occupied bin, exact unless ``rank_error`` is given."""
     values = _binned(rows, profiles).selectExpr(*_CELL, "y AS value")
-    if rank_error:
-        quantiles = approximate_quantiles(values, _CELL, probabilities, rank_error)
-    else:
-        quantiles = exact_quantiles(values, _CELL, probabilities)
-    return _labelled(quantiles, profiles, (), list(probabilities))
+    return _labelled(quantiles(values, _CELL, probabilities, rank_error), profiles, (), list(probabilities))
 
 
 def profile_points(rows: DataFrame, profiles: Profiles) -> DataFrame:

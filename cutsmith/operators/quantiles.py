@@ -48,30 +48,27 @@ def least_values_reaching(
     return settled.selectExpr(*keys, "goal_no", "total", "lo AS value")
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """Per group, the count ``n`` of finite ``value``s and the named, linearly interpolated quantiles."""
-    goals, quantiles = [], {}
+def quantiles(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], rank_error: float = 0.0
+) -> DataFrame:
+    """Per group, the count ``n`` of finite ``value``s and the named quantiles, exact and linearly interpolated.
+
+    With a ``rank_error`` they are instead estimated in one scan, each to within ``rank_error * n`` ranks.
+    """
+    finite = values.where(is_finite("value"))
+    if rank_error:
+        sketch = f"percentile_approx(value, {array(map(number, probabilities.values()))}, {round(1 / rank_error)})"
+        estimates = {name: f"{sketch}[{place}]" for place, name in enumerate(probabilities)}
+        return finite.groupBy(*keys).agg(*named(n="count(*)", **estimates))
+
+    goals, interpolated = [], {}
     for name, probability in probabilities.items():
         position = f"({number(probability)} * (total - 1))"
         lower, upper = (f"max(value) FILTER (WHERE goal_no = {len(goals) + offset})" for offset in (0, 1))
-        quantiles[name] = f"{lower} + ({position} - floor({position})) * ({upper} - {lower})"
+        interpolated[name] = f"{lower} + ({position} - floor({position})) * ({upper} - {lower})"
         goals += [f"reached > floor({position})", f"reached > ceil({position})"]
-    counted = values.where(is_finite("value")).selectExpr(*keys, "value", "1L AS weight")
-    neighbours = least_values_reaching(counted, keys, goals)
-    return neighbours.groupBy(*keys, "total").agg(*named(**quantiles)).withColumnRenamed("total", "n")
-
-
-def approximate_quantiles(
-    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], rank_error: float
-) -> DataFrame:
-    """The columns of ``exact_quantiles`` from one scan; each estimate is within ``rank_error * n`` ranks."""
-    sketch = f"percentile_approx(value, {array(map(number, probabilities.values()))}, {round(1 / rank_error)})"
-    return (
-        values.where(is_finite("value"))
-        .groupBy(*keys)
-        .agg(*named(n="count(*)", estimates=sketch))
-        .select(*keys, "n", *named(**{name: f"estimates[{i}]" for i, name in enumerate(probabilities)}))
-    )
+    neighbours = least_values_reaching(finite.selectExpr(*keys, "value", "1L AS weight"), keys, goals)
+    return neighbours.groupBy(*keys, "total").agg(*named(**interpolated)).withColumnRenamed("total", "n")
 
 
 def _weight_of_earlier_cells(keys: Sequence[str]) -> str:

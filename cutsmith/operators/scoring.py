@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cutsmith.functions.numeric import is_finite, ratio, root, sum_where
-from cutsmith.functions.sql import array, named, number, text
+from cutsmith.functions.sql import named, number, text, texts
 from cutsmith.operators.blocks import pack_rows, unpack
 from cutsmith.operators.columns import with_columns
 from cutsmith.runtime import collect_model
@@ -57,8 +57,8 @@ def score_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     ``fom`` = eff_s / sqrt(eff_b). Blocks of rows are joined with bounded batches of candidates, so there may be any
     number of either, and only per-candidate sums are shuffled.
     """
-    uses = candidates.selectExpr("region", "explode_outer(cuts) AS cut").groupBy("region", "cut.variable", "cut.direction")
-    usage = collect_model(uses.agg(*named(n="count(*)")), "combinations of region and cut variable")
+    cuts = candidates.selectExpr("region", "inline_outer(cuts)")
+    usage = collect_model(cuts.groupBy("region", "variable", "direction").agg(*named(n="count(*)")), "kinds of cut")
     features = sorted({(use.variable, use.direction) for use in usage if use.variable is not None})
     variables = sorted({variable for variable, _ in features})
     regions = sorted({use.region for use in usage})
@@ -128,11 +128,10 @@ def _rounded(score: str) -> str:
 
 def _upper_limits(features: Sequence[tuple[str, str]]) -> str:
     """A candidate's cuts as one upper limit per (variable, direction), null where it has none."""
-    wanted = array(f"struct({text(variable)} AS variable, {text(direction)} AS direction)" for variable, direction in features)
-    applies = f"c.variable = f.variable AND c.direction = f.direction AND {is_finite('c.threshold')}"
+    variables, directions = texts(name for name, _ in features), texts(direction for _, direction in features)
+    applies = f"c.variable = v AND c.direction = d AND {is_finite('c.threshold')}"
     limit = f"IF({applies}, IF(c.direction = {text(LESS)}, c.threshold, -c.threshold), NULL)"
-    typed = f"CAST({wanted} AS array<struct<variable: string, direction: string>>)"
-    return f"transform({typed}, f -> array_min(transform(cuts, c -> {limit})))"
+    return f"zip_with({variables}, {directions}, (v, d) -> array_min(transform(cuts, c -> {limit})))"
 
 
 def _block_scores(variables: Sequence[str], features: Sequence[tuple[str, str]]):

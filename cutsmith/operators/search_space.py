@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cutsmith.functions.numeric import nan_to_null, ratio, sum_where
-from cutsmith.functions.sql import array, choose, each, named, number, quote, text
+from cutsmith.functions.sql import array, doubles, each, is_in, named, number, quote, text, texts
 from cutsmith.operators.blocks import Columns
 from cutsmith.operators.columns import require_columns, with_columns
-from cutsmith.operators.quantiles import approximate_quantiles, exact_quantiles, least_values_reaching
+from cutsmith.operators.quantiles import least_values_reaching, quantiles
 from cutsmith.operators.scoring import passing_sums, sign
 from cutsmith.operators.selection import BACKGROUND, SIGNAL
 from cutsmith.runtime import collect_model, literal_table, pin
@@ -89,16 +89,15 @@ def cut_bounds(
     """
     variables = sorted(row.variable for row in collect_model(cut_variables.select("variable").distinct(), "variables"))
     require_columns(train, variables, "cut variables")
-    columns = f"CAST({array(map(quote, variables))} AS array<double>)"
-    values = train.where(f"cls = {text(SIGNAL)}").selectExpr("region", f"posexplode({columns}) AS (variable_no, value)")
-    keys = ["region", "variable_no"]
-    tails = approximate_quantiles(values, keys, TAILS, rank_error) if rank_error else exact_quantiles(values, keys, TAILS)
+    signal = train.where(f"cls = {text(SIGNAL)}")
+    values = signal.selectExpr("region", f"posexplode({doubles(variables)}) AS (variable_no, value)")
+    tails = quantiles(values, ["region", "variable_no"], TAILS, rank_error)
     search_range = named(
         lo=f"greatest({nan_to_null('min_value')}, q_low, {number(floor)})",
         hi=f"least({nan_to_null('max_value')}, q_high)",
     )
     return (
-        with_columns(tails, variable=choose("variable_no", map(text, variables)))
+        with_columns(tails, variable=f"{texts(variables)}[variable_no]")
         .join(cut_variables, "variable")
         .select("region", "tag", "variable", "n", *TAILS, *search_range)
     )
@@ -111,7 +110,7 @@ def search_spaces(
 
     A threshold is held at its loose end if its range is empty, and at 0 if no signal value defines a range.
     """
-    bounds = cut_bounds(train.where(train["region"].isin(list(regions))), cut_variables, floor)
+    bounds = cut_bounds(train.where(is_in("region", regions)), cut_variables, floor)
     wanted = with_columns(cut_variables.select("tag", "variable", "direction"), region=each(regions))
     cuts = collect_model(wanted.join(bounds, ["region", "tag", "variable"], "left").fillna(0.0), "search ranges")
     spaces = []
@@ -135,7 +134,7 @@ def single_cuts(
     features = sorted(map(tuple, collect_model(cut_variables.select("variable", "direction").distinct(), "variables")))
     require_columns(train, (variable for variable, _ in features), "cut variables")
     signed = array(f"{number(sign(direction))} * {quote(variable)}" for variable, direction in features)
-    values = train.where(train["region"].isin(list(regions))).selectExpr(
+    values = train.where(is_in("region", regions)).selectExpr(
         "region", "cls", "weight", f"posexplode({signed}) AS (feature_no, value)"
     )
     values = with_columns(values, value=nan_to_null("value"))
@@ -164,8 +163,9 @@ def single_cuts(
         name: f"IF(limits[goal_no] IS NULL, NULL, coalesce(shares[{text(cls)}][goal_no], 0D))"
         for name, cls in (("eff_s", SIGNAL), ("eff_b", BACKGROUND))
     }
+    scores = named(threshold="sign * limits[goal_no] + 0D", **efficiencies)
     return (
         wanted.join(limits, keys, "left")
         .join(per_class, keys, "left")
-        .select("region", "variable", "direction", "wp", *named(threshold="sign * limits[goal_no] + 0D", **efficiencies))
+        .select("region", "variable", "direction", "wp", *scores)
     )

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from cutsmith.functions.binning import Axes
 from cutsmith.functions.numeric import ratio, root, sum_where
-from cutsmith.functions.sql import each, named, quote, text
+from cutsmith.functions.sql import each, is_in, named, quote, text
 from cutsmith.operators.columns import with_columns, with_default_weight
 from cutsmith.operators.histograms import density, histograms, on_all_bins
 from cutsmith.operators.reweighting import cell_columns, reweight_by_region, with_cells, with_range_cells
 from cutsmith.operators.selection import BACKGROUND, CLASSES, SIGNAL
 from cutsmith.operators.working_points import POINT, WorkingPoints, cut_on, removable_cuts
-from cutsmith.runtime import collect_model
+from cutsmith.runtime import collect_model, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +44,11 @@ class HeldOut:
         skipped = [region for region in known if region not in regions]
         if skipped:
             log.warning("regions skipped for lack of held-out signal or background: %s", ", ".join(skipped))
-        return cls(valid.where(valid["region"].isin(regions)), tuple(regions), tuple(skipped))
+        return cls(valid.where(is_in("region", regions)), tuple(regions), tuple(skipped))
 
     def points_of(self, points: WorkingPoints) -> DataFrame:
         """The working points that these rows can measure."""
-        return points.table.where(points.table["region"].isin(list(self.regions)))
+        return points.table.where(is_in("region", self.regions))
 
     def reweighted(self, n_bins: Mapping[str, int]) -> Self:
         """Give each region's background the signal's spectrum; the stored weight stays as ``old_weight``."""
@@ -61,9 +61,9 @@ def efficiency(among: str = "true", passing: str = "passes", weight: str = "weig
     return ratio(sum_where(f"{among} AND {passing}", weight), sum_where(among, weight))
 
 
-def pass_counts(judged: DataFrame, keys: Sequence[str], weight: str = "weight") -> DataFrame:
+def pass_counts(decided: DataFrame, keys: Sequence[str], weight: str = "weight") -> DataFrame:
     """Per group: ``n`` and ``n_passed`` rows, ``total_w``, ``passed_w`` and ``eff``; works on batches and streams."""
-    return judged.groupBy(*map(quote, keys)).agg(
+    return decided.groupBy(*map(quote, keys)).agg(
         *named(
             n="count(*)",
             n_passed="count_if(passes)",
@@ -85,7 +85,7 @@ def roc_points(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
         eff_b=efficiency(_IS_BACKGROUND),
         rejection=f"1 - {efficiency(_IS_BACKGROUND)}",
     )
-    return points.judge(held_out.rows).groupBy(*POINT).agg(*summary)
+    return points.apply(held_out.rows).groupBy(*POINT).agg(*summary)
 
 
 def reweighted_roc_points(held_out: HeldOut, points: WorkingPoints, n_bins: Mapping[str, int]) -> DataFrame:
@@ -95,14 +95,14 @@ def reweighted_roc_points(held_out: HeldOut, points: WorkingPoints, n_bins: Mapp
         eff_b_before=efficiency(_IS_BACKGROUND, weight="old_weight"),
         eff_b_after=efficiency(_IS_BACKGROUND),
     )
-    return points.judge(held_out.reweighted(n_bins).rows).groupBy(*POINT).agg(*summary)
+    return points.apply(held_out.reweighted(n_bins).rows).groupBy(*POINT).agg(*summary)
 
 
 def efficiency_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> DataFrame:
     """Each working point's efficiency and binomial error per class, in every bin of every variable."""
     keys = [*POINT, "cls", "variable", "bin"]
     sums = {"total_w": "sum(weight)", "passed_w": sum_where("passes", "weight")}
-    cells = histograms(points.judge(held_out.rows), [*POINT, "cls"], axes, **sums)
+    cells = histograms(points.apply(held_out.rows), [*POINT, "cls"], axes, **sums)
     curves = _curves(held_out.points_of(points).select(*POINT), cells, axes)
     return curves.select(*keys, "center", *named(half_width="width / 2"), "total_w", "passed_w", "eff", "err")
 
@@ -115,7 +115,7 @@ def nminus1_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> Data
     keys = [*POINT, "removed", "cls", "variable", "bin"]
     removable = removable_cuts(points.table)
     cells = (
-        histograms(points.judge(held_out.rows), [*POINT, "cls", "passes", "only_failed"], axes)
+        histograms(points.apply(held_out.rows), [*POINT, "cls", "passes", "only_failed"], axes)
         .join(removable, ["region", "source"])
         .groupBy(*keys)
         .agg(*named(total_w="sum(sum_w)", passed_w=sum_where("passes OR only_failed = removed", "sum_w")))
@@ -128,7 +128,7 @@ def nminus1_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes)
     """Each variable's histogram among the rows that pass all cuts on other variables, beside its own window."""
     group = [*POINT, "cls"]
     cells = (
-        histograms(points.judge(held_out.rows).where("n_failed <= 1"), [*group, "only_failed"], axes)
+        histograms(points.apply(held_out.rows).where("n_failed <= 1"), [*group, "only_failed"], axes)
         .where("only_failed IS NULL OR only_failed = variable")
         .groupBy(*group, "variable", "bin")
         .agg(*named(sum_w="sum(sum_w)"))
@@ -154,13 +154,13 @@ def cut_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> D
 def efficiency_maps(held_out: HeldOut, points: WorkingPoints, grid: Axes) -> DataFrame:
     """Each working point's efficiency per class in every occupied cell of a grid."""
     inside = with_cells(held_out.rows, grid).where("in_grid")
-    return pass_counts(points.judge(inside), [*POINT, "cls", *cell_columns(grid)]).drop("n_passed")
+    return pass_counts(points.apply(inside), [*POINT, "cls", *cell_columns(grid)]).drop("n_passed")
 
 
 def cut_flows(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
     """The efficiency of each cut alone, of it and all earlier ones, and of all the others."""
     patterns = (
-        points.judge(held_out.rows)
+        points.apply(held_out.rows)
         .groupBy(*POINT, "cls", "failures", "n_failed")
         .agg(*named(weight="sum(weight)"))
         .join(points.table, list(POINT))
@@ -181,10 +181,12 @@ def overlaps(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
 
     Rows collapse to their pattern of verdicts first, so the pairs multiply those few patterns and not the rows.
     """
-    patterns = points.with_verdicts(held_out.rows).groupBy("region", "cls", "verdicts").agg(*named(n="count(*)"))
-    placed = with_columns(points.table, place="row_number() OVER (PARTITION BY region ORDER BY source, wp) - 1")
+    listed, decided = points.with_verdicts(held_out.rows)
+    patterns = decided.groupBy("region", "cls", "verdicts").agg(*named(n="count(*)"))
+    placed = [(point.region, point.source, point.wp, place) for place, point in enumerate(listed)]
     first, second = (
-        placed.selectExpr("region", *(f"{name} AS {name}_{side}" for name in ("source", "wp", "place"))) for side in "ab"
+        literal_table(decided.sparkSession, placed, f"region string, source_{x} string, wp_{x} string, place_{x} int")
+        for x in "ab"
     )
     pairs = first.join(second, "region").where("place_a < place_b")
     a, b = "verdicts[place_a]", "verdicts[place_b]"
@@ -207,7 +209,7 @@ def overtraining(prepared: DataFrame, points: WorkingPoints) -> DataFrame:
     spread = root("eff_train * (1 - eff_train) / train_w + eff_valid * (1 - eff_valid) / valid_w")
     pull = named(pull=ratio("eff_train - eff_valid", spread))
     return (
-        points.judge(with_default_weight(prepared))
+        points.apply(with_default_weight(prepared))
         .groupBy(*POINT, "cls")
         .agg(*named(**sums))
         .where("train_w > 0 AND valid_w > 0")

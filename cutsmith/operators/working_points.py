@@ -1,18 +1,16 @@
-"""Working points: named sets of inclusive cut windows, in a table (source, region, wp, target_eff, cuts).
+"""Working points: named sets of inclusive cut windows, in a table (source, region, wp, target_eff, cuts)."""
 
-The windows reach the rows as joined data, not as generated code, so a plan's size depends on the number of cut
-variables and not on the number of working points.
-"""
-
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
-from typing import Self
+from operator import attrgetter
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from cutsmith.functions.numeric import INFINITY, is_finite, nan_to_null
-from cutsmith.functions.sql import array, doubles, named, number, quote, text, texts
+from cutsmith.functions.numeric import INFINITY, NAN, is_finite
+from cutsmith.functions.sql import array, named, number, quote, text, texts
 from cutsmith.operators.columns import require_columns, with_columns
 from cutsmith.operators.scoring import GREATER, LESS
 from cutsmith.runtime import collect_model, literal_table
@@ -57,58 +55,63 @@ class WorkingPoints:
         """Raise if a cut names a column that the rows do not have."""
         require_columns(rows, self.variables, "working-point cuts")
 
-    def judge(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame) -> DataFrame:
         """One row per input row and working point of its region, with ``source``, ``wp`` and the verdict.
 
         ``passes`` means lo <= value <= hi for every cut and ``passes_strict`` lo < value < hi; a missing value fails.
         ``n_failed`` counts the failed cuts, ``only_failed`` names the variable if that is a single one, and
         ``failures`` holds a 0 or 1 for each of ``variables``. Catalyst drops whichever of these goes unused.
+        The windows reach the rows as joined data, so the plan does not grow with the number of working points.
         """
         self.check(rows)
-        bounds, fails, strict = {}, [], []
+        # Spark orders NaN above infinity. With NaN for a missing value and for the upper bound of an absent cut, one
+        # comparison covers every case and nothing is null, which halves the code that runs per row and working point.
+        values, bounds, fails, strict = {}, {}, [], []
         for slot, variable in enumerate(self.variables):
-            value, lo, hi = quote(variable), f"cut_lo_{slot}", f"cut_hi_{slot}"
-            bounds |= {lo: f"windows[{text(variable)}].lo", hi: f"windows[{text(variable)}].hi"}
-            fails.append(f"IF({lo} IS NULL OR {value} >= {lo} AND {value} <= {hi}, 0, 1)")
-            strict.append(f"IF({lo} IS NULL OR {value} > {lo} AND {value} < {hi}, 0, 1)")
+            value, lo, hi = f"cut_value_{slot}", f"cut_lo_{slot}", f"cut_hi_{slot}"
+            values[value], window = _value_or_nan(variable), f"windows[{text(variable)}]"
+            bounds |= {lo: f"coalesce({window}.lo, -{INFINITY})", hi: f"coalesce({window}.hi, {NAN})"}
+            fails.append(f"int({value} < {lo} OR {value} > {hi})")
+            strict.append(f"({value} > {lo} AND {value} < {hi} OR isnan({hi}))")
         windows = named(windows=f"map_from_arrays(cuts.variable, transform(cuts, c -> struct({_NUMERIC_BOUNDS})))")
-        joined = rows.join(self.table.select(*POINT, *windows).select(*POINT, *named(**bounds)), "region")
+        bounded = self.table.select(*POINT, *windows).select(*POINT, *named(**bounds))
 
         # One sum counts the failed cuts in its upper 32 bits and adds up their slots in the lower ones.
         tallied = with_columns(
-            joined,
+            with_columns(rows, **values).join(bounded, "region"),
             tally=" + ".join(["0L", *(f"{flag} * {2**32 + slot}L" for slot, flag in enumerate(fails))]),
-            passes_strict=f"{' + '.join(['0', *strict])} = 0",
+            passes_strict=" AND ".join(["true", *strict]),
             failures=f"CAST({array(fails)} AS array<int>)",
         )
         return with_columns(
             tallied,
             passes="tally = 0",
             n_failed="int(tally >> 32)",
-            only_failed=f"IF(tally >> 32 = 1, get({texts(self.variables)}, int(tally - {2**32})), NULL)",
-        ).drop(*bounds, "tally")
+            only_failed=f"IF(tally >> 32 = 1, get({texts(self.variables)}, int(tally % {2**32})), NULL)",
+        ).drop(*values, *bounds, "tally")
 
     def slot(self, variable: str) -> str:
         """The position in ``variables`` of the variable that a SQL expression names."""
         return f"int(array_position({texts(self.variables)}, {variable})) - 1"
 
-    def with_verdicts(self, rows: DataFrame) -> DataFrame:
-        """Keep one row per input row, and add two parallel arrays for the working points of its region.
+    def with_verdicts(self, rows: DataFrame) -> tuple[list[Row], DataFrame]:
+        """The working points in name order, and the rows with one boolean per point in the array ``verdicts``.
 
-        ``points`` holds (source, wp, target_eff) in name order, and ``verdicts`` says which of them the row passes.
+        This is for results that combine a row's verdicts. The cuts are compiled into the plan, so that a row need not
+        be multiplied and then put together again by a shuffle.
         """
         self.check(rows)
-        window = f"struct({self.slot('c.variable')} AS slot, {_NUMERIC_BOUNDS})"
-        entry = f"struct(struct(source, wp, target_eff) AS point, transform(cuts, c -> {window}) AS windows)"
-        per_region = (
-            self.table.groupBy("region")
-            .agg(*named(entries=f"sort_array(collect_list({entry}))"))
-            .selectExpr("region", "entries.point AS points", "entries.windows AS windows")
-        )
-        valued = with_columns(rows, cut_values=doubles(self.variables))
-        meets = "coalesce(cut_values[c.slot] >= c.lo AND cut_values[c.slot] <= c.hi, false)"
-        verdicts = f"transform(windows, own -> forall(own, c -> {meets}))"
-        return with_columns(valued.join(per_region, "region"), verdicts=verdicts).drop("cut_values", "windows")
+        points = sorted(collect_model(self.table, "working points"), key=attrgetter(*POINT))
+        verdicts = []
+        for point in points:
+            tests = [f"region = {text(point.region)}"]
+            for variable, lo, hi in point.cuts:
+                value = _value_or_nan(variable)
+                tests.append(f"{value} <= {INFINITY if hi is None else number(hi)}")
+                tests += [] if lo is None else [f"{value} >= {number(lo)}"]
+            verdicts.append(" AND ".join(tests))
+        # A generator of one row stops Catalyst from copying all these tests into any filter on the verdicts.
+        return points, with_columns(rows, verdicts=f"explode(array(CAST({array(verdicts)} AS array<boolean>)))")
 
 
 def cut_on(variable: str) -> str:
@@ -127,16 +130,18 @@ def name_targets(targets: Iterable[float]) -> dict[str, float]:
 
 def selected_rows(rows: DataFrame, points: WorkingPoints) -> DataFrame:
     """The rows that pass any working point, with ``n_passed``, their names in ``passed`` and the ``tightest``."""
-    judged = with_columns(points.with_verdicts(rows), kept="filter(points, (p, i) -> verdicts[i])")
-    # The generator drops rows that pass nothing; a filter would be pushed into the join and judge every row twice.
-    survivors = with_columns(judged, kept="explode(filter(array(kept), k -> size(k) > 0))")
-    target = nan_to_null("p.target_eff")
+    listed, decided = points.with_verdicts(rows)
+
+    def passed_names(order: Callable[[Row], Any]) -> str:
+        places = sorted(range(len(listed)), key=lambda place: order(listed[place]))
+        return ", ".join(f"IF(verdicts[{place}], {text(listed[place].wp)}, NULL)" for place in places) or "string(NULL)"
+
     return with_columns(
-        survivors,
-        n_passed="size(kept)",
-        passed="array_join(sort_array(kept.wp), ',')",
-        tightest=f"array_min(transform(kept, p -> struct({target} IS NULL AS untargeted, {target} AS target, p.wp))).wp",
-    ).drop("points", "verdicts", "kept")
+        decided.where("array_contains(verdicts, true)"),
+        n_passed="size(array_remove(verdicts, false))",
+        passed=f"concat_ws(',', {passed_names(attrgetter('wp'))})",
+        tightest=f"coalesce({passed_names(_tightness)})",
+    ).drop("verdicts")
 
 
 def removable_cuts(table: DataFrame) -> DataFrame:
@@ -175,3 +180,13 @@ def threshold_table(table: DataFrame) -> DataFrame:
     )
     cells = with_columns(columns, variable="explode(lines)")
     return cells.select("region", "variable", "column_no", "source", "wp", *named(hi=f"{cut_on('variable')}.hi"))
+
+
+def _value_or_nan(variable: str) -> str:
+    return f"coalesce(double({quote(variable)}), {NAN})"
+
+
+def _tightness(point: Row) -> tuple:
+    """Orders working points by rising target, those without one last, and then by name."""
+    untargeted = point.target_eff is None or math.isnan(point.target_eff)
+    return untargeted, 0.0 if untargeted else point.target_eff, point.wp

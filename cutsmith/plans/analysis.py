@@ -17,6 +17,7 @@ from cutsmith.operators.selection import SIGNAL
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints
 from cutsmith.plans import calibration, preparation, training, validation
+from cutsmith.plans.identification import default_points
 from cutsmith.runtime import collect_model, literal_table
 from cutsmith.settings import Settings, decode_config, standard_settings
 from cutsmith.sources import files, wp_files
@@ -53,7 +54,7 @@ class StageRun:
         """The folder with the finished files of another stage."""
         marker = f"{_stage_root(self.output, stage)}/DONE"
         if not files.exists(self.spark, marker):
-            raise FileNotFoundError(f"stage {stage!r} has no finished files in {self.output}; run it instead of skipping it")
+            raise FileNotFoundError(f"stage {stage!r} has no finished files in {self.output}; run it first")
         return f"{_stage_root(self.output, stage)}/{files.read_text(self.spark, marker).strip()}"
 
     def electrons(self) -> DataFrame:
@@ -100,7 +101,7 @@ class StageRun:
             for region in regions
         }
         from_files = wp_files.read_files(self.spark, paths).drop("thresholds")
-        return WorkingPoints.of(from_files.unionByName(validation.default_points(self.spark, self.settings).table))
+        return WorkingPoints.of(from_files.unionByName(default_points(self.spark, self.settings).table))
 
     def path(self, template: str, **values: str) -> str:
         """Fill in a path in which, besides the given values, ``{<stage>}`` stands for that stage's folder."""

@@ -34,7 +34,8 @@ class SliceFit(NamedTuple):
     intercept: float
 
 
-FITS_SCHEMA = "correction string, slice_no int, eta_min double, eta_max double, n_points bigint, slope double, intercept double"
+FITS_SCHEMA = """
+    correction string, slice_no int, eta_min double, eta_max double, n_points bigint, slope double, intercept double"""
 
 
 def derive_corrections(signal: DataFrame, definitions: Profiles, folder: str) -> DataFrame:
@@ -109,15 +110,19 @@ def pileup_closure(rows: DataFrame, raw_of: Mapping[str, str], rho_range: Binnin
     lines = linear_fit(
         points, ["region", "variable"], slope_before="regr_slope(raw, x)", mean_before="avg(raw)", mean_after="avg(y)"
     )
-    return lines.selectExpr("region", "variable", "n", "slope_before", "slope AS slope_after", "mean_before", "mean_after")
+    return lines.selectExpr(
+        "region", "variable", "n", "slope_before", "slope AS slope_after", "mean_before", "mean_after"
+    )
 
 
 def _waves(definitions: Profiles) -> list[Profiles]:
     """Group the corrections so that each depends only on those of earlier groups."""
     depths: dict[str, int] = {}
+    waves: dict[int, dict] = {}
     for name, profile in definitions.items():
         depths[name] = max((depths[used] + 1 for used in mentioned(f"{profile.x} {profile.y}", depths)), default=0)
-    return [{name: definitions[name] for name in depths if depths[name] == depth} for depth in sorted({*depths.values()})]
+        waves.setdefault(depths[name], {})[name] = profile
+    return list(waves.values())
 
 
 def _check_columns(signal: DataFrame, waves: Sequence[Profiles]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cutsmith.functions.binning import Axes
 from cutsmith.functions.numeric import ratio, sum_where
-from cutsmith.functions.sql import named, text
+from cutsmith.functions.sql import mentioned, named, text
 from cutsmith.operators.columns import define_variables, require_columns, with_columns
 from cutsmith.operators.corrections import Corrections, apply_corrections
 from cutsmith.operators.histograms import combinations, densities, histograms, on_all_bins
@@ -27,7 +27,9 @@ def with_id_variables(electrons: DataFrame, corrections: Corrections, settings:
     return define_variables(apply_corrections(electrons, corrections), settings.variables)
 
 
-def classified(electrons: DataFrame, catalog: DataFrame, settings: Settings, only: Sequence[str] = CLASSES) -> DataFrame:
+def classified(
+    electrons: DataFrame, catalog: DataFrame, settings: Settings, only: Sequence[str] = CLASSES
+) -> DataFrame:
     """The electrons of the configured classes, from capped file lists if the settings ask for that."""
     select = load_samples if settings.cap_files else select_classes
     return select(electrons, catalog, {name: settings.classes[name] for name in only})
@@ -60,13 +62,19 @@ def prepare_datasets(
     Scans of a few columns find the split boundaries and the ratio map. The full rows are then read once and written
     without a shuffle.
     """
-    selected = classified(with_id_variables(electrons, corrections, settings), catalog, settings)
+    deciding = " ".join([*settings.classes.values(), *settings.region_predicates.values(), *settings.reweight_grid])
+    derive_first = bool(mentioned(deciding, [*corrections, *settings.variables]))
+    derived = with_id_variables(electrons, corrections, settings)
+    selected = classified(derived if derive_first else electrons, catalog, settings)
     in_regions = assign_regions(selected, settings.region_predicates)
     if settings.reweight_to != "none":
         require_columns(selected, settings.reweight_grid, "reweight_grid")
 
     split = split_rows(in_regions, settings.train_ratio, settings.split_seed if settings.shuffle else None)
     prepared = with_weights(split, selected, settings).drop(*cell_columns(settings.reweight_grid))
+    if not derive_first:
+        # Adding the columns last keeps the joins narrow enough for whole-stage code generation.
+        prepared = with_id_variables(prepared, corrections, settings)
     written = write_splits(prepared, f"{folder}/{SPLITS}")
     sizes = split_summary(written)
     lines = [sizes.columns, *sorted(collect_model(sizes, "regions"))]

@@ -40,8 +40,9 @@ def train_working_points(prepared: DataFrame, cut_variables: DataFrame, settings
     """
 
     def find(blocks: TrainingBlocks, spaces: Sequence[SearchSpace], target: float) -> list:
-        searches = {space: least_background(space, target, settings.optimizer, settings.search_seed) for space in spaces}
-        return [(selection, {}) for selection in blocks.run(searches).values()]
+        effort, seed = settings.optimizer, settings.search_seed
+        found = blocks.run({space: least_background(space, target, effort, seed) for space in spaces})
+        return [(selection, {}) for selection in found.values()]
 
     train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
     rows = _optimizer_rows(train, spaces, settings)
@@ -56,12 +57,9 @@ def train_genetic_working_points(
     A search repeats exactly for the same settings, ranges and seed, so the best trial's pick is what running those
     settings once more gives. The search favours its figure of merit, so a target need not be met.
     """
-    rng_of = {target: np.random.default_rng([settings.search_seed, round(1e6 * target)]) for target in settings.genetic_targets}
 
     def find(blocks: TrainingBlocks, spaces: Sequence[SearchSpace], target: float) -> list:
-        proposals = propose_settings(settings.n_trials, rng_of[target])
-        trials = _run_trials(blocks, spaces, proposals, target, settings.search_seed)
-        winners = [own[_best_trial(own)] for own in trials.values()]
+        winners = [own[_best_trial(own)] for own in _run_trials(blocks, spaces, target, settings).values()]
         return [(winner.pick, {"search_settings": asdict(winner.settings)}) for winner in winners]
 
     train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
@@ -84,7 +82,8 @@ def trade_off_curves(prepared: DataFrame, cut_variables: DataFrame, settings: Se
         found = blocks.run(searches)
     rows = []
     for space, target in searches:
-        best = min((found[space, other] for other in sorted(settings.targets) if other >= target), key=lambda s: s.eff_b)
+        contenders = [found[space, other] for other in sorted(settings.targets) if other >= target]
+        best = min(contenders, key=lambda selection: selection.eff_b)
         scores = (best.eff_s, best.eff_b, best.eff_s >= target)
         rows += [(space.region, space.tag, target, *cut, *scores) for cut in space.thresholds(best.limits).items()]
     columns = "target double, variable string, threshold double, eff_s double, eff_b double, reached boolean"
@@ -116,9 +115,8 @@ def genetic_search(
 def tune_genetic_search(prepared: DataFrame, cut_variables: DataFrame, settings: Settings, target: float) -> DataFrame:
     """Try ``settings.n_trials`` settings of the search; ``best`` marks the one whose pick rejects most background."""
     train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
-    proposals = propose_settings(settings.n_trials, np.random.default_rng(settings.search_seed))
     with _blocks(train, spaces) as blocks:
-        trials = _run_trials(blocks, spaces, proposals, target, settings.search_seed)
+        trials = _run_trials(blocks, spaces, target, settings)
     rows = [
         (space.region, space.tag, trial_no, variable, *astuple(tried), threshold)
         + (pick.eff_s, 1 - pick.eff_b, trial_no == _best_trial(own))
@@ -158,8 +156,10 @@ def _optimizer_rows(train: DataFrame, spaces: Sequence[SearchSpace], settings: S
 
 
 def _run_trials(
-    blocks: TrainingBlocks, spaces: Sequence[SearchSpace], proposals: Sequence[GeneticSettings], target: float, seed: int
+    blocks: TrainingBlocks, spaces: Sequence[SearchSpace], target: float, settings: Settings
 ) -> dict[SearchSpace, list[Trial]]:
+    seed = settings.search_seed
+    proposals = propose_settings(settings.n_trials, np.random.default_rng([seed, round(1e6 * target)]))
     evolved = blocks.run({(space, tried): evolve(space, tried, seed) for space in spaces for tried in proposals})
     return {space: [Trial(tried, evolved[space, tried].pick(target)) for tried in proposals] for space in spaces}
 

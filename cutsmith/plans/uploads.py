@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutsmith.functions.sql import array, named, text
+from cutsmith.functions.sql import named, texts
 from cutsmith.operators.columns import with_columns
 from cutsmith.runtime import materialize, pin
 from cutsmith.sources.store import Store
@@ -19,10 +19,8 @@ def cut_windows(uploads: DataFrame, quarantine: str) -> DataFrame:
     _unusable(parsed).write.parquet(quarantine)
     return (
         parsed.selectExpr("upload_id", "source", "region", "posexplode(points) AS (place, point)")
-        .selectExpr("*", "inline(point.cuts)")
-        .selectExpr(
-            "upload_id", "source", "region", "point.wp", "variable", "place + 1 AS wp_rank", "point.target_eff", "lo", "hi"
-        )
+        .selectExpr("*", "place + 1 AS wp_rank", "inline(point.cuts)")
+        .select("upload_id", "source", "region", "point.wp", "variable", "wp_rank", "point.target_eff", "lo", "hi")
     )
 
 
@@ -53,7 +51,7 @@ def newest_applicable(uploads: DataFrame, variables: Sequence[str], report: str)
     to ``report`` with the reason.
     """
     cut_on = "flatten(points.cuts).variable"
-    unknown = f"array_except({cut_on}, {array(map(text, variables))})"
+    unknown = f"array_except({cut_on}, {texts(variables)})"
     reason = f"""CASE
         WHEN reason IS NOT NULL THEN reason
         WHEN size({cut_on}) = 0 THEN 'no cuts'
@@ -61,8 +59,8 @@ def newest_applicable(uploads: DataFrame, variables: Sequence[str], report: str)
     checked = materialize(with_columns(parse_uploads(uploads), reason=reason).drop("body"))
     chosen = pin(_newest(checked.where("reason IS NULL")))
     in_use = chosen.select("source", "region", *named(in_use="struct(saved_at, upload_id)"))
-    newer = checked.join(in_use, ["source", "region"], "left").where("in_use IS NULL OR struct(saved_at, upload_id) > in_use")
-    newer.select(*_UPLOAD, "reason").write.parquet(report)
+    is_newer = "in_use IS NULL OR struct(saved_at, upload_id) > in_use"
+    checked.join(in_use, ["source", "region"], "left").where(is_newer).select(*_UPLOAD, "reason").write.parquet(report)
     return chosen.selectExpr("source", "region", "upload_id", "inline(points)")
 
 

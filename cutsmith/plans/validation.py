@@ -1,16 +1,14 @@
-"""Publish the validation reports of a set of working points, and put working points to use."""
+"""Publish the validation reports of a set of working points."""
 
+from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cutsmith.operators import validation
-from cutsmith.operators.columns import define_variables, definitions_behind
-from cutsmith.operators.selection import assign_regions
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints, threshold_table
-from cutsmith.plans.preparation import classified
-from cutsmith.runtime import collect_model
+from cutsmith.runtime import collect_model, run_together
 from cutsmith.settings import Settings
 from cutsmith.sources import files
 from cutsmith.sources.tables import write_table
@@ -34,10 +32,11 @@ def write_reports(held_out: HeldOut, points: WorkingPoints, settings: Settings,
         "nminus1_distribution": validation.nminus1_distributions(held_out, points, settings.studied),
         "cut_distribution": validation.cut_distributions(held_out, points, settings.studied),
     }
-    written = {name: write_table(report, f"{folder}/{name}", ["region"]) for name, report in reports.items()}
-    write_threshold_tables(held_out.points_of(points), f"{folder}/thresholds")
-    skipped = [("region",), *((region,) for region in held_out.skipped)]
-    files.write_csv(held_out.rows.sparkSession, f"{folder}/skipped_regions.csv", skipped)
+    spark = held_out.rows.sparkSession
+    writes = {name: partial(write_table, report, f"{folder}/{name}", ["region"]) for name, report in reports.items()}
+    writes["thresholds"] = partial(write_threshold_tables, held_out.points_of(points), f"{folder}/thresholds")
+    written = run_together(spark, writes)
+    files.write_csv(spark, f"{folder}/skipped_regions.csv", [[name] for name in ("region", *held_out.skipped)])
     return written["roc_points"]
 
 
@@ -51,15 +50,3 @@ def write_threshold_tables(working_points: DataFrame, folder: str) -> DataFrame:
         body = [[name, *("" if cell.hi is None else f"{cell.hi:.4f}" for cell in line)] for name, line in lines.items()]
         files.write_csv(table.sparkSession, f"{folder}/{files.file_name(region)}.csv", [header, *body])
     return table
-
-
-def default_points(spark: SparkSession, settings: Settings) -> WorkingPoints:
-    """The configured default working points, as the source 'default'."""
-    return WorkingPoints.from_upper_limits(spark, "default", settings.default_working_points)
-
-
-def judge_by_default(electrons: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
-    """Classified electrons, as a batch or a stream, with the verdict of their region's default working point."""
-    default = default_points(electrons.sparkSession, settings)
-    rows = assign_regions(classified(electrons, catalog, settings), settings.region_predicates)
-    return default.judge(define_variables(rows, definitions_behind(default.variables, settings.variables)))

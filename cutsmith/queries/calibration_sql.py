@@ -67,7 +67,8 @@ _ISOLATION = " UNION ALL ".join(
     for name, n_bins in (("ecaliso", 40), ("hcaliso", 40), ("trackiso", 20))
 )
 
-PROFILE_MEAN = f"SELECT variable, slice_no, bin, center, count(*) AS n, avg(y) AS mean_y FROM ({_ISOLATION}) GROUP BY ALL"
+PROFILE_MEAN = f"""
+    SELECT variable, slice_no, bin, center, count(*) AS n, avg(y) AS mean_y FROM ({_ISOLATION}) GROUP BY ALL"""
 
 HADRONIC_ENERGIES = _binned(_SIGNAL, "hadronic", "rho", f"{_E} * hovere", (10, 50, 40), _COARSE)
 
@@ -98,7 +99,8 @@ LINEAR_FIT_ROWS = f"""
     FROM ({_lines(_ISOLATION_ROWS, "variable, slice_no")})"""
 
 _SAMPLE_POINTS = f"""
-    SELECT sample_name, variable, slice_no, center AS x, avg(y) AS y, count(*) AS n_rows FROM ({_ISOLATION}) GROUP BY ALL"""
+    SELECT sample_name, variable, slice_no, center AS x, avg(y) AS y, count(*) AS n_rows
+    FROM ({_ISOLATION}) GROUP BY ALL"""
 
 EFFECTIVE_AREA_BY_SAMPLE = f"""
     SELECT sample_name, variable, slice_no, n::INT AS n_points, n_rows, slope, intercept, sqrt(s2 / sxx) AS slope_err
@@ -111,11 +113,13 @@ MODEL_FIT_QUADRATIC = f"""
                sum(pow(x, 4)) AS x4, sum(x * y) AS xy, sum(x * x * y) AS xxy
         FROM points GROUP BY ALL HAVING count(*) >= 2),
     solved AS (
-        SELECT *, x2 * x4 - x3 * x3 AS det, (xy * x4 - xxy * x3) / det AS a1, (xxy * x2 - xy * x3) / det AS a2 FROM sums),
+        SELECT *, x2 * x4 - x3 * x3 AS det, (xy * x4 - xxy * x3) / det AS a1, (xxy * x2 - xy * x3) / det AS a2
+        FROM sums),
     spread AS (
         SELECT solved.*, sum(pow(y - a1 * x - a2 * x * x, 2)) / nullif(count(*) - 2, 0) AS s2
         FROM solved JOIN points USING (variable, slice_no) GROUP BY ALL)
-    SELECT variable, slice_no, n_points, a1, a2, sqrt(s2 * x4 / det) AS a1_err, sqrt(s2 * x2 / det) AS a2_err FROM spread"""
+    SELECT variable, slice_no, n_points, a1, a2, sqrt(s2 * x4 / det) AS a1_err, sqrt(s2 * x2 / det) AS a2_err
+    FROM spread"""
 
 POWER_LAW_POINTS = f"""
     SELECT (abs(eta) >= 1.479)::INT AS slice_no, 1 / {_E} AS x, ecaliso / {_E} AS y
@@ -186,4 +190,5 @@ READ_CORRECTIONS = f"""
     SELECT set_id, correction_no, correction, (i - 1)::INT AS bin, edges[i] AS eta_min, edges[i + 1] AS eta_max,
            content[i] AS factor
     FROM steps, unnest(range(1, len(edges))) AS places(i)
-    WHERE edges = list_sort(list_distinct(edges)) AND len(content) = len(edges) - 1 AND list_count(content) = len(content)"""
+    WHERE edges = list_sort(list_distinct(edges)) AND len(content) = len(edges) - 1
+      AND list_count(content) = len(content)"""

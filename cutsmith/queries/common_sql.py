@@ -7,7 +7,9 @@ CLASSES = "(VALUES ('signal'), ('background')) AS classes(cls)"
 TARGETS = "(VALUES ('WP95', 0.95e0), ('WP90', 0.9e0), ('WP80', 0.8e0), ('WP70', 0.7e0)) AS targets(wp, target)"
 
 RELATIVE_ISOLATIONS = [
-    f"rel{detector}iso{suffix}" for suffix in ("", "withea", "withea_calibrated") for detector in ("ecal", "hcal", "track")
+    f"rel{detector}iso{suffix}"
+    for suffix in ("", "withea", "withea_calibrated")
+    for detector in ("ecal", "hcal", "track")
 ]
 PREPARED_VARIABLES = [
     *"pt eta npu hovere sigmaietaieta r9 missinghits abs_detain abs_dphiin abs_ooemoop".split(),
@@ -67,7 +69,8 @@ def in_bin(value: str, alias: str) -> str:
 
 def nearest_bin(value: str, alias: str) -> str:
     """Whether a row of ``bins`` is the one that holds a value, or the nearest one to a value outside."""
-    return f"(({value} >= {alias}.lo OR {alias}.bin = 0) AND ({value} < {alias}.hi OR {alias}.is_last) AND NOT isnan({value}))"
+    above, below = f"{value} >= {alias}.lo OR {alias}.bin = 0", f"{value} < {alias}.hi OR {alias}.is_last"
+    return f"(({above}) AND ({below}) AND NOT isnan({value}))"
 
 
 PASSES_DEFAULT = """coalesce(

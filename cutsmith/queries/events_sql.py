@@ -13,7 +13,8 @@ def _matching(events: str) -> str:
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT row_number() OVER () AS event_no, * FROM {events}),
     measured AS (
-        SELECT * EXCLUDE (reco, truth), unnest(reco) AS electron, (generate_subscripts(reco, 1) - 1)::INT AS electron_idx
+        SELECT * EXCLUDE (reco, truth), unnest(reco) AS electron,
+               (generate_subscripts(reco, 1) - 1)::INT AS electron_idx
         FROM numbered),
     particles AS (
         SELECT event_no, {_KEY}, unnest(truth) AS particle, (generate_subscripts(truth, 1) - 1)::INT AS truth_idx

@@ -36,7 +36,8 @@ def class_region_yields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pt_eta_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cells of both classes' sample-weighted pt-eta histograms, before regions apply."""
-    return reweighting.cell_histogram(_selected(Tables(spark, data_dir)), standard_settings().reweight_grid, "sample_weight")
+    selected = _selected(Tables(spark, data_dir))
+    return reweighting.cell_histogram(selected, standard_settings().reweight_grid, "sample_weight")
 
 
 def merge_histogram_2d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +96,9 @@ def inspect_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_file_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspected shapes as sums of per-file densities, in which every input file counts equally."""
-    settings = standard_settings()
+    weighted, settings = _weighted_with_id_variables(Tables(spark, data_dir)), standard_settings()
     groups = combinations(spark, region=settings.regions, cls=CLASSES)
-    return summed_file_densities(_weighted_with_id_variables(Tables(spark, data_dir)), groups, FILE_KEY, settings.inspected)
+    return summed_file_densities(weighted, groups, FILE_KEY, settings.inspected)
 
 
 def shuffled_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ DATASET_PROFILE = " UNION ALL ".join(_column_profile(no, *column) for no, column
 SCAN_SAMPLES = """
     SELECT row_id, cls, sample_name, file_id, sample_weight, status, pt, eta
     FROM electrons JOIN sample_catalog USING (sample_name)
-    QUALIFY coalesce(max_files, 0) <= 0 OR dense_rank() OVER (PARTITION BY sample_name, cls ORDER BY file_id) <= max_files"""
+    QUALIFY coalesce(max_files, 0) <= 0
+         OR dense_rank() OVER (PARTITION BY sample_name, cls ORDER BY file_id) <= max_files"""
 
 CLASS_REGION_YIELDS = f"""
     SELECT c.sample_name, c.cls, r.region, count(row_id) AS n, count(row_id) * c.sample_weight AS sum_w
@@ -131,7 +132,8 @@ HISTOGRAM_FILE_SUM = f"""{_BINNED},
         FROM binned JOIN files USING (region, cls, variable, sample_name, file_id) GROUP BY ALL)
     SELECT region, cls, variable, bin, coalesce(n_files, 0) AS n_files, coalesce(density_sum, 0) AS density_sum
     FROM grid LEFT JOIN sums USING (region, cls, variable, bin)
-    LEFT JOIN (SELECT region, cls, variable, count(*) AS n_files FROM files GROUP BY ALL) USING (region, cls, variable)"""
+    LEFT JOIN (SELECT region, cls, variable, count(*) AS n_files FROM files GROUP BY ALL)
+    USING (region, cls, variable)"""
 
 ORDERED_SPLIT = f"""
     SELECT row_id, region, cls, row_no, if(row_no > n - (n + 4) // 5, 'valid', 'train') AS split

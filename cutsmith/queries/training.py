@@ -38,8 +38,8 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capped random sample of each region and class, divided into a fit set and an inner test set."""
-    settings = standard_settings()
-    drawn = splitting.capped_sample(_train(Tables(spark, data_dir)), SAMPLE_CAPS, settings.train_ratio, settings.search_seed)
+    train, settings = _train(Tables(spark, data_dir)), standard_settings()
+    drawn = splitting.capped_sample(train, SAMPLE_CAPS, settings.train_ratio, settings.search_seed)
     return drawn.select("row_id", "region", "cls", "role", "n_drawn")
 
 
@@ -97,9 +97,9 @@ def optimize_at_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_working_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested working points with the least background at four signal efficiencies, for every region and variable set."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "training")
-    trained = training.train_working_points(tables.prepared_electrons, tables.cut_variables, standard_settings(), folder)
+    """Nested working points with the least background at four signal efficiencies, per region and variable set."""
+    tables, settings, folder = Tables(spark, data_dir), standard_settings(), scratch_folder(spark, "training")
+    trained = training.train_working_points(tables.prepared_electrons, tables.cut_variables, settings, folder)
     return trained.drop("written_by_run")
 
 

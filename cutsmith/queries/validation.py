@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cutsmith.functions.binning import Binning
 from cutsmith.functions.sql import named
 from cutsmith.operators import reweighting, validation
+from cutsmith.operators.corrections import step_functions
 from cutsmith.operators.histograms import combinations
-from cutsmith.operators.selection import SIGNAL, assign_regions
+from cutsmith.operators.selection import SIGNAL
 from cutsmith.operators.validation import HeldOut
-from cutsmith.operators.working_points import WorkingPoints, selected_rows
+from cutsmith.operators.working_points import WorkingPoints
+from cutsmith.plans import identification
 from cutsmith.plans import validation as reports
-from cutsmith.plans.production import BY_SAMPLE
-from cutsmith.queries.calibration import corrected_electrons
 from cutsmith.runtime import scratch_folder
 from cutsmith.settings import standard_settings
-from cutsmith.sources.tables import Tables, write_table
+from cutsmith.sources.tables import Tables
 
 # Equal bins over each region's own range, for reweighting held-out background to signal.
 RANGE_BINS = {"pt": 40, "eta": 40}
@@ -23,8 +23,8 @@ RANGE_BINS = {"pt": 40, "eta": 40}
 def default_wp_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal and background efficiency of the default working point in each region."""
     tables = Tables(spark, data_dir)
-    judged = reports.judge_by_default(tables.electrons, tables.sample_catalog, standard_settings())
-    return validation.pass_counts(judged, ["region", "cls"], "sample_weight")
+    decided = identification.default_verdicts(tables.electrons, tables.sample_catalog, standard_settings())
+    return validation.pass_counts(decided, ["region", "cls"], "sample_weight")
 
 
 def validate_working_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +89,17 @@ def overtraining_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out electron's inclusive and strict verdict under every working point of its region."""
     tables = Tables(spark, data_dir)
-    judged = WorkingPoints.of(tables.working_points).judge(tables.prepared_electrons.where("split = 'valid'"))
-    return judged.select("row_id", "source", "wp", "n_failed", "passes", "passes_strict", "only_failed")
+    decided = WorkingPoints.of(tables.working_points).apply(tables.prepared_electrons.where("split = 'valid'"))
+    return decided.select("row_id", "source", "wp", "n_failed", "passes", "passes_strict", "only_failed")
 
 
 def select_electrons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the tuned identification to all electrons above 10 GeV, and write those that pass a working point."""
     tables = Tables(spark, data_dir)
     points = WorkingPoints.of(tables.working_points.where("source = 'tuned_iso'"))
-    energetic = corrected_electrons(tables).where("pt > 10 AND NOT isnan(pt)")
-    selected = selected_rows(assign_regions(energetic, standard_settings().region_predicates), points)
-    written = write_table(selected, scratch_folder(spark, "selected"), BY_SAMPLE)
+    energetic, corrections = tables.electrons.where("pt > 10 AND NOT isnan(pt)"), step_functions(tables.corrections)
+    folder = scratch_folder(spark, "selected")
+    written = identification.select_electrons(energetic, corrections, points, standard_settings(), folder)
     return written.select("row_id", "sample_name", "region", "n_passed", "passed", "tightest")
 
 
@@ -116,7 +116,8 @@ def apply_reweight_nd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out weights after background is given the signal's joint spectrum of pt, eta and pile-up, per region."""
     grid = {"pt": Binning.equal(0, 200, 20), "eta": Binning.equal(-2.5, 2.5, 10), "npu": Binning.equal(0, 100, 10)}
     celled = reweighting.with_cells(HeldOut.of(Tables(spark, data_dir).prepared_electrons).rows, grid)
-    return reweighting.reweight_by_region(celled, grid, SIGNAL).select("row_id", "region", "cls", "factor", "new_weight")
+    reweighted = reweighting.reweight_by_region(celled, grid, SIGNAL)
+    return reweighted.select("row_id", "region", "cls", "factor", "new_weight")
 
 
 def _held_out_and_points(spark: SparkSession, data_dir: str) -> tuple[HeldOut, WorkingPoints]:

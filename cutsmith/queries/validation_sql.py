@@ -35,10 +35,11 @@ _MEASURED_POINTS = f"(SELECT {_POINT} FROM working_points WHERE region IN (SELEC
 
 def cuts_of(points: str = "working_points") -> str:
     """One row per cut, with its ``step`` from 1."""
-    return f"(SELECT * EXCLUDE (cuts), unnest(cuts, recursive := true), generate_subscripts(cuts, 1) AS step FROM {points})"
+    return f"""(
+    SELECT * EXCLUDE (cuts), unnest(cuts, recursive := true), generate_subscripts(cuts, 1) AS step FROM {points})"""
 
 
-def judged(rows: str = HELD_OUT, points: str = "working_points") -> str:
+def decided(rows: str = HELD_OUT, points: str = "working_points") -> str:
     """Each row with each working point of its region, and the variables and steps of the cuts that it fails."""
     return f"""(
     WITH subjects AS MATERIALIZED (SELECT * FROM {rows}),
@@ -48,7 +49,8 @@ def judged(rows: str = HELD_OUT, points: str = "working_points") -> str:
                coalesce(value > coalesce(lo, '-inf') AND value < coalesce(hi, 'inf'), false) AS strictly_inside
         FROM subjects JOIN {cuts_of(points)} USING (region)),
     verdicts AS (
-        SELECT row_id, source, wp, list(variable) FILTER (NOT inside) AS names, min(step) FILTER (NOT inside) AS first_failed,
+        SELECT row_id, source, wp, list(variable) FILTER (NOT inside) AS names,
+               min(step) FILTER (NOT inside) AS first_failed,
                bool_and(strictly_inside) AS strictly
         FROM tests GROUP BY ALL)
     SELECT *, coalesce(names, []) AS failed, names IS NULL AS passes, coalesce(strictly, true) AS passes_strict
@@ -82,7 +84,7 @@ ROC_POINTS = f"""
            count(*) FILTER ({_SIGNAL} AND passes) AS n_signal_passed,
            count(*) FILTER ({_BACKGROUND} AND passes) AS n_background_passed,
            {efficiency(_SIGNAL)} AS eff_s, {efficiency(_BACKGROUND)} AS eff_b, 1 - eff_b AS rejection
-    FROM {judged()} GROUP BY {_POINT}"""
+    FROM {decided()} GROUP BY {_POINT}"""
 
 VALIDATE_WORKING_POINTS = ROC_POINTS
 
@@ -90,7 +92,7 @@ EFFICIENCY_CURVE = f"""
     SELECT {_POINT}, cls, variable, bin, (lo + hi) / 2 AS center, (hi - lo) / 2 AS half_width,
            {total("weight")} AS total_w, {total("weight", "passes")} AS passed_w, {_EFF_AND_ERR}
     FROM (SELECT * FROM {_MEASURED_POINTS}, {CLASSES}, {_MONITORED})
-    LEFT JOIN {_binned(judged(), _MONITORED)} USING ({_POINT}, cls, variable, bin)
+    LEFT JOIN {_binned(decided(), _MONITORED)} USING ({_POINT}, cls, variable, bin)
     GROUP BY {_POINT}, cls, variable, bin, lo, hi"""
 
 NMINUS1_EFFICIENCY = f"""
@@ -99,7 +101,7 @@ NMINUS1_EFFICIENCY = f"""
     FROM (SELECT * FROM {_MEASURED_POINTS}
           JOIN (SELECT DISTINCT region, source, variable AS removed FROM {cuts_of()}) USING (region, source),
           {CLASSES}, {_MONITORED})
-    LEFT JOIN {_binned(judged(), _MONITORED)} USING ({_POINT}, cls, variable, bin)
+    LEFT JOIN {_binned(decided(), _MONITORED)} USING ({_POINT}, cls, variable, bin)
     GROUP BY {_POINT}, removed, cls, variable, bin"""
 
 NMINUS1_DISTRIBUTION = f"""
@@ -108,7 +110,7 @@ NMINUS1_DISTRIBUTION = f"""
     FROM (SELECT {_POINT}, cls, variable, bin, any_value(hi - lo) AS width,
                  {total("weight", "list_has_all([variable], failed)")} AS sum_w
           FROM (SELECT * FROM {_MEASURED_POINTS}, {CLASSES}, {_STUDIED})
-          LEFT JOIN {_binned(judged(), _STUDIED)} USING ({_POINT}, cls, variable, bin)
+          LEFT JOIN {_binned(decided(), _STUDIED)} USING ({_POINT}, cls, variable, bin)
           GROUP BY {_POINT}, cls, variable, bin)
     LEFT JOIN {cuts_of()} USING ({_POINT}, variable)"""
 
@@ -128,7 +130,7 @@ CUT_DISTRIBUTION = f"""
 EFFICIENCY_MAP = f"""
     SELECT {_POINT}, cls, p.bin AS pt_bin, h.bin AS eta_bin, count(*) AS n, sum(weight) AS total_w,
            {total("weight", "passes")} AS passed_w, {share("passed_w", "total_w")} AS eff
-    FROM {judged()} JOIN {bins(pt=_PT_EDGES)} AS p ON {in_bin("pt", "p")}
+    FROM {decided()} JOIN {bins(pt=_PT_EDGES)} AS p ON {in_bin("pt", "p")}
                     JOIN {bins(eta=(-2.5, 2.5, 10))} AS h ON {in_bin("eta", "h")}
     GROUP BY {_POINT}, cls, p.bin, h.bin"""
 
@@ -137,10 +139,10 @@ CUT_FLOW = f"""
            {efficiency("true", "NOT list_contains(failed, variable)")} AS eff_alone,
            {efficiency("true", "passes OR first_failed > step")} AS eff_so_far,
            {efficiency("true", "list_has_all([variable], failed)")} AS eff_without
-    FROM {judged()} JOIN {cuts_of()} USING ({_POINT}) GROUP BY {_POINT}, cls, step, variable"""
+    FROM {decided()} JOIN {cuts_of()} USING ({_POINT}) GROUP BY {_POINT}, cls, step, variable"""
 
 WP_OVERLAP = f"""
-    WITH verdicts AS MATERIALIZED {judged()}
+    WITH verdicts AS MATERIALIZED {decided()}
     SELECT region, cls, a.source AS source_a, a.wp AS wp_a, b.source AS source_b, b.wp AS wp_b,
            count(*) FILTER (a.passes AND b.passes) AS n_both, count(*) FILTER (a.passes AND NOT b.passes) AS n_only_a,
            count(*) FILTER (NOT a.passes AND b.passes) AS n_only_b,
@@ -154,20 +156,20 @@ OVERTRAINING_CHECK = f"""
                  {total("weight", "split = 'valid'")} AS valid_w, {efficiency("split = 'train'")} AS eff_train,
                  {efficiency("split = 'valid'")} AS eff_valid,
                  eff_train * (1 - eff_train) / train_w + eff_valid * (1 - eff_valid) / valid_w AS spread
-          FROM {judged(f"(SELECT * REPLACE ({WEIGHT} AS weight) FROM prepared_electrons)")} GROUP BY {_POINT}, cls)
+          FROM {decided(f"(SELECT * REPLACE ({WEIGHT} AS weight) FROM prepared_electrons)")} GROUP BY {_POINT}, cls)
     WHERE train_w > 0 AND valid_w > 0"""
 
 CUT_DECISIONS = f"""
     SELECT row_id, source, wp, len(failed)::INT AS n_failed, passes, passes_strict,
            if(len(failed) = 1, failed[1], NULL) AS only_failed
-    FROM {judged("(SELECT * FROM prepared_electrons WHERE split = 'valid')")}"""
+    FROM {decided("(SELECT * FROM prepared_electrons WHERE split = 'valid')")}"""
 
 _ENERGETIC = f"(SELECT *, {REGION} AS region FROM {CORRECTED_ELECTRONS} WHERE pt > 10 AND NOT isnan(pt))"
 
 SELECT_ELECTRONS = f"""
     SELECT row_id, sample_name, region, count(*)::INT AS n_passed, string_agg(wp, ',' ORDER BY wp) AS passed,
            first(wp ORDER BY {clean("target_eff")} NULLS LAST, wp) AS tightest
-    FROM {judged(_ENERGETIC)} WHERE source = 'tuned_iso' AND passes GROUP BY ALL"""
+    FROM {decided(_ENERGETIC)} WHERE source = 'tuned_iso' AND passes GROUP BY ALL"""
 
 
 def _range_of(name: str) -> str:
@@ -192,7 +194,7 @@ REWEIGHT_MAP_ND = f"""
 REWEIGHTED_ROC_POINTS = f"""
     SELECT {_POINT}, {efficiency(_SIGNAL)} AS eff_s, {efficiency(_BACKGROUND)} AS eff_b_before,
            {efficiency(_BACKGROUND, weight="weight * coalesce(ratio, 0)")} AS eff_b_after
-    FROM {judged()} LEFT JOIN (
+    FROM {decided()} LEFT JOIN (
         SELECT row_id, ratio FROM {_RANGE_CELLS} JOIN ({REWEIGHT_MAP_ND}) USING (region, pt_bin, eta_bin)
     ) USING (row_id) GROUP BY {_POINT}"""
 
@@ -204,7 +206,8 @@ APPLY_REWEIGHT_ND = f"""
         LEFT JOIN {bins(eta=(-2.5, 2.5, 10))} AS h ON {nearest_bin("eta", "h")}
         LEFT JOIN {bins(npu=(0, 100, 10))} AS n ON {nearest_bin("npu", "n")}),
     cells AS (
-        SELECT region, pt_bin, eta_bin, npu_bin, {share(total("weight", _SIGNAL), total("weight", _BACKGROUND))} AS ratio
+        SELECT region, pt_bin, eta_bin, npu_bin,
+               {share(total("weight", _SIGNAL), total("weight", _BACKGROUND))} AS ratio
         FROM placed WHERE inside GROUP BY region, pt_bin, eta_bin, npu_bin)
     SELECT row_id, region, cls, if({_SIGNAL}, 1, coalesce(ratio, 0)) AS factor, weight * factor AS new_weight
     FROM placed LEFT JOIN cells USING (region, pt_bin, eta_bin, npu_bin)"""

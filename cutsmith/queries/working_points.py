@@ -21,7 +21,9 @@ def write_working_points(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     paths = wp_files.write_files(tables.working_points, tables.cut_variables, scratch_folder(spark, "working-points"))
     cuts = wp_files.read_files(spark, paths).selectExpr("*", "inline(cuts)")
-    return cuts.selectExpr("source", "region", "wp", "variable", "target_eff", "lo", "hi", "thresholds[variable] AS threshold")
+    return cuts.selectExpr(
+        "source", "region", "wp", "variable", "target_eff", "lo", "hi", "thresholds[variable] AS threshold"
+    )
 
 
 def upsert_working_points(spark: SparkSession, data_dir: str) -> DataFrame:

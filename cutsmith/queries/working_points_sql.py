@@ -2,7 +2,7 @@
 
 from cutsmith.queries.calibration_sql import is_number, numbers
 from cutsmith.queries.common_sql import PREPARED_VARIABLES, clean
-from cutsmith.queries.validation_sql import cuts_of, efficiency, judged
+from cutsmith.queries.validation_sql import cuts_of, efficiency, decided
 from cutsmith.sources.wp_files import TARGET_KEY
 
 _TARGET = f"entry -> '{TARGET_KEY}'"
@@ -27,9 +27,11 @@ _UPLOADS = f"""
               SELECT upload_id FROM windows WHERE bounds IS NULL OR len(bounds) != 2 OR list_count(bounds) != 2))"""
 
 READ_WORKING_POINTS = f"""{_UPLOADS}
-    SELECT upload_id, source, region, wp, variable, wp_rank::INT AS wp_rank, target_eff, bounds[1] AS lo, bounds[2] AS hi
+    SELECT upload_id, source, region, wp, variable, wp_rank::INT AS wp_rank, target_eff,
+           bounds[1] AS lo, bounds[2] AS hi
     FROM usable
-    JOIN (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY target_eff NULLS LAST, wp) AS wp_rank FROM entries)
+    JOIN (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY target_eff NULLS LAST, wp) AS wp_rank
+          FROM entries)
     USING (upload_id) JOIN windows USING (upload_id, wp)"""
 
 UPSERT_WORKING_POINTS = f"""{_UPLOADS}
@@ -46,11 +48,12 @@ VALIDATE_UPLOADED_WPS = f"""{_UPLOADS},
         QUALIFY row_number() OVER (PARTITION BY region ORDER BY saved_at DESC, upload_id DESC) = 1),
     points AS MATERIALIZED (
         SELECT source, region, wp, upload_id,
-               coalesce(list({{variable: variable, lo: bounds[1], hi: bounds[2]}}) FILTER (variable IS NOT NULL), []) AS cuts
+               coalesce(list({{variable: variable, lo: bounds[1], hi: bounds[2]}}) FILTER (variable IS NOT NULL),
+                        []) AS cuts
         FROM chosen JOIN entries USING (upload_id) LEFT JOIN windows USING (upload_id, wp) GROUP BY ALL)
     SELECT region, wp, upload_id, any_value(len(cuts))::INT AS n_cuts, {efficiency("cls = 'signal'")} AS eff_s,
            {efficiency("cls = 'background'")} AS eff_b
-    FROM {judged(points="points")} GROUP BY region, wp, upload_id"""
+    FROM {decided(points="points")} GROUP BY region, wp, upload_id"""
 
 _THRESHOLDS = f"""(
     SELECT *, if(abs(bound) < 1e30, bound, NULL) AS threshold

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +56,13 @@ def collect_model(frame: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
     return rows
 
 
+def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Submit independent actions at once, so that one's small last stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        return {name: future.result() for name, future in started.items()}
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table that lives in the query plan, so that reading it needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -24,7 +24,13 @@ def write_correction_set(spark: SparkSession, corrections: Corrections, path: st
             "version": 1,
             "inputs": [{"name": "eta", "type": "real", "description": ""}],
             "output": {"name": name, "type": "real"},
-            "data": {"nodetype": "binning", "input": "eta", "edges": steps.edges, "content": steps.factors, "flow": "clamp"},
+            "data": {
+                "nodetype": "binning",
+                "input": "eta",
+                "edges": steps.edges,
+                "content": steps.factors,
+                "flow": "clamp",
+            },
         }
         for name, steps in corrections.items()
         if steps

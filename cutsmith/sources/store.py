@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cutsmith.functions.sql import text
+from cutsmith.functions.sql import is_in, text
 from cutsmith.operators.columns import with_columns
 from cutsmith.sources import files
 from cutsmith.sources.tables import read_table
@@ -50,8 +50,8 @@ class Store:
 
     def commit(self, write: Write, **note: Any) -> None:
         """Make all tables of a write visible at once."""
-        finished = replace(write, note=note)
-        files.write_text(self._spark, f"{self._folder}/commits/{len(self.commits):08d}.json", json.dumps(asdict(finished)))
+        finished, path = replace(write, note=note), f"{self._folder}/commits/{len(self.commits):08d}.json"
+        files.write_text(self._spark, path, json.dumps(asdict(finished)))
         self.commits.append(finished)
 
     def read(self, name: str) -> DataFrame:
@@ -67,4 +67,4 @@ class Store:
             raise FileNotFoundError(f"nothing has been committed in {self._folder}")
         schema, partition_by = StructType.fromJson(commits[-1].schemas[name]), commits[-1].partition_by.get(name, ())
         rows = read_table(self._spark, f"{self._folder}/{name}", schema, partition_by)
-        return rows.where(f"write_id IN ({', '.join(text(commit.write_id) for commit in commits)})")
+        return rows.where(is_in("write_id", (commit.write_id for commit in commits)))

@@ -10,15 +10,21 @@ from pyspark.sql.types import StructType
 from cutsmith.functions.sql import text
 from cutsmith.operators.working_points import WORKING_POINTS_SCHEMA
 
+# Flat electrons are written with one folder per sample.
+BY_SAMPLE = ("sample_name",)
+
 # The measurements of one electron, in stored order.
 ELECTRON_FIELDS = (
-    *"pt eta phi m".split(),
-    *"hovere sigmaietaieta detain dphiin ooemoop r9 missinghits ecaliso hcaliso trackiso".split(),
-    *"rechitzerosuppression ietaorix iphioriy iseb nclusters ncrystals crystalid".split(),
-    *"correcalenergyerror preshowerenergy rawenergy smaj smin trackfbrem".split(),
-    *(f"besttrack_{name}" for name in "charge chi2overndf d0 dz eta etamode pmode phi phimode pt qoverpmodeerror".split()),
-    *(f"showere{name}" for name in "1x5 2ndmax 2x5bottom 2x5left 2x5max 2x5right 2x5top 5x5".split()),
-    *(f"showere{name}" for name in "bottom left max right top".split()),
+    *"""
+    pt eta phi m
+    hovere sigmaietaieta detain dphiin ooemoop r9 missinghits ecaliso hcaliso trackiso
+    rechitzerosuppression ietaorix iphioriy iseb nclusters ncrystals crystalid
+    correcalenergyerror preshowerenergy rawenergy smaj smin
+    trackfbrem besttrack_charge besttrack_chi2overndf besttrack_d0 besttrack_dz besttrack_eta besttrack_etamode
+    besttrack_pmode besttrack_phi besttrack_phimode besttrack_pt besttrack_qoverpmodeerror
+    showere1x5 showere2ndmax showere2x5bottom showere2x5left showere2x5max showere2x5right showere2x5top showere5x5
+    showerebottom showereleft showeremax showereright showeretop
+    """.split(),
     *(f"showeredep{crystal}" for crystal in range(25)),
 )
 # Raw events store every measurement as a float, except these.

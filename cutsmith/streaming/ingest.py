@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cutsmith.operators.matching import EVENT_KEY, NtupleSpec, build_ntuple
 from cutsmith.runtime import literal_table
-from cutsmith.sources.tables import EVENTS_SCHEMA, read_table
+from cutsmith.sources.tables import BY_SAMPLE, EVENTS_SCHEMA, read_table
 
 Trigger = Mapping[str, Any]
 # Process what has landed and stop. Pass for instance {"processingTime": "1 minute"} to keep running.
@@ -20,8 +20,9 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 
 def follow(spark: SparkSession, landing: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files in a folder, or in all folders that match a pattern, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    """The Parquet files in a folder and its subfolders, as a stream."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(landing)
 
 
 def restartable(stream: DataFrame, folder: str, trigger: Trigger) -> DataStreamWriter:
@@ -38,10 +39,10 @@ def start_ntuple(
     content). Use the RocksDB state store for a long-running stream.
     """
     electrons = build_ntuple(events.dropDuplicates(list(EVENT_KEY)), spec)
-    return restartable(electrons, folder, trigger).partitionBy("sample_name").start(f"{folder}/electrons", "parquet")
+    return restartable(electrons, folder, trigger).partitionBy(*BY_SAMPLE).start(f"{folder}/electrons", "parquet")
 
 
 def read_ntuple(spark: SparkSession, folder: str, spec: NtupleSpec = NtupleSpec()) -> DataFrame:
     """The electrons of all batches that ``start_ntuple`` has completed."""
     schema = build_ntuple(literal_table(spark, [], EVENTS_SCHEMA), spec).schema
-    return read_table(spark, f"{folder}/electrons", schema, ["sample_name"])
+    return read_table(spark, f"{folder}/electrons", schema, BY_SAMPLE)

@@ -16,8 +16,8 @@ from cutsmith.operators.profiles import Profiles, mean_profiles
 from cutsmith.operators.selection import assign_regions
 from cutsmith.operators.validation import pass_counts
 from cutsmith.plans.calibration import CORRECTION_SET, as_step_functions, slice_fits
+from cutsmith.plans.identification import default_verdicts
 from cutsmith.plans.preparation import classified
-from cutsmith.plans.validation import judge_by_default
 from cutsmith.runtime import collect_model, pin
 from cutsmith.settings import Settings
 from cutsmith.sources import files
@@ -59,8 +59,8 @@ def raw_histograms(
 
 def daily_efficiency(electrons: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
     """The default working point's counts and efficiency per day, region and class."""
-    judged = judge_by_default(with_written_day(electrons), catalog, settings)
-    return pass_counts(judged, ["written_day", "region", "cls"], "sample_weight")
+    decided = default_verdicts(with_written_day(electrons), catalog, settings)
+    return pass_counts(decided, ["written_day", "region", "cls"], "sample_weight")
 
 
 def start_monitor(aggregate: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

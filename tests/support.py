@@ -40,6 +40,11 @@ def rows_of(frame, *columns):
 
 
 def near(expected):
+    """A value to compare with: numbers match to 9 digits, anything else in a row or list exactly."""
+    if isinstance(expected, list | tuple):
+        return type(expected)(map(near, expected))
+    if expected is None or isinstance(expected, str):
+        return expected
     return pytest.approx(expected, rel=1e-9, abs=1e-12, nan_ok=True)
 
 
