@@ -14,8 +14,8 @@ def quote(name: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Spark would otherwise replace ``${name}`` by a session variable, even inside quotes."""
+    return "'" + re.sub(r"\\|'|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
 def number(value: float | None) -> str:

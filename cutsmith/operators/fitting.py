@@ -21,10 +21,12 @@ log = logging.getLogger(__name__)
 
 # A sum of squares is trusted to this relative precision; anything smaller is rounding noise.
 SUM_PRECISION = 1e-14
-# A fit has converged once its next step moves no parameter by more than this share of its value plus its error.
+# A fit has converged once its next step would move the fitted values by less than this share of their size.
 STEP_TOLERANCE = 1e-9
 # Derivatives are central differences over this share of a parameter's size.
 DIFFERENCE_STEP = 1e-5
+# Lets a fit to values that are all 0 end, where no relative tolerance could.
+NEGLIGIBLE = 1e-20
 
 
 def linear_fit(points: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -132,22 +134,21 @@ class _Descent:
         if np.isfinite(products).all() and products[-1, -1] <= ceiling:
             self.best, self.products = self.trial, products
             self.damping /= 10
-            self.converged = bool(np.all(np.abs(self._step(0.0)) <= STEP_TOLERANCE * self.scale()))
+            step = self._step(0.0)
+            if step @ products[:-1, -1] <= (STEP_TOLERANCE * self._size()) ** 2:
+                self.best, self.converged = self.best + step, True
         else:
             self.damping = max(10 * self.damping, 1e-3)
         self.finished = self.converged or self.products is None or self.damping > 1e12
-        if self.converged:
-            self.best = self.best + self._step(0.0)
-        elif not self.finished:
+        if not self.finished:
             self.trial = self.best + self._step(self.damping)
 
-    def scale(self) -> np.ndarray:
-        """A size for each parameter that stays meaningful when its value is close to 0."""
+    def difference_steps(self) -> np.ndarray:
+        """For each parameter, a change that moves the fitted values a little, even if the parameter is close to 0."""
+        widest = np.maximum(np.abs(self.trial), 1.0)
         if self.products is None:
-            return np.abs(self.best)
-        leverage = np.sqrt(np.diag(self.products)[:-1])
-        reach = max(np.max(np.abs(self.best) * leverage), math.sqrt(self.products[-1, -1]))
-        return np.divide(reach, leverage, out=np.ones_like(leverage), where=leverage * reach > 0)
+            return DIFFERENCE_STEP * widest
+        return DIFFERENCE_STEP * np.minimum(self._size() / self._balanced()[1], widest)
 
     def summary(self) -> tuple:
         """The point count, parameters, errors, sum of squared residuals, step count and verdict."""
@@ -161,6 +162,11 @@ class _Descent:
             errors = (np.sqrt(sse / freedom * np.abs(np.diag(np.linalg.inv(curvature)))) / units).tolist()
         return (self.n_points, *self.best.tolist(), *errors, sse, self.n_steps, self.converged)
 
+    def _size(self) -> float:
+        """The size of the fitted values or of the residuals, whichever is larger; never quite 0."""
+        norms = np.sqrt(np.diag(self.products))
+        return max(*(np.abs(self.best) * norms[:-1]), norms[-1], NEGLIGIBLE)
+
     def _balanced(self) -> tuple[np.ndarray, np.ndarray]:
         """J'J rescaled to a unit diagonal, so that parameters of very different sizes are solved equally well."""
         units = np.sqrt(np.diag(self.products)[:-1])
@@ -188,7 +194,7 @@ def _summed_products(
     columns = [*model.parameters, *(f"step_{name}" for name in model.parameters)]
     trials = literal_table(
         points.sparkSession,
-        ((*key, *fit.trial, *(DIFFERENCE_STEP * fit.scale())) for key, fit in fits.items()),
+        ((*key, *fit.trial, *fit.difference_steps()) for key, fit in fits.items()),
         StructType([*key_fields, *StructType.fromDDL(", ".join(f"{name} double" for name in columns))]),
     )
     terms = [*map(model.derivative, model.parameters), f"y - ({model.expression})"]

@@ -44,7 +44,7 @@ class WorkingPoints:
     ) -> Self:
         """One source from configured values: region, then working point, then variable and its upper limit."""
         rows = [
-            (source, region, wp, None, [(variable, -OPEN_BOUND, limit) for variable, limit in cuts.items()])
+            (source, region, wp, None, [(variable, None, limit) for variable, limit in cuts.items()])
             for region, points in limits.items()
             for wp, cuts in points.items()
         ]

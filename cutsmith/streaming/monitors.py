@@ -102,7 +102,8 @@ def start_calibration(
         fits = collect_model(lines.withColumnsRenamed({"variable": "correction", "n": "n_points"}), "fitted slices")
         files.write_text(spark, f"{folder}/fits.json", "".join(f"{json.dumps(fit.asDict())}\n" for fit in fits))
 
-    return restartable(mean_profiles(signal, definitions), folder, trigger).outputMode("complete").foreachBatch(refit).start()
+    running_means = mean_profiles(signal, definitions)
+    return restartable(running_means, folder, trigger).outputMode("complete").foreachBatch(refit).start()
 
 
 def read_calibration(spark: SparkSession, folder: str) -> DataFrame:

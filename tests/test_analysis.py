@@ -71,7 +71,11 @@ def test_preparation_stops_before_any_scan_if_a_column_is_absent(spark, small_di
 
 def test_configuration_formats_agree():
     pytest.importorskip("yaml")
-    spellings = {"a.toml": "[stages.train]\nskip = true", "a.json": '{"stages": {"train": {"skip": true}}}', "a.yml": "stages: {train: {skip: True}}"}
+    spellings = {
+        "a.toml": "[stages.train]\nskip = true",
+        "a.json": '{"stages": {"train": {"skip": true}}}',
+        "a.yml": "stages: {train: {skip: True}}",
+    }
     assert all(decode_config(text, name) == {"stages": {"train": {"skip": True}}} for name, text in spellings.items())
 
 
@@ -105,7 +109,12 @@ def test_the_standard_analysis_equals_a_recount_of_its_files_and_repeats(spark,
     inputs = {name: f"{small_dir}/{name}.parquet" for name in ("electrons", "sample_catalog", "cut_variables")}
     (tmp_path / "analysis.json").write_text(json.dumps({"output": folder, **inputs}))
     main(["analyse", str(tmp_path / "analysis.json")])
-    assert sorted(path.parent.name for path in Path(folder).glob("*/DONE")) == ["calibrate", "prepare", "train", "validate"]
+    assert sorted(path.parent.name for path in Path(folder).glob("*/DONE")) == [
+        "calibrate",
+        "prepare",
+        "train",
+        "validate",
+    ]
 
     prepared = pd.read_parquet(f"{folder}/prepare/run-0001/splits")
     assert {*pd.read_parquet(inputs["electrons"]).columns, "c_rho", "esc", "weight"} <= set(prepared.columns)

@@ -64,7 +64,9 @@ def test_impossible_binnings_are_rejected(spec):
 def test_mixed_binnings_in_one_scan_match_numpy(spark):
     axes = {f"Detector.v{i}": binning for i, binning in enumerate(BINNINGS)}
     values = np.concatenate([around_edges(binning) for binning in BINNINGS])
-    rows = literal_table(spark, zip(values), "x double").selectExpr("0.5D AS weight", *(f"x AS `{name}`" for name in axes))
+    rows = literal_table(spark, zip(values), "x double").selectExpr(
+        "0.5D AS weight", *(f"x AS `{name}`" for name in axes)
+    )
     expected = [
         (name, place, count, count / 2)
         for name, binning in axes.items()

@@ -47,7 +47,9 @@ def test_malformed_formulas_are_rejected(formula):
 
 def test_a_non_linear_model_recovers_planted_parameters(spark):
     x = np.linspace(0.1, 4, 40)
-    table = points(spark, decay=zip(x, 5 * np.exp(-0.7 * x) + 2), no_offset=zip(x, 3 * np.exp(-2 * x)), few=[(1, 1)] * 9)
+    table = points(
+        spark, decay=zip(x, 5 * np.exp(-0.7 * x) + 2), no_offset=zip(x, 3 * np.exp(-2 * x)), few=[(1, 1)] * 9
+    )
     fits = {fit.name: fit for fit in fit_model(table, ["name"], "y = A1 * exp(-A2 * x) + A10").collect()}
     assert {name: [fit.a1, fit.a2, fit.a10, fit.converged] for name, fit in fits.items()} == {
         "decay": near([5, 0.7, 2, True]),
@@ -55,6 +57,12 @@ def test_a_non_linear_model_recovers_planted_parameters(spark):
     }
 
 
+def test_a_linear_model_converges_at_once_even_on_zeros_or_two_close_points(spark):
+    table = points(spark, zeros=[(x, 0) for x in (11, 13, 49)], close=[(x, 2 * x - x * x) for x in (48.5, 49.5)])
+    fits = fit_model(table, ["name"], "y = A1 * x + A2 * x * x").where("converged AND n_steps <= 5")
+    assert rows_of(fits, "name", "a1", "a2", "a1_err") == near([("close", 2, -1, None), ("zeros", 0, 0, 0)])
+
+
 def test_fits_that_fail_are_reported(spark, caplog):
     table = points(spark, slow=[(x, 40 * x**-2.5) for x in range(1, 9)], undefined=[(-1, 1), (2, 1), (3, 2)])
     fits = {fit.name: fit for fit in fit_model(table, ["name"], "y = A1 * exp(A2 * ln(x))", max_steps=2).collect()}
@@ -93,7 +101,12 @@ def test_stored_corrections_clamp_but_fresh_slopes_are_zero_outside(spark):
 
 def test_a_chain_recovers_planted_slopes_and_publishes_them(spark, folder):
     planted = {0.5: 0.1, -2.5: 0.3}
-    rows = [(eta, rho + 0.5, u, area * (rho + 0.5) + 2 * u) for eta, area in planted.items() for rho in range(4) for u in (1, 2, 3)]
+    rows = [
+        (eta, rho + 0.5, u, area * (rho + 0.5) + 2 * u)
+        for eta, area in planted.items()
+        for rho in range(4)
+        for u in (1, 2, 3)
+    ]
     odd_rows = [(1.5, 0.5, 1, 9), (0.5, 0.5, 1, NAN), (None, 0.5, 1, 9), (3, 1.5, 1, 9)]
     signal = literal_table(spark, rows + odd_rows, "eta double, rho double, u double, iso double")
     slices, rho_bins = Binning.from_edges([0, 1, 2, 3]), Binning.equal(0, 4, 4)
@@ -103,7 +116,9 @@ def test_a_chain_recovers_planted_slopes_and_publishes_them(spark, folder):
         "top": Profile("rho", "iso", slices, rho_bins, "contour100"),
         "hopeless": Profile("rho + 99", "iso", slices, rho_bins),
     }
-    fits = rows_of(derive_corrections(signal, definitions, folder), "correction", "slice_no", "n_points", "slope", "intercept")
+    fits = rows_of(
+        derive_corrections(signal, definitions, folder), "correction", "slice_no", "n_points", "slope", "intercept"
+    )
     expected = [
         *[("area", 0, 4, 0.1, 4), ("area", 2, 4, 0.3, 4)],
         *[("scale", 0, 12, 2, 0), ("scale", 2, 12, 2, 0)],
@@ -114,19 +129,27 @@ def test_a_chain_recovers_planted_slopes_and_publishes_them(spark, folder):
     published = read_correction_set(spark, f"{folder}/corrections.json")
     assert list(published) == ["area", "scale", "top"]
     assert published["area"] == StepFunction((0, 2, 3), (fits[0][3], fits[1][3]))
-    assert Path(folder, "area.csv").read_text() == f"value,eta_min,eta_max\n{fits[0][3]},0.0,1.0\n{fits[1][3]},2.0,3.0\n"
+    assert Path(
+        folder, "area.csv"
+    ).read_text() == f"value,eta_min,eta_max\n{fits[0][3]},0.0,1.0\n{fits[1][3]},2.0,3.0\n"
 
 
 def test_a_mistake_in_the_last_correction_costs_no_scan(spark, folder):
     signal, slices = spark.range(9).selectExpr("double(id) AS eta"), Binning.from_edges([0, 9])
-    chain = {"a": Profile("eta", "eta", slices, statistic="none"), "b": Profile("a", "absent", slices, statistic="none")}
+    chain = {
+        "a": Profile("eta", "eta", slices, statistic="none"),
+        "b": Profile("a", "absent", slices, statistic="none"),
+    }
     with no_spark_job(spark), pytest.raises(MissingColumnError, match="absent"):
         derive_corrections(signal, chain, folder)
 
 
 def test_an_unusable_correction_does_not_spoil_its_set(spark, folder):
     def entry(name="ok", **changes):
-        return {"name": name, "data": {"nodetype": "binning", "flow": "clamp", "edges": [0, 1], "content": [5], **changes}}
+        return {
+            "name": name,
+            "data": {"nodetype": "binning", "flow": "clamp", "edges": [0, 1], "content": [5], **changes},
+        }
 
     # The broken entries and bodies are made up for this test.
     broken = [
@@ -135,7 +158,16 @@ def test_an_unusable_correction_does_not_spoil_its_set(spark, folder):
         *[entry(flow="error"), entry(nodetype="category"), entry(name=None), entry(name=7), None, []],
     ]
     good = json.dumps({"schema_version": 2, "corrections": [*broken, entry(), entry(edges=[0, 1, 2], content=[6, 7])]})
-    bodies = [good, None, "", good[:-1], f"{good} tail", "[]", good.replace('version": 2', 'version": "2"'), "[" * 10**5]
+    bodies = [
+        good,
+        None,
+        "",
+        good[:-1],
+        f"{good} tail",
+        "[]",
+        good.replace('version": 2', 'version": "2"'),
+        "[" * 10**5,
+    ]
     bins = correction_bins(literal_table(spark, enumerate(bodies), "set_id bigint, body string"), folder)
     assert rows_of(bins) == [(0, 14, "ok", 0, 0, 1, 5), (0, 15, "ok", 0, 0, 1, 6), (0, 15, "ok", 1, 1, 2, 7)]
     quarantined = rows_of(spark.read.parquet(folder).where("reason != ''"), "set_id", "correction_no")

@@ -32,7 +32,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def outcomes(spark):
-    table = events(spark, *(event(no, [case[0]], case[1], sample=name) for no, (name, case) in enumerate(CASES.items())))
+    table = events(
+        spark, *(event(no, [case[0]], case[1], sample=name) for no, (name, case) in enumerate(CASES.items()))
+    )
     distances = dict(matched_electrons(table).select("sample_name", "matched.gen_dr").collect())
     labels = [
         dict(build_ntuple(table, NtupleSpec(0.125, strict, ["pt"])).select("sample_name", "status").collect())
@@ -74,7 +76,8 @@ def test_pairs_stay_inside_their_event_and_keep_both_positions(spark):
         event(2, [electron()], None),
         event(3, None, [particle()]),
     )
-    assert rows_of(electron_pairs(table), "event_id", "electron_idx", "gen_idx", "truth_idx", "d_eta", "d_phi", "dr") == [
+    pairs = electron_pairs(table)
+    assert rows_of(pairs, "event_id", "electron_idx", "gen_idx", "truth_idx", "d_eta", "d_phi", "dr") == [
         (1, 0, 0, 1, 0.75, 0, 0.75),
         (1, 0, 1, 2, -1, 0, 1),
         (1, 1, 0, 1, None, 0, None),

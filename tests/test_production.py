@@ -40,7 +40,8 @@ def test_bad_files_are_skipped_whole_and_reported(spark, tmp_path, folder):
 
     names = ["sound [1] 100%", "empty", "foreign", "garbage", "zero", "torn", "missing", "no folder/missing"]
     lists = {"007": {no: f"{raw}/{name}.parquet" for no, name in enumerate(names)}}
-    assert rows_of(production.produce_from_files(spark, lists, folder, NARROW), "file_id", "state", "n_events", "n_prompt") == [
+    report = production.produce_from_files(spark, lists, folder, NARROW)
+    assert rows_of(report, "file_id", "state", "n_events", "n_prompt") == [
         (0, "read", 6, 6),
         (1, "read", 0, 0),
         *((no, "damaged", 0, 0) for no in (2, 3, 4, 5)),
@@ -65,7 +66,13 @@ def test_production_and_profile_from_the_command_line(spark, tmp_path, folder, c
 
 
 def test_a_restart_keeps_finished_samples_and_never_reads_half_written_ones(spark, folder):
-    table = events(spark, prompt(1, 2, sample="Peak"), prompt(2, 3, sample="peak"), prompt(3, 0, sample="void"), prompt(4, sample=""))
+    table = events(
+        spark,
+        prompt(1, 2, sample="Peak"),
+        prompt(2, 3, sample="peak"),
+        prompt(3, 0, sample="void"),
+        prompt(4, sample=""),
+    )
     assert production.produce_pending_samples(table.where("sample_name = 'Peak'"), folder, NARROW) == ["Peak"]
     finished = snapshot(f"{folder}/electrons/sample_name=Peak")
     # What a crash might leave behind; the content is made up.

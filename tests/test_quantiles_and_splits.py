@@ -37,7 +37,9 @@ def test_quantiles_match_numpy(spark):
 def test_narrowing_separates_integers_that_are_equal_as_doubles(spark):
     values = sorted([2**62 + offset for offset in range(40)] + [2**62 + 2**40 * step for step in range(1, 30)])
     table = literal_table(spark, (("g", value, 1) for value in values), "name string, value bigint, weight bigint")
-    found = least_values_reaching(table, ["name"], ["reached >= 17", "reached >= 55", "reached > total"], subdivisions=4)
+    found = least_values_reaching(
+        table, ["name"], ["reached >= 17", "reached >= 55", "reached > total"], subdivisions=4
+    )
     assert rows_of(found, "goal_no", "value") == [(0, values[16]), (1, values[54])]
 
 
@@ -48,7 +50,9 @@ def test_weighted_goals_count_null_values_in_the_total(spark):
     assert rows_of(least_values_reaching(table, ["name"], goals), "goal_no", "value") == [(0, 2), (1, 5), (2, 5)]
 
 
-@pytest.mark.parametrize(("train_ratio", "n_valid"), [(0.8, [1, 2, 202]), (0.7, [1, 4, 303]), (1, [0, 0, 0]), (0, [1, 10, 1009])])
+@pytest.mark.parametrize(
+    ("train_ratio", "n_valid"), [(0.8, [1, 2, 202]), (0.7, [1, 4, 303]), (1, [0, 0, 0]), (0, [1, 10, 1009])]
+)
 def test_split_sizes_are_exact(spark, train_ratio, n_valid):
     split = split_rows(groups(spark, a=1, b=10, c=1009), train_ratio, seed=42).toPandas()
     assert len(split) == 1020
@@ -67,7 +71,9 @@ def test_the_split_depends_on_the_seed_and_not_on_the_layout(spark):
 def test_samples_have_exact_sizes_and_are_spread_evenly(spark):
     rows, caps = groups(spark, lone=1, small=7, exact=1000, large=20_000), {"signal": 1000}
     drawn = capped_sample(rows, caps, 0.8, seed=5).toPandas()
-    sizes = drawn.groupby("region").agg(n=("role", "size"), said=("n_drawn", "max"), fit=("role", lambda r: sum(r == "fit")))
+    sizes = drawn.groupby("region").agg(
+        n=("role", "size"), said=("n_drawn", "max"), fit=("role", lambda r: sum(r == "fit"))
+    )
     assert sizes.T.to_dict("list") == {
         "lone": [1, 1, 0],
         "small": [7, 7, 5],

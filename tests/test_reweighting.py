@@ -19,7 +19,9 @@ def test_rows_outside_fill_no_cell_but_use_the_nearest(spark, empty):
     background = [(-1, 1), (0.5, 3), (1.5, 2), (2.5, 0), (7, 1), (None, 1)]
     rows = [("r", "signal", *row) for row in signal] + [("r", "background", *row) for row in background]
     celled = with_cells(literal_table(spark, rows, SCHEMA), GRID)
-    factors = rows_of(with_factor(celled, class_spectra(celled, ["x_bin"], "weight"), "signal", empty), "cls", "x", "factor")
+    factors = rows_of(
+        with_factor(celled, class_spectra(celled, ["x_bin"], "weight"), "signal", empty), "cls", "x", "factor"
+    )
     assert [factor for *_, factor in factors] == [2, 2, 0, empty, empty, empty, 1, 1, 1]
 
 
@@ -36,7 +38,9 @@ def test_reweighted_background_has_the_signals_histogram_in_each_region(spark):
     for _, region in reweight_by_region(with_range_cells(table, n_bins), n_bins, "signal").toPandas().groupby("region"):
         edges = np.histogramdd(region[["x", "y"]].to_numpy(), (4, 3))[1]
         background, signal = (
-            np.histogramdd(own[["x", "y"]].to_numpy(), edges, weights=own.new_weight)[0] for _, own in region.groupby("cls")
+            np.histogramdd(
+                own[["x", "y"]].to_numpy(), edges, weights=own.new_weight
+            )[0] for _, own in region.groupby("cls")
         )
         assert background == near(signal)
         assert (region[region.cls == "signal"].factor == 1).all()

@@ -44,7 +44,9 @@ def test_summaries_use_no_cross_join_single_partition_or_per_row_python(spark, s
 
 def test_scans_read_only_the_needed_columns_and_nested_fields(spark, small_dir):
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "100000"):
-        flat, nested = (physical_plan(query(spark, small_dir)) for query in (calibration.profile_mean, events.nearest_match))
+        flat, nested = (
+            physical_plan(query(spark, small_dir)) for query in (calibration.profile_mean, events.nearest_match)
+        )
     assert "GreaterThan(pt,10.0)" in flat and "hovere" not in flat
     assert "reco:array<struct<eta:float,phi:float>>" in nested
 

@@ -30,9 +30,12 @@ def test_a_sample_in_both_classes_takes_each_class_weight(spark, catalog):
 
 def test_a_missing_number_fails_only_its_own_comparison(spark):
     rows = literal_table(spark, [(1, NAN, 5), (2, NAN, 0), (3, None, 5), (4, 5, 5)], "row_id int, a double, b double")
-    regions = assign_regions(rows, {"either": "a > 1 OR b > 1", "both": "a > 1 AND b > 1", "it's all": ""})
-    members = {name: [no for region, no in rows_of(regions, "region", "row_id") if region == name] for name in ("either", "both", "it's all")}
-    assert members == {"either": [1, 3, 4], "both": [4], "it's all": [1, 2, 3, 4]}
+    regions = assign_regions(rows, {"either": "a > 1 OR b > 1", "both": "a > 1 AND b > 1", "it's \\ ${all}": ""})
+    members = {
+        name: [no for region, no in rows_of(regions, "region", "row_id") if region == name]
+        for name in ("either", "both", "it's \\ ${all}")
+    }
+    assert members == {"either": [1, 3, 4], "both": [4], "it's \\ ${all}": [1, 2, 3, 4]}
 
 
 def test_the_file_cap_keeps_the_smallest_files_whole(spark, catalog):
@@ -61,7 +64,9 @@ def test_an_unknown_column_is_named(spark):
 
 
 def test_default_weights_and_raised_negatives(spark):
-    rows = literal_table(spark, [(1, -2, -1), (2, NAN, NAN), (3, None, None), (4, 0, 9999)], "no int, weight double, x double")
+    rows = literal_table(
+        spark, [(1, -2, -1), (2, NAN, NAN), (3, None, None), (4, 0, 9999)], "no int, weight double, x double"
+    )
     raised = raise_negatives(with_default_weight(rows), ["weight", "x"])
     assert rows_of(raised) == [(1, 0, 0, 2), (2, 1, None, 0), (3, 1, None, 0), (4, 0, 9999, 0)]
     assert rows_of(with_default_weight(spark.range(1))) == [(0, 1.0)]

@@ -36,7 +36,10 @@ def test_copies_across_a_restart_are_written_once_and_late_events_are_kept(spark
 
 
 def test_events_are_distinct_across_batches_and_days_are_utc(spark, folder):
-    batches = [[event(1, [electron()], rho=10), event(2, None, day=20, rho=NAN)], [event(1, attempt=2, rho=20), event(3, rho=None)]]
+    batches = [
+        [event(1, [electron()], rho=10), event(2, None, day=20, rho=NAN)],
+        [event(1, attempt=2, rho=20), event(3, rho=None)],
+    ]
     with session_setting(spark, "spark.sql.session.timeZone", "Asia/Tokyo"):
         for batch in batches:
             deliver(events(spark, *batch), EVENTS_SCHEMA, monitor(monitors.daily_event_counts), folder)

@@ -16,6 +16,7 @@ from cutsmith.operators.genetic import GeneticSettings, evolve
 from cutsmith.operators.optimizer import OptimizerSettings, least_background
 from cutsmith.operators.scoring import CUTS_PER_BATCH, passing_sums, score_candidates
 from cutsmith.operators.search_space import Efficiencies, SearchSpace
+from cutsmith.operators.selection import CLASSES
 from cutsmith.plans import training as plans
 from cutsmith.queries import training, training_sql
 from cutsmith.runtime import literal_table
@@ -30,19 +31,26 @@ class Recount:
 
     def __init__(self, data_dir):
         self.rows = pd.read_parquet(f"{data_dir}/prepared_electrons.parquet").fillna({"weight": 1})
-        cuts = run_sql(training_sql.CUT_BOUNDS, data_dir).to_pandas().merge(pd.read_parquet(f"{data_dir}/cut_variables.parquet"))
+        cuts = run_sql(training_sql.CUT_BOUNDS, data_dir).to_pandas().merge(
+            pd.read_parquet(f"{data_dir}/cut_variables.parquet")
+        )
         cuts["sign"] = np.where(cuts.direction == "less", 1, -1)
         cuts["loose"] = np.where(cuts.sign > 0, cuts.hi, cuts.lo)
         self.cuts = {key: own.set_index("variable") for key, own in cuts.groupby(["region", "tag"])}
 
     def efficiencies(self, region, tag, thresholds, split="train", raised=False):
         rows, passes = self._passing(region, tag, thresholds, split, raised)
-        return [rows.weight[passes & (rows.cls == cls)].sum() / rows.weight[rows.cls == cls].sum() for cls in CLASS_ORDER]
+        return [rows.weight[passes & (rows.cls == cls)].sum() / rows.weight[rows.cls == cls].sum() for cls in CLASSES]
 
     def best_lone_tightening(self, region, tag, loosest, target):
         rows, passes = self._passing(region, tag, loosest, "train", raised=True)
-        shares = pd.DataFrame({cls: rows.weight * (rows.cls == cls) / rows.weight[rows.cls == cls].sum() for cls in CLASS_ORDER})
-        curves = (shares[passes].groupby(rows[name] * sign).sum().cumsum() for name, sign in self.cuts[region, tag].sign.items())
+        shares = pd.DataFrame(
+            {cls: rows.weight * (rows.cls == cls) / rows.weight[rows.cls == cls].sum() for cls in CLASSES}
+        )
+        curves = (
+            shares[passes].groupby(rows[name] * sign).sum().cumsum()
+            for name, sign in self.cuts[region, tag].sign.items()
+        )
         return min(curve.background[curve.signal >= target].min() for curve in curves)
 
     def assert_allowed(self, region, tag, thresholds, loosest):
@@ -69,9 +77,6 @@ class Recount:
         return rows, ((rows[names] - thresholds) * self.cuts[region, tag].sign < 0).all(axis=1)
 
 
-CLASS_ORDER = ("signal", "background")
-
-
 def thresholds_of(rows):
     return rows.set_index("variable").threshold
 
@@ -88,7 +93,9 @@ def boxed(spark):
     rows = [("background", *rng.random(2)) for _ in range(3000)]
     rows += [("signal", 0.3 * rng.random(), rng.uniform(0.5, 1)) for _ in range(3000)] + [("signal", NAN, None)] * 10
     numbered = ((no, "Barrel", "valid" if no % 4 == 0 else "train", *row) for no, row in enumerate(rows))
-    prepared = literal_table(spark, numbered, "row_id bigint, region string, split string, cls string, x double, y double")
+    prepared = literal_table(
+        spark, numbered, "row_id bigint, region string, split string, cls string, x double, y double"
+    )
     variables = [("box", "x", "less", None, None), ("box", "y", "greater", None, None)]
     return prepared.coalesce(2), literal_table(spark, variables, CUT_VARIABLES_SCHEMA)
 
@@ -104,7 +111,10 @@ def test_bit_masks_give_the_sums_of_plain_comparisons(n_candidates, n_features,
 
 
 def test_candidates_are_strict_and_all_get_a_row(spark):
-    rows = [("r", "signal", x, 1) for x in (0.1, 0.2, 0.3, NAN)] + [("r", "background", 0.1, -1), ("r", "background", 9, 3)]
+    rows = [("r", "signal", x, 1) for x in (0.1, 0.2, 0.3, NAN)] + [
+        ("r", "background", 0.1, -1),
+        ("r", "background", 9, 3),
+    ]
     cuts = {
         1: ("r", [("x", "less", 0.2)]),
         2: ("r", [("x", "greater", 0.2)]),
@@ -114,7 +124,9 @@ def test_candidates_are_strict_and_all_get_a_row(spark):
         6: ("elsewhere", [("x", "less", 1)]),
     }
     candidates = literal_table(spark, ((no, region, "t", own) for no, (region, own) in cuts.items()), CANDIDATES_SCHEMA)
-    scores = score_candidates(literal_table(spark, rows, "region string, cls string, x double, weight double"), candidates)
+    scores = score_candidates(
+        literal_table(spark, rows, "region string, cls string, x double, weight double"), candidates
+    )
     expected = [(1, 1, 0.25, -0.5, None), (2, 1, 0.25, 1.5, 0.25 / 1.5**0.5), (3, 1, 0.25, 0, 0.25 / 1e-9**0.5)]
     expected += [(4, 4, 1, 1, 1), (5, 4, 1, 1, 1), (6, 0, 0, 0, 0)]
     assert rows_of(scores, "candidate_id", "n_signal_passed", "eff_s", "eff_b", "fom") == near(expected)
@@ -124,12 +136,18 @@ def test_more_candidates_than_fit_in_a_batch(spark):
     n = 3 * CUTS_PER_BATCH
     rows = spark.range(0, 70_000, 1, 1).selectExpr("'r' AS region", "'signal' AS cls", "1D AS weight", "id AS x")
     cuts = "array(struct('x' AS variable, 'less' AS direction, 5D * id AS threshold)) AS cuts"
-    scores = score_candidates(rows, spark.range(n).selectExpr("id AS candidate_id", "'r' AS region", "'t' AS tag", cuts))
-    assert rows_of(scores, "candidate_id", "n_signal_passed", "n_signal_used") == [(no, 5 * no, 70_000) for no in range(n)]
+    scores = score_candidates(
+        rows, spark.range(n).selectExpr("id AS candidate_id", "'r' AS region", "'t' AS tag", cuts)
+    )
+    assert rows_of(scores, "candidate_id", "n_signal_passed", "n_signal_used") == [
+        (no, 5 * no, 70_000) for no in range(n)
+    ]
 
 
 def test_sums_of_many_tasks_are_added_in_a_tree(spark):
-    rows = spark.range(0, 1000, 1, 2 * FAN_IN + 1).selectExpr("'r' AS region", "'signal' AS cls", "2D AS weight", "id AS x")
+    rows = spark.range(0, 1000, 1, 2 * FAN_IN + 1).selectExpr(
+        "'r' AS region", "'signal' AS cls", "2D AS weight", "id AS x"
+    )
     with TrainingBlocks(rows, ["r"], ["x"]) as blocks:
         (measured,) = blocks.measure([Efficiencies(unit_space("x"), np.array([[250.0], [2000.0]]))])
     assert measured.tolist() == [[0.25, 1], [0, 0]]
@@ -171,7 +189,9 @@ def test_a_planted_box_is_found_and_published(spark, boxed, folder):
 
 def test_valid_rows_play_no_part_in_a_capped_training(boxed, tmp_path):
     prepared, variables = boxed
-    chosen = standard_settings().override(regions=["Barrel"], targets=[0.8], training_caps={"signal": 500, "background": 500})
+    chosen = standard_settings().override(
+        regions=["Barrel"], targets=[0.8], training_caps={"signal": 500, "background": 500}
+    )
     with_valid, without = (
         rows_of(plans.train_working_points(rows, variables, chosen, str(tmp_path / name)), "threshold", "train_eff_s")
         for name, rows in (("all", prepared), ("train", prepared.where("split = 'train'")))
@@ -227,8 +247,12 @@ def test_the_last_generation_equals_a_recount(spark, small_dir):
         for _, member in own.groupby("member"):
             recount.assert_allowed(region, "iso", thresholds_of(member), loosest)
             eff_s, eff_b = recount.efficiencies(region, "iso", thresholds_of(member))
-            assert list(member.iloc[0][["eff_s", "eff_b", "fom"]]) == near([eff_s, eff_b, eff_s / (eff_b + 1e-9) ** 0.5])
-        ranked = own.assign(gap=abs(own.eff_s - 0.9), demerit=-own.fom).sort_values(["gap", "eff_b", "demerit", "member"])
+            assert list(member.iloc[0][["eff_s", "eff_b", "fom"]]) == near(
+                [eff_s, eff_b, eff_s / (eff_b + 1e-9) ** 0.5]
+            )
+        ranked = own.assign(gap=abs(own.eff_s - 0.9), demerit=-own.fom).sort_values(
+            ["gap", "eff_b", "demerit", "member"]
+        )
         assert set(own.member[own.picked]) == {ranked.member.iloc[0]}
         eff_s, eff_b = recount.efficiencies(region, "iso", loosest)
         assert own.fom.max() > eff_s / eff_b**0.5

@@ -42,7 +42,9 @@ def prepared(spark):
 
 
 def test_windows_are_inclusive_and_missing_values_fail_only_real_cuts(spark):
-    rows = literal_table(spark, [("r", *row) for row in enumerate([0.1, 0.2, NAN, None])], "region string, no int, x double")
+    rows = literal_table(
+        spark, [("r", *row) for row in enumerate([0.1, 0.2, NAN, None])], "region string, no int, x double"
+    )
     points = points_in_r(spark, below=[("x", None, 0.2)], above=[("x", 0.2, None)], uncut=[])
     decided = rows_of(points.apply(rows), "wp", "no", "passes", "passes_strict", "only_failed")
     passes, on_bound, fails = (True, True, None), (True, False, None), (False, False, "x")
@@ -52,7 +54,9 @@ def test_windows_are_inclusive_and_missing_values_fail_only_real_cuts(spark):
         *[passes] * 4,
     ]
     listed, compiled = points.with_verdicts(rows)
-    verdicts = [(point.wp, row.no, verdict) for row in compiled.collect() for point, verdict in zip(listed, row.verdicts)]
+    verdicts = [
+        (point.wp, row.no, verdict) for row in compiled.collect() for point, verdict in zip(listed, row.verdicts)
+    ]
     assert sorted(verdicts) == [row[:3] for row in decided]
 
 
@@ -87,7 +91,9 @@ def test_reports_work_when_nothing_is_cut(spark, prepared):
 
 def test_the_tightest_passed_point_has_the_least_target(spark):
     targets = {"b": 0.9, "a": 0.9, "C": None, "d": NAN, "z": 0.5}
-    points = table(spark, *(("s", "r", wp, target, [("x", 0, target if wp in "abz" else 5)]) for wp, target in targets.items()))
+    points = table(
+        spark, *(("s", "r", wp, target, [("x", 0, target if wp in "abz" else 5)]) for wp, target in targets.items())
+    )
     rows = literal_table(spark, [("r", x) for x in (0.1, 0.7, 3, 9)] + [("other", 0)], "region string, x double")
     assert rows_of(selected_rows(rows, WorkingPoints.of(points)), "x", "n_passed", "passed", "tightest") == [
         (0.1, 5, "C,a,b,d,z", "z"),
@@ -101,7 +107,8 @@ def test_every_report_is_written_by_region(spark, prepared, folder):
     axes = {"a": [0, 6, 2]}
     settings = standard_settings().override(monitored=axes, studied=axes, validation_reweighting={"a": 2})
     points = WorkingPoints.of(table(spark, ("s", "r", "box", None, BOX), ("s", "nowhere", "box", None, BOX)))
-    assert rows_of(validate_working_points(prepared, points, settings, folder), "region", "eff_s", "eff_b") == [("r", 0.25, 1)]
+    roc = validate_working_points(prepared, points, settings, folder)
+    assert rows_of(roc, "region", "eff_s", "eff_b") == [("r", 0.25, 1)]
     reports = ["cut_distribution", "efficiency_curve", "nminus1_distribution", "nminus1_efficiency", "roc_points"]
     assert sorted(path.parent.name for path in Path(folder).glob("*/region=r")) == reports
     assert Path(folder, "thresholds", "r.csv").exists()

@@ -40,7 +40,9 @@ UNUSABLE = [
 def uploads(spark, *rows):
     """Rows of (upload_id, source, day, body)."""
     dated = [(no, source, "r", datetime.datetime(2025, 3, day), body) for no, source, day, body in rows]
-    return literal_table(spark, dated, "upload_id bigint, source string, region string, saved_at timestamp, body string")
+    return literal_table(
+        spark, dated, "upload_id bigint, source string, region string, saved_at timestamp, body string"
+    )
 
 
 def test_unusable_uploads_are_quarantined_whole(spark, folder):
@@ -54,7 +56,8 @@ def test_both_layouts_ranks_and_repeated_keys(spark, folder):
         "é loose": {{"{TARGET_KEY}": "0.1", "cuts": {{"x": 1, "off": null, "x": 2}}}},
         "Z": {{"cuts": {{}}}},
         "twice": {{"{TARGET_KEY}": 1, "window_cuts": {{"X": [-1, 0.1]}}, "cuts": "ignored"}}}}"""
-    assert rows_of(cut_windows(uploads(spark, (1, "s", 3, body)), folder), "wp_rank", "wp", "target_eff", "variable", "lo", "hi") == [
+    windows = cut_windows(uploads(spark, (1, "s", 3, body)), folder)
+    assert rows_of(windows, "wp_rank", "wp", "target_eff", "variable", "lo", "hi") == [
         (1, "twice", 1, "X", -1, 0.1),
         (3, "é loose", None, "x", -1e30, 2),
     ]
@@ -79,7 +82,10 @@ def test_files_round_trip_exactly_and_a_rerun_replaces_them(spark, folder):
         },
         "uncut": {"window_cuts": {}, "cuts": {}},
     }
-    assert rows_of(read_files(spark, paths), "source", "wp", "target_eff") == [(source, 'say "hi"', 0.9), (source, "uncut", None)]
+    assert rows_of(read_files(spark, paths), "source", "wp", "target_eff") == [
+        (source, 'say "hi"', 0.9),
+        (source, "uncut", None),
+    ]
 
 
 def test_an_absent_file_is_an_error_that_names_its_source(spark, folder):
@@ -91,7 +97,11 @@ def test_an_absent_file_is_an_error_that_names_its_source(spark, folder):
 def test_the_registry_ignores_batch_order_and_replays(spark, folder, order):
     batches = [
         [(1, "tie", 5, SOUND), (2, "emptied", 9, "{}"), (3, "kept", 9, "oops"), (4, "never", 3, None)],
-        [(5, "tie", 5, '{"b": {"cuts": {"x": 1, "y": 2}}, "c": {"cuts": {}}}'), (6, "emptied", 3, SOUND), (7, "kept", 3, SOUND)],
+        [
+            (5, "tie", 5, '{"b": {"cuts": {"x": 1, "y": 2}}, "c": {"cuts": {}}}'),
+            (6, "emptied", 3, SOUND),
+            (7, "kept", 3, SOUND),
+        ],
     ]
     for batch_no in order:
         merge_uploads(uploads(spark, *batches[batch_no]), folder)
@@ -102,7 +112,9 @@ def test_the_registry_ignores_batch_order_and_replays(spark, folder, order):
 
 def test_newer_uploads_that_cannot_be_applied_are_reported(spark, folder):
     bodies = ["oops", SOUND, "{}", SOUND.replace("x", "X"), None]
-    chosen = newest_applicable(uploads(spark, *((no, "s", no + 1, body) for no, body in enumerate(bodies))), ["x"], folder)
+    chosen = newest_applicable(
+        uploads(spark, *((no, "s", no + 1, body) for no, body in enumerate(bodies))), ["x"], folder
+    )
     assert rows_of(chosen, "upload_id", "wp") == [(1, "a")]
     reported = rows_of(spark.read.parquet(folder), "upload_id", "reason")
     assert reported == [(2, "no cuts"), (3, "unknown variables: X"), (4, "the body is empty")]
