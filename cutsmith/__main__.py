@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutsmith.functions.sql import named
+from cutsmith.functions.sql import named, text
 from cutsmith.operators.describe import describe_columns
 from cutsmith.operators.matching import NtupleSpec
 from cutsmith.plans.analysis import run_analysis
@@ -34,8 +34,10 @@ def analyse(spark: SparkSession, config_path: str) -> DataFrame | None:
 
 def profile(spark: SparkSession, path: str) -> DataFrame:
     """Describe the columns of a Parquet data set."""
-    stored_order = "struct(_metadata.file_path, _metadata.row_index)"
-    return describe_columns(spark.read.parquet(path), stored_order).orderBy("column_no")
+    rows = spark.read.parquet(path)
+    (first_file,) = rows.selectExpr("nvl(min(_metadata.file_path), '')").first()
+    stored_order = f"IF(_metadata.file_path = {text(first_file)}, _metadata.row_index, NULL)"
+    return describe_columns(rows, stored_order).orderBy("column_no")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -18,6 +18,9 @@ from cutsmith.operators.columns import require_columns
 from cutsmith.operators.selection import SIGNAL
 
 BLOCK_ROWS = 32_768
+# Blocks hold few of the input's columns and are scanned hundreds of times, so one task takes over up to this many
+# input splits as long as every core keeps a few tasks.
+SPLITS_PER_TASK, TASKS_PER_CORE = 16, 2
 # No task, and no final step, adds up the sums of more than about this many tasks.
 FAN_IN = 32
 
@@ -80,8 +83,9 @@ class TrainingBlocks:
 
     def __init__(self, rows: DataFrame, regions: Sequence[str], variables: Sequence[str]) -> None:
         self._variables = list(variables)
-        self._blocks = pack_rows(rows, list(regions), self._variables)
-        self._n_partitions = self._blocks.rdd.getNumPartitions()
+        n_splits, n_cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+        self._n_partitions = max(min(n_splits, TASKS_PER_CORE * n_cores), math.ceil(n_splits / SPLITS_PER_TASK), 1)
+        self._blocks = pack_rows(rows, list(regions), self._variables).coalesce(self._n_partitions)
 
     def __enter__(self) -> Self:
         self._blocks.persist()

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cutsmith.functions.numeric import ratio
+from cutsmith.functions.numeric import NAN, ratio
 from cutsmith.functions.sql import array, named
 from cutsmith.operators.columns import resolving
 from cutsmith.runtime import collect_model, literal_table
@@ -65,8 +65,8 @@ class Model:
     @classmethod
     def from_formula(cls, formula: str) -> Self:
         """Accept a formula such as ``y = A1 * pow(x, A2)``."""
-        left, _, expression = formula.partition("=")
-        numbers = sorted(set(re.findall(r"\b[Aa](\d+)\b", expression)), key=int)
+        left, _, expression = re.sub(r"\bA(\d+)\b", r"a\1", formula).partition("=")
+        numbers = sorted(set(re.findall(r"\ba(\d+)\b", expression)), key=int)
         if left.strip() != "y" or expression.startswith("=") or not numbers:
             raise ValueError(f"a model must have the form 'y = <expression in x and A1, A2, ...>', got {formula!r}")
         return cls(expression.strip(), tuple(f"a{digits}" for digits in numbers))
@@ -74,7 +74,7 @@ class Model:
     def derivative(self, parameter: str) -> str:
         """The derivative by one parameter, as a central difference over the column ``step_<parameter>``."""
         above, below = (
-            re.sub(rf"\b{parameter}\b", f"({parameter} {sign} step_{parameter})", self.expression, flags=re.IGNORECASE)
+            re.sub(rf"\b{parameter}\b", f"({parameter} {sign} step_{parameter})", self.expression)
             for sign in "+-"
         )
         return f"(({above}) - ({below})) / (2 * step_{parameter})"
@@ -128,18 +128,20 @@ class _Descent:
         self.converged = self.finished = False
 
     def advance(self, products: np.ndarray) -> None:
-        """Take the sums of products of (derivatives..., residual) at ``trial``, and choose the next trial."""
+        """Take the sums of products of (derivatives..., residual) at ``trial``, and choose the next trial.
+
+        The negligible step that signals convergence is still tried, so that the errors belong to the final parameters.
+        """
         self.n_steps += 1
+        was_last_step = self.converged
         ceiling = math.inf if self.products is None else self.products[-1, -1] * (1 + 100 * SUM_PRECISION)
         if np.isfinite(products).all() and products[-1, -1] <= ceiling:
             self.best, self.products = self.trial, products
             self.damping /= 10
-            step = self._step(0.0)
-            if step @ products[:-1, -1] <= (STEP_TOLERANCE * self._size()) ** 2:
-                self.best, self.converged = self.best + step, True
+            self.converged |= bool(self._step(0.0) @ products[:-1, -1] <= (STEP_TOLERANCE * self._size()) ** 2)
         else:
             self.damping = max(10 * self.damping, 1e-3)
-        self.finished = self.converged or self.products is None or self.damping > 1e12
+        self.finished = was_last_step or self.products is None or self.damping > 1e12
         if not self.finished:
             self.trial = self.best + self._step(self.damping)
 
@@ -202,7 +204,7 @@ def _summed_products(
     # A point where the model is undefined must spoil the trial; a null would silently drop out of the sums.
     sums = (
         points.join(trials, keys)
-        .selectExpr(*keys, *(f"coalesce({term}, double('nan')) AS term_{i}" for i, term in enumerate(terms)))
+        .selectExpr(*keys, *(f"coalesce({term}, {NAN}) AS term_{i}" for i, term in enumerate(terms)))
         .groupBy(*keys)
         .agg(*named(sums=array(f"sum(term_{i} * term_{j})" for i, j in pairs)))
     )

@@ -15,7 +15,7 @@ from cutsmith.operators.columns import require_columns, with_columns
 from cutsmith.operators.quantiles import least_values_reaching, quantiles
 from cutsmith.operators.scoring import passing_sums, sign
 from cutsmith.operators.selection import BACKGROUND, SIGNAL
-from cutsmith.runtime import collect_model, literal_table, pin
+from cutsmith.runtime import collect_model, literal_table
 
 # The share of the signal that a search range leaves out on each side.
 TAILS = {"q_low": 0.001, "q_high": 0.999}
@@ -77,7 +77,9 @@ class Efficiencies:
         return (len(self.limits),)
 
     def sums(self, columns: Columns, weights: np.ndarray) -> np.ndarray:
-        return passing_sums(self.space.features(columns), self.limits, weights)[0]
+        features = self.space.features(columns)
+        hopeful = (features < self.limits.max(axis=0)[:, None]).all(axis=0)
+        return passing_sums(features.compress(hopeful, axis=1), self.limits, weights[hopeful])[0]
 
 
 def cut_bounds(
@@ -142,12 +144,15 @@ def single_cuts(
 
     goals = [f"{ratio('reached', 'total', '0D')} >= {number(target)}" for target in targets.values()]
     found = least_values_reaching(values.where(f"cls = {text(SIGNAL)}"), keys, goals)
-    per_goal = array(f"max(value) FILTER (WHERE goal_no = {goal_no})" for goal_no in range(len(goals)))
-    limits = pin(found.groupBy(*keys).agg(*named(limits=per_goal)))
-
-    kept = (ratio(sum_where(f"value <= get(limits, {no})", "weight"), "sum(weight)", "0D") for no in range(len(goals)))
-    shares = values.join(limits, keys).groupBy(*keys, "cls").agg(*named(shares=array(kept)))
-    per_class = shares.groupBy(*keys).agg(*named(shares="map_from_entries(collect_list(struct(cls, shares)))"))
+    goal_numbers = range(len(goals))
+    per_goal = array(f"max(value) FILTER (WHERE goal_no = {no})" for no in goal_numbers)
+    kept = array(ratio(sum_where(f"value <= limits[{no}]", "weight"), "sum(weight)") for no in goal_numbers)
+    background = (
+        values.where(f"cls = {text(BACKGROUND)}")
+        .join(found.groupBy(*keys).agg(*named(limits=per_goal)), keys)
+        .groupBy(*keys)
+        .agg(*named(kept=kept))
+    )
 
     wanted = literal_table(
         train.sparkSession,
@@ -159,13 +164,13 @@ def single_cuts(
         ),
         "region string, feature_no int, variable string, direction string, sign double, goal_no int, wp string",
     )
-    efficiencies = {
-        name: f"IF(limits[goal_no] IS NULL, NULL, coalesce(shares[{text(cls)}][goal_no], 0D))"
-        for name, cls in (("eff_s", SIGNAL), ("eff_b", BACKGROUND))
-    }
-    scores = named(threshold="sign * limits[goal_no] + 0D", **efficiencies)
+    scores = named(
+        threshold="sign * value + 0D",
+        eff_s="try_divide(reached, total)",
+        eff_b="IF(value IS NULL, NULL, nvl(kept[goal_no], 0D))",
+    )
     return (
-        wanted.join(limits, keys, "left")
-        .join(per_class, keys, "left")
+        wanted.join(found, [*keys, "goal_no"], "left")
+        .join(background, keys, "left")
         .select("region", "variable", "direction", "wp", *scores)
     )

@@ -1,18 +1,17 @@
 """Working points: named sets of inclusive cut windows, in a table (source, region, wp, target_eff, cuts)."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from decimal import ROUND_HALF_UP, Decimal
+from itertools import chain
 from operator import attrgetter
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cutsmith.functions.numeric import INFINITY, NAN, is_finite
+from cutsmith.functions.numeric import INFINITY, NAN
 from cutsmith.functions.sql import array, named, number, quote, text, texts
 from cutsmith.operators.columns import require_columns, with_columns
-from cutsmith.operators.scoring import GREATER, LESS
 from cutsmith.runtime import collect_model, literal_table
 
 POINT = ("region", "source", "wp")
@@ -22,7 +21,6 @@ WORKING_POINTS_SCHEMA = f"source string, region string, wp string, target_eff do
 OPEN_BOUND = 1e30
 
 _NUMERIC_BOUNDS = f"nvl(c.lo, -{INFINITY}) AS lo, nvl(c.hi, {INFINITY}) AS hi"
-_WP_DIGITS = "nullif(regexp_extract(wp, '[0-9]+', 0), '')"
 
 
 @dataclass(frozen=True)
@@ -63,24 +61,14 @@ class WorkingPoints:
         ``failures`` holds a 0 or 1 for each of ``variables``. Catalyst drops whichever of these goes unused.
         The windows reach the rows as joined data, so the plan does not grow with the number of working points.
         """
-        self.check(rows)
-        # Spark orders NaN above infinity. With NaN for a missing value and for the upper bound of an absent cut, one
-        # comparison covers every case and nothing is null, which halves the code that runs per row and working point.
-        values, bounds, fails, strict = {}, {}, [], []
-        for slot, variable in enumerate(self.variables):
-            value, lo, hi = f"cut_value_{slot}", f"cut_lo_{slot}", f"cut_hi_{slot}"
-            values[value], window = _value_or_nan(variable), f"windows[{text(variable)}]"
-            bounds |= {lo: f"coalesce({window}.lo, -{INFINITY})", hi: f"coalesce({window}.hi, {NAN})"}
-            fails.append(f"int({value} < {lo} OR {value} > {hi})")
-            strict.append(f"({value} > {lo} AND {value} < {hi} OR isnan({hi}))")
-        windows = named(windows=f"map_from_arrays(cuts.variable, transform(cuts, c -> struct({_NUMERIC_BOUNDS})))")
-        bounded = self.table.select(*POINT, *windows).select(*POINT, *named(**bounds))
-
+        joined, slots = self._with_windows(rows)
+        fails = [f"int({value} < {lo} OR {value} > {hi})" for value, lo, hi in slots]
+        strictly_inside = [f"({value} > {lo} AND {value} < {hi} OR isnan({hi}))" for value, lo, hi in slots]
         # One sum counts the failed cuts in its upper 32 bits and adds up their slots in the lower ones.
         tallied = with_columns(
-            with_columns(rows, **values).join(bounded, "region"),
+            joined,
             tally=" + ".join(["0L", *(f"{flag} * {2**32 + slot}L" for slot, flag in enumerate(fails))]),
-            passes_strict=" AND ".join(["true", *strict]),
+            passes_strict=" AND ".join(["true", *strictly_inside]),
             failures=f"CAST({array(fails)} AS array<int>)",
         )
         return with_columns(
@@ -88,7 +76,7 @@ class WorkingPoints:
             passes="tally = 0",
             n_failed="int(tally >> 32)",
             only_failed=f"IF(tally >> 32 = 1, get({texts(self.variables)}, int(tally % {2**32})), NULL)",
-        ).drop(*values, *bounds, "tally")
+        ).drop("tally", *chain(*slots))
 
     def slot(self, variable: str) -> str:
         """The position in ``variables`` of the variable that a SQL expression names."""
@@ -113,21 +101,29 @@ class WorkingPoints:
         # A generator of one row stops Catalyst from copying all these tests into any filter on the verdicts.
         return points, with_columns(rows, verdicts=f"explode(array(CAST({array(verdicts)} AS array<boolean>)))")
 
+    def _with_windows(self, rows: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
+        """The rows joined with their working points, and the names of each variable's (value, lo, hi) columns.
+
+        Spark orders NaN above infinity. With NaN for a missing value and for the upper bound of an absent cut, plain
+        comparisons cover every case and nothing is null, which halves the code that runs per row and working point.
+        """
+        self.check(rows)
+        slots = [(f"cut_value_{slot}", f"cut_lo_{slot}", f"cut_hi_{slot}") for slot in range(len(self.variables))]
+        values, bounds = {}, {}
+        for variable, (value, lo, hi) in zip(self.variables, slots):
+            values[value] = _value_or_nan(variable)
+            bounds[lo] = f"coalesce(windows[{text(variable)}].lo, -{INFINITY})"
+            bounds[hi] = f"coalesce(windows[{text(variable)}].hi, {NAN})"
+        windows = named(windows=f"map_from_arrays(cuts.variable, transform(cuts, c -> struct({_NUMERIC_BOUNDS})))")
+        bounded = self.table.select(*POINT, *windows).select(*POINT, *named(**bounds))
+        return with_columns(rows, **values).join(bounded, "region"), slots
+
 
 def cut_on(variable: str) -> str:
     """Over a working point: its stored cut on the variable that a SQL expression names, or null."""
     return f"get(cuts, int(array_position(cuts.variable, {variable})) - 1)"
 
 
-def name_targets(targets: Iterable[float]) -> dict[str, float]:
-    """Target efficiencies from loosest to tightest under their standard names: 0.57 is 'WP57'."""
-    ordered = sorted(targets, reverse=True)
-    names = {f"WP{(100 * Decimal(str(target))).quantize(Decimal(1), ROUND_HALF_UP)}": target for target in ordered}
-    if len(names) < len(ordered):
-        raise ValueError(f"targets must round to different percentages, got {ordered}")
-    return names
-
-
 def selected_rows(rows: DataFrame, points: WorkingPoints) -> DataFrame:
     """The rows that pass any working point, with ``n_passed``, their names in ``passed`` and the ``tightest``."""
     listed, decided = points.with_verdicts(rows)
@@ -149,39 +145,6 @@ def removable_cuts(table: DataFrame) -> DataFrame:
     return table.selectExpr("region", "source", "explode(cuts.variable) AS removed").distinct()
 
 
-def one_sided_thresholds(table: DataFrame, cut_variables: DataFrame) -> DataFrame:
-    """One row per cut, with its ``step`` in the list, its window, ``direction`` and ``threshold`` (null if open).
-
-    Also gives the point's standard ``label``, as ``name_targets`` would, and the ``wp_number`` in its name.
-    """
-    greater = cut_variables.where(f"direction = {text(GREATER)}").select("variable", "direction").distinct()
-    cuts = table.selectExpr("*", "posexplode(cuts) AS (step, cut)").select(*POINT, "target_eff", "step", "cut.*")
-    bound = "IF(direction IS NULL, hi, lo)"
-    percent = "round(100 * try_cast(string(target_eff) AS decimal(30, 20)))"
-    return with_columns(
-        cuts.join(greater, "variable", "left"),
-        direction=f"nvl(direction, {text(LESS)})",
-        threshold=f"IF(abs({bound}) < {number(OPEN_BOUND)}, {bound}, NULL)",
-        label=f"IF({is_finite('target_eff')}, concat('WP', string({percent})), NULL)",
-        wp_number=f"try_cast({_WP_DIGITS} AS bigint)",
-    )
-
-
-def threshold_table(table: DataFrame) -> DataFrame:
-    """The cells of each region's table of upper bounds: a line per cut variable, a column per working point.
-
-    ``column_no`` goes by source, then by the number in the name (none last), then by name.
-    """
-    order = f"source, try_cast({_WP_DIGITS} AS decimal(38, 0)) NULLS LAST, wp"
-    columns = with_columns(
-        table.where("size(cuts) > 0"),
-        column_no=f"row_number() OVER (PARTITION BY region ORDER BY {order})",
-        lines="array_distinct(flatten(collect_set(cuts.variable) OVER (PARTITION BY region)))",
-    )
-    cells = with_columns(columns, variable="explode(lines)")
-    return cells.select("region", "variable", "column_no", "source", "wp", *named(hi=f"{cut_on('variable')}.hi"))
-
-
 def _value_or_nan(variable: str) -> str:
     return f"coalesce(double({quote(variable)}), {NAN})"
 

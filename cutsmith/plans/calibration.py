@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.binning import Binning
 from cutsmith.functions.numeric import is_finite
-from cutsmith.functions.sql import choose, mentioned, number, quote, text
+from cutsmith.functions.sql import choose, mentioned, named, number, quote, text
 from cutsmith.operators.columns import resolving, with_columns
 from cutsmith.operators.corrections import Corrections, StepFunction
 from cutsmith.operators.fitting import linear_fit
@@ -78,6 +78,15 @@ def with_fitted_slopes(rows: DataFrame, definitions: Profiles, fits: Sequence[Sl
     return with_columns(rows, **columns)
 
 
+def fit_residuals(signal: DataFrame, definitions: Profiles, fits: Sequence[SliceFit]) -> DataFrame:
+    """Every point (x, y) behind the fits with the ``fitted`` line and its ``residual``, to see where a line fails."""
+    points = profile_points(with_fitted_slopes(signal, definitions, fits), definitions)
+    lines = literal_table(signal.sparkSession, fits, FITS_SCHEMA)
+    compared = named(fitted="slope * x + intercept", residual="y - (slope * x + intercept)")
+    beside = points.withColumnRenamed("variable", "correction").join(lines, ["correction", "slice_no"])
+    return beside.select("correction", "slice_no", "x", "y", *compared)
+
+
 def as_step_functions(fits: Sequence[SliceFit], names: Iterable[str]) -> Corrections:
     """Each fitted slice stretches up to the next fitted one. A correction without any is None."""
     corrections = dict.fromkeys(names)

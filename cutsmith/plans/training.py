@@ -14,7 +14,8 @@ from cutsmith.operators.genetic import GeneticSettings, evolve, propose_settings
 from cutsmith.operators.optimizer import Selection, least_background
 from cutsmith.operators.search_space import Efficiencies, SearchSpace, search_spaces
 from cutsmith.operators.splitting import capped_sample
-from cutsmith.operators.working_points import OPEN_BOUND, name_targets
+from cutsmith.operators.thresholds import name_targets
+from cutsmith.operators.working_points import OPEN_BOUND
 from cutsmith.runtime import literal_table
 from cutsmith.settings import Settings
 from cutsmith.sources import files, wp_files

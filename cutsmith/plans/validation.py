@@ -6,8 +6,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from cutsmith.operators import validation
+from cutsmith.operators.thresholds import threshold_table
 from cutsmith.operators.validation import HeldOut
-from cutsmith.operators.working_points import WorkingPoints, threshold_table
+from cutsmith.operators.working_points import WorkingPoints
 from cutsmith.runtime import collect_model, run_together
 from cutsmith.settings import Settings
 from cutsmith.sources import files

@@ -35,6 +35,21 @@ def derive_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_columns(fits, n_points="int(n_points)")
 
 
+def published_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections as later stages get them: fitted, written as a JSON set and read back as |eta| bins."""
+    folder = scratch_folder(spark, "calibration")
+    calibration.derive_corrections(_signal(Tables(spark, data_dir)), standard_settings().corrections, folder)
+    published = spark.read.text(f"{folder}/{calibration.CORRECTION_SET}", wholetext=True)
+    bins = correction_bins(published.selectExpr("0L AS set_id", "value AS body"), f"{folder}/quarantine")
+    return bins.select("correction", "bin", "eta_min", "eta_max", "factor")
+
+
+def correction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile points of all eight corrections beside their fitted lines."""
+    signal, definitions = _signal(Tables(spark, data_dir)), standard_settings().corrections
+    return calibration.fit_residuals(signal, definitions, calibration.fit_corrections(signal, definitions))
+
+
 def backfill_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the effective areas and give each signal electron those of its slice, 0 outside the fitted slices."""
     signal = _signal(Tables(spark, data_dir))

@@ -24,13 +24,17 @@ def _binned(rows: str, name: str, x: str, y: str, x_bins: tuple, slices: list) -
         WHERE isfinite({y})"""
 
 
-def _fitted(rows: str, name: str, x: str, y: str, x_bins: tuple, slices: list, statistic: str = "avg(y)") -> str:
+def _points(rows: str, name: str, x: str, y: str, x_bins: tuple, slices: list, statistic: str = "avg(y)") -> str:
     return f"""
-        SELECT variable AS correction, slice_no, eta_min, eta_max, count(*)::INT AS n_points,
-               regr_slope(point, center) AS slope, regr_intercept(point, center) AS intercept
-        FROM (SELECT variable, slice_no, eta_min, eta_max, center, {statistic} AS point
-              FROM ({_binned(rows, name, x, y, x_bins, slices)}) GROUP BY ALL)
-        GROUP BY ALL HAVING count(*) >= 2"""
+        SELECT variable AS correction, slice_no, eta_min, eta_max, center AS x, {statistic} AS point
+        FROM ({_binned(rows, name, x, y, x_bins, slices)}) GROUP BY ALL"""
+
+
+def _fitted(points: str) -> str:
+    return f"""
+        SELECT correction, slice_no, eta_min, eta_max, count(*)::INT AS n_points,
+               regr_slope(point, x) AS slope, regr_intercept(point, x) AS intercept
+        FROM {points} GROUP BY ALL HAVING count(*) >= 2"""
 
 
 def _slope_at(name: str, fits: str) -> str:
@@ -38,26 +42,43 @@ def _slope_at(name: str, fits: str) -> str:
         WHERE correction = '{name}' AND abs(eta) >= f.eta_min AND abs(eta) < f.eta_max), 0) AS {name}"""
 
 
-def correction_fits(electrons: str) -> str:
-    """The standard chain of corrections, fitted on a table of flat electrons."""
+def _chain(electrons: str) -> str:
     inverse = (0.02, 0.08, 40)
     return f"""
     WITH signal AS (SELECT * FROM {selected(electrons)} WHERE cls = 'signal'),
-    first_fits AS MATERIALIZED (
-        {_fitted("signal", "c_rho", "rho", f"{_E} * hovere", (10, 50, 40), _COARSE, "quantile_cont(y, 0.9)")}
-        UNION ALL {_fitted("signal", "ie_ea", "rho", "ecaliso", (10, 50, 40), _FINE)}
-        UNION ALL {_fitted("signal", "ih_ea", "rho", "hcaliso", (10, 50, 40), _FINE)}
-        UNION ALL {_fitted("signal", "it_ea", "rho", "trackiso", (10, 50, 20), _FINE)}),
-    filled AS (SELECT *, {", ".join(_slope_at(name, "first_fits") for name in ("c_rho", "ie_ea", "ih_ea"))} FROM signal)
-    SELECT * FROM first_fits
-    UNION ALL {_fitted("filled", "c_e", f"1 / {_E}", f"hovere - c_rho * rho / {_E}", inverse, _COARSE)}
-    UNION ALL {_fitted("filled", "ie_scale", f"1 / {_E}", f"(ecaliso - rho * ie_ea) / {_E}", inverse, _COARSE)}
-    UNION ALL {_fitted("filled", "ih_scale", f"1 / {_E}", f"(hcaliso - rho * ih_ea) / {_E}", inverse, _COARSE)}
-    UNION ALL {_fitted("filled", "it_scale", f"1 / {_E}", f"trackiso / {_E}", inverse, _COARSE)}"""
+    first_points AS MATERIALIZED (
+        {_points("signal", "c_rho", "rho", f"{_E} * hovere", (10, 50, 40), _COARSE, "quantile_cont(y, 0.9)")}
+        UNION ALL {_points("signal", "ie_ea", "rho", "ecaliso", (10, 50, 40), _FINE)}
+        UNION ALL {_points("signal", "ih_ea", "rho", "hcaliso", (10, 50, 40), _FINE)}
+        UNION ALL {_points("signal", "it_ea", "rho", "trackiso", (10, 50, 20), _FINE)}),
+    first_fits AS MATERIALIZED ({_fitted("first_points")}),
+    filled AS (
+        SELECT *, {", ".join(_slope_at(name, "first_fits") for name in ("c_rho", "ie_ea", "ih_ea"))} FROM signal),
+    points AS MATERIALIZED (
+        SELECT * FROM first_points
+        UNION ALL {_points("filled", "c_e", f"1 / {_E}", f"hovere - c_rho * rho / {_E}", inverse, _COARSE)}
+        UNION ALL {_points("filled", "ie_scale", f"1 / {_E}", f"(ecaliso - rho * ie_ea) / {_E}", inverse, _COARSE)}
+        UNION ALL {_points("filled", "ih_scale", f"1 / {_E}", f"(hcaliso - rho * ih_ea) / {_E}", inverse, _COARSE)}
+        UNION ALL {_points("filled", "it_scale", f"1 / {_E}", f"trackiso / {_E}", inverse, _COARSE)}),
+    fits AS ({_fitted("points")})"""
+
+
+def correction_fits(electrons: str) -> str:
+    """The standard chain of corrections, fitted on a table of flat electrons."""
+    return f"{_chain(electrons)} SELECT * FROM fits"
 
 
 DERIVE_CORRECTIONS = correction_fits("electrons")
 
+PUBLISHED_CORRECTIONS = f"""
+    SELECT correction, (row_number() OVER in_order - 1)::INT AS bin, eta_min,
+           coalesce(lead(eta_min) OVER in_order, eta_max) AS eta_max, slope AS factor
+    FROM ({DERIVE_CORRECTIONS}) WINDOW in_order AS (PARTITION BY correction ORDER BY slice_no)"""
+
+CORRECTION_RESIDUALS = f"""{_chain("electrons")}
+    SELECT correction, slice_no, x, point AS y, slope * x + intercept AS fitted, point - fitted AS residual
+    FROM points JOIN fits USING (correction, slice_no)"""
+
 BACKFILL_SLICES = f"""
     WITH fits AS MATERIALIZED ({DERIVE_CORRECTIONS})
     SELECT row_id, {", ".join(_slope_at(name, "fits") for name in ("ie_ea", "ih_ea", "it_ea"))} FROM {_SIGNAL}"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutsmith.operators import scoring, search_space, splitting
 from cutsmith.operators.columns import raise_negatives, with_default_weight
 from cutsmith.operators.selection import CLASSES
-from cutsmith.operators.working_points import name_targets
+from cutsmith.operators.thresholds import name_targets
 from cutsmith.plans import training
 from cutsmith.runtime import scratch_folder
 from cutsmith.settings import standard_settings

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutsmith.operators.thresholds import one_sided_thresholds
 from cutsmith.operators.validation import HeldOut, roc_points
-from cutsmith.operators.working_points import POINT, WorkingPoints, one_sided_thresholds
+from cutsmith.operators.working_points import POINT, WorkingPoints
 from cutsmith.plans import uploads
 from cutsmith.plans.validation import write_threshold_tables
 from cutsmith.runtime import scratch_folder

@@ -38,9 +38,9 @@ class Store:
         names = [name for name in files.list_names(spark, f"{folder}/commits") if name.endswith(".json")]
         self.commits = [Write(**json.loads(files.read_text(spark, f"{folder}/commits/{name}"))) for name in names]
 
-    def write(self, tables: Mapping[str, DataFrame], **partition_by: Sequence[str]) -> Write:
+    def write(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None) -> Write:
         """Write rows for some tables, each under its own folder columns. They stay invisible until ``commit``."""
-        write_id, schemas = uuid.uuid4().hex, {}
+        write_id, schemas, partition_by = uuid.uuid4().hex, {}, dict(partition_by or {})
         for name, rows in tables.items():
             marked = with_columns(rows, write_id=text(write_id))
             folders = [*partition_by.get(name, ()), "write_id"]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.numeric import is_finite
 from cutsmith.functions.sql import named, number
-from cutsmith.operators.working_points import CUTS_TYPE, OPEN_BOUND, POINT, WORKING_POINTS_SCHEMA, one_sided_thresholds
+from cutsmith.operators.thresholds import one_sided_thresholds
+from cutsmith.operators.working_points import CUTS_TYPE, OPEN_BOUND, POINT, WORKING_POINTS_SCHEMA
 from cutsmith.runtime import literal_table
 from cutsmith.sources import files
 from cutsmith.sources.documents import UnusableDocument, checked_name, is_number_list, load_object, with_parsed

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -27,6 +29,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def plain_dir(data_root):
+    """The ordinary tables."""
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request, data_root):
     """The ordinary tables, and the copy with more nulls and repeats where there is one."""
@@ -35,12 +43,6 @@ def data_dir(request, data_root):
     return str(data_root / request.param)
 
 
-@pytest.fixture(scope="session")
-def small_dir(data_root):
-    """The ordinary tables alone, for tests that take long."""
-    return str(data_root / "sf0.01")
-
-
 @pytest.fixture
 def folder(tmp_path):
     """An output folder that does not exist yet."""

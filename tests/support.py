@@ -18,7 +18,7 @@ NAN = math.nan
 def run_sql(statement, data_dir):
     """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
+        for table in (path for path in Path(data_dir).glob("*.parquet") if path.stem in statement):
             # Parquet statistics leave NaN out; unless told so, DuckDB concludes from them that there is none.
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}', can_have_nan = true)")
         return pa.table(connection.sql(statement))

@@ -62,8 +62,8 @@ def test_skipping_a_stage_whose_files_are_absent_is_an_error(spark, folder):
         run_stages(spark, {"output": folder, "stages": {"calibrate": {"skip": True}, "prepare": {}}})
 
 
-def test_preparation_stops_before_any_scan_if_a_column_is_absent(spark, small_dir, folder):
-    tables, settings = Tables(spark, small_dir), standard_settings()
+def test_preparation_stops_before_any_scan_if_a_column_is_absent(spark, plain_dir, folder):
+    tables, settings = Tables(spark, plain_dir), standard_settings()
     electrons, corrections = tables.electrons.drop("ooemoop"), dict.fromkeys(settings.corrections)
     with no_spark_job(spark), pytest.raises(MissingColumnError, match="ooemoop"):
         prepare_datasets(electrons, tables.sample_catalog, corrections, settings, folder)
@@ -105,8 +105,8 @@ def test_sample_folders_with_a_file_cap_and_a_region_on_a_derived_variable(spark
     assert sizes[["cls", "n_train", "n_valid"]].values.tolist() == [["background", 3, 3], ["signal", 2, 2]]
 
 
-def test_the_standard_analysis_equals_a_recount_of_its_files_and_repeats(spark, small_dir, tmp_path, folder):
-    inputs = {name: f"{small_dir}/{name}.parquet" for name in ("electrons", "sample_catalog", "cut_variables")}
+def test_the_standard_analysis_equals_a_recount_of_its_files_and_repeats(spark, plain_dir, tmp_path, folder):
+    inputs = {name: f"{plain_dir}/{name}.parquet" for name in ("electrons", "sample_catalog", "cut_variables")}
     (tmp_path / "analysis.json").write_text(json.dumps({"output": folder, **inputs}))
     main(["analyse", str(tmp_path / "analysis.json")])
     assert sorted(path.parent.name for path in Path(folder).glob("*/DONE")) == [
@@ -118,8 +118,8 @@ def test_the_standard_analysis_equals_a_recount_of_its_files_and_repeats(spark,
 
     prepared = pd.read_parquet(f"{folder}/prepare/run-0001/splits")
     assert {*pd.read_parquet(inputs["electrons"]).columns, "c_rho", "esc", "weight"} <= set(prepared.columns)
-    sizes = run_sql(preparation_sql.ORDERED_SPLIT, small_dir).to_pandas().value_counts(["region", "cls", "split"])
-    points = analysis.run_analysis(spark, small_dir).collect()
+    sizes = run_sql(preparation_sql.ORDERED_SPLIT, plain_dir).to_pandas().value_counts(["region", "cls", "split"])
+    points = analysis.run_analysis(spark, plain_dir).collect()
     assert len(points) == 2 * (4 + 4 + 1)
     for point in points:
         if point.source == "default":
@@ -139,8 +139,8 @@ def test_a_restart_after_calibration_gives_the_uninterrupted_result(spark, data_
     assert_same_rows(analysis.resume_analysis(spark, data_dir), run_sql(analysis_sql.RESUME_ANALYSIS, data_dir))
 
 
-def test_the_example_analysis_holds_up_on_its_valid_rows(spark, small_dir):
-    points = analysis.run_custom_analysis(spark, small_dir).collect()
+def test_the_example_analysis_holds_up_on_its_valid_rows(spark, plain_dir):
+    points = analysis.run_custom_analysis(spark, plain_dir).collect()
     assert {(point.region, point.source) for point in points} == {
         (region, source) for region in ("Central", "Forward", "All") for source in ("shape", "full")
     }

@@ -1,6 +1,7 @@
 """Every study that SQL can state gives the rows that DuckDB computes from the same tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -40,11 +41,20 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected studies' results as futures. Each is too small to fill the machine, so several run at once."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda study: study(spark, data_dir).toArrow(), query) for query in queries}
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
+def test_query_matches_its_sql(results, data_dir, query, statement):
     expected = run_sql(statement, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)
 
 
 def test_flat_rows_match_sql_apart_from_their_hashed_id(spark, data_dir):

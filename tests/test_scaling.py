@@ -33,19 +33,19 @@ SUMMARIES = [
 
 
 @pytest.mark.parametrize("query", ROW_BY_ROW)
-def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, small_dir, query):
-    assert not re.search(r"(?<!Broadcast)Exchange|Python|Arrow", physical_plan(query(spark, small_dir)))
+def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, plain_dir, query):
+    assert not re.search(r"(?<!Broadcast)Exchange|Python|Arrow", physical_plan(query(spark, plain_dir)))
 
 
 @pytest.mark.parametrize("query", SUMMARIES)
-def test_summaries_use_no_cross_join_single_partition_or_per_row_python(spark, small_dir, query):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", physical_plan(query(spark, small_dir)))
+def test_summaries_use_no_cross_join_single_partition_or_per_row_python(spark, plain_dir, query):
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", physical_plan(query(spark, plain_dir)))
 
 
-def test_scans_read_only_the_needed_columns_and_nested_fields(spark, small_dir):
+def test_scans_read_only_the_needed_columns_and_nested_fields(spark, plain_dir):
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "100000"):
         flat, nested = (
-            physical_plan(query(spark, small_dir)) for query in (calibration.profile_mean, events.nearest_match)
+            physical_plan(query(spark, plain_dir)) for query in (calibration.profile_mean, events.nearest_match)
         )
     assert "GreaterThan(pt,10.0)" in flat and "hovere" not in flat
     assert "reco:array<struct<eta:float,phi:float>>" in nested
@@ -59,11 +59,11 @@ def test_scans_read_only_the_needed_columns_and_nested_fields(spark, small_dir):
         pytest.param(validation.reweighted_roc_points, validation_sql.REWEIGHTED_ROC_POINTS, id="reports"),
     ],
 )
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, small_dir, query, statement):
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, plain_dir, query, statement):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        result = query(spark, small_dir)
+        result = query(spark, plain_dir)
         assert "Broadcast" not in physical_plan(result)
-        assert_same_rows(result, run_sql(statement, small_dir))
+        assert_same_rows(result, run_sql(statement, plain_dir))
 
 
 def test_a_large_summary_stays_in_the_shared_folder(spark):

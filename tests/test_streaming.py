@@ -50,8 +50,8 @@ def test_events_are_distinct_across_batches_and_days_are_utc(spark, folder):
 
 
 @pytest.mark.parametrize(("summary", "n_keys"), [(monitors.raw_histograms, 4), (monitors.daily_efficiency, 3)])
-def test_monitors_of_flat_files_equal_one_pass(spark, small_dir, folder, summary, n_keys):
-    tables = Tables(spark, small_dir)
+def test_monitors_of_flat_files_equal_one_pass(spark, plain_dir, folder, summary, n_keys):
+    tables = Tables(spark, plain_dir)
 
     def aggregate(electrons):
         return summary(electrons, tables.sample_catalog, standard_settings())

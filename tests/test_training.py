@@ -144,7 +144,9 @@ def test_more_candidates_than_fit_in_a_batch(spark):
     ]
 
 
-def test_sums_of_many_tasks_are_added_in_a_tree(spark):
+@pytest.mark.parametrize("splits_per_task", [1, 16])
+def test_sums_of_many_splits_are_merged_in_tasks_or_in_a_tree(spark, monkeypatch, splits_per_task):
+    monkeypatch.setattr("cutsmith.operators.blocks.SPLITS_PER_TASK", splits_per_task)
     rows = spark.range(0, 1000, 1, 2 * FAN_IN + 1).selectExpr(
         "'r' AS region", "'signal' AS cls", "2D AS weight", "id AS x"
     )
@@ -239,8 +241,8 @@ def test_trade_off_curves_rise_with_the_target(spark, data_dir):
         recount.assert_optimized(region, "calo", thresholds_of(point), loosest, percent / 100, scores, first.reached)
 
 
-def test_the_last_generation_equals_a_recount(spark, small_dir):
-    recount, members = Recount(small_dir), training.genetic_cut_search(spark, small_dir).toPandas()
+def test_the_last_generation_equals_a_recount(spark, plain_dir):
+    recount, members = Recount(plain_dir), training.genetic_cut_search(spark, plain_dir).toPandas()
     assert len(members) == 2 * 40 * 8
     for region, own in members.groupby("region"):
         loosest = recount.cuts[region, "iso"].loose
@@ -258,8 +260,8 @@ def test_the_last_generation_equals_a_recount(spark, small_dir):
         assert own.fom.max() > eff_s / eff_b**0.5
 
 
-def test_tuning_marks_the_trial_with_the_best_rejection(spark, small_dir):
-    recount, trials = Recount(small_dir), training.tune_cut_search(spark, small_dir).toPandas()
+def test_tuning_marks_the_trial_with_the_best_rejection(spark, plain_dir):
+    recount, trials = Recount(plain_dir), training.tune_cut_search(spark, plain_dir).toPandas()
     ranges = dict(zip(asdict(GeneticSettings()), [(30, 150), (30, 100), (0.4, 0.9), (0.1, 0.6)]))
     assert len(trials) == 2 * 5 * 8 and all(trials[name].between(*ends).all() for name, ends in ranges.items())
     for region, own in trials.groupby("region"):
@@ -270,8 +272,8 @@ def test_tuning_marks_the_trial_with_the_best_rejection(spark, small_dir):
             assert reported == near(recount.efficiencies(region, "iso", thresholds_of(trial)))
 
 
-def test_genetic_working_points_nest(spark, small_dir):
-    recount, trained = Recount(small_dir), training.train_working_points_genetic(spark, small_dir).toPandas()
+def test_genetic_working_points_nest(spark, plain_dir):
+    recount, trained = Recount(plain_dir), training.train_working_points_genetic(spark, plain_dir).toPandas()
     assert len(trained) == 2 * 3 * 8
     for region, own in trained.groupby("region"):
         points = [own[own.wp == name] for name in ("WP90", "WP80", "WP70")]

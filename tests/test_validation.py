@@ -7,14 +7,9 @@ import pytest
 from cutsmith.functions.binning import Binning
 from cutsmith.operators import validation
 from cutsmith.operators.columns import MissingColumnError
+from cutsmith.operators.thresholds import name_targets, one_sided_thresholds
 from cutsmith.operators.validation import HeldOut
-from cutsmith.operators.working_points import (
-    WORKING_POINTS_SCHEMA,
-    WorkingPoints,
-    name_targets,
-    one_sided_thresholds,
-    selected_rows,
-)
+from cutsmith.operators.working_points import WORKING_POINTS_SCHEMA, WorkingPoints, selected_rows
 from cutsmith.plans.validation import validate_working_points, write_threshold_tables
 from cutsmith.runtime import literal_table
 from cutsmith.settings import standard_settings
