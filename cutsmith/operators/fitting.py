@@ -25,7 +25,7 @@ SUM_PRECISION = 1e-14
 STEP_TOLERANCE = 1e-9
 # Derivatives are central differences over this share of a parameter's size.
 DIFFERENCE_STEP = 1e-5
-# Lets a fit to values that are all 0 end, where no relative tolerance could.
+# Anything smaller counts as 0, so that a fit to values that are all 0 ends, which no relative tolerance would let it.
 NEGLIGIBLE = 1e-20
 
 
@@ -144,6 +144,7 @@ class _Descent:
         self.finished = was_last_step or self.products is None or self.damping > 1e12
         if not self.finished:
             self.trial = self.best + self._step(self.damping)
+            self.trial[np.abs(self.trial) < NEGLIGIBLE] = 0.0
 
     def difference_steps(self) -> np.ndarray:
         """For each parameter, a change that moves the fitted values a little, even if the parameter is close to 0."""

@@ -35,7 +35,7 @@ def write_reports(held_out: HeldOut, points: WorkingPoints, settings: Settings,
     }
     spark = held_out.rows.sparkSession
     writes = {name: partial(write_table, report, f"{folder}/{name}", ["region"]) for name, report in reports.items()}
-    writes["thresholds"] = partial(write_threshold_tables, held_out.points_of(points), f"{folder}/thresholds")
+    writes["thresholds"] = partial(write_threshold_tables, points.table, f"{folder}/thresholds")
     written = run_together(spark, writes)
     files.write_csv(spark, f"{folder}/skipped_regions.csv", [[name] for name in ("region", *held_out.skipped)])
     return written["roc_points"]

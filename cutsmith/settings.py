@@ -41,6 +41,8 @@ class Settings:
     search_seed: int
     non_negative: bool
     training_caps: Mapping[str, int]
+    optimizer: OptimizerSettings
+    genetic: GeneticSettings
     n_trials: int
 
     monitored: Axes
@@ -49,9 +51,6 @@ class Settings:
     wp_sources: Mapping[str, str]
     default_working_points: Mapping[str, Mapping[str, Mapping[str, float]]]
 
-    optimizer: OptimizerSettings = OptimizerSettings()
-    genetic: GeneticSettings = GeneticSettings()
-
     def __post_init__(self) -> None:
         if set(self.classes) != set(CLASSES):
             raise ValueError(f"classes must define exactly {CLASSES}, got {tuple(self.classes)}")
