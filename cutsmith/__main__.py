@@ -14,6 +14,7 @@ from cutsmith.plans.analysis import run_analysis
 from cutsmith.plans.production import produce_from_files
 from cutsmith.settings import decode_config
 from cutsmith.sources import files
+from cutsmith.sources.tables import EVENTS_SCHEMA
 
 SHOWN_ROWS = 200
 
@@ -22,7 +23,8 @@ def produce(spark: SparkSession, config_path: str) -> DataFrame:
     """Turn the raw files that a configuration lists into flat electrons."""
     config = decode_config(files.read_text(spark, config_path), config_path)
     file_lists = {sample: _numbered_files(listed) for sample, listed in config["samples"].items()}
-    report = produce_from_files(spark, file_lists, config["output"], NtupleSpec(**config.get("ntuple", {})))
+    spec, schema = NtupleSpec(**config.get("ntuple", {})), config.get("schema", EVENTS_SCHEMA)
+    report = produce_from_files(spark, file_lists, config["output"], spec, schema)
     totals = named(n_files="count(*)", n_events="sum(n_events)", n_electrons="sum(n_electrons)")
     return report.groupBy("sample_name", "state").agg(*totals).orderBy("sample_name", "state")
 

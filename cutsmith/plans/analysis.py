@@ -13,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutsmith.functions.sql import is_in
+from cutsmith.operators.columns import with_columns
 from cutsmith.operators.selection import SIGNAL
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints
@@ -36,6 +38,7 @@ INPUT_KEYS = (
     "max_files",
     "cut_variables",
     "correction_set",
+    "prepared",
     "options",
 )
 
@@ -65,16 +68,20 @@ class StageRun:
         return read_sample_folders(self.spark, self.inputs["sample_folders"], sorted(name for (name,) in names))
 
     def catalog(self) -> DataFrame:
-        """``sample_catalog``: a Parquet path, or weights by class and sample with ``max_files`` for all or for each."""
-        catalog, caps = self._input("sample_catalog"), self.inputs.get("max_files")
-        if isinstance(catalog, str):
-            return self.spark.read.schema(CATALOG_SCHEMA).parquet(catalog)
-        rows = [
-            (sample, cls, float(weight), caps.get(sample) if isinstance(caps, Mapping) else caps)
-            for cls, weights in catalog.items()
-            for sample, weight in weights.items()
-        ]
-        return literal_table(self.spark, rows, CATALOG_SCHEMA)
+        """``sample_catalog``: a Parquet path, or weights by class and sample.
+
+        ``max_files``, one number or one per sample, replaces the catalog's own file caps.
+        """
+        listed, caps = self._input("sample_catalog"), self.inputs.get("max_files")
+        if isinstance(listed, str):
+            catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(listed)
+        else:
+            rows = [(name, cls, weight, None) for cls, weights in listed.items() for name, weight in weights.items()]
+            catalog = literal_table(self.spark, rows, CATALOG_SCHEMA)
+        if isinstance(caps, Mapping):
+            per_sample = literal_table(self.spark, caps.items(), "sample_name string, max_files int")
+            return catalog.drop("max_files").join(per_sample, "sample_name", "left")
+        return catalog if caps is None else with_columns(catalog, max_files=str(int(caps)))
 
     def cut_variables(self) -> DataFrame:
         """``cut_variables``: a Parquet path, or ``direction``, ``min`` and ``max`` by tag and variable."""
@@ -89,9 +96,12 @@ class StageRun:
         return literal_table(self.spark, rows, CUT_VARIABLES_SCHEMA)
 
     def prepared(self) -> DataFrame:
-        """The rows that the stage 'prepare' wrote for the regions in use."""
-        rows = read_splits(self.spark, f"{self.folder_of('prepare')}/{preparation.SPLITS}")
-        return rows.where(rows["region"].isin(*self.settings.regions))
+        """The regions in use of the table ``prepared``, or else of what the stage 'prepare' wrote."""
+        if "prepared" in self.inputs:
+            rows = self.spark.read.parquet(self.path(self.inputs["prepared"]))
+        else:
+            rows = read_splits(self.spark, f"{self.folder_of('prepare')}/{preparation.SPLITS}")
+        return rows.where(is_in("region", self.settings.regions))
 
     def working_points(self, regions: Sequence[str]) -> WorkingPoints:
         """The default working points, and those in the files of ``wp_sources`` for these regions."""

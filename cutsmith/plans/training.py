@@ -8,6 +8,7 @@ from typing import Any, NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from cutsmith.functions.sql import is_in
 from cutsmith.operators.blocks import TrainingBlocks
 from cutsmith.operators.columns import raise_negatives, with_default_weight
 from cutsmith.operators.genetic import GeneticSettings, evolve, propose_settings
@@ -134,7 +135,7 @@ def _train_rows_and_spaces(
 ) -> tuple[DataFrame, list[SearchSpace]]:
     """The rows to search on, and search ranges that come from the whole train split."""
     if settings.tags:
-        cut_variables = cut_variables.where(cut_variables["tag"].isin(*settings.tags))
+        cut_variables = cut_variables.where(is_in("tag", settings.tags))
     train = with_default_weight(prepared.where("split = 'train'"))
     spaces = search_spaces(train, cut_variables, settings.regions, floor=0.0 if settings.non_negative else None)
     if settings.training_caps:

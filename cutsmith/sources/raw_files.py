@@ -1,7 +1,7 @@
 """Lists of raw event files, some of which may be absent or damaged."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cutsmith.functions.sql import named
 from cutsmith.runtime import collect_model, literal_table
 from cutsmith.sources import files
-from cutsmith.sources.tables import EVENTS_SCHEMA
 
 READ, DAMAGED, ABSENT = "read", "damaged", "absent"
 # A sound file without events holds little more than its schema.
@@ -35,7 +34,7 @@ RAW_FILE_SCHEMA = "sample_name string, file_id bigint, path string, state string
 _SOURCE_PATH = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/')"
 
 
-def check_files(spark: SparkSession, listed: Sequence[RawFile]) -> list[RawFile]:
+def check_files(spark: SparkSession, listed: Sequence[RawFile], schema: str) -> list[RawFile]:
     """The listed files with their full path, ``state`` and number of events.
 
     Executors decode every file. One that yields fewer events than its footer promises is damaged as a whole, so a
@@ -54,34 +53,34 @@ def check_files(spark: SparkSession, listed: Sequence[RawFile]) -> list[RawFile]
         if name in names:
             present.add(located[-1].path)
 
-    sizes = _sound_sizes(spark, sorted(present))
+    sizes = _sound_sizes(spark, sorted(present), schema)
     sizes |= dict.fromkeys(_sound_but_empty(spark, sorted(present - set(sizes))), 0)
     states = dict.fromkeys(present, DAMAGED) | dict.fromkeys(sizes, READ)
     return [raw._replace(state=states.get(raw.path, ABSENT), n_events=sizes.get(raw.path, 0)) for raw in located]
 
 
-def read_files(spark: SparkSession, checked: Sequence[RawFile]) -> DataFrame:
+def read_files(spark: SparkSession, checked: Sequence[RawFile], schema: str) -> DataFrame:
     """The events of the sound files. An error here fails the task, which Spark retries; it never drops rows."""
     sound = [raw for raw in checked if raw.state == READ]
     if not sound:
-        return literal_table(spark, [], EVENTS_SCHEMA)
-    events = spark.read.schema(EVENTS_SCHEMA).parquet(*_literally({raw.path for raw in sound}))
+        return literal_table(spark, [], schema)
+    events = spark.read.schema(schema).parquet(*_literally({raw.path for raw in sound}))
     owners = literal_table(spark, sound, RAW_FILE_SCHEMA).select("path", "sample_name", "file_id")
     contents = events.selectExpr("* EXCEPT (sample_name, file_id)", "_metadata.file_path AS uri")
     return contents.select("*", *named(path=_SOURCE_PATH)).join(owners, "path").select(*events.columns)
 
 
-def _literally(paths: Sequence[str] | set[str]) -> list[str]:
+def _literally(paths: Iterable[str]) -> list[str]:
     """Paths with the characters escaped that Spark's readers would take for a pattern."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in sorted(paths)]
 
 
-def _sound_sizes(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+def _sound_sizes(spark: SparkSession, paths: Sequence[str], schema: str) -> dict[str, int]:
     """The number of events in each file that holds some and can be decoded to its end."""
     if not paths:
         return {}
     lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True, "parquet.page.verify-checksum.enabled": True}
-    events = spark.read.schema(EVENTS_SCHEMA).options(**lenient).parquet(*_literally(paths))
+    events = spark.read.schema(schema).options(**lenient).parquet(*_literally(paths))
     (uri,) = named(uri="_metadata.file_path")
     promised = events.groupBy(uri).agg(*named(n_events="count(*)"))
     decoded = events.groupBy(uri).agg(*named(n_events="count(event_id)", digest="max(hash(*))"))

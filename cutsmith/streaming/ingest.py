@@ -20,9 +20,8 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 
 def follow(spark: SparkSession, landing: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files in a folder and its subfolders, as a stream."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(landing)
+    """The Parquet files in a folder, which may be partitioned or a pattern, as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def restartable(stream: DataFrame, folder: str, trigger: Trigger) -> DataStreamWriter:

@@ -8,7 +8,7 @@ import pytest
 
 from cutsmith.__main__ import main
 from cutsmith.operators.columns import MissingColumnError
-from cutsmith.plans.analysis import run_stages
+from cutsmith.plans.analysis import StageRun, run_stages
 from cutsmith.plans.preparation import prepare_datasets
 from cutsmith.queries import analysis, analysis_sql, preparation_sql
 from cutsmith.settings import decode_config, standard_settings
@@ -105,6 +105,19 @@ def test_sample_folders_with_a_file_cap_and_a_region_on_a_derived_variable(spark
     assert sizes[["cls", "n_train", "n_valid"]].values.tolist() == [["background", 3, 3], ["signal", 2, 2]]
 
 
+def test_a_stage_can_start_from_an_existing_prepared_table(spark, plain_dir, folder):
+    path = f"{plain_dir}/prepared_electrons.parquet"
+    stages = {"inspect": {"regions": ["Endcap"], "inspected": {"eta": [-9, 9, 1]}}}
+    histograms = run_stages(spark, {"output": folder, "prepared": path, "stages": stages})["inspect"]
+    expected = pd.read_parquet(path).query("region == 'Endcap'").groupby("cls").eta.count()
+    assert rows_of(histograms, "cls", "n") == list(expected.items())
+
+
+def test_one_file_cap_replaces_those_of_a_stored_catalog(spark, plain_dir):
+    inputs = {"sample_catalog": f"{plain_dir}/sample_catalog.parquet", "max_files": 7}
+    assert rows_of(StageRun(spark, "", standard_settings(), inputs).catalog().select("max_files").distinct()) == [(7,)]
+
+
 def test_the_standard_analysis_equals_a_recount_of_its_files_and_repeats(spark, plain_dir, tmp_path, folder):
     inputs = {name: f"{plain_dir}/{name}.parquet" for name in ("electrons", "sample_catalog", "cut_variables")}
     (tmp_path / "analysis.json").write_text(json.dumps({"output": folder, **inputs}))

@@ -11,9 +11,9 @@ from cutsmith.operators.profiles import Profile
 from cutsmith.runtime import literal_table
 from cutsmith.settings import standard_settings
 from cutsmith.sources.correction_files import read_correction_set
-from cutsmith.sources.tables import ELECTRONS_SCHEMA, EVENTS_SCHEMA, Tables
+from cutsmith.sources.tables import CATALOG_SCHEMA, ELECTRONS_SCHEMA, EVENTS_SCHEMA, Tables
 from cutsmith.streaming import ingest, monitors
-from tests.support import NAN, assert_same_rows, electron, event, events, near, rows_of, session_setting
+from tests.support import NAN, assert_same_rows, electron, event, events, near, particle, rows_of, session_setting
 
 
 def deliver(rows, schema, start, folder):
@@ -35,6 +35,16 @@ def test_copies_across_a_restart_are_written_once_and_late_events_are_kept(spark
     assert Path(folder, "electrons", "sample_name=other").is_dir()
 
 
+def test_a_monitor_can_follow_the_output_of_the_labelling_stream(spark, tmp_path, folder):
+    deliver(events(spark, event(1, [electron()], [particle()])), EVENTS_SCHEMA, ingest.start_ntuple, folder)
+    flat = ingest.follow(spark, f"{folder}/electrons", ELECTRONS_SCHEMA)
+    catalog = literal_table(spark, [("peak", "signal", 0.5, None)], CATALOG_SCHEMA)
+    pt_histogram = monitors.raw_histograms(flat, catalog, standard_settings(), ["pt"])
+    monitors.start_monitor(pt_histogram, str(tmp_path)).awaitTermination()
+    current = monitors.read_monitor(spark, str(tmp_path), pt_histogram.columns[:4])
+    assert rows_of(current) == [("Barrel", "signal", "pt", 6, 1, 0.5)]
+
+
 def test_events_are_distinct_across_batches_and_days_are_utc(spark, folder):
     batches = [
         [event(1, [electron()], rho=10), event(2, None, day=20, rho=NAN)],

@@ -202,6 +202,20 @@ def test_valid_rows_play_no_part_in_a_capped_training(boxed, tmp_path):
     assert 400 * with_valid[0][1] == near(round(400 * with_valid[0][1]))
 
 
+def test_thresholds_do_not_depend_on_the_order_in_which_weights_are_added(boxed, tmp_path):
+    prepared, variables = boxed
+    weighted = prepared.selectExpr("*", "1.1 + sin(row_id) AS weight")
+    chosen = standard_settings().override(regions=["Barrel"], targets=[0.9, 0.6], genetic={"n_gen": 8})
+    outcomes = [
+        (
+            rows_of(plans.trade_off_curves(rows, variables, chosen), "target", "variable", "threshold"),
+            rows_of(plans.genetic_search(rows, variables, chosen, 0.9, str(tmp_path)), "member", "threshold", "picked"),
+        )
+        for rows in (weighted, weighted.repartition(7))
+    ]
+    assert outcomes[0] == outcomes[1]
+
+
 def test_the_tuned_pick_is_that_of_one_more_search_with_its_settings(boxed, tmp_path):
     chosen = standard_settings().override(regions=["Barrel"], genetic_targets=[0.9])
     trained = plans.train_genetic_working_points(*boxed, chosen, str(tmp_path))
