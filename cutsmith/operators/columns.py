@@ -49,17 +49,27 @@ def blank_nans(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def define_variables(rows: DataFrame, definitions: Mapping[str, str]) -> DataFrame:
     """Add SQL expressions in order, so that later ones may use earlier ones. Results are null, never NaN."""
-    independent: list[dict[str, str]] = [{}]
-    for name, expression in definitions.items():
-        if mentioned(expression, independent[-1]):
-            independent.append({})
-        independent[-1][name] = expression
     with resolving("derived variables"):
-        for group in independent:
-            rows = blank_nans(with_columns(rows, **group), group)
+        for wave in dependency_waves(definitions):
+            rows = blank_nans(with_columns(rows, **{name: definitions[name] for name in wave}), wave)
     return rows
 
 
+def dependency_waves(definitions: Mapping[str, str]) -> list[list[str]]:
+    """The names of ordered definitions in as few groups as possible, each of which can be computed at once.
+
+    A definition comes after those it uses, and not before one that still needs the column it replaces.
+    """
+    depths: dict[str, int] = {}
+    waves: dict[int, list[str]] = {}
+    for name, expression in definitions.items():
+        after = [depths[used] + 1 for used in mentioned(expression, depths)]
+        not_before = [depth for earlier, depth in depths.items() if mentioned(definitions[earlier], [name])]
+        depths[name] = max([0, *after, *not_before])
+        waves.setdefault(depths[name], []).append(name)
+    return list(waves.values())
+
+
 def definitions_behind(names: Iterable[str], definitions: Mapping[str, str]) -> dict[str, str]:
     """The definitions, in their order, that these columns depend on."""
     wanted = set(names)

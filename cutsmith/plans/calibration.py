@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.binning import Binning
 from cutsmith.functions.numeric import is_finite
-from cutsmith.functions.sql import choose, mentioned, named, number, quote, text
-from cutsmith.operators.columns import resolving, with_columns
+from cutsmith.functions.sql import choose, named, number, quote, text
+from cutsmith.operators.columns import dependency_waves, resolving, with_columns
 from cutsmith.operators.corrections import Corrections, StepFunction
 from cutsmith.operators.fitting import linear_fit
 from cutsmith.operators.profiles import Profiles, profile_points
@@ -50,7 +50,8 @@ def fit_corrections(signal: DataFrame, definitions: Profiles) -> list[SliceFit]:
 
     Corrections that do not depend on each other share their scans.
     """
-    waves = _waves(definitions)
+    order = dependency_waves({name: f"{profile.x} {profile.y}" for name, profile in definitions.items()})
+    waves = [{name: definitions[name] for name in names} for names in order]
     _check_columns(signal, waves)
     fits = []
     for wave in waves:
@@ -124,16 +125,6 @@ def pileup_closure(rows: DataFrame, raw_of: Mapping[str, str], rho_range: Binnin
     )
 
 
-def _waves(definitions: Profiles) -> list[Profiles]:
-    """Group the corrections so that each depends only on those of earlier groups."""
-    depths: dict[str, int] = {}
-    waves: dict[int, dict] = {}
-    for name, profile in definitions.items():
-        depths[name] = max((depths[used] + 1 for used in mentioned(f"{profile.x} {profile.y}", depths)), default=0)
-        waves.setdefault(depths[name], {})[name] = profile
-    return list(waves.values())
-
-
 def _check_columns(signal: DataFrame, waves: Sequence[Profiles]) -> None:
     """Resolve the whole chain against the schema, so that a mistake in its last link costs no scan."""
     for wave in waves:

@@ -6,6 +6,7 @@ from cutsmith.operators.columns import (
     MissingColumnError,
     define_variables,
     definitions_behind,
+    dependency_waves,
     raise_negatives,
     with_default_weight,
 )
@@ -58,6 +59,11 @@ def test_definitions_apply_in_order_and_never_give_nan(spark):
     assert list(definitions_behind(["sum"], {**definitions, "other": "1"})) == ["half", "x", "sum"]
 
 
+def test_independent_definitions_share_a_wave_unless_they_replace_an_input():
+    definitions = {"e": "pt", "rel": "iso / e", "free": "1", "iso": "0", "last": "rel + iso", "early": "ee"}
+    assert dependency_waves(definitions) == [["e", "free", "early"], ["rel", "iso"], ["last"]]
+
+
 def test_an_unknown_column_is_named(spark):
     with pytest.raises(MissingColumnError, match="derived variables.*hcaliso"):
         define_variables(spark.range(1), {"rel": "hcaliso / id"})
