@@ -99,10 +99,11 @@ def matched_electrons(events: DataFrame, fields: Sequence[str] | None = None) ->
     nearest stable true electron at any distance, the first on a tie, and ``parent`` is that one's distinct parent.
     """
     distance = delta_r(delta_eta("eta", "c.eta"), delta_phi("phi", "c.phi"))
-    ranked = f"struct(coalesce({distance}, {NAN}) AS gen_dr, k AS gen_idx, c.truth_idx, c.pt, c.pdgid)"
+    ranked = f"struct(coalesce({distance}, {NAN}) AS gen_dr, k AS gen_idx)"
     nearest = f"zip_with(reco.eta, reco.phi, (eta, phi) -> array_min(transform(candidates, (c, k) -> {ranked})))"
-    # Using `candidates` twice also keeps Catalyst from inlining it, which would rebuild it for every electron.
-    matches = f"IF(size(candidates) > 0, transform({nearest}, m -> IF(isnan(m.gen_dr), NULL, m)), NULL)"
+    looked_up = ", ".join(f"candidates[m.gen_idx].{name} AS {name}" for name in ("truth_idx", "pt", "pdgid"))
+    match = f"IF(isnan(m.gen_dr), NULL, struct(m.gen_dr, m.gen_idx, {looked_up}))"
+    matches = f"IF(size(candidates) > 0, transform({nearest}, m -> {match}), NULL)"
     parents = f"transform(matches, m -> IF(m IS NULL, NULL, {_distinct_parent('m')}))"
 
     per_event = with_columns(with_columns(_with_candidates(events, fields), matches=matches), parents=parents)
@@ -121,7 +122,10 @@ def build_ntuple(events: DataFrame, spec: NtupleSpec = NtupleSpec()) -> DataFram
     ``row_id`` is a hash of the electron's identity, so it is the same in every run and for every copy of an event.
     """
     fields = spec.electron_fields or electron_fields(events)
-    return matched_electrons(events, spec.electron_fields).selectExpr(
+    matched = matched_electrons(events, spec.electron_fields)
+    # One cast of the struct, unlike one per field, keeps the generated method small enough for the JVM to compile.
+    widened = ", ".join(f"{quote(name)}: double" for name in matched.schema["electron"].dataType.names)
+    return with_columns(matched, electron=f"CAST(electron AS struct<{widened}>)").selectExpr(
         f"xxhash64(sample_name, {', '.join(EVENT_KEY)}, electron_idx) AS row_id",
         *EVENT_KEY,
         "sample_name",
@@ -129,7 +133,7 @@ def build_ntuple(events: DataFrame, spec: NtupleSpec = NtupleSpec()) -> DataFram
         "electron_idx",
         f"{truth_label(number(spec.cone), require_match=spec.require_match)} AS status",
         *(f"double({source}) AS {quote(name)}" for name, source in spec.event_fields.items()),
-        *(f"double(electron.{quote(name)}) AS {quote(name)}" for name in fields),
+        *(f"electron.{quote(name)}" for name in fields),
     )
 
 
@@ -150,13 +154,17 @@ def _with_candidates(events: DataFrame, fields: Sequence[str] | None = None) ->
 def _distinct_parent(start: str) -> str:
     """Follow mother links from ``start`` (a struct with truth_idx and pdgid) while the signed species stays the same.
 
-    A walk that is still on the same species after ``longest_chain`` steps must be in a loop.
+    ``aggregate`` cannot stop early, so the walk goes in legs of 2, 4, 8, ... steps and skips the legs after its end.
+    One that is still on the same species after ``longest_chain`` steps must be in a loop.
     """
     here = "get(truth, walk.idx)"
+    unfinished = f"{here}.pdgid = {start}.pdgid"
+    step = f"IF({unfinished}, struct({here}.mother_idx AS idx, walk.hops + 1 AS hops), walk)"
+    leg = f"aggregate(array_repeat(0, shiftleft(2, leg_no)), walk, (walk, unused) -> {step})"
     return f"""aggregate(
-        sequence(1, longest_chain),
+        sequence(0, int(log2(longest_chain))),
         struct({start}.truth_idx AS idx, 0 AS hops),
-        (walk, step) -> IF({here}.pdgid = {start}.pdgid, struct({here}.mother_idx AS idx, step AS hops), walk),
+        (walk, leg_no) -> IF({unfinished}, {leg}, walk),
         walk -> IF(
             walk.idx BETWEEN 0 AND size(truth) - 1 AND {here}.pdgid IS DISTINCT FROM {start}.pdgid,
             struct(walk.idx, {here}.pdgid AS pdgid, {here}.status AS status, walk.hops),

@@ -19,7 +19,7 @@ from cutsmith.operators.histograms import density, histograms, on_all_bins
 from cutsmith.operators.reweighting import cell_columns, reweight_by_region, with_cells, with_range_cells
 from cutsmith.operators.selection import BACKGROUND, CLASSES, SIGNAL
 from cutsmith.operators.working_points import POINT, WorkingPoints, cut_on, removable_cuts
-from cutsmith.runtime import collect_model, literal_table
+from cutsmith.runtime import collect_model
 
 log = logging.getLogger(__name__)
 
@@ -77,15 +77,15 @@ def pass_counts(decided: DataFrame, keys: Sequence[str], weight: str = "weight")
 def roc_points(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
     """Row counts, both efficiencies and the background rejection of each working point."""
     summary = named(
-        n_signal=f"count_if({_IS_SIGNAL})",
-        n_background=f"count_if({_IS_BACKGROUND})",
-        n_signal_passed=f"count_if({_IS_SIGNAL} AND passes)",
-        n_background_passed=f"count_if({_IS_BACKGROUND} AND passes)",
+        n_signal=sum_where(_IS_SIGNAL, "n"),
+        n_background=sum_where(_IS_BACKGROUND, "n"),
+        n_signal_passed=sum_where(f"{_IS_SIGNAL} AND passes", "n"),
+        n_background_passed=sum_where(f"{_IS_BACKGROUND} AND passes", "n"),
         eff_s=efficiency(_IS_SIGNAL),
         eff_b=efficiency(_IS_BACKGROUND),
         rejection=f"1 - {efficiency(_IS_BACKGROUND)}",
     )
-    return points.apply(held_out.rows).groupBy(*POINT).agg(*summary)
+    return _verdict_sums(held_out.rows, points, ["cls"]).groupBy(*POINT).agg(*summary)
 
 
 def reweighted_roc_points(held_out: HeldOut, points: WorkingPoints, n_bins: Mapping[str, int]) -> DataFrame:
@@ -95,14 +95,18 @@ def reweighted_roc_points(held_out: HeldOut, points: WorkingPoints, n_bins: Mapp
         eff_b_before=efficiency(_IS_BACKGROUND, weight="old_weight"),
         eff_b_after=efficiency(_IS_BACKGROUND),
     )
-    return points.apply(held_out.reweighted(n_bins).rows).groupBy(*POINT).agg(*summary)
+    sums = _verdict_sums(held_out.reweighted(n_bins).rows, points, ["cls"], old_weight="sum(old_weight)")
+    return sums.groupBy(*POINT).agg(*summary)
 
 
 def efficiency_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> DataFrame:
     """Each working point's efficiency and binomial error per class, in every bin of every variable."""
     keys = [*POINT, "cls", "variable", "bin"]
-    sums = {"total_w": "sum(weight)", "passed_w": sum_where("passes", "weight")}
-    cells = histograms(points.apply(held_out.rows), [*POINT, "cls"], axes, **sums)
+    cells = (
+        points.summarise(held_out.rows, lambda rows, verdict: histograms(rows, [*verdict, "cls"], axes))
+        .groupBy(*keys)
+        .agg(*named(total_w="sum(sum_w)", passed_w=sum_where("passes", "sum_w")))
+    )
     curves = _curves(held_out.points_of(points).select(*POINT), cells, axes)
     return curves.select(*keys, "center", *named(half_width="width / 2"), "total_w", "passed_w", "eff", "err")
 
@@ -153,8 +157,10 @@ def cut_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> D
 
 def efficiency_maps(held_out: HeldOut, points: WorkingPoints, grid: Axes) -> DataFrame:
     """Each working point's efficiency per class in every occupied cell of a grid."""
-    inside = with_cells(held_out.rows, grid).where("in_grid")
-    return pass_counts(points.apply(inside), [*POINT, "cls", *cell_columns(grid)]).drop("n_passed")
+    cell = ["cls", *map(quote, cell_columns(grid))]
+    sums = _verdict_sums(with_cells(held_out.rows, grid).where("in_grid"), points, cell)
+    summary = named(n="sum(n)", total_w="sum(weight)", passed_w=sum_where("passes", "weight"), eff=efficiency())
+    return sums.groupBy(*POINT, *cell).agg(*summary)
 
 
 def cut_flows(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
@@ -181,13 +187,8 @@ def overlaps(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
 
     Rows collapse to their pattern of verdicts first, so the pairs multiply those few patterns and not the rows.
     """
-    listed, decided = points.with_verdicts(held_out.rows)
-    patterns = decided.groupBy("region", "cls", "verdicts").agg(*named(n="count(*)"))
-    placed = [(point.region, point.source, point.wp, place) for place, point in enumerate(listed)]
-    first, second = (
-        literal_table(decided.sparkSession, placed, f"region string, source_{x} string, wp_{x} string, place_{x} int")
-        for x in "ab"
-    )
+    patterns = points.with_verdicts(held_out.rows).groupBy("region", "cls", "verdicts").agg(*named(n="count(*)"))
+    first, second = (points.places().toDF("region", f"source_{side}", f"wp_{side}", f"place_{side}") for side in "ab")
     pairs = first.join(second, "region").where("place_a < place_b")
     a, b = "verdicts[place_a]", "verdicts[place_b]"
     counts = named(
@@ -209,7 +210,7 @@ def overtraining(prepared: DataFrame, points: WorkingPoints) -> DataFrame:
     spread = root("eff_train * (1 - eff_train) / train_w + eff_valid * (1 - eff_valid) / valid_w")
     pull = named(pull=ratio("eff_train - eff_valid", spread))
     return (
-        points.apply(with_default_weight(prepared))
+        _verdict_sums(with_default_weight(prepared), points, ["cls", "split"])
         .groupBy(*POINT, "cls")
         .agg(*named(**sums))
         .where("train_w > 0 AND valid_w > 0")
@@ -217,6 +218,12 @@ def overtraining(prepared: DataFrame, points: WorkingPoints) -> DataFrame:
     )
 
 
+def _verdict_sums(rows: DataFrame, points: WorkingPoints, keys: Sequence[str], **more: str) -> DataFrame:
+    """``WorkingPoints.summarise`` for the count ``n`` and the ``weight`` of the rows, by some further keys."""
+    sums = named(n="count(*)", weight="sum(weight)", **more)
+    return points.summarise(rows, lambda decided, verdict: decided.groupBy(*verdict, *keys).agg(*sums))
+
+
 def _curves(groups: DataFrame, cells: DataFrame, axes: Axes) -> DataFrame:
     """The error treats the sum of weights as a count."""
     filled = on_all_bins(with_columns(groups, cls=each(CLASSES)), cells, axes)

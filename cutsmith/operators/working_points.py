@@ -1,8 +1,9 @@
 """Working points: named sets of inclusive cut windows, in a table (source, region, wp, target_eff, cuts)."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from operator import attrgetter
 from typing import Any, Self
@@ -19,20 +20,24 @@ CUTS_TYPE = "array<struct<variable: string, lo: double, hi: double>>"
 WORKING_POINTS_SCHEMA = f"source string, region string, wp string, target_eff double, cuts {CUTS_TYPE}"
 # The bound that stands for an open side of a window.
 OPEN_BOUND = 1e30
-
-_NUMERIC_BOUNDS = f"nvl(c.lo, -{INFINITY}) AS lo, nvl(c.hi, {INFINITY}) AS hi"
+# Up to this many working points are compiled into a report's plan; more are joined to the rows as data.
+MOST_COMPILED = 32
 
 
 @dataclass(frozen=True)
 class WorkingPoints:
-    """A table of working points, and the distinct variables that they cut on."""
+    """A table of working points, the distinct variables that they cut on, and the table's rows if they are ``few``."""
 
     table: DataFrame
     variables: tuple[str, ...]
+    few: Sequence[Row] | None = None
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
-        """Wrap a table, looking up its cut variables."""
+        """Wrap a table, looking up its size and its cut variables."""
+        head = table.limit(MOST_COMPILED + 1).collect()
+        if len(head) <= MOST_COMPILED:
+            return cls(table, tuple(sorted({cut.variable for point in head for cut in point.cuts})), head)
         names = collect_model(table.selectExpr("explode(cuts.variable)").distinct(), "cut variables")
         return cls(table, tuple(sorted(name for (name,) in names)))
 
@@ -82,41 +87,62 @@ class WorkingPoints:
         """The position in ``variables`` of the variable that a SQL expression names."""
         return f"int(array_position({texts(self.variables)}, {variable})) - 1"
 
-    def with_verdicts(self, rows: DataFrame) -> tuple[list[Row], DataFrame]:
-        """The working points in name order, and the rows with one boolean per point in the array ``verdicts``.
+    @cached_property
+    def listed(self) -> list[Row]:
+        """The working points in name order."""
+        rows = collect_model(self.table, "working points") if self.few is None else self.few
+        return sorted(rows, key=attrgetter(*POINT))
 
-        This is for results that combine a row's verdicts. The cuts are compiled into the plan, so that a row need not
-        be multiplied and then put together again by a shuffle.
-        """
-        self.check(rows)
-        points = sorted(collect_model(self.table, "working points"), key=attrgetter(*POINT))
+    def places(self) -> DataFrame:
+        """Each working point's ``place`` in ``listed``."""
+        rows = ((point.region, point.source, point.wp, place) for place, point in enumerate(self.listed))
+        return literal_table(self.table.sparkSession, rows, "region string, source string, wp string, place int")
+
+    def with_verdicts(self, rows: DataFrame) -> DataFrame:
+        """Add ``verdicts``: whether the row passes each ``listed`` working point. Rows are not multiplied."""
+        valued, value_of = self._with_values(rows)
         verdicts = []
-        for point in points:
-            tests = [f"region = {text(point.region)}"]
+        for point in self.listed:
+            tests = [f"region <=> {text(point.region)}"]
             for variable, lo, hi in point.cuts:
-                value = _value_or_nan(variable)
-                tests.append(f"{value} <= {INFINITY if hi is None else number(hi)}")
-                tests += [] if lo is None else [f"{value} >= {number(lo)}"]
+                tests.append(f"{value_of[variable]} <= {INFINITY if hi is None else number(hi)}")
+                tests += [] if lo is None else [f"{value_of[variable]} >= {number(lo)}"]
             verdicts.append(" AND ".join(tests))
-        # A generator of one row stops Catalyst from copying all these tests into any filter on the verdicts.
-        return points, with_columns(rows, verdicts=f"explode(array(CAST({array(verdicts)} AS array<boolean>)))")
+        return with_columns(valued, verdicts=f"CAST({array(verdicts)} AS array<boolean>)").drop(*value_of.values())
+
+    def summarise(self, rows: DataFrame, add_up: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """Partial sums with region, source, wp and ``passes``; ``add_up(rows, keys)`` must group by at least ``keys``.
+
+        With few working points the rows collapse to their pattern of verdicts first, and only those sums fan out.
+        """
+        if self.few is None:
+            return add_up(self.apply(rows), [*POINT, "passes"])
+        patterns = add_up(self.with_verdicts(rows), ["region", "verdicts"])
+        return with_columns(patterns.join(self.places(), "region"), passes="verdicts[place]")
+
+    def _with_values(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows with a copy of each cut variable that is NaN where missing, and the names of those copies.
+
+        Spark orders NaN above infinity, so it fails any upper bound. Without nulls a test needs half the code.
+        """
+        self.check(rows)
+        value_of = {variable: f"cut_value_{slot}" for slot, variable in enumerate(self.variables)}
+        copies = {value: f"coalesce(double({quote(variable)}), {NAN})" for variable, value in value_of.items()}
+        return with_columns(rows, **copies), value_of
 
     def _with_windows(self, rows: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
         """The rows joined with their working points, and the names of each variable's (value, lo, hi) columns.
 
-        Spark orders NaN above infinity. With NaN for a missing value and for the upper bound of an absent cut, plain
-        comparisons cover every case and nothing is null, which halves the code that runs per row and working point.
+        Where a working point has no cut on a variable, ``hi`` is NaN: the one bound that a missing value meets.
         """
-        self.check(rows)
-        slots = [(f"cut_value_{slot}", f"cut_lo_{slot}", f"cut_hi_{slot}") for slot in range(len(self.variables))]
-        values, bounds = {}, {}
-        for variable, (value, lo, hi) in zip(self.variables, slots):
-            values[value] = _value_or_nan(variable)
+        valued, value_of = self._with_values(rows)
+        slots, bounds = [(value, f"{value}_lo", f"{value}_hi") for value in value_of.values()], {}
+        for variable, (_, lo, hi) in zip(self.variables, slots):
             bounds[lo] = f"coalesce(windows[{text(variable)}].lo, -{INFINITY})"
             bounds[hi] = f"coalesce(windows[{text(variable)}].hi, {NAN})"
-        windows = named(windows=f"map_from_arrays(cuts.variable, transform(cuts, c -> struct({_NUMERIC_BOUNDS})))")
-        bounded = self.table.select(*POINT, *windows).select(*POINT, *named(**bounds))
-        return with_columns(rows, **values).join(bounded, "region"), slots
+        numeric = f"struct(nvl(c.lo, -{INFINITY}) AS lo, nvl(c.hi, {INFINITY}) AS hi)"
+        windows = named(windows=f"map_from_arrays(cuts.variable, transform(cuts, c -> {numeric}))")
+        return valued.join(self.table.select(*POINT, *windows).select(*POINT, *named(**bounds)), "region"), slots
 
 
 def cut_on(variable: str) -> str:
@@ -126,7 +152,9 @@ def cut_on(variable: str) -> str:
 
 def selected_rows(rows: DataFrame, points: WorkingPoints) -> DataFrame:
     """The rows that pass any working point, with ``n_passed``, their names in ``passed`` and the ``tightest``."""
-    listed, decided = points.with_verdicts(rows)
+    listed = points.listed
+    # A generator of one row stops Catalyst from copying every cut, and all that it derives from, into the filter.
+    decided = with_columns(points.with_verdicts(rows), verdicts="explode(array(verdicts))")
 
     def passed_names(order: Callable[[Row], Any]) -> str:
         places = sorted(range(len(listed)), key=lambda place: order(listed[place]))
@@ -145,10 +173,6 @@ def removable_cuts(table: DataFrame) -> DataFrame:
     return table.selectExpr("region", "source", "explode(cuts.variable) AS removed").distinct()
 
 
-def _value_or_nan(variable: str) -> str:
-    return f"coalesce(double({quote(variable)}), {NAN})"
-
-
 def _tightness(point: Row) -> tuple:
     """Orders working points by rising target, those without one last, and then by name."""
     untargeted = point.target_eff is None or math.isnan(point.target_eff)

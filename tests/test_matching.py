@@ -69,6 +69,14 @@ def test_walks_up_the_decay_tree(spark):
     assert dict(zip(trees, (row[1:] for row in found))) == {name: parent for name, (_, parent) in trees.items()}
 
 
+def test_chains_of_every_length_are_followed_to_their_end(spark):
+    def chain(hops):
+        return [TAU, *(particle(status=23, mother=place) for place in range(hops - 1)), particle(mother=hops - 1)]
+
+    table = events(spark, *(event(hops, truth=chain(hops)) for hops in range(1, 70)))
+    assert rows_of(distinct_parents(table), "event_id", "hops") == [(hops, hops) for hops in range(1, 70)]
+
+
 def test_pairs_stay_inside_their_event_and_keep_both_positions(spark):
     table = events(
         spark,

@@ -10,6 +10,9 @@ from cutsmith.runtime import collect_model, pin, scratch_folder
 from cutsmith.sources import files
 from tests.support import assert_same_rows, physical_plan, run_sql, session_setting
 
+# HotSpot only interprets methods with more bytes of code than this, which is several times slower.
+LARGEST_COMPILED_METHOD = 8000
+
 ROW_BY_ROW = [
     events.build_ntuple,
     events.object_pairs,
@@ -42,6 +45,13 @@ def test_summaries_use_no_cross_join_single_partition_or_per_row_python(spark, p
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", physical_plan(query(spark, plain_dir)))
 
 
+@pytest.mark.parametrize("query", [*ROW_BY_ROW, *SUMMARIES, validation.nminus1_distribution, validation.cut_flow])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, plain_dir, query, capsys):
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        query(spark, plain_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LARGEST_COMPILED_METHOD
+
+
 def test_scans_read_only_the_needed_columns_and_nested_fields(spark, plain_dir):
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "100000"):
         flat, nested = (
@@ -66,6 +76,13 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, p
         assert_same_rows(result, run_sql(statement, plain_dir))
 
 
+@pytest.mark.parametrize("name", ["roc_points", "efficiency_curve", "overtraining_check", "wp_overlap"])
+def test_results_are_the_same_when_working_points_are_too_many_to_compile(spark, plain_dir, monkeypatch, name):
+    monkeypatch.setattr("cutsmith.operators.working_points.MOST_COMPILED", 2)
+    expected = run_sql(getattr(validation_sql, name.upper()), plain_dir)
+    assert_same_rows(getattr(validation, name)(spark, plain_dir), expected)
+
+
 def test_a_large_summary_stays_in_the_shared_folder(spark):
     assert pin(spark.range(10), limit=10).inputFiles() == []
     large = pin(spark.range(11), limit=10)

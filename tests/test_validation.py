@@ -48,10 +48,8 @@ def test_windows_are_inclusive_and_missing_values_fail_only_real_cuts(spark):
         *[passes, on_bound, fails, fails],
         *[passes] * 4,
     ]
-    listed, compiled = points.with_verdicts(rows)
-    verdicts = [
-        (point.wp, row.no, verdict) for row in compiled.collect() for point, verdict in zip(listed, row.verdicts)
-    ]
+    compiled = points.with_verdicts(rows).collect()
+    verdicts = [(point.wp, row.no, verdict) for row in compiled for point, verdict in zip(points.listed, row.verdicts)]
     assert sorted(verdicts) == [row[:3] for row in decided]
 
 
