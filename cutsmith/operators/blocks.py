@@ -21,8 +21,9 @@ BLOCK_ROWS = 32_768
 # Blocks hold few of the input's columns and are scanned hundreds of times, so one task takes over up to this many
 # input splits as long as every core keeps a few tasks.
 SPLITS_PER_TASK, TASKS_PER_CORE = 16, 2
-# No task, and no final step, adds up the sums of more than about this many tasks.
+# The tasks' sums are added up on the cluster, this many at a time, until few and small enough ones are left to fetch.
 FAN_IN = 32
+FETCHED_BYTES = 1024 * 1024
 
 Columns = Mapping[str, np.ndarray]
 
@@ -113,11 +114,11 @@ class TrainingBlocks:
             return []
         ends = np.cumsum([math.prod(measurement.shape) + 1 for measurement in measurements])
         partials = self._blocks.mapInArrow(_task_sums(measurements, self._variables, ends), "sums binary")
-        n_partials = self._n_partitions
-        while n_partials > FAN_IN:
+        zeros, n_partials = np.zeros(2 * ends[-1]), self._n_partitions
+        while n_partials > np.clip(FETCHED_BYTES // zeros.nbytes, 1, FAN_IN):
             n_partials = math.ceil(n_partials / FAN_IN)
             partials = partials.repartition(n_partials).mapInArrow(_add_up, "sums binary")
-        sums = sum((np.frombuffer(part.as_buffer()) for part in partials.toArrow()["sums"]), np.zeros(2 * ends[-1]))
+        sums = sum((np.frombuffer(part.as_buffer()) for part in partials.toArrow()["sums"]), zeros)
 
         efficiencies = []
         for measurement, own in zip(measurements, np.split(sums.reshape(2, -1), ends[:-1], axis=1)):
