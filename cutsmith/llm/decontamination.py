@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutsmith.llm.frames import join_fields, lists, map_texts
+from cutsmith.llm.frames import join_fields, lists, map_texts, merged_spans
 from cutsmith.llm.scratch import lasting_table
 from cutsmith.llm.words import LETTERS_AND_DIGITS, Words, bounds_of, ranges
 
@@ -158,13 +158,8 @@ def _extend(probes: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def _merge(hits: DataFrame) -> DataFrame:
-    """Unite each row's ranges: with starts and ends sorted apart, a run stops where an end precedes the next start."""
-    gathered = hits.groupBy("row").agg(
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"), F.expr("collect_set(struct(start, end)) AS ranges")
+    merged = hits.groupBy("row").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
     )
-    ordered = gathered.selectExpr("row", "item_ids", "sort_array(ranges.start) AS s", "sort_array(ranges.end) AS e")
-    spans = """zip_with(filter(s, (x, i) -> i = 0 OR x > get(e, i - 1)),
-                        filter(e, (x, i) -> i = size(e) - 1 OR x < get(s, i + 1)),
-                        (x, y) -> named_struct('start', x, 'end', y))"""
-    merged = ordered.selectExpr("row", "item_ids", f"{spans} AS spans")
     return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))

@@ -1,7 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def with_fields(frame: DataFrame, record: Column) -> DataFrame:
+def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names."""
     name = unused_name()
-    return _unpack(frame.withColumn(name, record), name)
+    frame = frame.withColumn(name, struct)
+    return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
 
 
 def join_fields(docs: DataFrame, found: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
@@ -36,6 +37,13 @@ def join_fields(docs: DataFrame, found: DataFrame, **keys: Column) -> tuple[Data
     return docs.join(found.select(F.struct("*").alias(name)), matches, "left"), name
 
 
+def on_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let a step drop rows and rewrite ``text``, and keep every other column as it was, whatever names the step uses."""
+    name = unused_name()
+    result = step(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(name)))
+    return result.select(F.col(name).withField("text", F.col("text")).alias(name)).select(f"{name}.*")
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with one row per id, for operators whose results refer to documents by id.
 
@@ -74,17 +82,30 @@ def map_texts(docs: DataFrame, schema: str, work: Callable[[pa.RecordBatch], dic
     return docs.mapInArrow(run, schema)
 
 
+def map_rows(frame: DataFrame, schema: str, work: Callable[[dict], Iterable[tuple]], at_once: int = 256) -> DataFrame:
+    """Turn each row, given as a dict, into any number of tuples of ``schema``."""
+    layout = to_arrow_type(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), at_once):
+                made = [result for row in batch.slice(first, at_once).to_pylist() for result in work(row)]
+                yield pa.RecordBatch.from_struct_array(pa.array(made, layout))
+
+    return frame.mapInArrow(run, schema)
+
+
 def annotate(docs: DataFrame, column: str, schema: str, work: Callable[[pa.Array], dict]) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from the texts in ``column``. Only those reach Python."""
-    record = StructType.fromDDL(schema)
-    layout = pa.schema(to_arrow_type(record))
+    struct = StructType.fromDDL(schema)
+    layout = pa.schema(to_arrow_type(struct))
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(work(part[0]), layout) for part in portions(pa.record_batch({"text": texts}))]
         return pa.Table.from_batches(parts, layout).to_struct_array().combine_chunks()
 
     # Marked so that a later filter on the result is not given a second evaluation of its own.
-    return with_fields(docs, F.arrow_udf(run, record).asNondeterministic()(F.col(column).cast("string")))
+    return with_fields(docs, F.arrow_udf(run, struct).asNondeterministic()(F.col(column).cast("string")))
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -92,5 +113,26 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def _unpack(frame: DataFrame, name: str) -> DataFrame:
-    return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where it is used inside a loop over an array."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def merged_spans(spans: Column) -> Column:
+    """The union of a list of ``start`` and exclusive ``end``, in order and with touching spans joined.
+
+    With starts and ends sorted apart, a run of spans stops where an end lies before the next start.
+    """
+
+    def merge(ordered: Column) -> Column:
+        starts, ends = ordered["starts"], ordered["ends"]
+        opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: record(start=start, end=end))
+
+    return let(record(starts=F.sort_array(spans["start"]), ends=F.sort_array(spans["end"])), merge)

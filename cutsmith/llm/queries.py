@@ -4,6 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutsmith.llm.decontamination import find_contamination
+from cutsmith.llm.extraction import extract_main_text, train_extractor
+from cutsmith.llm.jaccard_join import similarity_groups
+from cutsmith.llm.licences import find_licences, starter_licence_model
+from cutsmith.llm.line_dedup import drop_repeated_lines
+from cutsmith.llm.packing import cut_into_pieces, pack
+from cutsmith.llm.page_layouts import starter_pages
+from cutsmith.llm.passages import drop_repeated_passages
 from cutsmith.llm.quality import clean_documents
 from cutsmith.llm.secret_scan import PATTERNS, scan_secrets, starter_samples, train_randomness
 from cutsmith.llm.token_store import TokenStore, write_token_store
@@ -16,6 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(starter_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its verdict and its text without the lines that break a rule."""
     return clean_documents(read_table(spark, data_dir).select("doc_id", "text")).drop("text")
@@ -41,6 +55,28 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence families, sorted and comma-joined, and the paragraphs that show them."""
+    found = find_licences(read_table(spark, data_dir), starter_licence_model(spark))
+    families = F.array_join(F.sort_array(F.array_distinct("licences.family")), ",")
+    return found.select("doc_id", families.alias("families"), F.size("licences").alias("n_notices"), "licences")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, exactly or nearly."""
+    return drop_repeated_passages(read_table(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_groups(read_table(spark, data_dir))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur, exactly or nearly, earlier in the corpus."""
+    return drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as a token store, then fetch each through the index: its place, length and checksum."""
     docs, folder = read_table(spark, data_dir), scratch_folder(spark, "tokens")
@@ -49,6 +85,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with its checksum and its place in a sequence of at most 2048 tokens."""
+    pieces = cut_into_pieces(read_table(spark, data_dir), Encoder(spark, vocabulary_file("word_bpe_49k.json")))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words in 13-word windows of the benchmark, the items that they come from, and its verdict."""
     found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))

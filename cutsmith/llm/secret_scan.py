@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutsmith.llm.frames import training_sample
+from cutsmith.llm.frames import let, record, training_sample
 
 # The characters of keys and identifiers. The models have one more state, 0, for the start and for anything else.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -145,13 +145,13 @@ def scan_secrets(
 
     random = _spans(text, f"[{ALPHABET}]{{{min_length},}}", 0, looks_random)
     shaped = F.array(*map(known_shape, patterns)).cast("array<array<struct<start: long, end: long>>>")
-    by_kind = _let(shaped, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
+    by_kind = let(shaped, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
     ranked = F.transform(
-        by_kind, lambda spans, rank: F.transform(spans, lambda span: _record(start=span.start, rank=rank, end=span.end))
+        by_kind, lambda spans, rank: F.transform(spans, lambda span: record(start=span.start, rank=rank, end=span.end))
     )
     kinds = F.lit([*(pattern.kind for pattern in patterns), "random"])
     in_order = F.sort_array(F.flatten(ranked))
-    named = F.transform(in_order, lambda span: _record(kind=F.get(kinds, span.rank), start=span.start, end=span.end))
+    named = F.transform(in_order, lambda span: record(kind=F.get(kinds, span.rank), start=span.start, end=span.end))
     return docs.withColumn("secrets", named)
 
 
@@ -164,11 +164,11 @@ def _spans(text: Column, regex: str, group: int, accept: Callable[[Column], Colu
         spans = F.zip_with(
             secrets,
             _running_totals(strides.cast("array<long>"), F.size(matches)),
-            lambda secret, end: F.when(accept(secret), _record(start=end - F.length(secret), end=end)),
+            lambda secret, end: F.when(accept(secret), record(start=end - F.length(secret), end=end)),
         )
         return F.when(F.size(matches) > 0, F.array_compact(spans)).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(regex), 0), place)
+    return let(F.regexp_extract_all(text, F.lit(regex), 0), place)
 
 
 def _running_totals(values: Column, count: Column) -> Column:
@@ -184,16 +184,7 @@ def _running_totals(values: Column, count: Column) -> Column:
 def _steps(token: Column) -> Column:
     """A number for the step into each character, from the state before it."""
     states = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character))
-    return _let(
+    return let(
         states,
         lambda path: F.transform(path, lambda state, at: F.coalesce(F.get(path, at - 1), F.lit(0)) * _STATES + state),
     )
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, also where it is used inside a loop over an array."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
