@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from cutsmith.functions.numeric import nan_to_null
-from cutsmith.functions.sql import array, named, quote
-from cutsmith.runtime import literal_table
+from cutsmith.functions.sql import array, named, quote, text
 
 
 def describe_columns(rows: DataFrame, order: str = "row_id") -> DataFrame:
@@ -13,27 +12,18 @@ def describe_columns(rows: DataFrame, order: str = "row_id") -> DataFrame:
 
     The first row is the one with the least ``order``, a SQL expression.
     """
-    fields = [(name, kind, isinstance(rows.schema[name].dataType, NumericType)) for name, kind in rows.dtypes]
-    columns = literal_table(
-        rows.sparkSession,
-        ((column_no, *field) for column_no, field in enumerate(fields)),
-        "column_no int, column_name string, data_type string, is_number boolean",
-    )
-    values = array(
-        f"double({quote(name)})" if is_number else f"IF({quote(name)} IS NULL, NULL, 0D)"
-        for name, _, is_number in fields
-    )
-    value = nan_to_null("value")
-    ranges = {"min_value": f"min({value})", "max_value": f"max({value})", "first_value": f"min_by({value}, place)"}
+    numbers = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    values = {name: nan_to_null(quote(name)) if name in numbers else "double(NULL)" for name in rows.columns}
     summaries = (
-        rows.selectExpr(f"{order} AS place", f"posexplode({values}) AS (column_no, value)")
-        .groupBy("column_no")
-        .agg(*named(n="count(*)", n_present=f"count({value})", **ranges))
+        f"""struct({text(name)} AS column_name, {text(kind)} AS data_type, count(*) AS n_rows,
+            count(*) - count({values[name] if name in numbers else quote(name)}) AS n_missing,
+            min({values[name]}) AS min_value, max({values[name]}) AS max_value)"""
+        for name, kind in rows.dtypes
     )
-    return columns.join(summaries, "column_no", "left").select(
-        "column_name",
+    one_row = rows.agg(*named(summaries=array(summaries), first_row=f"min_by({array(values.values())}, {order})"))
+    return one_row.selectExpr("first_row", "posexplode(summaries) AS (column_no, own)").selectExpr(
+        "own.column_name",
         "column_no",
-        "data_type",
-        *named(n_rows="coalesce(n, 0)", n_missing="coalesce(n - n_present, 0)"),
-        *named(**{name: f"IF(is_number, {quote(name)}, NULL)" for name in ranges}),
+        *(f"own.{name}" for name in ("data_type", "n_rows", "n_missing", "min_value", "max_value")),
+        "get(first_row, column_no) AS first_value",
     )

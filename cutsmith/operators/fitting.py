@@ -3,9 +3,9 @@
 import logging
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import batched, combinations_with_replacement
 from typing import Self
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cutsmith.functions.numeric import NAN, ratio
 from cutsmith.functions.sql import array, named
 from cutsmith.operators.columns import resolving
-from cutsmith.runtime import collect_model, literal_table
+from cutsmith.runtime import cached, literal_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,8 @@ STEP_TOLERANCE = 1e-9
 DIFFERENCE_STEP = 1e-5
 # Anything smaller counts as 0, so that a fit to values that are all 0 ends, which no relative tolerance would let it.
 NEGLIGIBLE = 1e-20
+# Groups are fitted this many at a time, which bounds the state on the driver.
+GROUPS_PER_BATCH = 20_000
 
 
 def linear_fit(points: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -71,6 +73,11 @@ class Model:
             raise ValueError(f"a model must have the form 'y = <expression in x and A1, A2, ...>', got {formula!r}")
         return cls(expression.strip(), tuple(f"a{digits}" for digits in numbers))
 
+    def check(self, points: DataFrame) -> None:
+        """Raise, without reading a row, unless Spark can resolve the expression."""
+        with resolving("model"):
+            points.selectExpr(*(f"1D AS {name}" for name in ("x", *self.parameters))).selectExpr(self.expression)
+
     def derivative(self, parameter: str) -> str:
         """The derivative by one parameter, as a central difference over the column ``step_<parameter>``."""
         above, below = (
@@ -85,35 +92,39 @@ def fit_model(
 ) -> DataFrame:
     """Fit a user's formula in every group by Levenberg-Marquardt, starting with all parameters at 1.
 
-    A step is one aggregation over the cached points of all unfinished groups, and returns only their normal
+    A step is one aggregation over the cached points of a batch of unfinished groups, and returns only their normal
     equations. Groups need ``min_distinct`` distinct x, and at least one per parameter. The result has the keys,
-    ``n``, ``a1``, ..., ``a1_err``, ..., ``sse``, ``n_steps`` and ``converged``; failures are also logged.
+    ``n``, ``a1``, ..., ``a1_err``, ..., ``sse``, ``n_steps`` and ``converged``. A model may have no minimum at all, so
+    a fit that has not converged after ``max_steps`` is given up, marked and logged.
     """
-    model = Model.from_formula(formula)
+    model, spark = Model.from_formula(formula), points.sparkSession
     key_fields = points.select(*keys).schema.fields
-    with resolving("model"):
-        points.selectExpr("x", *(f"1D AS {name}" for name in model.parameters)).selectExpr(model.expression)
-
-    points = points.select(*keys, "x", "y").persist()
-    try:
-        groups = _fittable_groups(points, keys, max(min_distinct, len(model.parameters)))
-        fits = {key: _Descent(n, len(model.parameters)) for key, n in groups.items()}
-        for _ in range(max_steps):
-            running = {key: fit for key, fit in fits.items() if not fit.finished}
-            if not running:
-                break
-            for key, products in _summed_products(points, key_fields, model, running).items():
-                running[key].advance(products)
-    finally:
-        points.unpersist()
-
-    for key, fit in fits.items():
-        if not fit.converged:
-            log.warning("the fit of %r did not converge for %s after %d steps", formula, key, fit.n_steps)
+    model.check(points)
     numbers = [*model.parameters, *(f"{name}_err" for name in model.parameters), "sse"]
     results = f"n bigint, {', '.join(f'{name} double' for name in numbers)}, n_steps int, converged boolean"
     schema = StructType([*key_fields, *StructType.fromDDL(results)])
-    return literal_table(points.sparkSession, ((*key, *fit.summary()) for key, fit in fits.items()), schema)
+
+    fitted = literal_table(spark, [], schema)
+    with cached(points.select(*keys, "x", "y")) as points:
+        groups = _fittable_groups(points, keys, max(min_distinct, len(model.parameters)))
+        for batch in batched(groups, GROUPS_PER_BATCH):
+            fits = {key: _Descent(n, len(model.parameters)) for key, n in batch}
+            while running := {key: fit for key, fit in fits.items() if not fit.finished and fit.n_steps < max_steps}:
+                products = _summed_products(points, key_fields, model, running)
+                for key, fit in running.items():
+                    fit.advance(products.get(key, np.full((1, 1), math.nan)))
+            for key, fit in fits.items():
+                if not fit.converged:
+                    log.warning("the fit of %r did not converge for %s after %d steps", formula, key, fit.n_steps)
+            done = literal_table(spark, ((*key, *fit.summary()) for key, fit in fits.items()), schema)
+            fitted = fitted.union(materialize(done) if len(batch) == GROUPS_PER_BATCH else done)
+    return fitted
+
+
+def report_failures(fits: DataFrame, path: str) -> DataFrame:
+    """Write the rows of ``fit_model`` that did not converge as CSV to a new folder, and return all rows."""
+    fits.where("NOT converged").coalesce(1).write.csv(path, header=True)
+    return fits
 
 
 class _Descent:
@@ -162,7 +173,8 @@ class _Descent:
         curvature, units = self._balanced()
         errors = unknown
         if freedom > 0 and np.linalg.matrix_rank(curvature) == len(self.best):
-            errors = (np.sqrt(sse / freedom * np.abs(np.diag(np.linalg.inv(curvature)))) / units).tolist()
+            variance = sse / freedom if math.sqrt(sse) > 100 * SUM_PRECISION * self._size() else 0.0
+            errors = (np.sqrt(variance * np.abs(np.diag(np.linalg.inv(curvature)))) / units).tolist()
         return (self.n_points, *self.best.tolist(), *errors, sse, self.n_steps, self.converged)
 
     def _size(self) -> float:
@@ -181,12 +193,11 @@ class _Descent:
         return np.linalg.lstsq(curvature + damping * np.eye(len(units)), self.products[:-1, -1] / units)[0] / units
 
 
-def _fittable_groups(points: DataFrame, keys: Sequence[str], min_distinct: int) -> dict[tuple, int]:
+def _fittable_groups(points: DataFrame, keys: Sequence[str], min_distinct: int) -> Iterator[tuple[tuple, int]]:
     """The size of each group with enough distinct x. The sketch has a fixed size and counts a handful exactly."""
     distinct = "hll_sketch_estimate(hll_sketch_agg(xxhash64(x)))"
     sizes = points.groupBy(*keys).agg(*named(n="count(*)", n_distinct=distinct))
-    rows = collect_model(sizes.where(f"n_distinct >= {min_distinct}"), "groups to fit")
-    return {row[: len(keys)]: row.n for row in rows}
+    return ((row[: len(keys)], row.n) for row in sizes.where(f"n_distinct >= {min_distinct}").toLocalIterator())
 
 
 def _summed_products(
@@ -210,7 +221,7 @@ def _summed_products(
         .agg(*named(sums=array(f"sum(term_{i} * term_{j})" for i, j in pairs)))
     )
     matrices = {}
-    for row in collect_model(sums, "groups to fit"):
+    for row in sums.collect():
         matrix = np.empty((len(terms), len(terms)))
         for (i, j), value in zip(pairs, row.sums):
             matrix[i, j] = matrix[j, i] = value

@@ -45,14 +45,19 @@ class Population:
     eff_s: np.ndarray
     eff_b: np.ndarray
     history: list[tuple[float | None, float | None]]
+    aimed: bool = False
 
     @property
     def fom(self) -> np.ndarray:
         return figure_of_merit(self.eff_s, self.eff_b)
 
     def nearest(self, target: float) -> int:
-        """The member closest to a signal efficiency; then the least background, the greatest merit, the first."""
-        return int(np.lexsort(np.round([-self.fom, self.eff_b, np.abs(self.eff_s - target)], RANKING_DECIMALS))[0])
+        """The member closest to a signal efficiency; then the least background, the greatest merit, the first.
+
+        After a search that was ``aimed`` at the target, only a shortfall counts as distance.
+        """
+        distance = np.maximum(target - self.eff_s, 0) if self.aimed else np.abs(self.eff_s - target)
+        return int(np.lexsort(np.round([-self.fom, self.eff_b, distance], RANKING_DECIMALS))[0])
 
     def pick(self, target: float) -> Selection:
         """The limits and efficiencies of the ``nearest`` member."""
@@ -66,29 +71,43 @@ def figure_of_merit(eff_s: np.ndarray, eff_b: np.ndarray) -> np.ndarray:
     return np.divide(eff_s, np.sqrt(np.abs(radicand)), out=np.full_like(eff_s, -np.inf), where=radicand > 0)
 
 
-def evolve(space: SearchSpace, settings: GeneticSettings, seed: int) -> Search:
+def evolve(space: SearchSpace, settings: GeneticSettings, seed: int, target: float | None = None) -> Search:
     """Search from a uniform start and return the final ``Population``, the same one for the same arguments.
 
-    If no final member has the merit of the loosest limits, those take the place of the worst one.
+    Members compete by their figure of merit. With a ``target`` they compete by their background instead, but those that
+    keep less signal than that rank last, by their shortfall. If no final member is as good as the loosest limits, those
+    take the place of the worst one.
     """
+
+    def fitness(eff_s: np.ndarray, eff_b: np.ndarray) -> np.ndarray:
+        if target is None:
+            return figure_of_merit(eff_s, eff_b)
+        return np.where(eff_s >= target, np.exp(-eff_b), eff_s - target)
+
     rng = space.random_stream(seed)
     limits = _clipped(rng.uniform(space.tight, space.loose, (settings.pop_size, len(space.variables))), space)
+    if target is not None:
+        limits[0] = space.loose
     measured = yield Efficiencies(space, np.vstack([limits, space.loose]))
     scores, loosest = measured[:, :-1], measured[:, -1:]
     history = [_greatest_and_mean(figure_of_merit(*scores))]
 
     for generation in range(1, settings.n_gen + 1):
-        parents = _tournament_winners(figure_of_merit(*scores), rng)
+        parents = _tournament_winners(fitness(*scores), rng)
         offspring = _clipped(_mutated(_blended(limits[parents], settings.cxpb, rng), space, settings.mutpb, rng), space)
+        if target is not None:
+            # The fittest member lives on, so that a search which has reached its target cannot lose it again.
+            parents[0] = fitness(*scores).round(RANKING_DECIMALS).argmax()
+            offspring[0] = limits[parents[0]]
         changed = (offspring != limits[parents]).any(axis=1)
         limits, scores = offspring, scores[:, parents]
         if changed.any():
             scores[:, changed] = yield Efficiencies(space, limits[changed])
-        merit = figure_of_merit(*scores)
-        if generation == settings.n_gen and merit.max() < figure_of_merit(*loosest)[0]:
+        merit = fitness(*scores)
+        if generation == settings.n_gen and merit.max() < fitness(*loosest)[0]:
             limits[merit.argmin()], scores[:, merit.argmin()] = space.loose, loosest[:, 0]
         history.append(_greatest_and_mean(figure_of_merit(*scores)))
-    return Population(limits, *scores, history)
+    return Population(limits, *scores, history, aimed=target is not None)
 
 
 def propose_settings(n_trials: int, rng: np.random.Generator) -> list[GeneticSettings]:

@@ -92,11 +92,12 @@ def distinct_parents(events: DataFrame) -> DataFrame:
     )
 
 
-def matched_electrons(events: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def matched_electrons(events: DataFrame, fields: Sequence[str] | None = None, outer: bool = False) -> DataFrame:
     """One row per measured electron: the event's columns, ``electron_idx`` and three structs.
 
     ``electron`` holds its direction and ``fields`` (all by default; naming them prunes the scan). ``matched`` is the
     nearest stable true electron at any distance, the first on a tie, and ``parent`` is that one's distinct parent.
+    With ``outer``, an event without electrons gives one row in which all four are null.
     """
     distance = delta_r(delta_eta("eta", "c.eta"), delta_phi("phi", "c.phi"))
     ranked = f"struct(coalesce({distance}, {NAN}) AS gen_dr, k AS gen_idx)"
@@ -107,7 +108,7 @@ def matched_electrons(events: DataFrame, fields: Sequence[str] | None = None) ->
     parents = f"transform(matches, m -> IF(m IS NULL, NULL, {_distinct_parent('m')}))"
 
     per_event = with_columns(with_columns(_with_candidates(events, fields), matches=matches), parents=parents)
-    return per_event.selectExpr("*", "posexplode(reco) AS (electron_idx, electron)").selectExpr(
+    return per_event.selectExpr("*", f"posexplode{'_outer' * outer}(reco) AS (electron_idx, electron)").selectExpr(
         *(quote(name) for name in events.columns if name not in ("reco", "truth")),
         "electron_idx",
         "electron",
@@ -116,13 +117,14 @@ def matched_electrons(events: DataFrame, fields: Sequence[str] | None = None) ->
     )
 
 
-def build_ntuple(events: DataFrame, spec: NtupleSpec = NtupleSpec()) -> DataFrame:
+def build_ntuple(events: DataFrame, spec: NtupleSpec = NtupleSpec(), mark_empty_events: bool = False) -> DataFrame:
     """Flatten events, as a batch or a stream, to one labelled row per electron with every measurement a double.
 
     ``row_id`` is a hash of the electron's identity, so it is the same in every run and for every copy of an event.
+    ``mark_empty_events`` adds a row with a null ``electron_idx`` for each event without electrons, to count events by.
     """
     fields = spec.electron_fields or electron_fields(events)
-    matched = matched_electrons(events, spec.electron_fields)
+    matched = matched_electrons(events, spec.electron_fields, mark_empty_events)
     # One cast of the struct, unlike one per field, keeps the generated method small enough for the JVM to compile.
     widened = ", ".join(f"{quote(name)}: double" for name in matched.schema["electron"].dataType.names)
     return with_columns(matched, electron=f"CAST(electron AS struct<{widened}>)").selectExpr(

@@ -7,6 +7,7 @@ effect of moving several thresholds at once, which is where the next probes go.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -25,9 +26,14 @@ LEAST_EFFICIENCY = 1e-6
 
 @dataclass(frozen=True)
 class OptimizerSettings:
-    """The effort spent on each target: scans of the data, and probes per scan."""
+    """The effort spent on each target.
 
-    n_scans: int = 6
+    The first ``min_scans`` scans also refine the grid of thresholds, which may gain nothing for a while. After them the
+    search goes on until a scan lowers the background efficiency by no more than ``min_gain``.
+    """
+
+    min_scans: int = 5
+    min_gain: float = 0.0005
     n_probes: int = 6
 
 
@@ -86,7 +92,7 @@ def least_background(space: SearchSpace, target: float, settings: OptimizerSetti
     """
     rng = space.random_stream(seed)
     grid, probes, best = _opening_grid(space), space.loose[None, :], None
-    for _ in range(settings.n_scans):
+    for scan_no in count(1):
         grid = np.sort(np.hstack([grid, probes.T]), axis=1)
         signal, background = yield Curves(space, probes, grid)
         if best is None:
@@ -98,7 +104,9 @@ def least_background(space: SearchSpace, target: float, settings: OptimizerSetti
         repairs = [_best_single_move(grid, *probe, target) for probe in scanned]
         ranked = sorted((repair.cost, probe_no) for probe_no, repair in enumerate(repairs) if repair)
         leaders = [probe_no for _, probe_no in ranked[:2]] or [0]
-        best = min(best, repairs[leaders[0]] or best, key=lambda selection: selection.cost)
+        before, best = best, min(best, repairs[leaders[0]] or best, key=lambda selection: selection.cost)
+        if scan_no >= settings.min_scans and not before.cost[0] - best.cost[0] > settings.min_gain:
+            break
 
         proposals = []
         for proposal_no in range(settings.n_probes - 2):

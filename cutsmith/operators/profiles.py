@@ -67,17 +67,20 @@ def quantile_profiles(
 
 
 def profile_points(rows: DataFrame, profiles: Profiles) -> DataFrame:
-    """The points (variable, slice_no, x, y) of each profile by its own statistic; equal statistics share a scan."""
-    parts = []
+    """The points (variable, slice_no, x, y) of each profile by its own statistic, and the ``n_rows`` behind each.
+
+    Equal statistics share a scan.
+    """
+    parts, cell = [], ("variable", "slice_no", "center AS x")
     for statistic in dict.fromkeys(profile.statistic for profile in profiles.values()):
         alike = {name: profile for name, profile in profiles.items() if profile.statistic == statistic}
         if statistic == "none":
-            parts.append(raw_points(rows, alike))
+            parts.append(with_columns(raw_points(rows, alike), n_rows="1L"))
         elif statistic == "mean":
-            parts.append(mean_profiles(rows, alike).selectExpr("variable", "slice_no", "center AS x", "mean_y AS y"))
+            parts.append(mean_profiles(rows, alike).selectExpr(*cell, "mean_y AS y", "n AS n_rows"))
         else:
             contour = quantile_profiles(rows, alike, {"y": int(statistic.removeprefix("contour")) / 100})
-            parts.append(contour.selectExpr("variable", "slice_no", "center AS x", "y"))
+            parts.append(contour.selectExpr(*cell, "y", "n AS n_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

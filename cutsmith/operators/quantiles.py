@@ -28,7 +28,8 @@ def least_values_reaching(
     ``values`` has non-null ``keys``, a numeric ``value`` without NaN and a non-negative ``weight``. A goal is a SQL
     condition on ``reached``, the weight of the values up to and including this one, and ``total``, the weight of the
     whole group with its null values; once true it must stay true as ``reached`` grows. The result has the keys,
-    ``goal_no``, ``total``, ``reached`` and ``value``, and no row for a goal that is never met.
+    ``goal_no``, ``total``, the weight ``below`` the ``value`` and that ``reached`` with it, and no row for a goal that
+    is never met.
     """
     met = f"CASE goal_no {' '.join(f'WHEN {goal_no} THEN {goal}' for goal_no, goal in enumerate(goals))} END"
     magnitude = named(side="signum(value)", octave=f"rint({CELLS_PER_OCTAVE} * log2(abs(value)))")
@@ -45,7 +46,7 @@ def least_values_reaching(
         # The last cell always qualifies: sums taken in another order can fall a rounding error short of the goal.
         brackets = _first_cells(_subdivide(values, unsettled, keys, subdivisions), keys, f"{met} OR hi = stop")
         settled = settled.unionByName(brackets.where("lo = hi"))
-    return settled.selectExpr(*keys, "goal_no", "total", "reached", "lo AS value")
+    return settled.selectExpr(*keys, "goal_no", "total", "below", "reached", "lo AS value")
 
 
 def quantiles(

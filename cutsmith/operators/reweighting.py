@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cutsmith.functions.binning import Axes, nearest_equal_bin
+from cutsmith.functions.binning import Axes, Binning, nearest_equal_bin
 from cutsmith.functions.numeric import is_finite, ratio, sum_where
 from cutsmith.functions.sql import named, number, quote, text
 from cutsmith.operators.columns import require_columns, with_columns
@@ -42,6 +42,16 @@ def with_range_cells(rows: DataFrame, n_bins: Mapping[str, int]) -> DataFrame:
     return with_columns(ranged, in_grid=finite, **dict(zip(cell_columns(n_bins), bins))).drop(*limits)
 
 
+def with_mixed_cells(rows: DataFrame, grid: Mapping[str, int | Binning]) -> DataFrame:
+    """``with_cells`` for the variables that have fixed bins, and ``with_range_cells`` for those that have a number."""
+    fixed = {name: axis for name, axis in grid.items() if isinstance(axis, Binning)}
+    ranged = {name: axis for name, axis in grid.items() if name not in fixed}
+    if not fixed or not ranged:
+        return with_cells(rows, fixed) if fixed else with_range_cells(rows, ranged)
+    celled = with_cells(with_range_cells(rows, ranged).withColumnRenamed("in_grid", "in_range"), fixed)
+    return with_columns(celled, in_grid="in_grid AND in_range").drop("in_range")
+
+
 def cell_histogram(rows: DataFrame, grid: Axes, weight: str) -> DataFrame:
     """Rows ``n`` and weight ``sum_w`` of each class in every occupied cell."""
     inside = with_cells(rows, grid).where("in_grid")

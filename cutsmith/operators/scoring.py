@@ -15,10 +15,11 @@ from cutsmith.functions.numeric import is_finite, ratio, root, sum_where
 from cutsmith.functions.sql import named, number, text, texts
 from cutsmith.operators.blocks import pack_rows, unpack
 from cutsmith.operators.columns import with_columns
-from cutsmith.runtime import collect_model
+from cutsmith.runtime import collect_model, materialize
 
 LESS, GREATER = "less", "greater"
-CUTS_PER_BATCH = 4_096
+# Candidates meet a block of rows in batches, and are sent to the executors in waves, of about this many cuts.
+CUTS_PER_BATCH, CUTS_PER_BROADCAST = 4_096, 262_144
 # Keeps the figure of merit finite for cuts that pass no background.
 BACKGROUND_FLOOR = 1e-9
 # Scores are rounded to this many decimals for ranking, so that the order of additions cannot decide a tie.
@@ -54,8 +55,8 @@ def score_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """Score each of (candidate_id, region, tag, cuts) on the weighted rows of its region.
 
     Gives both classes' used and passing row counts, their efficiencies (0 unless the class has positive weight) and
-    ``fom`` = eff_s / sqrt(eff_b). Blocks of rows are joined with bounded batches of candidates, so there may be any
-    number of either, and only per-candidate sums are shuffled.
+    ``fom`` = eff_s / sqrt(eff_b). The candidates are counted and go to the rows in waves of bounded size, so there
+    may be any number of either. Rows stay where they are, and only per-candidate sums are shuffled.
     """
     cuts = candidates.selectExpr("region", "inline_outer(cuts)")
     usage = collect_model(cuts.groupBy("region", "variable", "direction").agg(*named(n="count(*)")), "kinds of cut")
@@ -71,15 +72,20 @@ def score_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         .agg(*named(members="collect_list(struct(candidate_id, limits))"))
         .selectExpr("region", "members.candidate_id AS ids", "flatten(members.limits) AS limits")
     )
-    partials = (
-        pack_rows(rows, regions, variables)
-        .join(batches, "region")
-        .select("is_signal", "matrix", "ids", "limits")
-        .mapInArrow(
-            _block_scores(variables, features),
-            "candidate_id bigint, is_signal boolean, n bigint, w double, n_passed bigint, passed_w double",
-        )
-    )
+    blocks, n_waves = pack_rows(rows, regions, variables), math.ceil(sum(use.n for use in usage) / CUTS_PER_BROADCAST)
+
+    def wave_sums(wave: DataFrame) -> DataFrame:
+        paired = blocks.join(wave.hint("broadcast"), "region").select("is_signal", "matrix", "ids", "limits")
+        sums = {"n": "bigint", "w": "double", "n_passed": "bigint", "passed_w": "double"}
+        schema = f"candidate_id bigint, is_signal boolean, {', '.join(map(' '.join, sums.items()))}"
+        per_block = paired.mapInArrow(_block_scores(variables, features), schema)
+        return per_block.groupBy("candidate_id", "is_signal").agg(*named(**{name: f"sum({name})" for name in sums}))
+
+    # Each wave but the last is finished first, so that only one broadcast is in use at a time.
+    wave_no = f"pmod(batch_no + xxhash64(region) % 65536, {max(n_waves, 1)})"
+    partials = wave_sums(batches.where(f"{wave_no} = 0"))
+    for earlier in range(1, n_waves):
+        partials = partials.union(materialize(wave_sums(batches.where(f"{wave_no} = {earlier}"))))
     scores = {}
     for cls, efficiency, member in (("signal", "eff_s", "is_signal"), ("background", "eff_b", "NOT is_signal")):
         scores[f"n_{cls}_used"] = sum_where(member, "n")

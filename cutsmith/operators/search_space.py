@@ -25,7 +25,8 @@ TAILS = {"q_low": 0.001, "q_high": 0.999}
 class SearchSpace:
     """The allowed thresholds of one variable set in one region.
 
-    Searches see every cut as an upper limit on ``sign * value``, between ``tight`` and ``loose``.
+    Searches see every cut as an upper limit on ``sign * value``, from ``tight`` to ``loose``. ``stated_tight`` is the
+    tight end as it was given, which lies beyond the loose one where the range is empty.
     """
 
     region: str
@@ -34,6 +35,7 @@ class SearchSpace:
     signs: np.ndarray
     tight: np.ndarray
     loose: np.ndarray
+    stated_tight: np.ndarray | None = None
 
     def features(self, columns: Columns) -> np.ndarray:
         """A block's values, signed so that lower is always more signal-like."""
@@ -48,9 +50,10 @@ class SearchSpace:
         return np.array([thresholds[name] for name in self.variables]) * self.signs
 
     def bounds(self) -> dict[str, list[float]]:
-        """The [lowest, highest] allowed threshold of each variable."""
-        tight, loose = self.thresholds(self.tight), self.thresholds(self.loose)
-        return {name: sorted([tight[name], loose[name]]) for name in self.variables}
+        """The [lowest, highest] threshold of each variable, as given."""
+        tight = self.thresholds(self.tight if self.stated_tight is None else self.stated_tight)
+        loose = self.thresholds(self.loose)
+        return {name: [tight[name], loose[name]][:: int(sign)] for name, sign in zip(self.variables, self.signs)}
 
     def within(self, limits: np.ndarray) -> Self:
         """The part of the space that is at least as tight as these limits."""
@@ -122,7 +125,7 @@ def search_spaces(
         lo, hi = np.array([(cut.lo, cut.hi) for cut in own]).T
         tight, loose = np.where(signs > 0, [lo, hi], [-hi, -lo])
         variables = tuple(cut.variable for cut in own)
-        spaces.append(SearchSpace(region, tag, variables, signs, np.minimum(tight, loose), loose))
+        spaces.append(SearchSpace(region, tag, variables, signs, np.minimum(tight, loose), loose, tight))
     return spaces
 
 

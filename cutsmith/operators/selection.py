@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cutsmith.functions.sql import array, each, mentioned, named, text
 from cutsmith.operators.columns import blank_nans, resolving, with_columns
@@ -11,6 +12,8 @@ from cutsmith.runtime import pin
 SIGNAL = "signal"
 BACKGROUND = "background"
 CLASSES = (SIGNAL, BACKGROUND)
+# The file caps that save most are written into the scan's filter, up to this many. A join applies all caps.
+PUSHED_BOUNDS = 128
 
 
 def select_classes(electrons: DataFrame, catalog: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
@@ -32,18 +35,22 @@ def assign_regions(rows: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
 
 
 def load_samples(electrons: DataFrame, catalog: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
-    """``select_classes`` over the first ``max_files`` files of each catalog row; null or <= 0 means all of them."""
-    capped = catalog.where("max_files > 0")
+    """``select_classes`` over the first ``max_files`` files of each catalog row; null or <= 0 means all of them.
+
+    The last wanted file of a sample also becomes a filter on the scan, which then skips the files beyond it.
+    """
     files = electrons.select("sample_name", "file_id").distinct()
     numbered = with_columns(files, file_no="row_number() OVER (PARTITION BY sample_name ORDER BY file_id)")
-    last_files = (
-        numbered.join(capped, "sample_name")
-        .where("file_no = max_files")
-        .selectExpr("sample_name", "cls", "file_id AS last_file")
-    )
+    found = named(last_file="max(file_id) FILTER (WHERE file_no = max_files)", n_skipped="count(*) - max(max_files)")
+    last_files = pin(numbered.join(catalog, "sample_name").groupBy("sample_name", "cls").agg(*found))
+
+    per_sample = named(last_file="max(last_file)", capped="every(last_file IS NOT NULL)", n_skipped="min(n_skipped)")
+    bounds = last_files.groupBy("sample_name").agg(*per_sample).where("capped").orderBy(F.desc("n_skipped"))
+    for bound in bounds.take(PUSHED_BOUNDS):
+        electrons = electrons.where((F.col("sample_name") != bound.sample_name) | (F.col("file_id") <= bound.last_file))
     return (
         select_classes(electrons, catalog, predicates)
-        .join(pin(last_files), ["sample_name", "cls"], "left")
+        .join(last_files.drop("n_skipped"), ["sample_name", "cls"], "left")
         .where("last_file IS NULL OR file_id <= last_file")
         .drop("last_file")
     )

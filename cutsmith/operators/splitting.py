@@ -2,7 +2,8 @@
 
 A group can hold most of the table, so it is never ranked in one task. Rows are ordered by a seeded hash of
 ``row_id``, the hash at the wanted rank is found by counting, and rows are labelled where they lie. The outcome
-depends on the ids alone: not on partitioning, input order or task retries. Rows that share an id stay together.
+depends on the ids alone: not on partitioning, input order or task retries. Rows that share an id are copies; they stay
+together, except for the one id per group at which a split must part them to have its exact size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,19 +20,39 @@ from cutsmith.runtime import materialize, pin
 GROUP = ("region", "cls")
 
 
-def split_rows(rows: DataFrame, train_ratio: float, seed: int | None) -> DataFrame:
-    """Add ``split``: of a group's n rows, ceil((1 - train_ratio) * n) are 'valid' and the others 'train'.
+def split_rows(rows: DataFrame, train_ratio: float, seed: int | None, ids: DataFrame | None = None) -> DataFrame:
+    """Add ``split``: of a group's n rows, exactly ceil((1 - train_ratio) * n) are 'valid' and the others 'train'.
 
-    The valid rows are drawn at random, or are those with the highest ``row_id`` if ``seed`` is None.
+    The valid rows are drawn at random, or are the last ones in ``record_order`` if ``seed`` is None. The boundary of a
+    random split is found on ``ids``, if given: the same rows with their group and ``row_id``, from a cheaper source.
     """
-    position = "row_id" if seed is None else _shuffled(seed)
-    bounded = _with_rank_values(rows, position, {"first_valid": f"{_train_size('total', train_ratio)} + 1"})
-    return with_columns(bounded, split=f"IF({position} >= first_valid, 'valid', 'train')").drop("first_valid")
+    if seed is None:
+        return numbered_split(rows, train_ratio).drop("row_no")
+    position, n_train = _shuffled(seed), _train_size("total", train_ratio)
+    ranks, spare = {"first_valid": f"{n_train} + 1"}, f"max({n_train} - below)"
+    bounds = pin(_rank_values(rows if ids is None else ids, position, ranks, n_spare=spare))
+    bounded = rows.join(bounds, list(GROUP), "left")
+    labelled = with_columns(bounded, split=f"IF({position} >= first_valid, 'valid', 'train')")
+    if not bounds.where("n_spare > 0").isEmpty():
+        # A boundary falls among the copies of one row. Only those are numbered, and the spare ones go to 'train'.
+        copy_no = f"row_number() OVER (PARTITION BY {', '.join(GROUP)} ORDER BY row_id)"
+        tied = labelled.where(f"{position} = first_valid")
+        tied = with_columns(tied, split=f"IF({copy_no} > n_spare, split, 'train')")
+        labelled = labelled.where(f"{position} IS DISTINCT FROM first_valid").union(tied)
+    return labelled.drop("first_valid", "n_spare")
+
+
+def record_order(rows: DataFrame) -> list[str]:
+    """The columns that order rows as they were recorded: sample, file and place where ``row_id`` is only a hash."""
+    for place in (["attempt", "event_id", "electron_idx"], ["row_index"]):
+        if set(order := ["sample_name", "file_id", *place]) <= set(rows.columns):
+            return order
+    return ["row_id"]
 
 
 def numbered_split(rows: DataFrame, train_ratio: float) -> DataFrame:
-    """The unshuffled split, with each row's ``row_no`` in its group by ascending ``row_id``."""
-    numbered = number_rows(rows, GROUP, "row_id")
+    """The unshuffled split, with each row's ``row_no`` in its group in ``record_order``."""
+    numbered = number_rows(rows, GROUP, *record_order(rows))
     is_train = f"row_no <= {_train_size('group_size', train_ratio)}"
     return with_columns(numbered, split=f"IF({is_train}, 'train', 'valid')").drop("group_size")
 
@@ -51,13 +72,13 @@ def capped_sample(rows: DataFrame, caps: Mapping[str, int], fit_ratio: float, se
     return with_columns(drawn, role=f"IF({position} >= first_test, 'test', 'fit')").drop(*ranks)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add ``row_no``, from 1 by the unique column ``order`` within each group, and ``group_size``.
+def number_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Add ``row_no``, from 1 by the columns ``order`` within each group (ties in any order), and ``group_size``.
 
     A range partitioning spreads every group over many tasks, which number their own rows. That numbering is written
     out before anything depends on it, so it cannot change when a task is retried.
     """
-    in_order = rows.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     stamped = materialize(with_columns(in_order, part="spark_partition_id()", serial="monotonically_increasing_id()"))
     group = f"PARTITION BY {', '.join(keys)}"
     shifts = (
@@ -106,8 +127,12 @@ def _cap(caps: Mapping[str, int]) -> str:
 
 
 def _with_rank_values(rows: DataFrame, position: str, ranks: Mapping[str, str], **summaries: str) -> DataFrame:
-    """Add to every row the ``position`` found at each named rank (from 1, an expression in ``total``) of its group."""
+    return rows.join(_rank_values(rows, position, ranks, **summaries), list(GROUP), "left")
+
+
+def _rank_values(rows: DataFrame, position: str, ranks: Mapping[str, str], **summaries: str) -> DataFrame:
+    """Per group, the ``position`` found at each named rank (from 1, an expression in ``total``)."""
     positions = rows.selectExpr(*GROUP, f"{position} AS value", "1L AS weight")
     found = least_values_reaching(positions, GROUP, [f"reached >= {rank}" for rank in ranks.values()])
     values = {name: f"max(value) FILTER (WHERE goal_no = {goal_no})" for goal_no, name in enumerate(ranks)}
-    return rows.join(found.groupBy(*GROUP).agg(*named(**values, **summaries)), list(GROUP), "left")
+    return found.groupBy(*GROUP).agg(*named(**values, **summaries))

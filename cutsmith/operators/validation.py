@@ -11,12 +11,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from cutsmith.functions.binning import Axes
+from cutsmith.functions.binning import Axes, Binning
 from cutsmith.functions.numeric import ratio, root, sum_where
 from cutsmith.functions.sql import each, is_in, named, quote, text
 from cutsmith.operators.columns import with_columns, with_default_weight
 from cutsmith.operators.histograms import density, histograms, on_all_bins
-from cutsmith.operators.reweighting import cell_columns, reweight_by_region, with_cells, with_range_cells
+from cutsmith.operators.reweighting import cell_columns, reweight_by_region, with_cells, with_mixed_cells
 from cutsmith.operators.selection import BACKGROUND, CLASSES, SIGNAL
 from cutsmith.operators.working_points import POINT, WorkingPoints, cut_on, removable_cuts
 from cutsmith.runtime import collect_model
@@ -50,9 +50,12 @@ class HeldOut:
         """The working points that these rows can measure."""
         return points.table.where(is_in("region", self.regions))
 
-    def reweighted(self, n_bins: Mapping[str, int]) -> Self:
-        """Give each region's background the signal's spectrum; the stored weight stays as ``old_weight``."""
-        rows = reweight_by_region(with_range_cells(self.rows, n_bins), n_bins, SIGNAL)
+    def reweighted(self, grid: Mapping[str, int | Binning], target: str = SIGNAL) -> Self:
+        """Give each region's other class the ``target`` class's spectrum; the stored weight stays as ``old_weight``.
+
+        A variable has fixed bins, or a number of equal bins over the region's own range.
+        """
+        rows = reweight_by_region(with_mixed_cells(self.rows, grid), grid, target)
         return replace(self, rows=with_columns(rows, old_weight="weight", weight="new_weight"))
 
 
@@ -75,6 +78,11 @@ def pass_counts(decided: DataFrame, keys: Sequence[str], weight: str = "weight")
 
 
 def roc_points(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
+    """The ``efficiencies`` on held-out rows."""
+    return efficiencies(held_out.rows, points)
+
+
+def efficiencies(rows: DataFrame, points: WorkingPoints) -> DataFrame:
     """Row counts, both efficiencies and the background rejection of each working point."""
     summary = named(
         n_signal=sum_where(_IS_SIGNAL, "n"),
@@ -85,7 +93,7 @@ def roc_points(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
         eff_b=efficiency(_IS_BACKGROUND),
         rejection=f"1 - {efficiency(_IS_BACKGROUND)}",
     )
-    return _verdict_sums(held_out.rows, points, ["cls"]).groupBy(*POINT).agg(*summary)
+    return _verdict_sums(rows, points, ["cls"]).groupBy(*POINT).agg(*summary)
 
 
 def reweighted_roc_points(held_out: HeldOut, points: WorkingPoints, n_bins: Mapping[str, int]) -> DataFrame:
@@ -103,7 +111,7 @@ def efficiency_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> D
     """Each working point's efficiency and binomial error per class, in every bin of every variable."""
     keys = [*POINT, "cls", "variable", "bin"]
     cells = (
-        points.summarise(held_out.rows, lambda rows, verdict: histograms(rows, [*verdict, "cls"], axes))
+        histograms(points.apply(held_out.rows), [*POINT, "passes", "cls"], axes)
         .groupBy(*keys)
         .agg(*named(total_w="sum(sum_w)", passed_w=sum_where("passes", "sum_w")))
     )
@@ -187,17 +195,20 @@ def overlaps(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
 
     Rows collapse to their pattern of verdicts first, so the pairs multiply those few patterns and not the rows.
     """
-    patterns = points.with_verdicts(held_out.rows).groupBy("region", "cls", "verdicts").agg(*named(n="count(*)"))
-    first, second = (points.places().toDF("region", f"source_{side}", f"wp_{side}", f"place_{side}") for side in "ab")
-    pairs = first.join(second, "region").where("place_a < place_b")
-    a, b = "verdicts[place_a]", "verdicts[place_b]"
+    names = "transform(passed_points, p -> struct(p.source AS source, p.wp AS wp))"
+    decided = points.with_passed(held_out.rows)
+    patterns = decided.groupBy("region", "cls", *named(passed=names)).agg(*named(n="count(*)"))
+    first, second = (points.table.selectExpr("region", f"struct(source, wp) AS {side}") for side in "ab")
+    pairs = first.join(second, "region").where("a < b")
+    a, b = "array_contains(passed, a)", "array_contains(passed, b)"
     counts = named(
         n_both=sum_where(f"{a} AND {b}", "n"),
         n_only_a=sum_where(f"{a} AND NOT {b}", "n"),
         n_only_b=sum_where(f"NOT {a} AND {b}", "n"),
         n_neither=sum_where(f"NOT {a} AND NOT {b}", "n"),
     )
-    compared = patterns.join(pairs, "region").groupBy("region", "cls", "source_a", "wp_a", "source_b", "wp_b")
+    pair = named(source_a="a.source", wp_a="a.wp", source_b="b.source", wp_b="b.wp")
+    compared = patterns.join(pairs, "region").groupBy("region", "cls", *pair)
     return with_columns(compared.agg(*counts), nested="n_only_a = 0 OR n_only_b = 0")
 
 
@@ -219,9 +230,9 @@ def overtraining(prepared: DataFrame, points: WorkingPoints) -> DataFrame:
 
 
 def _verdict_sums(rows: DataFrame, points: WorkingPoints, keys: Sequence[str], **more: str) -> DataFrame:
-    """``WorkingPoints.summarise`` for the count ``n`` and the ``weight`` of the rows, by some further keys."""
+    """The count ``n`` and the ``weight`` of the rows by working point, ``passes`` and some further keys."""
     sums = named(n="count(*)", weight="sum(weight)", **more)
-    return points.summarise(rows, lambda decided, verdict: decided.groupBy(*verdict, *keys).agg(*sums))
+    return points.apply(rows).groupBy(*POINT, "passes", *keys).agg(*sums)
 
 
 def _curves(groups: DataFrame, cells: DataFrame, axes: Axes) -> DataFrame:

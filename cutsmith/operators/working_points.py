@@ -1,17 +1,14 @@
 """Working points: named sets of inclusive cut windows, in a table (source, region, wp, target_eff, cuts)."""
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain
-from operator import attrgetter
-from typing import Any, Self
+from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cutsmith.functions.numeric import INFINITY, NAN
-from cutsmith.functions.sql import array, named, number, quote, text, texts
+from cutsmith.functions.numeric import INFINITY, NAN, nan_to_null
+from cutsmith.functions.sql import array, named, quote, text, texts
 from cutsmith.operators.columns import require_columns, with_columns
 from cutsmith.runtime import collect_model, literal_table
 
@@ -20,24 +17,21 @@ CUTS_TYPE = "array<struct<variable: string, lo: double, hi: double>>"
 WORKING_POINTS_SCHEMA = f"source string, region string, wp string, target_eff double, cuts {CUTS_TYPE}"
 # The bound that stands for an open side of a window.
 OPEN_BOUND = 1e30
-# Up to this many working points are compiled into a report's plan; more are joined to the rows as data.
-MOST_COMPILED = 32
 
 
 @dataclass(frozen=True)
 class WorkingPoints:
-    """A table of working points, the distinct variables that they cut on, and the table's rows if they are ``few``."""
+    """A table of working points and the distinct variables that they cut on.
+
+    Windows reach the rows as joined data, so no plan grows with the number of working points.
+    """
 
     table: DataFrame
     variables: tuple[str, ...]
-    few: Sequence[Row] | None = None
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
-        """Wrap a table, looking up its size and its cut variables."""
-        head = table.limit(MOST_COMPILED + 1).collect()
-        if len(head) <= MOST_COMPILED:
-            return cls(table, tuple(sorted({cut.variable for point in head for cut in point.cuts})), head)
+        """Wrap a table, looking up its cut variables."""
         names = collect_model(table.selectExpr("explode(cuts.variable)").distinct(), "cut variables")
         return cls(table, tuple(sorted(name for (name,) in names)))
 
@@ -64,7 +58,6 @@ class WorkingPoints:
         ``passes`` means lo <= value <= hi for every cut and ``passes_strict`` lo < value < hi; a missing value fails.
         ``n_failed`` counts the failed cuts, ``only_failed`` names the variable if that is a single one, and
         ``failures`` holds a 0 or 1 for each of ``variables``. Catalyst drops whichever of these goes unused.
-        The windows reach the rows as joined data, so the plan does not grow with the number of working points.
         """
         joined, slots = self._with_windows(rows)
         fails = [f"int({value} < {lo} OR {value} > {hi})" for value, lo, hi in slots]
@@ -87,38 +80,21 @@ class WorkingPoints:
         """The position in ``variables`` of the variable that a SQL expression names."""
         return f"int(array_position({texts(self.variables)}, {variable})) - 1"
 
-    @cached_property
-    def listed(self) -> list[Row]:
-        """The working points in name order."""
-        rows = collect_model(self.table, "working points") if self.few is None else self.few
-        return sorted(rows, key=attrgetter(*POINT))
-
-    def places(self) -> DataFrame:
-        """Each working point's ``place`` in ``listed``."""
-        rows = ((point.region, point.source, point.wp, place) for place, point in enumerate(self.listed))
-        return literal_table(self.table.sparkSession, rows, "region string, source string, wp string, place int")
+    def with_passed(self, rows: DataFrame) -> DataFrame:
+        """Add ``passed_points``: (source, wp, target_eff) of the working points that a row passes, in that order.
 
-    def with_verdicts(self, rows: DataFrame) -> DataFrame:
-        """Add ``verdicts``: whether the row passes each ``listed`` working point. Rows are not multiplied."""
-        valued, value_of = self._with_values(rows)
-        verdicts = []
-        for point in self.listed:
-            tests = [f"region <=> {text(point.region)}"]
-            for variable, lo, hi in point.cuts:
-                tests.append(f"{value_of[variable]} <= {INFINITY if hi is None else number(hi)}")
-                tests += [] if lo is None else [f"{value_of[variable]} >= {number(lo)}"]
-            verdicts.append(" AND ".join(tests))
-        return with_columns(valued, verdicts=f"CAST({array(verdicts)} AS array<boolean>)").drop(*value_of.values())
-
-    def summarise(self, rows: DataFrame, add_up: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
-        """Partial sums with region, source, wp and ``passes``; ``add_up(rows, keys)`` must group by at least ``keys``.
-
-        With few working points the rows collapse to their pattern of verdicts first, and only those sums fan out.
+        Unlike ``apply`` this does not multiply the rows. Those of a region without working points are left out.
         """
-        if self.few is None:
-            return add_up(self.apply(rows), [*POINT, "passes"])
-        patterns = add_up(self.with_verdicts(rows), ["region", "verdicts"])
-        return with_columns(patterns.join(self.places(), "region"), passes="verdicts[place]")
+        valued, value_of = self._with_values(rows)
+        window = f"struct({self.slot('c.variable')} AS slot, nvl(c.lo, -{INFINITY}) AS lo, nvl(c.hi, {INFINITY}) AS hi)"
+        point = f"struct(struct(source, wp, target_eff) AS point, transform(cuts, c -> {window}) AS windows)"
+        offered = self.table.groupBy("region").agg(*named(offered=f"sort_array(collect_list({point}))"))
+        # A generator of one row makes Catalyst build the values once, and not again for every cut that looks at them.
+        values = with_columns(valued, cut_values=f"explode(array(CAST({array(value_of.values())} AS array<double>)))")
+        inside = "cut_values[w.slot] >= w.lo AND cut_values[w.slot] <= w.hi"
+        passed = f"filter(offered, p -> forall(p.windows, w -> {inside}))"
+        decided = with_columns(values.join(offered, "region"), passed_points=f"explode(array({passed}.point))")
+        return decided.select(*map(quote, rows.columns), "passed_points")
 
     def _with_values(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """The rows with a copy of each cut variable that is NaN where missing, and the names of those copies.
@@ -152,28 +128,15 @@ def cut_on(variable: str) -> str:
 
 def selected_rows(rows: DataFrame, points: WorkingPoints) -> DataFrame:
     """The rows that pass any working point, with ``n_passed``, their names in ``passed`` and the ``tightest``."""
-    listed = points.listed
-    # A generator of one row stops Catalyst from copying every cut, and all that it derives from, into the filter.
-    decided = with_columns(points.with_verdicts(rows), verdicts="explode(array(verdicts))")
-
-    def passed_names(order: Callable[[Row], Any]) -> str:
-        places = sorted(range(len(listed)), key=lambda place: order(listed[place]))
-        return ", ".join(f"IF(verdicts[{place}], {text(listed[place].wp)}, NULL)" for place in places) or "string(NULL)"
-
+    target = nan_to_null("p.target_eff")
     return with_columns(
-        decided.where("array_contains(verdicts, true)"),
-        n_passed="size(array_remove(verdicts, false))",
-        passed=f"concat_ws(',', {passed_names(attrgetter('wp'))})",
-        tightest=f"coalesce({passed_names(_tightness)})",
-    ).drop("verdicts")
+        points.with_passed(rows).where("size(passed_points) > 0"),
+        n_passed="size(passed_points)",
+        passed="array_join(sort_array(passed_points.wp), ',')",
+        tightest=f"array_min(transform(passed_points, p -> struct({target} IS NULL, {target}, p.wp AS wp))).wp",
+    ).drop("passed_points")
 
 
 def removable_cuts(table: DataFrame) -> DataFrame:
     """The distinct variables, as ``removed``, that the working points of each source and region cut on."""
     return table.selectExpr("region", "source", "explode(cuts.variable) AS removed").distinct()
-
-
-def _tightness(point: Row) -> tuple:
-    """Orders working points by rising target, those without one last, and then by name."""
-    untargeted = point.target_eff is None or math.isnan(point.target_eff)
-    return untargeted, 0.0 if untargeted else point.target_eff, point.wp

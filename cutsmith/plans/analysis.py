@@ -13,17 +13,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutsmith.functions.binning import Binning
 from cutsmith.functions.sql import is_in
-from cutsmith.operators.columns import with_columns
+from cutsmith.operators.columns import require_columns, with_columns
 from cutsmith.operators.selection import SIGNAL
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints
 from cutsmith.plans import calibration, preparation, training, validation
 from cutsmith.plans.identification import default_points
+from cutsmith.plans.training_report import write_training_report
 from cutsmith.runtime import collect_model, literal_table
 from cutsmith.settings import Settings, decode_config, standard_settings
 from cutsmith.sources import files, wp_files
 from cutsmith.sources.correction_files import read_correction_set
+from cutsmith.sources.flat_table import read_electrons
 from cutsmith.sources.splits import read_splits
 from cutsmith.sources.tables import CATALOG_SCHEMA, CUT_VARIABLES_SCHEMA, read_sample_folders
 
@@ -61,11 +64,11 @@ class StageRun:
         return f"{_stage_root(self.output, stage)}/{files.read_text(self.spark, marker).strip()}"
 
     def electrons(self) -> DataFrame:
-        """The table ``electrons``, or else the catalogued samples' folders in ``sample_folders``."""
+        """``electrons``, a table or a production's folder, or else the catalogued samples in ``sample_folders``."""
         if "sample_folders" not in self.inputs:
-            return self.spark.read.parquet(self._input("electrons"))
-        names = collect_model(self.catalog().select("sample_name").distinct(), "samples")
-        return read_sample_folders(self.spark, self.inputs["sample_folders"], sorted(name for (name,) in names))
+            return read_electrons(self.spark, self._input("electrons"))
+        names = self.catalog().select("sample_name").distinct().orderBy("sample_name").toLocalIterator()
+        return read_sample_folders(self.spark, self.inputs["sample_folders"], (name for (name,) in names))
 
     def catalog(self) -> DataFrame:
         """``sample_catalog``: a Parquet path, or weights by class and sample.
@@ -95,6 +98,18 @@ class StageRun:
         ]
         return literal_table(self.spark, rows, CUT_VARIABLES_SCHEMA)
 
+    def cut_binnings(self) -> dict[tuple[str, str], Binning]:
+        """By tag and variable, the ``binning`` in ``cut_variables``, or else the one it has among the ``inspected``."""
+        sets, binnings = self._input("cut_variables"), {}
+        for tag, variable in collect_model(self.cut_variables().select("tag", "variable"), "cut variables"):
+            if not isinstance(sets, str) and "binning" in sets[tag][variable]:
+                binnings[tag, variable] = Binning.from_config(sets[tag][variable]["binning"])
+            elif variable in self.settings.inspected:
+                binnings[tag, variable] = self.settings.inspected[variable]
+            else:
+                log.warning("cut variable %s of %s has no binning, so its shape is not reported", variable, tag)
+        return binnings
+
     def prepared(self) -> DataFrame:
         """The regions in use of the table ``prepared``, or else of what the stage 'prepare' wrote."""
         if "prepared" in self.inputs:
@@ -110,7 +125,7 @@ class StageRun:
             for source, template in self.settings.wp_sources.items()
             for region in regions
         }
-        from_files = wp_files.read_files(self.spark, paths).drop("thresholds")
+        from_files = wp_files.read_files(self.spark, paths).drop("thresholds", "metadata")
         return WorkingPoints.of(from_files.unionByName(default_points(self.spark, self.settings).table))
 
     def path(self, template: str, **values: str) -> str:
@@ -130,7 +145,7 @@ Stage = Callable[[StageRun], DataFrame | None]
 def calibrate(run: StageRun) -> DataFrame:
     """Fit and publish the corrections."""
     signal = preparation.classified(run.electrons(), run.catalog(), run.settings, [SIGNAL])
-    return calibration.derive_corrections(signal, run.settings.corrections, run.folder)
+    return calibration.derive_corrections(signal, run.settings.corrections, run.folder, run.settings.correction_models)
 
 
 def prepare(run: StageRun) -> DataFrame:
@@ -149,18 +164,21 @@ def inspect(run: StageRun) -> DataFrame:
 
 def train(run: StageRun) -> DataFrame:
     """Train the working points with the least background."""
-    return training.train_working_points(run.prepared(), run.cut_variables(), run.settings, run.folder)
+    return _train_with(training.train_working_points, run)
 
 
 def train_genetic(run: StageRun) -> DataFrame:
     """Train working points by a tuned genetic search."""
-    return training.train_genetic_working_points(run.prepared(), run.cut_variables(), run.settings, run.folder)
+    return _train_with(training.train_genetic_working_points, run)
 
 
 def validate(run: StageRun) -> DataFrame:
     """Validate the files of ``wp_sources`` and the default working points, in the regions that have data."""
-    held_out = HeldOut.of(run.prepared(), run.settings.regions)
-    return validation.write_reports(held_out, run.working_points(held_out.regions), run.settings, run.folder)
+    prepared = run.prepared()
+    require_columns(prepared, run.settings.validation_reweighting, "validation_reweighting")
+    held_out = HeldOut.of(prepared, run.settings.regions)
+    reports = validation.write_reports(held_out, run.working_points(held_out.regions), run.settings, run.folder)
+    return reports["roc_points"]
 
 
 BUILT_IN_STAGES: Mapping[str, Stage] = {
@@ -201,6 +219,14 @@ def run_stages(spark: SparkSession, config: Mapping[str, Any]) -> dict[str, Data
     return results
 
 
+def _train_with(trainer: Callable[..., DataFrame], run: StageRun) -> DataFrame:
+    prepared, cut_variables = run.prepared(), run.cut_variables()
+    trained = trainer(prepared, cut_variables, run.settings, run.folder)
+    if run.settings.training_report:
+        write_training_report(prepared, trained, cut_variables, run.cut_binnings(), run.folder)
+    return trained
+
+
 def _find_stage(name: str, function: str | None) -> Stage:
     if function:
         return pkgutil.resolve_name(function)

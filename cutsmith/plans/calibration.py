@@ -1,25 +1,27 @@
 """Fit a chain of corrections on signal electrons, publish it, and check what it leaves behind."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cutsmith.functions.binning import Binning
 from cutsmith.functions.numeric import is_finite
-from cutsmith.functions.sql import choose, named, number, quote, text
+from cutsmith.functions.sql import choose, mentioned, named, number, quote, text
 from cutsmith.operators.columns import dependency_waves, resolving, with_columns
 from cutsmith.operators.corrections import Corrections, StepFunction
-from cutsmith.operators.fitting import linear_fit
+from cutsmith.operators.fitting import Model, fit_model, linear_fit
 from cutsmith.operators.profiles import Profiles, profile_points
-from cutsmith.runtime import collect_model, literal_table
+from cutsmith.runtime import cached, collect_model, literal_table, pin
 from cutsmith.sources import files
 from cutsmith.sources.correction_files import write_correction_set
 
 log = logging.getLogger(__name__)
 
 CORRECTION_SET = "corrections.json"
+_SLICE = ("variable", "slice_no")
 
 
 class SliceFit(NamedTuple):
@@ -32,40 +34,85 @@ class SliceFit(NamedTuple):
     n_points: int
     slope: float
     intercept: float
+    slope_err: float | None = None
+    intercept_err: float | None = None
+    n_rows: int | None = None
+
+
+class Parameter(NamedTuple):
+    """One parameter, with its standard error, of the ``fit`` 'line' or 'model' of a correction in one slice."""
+
+    correction: str
+    slice_no: int
+    fit: str
+    parameter: str
+    eta_min: float
+    eta_max: float
+    n_points: int
+    value: float | None
+    err: float | None
 
 
 FITS_SCHEMA = """
-    correction string, slice_no int, eta_min double, eta_max double, n_points bigint, slope double, intercept double"""
+    correction string, slice_no int, eta_min double, eta_max double, n_points bigint, slope double, intercept double,
+    slope_err double, intercept_err double, n_rows bigint"""
+_PARAMETERS_SCHEMA = """
+    correction string, slice_no int, fit string, parameter string, eta_min double, eta_max double, n_points bigint,
+    value double, err double"""
 
 
-def derive_corrections(signal: DataFrame, definitions: Profiles, folder: str) -> DataFrame:
-    """Fit the corrections, write ``corrections.json`` and one CSV per correction, and return the fits."""
-    fits = fit_corrections(signal, definitions)
-    publish_corrections(signal.sparkSession, fits, definitions, folder)
-    return literal_table(signal.sparkSession, fits, FITS_SCHEMA)
+def derive_corrections(
+    signal: DataFrame, definitions: Profiles, folder: str, models: Mapping[str, str] = MappingProxyType({})
+) -> DataFrame:
+    """Fit the corrections, write ``corrections.json`` and one CSV per correction, and return the fitted lines.
+
+    ``models`` gives some corrections a formula to fit to the same points; the line's slope stays the correction.
+    ``fits/parameters.csv`` has all parameters with errors, and ``fits/failures.csv`` the skipped and unconverged fits.
+    """
+    spark, fits, parameters, unconverged = signal.sparkSession, [], [], set()
+    for formula in models.values():
+        Model.from_formula(formula).check(signal)
+    for points, lines in _fit_waves(signal, definitions, reuse_points=bool(models)):
+        fits += lines
+        for line, row, names in _model_fits(points, lines, models):
+            parameters += [_parameter(line, "model", name.upper(), row[name], row[f"{name}_err"]) for name in names]
+            unconverged |= set() if row.converged else {(line.correction, line.slice_no, "model")}
+    for line in fits:
+        parameters.append(_parameter(line, "line", "A1", line.slope, line.slope_err))
+        parameters.append(_parameter(line, "line", "A2", line.intercept, line.intercept_err))
+
+    slices = [(name, no) for name, profile in definitions.items() for no in range(profile.eta_slices.n_bins)]
+    wanted = {(name, no, fit) for name, no in slices for fit in ("line", "model") if fit == "line" or name in models}
+    failures = [(*fit, "too few points") for fit in wanted - {parameter[:3] for parameter in parameters}]
+    failures += [(*fit, "not converged") for fit in unconverged]
+    files.write_csv(spark, f"{folder}/fits/parameters.csv", [Parameter._fields, *sorted(parameters)])
+    files.write_csv(spark, f"{folder}/fits/failures.csv", [(*Parameter._fields[:3], "reason"), *sorted(failures)])
+    publish_corrections(spark, fits, definitions, folder)
+    return literal_table(spark, fits, FITS_SCHEMA)
+
+
+def read_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """The parameters and errors that ``derive_corrections`` published in a folder."""
+    return spark.read.csv(f"{folder}/fits/parameters.csv", _PARAMETERS_SCHEMA, header=True, escape='"')
 
 
 def fit_corrections(signal: DataFrame, definitions: Profiles) -> list[SliceFit]:
-    """Fit the corrections in order; inside a later one, an earlier name means the slope of the row's slice.
+    """Fit the corrections in order; inside a later one, an earlier name means the slope of the row's slice."""
+    return [line for _, lines in _fit_waves(signal, definitions) for line in lines]
 
-    Corrections that do not depend on each other share their scans.
-    """
-    order = dependency_waves({name: f"{profile.x} {profile.y}" for name, profile in definitions.items()})
-    waves = [{name: definitions[name] for name in names} for names in order]
-    _check_columns(signal, waves)
-    fits = []
-    for wave in waves:
-        fits += slice_fits(linear_fit(profile_points(signal, wave), ["variable", "slice_no"]), wave)
-        signal = with_fitted_slopes(signal, wave, fits)
-    return fits
+
+def fit_lines(points: DataFrame) -> DataFrame:
+    """The straight line through the profile points of each (variable, slice_no)."""
+    return linear_fit(points, _SLICE, n_rows="sum(n_rows)")
 
 
 def slice_fits(lines: DataFrame, definitions: Profiles) -> list[SliceFit]:
-    """Fetch the lines that ``linear_fit`` gives per (variable, slice_no)."""
+    """Fetch the result of ``fit_lines``."""
     fits = []
     for line in collect_model(lines, "fitted slices"):
         edges = definitions[line.variable].eta_slices.edges[line.slice_no : line.slice_no + 2]
-        fits.append(SliceFit(line.variable, line.slice_no, *edges, line.n, line.slope, line.intercept))
+        numbers = (line.slope, line.intercept, line.slope_err, line.intercept_err)
+        fits.append(SliceFit(line.variable, line.slice_no, *edges, line.n, *numbers, line.n_rows))
     return sorted(fits)
 
 
@@ -125,6 +172,40 @@ def pileup_closure(rows: DataFrame, raw_of: Mapping[str, str], rho_range: Binnin
     )
 
 
+def _fit_waves(
+    signal: DataFrame, definitions: Profiles, reuse_points: bool = False
+) -> Iterator[tuple[DataFrame, list[SliceFit]]]:
+    """The profile points and lines of each group of corrections that do not depend on each other.
+
+    The source is read once: all passes share a cache of the few columns that the definitions use.
+    """
+    expressions = {name: f"{profile.x} {profile.y}" for name, profile in definitions.items()}
+    waves = [{name: definitions[name] for name in names} for names in dependency_waves(expressions)]
+    _check_columns(signal, waves)
+    in_use = mentioned(" ".join(["eta", *expressions.values()]), signal.columns)
+    with cached(signal.select(*map(quote, in_use))) as rows:
+        for wave in waves:
+            points = pin(profile_points(rows, wave)) if reuse_points else profile_points(rows, wave)
+            lines = slice_fits(fit_lines(points), wave)
+            yield points, lines
+            rows = with_fitted_slopes(rows, wave, lines)
+
+
+def _model_fits(
+    points: DataFrame, lines: Sequence[SliceFit], models: Mapping[str, str]
+) -> Iterator[tuple[SliceFit, Row, Sequence[str]]]:
+    """Each slice's line, its row of ``fit_model`` and that model's parameters. Equal formulas are fitted together."""
+    line_of = {line[:2]: line for line in lines if line.correction in models}
+    for formula in sorted({models[name] for name, _ in line_of}):
+        own = points.where(points["variable"].isin([name for name in models if models[name] == formula]))
+        for row in collect_model(fit_model(own, _SLICE, formula, min_distinct=2), "fitted slices"):
+            yield line_of[row[:2]], row, Model.from_formula(formula).parameters
+
+
+def _parameter(line: SliceFit, fit: str, name: str, value: float | None, err: float | None) -> Parameter:
+    return Parameter(line.correction, line.slice_no, fit, name, line.eta_min, line.eta_max, line.n_points, value, err)
+
+
 def _check_columns(signal: DataFrame, waves: Sequence[Profiles]) -> None:
     """Resolve the whole chain against the schema, so that a mistake in its last link costs no scan."""
     for wave in waves:

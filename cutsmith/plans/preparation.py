@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from cutsmith.functions.binning import Axes
 from cutsmith.functions.numeric import ratio, sum_where
-from cutsmith.functions.sql import mentioned, named, text
+from cutsmith.functions.sql import mentioned, named, quote, text
 from cutsmith.operators.columns import define_variables, require_columns, with_columns
 from cutsmith.operators.corrections import Corrections, apply_corrections
 from cutsmith.operators.histograms import combinations, densities, histograms, on_all_bins
 from cutsmith.operators.reweighting import cell_columns, class_spectra, with_cells, with_factor
 from cutsmith.operators.selection import BACKGROUND, CLASSES, SIGNAL, assign_regions, load_samples, select_classes
 from cutsmith.operators.splitting import split_rows, split_summary
-from cutsmith.runtime import collect_model
+from cutsmith.runtime import cached, collect_model
 from cutsmith.settings import Settings
 from cutsmith.sources import files
 from cutsmith.sources.splits import write_splits
@@ -59,8 +59,8 @@ def prepare_datasets(
 ) -> DataFrame:
     """Correct, derive, select, split and reweight; write ``splits`` and their sizes, and return the written rows.
 
-    Scans of a few columns find the split boundaries and the ratio map. The full rows are then read once and written
-    without a shuffle.
+    One scan of a few columns serves the split boundaries and the ratio map. The full rows are then read once and
+    written without a shuffle.
     """
     deciding = " ".join([*settings.classes.values(), *settings.region_predicates.values(), *settings.reweight_grid])
     derive_first = bool(mentioned(deciding, [*corrections, *settings.variables]))
@@ -70,8 +70,11 @@ def prepare_datasets(
     if settings.reweight_to != "none":
         require_columns(selected, settings.reweight_grid, "reweight_grid")
 
-    split = split_rows(in_regions, settings.train_ratio, settings.split_seed if settings.shuffle else None)
-    prepared = with_weights(split, selected, settings).drop(*cell_columns(settings.reweight_grid))
+    narrow = dict.fromkeys(["row_id", "cls", "sample_weight", *mentioned(deciding, selected.columns)])
+    with cached(selected.select(*map(quote, narrow))) as few:
+        seed, ids = settings.split_seed if settings.shuffle else None, assign_regions(few, settings.region_predicates)
+        split = split_rows(in_regions, settings.train_ratio, seed, ids)
+        prepared = with_weights(split, few, settings).drop(*cell_columns(settings.reweight_grid))
     if not derive_first:
         # Adding the columns last keeps the joins narrow enough for whole-stage code generation.
         prepared = with_id_variables(prepared, corrections, settings)

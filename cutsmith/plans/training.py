@@ -1,15 +1,17 @@
 """Train working points for every region and variable set at once, so that all searches share each scan."""
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, astuple
+from itertools import product
 from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.sql import is_in
-from cutsmith.operators.blocks import TrainingBlocks
+from cutsmith.operators.blocks import Search, TrainingBlocks
 from cutsmith.operators.columns import raise_negatives, with_default_weight
 from cutsmith.operators.genetic import GeneticSettings, evolve, propose_settings
 from cutsmith.operators.optimizer import Selection, least_background
@@ -21,6 +23,8 @@ from cutsmith.runtime import literal_table
 from cutsmith.settings import Settings
 from cutsmith.sources import files, wp_files
 
+log = logging.getLogger(__name__)
+
 _GENETIC_COLUMNS = "pop_size int, n_gen int, cxpb double, mutpb double"
 
 # Finds, for one target, each space's limits and whatever else its file should record about the search.
@@ -56,13 +60,15 @@ def train_genetic_working_points(
 ) -> DataFrame:
     """``train_working_points`` for ``settings.genetic_targets``, by a genetic search that is tuned for each target.
 
-    A search repeats exactly for the same settings, ranges and seed, so the best trial's pick is what running those
-    settings once more gives. The search favours its figure of merit, so a target need not be met.
+    After the trials, one more search with the best trial's settings gives the working point. With the objective
+    "merit" it favours its figure of merit, so a target need not be met; with "target" it is met wherever it can be.
     """
 
     def find(blocks: TrainingBlocks, spaces: Sequence[SearchSpace], target: float) -> list:
-        winners = [own[_best_trial(own)] for own in _run_trials(blocks, spaces, target, settings).values()]
-        return [(winner.pick, {"search_settings": asdict(winner.settings)}) for winner in winners]
+        trials = _run_trials(blocks, spaces, target, settings)
+        chosen = {space: own[_best_trial(own)].settings for space, own in trials.items()}
+        final = blocks.run({space: _evolve(space, tuned, settings, target) for space, tuned in chosen.items()})
+        return [(final[space].pick(target), {"search_settings": asdict(tuned)}) for space, tuned in chosen.items()]
 
     train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
     trained = _train_nested(train, prepared, spaces, settings.genetic_targets, settings.search_seed, find, folder)
@@ -101,7 +107,7 @@ def genetic_search(
     """
     train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
     with _blocks(train, spaces) as blocks:
-        populations = blocks.run({space: evolve(space, settings.genetic, settings.search_seed) for space in spaces})
+        populations = blocks.run({space: _evolve(space, settings.genetic, settings, target) for space in spaces})
     rows, history = [], [("region", "tag", "generation", "max_fom", "mean_fom")]
     for space, last in populations.items():
         history += [(space.region, space.tag, generation, *merit) for generation, merit in enumerate(last.history)]
@@ -157,12 +163,15 @@ def _optimizer_rows(train: DataFrame, spaces: Sequence[SearchSpace], settings: S
     return raise_negatives(train, ["weight", *(_variables(spaces) if settings.non_negative else ())])
 
 
+def _evolve(space: SearchSpace, genetic: GeneticSettings, settings: Settings, target: float) -> Search:
+    return evolve(space, genetic, settings.search_seed, target if settings.genetic_objective == "target" else None)
+
+
 def _run_trials(
     blocks: TrainingBlocks, spaces: Sequence[SearchSpace], target: float, settings: Settings
 ) -> dict[SearchSpace, list[Trial]]:
-    seed = settings.search_seed
-    proposals = propose_settings(settings.n_trials, np.random.default_rng([seed, round(1e6 * target)]))
-    evolved = blocks.run({(space, tried): evolve(space, tried, seed) for space in spaces for tried in proposals})
+    proposals = propose_settings(settings.n_trials, np.random.default_rng([settings.search_seed, round(1e6 * target)]))
+    evolved = blocks.run({trial: _evolve(*trial, settings, target) for trial in product(spaces, proposals)})
     return {space: [Trial(tried, evolved[space, tried].pick(target)) for tried in proposals] for space in spaces}
 
 
@@ -222,6 +231,8 @@ class _Ladder:
 
     def store(self, name: str, target: float, best: Selection, held_out: np.ndarray, **details: Any) -> None:
         """Add a working point to the file; its windows stay open on the side that is not cut."""
+        if best.eff_s < target:
+            log.warning("%s in %s misses its target: it keeps %.1f%% of the signal", name, self._path, 100 * best.eff_s)
         cuts = self.space.thresholds(best.limits)
         windows = {
             variable: [-OPEN_BOUND, threshold] if sign > 0 else [threshold, OPEN_BOUND]

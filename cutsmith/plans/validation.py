@@ -1,53 +1,78 @@
 """Publish the validation reports of a set of working points."""
 
+from dataclasses import replace
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
+from cutsmith.functions.numeric import is_finite
+from cutsmith.functions.sql import named, quote
 from cutsmith.operators import validation
+from cutsmith.operators.columns import require_columns
 from cutsmith.operators.thresholds import threshold_table
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints
-from cutsmith.runtime import collect_model, run_together
+from cutsmith.runtime import cached, collect_model, run_together
 from cutsmith.settings import Settings
 from cutsmith.sources import files
 from cutsmith.sources.tables import write_table
 
+Reports = dict[str, DataFrame]
 
-def validate_working_points(prepared: DataFrame, points: WorkingPoints, settings: Settings, folder: str) -> DataFrame:
-    """Check the cuts against the columns of a prepared data set, then ``write_reports`` on its held-out rows."""
-    points.check(prepared)
+
+def validate_working_points(prepared: DataFrame, points: WorkingPoints, settings: Settings, folder: str) -> Reports:
+    """Check cuts and settings against the columns of a prepared data set, then ``write_reports`` on its valid rows."""
+    _needed_variables(prepared, points, settings)
     with_points = [region for (region,) in collect_model(points.table.select("region").distinct(), "regions")]
     return write_reports(HeldOut.of(prepared, with_points), points, settings, folder)
 
 
-def write_reports(held_out: HeldOut, points: WorkingPoints, settings: Settings, folder: str) -> DataFrame:
-    """Write every report by region, list the regions without data in ``skipped_regions.csv``, and return the ROC."""
-    if settings.validation_reweighting:
-        held_out = held_out.reweighted(settings.validation_reweighting)
-    reports = {
-        "roc_points": validation.roc_points(held_out, points),
-        "efficiency_curve": validation.efficiency_curves(held_out, points, settings.monitored),
-        "nminus1_efficiency": validation.nminus1_curves(held_out, points, settings.monitored),
-        "nminus1_distribution": validation.nminus1_distributions(held_out, points, settings.studied),
-        "cut_distribution": validation.cut_distributions(held_out, points, settings.studied),
-    }
-    spark = held_out.rows.sparkSession
-    writes = {name: partial(write_table, report, f"{folder}/{name}", ["region"]) for name, report in reports.items()}
-    writes["thresholds"] = partial(write_threshold_tables, points.table, f"{folder}/thresholds")
-    written = run_together(spark, writes)
+def write_reports(held_out: HeldOut, points: WorkingPoints, settings: Settings, folder: str) -> Reports:
+    """Write every report by region, list the regions without data in ``skipped_regions.csv``, and return the reports.
+
+    The few columns that they need are read once and shared.
+    """
+    grid, spark = settings.validation_reweighting, held_out.rows.sparkSession
+    columns = dict.fromkeys(["region", "cls", "weight", *_needed_variables(held_out.rows, points, settings)])
+    with cached(held_out.rows.select(*map(quote, columns))) as rows:
+        held_out = replace(held_out, rows=rows)
+        if grid:
+            held_out = held_out.reweighted(grid, settings.validation_reweight_to)
+        reports = {
+            "roc_points": validation.roc_points(held_out, points),
+            "efficiency_curve": validation.efficiency_curves(held_out, points, settings.monitored),
+            "nminus1_efficiency": validation.nminus1_curves(held_out, points, settings.monitored),
+            "nminus1_distribution": validation.nminus1_distributions(held_out, points, settings.studied),
+            "cut_distribution": validation.cut_distributions(held_out, points, settings.studied),
+        }
+        writes = {name: partial(write_table, table, f"{folder}/{name}", ["region"]) for name, table in reports.items()}
+        writes["thresholds"] = partial(write_threshold_tables, points.table, f"{folder}/thresholds")
+        written = run_together(spark, writes)
     files.write_csv(spark, f"{folder}/skipped_regions.csv", [[name] for name in ("region", *held_out.skipped)])
-    return written["roc_points"]
+    return written
 
 
 def write_threshold_tables(working_points: DataFrame, folder: str) -> DataFrame:
     """Write each region's upper bounds to four decimals as ``<region>.csv``, and return the unrounded cells."""
+
+    def joined(first: str, cells: str) -> str:
+        return f"concat_ws(',', {first}, sort_array(collect_list(struct(column_no, {cells} AS cell))).cell)"
+
     table = threshold_table(working_points)
-    in_order = table.repartition("region").sortWithinPartitions("region", "variable", "column_no")
-    for region, cells in groupby(in_order.toLocalIterator(), key=lambda cell: cell.region):
-        lines = {variable: list(line) for variable, line in groupby(cells, key=lambda cell: cell.variable)}
-        header = ["variable", *(f"{cell.source}/{cell.wp}" for cell in next(iter(lines.values())))]
-        body = [[name, *("" if cell.hi is None else f"{cell.hi:.4f}" for cell in line)] for name, line in lines.items()]
-        files.write_csv(table.sparkSession, f"{folder}/{files.file_name(region)}.csv", [header, *body])
+    bound = f"nvl(IF({is_finite('hi')}, format_number(hi, '0.0000'), string(hi)), '')"
+    header, line = joined("'variable'", _csv_field("concat(source, '/', wp)")), joined(_csv_field("variable"), bound)
+    lines = table.groupBy("region", "variable").agg(*named(header=header, line=line))
+    body = "concat_ws('\\n', max(header), sort_array(collect_list(struct(variable, line))).line)"
+    files.write_documents(lines.groupBy("region").agg(*named(body=body)), ["region"], folder, ".csv")
     return table
+
+
+def _csv_field(value: str) -> str:
+    return f"""IF({value} RLIKE '[",\\r\\n]', concat('"', replace({value}, '"', '""'), '"'), {value})"""
+
+
+def _needed_variables(rows: DataFrame, points: WorkingPoints, settings: Settings) -> list[str]:
+    points.check(rows)
+    require_columns(rows, settings.validation_reweighting, "validation_reweighting")
+    require_columns(rows, [*settings.monitored, *settings.studied], "histogram variables")
+    return [*points.variables, *settings.validation_reweighting, *settings.monitored, *settings.studied]

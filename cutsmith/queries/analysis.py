@@ -1,17 +1,21 @@
 """Whole analyses, each run from a configuration file."""
 
 import json
+from collections import defaultdict
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.numeric import is_finite
-from cutsmith.functions.sql import named
-from cutsmith.operators.validation import overtraining
-from cutsmith.operators.working_points import POINT
-from cutsmith.plans import analysis
-from cutsmith.runtime import scratch_folder
-from cutsmith.settings import preset
+from cutsmith.functions.sql import named, number
+from cutsmith.operators.columns import with_columns
+from cutsmith.operators.validation import efficiencies, overtraining
+from cutsmith.operators.working_points import OPEN_BOUND, POINT
+from cutsmith.plans import analysis, calibration, production, training_report
+from cutsmith.queries.calibration import FITTED_LINE
+from cutsmith.runtime import collect_model, scratch_folder
+from cutsmith.settings import preset, standard_settings
 from cutsmith.sources import files
 from cutsmith.sources.tables import Tables, write_table
 
@@ -46,12 +50,65 @@ def run_custom_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.join(pulls, list(POINT), "left")
 
 
+def fit_correction_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate with the models of ``presets/correction_models.toml``: every parameter of every fit, with its error."""
+    folder = scratch_folder(spark, "analysis")
+    _run(Tables(spark, data_dir), folder, **preset("correction_models"))
+    parameters = calibration.read_parameters(spark, _finished(spark, folder).folder_of("calibrate"))
+    return with_columns(parameters, n_points="int(n_points)")
+
+
+def recalibrate_after_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge four batches of deliveries, the last one a replay, and calibrate on the stored table after each."""
+    tables, folder, calibrations = Tables(spark, data_dir), scratch_folder(spark, "reruns"), []
+    for batch_no, batch in enumerate(("attempt < 2", "attempt > 2", "attempt = 2", "attempt < 2"), start=1):
+        production.merge_deliveries(tables.collisions.where(batch), f"{folder}/flat", standard_settings().ntuple)
+        fits = _run(tables, f"{folder}/analysis", electrons=f"{folder}/flat", stages={"calibrate": {}})["calibrate"]
+        calibrations.append(fits.selectExpr(f"{batch_no} AS batch_no", *FITTED_LINE[:5], "n_rows", *FITTED_LINE[5:]))
+    return reduce(DataFrame.union, calibrations)
+
+
+def trained_cut_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training stage's report: the held-out shapes of every trained variable beside its learned thresholds."""
+    tables, folder, sets = Tables(spark, data_dir), scratch_folder(spark, "analysis"), defaultdict(dict)
+    inspected = preset("electron_id")["inspected"]
+    for tag, variable, direction, least, most in collect_model(tables.cut_variables, "cut variables"):
+        sets[tag][variable] = {"direction": direction, "min": least, "max": most, "binning": inspected[variable]}
+    prepared = tables.path("prepared_electrons").replace("{", "{{").replace("}", "}}")
+    _run(tables, folder, prepared=prepared, cut_variables=sets, stages={"train": {"training_report": True}})
+    return training_report.read_shapes(spark, _finished(spark, folder).folder_of("train"))
+
+
+def analyse_production(tables: Tables, produced: str) -> DataFrame:
+    """The standard analysis of a production's output folder, as one row per validated cut.
+
+    Beside the window stand the working point's efficiencies on the valid split and on all rows, and the region's rows,
+    weight and mean corrected hadronic share, which depend on every earlier stage.
+    """
+    folder = scratch_folder(tables.spark, "analysis")
+    held_out = _run(tables, folder, electrons=produced)["validate"]
+    run = _finished(tables.spark, folder)
+    rows, points = run.prepared(), run.working_points(run.settings.regions)
+    overall = efficiencies(rows, points).select(*POINT, *named(all_eff_s="eff_s", all_eff_b="eff_b"))
+    mean_hovere = f"avg(hovere_fullcalibrated) FILTER (WHERE {is_finite('hovere_fullcalibrated')})"
+    regions = rows.groupBy("region").agg(*named(n_rows="count(*)", sum_w="sum(weight)", mean_hovere=mean_hovere))
+    windows = named(lo=f"nvl(lo, {number(-OPEN_BOUND)})", hi=f"nvl(hi, {number(OPEN_BOUND)})")
+    cuts = points.table.selectExpr(*POINT, "inline(cuts)").select(*POINT, "variable", *windows)
+    validated = cuts.join(held_out.select(*POINT, "n_signal", "n_background", "eff_s", "eff_b"), list(POINT))
+    return validated.join(regions, "region").join(overall, list(POINT))
+
+
 def overtraining_stage(run: analysis.StageRun) -> DataFrame:
     """An added stage: compare the configured working points on the train and the valid split."""
     compared = overtraining(run.prepared(), run.working_points(run.settings.regions))
     return write_table(compared, f"{run.folder}/pulls")
 
 
+def _finished(spark: SparkSession, folder: str) -> analysis.StageRun:
+    """Access to the files of a standard analysis that has run."""
+    return analysis.StageRun(spark, folder, standard_settings(), {})
+
+
 def _run(tables: Tables, folder: str, **own: Any) -> dict[str, DataFrame]:
     inputs = {name: tables.path(name) for name in ("electrons", "sample_catalog", "cut_variables")}
     files.write_text(tables.spark, f"{folder}/analysis.json", json.dumps({"output": folder, **inputs, **own}, indent=2))

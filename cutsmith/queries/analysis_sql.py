@@ -1,8 +1,22 @@
-"""The one result of ``cutsmith.queries.analysis`` that involves no search, stated in DuckDB SQL."""
+"""The results of ``cutsmith.queries.analysis`` that involve no search, stated in DuckDB SQL."""
 
-from cutsmith.queries.calibration_sql import DERIVE_CORRECTIONS
+from cutsmith.queries.calibration_sql import DERIVE_CORRECTIONS, fits_with_row_counts
+from cutsmith.queries.events_sql import flat_electrons
 from cutsmith.queries.preparation_sql import PREPARED_WITHOUT_SPLIT
 
+
+def _current_electrons(merged: str) -> str:
+    events = f"""(
+        SELECT DISTINCT ON (event_id, file_id, attempt) * FROM collisions WHERE {merged}
+        QUALIFY attempt = max(attempt) OVER (PARTITION BY sample_name, file_id))"""
+    return f"({flat_electrons(events)})"
+
+
+RECALIBRATE_AFTER_RERUNS = " UNION ALL ".join(
+    f"SELECT unnest({batches}) AS batch_no, * FROM ({fits_with_row_counts(_current_electrons(merged))})"
+    for batches, merged in (([1], "attempt < 2"), ([2], "attempt != 2"), ([3, 4], "true"))
+)
+
 RESUME_ANALYSIS = f"""
     WITH corrections AS MATERIALIZED (
         SELECT correction, list_append(list(eta_min ORDER BY slice_no), max(eta_max)) AS edges,

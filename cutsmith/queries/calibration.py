@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.binning import Binning
 from cutsmith.operators import corrections
-from cutsmith.operators.columns import with_columns
-from cutsmith.operators.fitting import fit_model, linear_fit
+from cutsmith.operators.fitting import fit_model, linear_fit, report_failures
 from cutsmith.operators.profiles import Profile, Profiles, mean_profiles, profile_points, quantile_profiles, raw_points
 from cutsmith.operators.selection import SIGNAL, assign_regions
 from cutsmith.plans import calibration
@@ -24,6 +23,8 @@ RAW_VARIABLES = {
     "relhcalisowithea": "relhcaliso",
     "reltrackisowithea": "reltrackiso",
 }
+# The columns in which a study returns a correction's straight line.
+FITTED_LINE = ("correction", "slice_no", "eta_min", "eta_max", "int(n_points) AS n_points", "slope", "intercept")
 
 _SLICE = ["variable", "slice_no"]
 
@@ -32,7 +33,7 @@ def derive_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the chain of eight pile-up and energy corrections per |eta| slice, and publish them."""
     signal = _signal(Tables(spark, data_dir))
     fits = calibration.derive_corrections(signal, standard_settings().corrections, scratch_folder(spark, "calibration"))
-    return with_columns(fits, n_points="int(n_points)")
+    return fits.selectExpr(*FITTED_LINE)
 
 
 def published_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def effective_area_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fit_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A parabola through the origin fitted to each isolation profile, to see whether a straight line is enough."""
     points = profile_points(_signal(Tables(spark, data_dir)), _isolation_profiles())
-    fits = fit_model(points, _SLICE, "y = A1 * x + A2 * x * x")
+    fits = report_failures(fit_model(points, _SLICE, "y = A1 * x + A2 * x * x"), scratch_folder(spark, "unconverged"))
     return fits.selectExpr(*_SLICE, "int(n) AS n_points", "a1", "a2", "a1_err", "a2_err")
 
 
@@ -103,7 +104,8 @@ def model_fit_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
     energy, slices = "(pt * cosh(eta))", standard_settings().corrections["ie_scale"].eta_slices
     profile = Profile(f"1 / {energy}", f"ecaliso / {energy}", slices, statistic="none")
     points = raw_points(_signal(Tables(spark, data_dir)), {"relecaliso": profile})
-    return fit_model(points, ["slice_no"], "y = A1 * pow(x, A2)", min_distinct=3).drop("converged")
+    fits = fit_model(points, ["slice_no"], "y = A1 * pow(x, A2)", min_distinct=3)
+    return report_failures(fits, scratch_folder(spark, "unconverged")).drop("converged")
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _binned(rows: str, name: str, x: str, y: str, x_bins: tuple, slices: list) -
 
 def _points(rows: str, name: str, x: str, y: str, x_bins: tuple, slices: list, statistic: str = "avg(y)") -> str:
     return f"""
-        SELECT variable AS correction, slice_no, eta_min, eta_max, center AS x, {statistic} AS point
+        SELECT variable AS correction, slice_no, eta_min, eta_max, center AS x, {statistic} AS point, count(*) AS n
         FROM ({_binned(rows, name, x, y, x_bins, slices)}) GROUP BY ALL"""
 
 
@@ -68,6 +68,14 @@ def correction_fits(electrons: str) -> str:
     return f"{_chain(electrons)} SELECT * FROM fits"
 
 
+def fits_with_row_counts(electrons: str) -> str:
+    """``correction_fits`` with the number of electrons behind each fit."""
+    return f"""{_chain(electrons)}
+    SELECT correction, slice_no, eta_min, eta_max, n_points, n_rows, slope, intercept FROM fits
+    JOIN (SELECT correction, slice_no, sum(n)::BIGINT AS n_rows FROM points GROUP BY ALL)
+    USING (correction, slice_no)"""
+
+
 DERIVE_CORRECTIONS = correction_fits("electrons")
 
 PUBLISHED_CORRECTIONS = f"""

@@ -7,8 +7,12 @@ from cutsmith.operators.columns import raise_negatives, with_default_weight
 from cutsmith.operators.selection import CLASSES
 from cutsmith.operators.thresholds import name_targets
 from cutsmith.plans import training
-from cutsmith.runtime import scratch_folder
+from cutsmith.plans.preparation import weighted_electrons
+from cutsmith.plans.training_report import compare_claims
+from cutsmith.queries.calibration import corrected_electrons
+from cutsmith.runtime import collect_model, scratch_folder
 from cutsmith.settings import standard_settings
+from cutsmith.sources import wp_files
 from cutsmith.sources.tables import Tables
 
 # The most rows of one region and class in a training sample.
@@ -128,8 +132,27 @@ def tune_cut_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_working_points_genetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested working points from the genetic search, with its settings tuned for each target."""
-    tables, settings = Tables(spark, data_dir), standard_settings().override(tags=["iso"])
-    folder = scratch_folder(spark, "training")
+    return _genetic_points(Tables(spark, data_dir), "merit")
+
+
+def train_genetic_on_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genetic working points that keep their target share of the signal, with the least background found there."""
+    return _genetic_points(Tables(spark, data_dir), "target")
+
+
+def check_claimed_efficiencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish working points, then compare what their files claim with a newly prepared campaign."""
+    tables, settings, folder = Tables(spark, data_dir), standard_settings(), scratch_folder(spark, "training")
+    trained = training.train_working_points(tables.prepared_electrons, tables.cut_variables, settings, folder)
+    sets = collect_model(trained.select("tag", "region").distinct(), "working-point files")
+    published = wp_files.read_files(spark, {tuple(own): wp_files.file_path(folder, *own) for own in sets})
+    campaign = weighted_electrons(corrected_electrons(tables), tables.sample_catalog, settings)
+    return compare_claims(campaign, published, scratch_folder(spark, "claims")).withColumnRenamed("source", "tag")
+
+
+def _genetic_points(tables: Tables, objective: str) -> DataFrame:
+    settings = standard_settings().override(tags=["iso"], genetic_objective=objective)
+    folder = scratch_folder(tables.spark, "training")
     trained = training.train_genetic_working_points(tables.prepared_electrons, tables.cut_variables, settings, folder)
     return trained.select("region", "wp", "variable", "threshold", "pop_size", "n_gen", "cxpb", "mutpb", *_PERFORMANCE)
 

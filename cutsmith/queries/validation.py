@@ -7,9 +7,9 @@ from cutsmith.functions.sql import named
 from cutsmith.operators import reweighting, validation
 from cutsmith.operators.corrections import step_functions
 from cutsmith.operators.histograms import combinations
-from cutsmith.operators.selection import SIGNAL
+from cutsmith.operators.selection import BACKGROUND, SIGNAL
 from cutsmith.operators.validation import HeldOut
-from cutsmith.operators.working_points import WorkingPoints
+from cutsmith.operators.working_points import POINT, WorkingPoints
 from cutsmith.plans import identification
 from cutsmith.plans import validation as reports
 from cutsmith.runtime import scratch_folder
@@ -31,7 +31,22 @@ def validate_working_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full set of reports on every working point, and return their ROC points."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "reports")
     points = WorkingPoints.of(tables.working_points)
-    return reports.validate_working_points(tables.prepared_electrons, points, standard_settings(), folder)
+    return reports.validate_working_points(tables.prepared_electrons, points, standard_settings(), folder)["roc_points"]
+
+
+def validate_with_reweighting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all reports with signal given the background's pt-eta spectrum, and return the efficiency curves."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "reports")
+    settings = standard_settings().override(
+        validation_reweighting={"pt": [0, 200, 40], "eta": [-2.5, 2.5, 40]},
+        validation_reweighted=SIGNAL,
+        validation_reweight_to=BACKGROUND,
+    )
+    points = WorkingPoints.of(tables.working_points)
+    written = reports.validate_working_points(tables.prepared_electrons, points, settings, folder)
+    curves = written["efficiency_curve"].join(written["roc_points"], list(POINT))
+    overall = named(eff_overall="IF(cls = 'signal', eff_s, eff_b)")
+    return curves.select(*POINT, "cls", "variable", "bin", "total_w", "passed_w", "eff", *overall)
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:

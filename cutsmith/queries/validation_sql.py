@@ -211,3 +211,23 @@ APPLY_REWEIGHT_ND = f"""
         FROM placed WHERE inside GROUP BY region, pt_bin, eta_bin, npu_bin)
     SELECT row_id, region, cls, if({_SIGNAL}, 1, coalesce(ratio, 0)) AS factor, weight * factor AS new_weight
     FROM placed LEFT JOIN cells USING (region, pt_bin, eta_bin, npu_bin)"""
+
+_SIGNAL_AS_BACKGROUND = f"""(
+    WITH placed AS (
+        SELECT e.*, p.bin AS pt_bin, h.bin AS eta_bin, {in_bin("pt", "p")} AND {in_bin("eta", "h")} AS fills
+        FROM {HELD_OUT} AS e LEFT JOIN {bins(pt=(0, 200, 40))} AS p ON {nearest_bin("pt", "p")}
+        LEFT JOIN {bins(eta=(-2.5, 2.5, 40))} AS h ON {nearest_bin("eta", "h")}),
+    cells AS (
+        SELECT region, pt_bin, eta_bin, {share(total("weight", _BACKGROUND), total("weight", _SIGNAL))} AS ratio
+        FROM placed WHERE fills GROUP BY region, pt_bin, eta_bin)
+    SELECT * REPLACE (weight * if({_SIGNAL}, coalesce(ratio, 0), 1) AS weight)
+    FROM placed LEFT JOIN cells USING (region, pt_bin, eta_bin))"""
+
+VALIDATE_WITH_REWEIGHTING = f"""
+    WITH judged AS MATERIALIZED (SELECT * FROM {decided(_SIGNAL_AS_BACKGROUND)})
+    SELECT {_POINT}, cls, variable, bin, {total("weight")} AS total_w, {total("weight", "passes")} AS passed_w,
+           {share("passed_w", "total_w")} AS eff, eff_overall
+    FROM (SELECT * FROM (SELECT {_POINT}, cls, {efficiency("true")} AS eff_overall FROM judged GROUP BY {_POINT}, cls),
+          {_MONITORED})
+    LEFT JOIN {_binned("judged", _MONITORED)} USING ({_POINT}, cls, variable, bin)
+    GROUP BY {_POINT}, cls, variable, bin, eff_overall"""

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -36,16 +37,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Share one computation of a table among the actions in a block. A lost executor's part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def pin(frame: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a narrow summary now, for a result that is used several times or joined back to its input.
+    """Compute a narrow summary now and once, for a result that is used several times or joined back to its input.
 
     Up to ``limit`` rows become a literal table; more are written to the shared folder. Either way Spark then
     knows the true size, and broadcasts the result only if it is under the session's threshold.
     """
-    head = frame.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialize(frame)
-    return frame.sparkSession.createDataFrame(head, frame.schema)
+    with cached(frame):
+        head = frame.limit(limit + 1).toArrow()
+        return materialize(frame) if head.num_rows > limit else frame.sparkSession.createDataFrame(head, frame.schema)
 
 
 def collect_model(frame: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:

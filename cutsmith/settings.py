@@ -9,6 +9,7 @@ from importlib import resources
 from typing import Any, Self
 
 from cutsmith.functions.binning import Axes, Binning
+from cutsmith.operators.fitting import Model
 from cutsmith.operators.genetic import GeneticSettings
 from cutsmith.operators.matching import NtupleSpec
 from cutsmith.operators.optimizer import OptimizerSettings
@@ -27,6 +28,7 @@ class Settings:
     cap_files: bool
 
     corrections: Profiles
+    correction_models: Mapping[str, str]
     variables: Mapping[str, str]
     reweight_to: str
     reweight_grid: Axes
@@ -43,11 +45,15 @@ class Settings:
     training_caps: Mapping[str, int]
     optimizer: OptimizerSettings
     genetic: GeneticSettings
+    genetic_objective: str
     n_trials: int
+    training_report: bool
 
     monitored: Axes
     studied: Axes
-    validation_reweighting: Mapping[str, int]
+    validation_reweighting: Mapping[str, int | Binning]
+    validation_reweighted: str
+    validation_reweight_to: str
     wp_sources: Mapping[str, str]
     default_working_points: Mapping[str, Mapping[str, Mapping[str, float]]]
 
@@ -60,6 +66,14 @@ class Settings:
             raise ValueError(f"reweight_to must be one of {CLASSES} or 'none', got {self.reweight_to!r}")
         if not all(0 <= share <= 1 for share in (self.train_ratio, *self.targets, *self.genetic_targets)):
             raise ValueError("train_ratio and the target efficiencies must lie between 0 and 1")
+        if {self.validation_reweighted, self.validation_reweight_to} != set(CLASSES):
+            raise ValueError(f"validation_reweighted and validation_reweight_to must be one each of {CLASSES}")
+        if self.genetic_objective not in ("merit", "target"):
+            raise ValueError(f"genetic_objective must be 'merit' or 'target', got {self.genetic_objective!r}")
+        for name, formula in self.correction_models.items():
+            if name not in self.corrections:
+                raise ValueError(f"correction_models names {name!r}, which is not a correction")
+            Model.from_formula(formula)
 
     @property
     def region_predicates(self) -> dict[str, str]:
@@ -105,6 +119,7 @@ _CONVERTERS = {
     "ntuple": lambda spec: NtupleSpec(**spec),
     "optimizer": lambda spec: OptimizerSettings(**spec),
     "genetic": lambda spec: GeneticSettings(**spec),
+    "validation_reweighting": _each(lambda spec: spec if isinstance(spec, int) else Binning.from_config(spec)),
     "corrections": _each(Profile.from_config),
     **dict.fromkeys(("reweight_grid", "inspected", "monitored", "studied"), _each(Binning.from_config)),
 }

@@ -58,7 +58,8 @@ def with_parsed(documents: DataFrame, parse: Callable[[str | None], Any], column
 
     @F.arrow_udf(outcome)
     def parse_all(bodies: pa.Array) -> pa.Array:
-        return pa.array([attempt(body) for body in bodies.to_pylist()], arrow_type)
+        distinct = bodies.dictionary_encode(null_encoding="encode")
+        return pa.array([attempt(body) for body in distinct.dictionary.to_pylist()], arrow_type).take(distinct.indices)
 
     parsed = documents.withColumn("outcome", parse_all("body"))
     return parsed.selectExpr("* EXCEPT (body, outcome)", "outcome.*", "IF(outcome.reason IS NULL, NULL, body) AS body")

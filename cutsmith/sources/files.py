@@ -5,11 +5,19 @@ Spark's writers choose their own file names, so these go through the Hadoop file
 
 import csv
 import io
+import re
 import uuid
 from collections.abc import Iterable, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+# Over a column `uri` with a scan's `_metadata.file_path`: that file's path as `qualified` spells it.
+PATH_OF_URI = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/')"
+# The characters that Spark escapes in the name of a partition folder.
+_PARTITION_ESCAPES = re.compile(r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 
 
 def file_name(name: str) -> str:
@@ -18,6 +26,17 @@ def file_name(name: str) -> str:
     return f"%{ord(name[0]):02X}{escaped[1:]}" if name.startswith((".", "_")) else escaped or "%"
 
 
+def partition_folder(**values: object) -> str:
+    """The relative folder into which Spark writes the rows with these values of its partition columns."""
+    escaped = (_PARTITION_ESCAPES.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values.values())
+    return "/".join(f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}" for column, value in zip(values, escaped))
+
+
+def literally(paths: Iterable[str]) -> list[str]:
+    """Paths with the characters escaped that Spark's readers would take for a pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in sorted(paths)]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at this path."""
     file_system, location = _locate(spark, path)
@@ -38,6 +57,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int | None:
+    """The number of rows that a Parquet file's footer states; None if it has no readable footer."""
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    try:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, file_system.getConf()))
+    except (Py4JJavaError, PySparkException):
+        return None
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+def move_existing(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Rename those of some relative paths that exist under ``source`` to the same paths under ``target``."""
+    file_system, path = _locate(spark, source)[0], _hadoop(spark, "Path")
+    for name in names:
+        if file_system.exists(old := path(f"{source}/{name}")):
+            file_system.mkdirs((new := path(f"{target}/{name}")).getParent())
+            if file_system.exists(new) or not file_system.rename(old, new):
+                raise OSError(f"could not rename {source}/{name} to {target}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -59,13 +102,7 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode())
     finally:
         stream.close()
-    # Some file systems, HDFS among them, refuse a plain rename onto an existing file.
-    if not file_system.rename(draft, location):
-        rename = _hadoop(spark, "Options$Rename")
-        options = spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(draft, location, options)
+    _rename_over(spark, draft, path)
 
 
 def write_csv(spark: SparkSession, path: str, lines: Iterable[Sequence]) -> None:
@@ -75,6 +112,39 @@ def write_csv(spark: SparkSession, path: str, lines: Iterable[Sequence]) -> None
     write_text(spark, path, content.getvalue())
 
 
+def write_documents(documents: DataFrame, keys: Sequence[str], folder: str, suffix: str) -> dict[tuple, str]:
+    """Create or replace ``<folder>/<key>/.../<key><suffix>`` with each row's ``body``; returns the paths by their keys.
+
+    Executors write the content into a new subfolder, from which the files are renamed into place.
+    """
+    spark, drafts = documents.sparkSession, f"{folder}/.drafts-{uuid.uuid4().hex}"
+    # The leading letter keeps an empty key apart from a missing one.
+    marked = documents.selectExpr(*(f"concat('k', {key}) AS {key}" for key in keys), "body")
+    marked.write.partitionBy(*keys).text(drafts, compression="none")
+    file_system, own_folder = _locate(spark, drafts)
+    written, paths = file_system.listFiles(own_folder, True), {}
+    while written.hasNext():
+        draft = written.next().getPath()
+        if draft.getName().startswith("part-"):
+            key = tuple(unquote(part.partition("=k")[2]) for part in draft.toString().split("/")[-1 - len(keys) : -1])
+            paths[key] = f"{folder}/{'/'.join(map(file_name, key))}{suffix}"
+            _rename_over(spark, draft, paths[key])
+    file_system.delete(own_folder, True)
+    return paths
+
+
+def _rename_over(spark: SparkSession, draft, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    # Some file systems, HDFS among them, refuse a plain rename onto an existing file.
+    if not file_system.rename(draft, location):
+        rename = _hadoop(spark, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
+
+
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 

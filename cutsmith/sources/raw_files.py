@@ -1,21 +1,18 @@
 """Lists of raw event files, some of which may be absent or damaged."""
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.sql import named
-from cutsmith.runtime import collect_model, literal_table
+from cutsmith.runtime import literal_table
 from cutsmith.sources import files
 
 READ, DAMAGED, ABSENT = "read", "damaged", "absent"
-# A sound file without events holds little more than its schema.
-LARGEST_EMPTY_FILE = 4 * 1024 * 1024
+# Lists are worked through in batches of this many files, which bounds what a plan, a broadcast and the driver hold.
+FILES_PER_BATCH = 10_000
 
 
 class RawFile(NamedTuple):
@@ -24,91 +21,57 @@ class RawFile(NamedTuple):
     sample_name: str
     file_id: int
     path: str
-    state: str | None = None
+    state: str = ABSENT
     n_events: int = 0
 
 
 RAW_FILE_SCHEMA = "sample_name string, file_id bigint, path string, state string, n_events bigint"
 
-# The file that a row came from, spelled like `files.qualified` instead of as an escaped URI.
-_SOURCE_PATH = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/')"
 
+def read_footers(spark: SparkSession, batch: Sequence[RawFile], schema: str) -> list[RawFile]:
+    """The files with their full path, and the ``state`` and number of events that their footers promise.
 
-def check_files(spark: SparkSession, listed: Sequence[RawFile], schema: str) -> list[RawFile]:
-    """The listed files with their full path, ``state`` and number of events.
-
-    Executors decode every file. One that yields fewer events than its footer promises is damaged as a whole, so a
-    fault in the middle of a file cannot leave half of it in the output.
+    No event is decoded. Executors count the rows; a file that gives them none is empty if its footer says so.
     """
-
-    @cache
+    located = list(_located(spark, batch))
+    counts = _lenient_scan(spark, [raw for raw in located if raw.state != ABSENT], schema).groupBy("uri").count()
+    promised = dict(counts.select(*named(path=files.PATH_OF_URI), "count").collect())
+    for raw in located:
+        if raw.state != ABSENT and raw.path not in promised and files.parquet_rows(spark, raw.path) == 0:
+            promised[raw.path] = 0
+    return [raw._replace(state=READ, n_events=promised[raw.path]) if raw.path in promised else raw for raw in located]
+
+
+def decode_files(spark: SparkSession, batch: Sequence[RawFile], schema: str) -> DataFrame:
+    """The events of the files with a sound footer. A torn file gives fewer than its ``n_events``: compare them."""
+    if len(batch) > FILES_PER_BATCH:
+        raise ValueError(f"a batch has at most {FILES_PER_BATCH} files")
+    promising = [raw for raw in batch if raw.n_events]
+    events = _lenient_scan(spark, promising, schema)
+    owners = literal_table(spark, promising, RAW_FILE_SCHEMA).select("path", "sample_name", "file_id")
+    # This always holds, but it makes the scan decode both lists whole, so damage counts whichever fields are kept.
+    whole = events.where("nvl(array_size(reco), 0) + nvl(array_size(truth), 0) >= 0")
+    contents = whole.drop("sample_name", "file_id").select("*", *named(path=files.PATH_OF_URI))
+    return contents.join(owners.hint("broadcast"), "path").select(*events.drop("uri").columns)
+
+
+def _located(spark: SparkSession, listed: Iterable[RawFile]) -> Iterator[RawFile]:
+    """The files with their full path; those that are there count as damaged until their footer is read."""
+
+    @lru_cache(maxsize=64)
     def look_in(folder: str) -> tuple[str, set[str]]:
         return files.qualified(spark, folder), set(files.list_names(spark, folder))
 
-    located, present = [], set()
     for raw in listed:
         folder, _, name = raw.path.rpartition("/")
         full_folder, names = look_in(folder or ".")
-        located.append(raw._replace(path=f"{full_folder}/{name}"))
-        if name in names:
-            present.add(located[-1].path)
-
-    sizes = _sound_sizes(spark, sorted(present), schema)
-    sizes |= dict.fromkeys(_sound_but_empty(spark, sorted(present - set(sizes))), 0)
-    states = dict.fromkeys(present, DAMAGED) | dict.fromkeys(sizes, READ)
-    return [raw._replace(state=states.get(raw.path, ABSENT), n_events=sizes.get(raw.path, 0)) for raw in located]
-
-
-def read_files(spark: SparkSession, checked: Sequence[RawFile], schema: str) -> DataFrame:
-    """The events of the sound files. An error here fails the task, which Spark retries; it never drops rows."""
-    sound = [raw for raw in checked if raw.state == READ]
-    if not sound:
-        return literal_table(spark, [], schema)
-    events = spark.read.schema(schema).parquet(*_literally({raw.path for raw in sound}))
-    owners = literal_table(spark, sound, RAW_FILE_SCHEMA).select("path", "sample_name", "file_id")
-    contents = events.selectExpr("* EXCEPT (sample_name, file_id)", "_metadata.file_path AS uri")
-    return contents.select("*", *named(path=_SOURCE_PATH)).join(owners, "path").select(*events.columns)
-
-
-def _literally(paths: Iterable[str]) -> list[str]:
-    """Paths with the characters escaped that Spark's readers would take for a pattern."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in sorted(paths)]
+        yield raw._replace(path=f"{full_folder}/{name}", state=DAMAGED if name in names else ABSENT)
 
 
-def _sound_sizes(spark: SparkSession, paths: Sequence[str], schema: str) -> dict[str, int]:
-    """The number of events in each file that holds some and can be decoded to its end."""
-    if not paths:
-        return {}
+def _lenient_scan(spark: SparkSession, present: Sequence[RawFile], schema: str) -> DataFrame:
+    """Events with the ``uri`` of their file, each file as far as it can be read."""
+    if not present:
+        return literal_table(spark, [], f"{schema}, uri string")
     lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True, "parquet.page.verify-checksum.enabled": True}
-    events = spark.read.schema(schema).options(**lenient).parquet(*_literally(paths))
-    (uri,) = named(uri="_metadata.file_path")
-    promised = events.groupBy(uri).agg(*named(n_events="count(*)"))
-    decoded = events.groupBy(uri).agg(*named(n_events="count(event_id)", digest="max(hash(*))"))
-    sound = promised.join(decoded, ["uri", "n_events"]).select(*named(path=_SOURCE_PATH), "n_events", "digest")
-    return {row.path: row.n_events for row in collect_model(sound, "files", limit=len(paths))}
-
-
-def _sound_but_empty(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Of files that gave no events, those that are valid Parquet without rows."""
-    if not paths:
-        return []
-    plausible = (
-        spark.read.format("binaryFile")
-        .options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .load(_literally(paths))
-        .where(f"length <= {LARGEST_EMPTY_FILE}")
-        .selectExpr("_metadata.file_path AS uri", "content")
-    )
-    empty = plausible.mapInArrow(_without_rows, "uri string").selectExpr(_SOURCE_PATH)
-    return [path for (path,) in collect_model(empty, "files", limit=len(paths))]
-
-
-def _without_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for position, content in enumerate(batch["content"]):
-            try:
-                n_rows = pq.read_metadata(pa.BufferReader(content.as_buffer())).num_rows
-            except (pa.ArrowException, OSError):
-                continue
-            if n_rows == 0:
-                yield batch.select(["uri"]).slice(position, 1)
+    events = spark.read.schema(schema).options(**lenient).parquet(*files.literally({raw.path for raw in present}))
+    return events.selectExpr("*", "_metadata.file_path AS uri")

@@ -1,6 +1,6 @@
 """The input tables and their declared schemas, and partitioned Parquet output."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -133,16 +133,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, partition_by:
     return rows.fillna("", list(partition_by)).to(schema.toNullable()) if partition_by else rows
 
 
-def read_sample_folders(spark: SparkSession, root: str, samples: Sequence[str]) -> DataFrame:
+def read_sample_folders(spark: SparkSession, root: str, samples: Iterable[str]) -> DataFrame:
     """Flat files made elsewhere, in ``<root>/<sample>/*.parquet``, as a table of electrons.
 
-    ``sample_name`` is the folder, ``file_id`` the file's name and ``row_id`` a hash of both and the row's position.
+    ``sample_name`` is the folder, ``file_id`` the file's name, ``row_index`` the row's position in it and ``row_id`` a
+    hash of all three.
     """
     folders = (
         spark.read.parquet(f"{root}/{sample}", pathGlobFilter="*.parquet").selectExpr(
             f"xxhash64({text(sample)}, _metadata.file_name, _metadata.row_index) AS row_id",
             f"{text(sample)} AS sample_name",
             "_metadata.file_name AS file_id",
+            "_metadata.row_index",
             "*",
         )
         for sample in samples

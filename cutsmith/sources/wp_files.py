@@ -4,6 +4,7 @@ Cuts come in two layouts. ``window_cuts`` maps variables to [lo, hi]; without it
 or to null for no cut.
 """
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
@@ -12,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cutsmith.functions.numeric import is_finite
 from cutsmith.functions.sql import named, number
 from cutsmith.operators.thresholds import one_sided_thresholds
-from cutsmith.operators.working_points import CUTS_TYPE, OPEN_BOUND, POINT, WORKING_POINTS_SCHEMA
-from cutsmith.runtime import literal_table
+from cutsmith.operators.working_points import CUTS_TYPE, OPEN_BOUND, POINT
+from cutsmith.runtime import literal_table, pin
 from cutsmith.sources import files
 from cutsmith.sources.documents import UnusableDocument, checked_name, is_number_list, load_object, with_parsed
 
 # The key under which the file layout keeps an entry's target efficiency.
 TARGET_KEY = "eff_selected_from_tmva"
 
+_POINT_FIELDS = f"wp: string, target_eff: double, cuts: {CUTS_TYPE}"
+
 FilePaths = Mapping[tuple[str, str], str]
 
 
@@ -30,13 +33,16 @@ def file_path(folder: str, source: str, region: str) -> str:
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Give each upload its ``points`` (wp, target_eff, cuts) by rising target, or the ``reason`` why it is unusable."""
-    points_type = f"array<struct<wp: string, target_eff: double, cuts: {CUTS_TYPE}>>"
-    return with_parsed(uploads, lambda body: _points(load_object(body)), "points", points_type)
+    return with_parsed(uploads, lambda body: _points(load_object(body)), "points", f"array<struct<{_POINT_FIELDS}>>")
 
 
 def write_files(working_points: DataFrame, cut_variables: DataFrame, folder: str) -> FilePaths:
     """Create or replace one file per source and region, holding both layouts, and return their paths."""
-    lo, hi = f"greatest(lo, {number(-OPEN_BOUND)})", f"least(hi, {number(OPEN_BOUND)})"
+    # JSON cannot spell an absent or infinite bound; every finite one is written as it is.
+    lo, hi = (
+        f"IF({is_finite(bound)}, {bound}, nvl(signum({bound}), {side}) * {number(OPEN_BOUND)})"
+        for bound, side in (("lo", -1), ("hi", 1))
+    )
     cuts = (
         one_sided_thresholds(working_points, cut_variables)
         .groupBy(*POINT)
@@ -52,26 +58,39 @@ def write_files(working_points: DataFrame, cut_variables: DataFrame, folder: str
         .groupBy("source", "region")
         .agg(*named(body=f"to_json(map_from_entries({by_name}), map('pretty', 'true', 'ignoreNullFields', 'true'))"))
     )
-    paths = {}
-    for source, region, body in documents.toLocalIterator():
-        paths[source, region] = file_path(folder, source, region)
-        files.write_text(working_points.sparkSession, paths[source, region], body)
-    return paths
+    return files.write_documents(documents, ["source", "region"], folder, ".json")
 
 
 def read_files(spark: SparkSession, paths: FilePaths) -> DataFrame:
-    """The working points in the file of each (source, region), with the entry's one-sided ``thresholds``.
+    """The working points in the file of each (source, region). A file that is absent or unusable is an error.
 
-    A file that is absent or unusable is an error.
+    ``thresholds`` are an entry's one-sided cuts, and ``metadata`` is a JSON object of all its keys but the cuts.
     """
-    rows = []
-    for (source, region), path in paths.items():
-        try:
-            document = load_object(files.read_text(spark, path))
-            rows += [(source, region, *point, _thresholds(document[point[0]])) for point in _points(document)]
-        except (FileNotFoundError, UnusableDocument) as error:
-            raise type(error)(f"working points of source {source!r} for region {region!r}: {error}") from error
-    return literal_table(spark, rows, f"{WORKING_POINTS_SCHEMA}, thresholds map<string, double>")
+
+    def about(source: str, region: str) -> str:
+        return f"working points of source {source!r} for region {region!r}"
+
+    for key, path in paths.items():
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"{about(*key)}: expected a file at {path}")
+    listed = [(*key, files.qualified(spark, path)) for key, path in paths.items()]
+    texts = spark.read.text(files.literally({path for *_, path in listed}), wholetext=True)
+    texts = texts.selectExpr("value AS body", "_metadata.file_path AS uri")
+    bodies = texts.select("body", *named(path=files.PATH_OF_URI))
+    documents = literal_table(spark, listed, "source string, region string, path string").join(bodies, "path", "left")
+
+    entry_type = f"array<struct<{_POINT_FIELDS}, thresholds: map<string, double>, metadata: string>>"
+    parsed = pin(with_parsed(documents, lambda body: _entries(load_object(body)), "entries", entry_type).drop("body"))
+    for unusable in parsed.where("reason IS NOT NULL").take(1):
+        raise UnusableDocument(f"{about(unusable.source, unusable.region)}: {unusable.reason}")
+    return parsed.selectExpr("source", "region", "inline(entries)")
+
+
+def _entries(document: dict[str, Any]) -> list[tuple]:
+    def metadata(entry: dict[str, Any]) -> str:
+        return json.dumps({key: value for key, value in entry.items() if key not in ("window_cuts", "cuts")})
+
+    return [(*point, _thresholds(document[point[0]]), metadata(document[point[0]])) for point in _points(document)]
 
 
 def _points(document: dict[str, Any]) -> list[tuple]:

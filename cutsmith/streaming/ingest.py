@@ -3,7 +3,8 @@
 Each stream keeps its checkpoint in its output folder: starting it again on the same folder continues where it stopped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from types import MappingProxyType
 from typing import Any
 
@@ -14,6 +15,8 @@ from cutsmith.operators.matching import EVENT_KEY, NtupleSpec, build_ntuple
 from cutsmith.runtime import literal_table
 from cutsmith.sources.tables import BY_SAMPLE, EVENTS_SCHEMA, read_table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 Trigger = Mapping[str, Any]
 # Process what has landed and stop. Pass for instance {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
@@ -24,9 +27,21 @@ def follow(spark: SparkSession, landing: str, schema: str, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def restartable(stream: DataFrame, folder: str, trigger: Trigger) -> DataStreamWriter:
-    """A writer whose progress and state are kept in ``<folder>/checkpoint``."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+@contextmanager
+def restartable(stream: DataFrame, folder: str, trigger: Trigger) -> Iterator[DataStreamWriter]:
+    """A writer, to be started inside the block, whose progress and state are kept in ``<folder>/checkpoint``.
+
+    Unless the session names a state store, the stream gets RocksDB, which holds state on disk and not on the heap.
+    """
+    conf = stream.sparkSession.conf
+    unset = conf.get(STATE_STORE, None) is None
+    if unset:
+        conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    finally:
+        if unset:
+            conf.unset(STATE_STORE)
 
 
 def start_ntuple(
@@ -34,11 +49,12 @@ def start_ntuple(
 ) -> StreamingQuery:
     """Write each distinct event's electrons exactly once to ``<folder>/electrons``, one folder per sample.
 
-    A copy may arrive arbitrarily late, so there is no watermark, and the state keeps every event's key (not its
-    content). Use the RocksDB state store for a long-running stream.
+    A copy may arrive arbitrarily late, so there is no watermark, and the state keeps every electron's key (not its
+    content). Events are labelled before repeats are dropped, so only flat rows are shuffled.
     """
-    electrons = build_ntuple(events.dropDuplicates(list(EVENT_KEY)), spec)
-    return restartable(electrons, folder, trigger).partitionBy(*BY_SAMPLE).start(f"{folder}/electrons", "parquet")
+    electrons = build_ntuple(events, spec).dropDuplicates([*EVENT_KEY, "electron_idx"])
+    with restartable(electrons, folder, trigger) as writer:
+        return writer.partitionBy(*BY_SAMPLE).start(f"{folder}/electrons", "parquet")
 
 
 def read_ntuple(spark: SparkSession, folder: str, spec: NtupleSpec = NtupleSpec()) -> DataFrame:

@@ -1,24 +1,23 @@
 """Running aggregates of a stream. No row is too late to count, so none of them has a watermark."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cutsmith.functions.numeric import nan_to_null
-from cutsmith.functions.sql import named, quote
+from cutsmith.functions.sql import named
 from cutsmith.operators.columns import with_columns
 from cutsmith.operators.event_studies import length
-from cutsmith.operators.fitting import linear_fit
 from cutsmith.operators.histograms import histograms
 from cutsmith.operators.profiles import Profiles, mean_profiles
 from cutsmith.operators.selection import assign_regions
 from cutsmith.operators.validation import pass_counts
-from cutsmith.plans.calibration import CORRECTION_SET, as_step_functions, slice_fits
+from cutsmith.plans.calibration import CORRECTION_SET, as_step_functions, fit_lines, slice_fits
 from cutsmith.plans.identification import default_verdicts
 from cutsmith.plans.preparation import classified
-from cutsmith.runtime import collect_model, pin
 from cutsmith.settings import Settings
 from cutsmith.sources import files
 from cutsmith.sources.correction_files import write_correction_set
@@ -64,23 +63,23 @@ def daily_efficiency(electrons: DataFrame, catalog: DataFrame, settings: Setting
 
 
 def start_monitor(aggregate: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append the groups that each batch changes to ``<folder>/updates``; ``read_monitor`` gives their newest values.
+    """After each batch, write the whole aggregate as a new snapshot and name it in ``<folder>/CURRENT``.
 
-    A batch that is replayed after a failure appends the same values again, which changes nothing.
+    A batch that is replayed after a failure writes the same values again, which changes nothing.
     """
 
-    def append(changed: DataFrame, batch_id: int) -> None:
-        updates = with_columns(changed, batch_id=f"{batch_id}L").hint("rebalance")
-        updates.write.mode("append").parquet(f"{folder}/updates")
+    def publish(table: DataFrame, batch_id: int) -> None:
+        snapshot = f"snapshots/{batch_id:010d}-{uuid.uuid4().hex}"
+        table.hint("rebalance").write.parquet(f"{folder}/{snapshot}")
+        files.write_text(table.sparkSession, f"{folder}/CURRENT", snapshot)
 
-    return restartable(aggregate, folder, trigger).outputMode("update").foreachBatch(append).start()
+    with restartable(aggregate, folder, trigger) as writer:
+        return writer.outputMode("complete").foreachBatch(publish).start()
 
 
-def read_monitor(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a monitor that groups by ``keys``."""
-    updates = spark.read.parquet(f"{folder}/updates")
-    values = [name for name in updates.columns if name not in (*keys, "batch_id")]
-    return updates.groupBy(*keys).agg(*named(**{name: f"max_by({quote(name)}, batch_id)" for name in values}))
+def read_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table of a monitor. Older snapshots are never read again."""
+    return spark.read.parquet(f"{folder}/{files.read_text(spark, f'{folder}/CURRENT')}")
 
 
 def start_calibration(
@@ -95,15 +94,13 @@ def start_calibration(
 
     def refit(profiles: DataFrame, _batch_id: int) -> None:
         spark = profiles.sparkSession
-        points = profiles.selectExpr("variable", "slice_no", "center AS x", "mean_y AS y", "n AS n_in_bin")
-        lines = pin(linear_fit(points, ["variable", "slice_no"], n_rows="sum(n_in_bin)"))
-        corrections = as_step_functions(slice_fits(lines, definitions), definitions)
-        write_correction_set(spark, corrections, f"{folder}/{CORRECTION_SET}")
-        fits = collect_model(lines.withColumnsRenamed({"variable": "correction", "n": "n_points"}), "fitted slices")
-        files.write_text(spark, f"{folder}/fits.json", "".join(f"{json.dumps(fit.asDict())}\n" for fit in fits))
-
-    running_means = mean_profiles(signal, definitions)
-    return restartable(running_means, folder, trigger).outputMode("complete").foreachBatch(refit).start()
+        points = profiles.selectExpr("variable", "slice_no", "center AS x", "mean_y AS y", "n AS n_rows")
+        fits = slice_fits(fit_lines(points), definitions)
+        write_correction_set(spark, as_step_functions(fits, definitions), f"{folder}/{CORRECTION_SET}")
+        files.write_text(spark, f"{folder}/fits.json", "".join(f"{json.dumps(fit._asdict())}\n" for fit in fits))
+
+    with restartable(mean_profiles(signal, definitions), folder, trigger) as writer:
+        return writer.outputMode("complete").foreachBatch(refit).start()
 
 
 def read_calibration(spark: SparkSession, folder: str) -> DataFrame:

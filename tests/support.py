@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -52,6 +53,12 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame):
+    """The names of the columns that enter each shuffle of a plan."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
 @contextmanager
 def no_spark_job(spark):
     """Fail if the block starts a Spark job."""

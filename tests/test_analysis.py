@@ -3,16 +3,19 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from cutsmith.__main__ import main
 from cutsmith.operators.columns import MissingColumnError
+from cutsmith.operators.selection import load_samples
 from cutsmith.plans.analysis import StageRun, run_stages
 from cutsmith.plans.preparation import prepare_datasets
-from cutsmith.queries import analysis, analysis_sql, preparation_sql
+from cutsmith.queries import analysis, analysis_sql, calibration_sql, preparation_sql
+from cutsmith.runtime import literal_table
 from cutsmith.settings import decode_config, standard_settings
-from cutsmith.sources.tables import Tables
+from cutsmith.sources.tables import CATALOG_SCHEMA, Tables, read_sample_folders
 from tests.support import assert_same_rows, near, no_spark_job, rows_of, run_sql
 
 
@@ -40,6 +43,8 @@ def test_stage_settings_override_global_ones_and_skipped_stages_do_not_run(spark
         ({"train": {"tragets": [0.9]}}, "unknown settings: tragets"),
         ({"prepare": {"regions": ["Forward"]}}, "regions must be"),
         ({"prepare": {"reweight_to": "data"}}, "reweight_to must be"),
+        ({"calibrate": {"correction_models": {"c_e": "A1 * x"}}}, "must have the form"),
+        ({"calibrate": {"correction_models": {"c_x": "y = A1 * x"}}}, "not a correction"),
     ],
 )
 def test_a_bad_configuration_is_rejected_before_any_stage_runs(spark, folder, last_stage, complaint):
@@ -155,8 +160,81 @@ def test_a_restart_after_calibration_gives_the_uninterrupted_result(spark, data_
 def test_the_example_analysis_holds_up_on_its_valid_rows(spark, plain_dir):
     points = analysis.run_custom_analysis(spark, plain_dir).collect()
     assert {(point.region, point.source) for point in points} == {
-        (region, source) for region in ("Central", "Forward", "All") for source in ("shape", "full")
+        (region, source) for region in ("Central", "Forward", "All") for source in ("shape", "full", "calo")
     }
     for point in points:
         assert point.eff_s == pytest.approx(int(point.wp.removeprefix("WP")) / 100, abs=0.1)
         assert point.eff_b < point.eff_s and abs(point.signal_pull) < 4
+
+
+def test_calibration_sees_only_the_current_rows_after_each_merge(spark, data_dir):
+    expected = run_sql(analysis_sql.RECALIBRATE_AFTER_RERUNS, data_dir)
+    assert_same_rows(analysis.recalibrate_after_reruns(spark, data_dir), expected)
+
+
+def test_lines_and_models_equal_least_squares_on_the_same_points(spark, data_dir):
+    powers = {"c_rho": [1, 2], "c_e": [1], "ea": [1, 0, 2], "scale": [1, 0.5]}
+    expected = []
+    points = run_sql(calibration_sql.CORRECTION_RESIDUALS, data_dir).to_pandas()
+    for (name, slice_no), own in points.groupby(["correction", "slice_no"]):
+        for fit, exponents in (("line", [1, 0]), ("model", powers.get(name) or powers[name[3:]])):
+            design, freedom = own.x.to_numpy()[:, None] ** exponents, len(own) - len(exponents)
+            inverse = np.linalg.pinv(design)
+            values = inverse @ own.y
+            errors = np.sqrt(((own.y - design @ values) ** 2).sum() / max(freedom, 1) * (inverse**2).sum(axis=1))
+            for no in range(len(exponents) if freedom >= 0 else 0):
+                numbers = [pytest.approx(number, rel=1e-6, abs=1e-10) for number in (values[no], errors[no])]
+                value, err = numbers if freedom else (numbers[0], None)
+                expected.append((name, slice_no, fit, f"A{no + 1}", len(own), value, err))
+    assert rows_of(analysis.fit_correction_models(spark, data_dir).drop("eta_min", "eta_max")) == expected
+
+
+def test_shapes_equal_histograms_of_the_valid_rows(spark, plain_dir):
+    shapes = analysis.trained_cut_shapes(spark, plain_dir).toPandas().sort_values("bin")
+    valid = pd.read_parquet(f"{plain_dir}/prepared_electrons.parquet").query("split == 'valid'").fillna({"weight": 1})
+    cuts = shapes.groupby(["region", "tag", "wp", "variable"])
+    assert cuts.ngroups == 2 * 4 * len(pd.read_parquet(f"{plain_dir}/cut_variables.parquet"))
+    for (region, _, _, variable), own in cuts:
+        for cls, rows in valid[valid.region == region].dropna(subset=variable).groupby("cls"):
+            edges = standard_settings().inspected[variable].edges
+            density, _ = np.histogram(rows[variable], edges, weights=rows.weight, density=True)
+            assert own[f"density_{cls}"].to_numpy() == pytest.approx(density, abs=1e-9)
+
+
+def test_the_training_report_uses_each_sets_own_binning(spark, plain_dir, folder):
+    sets = {tag: {"hovere": {"direction": "less", "binning": [0, 1, n]}} for tag, n in (("coarse", 2), ("fine", 5))}
+    stage = {"regions": ["Barrel"], "targets": [0.9, 0.8], "training_report": True, "cut_variables": sets}
+    config = {"output": folder, "prepared": f"{plain_dir}/prepared_electrons.parquet", "stages": {"train": stage}}
+    trained = run_stages(spark, config)["train"].toPandas()
+    shapes = pd.read_parquet(f"{folder}/train/run-0001/cut_shapes").astype({"tag": str, "region": str})
+    assert shapes.merge(trained).value_counts("tag").to_dict() == {"coarse": 4, "fine": 10}
+    roc = pd.read_csv(f"{folder}/train/run-0001/fine/Barrel.roc.csv")
+    assert roc.wp.tolist() == ["WP80", "WP90"] and roc.eff_b.is_monotonic_increasing
+
+
+@pytest.fixture
+def sample_folder(tmp_path):
+    (tmp_path / "peak").mkdir()
+    for file_no in range(3):
+        rows = pd.DataFrame({"status": 1.0, "pt": np.arange(10.0) + 20 + 10 * file_no, "eta": 0.0})
+        rows.to_parquet(tmp_path / "peak" / f"output_{file_no}.parquet")
+    return tmp_path
+
+
+def test_a_file_cap_keeps_the_scan_from_opening_later_files(spark, sample_folder):
+    catalog = literal_table(spark, [("peak", "signal", 1, 2)], CATALOG_SCHEMA)
+    loaded = load_samples(read_sample_folders(spark, str(sample_folder), ["peak"]), catalog, {"signal": ""})
+    beyond = sample_folder / "peak" / "output_2.parquet"
+    beyond.write_bytes(b"x" * beyond.stat().st_size)  # made-up damage: opening this file would fail
+    assert rows_of(loaded, "pt") == [(pt,) for pt in range(20, 40)]
+
+
+def test_without_shuffling_the_last_fifth_of_a_sample_folder_is_valid(spark, sample_folder, folder):
+    config = {
+        "output": folder,
+        "sample_folders": str(sample_folder),
+        "sample_catalog": {"signal": {"peak": 1}},
+        "stages": {"prepare": {"corrections": {}, "variables": {}, "reweight_to": "none", "shuffle": False}},
+    }
+    valid = run_stages(spark, config)["prepare"].where("split = 'valid'")
+    assert rows_of(valid, "pt") == [(pt,) for pt in range(44, 50)]

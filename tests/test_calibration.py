@@ -9,9 +9,9 @@ import pytest
 from cutsmith.functions.binning import Binning
 from cutsmith.operators.columns import MissingColumnError
 from cutsmith.operators.corrections import StepFunction, apply_corrections
-from cutsmith.operators.fitting import Model, fit_model, linear_fit
+from cutsmith.operators.fitting import Model, fit_model, linear_fit, report_failures
 from cutsmith.operators.profiles import Profile
-from cutsmith.plans.calibration import SliceFit, derive_corrections, with_fitted_slopes
+from cutsmith.plans.calibration import SliceFit, derive_corrections, read_parameters, with_fitted_slopes
 from cutsmith.queries import calibration, calibration_sql
 from cutsmith.runtime import literal_table
 from cutsmith.sources.correction_files import correction_bins, read_correction_set
@@ -172,3 +172,28 @@ def test_an_unusable_correction_does_not_spoil_its_set(spark, folder):
     assert rows_of(bins) == [(0, 14, "ok", 0, 0, 1, 5), (0, 15, "ok", 0, 0, 1, 6), (0, 15, "ok", 1, 1, 2, 7)]
     quarantined = rows_of(spark.read.parquet(folder).where("reason != ''"), "set_id", "correction_no")
     assert quarantined == [(0, no) for no in range(len(broken))] + [(no, None) for no in range(1, len(bodies))]
+
+
+def test_more_groups_than_one_batch_are_all_fitted(spark, monkeypatch):
+    monkeypatch.setattr("cutsmith.operators.fitting.GROUPS_PER_BATCH", 2)
+    lines = points(spark, **{name: [(1, slope), (2, 2 * slope)] for slope, name in enumerate("abc", start=1)})
+    assert rows_of(fit_model(lines, ["name"], "y = A1 * x"), "a1", "a1_err") == near([(1, 0), (2, 0), (3, 0)])
+
+
+def test_a_fit_that_is_given_up_is_written_to_a_report(spark, folder):
+    fits = fit_model(points(spark, steep=[(x, x**3) for x in range(1, 6)]), ["name"], "y = pow(x, A1)", max_steps=2)
+    assert report_failures(fits, folder).count() == 1
+    assert rows_of(spark.read.csv(folder, header=True), "name", "converged") == [("steep", "false")]
+
+
+def test_models_are_published_with_errors_and_skipped_fits_are_reported(spark, folder):
+    rows = literal_table(spark, [(0.5, 1, 3), (0.5, 2, 5)], "eta double, a double, b double")
+    definitions = dict.fromkeys(("flat", "curved"), Profile("a", "b", Binning.from_edges([0, 1, 2]), statistic="none"))
+    derive_corrections(rows, definitions, folder, {"flat": "y = A1", "curved": "y = A1 + A2 * x + A3 * x * x"})
+    published = read_parameters(spark, folder).where("correction = 'flat'")
+    assert rows_of(published, "fit", "parameter", "value", "err") == near(
+        [("line", "A1", 2, None), ("line", "A2", 1, None), ("model", "A1", 4, 1)]
+    )
+    skipped = ["curved,0,model", "curved,1,line", "curved,1,model", "flat,1,line", "flat,1,model"]
+    _, *reported = Path(folder, "fits", "failures.csv").read_text().splitlines()
+    assert reported == [f"{fit},too few points" for fit in skipped]

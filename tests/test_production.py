@@ -8,9 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cutsmith.__main__ import main
+from cutsmith.operators.event_studies import event_problems, newest_attempts
 from cutsmith.operators.matching import NtupleSpec
 from cutsmith.plans import production
-from tests.support import electron, event, events, particle, rows_of
+from cutsmith.sources import files, raw_files
+from cutsmith.sources.flat_table import FlatTable, read_electrons
+from cutsmith.sources.tables import Tables
+from tests.support import electron, event, events, particle, rows_of, session_setting, shuffled_columns
 
 NARROW = NtupleSpec(electron_fields=["pt"])
 
@@ -73,14 +77,13 @@ def test_a_restart_keeps_finished_samples_and_never_reads_half_written_ones(spar
         prompt(3, 0, sample="void"),
         prompt(4, sample=""),
     )
-    assert production.produce_pending_samples(table.where("sample_name = 'Peak'"), folder, NARROW) == ["Peak"]
+    assert production.produce_pending_samples(table.where("sample_name = 'Peak'"), folder, NARROW) == 1
     finished = snapshot(f"{folder}/electrons/sample_name=Peak")
-    # What a crash might leave behind; the content is made up.
-    leftover = Path(folder, "electrons", "sample_name=peak", "write_id=0")
-    leftover.mkdir(parents=True)
-    (leftover / "part-0.parquet").write_bytes(b"PAR1 cut off")
+    production.write_samples(FlatTable(spark, folder), table, ["peak"], NARROW, run=1)
+    assert rows_of(spark.read.parquet(f"{folder}/electrons"), "event_id") == [(1,)] * 2
 
-    assert production.produce_pending_samples(table, folder, NARROW, samples_per_commit=2) == ["", "peak", "void"]
+    assert production.produce_pending_samples(table, folder, NARROW, samples_per_commit=2) == 3
+    assert spark.read.parquet(f"{folder}/electrons").count() == 6
     assert rows_of(production.finished_samples(spark, folder), "sample_name", "written_by_run", "n_prompt") == [
         ("", 2, 1),
         ("Peak", 1, 2),
@@ -89,7 +92,7 @@ def test_a_restart_keeps_finished_samples_and_never_reads_half_written_ones(spar
     ]
     complete = snapshot(folder)
     assert finished and finished.items() <= complete.items()
-    assert production.produce_pending_samples(table, folder, NARROW) == [] and snapshot(folder) == complete
+    assert production.produce_pending_samples(table, folder, NARROW) == 0 and snapshot(folder) == complete
 
 
 @pytest.mark.parametrize("order", [*list(permutations(range(3)))[::2], (2, 1, 0, 1, 2)])
@@ -101,8 +104,63 @@ def test_the_newest_attempt_wins_in_any_order(spark, folder, order):
     ]
     for batch_no in order:
         production.merge_deliveries(events(spark, *batches[batch_no]), folder, NARROW)
-    stored = rows_of(production.merged_electrons(spark, folder), "file_id", "attempt", "event_id", "electron_idx")
+    stored = rows_of(read_electrons(spark, folder), "file_id", "attempt", "event_id", "electron_idx")
     assert stored == [(1, 2, 1, 0), (1, 2, 1, 1), (3, 1, 4, 0)]
+    assert spark.read.parquet(f"{folder}/electrons").count() == 3
+    before = snapshot(folder)
+    assert not production.merge_deliveries(events(spark, *batches[0]), folder, NARROW) and snapshot(folder) == before
+
+
+@pytest.mark.parametrize("renames_before_stop", [0, 1])
+def test_a_merge_that_stops_among_its_renames_is_refused_until_it_is_completed(
+    spark, folder, monkeypatch, renames_before_stop
+):
+    awkward = "é a/b=c%2F:[x]"
+    production.merge_deliveries(events(spark, prompt(1, sample=awkward), prompt(2, file_id=2)), folder, NARROW)
+    moves = iter([files.move_existing] * renames_before_stop)
+    with monkeypatch.context() as broken, pytest.raises(StopIteration):
+        broken.setattr(files, "move_existing", lambda *arguments: next(moves)(*arguments))
+        production.merge_deliveries(events(spark, prompt(3, sample=awkward, attempt=2)), folder, NARROW)
+    with pytest.raises(RuntimeError, match="run it again"):
+        read_electrons(spark, folder)
+    assert not production.merge_deliveries(events(spark), folder, NARROW)
+    assert rows_of(read_electrons(spark, folder), "event_id", "sample_name") == [(2, "peak"), (3, awkward)]
+
+
+def test_a_large_sound_file_without_events_is_read(spark, tmp_path, folder):
+    empty = events(spark).toArrow().replace_schema_metadata({"notes": "n" * 5_000_000})
+    pq.write_table(empty, tmp_path / "large.parquet")
+    report = production.produce_from_files(spark, {"peak": {1: f"{tmp_path}/large.parquet"}}, folder, NARROW)
+    assert rows_of(report, "state", "n_events") == [("read", 0)] and read_electrons(spark, folder).count() == 0
+
+
+def test_a_list_of_several_batches_with_events_that_have_no_electron(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(raw_files, "FILES_PER_BATCH", 2)
+    for no in range(3):
+        pq.write_table(events(spark, prompt(1, no), prompt(2, 0), event(3, None)).toArrow(), tmp_path / f"{no}.parquet")
+    lists = {"": {no: f"{tmp_path}/{no}.parquet" for no in range(3)}}
+    report = production.produce_from_files(spark, lists, folder, NARROW)
+    assert rows_of(report, "file_id", "state", "n_events", "n_electrons") == [(no, "read", 3, no) for no in range(3)]
+    assert rows_of(read_electrons(spark, folder), "sample_name", "file_id") == [("", 1), ("", 2), ("", 2)]
+
+
+def test_whole_events_are_never_shuffled(spark, plain_dir):
+    collisions = Tables(spark, plain_dir).collisions
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        merged = production.delivered_electrons(collisions, newest_attempts(collisions), NtupleSpec())
+        fetched = production.fetch_events(collisions, event_problems(collisions))
+        shuffled = [*shuffled_columns(merged), *shuffled_columns(fetched)]
+    assert shuffled and not any({"truth", "reco"} & columns for columns in shuffled)
+
+
+def test_faulty_events_are_fetched_in_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(production, "KEYS_PER_FETCH", 2)
+    faulty = [event(no, None, [particle()], file_id=no % 3) for no in range(5)]
+    assert production.quarantine_events(events(spark, *faulty, prompt(9)), folder).count() == 5
+    assert rows_of(spark.read.parquet(folder), "event_id") == [(no,) for no in range(5)]
 
 
 def test_the_quarantine_holds_one_whole_copy_of_each_faulty_event(spark, folder):

@@ -8,6 +8,7 @@ from cutsmith.operators.quantiles import least_values_reaching, quantiles
 from cutsmith.operators.splitting import cap_rows, capped_sample, number_rows, split_rows
 from cutsmith.queries import calibration, calibration_sql, training, training_sql
 from cutsmith.runtime import literal_table
+from cutsmith.sources.splits import INDEX_COLUMN, read_mixed_split
 from tests.support import NAN, near, rows_of, run_sql, session_setting
 
 
@@ -120,3 +121,26 @@ def test_estimated_bounds_keep_their_rank_error(spark, data_dir):
         assert_within_ranks(row.q_high, own.value, 0.999, 0.0001)
         assert row.lo == near(pd.Series([own.min_value.max(), row.q_low, 0]).max())
         assert row.hi == near(pd.Series([own.max_value.max(), row.q_high]).min())
+
+
+@pytest.mark.parametrize("seed", [None, 42])
+def test_sizes_are_exact_when_every_row_has_copies(spark, seed):
+    rows = groups(spark, few=1, more=9).selectExpr("*", "explode(sequence(1, 7)) AS copy")
+    sizes = rows_of(split_rows(rows, 0.8, seed).groupBy("region", "split").count())
+    assert sizes == [("few", "train", 5), ("few", "valid", 2), ("more", "train", 50), ("more", "valid", 13)]
+
+
+def test_split_folders_with_differing_columns_are_matched_by_name(spark, tmp_path):
+    contents = {
+        "region=1/split=valid/cls=signal": {"weight": [2.0], "pt": [10.0], INDEX_COLUMN: [7]},
+        "region=1/split=valid/cls=background": {"pt": [20.0]},
+        "region=2/split=train/cls=signal": {"pt": [30.0], "other": [1]},
+    }
+    for place, columns in contents.items():
+        (tmp_path / place).mkdir(parents=True)
+        pd.DataFrame(columns).to_parquet(tmp_path / place / "rows.parquet")
+    valid = read_mixed_split(spark, str(tmp_path), "valid")
+    assert sorted(valid.columns) == ["cls", "pt", "region", "split", "weight"]
+    assert rows_of(valid, "region", "cls", "pt", "weight") == [("1", "background", 20, None), ("1", "signal", 10, 2)]
+    with pytest.raises(FileNotFoundError, match="region folders"):
+        read_mixed_split(spark, f"{tmp_path}/nowhere", "valid")

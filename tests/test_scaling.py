@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from cutsmith.operators.validation import HeldOut, overlaps
+from cutsmith.operators.working_points import WorkingPoints, selected_rows
 from cutsmith.queries import calibration, events, preparation, training, training_sql, validation, validation_sql
 from cutsmith.runtime import collect_model, pin, scratch_folder
 from cutsmith.sources import files
-from tests.support import assert_same_rows, physical_plan, run_sql, session_setting
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, session_setting, shuffled_columns
 
 # HotSpot only interprets methods with more bytes of code than this, which is several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -64,7 +66,6 @@ def test_scans_read_only_the_needed_columns_and_nested_fields(spark, plain_dir):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        pytest.param(training.score_candidates, training_sql.SCORE_CANDIDATES, id="scores"),
         pytest.param(training.cut_bounds, training_sql.CUT_BOUNDS, id="quantiles"),
         pytest.param(validation.reweighted_roc_points, validation_sql.REWEIGHTED_ROC_POINTS, id="reports"),
     ],
@@ -76,11 +77,38 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, p
         assert_same_rows(result, run_sql(statement, plain_dir))
 
 
-@pytest.mark.parametrize("name", ["roc_points", "efficiency_curve", "overtraining_check", "wp_overlap"])
-def test_results_are_the_same_when_working_points_are_too_many_to_compile(spark, plain_dir, monkeypatch, name):
-    monkeypatch.setattr("cutsmith.operators.working_points.MOST_COMPILED", 2)
-    expected = run_sql(getattr(validation_sql, name.upper()), plain_dir)
-    assert_same_rows(getattr(validation, name)(spark, plain_dir), expected)
+@pytest.mark.parametrize("cuts_per_broadcast", [1_000_000, 1_000])
+def test_training_rows_are_never_shuffled_for_scoring(spark, plain_dir, monkeypatch, cuts_per_broadcast):
+    monkeypatch.setattr("cutsmith.operators.scoring.CUTS_PER_BROADCAST", cuts_per_broadcast)
+    monkeypatch.setattr("cutsmith.operators.scoring.CUTS_PER_BATCH", 300)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        result = training.score_candidates(spark, plain_dir)
+        shuffled = shuffled_columns(result)
+        assert shuffled and not any({"matrix", "weight"} & columns for columns in shuffled)
+        assert_same_rows(result, run_sql(training_sql.SCORE_CANDIDATES, plain_dir))
+
+
+def test_hundreds_of_working_points_are_applied_and_compared(spark):
+    cuts = "array(struct('x' AS variable, double(NULL) AS lo, double(id) AS hi)) AS cuts"
+    names = ("'s' AS source", "'r' AS region", "format_string('%03d', id) AS wp", "id / 400 AS target_eff")
+    points = WorkingPoints.of(spark.range(400).selectExpr(*names, cuts))
+    rows = spark.range(0, 500, 100).selectExpr("'r' AS region", "'signal' AS cls", "double(id) AS x")
+    selected = rows_of(selected_rows(rows, points), "x", "n_passed", "tightest")
+    assert selected == [(x, 400 - x, f"{x:03d}") for x in range(0, 400, 100)]
+    compared = overlaps(HeldOut(rows, ("r",), ()), points).toPandas().set_index(["wp_a", "wp_b"])
+    assert len(compared) == 400 * 399 // 2 and compared.nested.all()
+    assert compared.loc[("050", "250"), ["n_both", "n_only_b", "n_neither"]].tolist() == [1, 2, 2]
+
+
+def test_a_large_summary_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert pin(spark.range(100).mapInArrow(count_rows, "id long"), limit=10).count() == computed.value == 100
 
 
 def test_a_large_summary_stays_in_the_shared_folder(spark):

@@ -33,6 +33,8 @@ def test_copies_across_a_restart_are_written_once_and_late_events_are_kept(spark
     stored = rows_of(ingest.read_ntuple(spark, folder), "event_id", "attempt", "electron_idx", "sample_name")
     assert stored == [(1, 1, 0, "peak"), (1, 1, 1, "peak"), (1, 2, 0, "peak"), (2, 1, 0, "other")]
     assert Path(folder, "electrons", "sample_name=other").is_dir()
+    assert "RocksDB" in Path(folder, "checkpoint", "offsets", "1").read_text()
+    assert spark.conf.get(ingest.STATE_STORE, None) is None
 
 
 def test_a_monitor_can_follow_the_output_of_the_labelling_stream(spark, tmp_path, folder):
@@ -41,7 +43,7 @@ def test_a_monitor_can_follow_the_output_of_the_labelling_stream(spark, tmp_path
     catalog = literal_table(spark, [("peak", "signal", 0.5, None)], CATALOG_SCHEMA)
     pt_histogram = monitors.raw_histograms(flat, catalog, standard_settings(), ["pt"])
     monitors.start_monitor(pt_histogram, str(tmp_path)).awaitTermination()
-    current = monitors.read_monitor(spark, str(tmp_path), pt_histogram.columns[:4])
+    current = monitors.read_monitor(spark, str(tmp_path))
     assert rows_of(current) == [("Barrel", "signal", "pt", 6, 1, 0.5)]
 
 
@@ -53,14 +55,14 @@ def test_events_are_distinct_across_batches_and_days_are_utc(spark, folder):
     with session_setting(spark, "spark.sql.session.timeZone", "Asia/Tokyo"):
         for batch in batches:
             deliver(events(spark, *batch), EVENTS_SCHEMA, monitor(monitors.daily_event_counts), folder)
-    assert rows_of(monitors.read_monitor(spark, folder, ["sample_name", "written_day"])) == [
+    assert rows_of(monitors.read_monitor(spark, folder)) == [
         ("peak", datetime.date(2025, 3, 3), 3, 2, 1, 15),
         ("peak", datetime.date(2025, 3, 20), 1, 1, 0, None),
     ]
 
 
-@pytest.mark.parametrize(("summary", "n_keys"), [(monitors.raw_histograms, 4), (monitors.daily_efficiency, 3)])
-def test_monitors_of_flat_files_equal_one_pass(spark, plain_dir, folder, summary, n_keys):
+@pytest.mark.parametrize("summary", [monitors.raw_histograms, monitors.daily_efficiency])
+def test_monitors_of_flat_files_equal_one_pass(spark, plain_dir, folder, summary):
     tables = Tables(spark, plain_dir)
 
     def aggregate(electrons):
@@ -69,7 +71,7 @@ def test_monitors_of_flat_files_equal_one_pass(spark, plain_dir, folder, summary
     for arrived in ("written_at >= '2025-03-15'", "written_at < '2025-03-15'"):
         deliver(tables.electrons.where(arrived), ELECTRONS_SCHEMA, monitor(aggregate), folder)
     expected = aggregate(tables.electrons)
-    assert_same_rows(monitors.read_monitor(spark, folder, expected.columns[:n_keys]), expected)
+    assert_same_rows(monitors.read_monitor(spark, folder), expected)
 
 
 def test_corrections_are_republished_and_a_failed_batch_counts_once(spark, folder, monkeypatch):

@@ -18,7 +18,7 @@ from cutsmith.operators.scoring import CUTS_PER_BATCH, passing_sums, score_candi
 from cutsmith.operators.search_space import Efficiencies, SearchSpace
 from cutsmith.operators.selection import CLASSES
 from cutsmith.plans import training as plans
-from cutsmith.queries import training, training_sql
+from cutsmith.queries import preparation_sql, training, training_sql
 from cutsmith.runtime import literal_table
 from cutsmith.settings import standard_settings
 from cutsmith.sources import wp_files
@@ -297,3 +297,84 @@ def test_genetic_working_points_nest(spark, plain_dir):
             recount.assert_allowed(region, "iso", thresholds, loosest)
             assert [first.train_eff_s, first.train_eff_b] == near(recount.efficiencies(region, "iso", thresholds))
             assert [first.eff_val, 1 - first.rej_val] == near(recount.efficiencies(region, "iso", thresholds, "valid"))
+
+
+def test_the_genetic_trainer_runs_a_final_search_and_can_aim_at_its_target(boxed, tmp_path, monkeypatch):
+    searches = []
+    monkeypatch.setattr(plans, "propose_settings", lambda *_: [GeneticSettings(30, 6), GeneticSettings(40, 12)])
+    monkeypatch.setattr(plans, "evolve", lambda *arguments: searches.append(arguments[1]) or evolve(*arguments))
+    chosen = standard_settings().override(regions=["Barrel"], genetic_targets=[0.6], genetic_objective="target")
+    found = plans.train_genetic_working_points(*boxed, chosen, str(tmp_path)).first()
+    assert len(searches) == 3 and searches[2] == GeneticSettings(found.pop_size, found.n_gen)
+    assert found.reached and 0.6 <= found.train_eff_s < 0.7 and found.train_eff_b < 0.7 * 0.15
+
+
+def test_a_missed_target_is_logged(boxed, folder, caplog):
+    plans.train_working_points(*boxed, standard_settings().override(regions=["Barrel"], targets=[1.0]), folder)
+    assert "WP100" in caplog.text and "misses its target" in caplog.text
+
+
+def test_the_optimizer_goes_on_while_it_gains():
+    rng, names = np.random.default_rng(3), "abcd"
+    classes = [dict(zip(names, rng.random((4, 3000)) ** power)) for power in (3, 1)]
+
+    def search(min_gain):
+        steps, reply = least_background(unit_space(*names), 0.6, OptimizerSettings(1, min_gain), seed=1), None
+        for n_scans in range(1000):
+            try:
+                wanted = steps.send(reply)
+            except StopIteration as finished:
+                return n_scans, finished.value.eff_b
+            reply = np.array([wanted.sums(columns, np.ones(3000)) / 3000 for columns in classes])
+
+    (few_scans, rough), (more_scans, fine) = search(min_gain=1), search(min_gain=0)
+    assert few_scans == 1 and 2 < more_scans < 50 and fine < rough
+
+
+def test_claims_equal_the_training_and_measurements_equal_a_recount(spark, plain_dir):
+    recount, compared = Recount(plain_dir), training.check_claimed_efficiencies(spark, plain_dir).toPandas()
+    raw = pd.read_parquet(f"{plain_dir}/electrons.parquet").drop(columns="npu")
+    campaign = run_sql(preparation_sql.PREPARED_WITHOUT_SPLIT, plain_dir).to_pandas().merge(raw, on="row_id")
+    assert len(compared) == 4 * sum(map(len, recount.cuts.values()))
+    for (region, tag), ladder in compared.groupby(["region", "tag"]):
+        bounds, rows = recount.cuts[region, tag].copy(), campaign[campaign.region == region]
+        for percent in (95, 90, 80, 70):
+            cuts = ladder[ladder.wp == f"WP{percent}"].set_index("variable").loc[bounds.index]
+            first, thresholds = cuts.iloc[0], cuts.hi.where(bounds.sign > 0, cuts.lo)
+            assert cuts[["bound_lo", "bound_hi"]].values.tolist() == near(bounds[["lo", "hi"]].values.tolist())
+            assert [first.eff_val, 1 - first.rej_val] == near(recount.efficiencies(region, tag, thresholds, "valid"))
+            passing = rows.weight * (rows[cuts.index].ge(cuts.lo) & rows[cuts.index].le(cuts.hi)).all(axis=1)
+            eff_b, eff_s = passing.groupby(rows.cls).sum() / rows.weight.groupby(rows.cls).sum()
+            assert [first.d_eff, first.d_rej] == near([eff_s - first.eff_val, 1 - eff_b - first.rej_val])
+            assert [first.n_background, first.n_signal] == rows.groupby("cls").size().tolist()
+            bounds["lo"] = bounds.lo.where(bounds.sign > 0, cuts.lo)
+            bounds["hi"] = bounds.hi.where(bounds.sign < 0, cuts.hi)
+
+
+def test_capped_studies_on_a_group_above_the_cap(spark, tmp_path):
+    rows = spark.range(160_000).selectExpr(
+        "id AS row_id",
+        "'Barrel' AS region",
+        "'train' AS split",
+        "IF(id < 150000, 'signal', 'background') AS cls",
+        "1D + id % 3 AS weight",
+        "id / 160000 AS x",
+    )
+    rows.write.parquet(f"{tmp_path}/prepared_electrons.parquet")
+    candidates = ((no, "Barrel", "t", [("x", "less", no / 20)]) for no in range(21))
+    literal_table(spark, candidates, CANDIDATES_SCHEMA).write.parquet(f"{tmp_path}/cut_candidates.parquet")
+
+    drawn = training.capped_sample(spark, str(tmp_path)).distinct()
+    assert rows_of(drawn.groupBy("cls", "n_drawn", "role").count()) == [
+        ("background", 10_000, "fit", 8_000),
+        ("background", 10_000, "test", 2_000),
+        ("signal", 100_000, "fit", 80_000),
+        ("signal", 100_000, "test", 20_000),
+    ]
+    estimated, exact = (
+        study(spark, str(tmp_path)).toPandas().set_index("candidate_id")
+        for study in (training.score_candidates_approx, training.score_candidates)
+    )
+    assert set(zip(estimated.n_signal_used, estimated.n_background_used)) == {(100_000, 10_000)}
+    misses = (estimated[["eff_s", "eff_b"]] - exact[["eff_s", "eff_b"]]).abs().max()
+    assert 0 < misses.eff_s < 0.02 and misses.eff_b < 1e-12

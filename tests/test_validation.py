@@ -1,5 +1,6 @@
 """Verdicts of working points and the reports built on them, on hand-worked rows."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -48,9 +49,8 @@ def test_windows_are_inclusive_and_missing_values_fail_only_real_cuts(spark):
         *[passes, on_bound, fails, fails],
         *[passes] * 4,
     ]
-    compiled = points.with_verdicts(rows).collect()
-    verdicts = [(point.wp, row.no, verdict) for row in compiled for point, verdict in zip(points.listed, row.verdicts)]
-    assert sorted(verdicts) == [row[:3] for row in decided]
+    passed = points.with_passed(rows).selectExpr("explode(passed_points.wp)", "no")
+    assert rows_of(passed) == [row[:2] for row in decided if row[2]]
 
 
 def test_curves_keep_empty_bins_and_guard_their_errors(spark, prepared):
@@ -100,7 +100,7 @@ def test_every_report_is_written_by_region(spark, prepared, folder):
     axes = {"a": [0, 6, 2]}
     settings = standard_settings().override(monitored=axes, studied=axes, validation_reweighting={"a": 2})
     points = WorkingPoints.of(table(spark, ("s", "r", "box", None, BOX), ("s", "nowhere", "box", None, BOX)))
-    roc = validate_working_points(prepared, points, settings, folder)
+    roc = validate_working_points(prepared, points, settings, folder)["roc_points"]
     assert rows_of(roc, "region", "eff_s", "eff_b") == [("r", 0.25, 1)]
     reports = ["cut_distribution", "efficiency_curve", "nminus1_distribution", "nminus1_efficiency", "roc_points"]
     assert sorted(path.parent.name for path in Path(folder).glob("*/region=r")) == reports
@@ -114,6 +114,28 @@ def test_a_cut_on_an_unknown_column_stops_before_any_scan(spark, prepared, folde
         validate_working_points(prepared, points, standard_settings(), folder)
 
 
+def test_bad_reweighting_settings_stop_before_any_scan(spark, prepared, folder):
+    points = points_in_r(spark, box=BOX)
+    for wrong in ({"validation_reweighted": "data"}, {"validation_reweighted": "signal"}):
+        with pytest.raises(ValueError, match="one each"):
+            standard_settings().override(**wrong)
+    with no_spark_job(spark), pytest.raises(MissingColumnError, match="validation_reweighting"):
+        validate_working_points(prepared, points, standard_settings().override(validation_reweighting={"z": 2}), folder)
+
+
+def test_signal_is_reweighted_on_fixed_and_ranged_bins_together(prepared):
+    held_out = HeldOut.of(prepared).reweighted({"a": 2, "b": Binning.equal(0, 1, 1)}, target="background")
+    signal = rows_of(held_out.rows.where("cls = 'signal'"), "a", "b", "weight")
+    assert signal == [(0, 0, 3), (0, 2, 3), (2, 0, 0), (2, 0, 0)]
+
+
+def test_the_threshold_table_quotes_awkward_names(spark, folder):
+    write_threshold_tables(table(spark, ('a,"b"', "x/y", "w\n1", None, [("v,1", 0, -1e30)])), folder)
+    with open(Path(folder, "x%2Fy.csv"), newline="") as written:
+        header, line = csv.reader(written)
+    assert header == ["variable", 'a,"b"/w\n1'] and line[0] == "v,1" and float(line[1]) == -1e30
+
+
 def test_the_threshold_table_orders_its_columns_by_number(spark, folder):
     points = points_in_r(spark, veto=[("a", 0, None)], WP100=[("b", 0, 0.03125)], WP9x1=BOX, WP5=[]).table
     write_threshold_tables(points, folder)

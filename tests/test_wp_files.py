@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from cutsmith.operators.working_points import WORKING_POINTS_SCHEMA
+from cutsmith.plans.training_report import compare_claims
 from cutsmith.plans.uploads import cut_windows, merge_uploads, newest_applicable, read_registry
 from cutsmith.runtime import literal_table
 from cutsmith.sources.store import Store
@@ -88,6 +89,31 @@ def test_files_round_trip_exactly_and_a_rerun_replaces_them(spark, folder):
     ]
 
 
+def test_bounds_beyond_the_open_ones_survive(spark, folder):
+    points = [("", "r", "wide", None, [("x", -3e38, 2e30), ("y", float("-inf"), float("inf"))])]
+    no_variables = literal_table(spark, [], CUT_VARIABLES_SCHEMA)
+    paths = write_files(literal_table(spark, points, WORKING_POINTS_SCHEMA), no_variables, folder)
+    assert rows_of(read_files(spark, paths), "source", "cuts") == [("", [("x", -3e38, 2e30), ("y", -1e30, 1e30)])]
+
+
+def test_metadata_is_kept_and_an_entry_without_claims_is_still_measured(spark, tmp_path, folder):
+    stated = {"eff_val": 0.75, "rej_val": 0.5, "bounds_used": {"x": [0, 4]}, "note": {"by": ["night shift"]}}
+    (tmp_path / "r.json").write_text(json.dumps({"a": {"cuts": {"x": 1}, **stated}, "b": {"cuts": {"x": 2}}}))
+    published = read_files(spark, {("s", "r"): f"{tmp_path}/r.json"})
+    assert [json.loads(metadata) for _, metadata in rows_of(published, "wp", "metadata")] == [stated, {}]
+    rows = [("r", "signal", 1, 1), ("r", "signal", 1, 2), ("r", "background", 1, 2)]
+    campaign = literal_table(spark, rows, "region string, cls string, weight double, x double")
+    compared = rows_of(compare_claims(campaign, published, folder), "wp", "bound_hi", "eff_s", "d_eff", "d_rej")
+    assert compared == [("a", 4, 0.5, -0.25, 0.5), ("b", None, 1, None, None)]
+
+
+def test_an_unusable_file_is_an_error_and_no_files_give_no_points(spark, tmp_path):
+    (tmp_path / "r.json").write_text("")
+    with pytest.raises(ValueError, match="source 's' for region 'r': the body is empty"):
+        read_files(spark, {("s", "r"): f"{tmp_path}/r.json"})
+    assert read_files(spark, {}).count() == 0
+
+
 def test_an_absent_file_is_an_error_that_names_its_source(spark, folder):
     with pytest.raises(FileNotFoundError, match="'tuned' for region 'Endcap'"):
         read_files(spark, {("tuned", "Endcap"): f"{folder}/Endcap.json"})
