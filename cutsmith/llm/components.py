@@ -30,5 +30,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         edges = scratch.table(_downhill(moved))
 
 
+def with_roots(components: DataFrame) -> DataFrame:
+    """``connected_components`` with a row for each root too."""
+    return components.union(components.selectExpr("root AS node", "root").distinct())
+
+
 def _downhill(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
