@@ -29,7 +29,7 @@ class ChainModel:
             inside += sum(filter(None, map(self.weights.get, features)))
         labels = [inside > outside]
         for choices in reversed(came_from_inside):
-            labels.append(choices[labels[-1]])
+            labels.append(choices[int(labels[-1])])
         return labels[-2::-1]
 
 

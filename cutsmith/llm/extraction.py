@@ -34,7 +34,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     a block, line-break tags included, becomes one space.
 
     Every row gets its own result, also a repeated one or one with other columns null. A null or empty page, or one
-    without an article, gives the empty text. Pages of any length and depth are read whole. Where labellings tie, a block
+    without an article, gives the empty text. Pages of any length and depth are read whole. On a tie, a block
     is left out. An empty table gives an empty result.
     """
 

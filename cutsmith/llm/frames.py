@@ -38,7 +38,7 @@ def join_fields(docs: DataFrame, found: DataFrame, **keys: Column) -> tuple[Data
 
 
 def on_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let a step drop rows and rewrite ``text``, and keep every other column as it was, whatever names the step uses."""
+    """Let a step drop rows and rewrite ``text``, and keep all other columns as they were, whatever names it uses."""
     name = unused_name()
     result = step(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(name)))
     return result.select(F.col(name).withField("text", F.col("text")).alias(name)).select(f"{name}.*")
@@ -56,6 +56,11 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of each row's ``doc_id``. Such rows grow with the corpus, so they are never broadcast."""
+    return texts.join(wanted.hint("merge"), "doc_id")
+
+
 def training_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows to fit a model on: those with the smallest hashes of ``key``, whatever the file layout."""
     rank = F.xxhash64(key)
@@ -101,7 +106,8 @@ def annotate(docs: DataFrame, column: str, schema: str, work: Callable[[pa.Array
     layout = pa.schema(to_arrow_type(struct))
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(work(part[0]), layout) for part in portions(pa.record_batch({"text": texts}))]
+        batches = portions(pa.record_batch({"text": texts}))
+        parts = [pa.RecordBatch.from_pydict(work(batch["text"]), layout) for batch in batches]
         return pa.Table.from_batches(parts, layout).to_struct_array().combine_chunks()
 
     # Marked so that a later filter on the result is not given a second evaluation of its own.

@@ -40,7 +40,14 @@ FAMILIES = {
     "cc-by-nd": Family(("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives")),
     "cc-by-sa": Family(("CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike")),
     "gpl": Family(
-        ("GNU General Public License", "GNU General Public License, version 3", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv3"),
+        (
+            "GNU General Public License",
+            "GNU General Public License, version 3",
+            "GNU GPL",
+            "GPL-2.0",
+            "GPL-3.0",
+            "GPLv3",
+        ),
         ("This program is free software: you can redistribute it under the terms of the GNU General Public License",),
     ),
     "isc": Family(
@@ -123,7 +130,10 @@ def starter_paragraphs(per_class: int = 160, seed: int = 0) -> Iterator[tuple[st
     for _ in range(per_class):
         for label, family in FAMILIES.items():
             cited = family.names and (not family.passages or draw.random() < 0.7)
-            text = draw.choice(_NOTICES).format(draw.choice(family.names)) if cited else excerpt(draw.choice(family.passages))
+            if cited:
+                text = draw.choice(_NOTICES).format(draw.choice(family.names))
+            else:
+                text = excerpt(draw.choice(family.passages))
             yield f"{chatter(3)} lorem {text}", label
         yield draw.choice(_NOTICES[1:]).format(draw.choice(_OTHER_NAMES).format("Lorem")), UNKNOWN
         yield excerpt(draw.choice(_LOOKALIKES)), NO_LICENCE

@@ -19,7 +19,8 @@ from cutsmith.llm.licence_texts import FAMILIES, NO_LICENCE, UNKNOWN, starter_pa
 
 # Words that are no evidence alone or beside each other. Without them most paragraphs have no feature at all.
 _STOP_WORDS = frozenset(
-    "a all an and any are as at be by for from if in is it lorem may not of on one or that the this to was with you".split()
+    """a all an and any are as at be by for from if in is it lorem may not of on one or that the this to was with
+    you""".split()
 )
 # A blank line, or a line break after the end of a sentence; other line breaks only wrap a paragraph.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
@@ -57,7 +58,7 @@ def train_licence_model(
     def examples(table: DataFrame) -> list:
         sample = training_sample(table.select("text", "family").dropna(), "text", sample_paragraphs)
         rows = sample.select("text", "family", let(_words(F.col("text")), _grams)).collect()
-        return sorted((text, family, [g for g in grams if not _STOP_WORDS.issuperset(g.split())]) for text, family, grams in rows)
+        return sorted((text, family, list(filter(_is_telling, grams))) for text, family, grams in rows)
 
     paragraphs, wordings = examples(labelled), examples(templates)
     classes = sorted({UNKNOWN, NO_LICENCE, *(family for _, family, _ in paragraphs)})
@@ -87,7 +88,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
     (how much of the n-grams of that family's closest template it contains) and ``family``: the predicted one if both
     numbers are high enough, and otherwise "unknown". Only paragraphs with an n-gram of the model are shuffled, as sums.
 
-    Every row gets a result, also a repeated one or one without an id; other columns are ignored. A null or empty text has
+    Every row gets a result, also a repeated one or one without an id; other columns are ignored. Null or empty text has
     an empty list. Tied classes are settled by name. Texts of any length are read whole; an empty table gives no rows.
     """
     keys, classes = ["doc_id", "text_hash"], range(len(model.classes))
@@ -128,6 +129,10 @@ def _grams(words: Column) -> Column:
     return F.array_union(words, F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1))))
 
 
+def _is_telling(gram: str) -> bool:
+    return not _STOP_WORDS.issuperset(gram.split())
+
+
 def _table(spark: SparkSession, rows: Iterable[Sequence], layout: str) -> DataFrame:
     """Rows as one literal in the query plan."""
     names = [column.split()[0] for column in layout.split(",")]

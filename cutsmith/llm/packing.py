@@ -1,4 +1,4 @@
-"""Pack tokenized documents into as few fixed-size training sequences as possible, cutting only those that are too long."""
+"""Pack tokenized documents into as few training sequences as possible, cutting only those that are too long."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) ->
     """Encode each document and cut it into pieces of ``capacity`` ids, of which the last may be shorter.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids`` (32-bit,
-    little-endian). Every row is encoded, also a repeated one or one without an id, and other columns are ignored. A null
+    little-endian). Every row is encoded, also a repeated one or one without an id; other columns are ignored. A null
     or empty text is one piece with the end id alone. An empty table gives an empty result.
     """
 
@@ -47,7 +47,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) ->
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Give every row with a ``length`` a ``sequence_id`` and its ``offset`` there, without gaps and within the capacity.
+    """Give every row with a ``length`` a ``sequence_id`` and an ``offset`` there, gapless and within the capacity.
 
     Only the histogram of lengths reaches the planner. Its plan says where the n-th piece of each length goes, and Spark
     numbers the pieces from a written table, so a repeated task places them alike.
@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids`` in a row, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids`` in a row, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(parts)
     ids = "aggregate(parts.ids, X'', (so_far, more) -> concat(so_far, more)) AS ids"

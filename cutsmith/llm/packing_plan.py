@@ -36,7 +36,7 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
-    """Fractional amounts of configurations of the sizes up to ``len(demand) - 1`` that about cover each size's demand."""
+    """Fractional amounts of configurations of sizes up to ``len(demand) - 1`` that about cover each size's demand."""
     sizes, solution = np.arange(len(demand)), Counter()
     prices, open_volume = np.where(demand > 0, sizes, 0.0), float(demand @ sizes)
     while open_volume > 0:
@@ -79,7 +79,7 @@ def _rounded(solution: Counter[Configuration], share: float) -> Iterator[tuple[C
 
 
 def _tightened(plan: Counter[Configuration], capacity: int) -> Counter[Configuration]:
-    """Rounding leaves small gaps in many sequences. Refill just those, if their gaps then add up to a saved sequence."""
+    """Rounding leaves small gaps in many sequences. Refill just those, if that saves a sequence."""
     loose = Counter({lengths: times for lengths, times in plan.items() if sum(lengths) < capacity})
     counts = np.zeros(capacity + 1, np.int64)
     for lengths, times in loose.items():

@@ -11,7 +11,9 @@ _BLOCK_TAGS = frozenset(
     thead tr ul""".split()
 )
 # Elements whose content a reader does not see as text.
-_UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that end without an end tag when one of the listed elements begins.
 _ENDED_BY = {
     "p": _BLOCK_TAGS - {"button"},
@@ -26,10 +28,10 @@ MAIN_TAGS = ("article", "main")
 MAIN_NAMES = ("article", "body", "content", "entry", "main", "post", "story", "text")
 SIDE_TAGS = ("aside", "button", "dialog", "footer", "form", "header", "menu", "nav")
 SIDE_NAMES = tuple(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies disclaimer discussion foot footer header login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo recommended related replies reply search share side sidebar signup social sponsor
-    sponsored subscribe tags toolbar widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies disclaimer discussion foot footer header login masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply search share side sidebar
+    signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -54,7 +56,8 @@ class Element:
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")) if attributes else ""
         words = set(map(str.lower, _NAME_WORD.findall(names)))
         # A header inside the main text holds its headline.
-        side = tag in SIDE_TAGS and (tag, self.role) != ("header", "main") or bool(words) and not words.isdisjoint(SIDE_NAMES)
+        side_tag = tag in SIDE_TAGS and (tag, self.role) != ("header", "main")
+        side = side_tag or any(word in SIDE_NAMES for word in words)
         main = tag in MAIN_TAGS or not words.isdisjoint(MAIN_NAMES)
         hidden = self.hidden or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
         role = "side" if side else "main" if main else self.role

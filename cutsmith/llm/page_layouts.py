@@ -28,7 +28,8 @@ def starter_pages(pages: DataFrame, sample_pages: int = 150, made_up_pages: int
 
     sample = training_sample(pages.select("page_id", "html"), "page_id", sample_pages)
     blank = pages.sparkSession.range(made_up_pages, numPartitions=4).selectExpr("id", "NULL")
-    return map_rows(sample.selectExpr("xxhash64(html) AS seed", "html").union(blank), "html string, main_text string", label)
+    sources = sample.selectExpr("xxhash64(html) AS seed", "html").union(blank)
+    return map_rows(sources, "html string, main_text string", label)
 
 
 def made_up_page(seed: int, article: list[str] | None = None) -> tuple[str, str]:
@@ -56,7 +57,8 @@ class _Layout:
         after = self._some(self._advert(), self._comments(), self._form(), self._sidebar())
         footer = self._side("footer", self._draw.choice(["&copy; {}", "<p>&copy; {}</p>"]).format(self._phrase(2, 12)))
         body = f"{before}{self._article(article)}{after}{self._some(footer, self._notice())}"
-        wrappers = ["{}"] * 5 + ["<div>{}</div>", '<div id="content">{}</div>', '<div class="has-sidebar">{}</div>', "<form>{}</form>"]
+        wrappers = ["{}"] * 5 + ["<div>{}</div>", '<div id="content">{}</div>']
+        wrappers += ['<div class="has-sidebar">{}</div>', "<form>{}</form>"]
         return f"<html><body>{self._draw.choice(wrappers).format(body)}</body></html>"
 
     def _article(self, texts: list[str]) -> str:
@@ -76,9 +78,8 @@ class _Layout:
         return self._marked(self._draw.choice(MAIN_TAGS), self._draw.choice(MAIN_NAMES), headline + body + ending)
 
     def _comments(self) -> str:
-        shape = self._draw.choice(["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", '<div class="text">{}</div>'])
-        if self._marks == ("nothing",):
-            shape = "<div>{}</div>"
+        shapes = ["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", '<div class="text">{}</div>']
+        shape = shapes[0] if self._marks == ("nothing",) else self._draw.choice(shapes)
         remarks = (
             self._some(f"<div>{self._phrase(1, 3)}</div>") + f"<p>{self._prose(self._draw.randint(1, 4))}</p>"
             for _ in range(self._draw.randint(1, 5))
@@ -86,7 +87,8 @@ class _Layout:
         return self._side(None, self._some(f"<h3>{self._phrase(1, 2)}</h3>") + "".join(map(shape.format, remarks)))
 
     def _sidebar(self) -> str:
-        return self._side("aside", self._some(f"<h3>{self._phrase(1, 3)}</h3>", f"<p>{self._prose(2)}</p>") + self._links())
+        blurb = self._some(f"<h3>{self._phrase(1, 3)}</h3>", f"<p>{self._prose(2)}</p>")
+        return self._side("aside", blurb + self._links())
 
     def _advert(self) -> str:
         return self._side(None, self._draw.choice(["{}", '<a href="/">{}</a>']).format(self._prose(1)))

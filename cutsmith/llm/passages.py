@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutsmith.llm.chaining import align_chain, chain_anchors
-from cutsmith.llm.frames import join_fields, let, map_rows, map_texts, merged_spans, unique_documents
+from cutsmith.llm.frames import join_fields, let, map_rows, map_texts, merged_spans, unique_documents, with_texts
 from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.words import Words
 
@@ -44,9 +44,9 @@ class PassageSettings:
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """One row per passage: words ``start:end`` of ``doc_id`` repeat ``source_start:source_end`` of a smaller ``source_id``.
+    """Per passage: words ``start:end`` of ``doc_id`` repeat ``source_start:source_end`` of a smaller ``source_id``.
 
-    Words are separated by ASCII white space, counted from 0 and compared by hash with A-Z lower-cased; ``edits`` of them
+    Words are split at ASCII white space, counted from 0 and compared by hash with A-Z lower-cased; ``edits`` of them
     differ. Every run of ``min_words`` words that an earlier document has too overlaps a passage. Passages may overlap
     each other. Repeats within one document are not looked for.
 
@@ -58,7 +58,7 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
 
 
 def drop_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """Per document: ``doc_id``, ``text`` without its passages, ``n_removed_words`` and the ``source_ids`` that keep them.
+    """Per document: ``doc_id``, ``text`` without its passages, ``n_removed_words`` and their ``source_ids``.
 
     Documents are those of ``find_passages``. A passage goes with the white space before it, and a null text stays null.
     """
@@ -114,10 +114,11 @@ def _seed_columns(batch: pa.RecordBatch, words: Words, numbers: np.ndarray, hash
 
 
 def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """The occurrences of the seeds that several documents have, with the place ``source_id``, ``source_at`` of the first."""
+    """The occurrences of seeds that several documents have, with ``source_id`` and ``source_at`` of the first."""
     seeds = scratch.table(seeds)
     spread = seeds.groupBy("seed").agg(F.expr("min(struct(doc_id, at)) AS first"), F.max("doc_id").alias("last"))
-    firsts = spread.where("first.doc_id < last").selectExpr("seed", "first.doc_id AS source_id", "first.at AS source_at")
+    source = ("first.doc_id AS source_id", "first.at AS source_at")
+    firsts = spread.where("first.doc_id < last").selectExpr("seed", *source)
     return scratch.table(seeds.join(scratch.table(firsts), "seed"))
 
 
@@ -158,7 +159,7 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
 
     places = chains.selectExpr("explode(array(own, source)) AS place")
     wanted = places.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place").alias("places"))
-    return map_texts(texts.join(wanted, "doc_id"), f"place {places.dtypes[0][1]}, words binary", work)
+    return map_texts(with_texts(wanted, texts), f"place {places.dtypes[0][1]}, words binary", work)
 
 
 def _align(chains: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -186,17 +187,20 @@ def _runs(texts: DataFrame, holders: DataFrame, settings: PassageSettings) -> Da
         numbers = np.flatnonzero(wanted & words.fits(settings.min_words))
         return _seed_columns(batch, words, numbers, words.grams(settings.min_words)[numbers].view(np.int64))
 
-    return map_texts(texts.join(holders.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "doc_id"), _SEEDS, work)
+    wanted = holders.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    return map_texts(with_texts(wanted, texts), _SEEDS, work)
 
 
 def _join_runs(repeats: DataFrame, settings: PassageSettings) -> DataFrame:
     """Make one passage of the repeated runs that follow each other word by word in both documents."""
     diagonal = ["doc_id", "source_id", "shift"]
     shifted = repeats.withColumn("shift", F.expr("source_at - at"))
-    streaks = shifted.withColumn("streak", F.col("at") - F.row_number().over(Window.partitionBy(diagonal).orderBy("at")))
+    place = F.row_number().over(Window.partitionBy(diagonal).orderBy("at"))
+    streaks = shifted.withColumn("streak", F.col("at") - place)
     joined = streaks.groupBy(*diagonal, "streak").agg(
         F.min("at").alias("start"), (F.max("at") + settings.min_words).alias("end")
     )
     return joined.selectExpr(
-        "doc_id", "source_id", "start", "end", "start + shift AS source_start", "end + shift AS source_end", "0 AS edits"
+        *("doc_id", "source_id", "start", "end"),
+        *("start + shift AS source_start", "end + shift AS source_end", "0 AS edits"),
     )

@@ -22,7 +22,7 @@ _STATES = len(ALPHABET) + 1
 # Words that names in source code, paths and addresses are commonly made of.
 IDENTIFIER_WORDS = """
     abstract access account adapter add api application array async auth base buffer build cache callback check class
-    client column com config connection content context controller count create current data database date default delete
+    client column com config connection content context controller count create current data date default delete
     description docs document download element enable error event exception factory field file filter find format
     function get group handler header html http image index info init input instance interface item java json key
     length library list listener load local manager map max message method model module name network node number object
@@ -35,7 +35,7 @@ IDENTIFIER_WORDS = """
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """Matches of ``regex`` whose ``group`` is at least ``min_length`` long. That group ends the match and is the secret."""
+    """A secret is a ``group`` of ``regex`` that has ``min_length`` characters or more. It must end the match."""
 
     kind: str
     regex: str
@@ -97,7 +97,8 @@ def starter_samples(docs: DataFrame, sample_documents: int = 200, per_class: int
     digest = F.sha2(number.cast("string"), 256)
     dense = F.base64(F.unhex(digest))
     plain = F.translate(dense, "+/=", "")
-    keys = F.array(digest, F.upper(digest), dense, F.translate(dense, "+/=", "-_"), plain, F.upper(plain), F.lower(plain))
+    url_safe = F.translate(dense, "+/=", "-_")
+    keys = F.array(digest, F.upper(digest), dense, url_safe, plain, F.upper(plain), F.lower(plain))
 
     parts = F.array(*(pick(vocabulary, draw) for draw in range(4)))
     titled = F.array_join(F.transform(parts, lambda part: F.initcap(part)), "")

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import chain, groupby
 
 import numpy as np
@@ -35,6 +35,8 @@ from cutsmith.sources import files
 # one-to-one mix of the document id, so an unknown id is never taken for a stored one.
 RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("start", "<i8"), ("n_tokens", "<i8")])
 _PLACE = RECORD.names[1:]
+# Documents within this many ids of a shard are read by the same task.
+_STRETCH_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class TokenStore:
             return self._ids(shard, int(records[0]["offset"]), int(records[0]["n_tokens"]))
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (32-bit, little-endian) for each distinct ``doc_id`` in ``keys``.
+        """For each distinct ``doc_id`` in ``keys``: its ``start``, ``n_tokens`` and ``ids`` (32-bit, little-endian).
 
         Ids that are null or not stored give no row.
         """
@@ -73,7 +75,8 @@ class TokenStore:
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
         schema = ", ".join(f"{name} long" for name in ("doc_id", *_PLACE))
         places = _with_part(wanted, self.n_parts).groupBy("part").applyInArrow(locate, schema)
-        in_file_order = places.repartition("shard", F.expr("offset div 1048576")).sortWithinPartitions("shard", "offset")
+        stretches = places.repartition("shard", F.expr(f"offset div {_STRETCH_TOKENS}"))
+        in_file_order = stretches.sortWithinPartitions("shard", "offset")
         return in_file_order.mapInArrow(self._payloads, "doc_id long, start long, n_tokens long, ids binary")
 
     def _probe(self, part: int, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +99,7 @@ class TokenStore:
         for name, in_shard in groupby(places, lambda place: place["shard"]):
             with _reading(f"{self.folder}/shards/{name}.bin") as shard:
                 for _, portion in groupby(in_shard, lambda place: place["offset"] * ID.itemsize // PORTION_BYTES):
-                    rows = [row | {"ids": self._ids(shard, row["offset"], row["n_tokens"]).tobytes()} for row in portion]
+                    rows = [own | {"ids": bytes(self._ids(shard, own["offset"], own["n_tokens"]))} for own in portion]
                     yield pa.RecordBatch.from_pylist(rows).select(["doc_id", "start", "n_tokens", "ids"])
 
     def _ids(self, shard: pa.NativeFile, offset: int, count: int) -> np.ndarray:
@@ -137,7 +140,7 @@ def write_token_store(
         shards = spark.read.parquet(f"{folder}/shard_list")
         store = TokenStore(folder, id_type, max(1, -(-places.count() // keys_per_part)))
         _write_index(places.join(shards, "shard").withColumn("start", F.expr("before + offset")), store)
-    files.write_text(spark, f"{folder}/store.json", json.dumps({k: v for k, v in asdict(store).items() if k != "folder"}))
+    files.write_text(spark, f"{folder}/store.json", json.dumps({"id_type": id_type, "n_parts": store.n_parts}))
     return store
 
 

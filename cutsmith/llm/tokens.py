@@ -96,7 +96,7 @@ class _WordMemory:
         self._ids, self._used, self._capacity = np.empty(2 * capacity, ID), 0, capacity
 
     def ids_of(self, data: bytes, cuts: np.ndarray, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words between the cuts, and the bounds of each word's ids. ``encode`` gets the unknown ones."""
+        """The ids of the words between the cuts, and the bounds of each word's ids. ``encode`` gets unknown words."""
         if self._used > self._capacity:
             self._hashes[:], self._used = 0, 0
         hashes = hash_ranges(data, cuts[:-1], cuts[1:])
@@ -109,7 +109,8 @@ class _WordMemory:
         ids, bounds = encode([data[start:end] for start, end in zip(cuts[new].tolist(), cuts[new + 1].tolist())])
         starts[unknown], sizes[unknown] = self._store(ids) + bounds[:-1][repeats], np.diff(bounds)[repeats]
         new = new[np.unique(slots[new], return_index=True)[1]]
-        self._hashes[slots[new]], self._starts[slots[new]], self._sizes[slots[new]] = hashes[new], starts[new], sizes[new]
+        taken = slots[new]
+        self._hashes[taken], self._starts[taken], self._sizes[taken] = hashes[new], starts[new], sizes[new]
         return self._ids[ranges(starts, sizes)], bounds_of(sizes)
 
     def _store(self, ids: np.ndarray) -> int:
