@@ -16,9 +16,10 @@ Configuration = tuple[int, ...]
 # The program is stated on this many equal classes of neighbouring lengths; rounding goes back to exact lengths.
 _CLASSES = 128
 # Each class is covered in about this many steps, over which its price falls by the factor exp(-_PRICE_FALL).
-_STEPS, _PRICE_FALL = 12, 0.1
+_STEPS, _PRICE_FALL = 8, 0.2
 # Only this share of a solution is rounded before the rest is solved again, which corrects what rounding shifted.
-_SHARES = (0.7, 0.7, 0.7, 1.0)
+# Prices carry over from one solution to the next, and the first ones only let them settle.
+_SHARES = (0.0, 0.0, 0.0, 0.7, 0.7, 0.7, 1.0)
 
 
 def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
@@ -28,17 +29,18 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """
     stock, plan = _Stock(counts), Counter()
     class_of = np.maximum(np.rint(np.linspace(0, min(_CLASSES, stock.capacity), len(counts))), 1).astype(np.int64)
+    prices = np.arange(class_of[-1] + 1.0)
     for share in _SHARES:
-        solution = solve_relaxation(np.bincount(class_of, stock.counts))
+        solution, prices = solve_relaxation(np.bincount(class_of, stock.counts), prices)
         for classes, amount in _rounded(solution, share):
             plan.update(stock.take([class_of == size for size in classes[:-1] or classes], amount))
     return _tightened(plan + stock.take_rest(), stock.capacity)
 
 
-def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
-    """Fractional amounts of configurations of sizes up to ``len(demand) - 1`` that about cover each size's demand."""
-    sizes, solution = np.arange(len(demand)), Counter()
-    prices, open_volume = np.where(demand > 0, sizes, 0.0), float(demand @ sizes)
+def solve_relaxation(demand: np.ndarray, prices: np.ndarray) -> tuple[Counter[Configuration], np.ndarray]:
+    """Fractional amounts of configurations that about cover the demand for each size, and the prices that result."""
+    solution, open_volume = Counter(), float(demand @ np.arange(len(demand)))
+    prices = np.where(demand > 0, prices, 0.0)
     while open_volume > 0:
         configuration = dearest_configuration(prices)
         used, times = np.unique(configuration, return_counts=True)
@@ -46,7 +48,7 @@ def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
         prices[used] *= np.exp(-_PRICE_FALL * amount * times / demand[used])
         solution[configuration] += amount
         open_volume -= amount * sum(configuration)
-    return solution
+    return solution, prices
 
 
 def dearest_configuration(prices: np.ndarray) -> Configuration:
