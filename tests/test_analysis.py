@@ -9,8 +9,11 @@ import pytest
 
 from cutsmith.__main__ import main
 from cutsmith.operators.columns import MissingColumnError
+from cutsmith.operators.corrections import step_functions
 from cutsmith.operators.selection import load_samples
+from cutsmith.operators.working_points import WorkingPoints
 from cutsmith.plans.analysis import StageRun, run_stages
+from cutsmith.plans.identification import select_electrons
 from cutsmith.plans.preparation import prepare_datasets
 from cutsmith.queries import analysis, analysis_sql, calibration_sql, preparation_sql
 from cutsmith.runtime import literal_table
@@ -116,6 +119,8 @@ def test_a_stage_can_start_from_an_existing_prepared_table(spark, plain_dir, fol
     histograms = run_stages(spark, {"output": folder, "prepared": path, "stages": stages})["inspect"]
     expected = pd.read_parquet(path).query("region == 'Endcap'").groupby("cls").eta.count()
     assert rows_of(histograms, "cls", "n") == list(expected.items())
+    written = pd.read_parquet(f"{folder}/inspect/run-0001/histograms/region=Endcap")
+    assert dict(zip(written.cls, written.n)) == expected.to_dict()
 
 
 def test_one_file_cap_replaces_those_of_a_stored_catalog(spark, plain_dir):
@@ -238,3 +243,15 @@ def test_without_shuffling_the_last_fifth_of_a_sample_folder_is_valid(spark, sam
     }
     valid = run_stages(spark, config)["prepare"].where("split = 'valid'")
     assert rows_of(valid, "pt") == [(pt,) for pt in range(44, 50)]
+
+
+def test_selected_electrons_are_written_by_sample_with_all_their_columns(spark, plain_dir, folder):
+    tables, settings = Tables(spark, plain_dir), standard_settings()
+    points = WorkingPoints.from_upper_limits(spark, "mine", {"Barrel": {"loose": {"hovere": 0.1}}})
+    select_electrons(tables.electrons, step_functions(tables.corrections), points, settings, folder)
+    expected = pd.read_parquet(tables.path("electrons")).query("abs(eta) < 1.442 and hovere <= 0.1")
+    expected = expected.set_index("row_id").sort_index().drop(columns="written_at")
+    written = pd.read_parquet(folder).astype({"sample_name": str}).set_index("row_id").sort_index()
+    assert len(list(Path(folder).glob("sample_name=*"))) == expected.sample_name.nunique()
+    assert {"written_at", *settings.variables, *settings.corrections} <= set(written.columns)
+    pd.testing.assert_frame_equal(written[expected.columns], expected)
