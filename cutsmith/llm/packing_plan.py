@@ -38,16 +38,19 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_relaxation(demand: np.ndarray, prices: np.ndarray) -> tuple[Counter[Configuration], np.ndarray]:
-    """Fractional amounts of configurations that about cover the demand for each size, and the prices that result."""
-    solution, open_volume = Counter(), float(demand @ np.arange(len(demand)))
-    prices = np.where(demand > 0, prices, 0.0)
-    while open_volume > 0:
-        configuration = dearest_configuration(prices)
+    """Fractional amounts of configurations that about cover the demand for each size, and the prices that result.
+
+    Every step covers a fixed share of some size's demand, and a size that is covered twice is withdrawn. So the number
+    of steps is bounded, also when a rare size fits into the gaps of a common one.
+    """
+    sizes, covered, solution, prices = np.arange(len(demand)), np.zeros(len(demand)), Counter(), prices.copy()
+    while covered @ sizes < demand @ sizes:
+        configuration = dearest_configuration(prices * (covered < 2 * demand))
         used, times = np.unique(configuration, return_counts=True)
         amount = (demand[used] / times).min() / _STEPS
         prices[used] *= np.exp(-_PRICE_FALL * amount * times / demand[used])
+        covered[used] += amount * times
         solution[configuration] += amount
-        open_volume -= amount * sum(configuration)
     return solution, prices
 
 
