@@ -21,7 +21,7 @@ BLOCK_ROWS = 32_768
 # Blocks hold few of the input's columns and are scanned hundreds of times, so one task takes over up to this many
 # input splits as long as every core keeps a few tasks.
 SPLITS_PER_TASK, TASKS_PER_CORE = 16, 2
-# The tasks' sums are added up on the cluster, this many at a time, until few and small enough ones are left to fetch.
+# Up to this many tasks' sums, of this size in all, are fetched as they are; otherwise Spark adds them up first.
 FAN_IN = 32
 FETCHED_BYTES = 1024 * 1024
 
@@ -113,12 +113,13 @@ class TrainingBlocks:
         if not measurements:
             return []
         ends = np.cumsum([math.prod(measurement.shape) + 1 for measurement in measurements])
-        partials = self._blocks.mapInArrow(_task_sums(measurements, self._variables, ends), "sums binary")
-        zeros, n_partials = np.zeros(2 * ends[-1]), self._n_partitions
-        while n_partials > np.clip(FETCHED_BYTES // zeros.nbytes, 1, FAN_IN):
-            n_partials = math.ceil(n_partials / FAN_IN)
-            partials = partials.repartition(n_partials).mapInArrow(_add_up, "sums binary")
-        sums = sum((np.frombuffer(part.as_buffer()) for part in partials.toArrow()["sums"]), zeros)
+        partials = self._blocks.mapInArrow(_task_sums(measurements, self._variables, ends), "sums array<double>")
+        sums = np.zeros(2 * ends[-1])
+        if self._n_partitions <= np.clip(FETCHED_BYTES // sums.nbytes, 1, FAN_IN):
+            sums = sum((part.values.to_numpy() for part in partials.toArrow()["sums"]), sums)
+        else:
+            places, totals = partials.selectExpr("posexplode(sums)").groupBy("pos").sum("col").toArrow().columns
+            sums[places.to_numpy()] = totals.to_numpy()
 
         efficiencies = []
         for measurement, own in zip(measurements, np.split(sums.reshape(2, -1), ends[:-1], axis=1)):
@@ -141,12 +142,6 @@ def _task_sums(measurements: Sequence[Measurement], variables: Sequence[str], en
                 for measurement, share in zip(measurements, shares):
                     if measurement.region == region:
                         share[class_no] += np.append(measurement.sums(columns, weights), weights.sum())
-        yield pa.record_batch([[sums.tobytes()]], ["sums"])
+        yield pa.record_batch([pa.ListArray.from_arrays([0, sums.size], sums.ravel())], ["sums"])
 
     return measure
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"]]
-    if parts:
-        yield pa.record_batch([[np.sum(parts, axis=0).tobytes()]], ["sums"])

@@ -27,7 +27,7 @@ STEP_TOLERANCE = 1e-9
 DIFFERENCE_STEP = 1e-5
 # Anything smaller counts as 0, so that a fit to values that are all 0 ends, which no relative tolerance would let it.
 NEGLIGIBLE = 1e-20
-# Groups are fitted this many at a time, which bounds the state on the driver.
+# Groups are fitted this many at a time, which bounds the state that is held outside Spark.
 GROUPS_PER_BATCH = 20_000
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.binning import Axes
-from cutsmith.functions.sql import named, quote
+from cutsmith.functions.sql import named, quote, text
 from cutsmith.operators.reweighting import cell_columns, cell_histogram
 from cutsmith.sources.store import Store
 
@@ -11,12 +11,12 @@ from cutsmith.sources.store import Store
 def merge_spectra(selected: DataFrame, grid: Axes, folder: str, batch_id: str) -> bool:
     """Add a batch of classified electrons to the stored cells. Returns False, doing nothing, if it is a replay."""
     store = Store(selected.sparkSession, folder)
-    if any(commit.note["batch_id"] == batch_id for commit in store.commits):
+    if store.latest and not store.commits().where(f"note.batch_id = {text(batch_id)}").isEmpty():
         return False
     edges = {name: list(binning.edges) for name, binning in grid.items()}
     cells = cell_histogram(selected, grid, "sample_weight")
-    if store.commits:
-        if store.commits[-1].note["edges"] != edges:
+    if store.latest:
+        if store.latest.note["edges"] != edges:
             raise ValueError(f"the histograms in {folder} were filled on another grid")
         cells = (
             cells.unionByName(store.read_latest("cells"))

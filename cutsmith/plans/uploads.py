@@ -32,7 +32,7 @@ def merge_uploads(uploads: DataFrame, folder: str) -> None:
     store = Store(uploads.sparkSession, folder)
     parsed = materialize(parse_uploads(uploads))
     contenders, rejected = parsed.where("reason IS NULL").select(*_UPLOAD, "points"), _unusable(parsed)
-    if store.commits:
+    if store.latest:
         contenders = contenders.unionByName(store.read_latest("registry"))
         rejected = rejected.join(store.read("quarantine"), "upload_id", "left_anti")
     store.commit(store.write({"registry": _newest(contenders), "quarantine": rejected}))

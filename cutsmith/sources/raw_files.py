@@ -11,7 +11,7 @@ from cutsmith.runtime import literal_table
 from cutsmith.sources import files
 
 READ, DAMAGED, ABSENT = "read", "damaged", "absent"
-# Lists are worked through in batches of this many files, which bounds what a plan, a broadcast and the driver hold.
+# Lists are worked through in batches of this many files, which bounds each plan, broadcast and fetched summary.
 FILES_PER_BATCH = 10_000
 
 

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cutsmith.functions.sql import is_in, text
+from cutsmith.functions.sql import text
 from cutsmith.operators.columns import with_columns
 from cutsmith.sources import files
 from cutsmith.sources.tables import read_table
@@ -31,12 +31,13 @@ class Write:
 
 
 class Store:
-    """The tables in a folder; ``commits`` lists their finished writes from oldest to newest."""
+    """The tables in a folder; ``latest`` is their newest finished write, or None."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
         names = [name for name in files.list_names(spark, f"{folder}/commits") if name.endswith(".json")]
-        self.commits = [Write(**json.loads(files.read_text(spark, f"{folder}/commits/{name}"))) for name in names]
+        self._n_commits = len(names)
+        self.latest = Write(**json.loads(files.read_text(spark, f"{folder}/commits/{names[-1]}"))) if names else None
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None) -> Write:
         """Write rows for some tables, each under its own folder columns. They stay invisible until ``commit``."""
@@ -50,21 +51,24 @@ class Store:
 
     def commit(self, write: Write, **note: Any) -> None:
         """Make all tables of a write visible at once."""
-        finished, path = replace(write, note=note), f"{self._folder}/commits/{len(self.commits):08d}.json"
+        finished, path = replace(write, note=note), f"{self._folder}/commits/{self._n_commits:08d}.json"
         files.write_text(self._spark, path, json.dumps(asdict(finished)))
-        self.commits.append(finished)
+        self.latest, self._n_commits = finished, self._n_commits + 1
+
+    def commits(self) -> DataFrame:
+        """The ``write_id`` and ``note`` of every commit; a noted value that is not text is given as JSON."""
+        return self._spark.read.json(f"{self._folder}/commits", "write_id string, note map<string, string>")
 
     def read(self, name: str) -> DataFrame:
         """A table's rows from every commit, with their ``write_id``."""
-        return self._read(name, self.commits)
+        return self._all_writes(name).join(self.commits(), "write_id", "semi")
 
     def read_latest(self, name: str) -> DataFrame:
         """The rows of the newest commit alone, for a table that each commit writes whole."""
-        return self._read(name, self.commits[-1:]).drop("write_id")
+        return self._all_writes(name).where(f"write_id = {text(self.latest.write_id)}").drop("write_id")
 
-    def _read(self, name: str, commits: Sequence[Write]) -> DataFrame:
-        if not commits:
+    def _all_writes(self, name: str) -> DataFrame:
+        if self.latest is None:
             raise FileNotFoundError(f"nothing has been committed in {self._folder}")
-        schema, partition_by = StructType.fromJson(commits[-1].schemas[name]), commits[-1].partition_by.get(name, ())
-        rows = read_table(self._spark, f"{self._folder}/{name}", schema, partition_by)
-        return rows.where(is_in("write_id", (commit.write_id for commit in commits)))
+        schema, partition_by = StructType.fromJson(self.latest.schemas[name]), self.latest.partition_by.get(name, ())
+        return read_table(self._spark, f"{self._folder}/{name}", schema, partition_by)
