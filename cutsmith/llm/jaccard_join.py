@@ -4,9 +4,10 @@ Shingles are ordered by how common they are. If two sets are similar enough, the
 shingle, and with ``m - 1`` more shingles each they share ``m``. Every document lengthens its prefix as far as the
 estimated cost of its candidates falls, and a pair is verified only if it has as many matches as its lengths demand.
 
-Documents with equal sets are joined as one. The others are dealt into cells of bounded size, and two cells whose
-prefixes match are compared in one task, which returns link counts and a spanning forest. A large group of near copies
-is thus spread over many tasks, and its pairs never become rows.
+Documents with equal sets are joined as one. The others are grouped into themes by their commonest prefix shingle, and
+each theme is dealt into cells of bounded size. Two cells of matching themes are a tile; one task compares them and
+returns a spanning forest, so pairs of documents never become rows. A crowd of near copies is first connected through
+one of its cells, in linear time, and documents that are known to be connected are not compared again.
 """
 
 from collections.abc import Iterator
@@ -19,8 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutsmith.llm.components import connected_components
-from cutsmith.llm.frames import join_fields, lists, map_texts, portions, unique_documents
+from cutsmith.llm.components import connected_components, with_roots
+from cutsmith.llm.frames import join_fields, lists, map_texts, portions, unique_documents, with_texts
 from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.words import Words, bounds_of
 
@@ -47,11 +48,12 @@ class JoinSettings:
             raise ValueError("shingle_words must be positive and min_percent between 1 and 100")
 
 
-def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the documents that it links with.
+def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle has them all
-    as its one shingle. Shingles are compared by 64-bit hash. ``component_id`` is the smallest id that links reach.
+    as its one shingle. Shingles are compared by 64-bit hash. ``count_links`` adds ``n_links``, the number of documents
+    that each links with; that needs every pair of different near copies verified, also within a crowd.
 
     A null or empty text has no shingles and links with nothing. Rows without an id are left out, and rows that share an
     id are one document with the greatest of their texts. Other columns are ignored. Texts of any length are read whole,
@@ -60,30 +62,31 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     spark, texts = docs.sparkSession, unique_documents(docs)
     counters = spark.sparkContext.broadcast(_count_shingles(texts, settings))
     with Scratch(spark) as scratch:
-        signed = scratch.table(_sign(texts, counters, settings))
-        sets = signed.where("n_shingles > 0").groupBy("digest")
-        sets = scratch.table(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-        hits = _shared_prefixes(signed.join(sets, F.expr("doc_id = node"), "semi"), scratch)
-        sizes = signed.join(sets, F.expr("doc_id = node")).select("doc_id", "n_shingles", "copies")
-        placed = _deal_into_cells(hits, sizes, settings, scratch)
-        tiles = _matching_cells(hits, placed, scratch)
-        linked = scratch.table(_compare(tiles, placed, texts, counters, settings))
-
-        roots = connected_components(linked.select("node", "neighbour"), scratch)
+        with Scratch(spark) as prefixes:
+            signed = prefixes.table(_sign(texts, counters, settings))
+            distinct = prefixes.table(_distinct_sets(signed))
+            members, sets = (scratch.table(table.drop("matches", "prefix")) for table in (signed, distinct))
+            hits = _shared_prefixes(distinct, scratch)
+        themed = scratch.table(_themed(hits, sets))
+        loaded = scratch.table(_load_sets(with_texts(themed, texts), counters, settings))
+        known = spark.range(0).selectExpr("id AS node", "id AS root")
+        if not count_links:
+            known, themed = _connect_crowds(themed, loaded, settings, scratch) or (known, themed)
+        themes = scratch.table(_themes(themed, settings))
+        tiles = scratch.table(_matching_tiles(hits, themed, themes, scratch))
+        linked = scratch.table(_compare(tiles, themed.join(themes, "theme"), loaded, settings))
+
+        roots = connected_components(linked.select("node", "neighbour").union(known), scratch)
         degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
-        outcomes = scratch.table(sets.join(roots, "node", "left").join(degrees, "node", "left"))
-        return lasting_table(
-            signed.join(outcomes, "digest", "left").selectExpr(
-                "doc_id",
-                "n_shingles",
-                "coalesce(root, node, doc_id) AS component_id",
-                "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-            )
-        )
+        nodes = sets.selectExpr("digest", "doc_id AS node", "copies")
+        outcomes = scratch.table(nodes.join(roots, "node", "left").join(degrees, "node", "left"))
+        columns = ["doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id"]
+        columns += ["coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"] * count_links
+        return lasting_table(members.join(outcomes, "digest", "left").selectExpr(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep the smallest id of each of the ``similarity_groups``, with all its rows and columns, and rows without an id."""
+    """Keep the rows, with all columns, that have the smallest id of one of the ``similarity_groups``, or no id."""
     later = similarity_groups(docs, settings).where("doc_id != component_id").select("doc_id")
     joined, duplicate = join_fields(docs, later, doc_id=F.col("doc_id"))
     return joined.where(F.col(duplicate).isNull()).drop(duplicate)
@@ -124,7 +127,8 @@ def _count_shingles(texts: DataFrame, settings: JoinSettings) -> np.ndarray:
     def as_rows(counts: np.ndarray) -> pa.RecordBatch:
         segments = counts.reshape(_SEGMENTS, -1)
         used = np.flatnonzero(segments.any(axis=1))
-        return pa.record_batch({"segment": used, "counts": pa.array([segments[n].tobytes() for n in used], pa.binary())})
+        packed = pa.array([segments[n].tobytes() for n in used], pa.binary())
+        return pa.record_batch({"segment": used, "counts": packed})
 
     def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         segments = np.zeros((_SEGMENTS, _SEGMENT_SIZE), np.int64)
@@ -149,7 +153,9 @@ def _count_shingles(texts: DataFrame, settings: JoinSettings) -> np.ndarray:
     return np.clip(counts - int(np.median(counts)), -(2**31), 2**31 - 1).astype(np.int32)
 
 
-def _ordered_sets(texts: pa.Array, counters: np.ndarray, settings: JoinSettings) -> Iterator[tuple[np.ndarray, int, int]]:
+def _ordered_sets(
+    texts: pa.Array, counters: np.ndarray, settings: JoinSettings
+) -> Iterator[tuple[np.ndarray, int, int]]:
     """Each text's shingles from rare to common, the matches that it demands and the length of its prefix."""
     for shingles in _shingle_sets(texts, settings.shingle_words):
         excess = counters[shingles & (_COUNTERS - 1)]
@@ -172,58 +178,97 @@ def _sign(texts: DataFrame, counters: Broadcast, settings: JoinSettings) -> Data
     return map_texts(texts, "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>", work)
 
 
-def _shared_prefixes(signed: DataFrame, scratch: Scratch) -> DataFrame:
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """Each distinct set once, under the smallest id that has it and with its number of ``copies``."""
+    same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "matches", "prefix"))
+    equal = signed.where("n_shingles > 0").groupBy("digest")
+    return equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_for_all)
+
+
+def _shared_prefixes(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The prefix shingles that other prefixes have too, with the number of those and the fewest matches they demand."""
-    postings = signed.selectExpr("doc_id", "matches", "explode(prefix) AS shingle")
+    postings = sets.selectExpr("doc_id", "matches", "explode(prefix) AS shingle")
     counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("matches").alias("fewest"))
     return scratch.table(postings.join(scratch.table(counted.where("holders > 1")), "shingle"))
 
 
-def _deal_into_cells(hits: DataFrame, sizes: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """Give a cell to each document with enough hits for any partner. Those with the same commonest hit go together."""
+def _themed(hits: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents that have enough hits for some partner, with their commonest hit as ``theme``."""
     commonest = F.expr("max_by(shingle, struct(holders, shingle)) AS theme")
     hopeful = hits.groupBy("doc_id").agg(commonest, F.expr("count(*) >= min(fewest) AS enough")).where("enough")
-    themed = scratch.table(hopeful.join(sizes, "doc_id"))
-    n_cells = F.expr(f"ceil(sum(n_shingles + {_DOCUMENT_WEIGHT}) / {settings.cell_shingles}) AS n_cells")
-    themes = scratch.table(themed.groupBy("theme").agg(n_cells))
-    cell = "xxhash64(theme, pmod(xxhash64(doc_id), n_cells)) AS cell"
-    return scratch.table(themed.join(themes, "theme").selectExpr("doc_id", "copies", cell))
+    return hopeful.join(sets, "doc_id").selectExpr("doc_id", "n_shingles", "copies", "theme", "false AS in_crowd")
+
 
+def _themes(themed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each theme's number of cells, and whether its documents are yet to be compared with each other."""
+    n_cells = F.expr(f"ceil(sum(n_shingles + {_DOCUMENT_WEIGHT}) / {settings.cell_shingles})")
+    undecided = F.expr("count(*) > 1 AND NOT every(in_crowd) AS undecided")
+    return themed.groupBy("theme").agg(F.least(n_cells, F.count("*")).alias("n_cells"), undecided)
 
-def _matching_cells(hits: DataFrame, placed: DataFrame, scratch: Scratch) -> DataFrame:
-    """``cells``: two cells with enough shared prefix shingles for a link between them, or one with several documents."""
-    held = scratch.table(hits.join(placed, "doc_id").groupBy("shingle", "cell").agg(F.min("matches").alias("matches")))
+
+def _connect_crowds(
+    themed: DataFrame, loaded: DataFrame, settings: JoinSettings, scratch: Scratch
+) -> tuple[DataFrame, DataFrame] | None:
+    """Compare the cells of each large theme with its first one, and make each component that results a theme.
+
+    Returns those components and the documents with their new themes, or None if no theme is large.
+    """
+    large = scratch.table(_themes(themed, settings).where("n_cells > 2"))
+    if large.isEmpty():
+        return None
+    spokes = large.selectExpr("theme AS a", "0L AS i", "theme AS b", "explode(sequence(0, n_cells - 1)) AS j")
+    links = _compare(_as_tiles(spokes), themed.join(large, "theme"), loaded, settings)
+    known = connected_components(links.select("node", "neighbour"), scratch)
+    regrouped = themed.join(with_roots(known), F.expr("doc_id = node"), "left")
+    regrouped = regrouped.withColumns({"theme": F.coalesce("root", "theme"), "in_crowd": F.col("root").isNotNull()})
+    return known, scratch.table(regrouped.select(*themed.columns))
+
+
+def _matching_tiles(hits: DataFrame, themed: DataFrame, themes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The tiles within undecided themes, and between themes that share enough prefix shingles for a link."""
+    held = scratch.table(hits.join(themed, "doc_id").groupBy("shingle", "theme").agg(F.min("matches").alias("matches")))
     between = (
-        held.alias("a")
-        .join(held.alias("b"), F.expr("a.shingle = b.shingle AND a.cell < b.cell"))
-        .groupBy("a.cell", "b.cell")
-        .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
+        held.toDF("shingle", "a", "matches_a")
+        .join(held.toDF("shingle", "b", "matches_b"), "shingle")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.expr("count(*) >= min(least(matches_a, matches_b)) AS enough"))
         .where("enough")
-        .selectExpr("array(a.cell, b.cell) AS cells")
+        .select("a", "b")
     )
-    return scratch.table(between.union(placed.groupBy("cell").count().where("count > 1").selectExpr("array(cell)")))
+    pairs = between.union(themes.where("undecided").select("theme", "theme"))
+    for theme, cell in (("a", "i"), ("b", "j")):
+        cells = themes.selectExpr(f"theme AS {theme}", f"explode(sequence(0, n_cells - 1)) AS {cell}")
+        pairs = pairs.join(cells, theme)
+    return _as_tiles(pairs.where("a != b OR i <= j"))
 
 
-def _compare(
-    tiles: DataFrame, placed: DataFrame, texts: DataFrame, counters: Broadcast, settings: JoinSettings
-) -> DataFrame:
-    """For each tile and linked document in it: its links there, and a document that they connect it with."""
+def _as_tiles(pairs: DataFrame) -> DataFrame:
+    """Cell ``i`` of theme ``a`` and cell ``j`` of theme ``b`` as a list of one or two ``cells``."""
+    return pairs.selectExpr("array_distinct(array(xxhash64(a, i), xxhash64(b, j))) AS cells")
 
-    def load(batch: pa.RecordBatch) -> dict:
+
+def _load_sets(wanted: DataFrame, counters: Broadcast, settings: JoinSettings) -> DataFrame:
+    def work(batch: pa.RecordBatch) -> dict:
         sets, _, lengths = zip(*_ordered_sets(batch["text"], counters.value, settings))
-        kept = {name: batch[name] for name in ("cell", "doc_id", "copies")}
-        return kept | {"prefix": lengths, "shingles": [shingles.tobytes() for shingles in sets]}
+        return {"doc_id": batch["doc_id"], "prefix": lengths, "shingles": [shingles.tobytes() for shingles in sets]}
+
+    return map_texts(wanted.select("doc_id", "text"), "doc_id long, prefix long, shingles binary", work)
+
+
+def _compare(tiles: DataFrame, themed: DataFrame, loaded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each tile and linked document in it: its links there, and a document that they lead to."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_link_tile([_Cell(members) for members in tile.as_py()], settings.min_percent) for tile in batch[0]]
+            found = [_link_tile(list(map(_Cell, tile.as_py())), settings.min_percent) for tile in batch["sides"]]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "neighbour", "links"])
 
-    sides = tiles.selectExpr("cells", "explode(cells) AS cell")
-    wanted = texts.join(placed.join(sides, "cell", "semi"), "doc_id")
-    loaded = map_texts(wanted, "cell long, doc_id long, copies long, prefix long, shingles binary", load)
-    cells = loaded.groupBy("cell").agg(F.expr("collect_list(struct(doc_id, copies, prefix, shingles)) AS members"))
-    filled = sides.join(cells, "cell").groupBy("cells").agg(F.collect_list("members")).drop("cells")
+    placed = themed.selectExpr("doc_id", "copies", "xxhash64(theme, pmod(xxhash64(doc_id), n_cells)) AS cell")
+    members = F.expr("collect_list(struct(doc_id, copies, prefix, shingles)) AS members")
+    cells = loaded.join(placed.hint("merge"), "doc_id").groupBy("cell").agg(members)
+    sides = tiles.selectExpr("cells", "explode(cells) AS cell").join(cells, "cell")
+    filled = sides.groupBy("cells").agg(F.collect_list("members").alias("sides")).where("size(sides) = size(cells)")
     return filled.mapInArrow(link, "node long, neighbour long, links long")
 
 
