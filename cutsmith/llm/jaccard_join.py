@@ -87,7 +87,7 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings(),
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the rows, with all columns, that have the smallest id of one of the ``similarity_groups``, or no id."""
-    later = similarity_groups(docs, settings).where("doc_id != component_id").select("doc_id")
+    later = lasting_table(similarity_groups(docs, settings).where("doc_id != component_id").select("doc_id"))
     joined, duplicate = join_fields(docs, later, doc_id=F.col("doc_id"))
     return joined.where(F.col(duplicate).isNull()).drop(duplicate)
 
