@@ -68,10 +68,12 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings(),
             members, sets = (scratch.table(table.drop("matches", "prefix")) for table in (signed, distinct))
             hits = _shared_prefixes(distinct, scratch)
         themed = scratch.table(_themed(hits, sets))
-        loaded = scratch.table(_load_sets(with_texts(themed, texts), counters, settings))
+        large = scratch.table(_themes(themed, settings).where("n_cells > 2"))
+        wanted = themed.join(large, "theme", "left").selectExpr("doc_id", "n_cells IS NOT NULL AS in_large_theme")
+        loaded = scratch.table(_load_sets(with_texts(wanted, texts), counters, settings))
         known = spark.range(0).selectExpr("id AS node", "id AS root")
-        if not count_links:
-            known, themed = _connect_crowds(themed, loaded, settings, scratch) or (known, themed)
+        if not count_links and not large.isEmpty():
+            known, themed = _connect_crowds(large, themed, loaded.where("in_large_theme"), settings, scratch)
         themes = scratch.table(_themes(themed, settings))
         tiles = scratch.table(_matching_tiles(hits, themed, themes, scratch))
         linked = scratch.table(_compare(tiles, themed.join(themes, "theme"), loaded, settings))
@@ -207,15 +209,12 @@ def _themes(themed: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _connect_crowds(
-    themed: DataFrame, loaded: DataFrame, settings: JoinSettings, scratch: Scratch
-) -> tuple[DataFrame, DataFrame] | None:
-    """Compare the cells of each large theme with its first one, and make each component that results a theme.
+    large: DataFrame, themed: DataFrame, loaded: DataFrame, settings: JoinSettings, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Compare the cells of each ``large`` theme with its first one, and make each component that results a theme.
 
-    Returns those components and the documents with their new themes, or None if no theme is large.
+    Returns those components, and all documents with their new themes.
     """
-    large = scratch.table(_themes(themed, settings).where("n_cells > 2"))
-    if large.isEmpty():
-        return None
     spokes = large.selectExpr("theme AS a", "0L AS i", "theme AS b", "explode(sequence(0, n_cells - 1)) AS j")
     links = _compare(_as_tiles(spokes), themed.join(large, "theme"), loaded, settings)
     known = connected_components(links.select("node", "neighbour"), scratch)
@@ -251,9 +250,10 @@ def _as_tiles(pairs: DataFrame) -> DataFrame:
 def _load_sets(wanted: DataFrame, counters: Broadcast, settings: JoinSettings) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
         sets, _, lengths = zip(*_ordered_sets(batch["text"], counters.value, settings))
-        return {"doc_id": batch["doc_id"], "prefix": lengths, "shingles": [shingles.tobytes() for shingles in sets]}
+        kept = {name: batch[name] for name in ("doc_id", "in_large_theme")}
+        return kept | {"prefix": lengths, "shingles": [shingles.tobytes() for shingles in sets]}
 
-    return map_texts(wanted.select("doc_id", "text"), "doc_id long, prefix long, shingles binary", work)
+    return map_texts(wanted, "doc_id long, in_large_theme boolean, prefix long, shingles binary", work)
 
 
 def _compare(tiles: DataFrame, themed: DataFrame, loaded: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -267,8 +267,11 @@ def _compare(tiles: DataFrame, themed: DataFrame, loaded: DataFrame, settings: J
     placed = themed.selectExpr("doc_id", "copies", "xxhash64(theme, pmod(xxhash64(doc_id), n_cells)) AS cell")
     members = F.expr("collect_list(struct(doc_id, copies, prefix, shingles)) AS members")
     cells = loaded.join(placed.hint("merge"), "doc_id").groupBy("cell").agg(members)
-    sides = tiles.selectExpr("cells", "explode(cells) AS cell").join(cells, "cell")
-    filled = sides.groupBy("cells").agg(F.collect_list("members").alias("sides")).where("size(sides) = size(cells)")
+    # Only the first of two cells travels, to where the last one lies.
+    pairs = tiles.where("size(cells) = 2").selectExpr("cells[0] AS cell", "cells[1] AS host")
+    visits = pairs.join(cells, "cell").selectExpr("host AS cell", "array(members) AS guests")
+    alone = tiles.where("size(cells) = 1").selectExpr("cells[0]", "array()")
+    filled = visits.union(alone).join(cells.hint("merge"), "cell").selectExpr("guests || array(members) AS sides")
     return filled.mapInArrow(link, "node long, neighbour long, links long")
 
 
