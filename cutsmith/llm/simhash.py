@@ -1,52 +1,48 @@
 """SimHash (Charikar, 2002) as a DataFrame aggregation: each bit is the majority of that bit in the features' hashes.
 
-One sum per bit would be slow, so a long holds several counters side by side. A row adds up 7 features in 21 counters of
-3 bits, and the aggregation adds up the rows in 3 counters of 21 bits.
+The projection is sparse: a feature votes in one block of the hash only. A changed feature therefore leaves all other
+blocks as they were, whereas in a dense SimHash of a short text it flips some bits of every block.
+
+One sum per bit would be slow, so a long holds 3 counters of 21 bits side by side.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HASH_BITS = 63
-# With at most this many features, no wide counter overflows and its top bit is free to hold the verdict.
-MAX_FEATURES = 1 << 20
+_COUNTERS, _WIDTH = 3, 21
+_ONES = sum(1 << counter * _WIDTH for counter in range(_COUNTERS))
 
-_NARROW, _WIDE, _PER_ROW = 3, 21, 7
+# With at most this many features, no counter overflows and its top bit is free to hold the verdict.
+MAX_FEATURES = 1 << (_WIDTH - 1)
 
 
-def simhashes(rows: DataFrame, key: str, n_hashes: int) -> DataFrame:
-    """``simhash``, a list of ``n_hashes`` longs of 63 bits, for each row with a unique ``key`` and some ``features``.
+def simhash_blocks(rows: DataFrame, blocks: int, block_bits: int) -> DataFrame:
+    """Replace ``features``, a list of integers, by each block's ``bits_<n>`` and its number of ``voters_<n>``.
 
-    A tied bit is 0. There is no shuffle if the rows are already grouped by their key.
+    The other columns must identify a row, and there is no shuffle if the rows are already grouped by one of them.
+    A tied bit is 0, and so is a block without voters.
     """
-    hashes, places = range(n_hashes), range(_PER_ROW)
-    starts = f"explode(sequence(0, greatest(size(features) - 1, 0), {_PER_ROW})) AS start"
-    chunks = rows.selectExpr(key, "features", starts).selectExpr(
-        key,
-        f"least(size(features) - start, {_PER_ROW}) AS filled",
-        *(f"nvl(get(features, start + {place}), 0) AS f{place}" for place in places),
-    )
-    hashed = chunks.selectExpr(
-        key, "filled", *(f"if(filled > {p}, xxhash64({n}, f{p}), 0L) AS h{n}_{p}" for n in hashes for p in places)
-    )
-
-    def narrow(n: int, shift: int) -> str:
-        return " + ".join(f"((h{n}_{p} >>> {shift}) & {_ones(_NARROW)}L)" for p in places) + f" AS c{n}_{shift}"
-
-    def wide(n: int, bit: int) -> Column:
-        shift = bit % _NARROW
-        return F.expr(f"sum((c{n}_{shift} >>> {bit - shift}) & {_PER_ROW * _ones(_WIDE)}L)")
-
-    counted = hashed.selectExpr(key, "filled", *(narrow(n, shift) for n in hashes for shift in range(_NARROW)))
-    votes = F.array(*(F.array(*(wide(n, bit) for bit in reversed(range(_WIDE)))) for n in hashes))
-    # Adding this to a counter sets its top bit just if more than half of the features voted for it.
-    lift = F.expr(f"({MAX_FEATURES - 1} - sum(filled) div 2) * {_ones(_WIDE)}L AS lift")
-    verdicts = f"((count + lift) >>> {_WIDE - 1}) & {_ones(_WIDE)}L"
-    majority = f"aggregate(sums, 0L, (bits, count) -> (bits << 1) | ({verdicts}))"
-    summed = counted.groupBy(key).agg(votes.alias("votes"), lift)
-    return summed.selectExpr(key, f"transform(votes, sums -> {majority}) AS simhash")
-
-
-def _ones(width: int) -> int:
-    """A 1 in each counter of this width."""
-    return sum(1 << shift for shift in range(0, HASH_BITS, width))
+    keys, shifts = rows.drop("features").columns, range(-(-block_bits // _COUNTERS))
+    # An inner explode would make Catalyst compute the features again, for a filter on their number.
+    features = rows.select(*keys, F.explode_outer("features").alias("feature"))
+    ballots = features.selectExpr(*keys, f"pmod(feature, {blocks}) AS block", "xxhash64(feature) AS ballot")
+
+    def tallies(n: int) -> list[str]:
+        votes = (f"sum(if(block = {n}, (ballot >>> {shift}) & {_ONES}L, 0L)) AS votes_{n}_{shift}" for shift in shifts)
+        return [f"count_if(block = {n}) AS voters_{n}", *votes]
+
+    def majorities(n: int) -> str:
+        # Adding this to a counter sets its top bit just if more than half of the voters chose it.
+        lift = f"({MAX_FEATURES - 1} - (voters_{n} >> 1)) * {_ONES}L"
+        verdicts = (f"(((votes_{n}_{shift} + {lift}) >>> {_WIDTH - 1}) & {_ONES}L) << {shift}" for shift in shifts)
+        return " | ".join(f"({verdict})" for verdict in verdicts)
+
+    def without_gaps(n: int) -> str:
+        own = (1 << len(shifts)) - 1
+        parts = (f"(((bits_{n} >>> {c * _WIDTH}) & {own}L) << {c * len(shifts)})" for c in range(_COUNTERS))
+        return f"({' | '.join(parts)}) & {(1 << block_bits) - 1}L"
+
+    hashes = ballots.groupBy(*keys).agg(*(F.expr(tally) for n in range(blocks) for tally in tallies(n)))
+    for step in (majorities, without_gaps):
+        hashes = hashes.withColumns({f"bits_{n}": F.expr(step(n)) for n in range(blocks)})
+    return hashes.select(*keys, *(f"{part}_{n}" for n in range(blocks) for part in ("bits", "voters")))

@@ -1,11 +1,13 @@
 """Fuzzy line deduplication, against plain Python."""
 
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import chain, combinations
 
 import regex
 
 from cutsmith.llm import queries
 from cutsmith.llm.line_dedup import LineSettings, drop_repeated_lines
+from cutsmith.llm.simhash import simhash_blocks
 from tests.llm.support import documents, edited, levenshtein, prose, smallest_reachable, stored, words
 from tests.support import rows_of
 
@@ -28,15 +30,23 @@ def test_the_query_leaves_no_repeat_and_removes_only_lines_with_a_twin(spark, da
         firsts.setdefault(normalised(line), line)
     assert after == [line for key, line in firsts.items() if key in kept]
     assert sum(n_removed for *_, n_removed in result) == len(before) - len(after)
-    variants = set(firsts) - kept
-    assert variants and all(any(other != line and similar(line, other) for other in firsts) for line in variants)
+    variants, holders = set(firsts) - kept, defaultdict(list)
+    for line in firsts:
+        for word in set(line):
+            holders[word].append(line)
+    assert variants
+    for line in variants:
+        sharing_a_word = chain(*sorted((holders[word] for word in set(line)), key=len))
+        assert any(other != line and similar(line, other) for other in sharing_a_word)
 
 
-def test_with_coarse_blocks_the_groups_are_those_of_all_pairs(spark):
+def test_with_coarse_blocks_the_groups_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("cutsmith.llm.line_dedup._SLICE_LINES", 10)
     lines = [edited(words(20, no % 4), no % 7, no) for no in range(120)]
     lines += [words(60, "drift")[start : start + 20] for start in range(0, 40, 2)]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
-    deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)), LineSettings(blocks=21, block_bits=3))
+    settings = LineSettings(blocks=21, block_bits=3, min_key_words=0)
+    deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)), settings)
     kept = [no for (no,) in rows_of(deduplicated.where("text != ''"), "doc_id")]
     assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
 
@@ -48,6 +58,29 @@ def test_the_standard_blocks_find_most_lines_with_one_changed_word(spark):
     assert sum(removed[:200]) == 0 and sum(removed[200:]) >= 0.8 * 200
 
 
+def test_changed_words_are_found_in_lines_of_ordinary_length(spark):
+    least_found = {(10, 1): 0.75, (15, 1): 0.95, (20, 1): 0.98, (50, 1): 1, (20, 2): 0.75, (100, 2): 0.85}
+    cases = [(length, n_edits) for length, n_edits in least_found for _ in range(200)]
+    originals = [words(length, no) for no, (length, _) in enumerate(cases)]
+    variants = [edited(line, n_edits, no) for no, (line, (_, n_edits)) in enumerate(zip(originals, cases))]
+    result = drop_repeated_lines(documents(spark, *map(" ".join, originals + variants)))
+    removed = dict(rows_of(result, "doc_id", "n_removed_lines"))
+    assert not any(removed[no] for no in range(len(cases)))
+    found = Counter(case for no, case in enumerate(cases, len(cases)) if removed[no])
+    assert all(found[case] >= share * 200 for case, share in least_found.items()), found
+
+
+def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
+    rows = spark.range(40).selectExpr("id", "sequence(int(id * id), int(id * id + id)) AS features")
+    ballots = dict(rows.selectExpr("explode(features) AS f").selectExpr("f", "xxhash64(f)").collect())
+    places = [21 * counter + shift for counter in range(3) for shift in range(6)][:17]
+    for row in simhash_blocks(rows, 4, 17).collect():
+        for block in range(4):
+            own = [ballots[f] for f in range(row.id**2, row.id**2 + row.id + 1) if f % 4 == block]
+            bits = sum((2 * sum(b >> place & 1 for b in own) > len(own)) << at for at, place in enumerate(places))
+            assert (row[f"bits_{block}"], row[f"voters_{block}"]) == (bits, len(own))
+
+
 def test_odd_rows(spark):
     long = prose(60_000, 1)
     rows = [(1, None), (2, ""), (3, "One, two!\n\n---\none   TWO\nlast"), (4, "---\nLast."), (None, "Nameless")]
