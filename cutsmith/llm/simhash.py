@@ -3,46 +3,62 @@
 The projection is sparse: a feature votes in one block of the hash only. A changed feature therefore leaves all other
 blocks as they were, whereas in a dense SimHash of a short text it flips some bits of every block.
 
-One sum per bit would be slow, so a long holds 3 counters of 21 bits side by side.
+One sum per bit would be slow, so a long holds several counters side by side. A row adds up 7 features in 21 counters of
+3 bits, and the aggregation adds up the rows in 3 counters of 21 bits.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COUNTERS, _WIDTH = 3, 21
-_ONES = sum(1 << counter * _WIDTH for counter in range(_COUNTERS))
+_NARROW, _WIDE, _PER_ROW = 3, 21, 7
+_NARROW_ONES, _WIDE_ONES = (sum(1 << at for at in range(0, _NARROW * _WIDE, width)) for width in (_NARROW, _WIDE))
 
-# With at most this many features, no counter overflows and its top bit is free to hold the verdict.
-MAX_FEATURES = 1 << (_WIDTH - 1)
+# With at most this many features, no wide counter overflows and its top bit is free to hold the verdict.
+MAX_FEATURES = 1 << (_WIDE - 1)
 
 
 def simhash_blocks(rows: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    """Replace ``features``, a list of integers, by each block's ``bits_<n>`` and its number of ``voters_<n>``.
+    """Replace ``features``, integers from 0, by each block's ``bits_<n>`` and its number of ``voters_<n>``.
 
     The other columns must identify a row, and there is no shuffle if the rows are already grouped by one of them.
     A tied bit is 0, and so is a block without voters.
     """
-    keys, shifts = rows.drop("features").columns, range(-(-block_bits // _COUNTERS))
-    # An inner explode would make Catalyst compute the features again, for a filter on their number.
-    features = rows.select(*keys, F.explode_outer("features").alias("feature"))
-    ballots = features.selectExpr(*keys, f"pmod(feature, {blocks}) AS block", "xxhash64(feature) AS ballot")
+    keys, n_sums, places = rows.drop("features").columns, -(-block_bits // _NARROW), range(_PER_ROW)
+    starts = f"explode(sequence(0, greatest(size(features) - 1, 0), {_PER_ROW})) AS start"
+    chunks = rows.selectExpr("*", starts)
+    chunks = chunks.selectExpr(*keys, *(f"nvl(get(features, start + {p}), -1) AS feature_{p}" for p in places))
+    ballots = chunks.selectExpr(
+        *keys,
+        *(f"feature_{p} % {blocks} AS block_{p}" for p in places),
+        *(f"xxhash64(feature_{p}) AS ballot_{p}" for p in places),
+    )
 
-    def tallies(n: int) -> list[str]:
-        votes = (f"sum(if(block = {n}, (ballot >>> {shift}) & {_ONES}L, 0L)) AS votes_{n}_{shift}" for shift in shifts)
-        return [f"count_if(block = {n}) AS voters_{n}", *votes]
+    def row_tallies(n: int) -> list[str]:
+        tallies = [" + ".join(f"if(block_{p} = {n}, 1, 0)" for p in places) + f" AS filled_{n}"]
+        for shift in range(-(-n_sums // _PER_ROW)):
+            votes = (f"if(block_{p} = {n}, (ballot_{p} >>> {shift}) & {_NARROW_ONES}L, 0L)" for p in places)
+            tallies.append(" + ".join(votes) + f" AS narrow_{n}_{shift}")
+        return tallies
+
+    def totals(n: int) -> list[str]:
+        counters = (f"narrow_{n}_{no // _PER_ROW} >>> {no % _PER_ROW * _NARROW}" for no in range(n_sums))
+        summands = {f"votes_{n}_{no}": f"({some}) & {_PER_ROW * _WIDE_ONES}L" for no, some in enumerate(counters)}
+        summands[f"voters_{n}"] = f"filled_{n}"
+        # Without tests for null, the code that follows stays small enough for the JVM to compile.
+        return [f"nvl(sum({summand}), 0L) AS {name}" for name, summand in summands.items()]
 
     def majorities(n: int) -> str:
         # Adding this to a counter sets its top bit just if more than half of the voters chose it.
-        lift = f"({MAX_FEATURES - 1} - (voters_{n} >> 1)) * {_ONES}L"
-        verdicts = (f"(((votes_{n}_{shift} + {lift}) >>> {_WIDTH - 1}) & {_ONES}L) << {shift}" for shift in shifts)
-        return " | ".join(f"({verdict})" for verdict in verdicts)
+        lift = f"({MAX_FEATURES - 1} - (voters_{n} >> 1)) * {_WIDE_ONES}L"
+        verdicts = (f"((votes_{n}_{no} + {lift}) >>> {_WIDE - 1}) & {_WIDE_ONES}L" for no in range(n_sums))
+        return " | ".join(f"(({verdict}) << {no})" for no, verdict in enumerate(verdicts))
 
     def without_gaps(n: int) -> str:
-        own = (1 << len(shifts)) - 1
-        parts = (f"(((bits_{n} >>> {c * _WIDTH}) & {own}L) << {c * len(shifts)})" for c in range(_COUNTERS))
+        parts = (f"(((bits_{n} >>> {c * _WIDE}) & {(1 << n_sums) - 1}L) << {c * n_sums})" for c in range(_NARROW))
         return f"({' | '.join(parts)}) & {(1 << block_bits) - 1}L"
 
-    hashes = ballots.groupBy(*keys).agg(*(F.expr(tally) for n in range(blocks) for tally in tallies(n)))
+    counted = ballots.selectExpr(*keys, *(tally for n in range(blocks) for tally in row_tallies(n)))
+    hashes = counted.groupBy(*keys).agg(*(F.expr(total) for n in range(blocks) for total in totals(n)))
     for step in (majorities, without_gaps):
         hashes = hashes.withColumns({f"bits_{n}": F.expr(step(n)) for n in range(blocks)})
     return hashes.select(*keys, *(f"{part}_{n}" for n in range(blocks) for part in ("bits", "voters")))

@@ -73,7 +73,7 @@ def test_changed_words_are_found_in_lines_of_ordinary_length(spark):
 def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
     rows = spark.range(40).selectExpr("id", "sequence(int(id * id), int(id * id + id)) AS features")
     ballots = dict(rows.selectExpr("explode(features) AS f").selectExpr("f", "xxhash64(f)").collect())
-    places = [21 * counter + shift for counter in range(3) for shift in range(6)][:17]
+    places = [21 * counter + 3 * no for counter in range(3) for no in range(6)][:17]
     for row in simhash_blocks(rows, 4, 17).collect():
         for block in range(4):
             own = [ballots[f] for f in range(row.id**2, row.id**2 + row.id + 1) if f % 4 == block]
