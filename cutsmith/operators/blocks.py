@@ -86,14 +86,17 @@ class TrainingBlocks:
         self._variables = list(variables)
         n_splits, n_cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
         self._n_partitions = max(min(n_splits, TASKS_PER_CORE * n_cores), math.ceil(n_splits / SPLITS_PER_TASK), 1)
-        self._blocks = pack_rows(rows, list(regions), self._variables).coalesce(self._n_partitions)
+        self._packed = pack_rows(rows, list(regions), self._variables)
+        self._blocks, self._merges_splits = self._packed.coalesce(self._n_partitions), self._n_partitions < n_splits
 
     def __enter__(self) -> Self:
-        self._blocks.persist()
+        self._packed.persist()
+        if self._merges_splits:
+            self._packed.count()  # Fills the cache with one task per split, before fewer tasks take the blocks over.
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._packed.unpersist()
 
     def run(self, searches: Mapping[Hashable, Search]) -> dict:
         """Advance all searches to their end and return their results under the same keys."""

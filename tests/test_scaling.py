@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from cutsmith.operators.blocks import TASKS_PER_CORE, TrainingBlocks
 from cutsmith.operators.validation import HeldOut, overlaps
 from cutsmith.operators.working_points import WorkingPoints, selected_rows
 from cutsmith.queries import calibration, events, preparation, training, training_sql, validation, validation_sql
@@ -100,6 +101,22 @@ def test_hundreds_of_working_points_are_applied_and_compared(spark):
     assert compared.loc[("050", "250"), ["n_both", "n_only_b", "n_neither"]].tolist() == [1, 2, 2]
 
 
+def test_training_rows_are_read_once_and_before_their_splits_are_merged(spark):
+    n_splits, read = TASKS_PER_CORE * spark.sparkContext.defaultParallelism + 1, spark.sparkContext.accumulator(0)
+    rows = spark.range(100, numPartitions=n_splits).selectExpr("'r' AS region", "'signal' AS cls", "1D AS weight", "id")
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    quarter = SimpleNamespace(region="r", shape=(1,), sums=lambda columns, weights: weights[columns["id"] < 25].sum())
+    with TrainingBlocks(rows.mapInArrow(count_rows, rows.schema), ["r"], ["id"]) as blocks:
+        assert read.value == 100
+        assert blocks.measure([quarter])[0].tolist() == [[0.25], [0]]
+    assert read.value == 100
+
+
 def test_a_large_summary_is_computed_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
