@@ -70,6 +70,12 @@ def test_changed_words_are_found_in_lines_of_ordinary_length(spark):
     assert all(found[case] >= share * 200 for case, share in least_found.items()), found
 
 
+def test_different_words_with_the_same_short_hash_stay_apart(spark):
+    # Made up for the test: the hashes of "heen" and "erlywh" agree in their lowest 20 bits.
+    texts = ["heen", "erlywh", "a b c d e f g heen heen", "a b c d e f g erlywh erlywh", "\n".join(words(10_000, 1))]
+    assert rows_of(drop_repeated_lines(documents(spark, *texts)), "n_removed_lines") == [(0,)] * 5
+
+
 def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
     rows = spark.range(40).selectExpr("id", "sequence(int(id * id), int(id * id + id)) AS features")
     ballots = dict(rows.selectExpr("explode(features) AS f").selectExpr("f", "xxhash64(f)").collect())
