@@ -40,12 +40,12 @@ def test_the_query_leaves_no_repeat_and_removes_only_lines_with_a_twin(spark, da
         assert any(other != line and similar(line, other) for other in sharing_a_word)
 
 
-def test_with_coarse_blocks_the_groups_are_those_of_all_pairs(spark, monkeypatch):
+def test_the_groups_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("cutsmith.llm.line_dedup._SLICE_LINES", 10)
     lines = [edited(words(20, no % 4), no % 7, no) for no in range(120)]
     lines += [words(60, "drift")[start : start + 20] for start in range(0, 40, 2)]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
-    settings = LineSettings(blocks=21, block_bits=3, min_key_words=0)
+    settings = LineSettings()
     deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)), settings)
     kept = [no for (no,) in rows_of(deduplicated.where("text != ''"), "doc_id")]
     assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
@@ -76,6 +76,14 @@ def test_different_words_with_the_same_short_hash_stay_apart(spark):
     assert rows_of(drop_repeated_lines(documents(spark, *texts)), "n_removed_lines") == [(0,)] * 5
 
 
+def test_every_line_within_the_allowed_edits_is_found(spark):
+    cases = [(length, length * percent // 100) for length in (20, 50, 100) for percent in (5, 10, 15, 20)] * 50
+    originals = [words(length, no) for no, (length, _) in enumerate(cases)]
+    variants = [edited(line, n_edits, no) for no, (line, (_, n_edits)) in enumerate(zip(originals, cases))]
+    result = drop_repeated_lines(documents(spark, *("\n".join(map(" ".join, side)) for side in (originals, variants))))
+    assert rows_of(result, "doc_id", "n_removed_lines") == [(0, 0), (1, len(cases))]
+
+
 def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
     rows = spark.range(40).selectExpr("id", "sequence(int(id * id), int(id * id + id)) AS features")
     ballots = dict(rows.selectExpr("explode(features) AS f").selectExpr("f", "xxhash64(f)").collect())
