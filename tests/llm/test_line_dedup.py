@@ -1,5 +1,6 @@
 """Fuzzy line deduplication, against plain Python."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import chain, combinations
 
@@ -84,6 +85,16 @@ def test_every_line_within_the_allowed_edits_is_found(spark):
     assert rows_of(result, "doc_id", "n_removed_lines") == [(0, 0), (1, len(cases))]
 
 
+def test_short_lines_are_grouped_as_by_all_pairs(spark):
+    originals, draw = [words(5 + no % 6, no) for no in range(120)], random.Random(1)
+    lines = originals + [edited(line, 1, no) for no, line in enumerate(originals)]
+    lines += [draw.choices("abcd", k=draw.randint(1, 16)) for _ in range(400)]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
+    deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)))
+    kept = [no for (no,) in rows_of(deduplicated.where("text != ''"), "doc_id")]
+    assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
+
+
 def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
     rows = spark.range(40).selectExpr("id", "sequence(int(id * id), int(id * id + id)) AS features")
     ballots = dict(rows.selectExpr("explode(features) AS f").selectExpr("f", "xxhash64(f)").collect())
