@@ -28,13 +28,14 @@ class PassageSettings:
     """A passage has ``min_words`` words or more, of which at most ``100 - min_percent`` percent are edited.
 
     One seed of ``seed_words`` words is taken from every ``seed_window`` neighbouring ones, so a passage is seen if it
-    has one unedited stretch of ``seed_words + seed_window - 1`` words, and often with shorter ones.
+    has one unedited stretch of ``seed_words + seed_window - 1`` words. With the standard settings every passage has:
+    10 edits cut the other 40 of 50 words into at most 11 stretches, so one of them has 4 words.
     """
 
     min_words: int = 50
     min_percent: int = 80
-    seed_words: int = 8
-    seed_window: int = 16
+    seed_words: int = 4
+    seed_window: int = 1
     max_gap: int = 64
     max_gap_edits: int = 12
 

@@ -54,6 +54,17 @@ def test_a_passage_whose_seeds_all_occur_in_earlier_fragments(spark):
     assert rows_of(find_passages(documents(spark, *map(" ".join, texts)))) == [(3, 2, 5, 65, 9, 69, 0)]
 
 
+def test_copies_are_found_however_evenly_their_edits_are_spread(spark):
+    cases = [(length, step) for length in (54, 60, 80, 100) for step in (5, 7, 10, 20)]
+    originals = [words(length, no) for no, (length, _) in enumerate(cases)]
+    copies, expected = [], []
+    for no, (length, step) in enumerate(cases):
+        changed = range(4, length - 4, step)
+        copies.append(["changed" if at in changed else word for at, word in enumerate(originals[no])])
+        expected.append((len(cases) + no, no, 0, length, 0, length, len(changed)))
+    assert rows_of(find_passages(documents(spark, *map(" ".join, originals + copies)))) == expected
+
+
 def test_odd_rows(spark):
     long, laughter = " ".join(words(100_000, 1)), "ha " * 5_000
     rows = [(1, None), (2, ""), (None, long), (3, long), (3, long), (4, f"before\n{long}\nafter "), (5, laughter)]
