@@ -1,32 +1,39 @@
 """Find and remove passages that a document shares, exactly or nearly, with an earlier one.
 
-Winnowed word k-mers are the seeds. Each is joined with its first occurrence in the corpus alone, so a passage in a
-million documents gives a million matches and not their square. The matches between two documents are chained, and each
-chain is aligned on the words around it. A seed that leads to no passage may still belong to one that begins in a later
-document than the seed does, so the runs of words at all such seeds are compared exactly as well.
+Word k-mers are the seeds. Each is first joined with its first occurrence in the corpus alone, so a passage in a million
+documents gives a million matches and not their square. The matches between two documents are chained, and each chain is
+aligned on the words around it. A seed that leads to no passage may still belong to one that begins in a later document
+than the seed does. So the runs of words at all such seeds are compared exactly, and where two seeds that are still left
+lie a passage apart, the text is aligned with every earlier one that has both.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutsmith.llm.chaining import align_chain, chain_anchors
+from cutsmith.llm.chaining import Anchor, align_chain, chain_anchors
 from cutsmith.llm.frames import join_fields, let, map_rows, map_texts, merged_spans, unique_documents, with_texts
 from cutsmith.llm.scratch import Scratch, lasting_table
-from cutsmith.llm.words import Words
+from cutsmith.llm.words import Words, ranges, scramble
 
 _SEEDS = "doc_id long, at int, seed long"
 _PASSAGES = "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
+# Brackets are formed for this many seeds at a time, which bounds the arrays that a task holds.
+_SEEDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has ``min_words`` words or more, of which at most ``100 - min_percent`` percent are edited.
 
+    It takes in an edit at its edge only if enough equal words follow, so at 80% it begins and ends with 4 of them.
+
     One seed of ``seed_words`` words is taken from every ``seed_window`` neighbouring ones, so a passage is seen if it
     has one unedited stretch of ``seed_words + seed_window - 1`` words. With the standard settings every passage has:
     10 edits cut the other 40 of 50 words into at most 11 stretches, so one of them has 4 words.
@@ -43,6 +50,16 @@ class PassageSettings:
         if min(self.seed_words, self.seed_window) < 1 or self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("a window of seeds must fit into the shortest passage")
 
+    @property
+    def margin(self) -> int:
+        """The words around a chain that its alignment may take in."""
+        return max(self.min_words, self.max_gap)
+
+    @property
+    def min_span(self) -> int:
+        """The least distance between the first and the last seed of a passage."""
+        return max(self.min_words - self.seed_words - 2 * (self.seed_window - 1), 0)
+
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Per passage: words ``start:end`` of ``doc_id`` repeat ``source_start:source_end`` of a smaller ``source_id``.
@@ -93,12 +110,83 @@ def _find(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         chains = scratch.table(_chain(matches, settings))
         aligned = scratch.table(_align(chains, scratch.table(_excerpts(texts, chains)), settings))
 
-        covered = aligned.groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS spans"))
-        inside = "exists(spans, span -> span.start <= at AND at < span.end)"
-        unexplained = matches.join(covered, "doc_id", "left").where(f"{inside} IS NOT TRUE").select("seed").distinct()
-        holders = shared.join(scratch.table(unexplained), "seed")
+        unexplained = _unexplained(matches, aligned, "at").select("seed").distinct()
+        holders = scratch.table(shared.join(scratch.table(unexplained), "seed").select("doc_id", "at", "seed"))
         repeats = _with_first_occurrence(_runs(texts, holders, settings), scratch).where("doc_id > source_id")
-        return lasting_table(aligned.unionByName(_join_runs(repeats, settings)).distinct())
+        found = aligned.unionByName(scratch.table(_join_runs(repeats, settings)))
+        return lasting_table(_with_later_sources(texts, holders, found, settings, scratch).distinct())
+
+
+def _unexplained(seeds: DataFrame, passages: DataFrame, *places: str) -> DataFrame:
+    """The rows of which one of the columns ``places`` points outside all passages of the document."""
+    covered = passages.groupBy("doc_id").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    inside = " AND ".join(f"exists(spans, part -> part.start <= {at} AND {at} < part.end)" for at in places)
+    return seeds.join(covered, "doc_id", "left").where(f"({inside}) IS NOT TRUE").drop("spans")
+
+
+def _with_later_sources(
+    texts: DataFrame, holders: DataFrame, found: DataFrame, settings: PassageSettings, scratch: Scratch
+) -> DataFrame:
+    """Add to ``found`` the passages whose source is not the first document to have their seeds.
+
+    Documents meet on brackets, so a common phrase alone pairs none of them. The first holder of a bracket is tried
+    first, which explains a crowd of near copies in linear time. What it leaves is tried with all other earlier holders.
+    """
+
+    def excerpt(doc_id: str, at: str) -> str:
+        start = f"int({at} div {settings.margin} - 1) * {settings.margin}"
+        return f"struct({doc_id} AS doc_id, greatest({start}, 0) AS start, {start} + {5 * settings.margin} AS end)"
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        places = pairs.selectExpr(excerpt("doc_id", "at"), excerpt("source_id", "source_at")).toDF("own", "source")
+        places = scratch.table(places.distinct())
+        if places.isEmpty():
+            return found.limit(0)
+        return scratch.table(_align(places, scratch.table(_excerpts(texts, places)), settings))
+
+    def per_excerpt(rows: DataFrame) -> DataFrame:
+        # Periodic text has the same bracket many times over, and all of them would ask for the same alignment.
+        at = F.expr(f"at - at % {settings.margin} AS at")
+        return rows.groupBy("seed", "doc_id", at).agg(F.min("span").alias("shortest"), F.max("span").alias("longest"))
+
+    brackets = _with_first_occurrence(_brackets(holders, settings), scratch)
+    left = brackets.where(f"doc_id > source_id AND span >= {settings.min_span}")
+    left = scratch.table(_unexplained(left, found, "at", "at + span"))
+    if left.isEmpty():
+        return found
+    found = found.unionByName(aligned(left))
+
+    left = scratch.table(per_excerpt(_unexplained(left, found, "at", "at + span")))
+    others = scratch.table(per_excerpt(brackets.join(left.select("seed").distinct(), "seed")))
+    others = others.toDF("seed", "source_id", "source_at", "source_shortest", "source_longest")
+    difference = "greatest(source_shortest - longest, shortest - source_longest)"
+    alike = f"100 * {difference} <= {100 - settings.min_percent} * (longest + {settings.seed_words})"
+    return found.unionByName(aligned(left.join(others, "seed").where(f"doc_id > source_id AND {alike}")))
+
+
+def _brackets(holders: DataFrame, settings: PassageSettings) -> DataFrame:
+    """As one ``seed``, each two that lie ``span`` words apart and so may enclose a passage or its source.
+
+    That covers passages of up to twice ``min_words``; longer ones are found in overlapping parts.
+    """
+    slack = -(-settings.min_words * (100 - settings.min_percent) // 100)
+    nearest, furthest = max(settings.min_span - slack, 0), 2 * (settings.min_words + slack) - settings.seed_words
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, seeds = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
+            owners, hashes = batch["seeds"].value_parent_indices().to_numpy(), seeds.view(np.uint64)
+            places = (owners.astype(np.int64) << 32) + at
+            for some in np.array_split(np.arange(len(at)), len(at) // _SEEDS_AT_ONCE + 1):
+                starts = np.searchsorted(places, places[some] + nearest)
+                sizes = np.searchsorted(places, places[some] + furthest, "right") - starts
+                first, last = np.repeat(some, sizes), ranges(starts, sizes)
+                both = (scramble(hashes[first]) + hashes[last]).view(np.int64)
+                columns = [batch["doc_id"].take(owners[first]), at[first], both, at[last] - at[first]]
+                yield pa.record_batch(columns, ["doc_id", "at", "seed", "span"])
+
+    listed = holders.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(at, seed))) AS seeds"))
+    return listed.mapInArrow(run, f"{_SEEDS}, span int")
 
 
 def _seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -125,29 +213,58 @@ def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _chain(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """Each chain's anchors as ``xs`` and ``ys``, and the excerpts of both documents in which to align it."""
-    margin = max(settings.min_words, settings.max_gap)
+    margin = settings.margin
 
     def excerpt(doc_id: int, places: tuple[int, ...]) -> tuple[int, int, int]:
         # Rounded outwards, so that the many chains into one popular passage ask for the same few excerpts.
         return doc_id, max(places[0] // margin - 1, 0) * margin, (places[-1] // margin + 2) * margin
 
     def work(row: dict) -> Iterator[tuple]:
-        # In periodic text, every period matches the same place of the source; one anchor per margin is enough.
-        anchors, latest = [], {}
-        for x, y in zip(row["at"], row["source_at"]):
-            if x - latest.get(y, -margin) >= margin:
-                anchors.append((x, y))
-                latest[y] = x
-        for chain in chain_anchors(anchors, settings.max_gap):
-            xs, ys = zip(*chain)
-            yield excerpt(row["doc_id"], xs), excerpt(row["source_id"], ys), xs, ys
-
+        anchors = list(zip(row["at"], row["source_at"]))
+        gaps = (no for no, (a, b) in enumerate(pairwise(row["at"]), 1) if b - a > margin)
+        for first, end in pairwise([0, *gaps, len(anchors)]):
+            if end - first > 2 and anchors[end - 1][0] - anchors[first][0] >= settings.min_span:
+                for chain in _chains(anchors[first:end], settings):
+                    xs, ys = zip(*chain)
+                    yield excerpt(row["doc_id"], xs), excerpt(row["source_id"], ys), xs, ys
+
+    # Matches that are too few or too close for a passage stay unexplained, so the later steps take them up.
     pairs = matches.groupBy("doc_id", "source_id").agg(F.expr("sort_array(collect_list(struct(at, source_at))) AS a"))
+    pairs = pairs.where(f"size(a) > 2 AND element_at(a, -1).at - a[0].at >= {settings.min_span}")
     place = "struct<doc_id: long, start: int, end: int>"
     schema = f"own {place}, source {place}, xs array<int>, ys array<int>"
     return map_rows(pairs.select("doc_id", "source_id", "a.at", "a.source_at"), schema, work)
 
 
+def _chains(anchors: list[Anchor], settings: PassageSettings) -> Iterator[list[Anchor]]:
+    """Chain the anchors, less those that tell nothing new."""
+    # In periodic text, every period matches the same place of the source; one anchor per margin is enough.
+    spaced, latest = [], {}
+    for x, y in anchors:
+        if x - latest.get(y, -settings.margin) >= settings.margin:
+            spaced.append((x, y))
+            latest[y] = x
+    # Inside an unedited stretch, the seeds that do not overlap are enough.
+    inner = {(x + 1, y + 1) for x, y in spaced} & {(x - 1, y - 1) for x, y in spaced}
+    telling = [(x, y) for x, y in spaced if x % settings.seed_words == 0 or (x, y) not in inner]
+    return chain_anchors(telling, settings.max_gap)
+
+
+def _all_chains(a: list[int], b: list[int], settings: PassageSettings) -> Iterator[list[Anchor]]:
+    """The chains that are long enough for a passage, among all seeds that two excerpts share."""
+
+    def seeds(words: list[int]) -> Iterator[tuple[int, tuple]]:
+        return enumerate(zip(*(words[step:] for step in range(settings.seed_words))))
+
+    places = defaultdict(list)
+    for y, seed in seeds(b):
+        places[seed].append(y)
+    # With its places in falling order, no chain can use a seed of ``a`` twice.
+    anchors = [(x, y) for x, seed in seeds(a) if seed in places for y in reversed(places[seed])]
+    chains = chain_anchors(anchors, settings.max_gap)
+    return (chain for chain in chains if chain[-1][0] - chain[0][0] >= settings.min_span)
+
+
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     """The 32-bit word hashes of each excerpt that a chain asks for. A document is split into words once for all."""
 
@@ -164,14 +281,20 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _align(chains: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages between excerpts ``own`` and ``source``, along the anchors ``xs`` and ``ys`` if those are given."""
+
     def work(row: dict) -> Iterator[tuple]:
         own, source = row["own"], row["source"]
         a, b = (np.frombuffer(row[side], np.uint32).tolist() for side in ("own_words", "source_words"))
-        chain = [(x - own["start"], y - source["start"]) for x, y in zip(row["xs"], row["ys"])]
+        if "xs" in row:
+            chained = [[(x - own["start"], y - source["start"]) for x, y in zip(row["xs"], row["ys"])]]
+        else:
+            chained = _all_chains(a, b, settings)
         origins = (own["start"], own["start"], source["start"], source["start"], 0)
-        for found in align_chain(a, b, chain, settings.seed_words, settings.min_percent, settings.max_gap_edits):
-            if found.end - found.start >= settings.min_words:
-                yield own["doc_id"], source["doc_id"], *map(sum, zip(found, origins))
+        for chain in chained:
+            for found in align_chain(a, b, chain, settings.seed_words, settings.min_percent, settings.max_gap_edits):
+                if found.end - found.start >= settings.min_words:
+                    yield own["doc_id"], source["doc_id"], *map(sum, zip(found, origins))
 
     with_own = chains.join(excerpts.toDF("own", "own_words"), "own")
     return map_rows(with_own.join(excerpts.toDF("source", "source_words"), "source"), _PASSAGES, work)

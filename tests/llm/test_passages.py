@@ -65,6 +65,15 @@ def test_copies_are_found_however_evenly_their_edits_are_spread(spark):
     assert rows_of(find_passages(documents(spark, *map(" ".join, originals + copies)))) == expected
 
 
+def test_an_edited_passage_whose_seeds_all_occur_in_earlier_fragments(spark):
+    a, b = words(60, 1), words(60, 2)
+    texts = [a[:40], a[20:], a, [*a[:30], "changed", *a[31:]]]
+    # Documents 6 and 7 have both ends of the second passage at the right distance, but too little between them.
+    texts += [b[:40], b[20:], *(b[:20] + words(20, no) + b[40:] for no in (3, 4)), b, [*b[:30], "changed", *b[31:]]]
+    found = rows_of(find_passages(documents(spark, *map(" ".join, texts))))
+    assert found == [(3, 2, 0, 60, 0, 60, 1), (9, 8, 0, 60, 0, 60, 1)]
+
+
 def test_odd_rows(spark):
     long, laughter = " ".join(words(100_000, 1)), "ha " * 5_000
     rows = [(1, None), (2, ""), (None, long), (3, long), (3, long), (4, f"before\n{long}\nafter "), (5, laughter)]
