@@ -68,8 +68,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's connected group, where links need a Jaccard similarity of 0.8 on five-word shingles."""
-    return similarity_groups(read_table(spark, data_dir))
+    """Every document's connected group and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_groups(read_table(spark, data_dir), count_links=True)
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

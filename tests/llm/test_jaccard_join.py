@@ -28,7 +28,7 @@ def all_pairs(rows, size=5, percent=80):
 
 
 def test_the_query_equals_all_pairs(spark, data_dir):
-    assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == [row[:3] for row in all_pairs(stored(data_dir))]
+    assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == all_pairs(stored(data_dir))
 
 
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (1, 50)])
