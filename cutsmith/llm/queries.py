@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutsmith.llm.decontamination import find_contamination
+from cutsmith.llm.exact_dedup import find_exact_duplicates
 from cutsmith.llm.extraction import extract_main_text, train_extractor
 from cutsmith.llm.jaccard_join import similarity_groups
 from cutsmith.llm.licences import find_licences, starter_licence_model
@@ -102,3 +103,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal apart from white space, and the one of them that stays."""
+    return find_exact_duplicates(read_table(spark, data_dir))
