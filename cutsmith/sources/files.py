@@ -8,18 +8,31 @@ import io
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-# Over a column `uri` with a scan's `_metadata.file_path`: that file's path as `qualified` spells it.
-PATH_OF_URI = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/')"
+# The folder name of a partition value that is null or empty.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Renames wait for a remote file system, so this many are under way at once.
+_RENAMES_AT_ONCE = 32
 # The characters that Spark escapes in the name of a partition folder.
 _PARTITION_ESCAPES = re.compile(r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 
 
+def decoded(escaped: str) -> str:
+    """A SQL string with its ``%XX`` escapes resolved. Unlike in a web form, a plus sign stays one."""
+    return f"url_decode(replace({escaped}, '+', '%2B'))"
+
+
+# Over a column `uri` with a scan's `_metadata.file_path`: that file's path as `qualified` spells it.
+PATH_OF_URI = f"replace({decoded('uri')}, ':///', ':/')"
+
+
 def file_name(name: str) -> str:
     """A name as one path element that is distinct for distinct names, cannot leave its folder and is not hidden."""
     escaped = quote(name, safe="+()")
@@ -29,7 +42,7 @@ def file_name(name: str) -> str:
 def partition_folder(**values: object) -> str:
     """The relative folder into which Spark writes the rows with these values of its partition columns."""
     escaped = (_PARTITION_ESCAPES.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values.values())
-    return "/".join(f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}" for column, value in zip(values, escaped))
+    return "/".join(f"{column}={value or EMPTY_PARTITION}" for column, value in zip(values, escaped))
 
 
 def literally(paths: Iterable[str]) -> list[str]:
@@ -57,6 +70,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``DataFrame.inputFiles`` without a call to the JVM for each file."""
+    joined = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def parquet_rows(spark: SparkSession, path: str) -> int | None:
     """The number of rows that a Parquet file's footer states; None if it has no readable footer."""
     file_system, location = _locate(spark, path)
@@ -71,14 +90,24 @@ def parquet_rows(spark: SparkSession, path: str) -> int | None:
         reader.close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (file_system, old), new = _locate(spark, source), _hadoop(spark, "Path")(target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def move_existing(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
     """Rename those of some relative paths that exist under ``source`` to the same paths under ``target``."""
-    file_system, path = _locate(spark, source)[0], _hadoop(spark, "Path")
-    for name in names:
-        if file_system.exists(old := path(f"{source}/{name}")):
-            file_system.mkdirs((new := path(f"{target}/{name}")).getParent())
-            if file_system.exists(new) or not file_system.rename(old, new):
-                raise OSError(f"could not rename {source}/{name} to {target}/{name}")
+
+    def move(name: str) -> None:
+        if exists(spark, f"{source}/{name}"):
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for some in batched(names, _RENAMES_AT_ONCE):
+            list(pool.map(move, some))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cutsmith.__main__ import main
 from cutsmith.operators.event_studies import event_problems, newest_attempts
@@ -66,7 +67,7 @@ def test_production_and_profile_from_the_command_line(spark, tmp_path, folder, c
     main(["produce", str(config)])
     assert rows_of(spark.read.parquet(f"{folder}/report"), "file_id", "state") == [(1, "absent"), (2, "read")]
     main(["profile", f"{folder}/electrons"])
-    assert "|pt|9|double|3|0|30.0|30.0|30.0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|pt|8|double|3|0|30.0|30.0|30.0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_restart_keeps_finished_samples_and_never_reads_half_written_ones(spark, folder):
@@ -76,11 +77,15 @@ def test_a_restart_keeps_finished_samples_and_never_reads_half_written_ones(spar
         prompt(2, 3, sample="peak"),
         prompt(3, 0, sample="void"),
         prompt(4, sample=""),
-    )
+    ).repartition(4)
     assert production.produce_pending_samples(table.where("sample_name = 'Peak'"), folder, NARROW) == 1
     finished = snapshot(f"{folder}/electrons/sample_name=Peak")
-    production.write_samples(FlatTable(spark, folder), table, ["peak"], NARROW, run=1)
+    failing = table.withColumn("attempt", F.expr("IF(event_id = 4, raise_error('made-up failure'), attempt)"))
+    with pytest.raises(Exception, match="made-up failure"):
+        production.write_samples(FlatTable(spark, folder), failing, ["peak", ""], NARROW, run=1)
     assert rows_of(spark.read.parquet(f"{folder}/electrons"), "event_id") == [(1,)] * 2
+    production.write_samples(FlatTable(spark, folder), table, ["peak"], NARROW, run=1)
+    assert rows_of(read_electrons(spark, folder), "event_id") == [(1,)] * 2
 
     assert production.produce_pending_samples(table, folder, NARROW, samples_per_commit=2) == 3
     assert spark.read.parquet(f"{folder}/electrons").count() == 6
@@ -116,15 +121,41 @@ def test_a_merge_that_stops_among_its_renames_is_refused_until_it_is_completed(
     spark, folder, monkeypatch, renames_before_stop
 ):
     awkward = "é a/b=c%2F:[x]"
-    production.merge_deliveries(events(spark, prompt(1, sample=awkward), prompt(2, file_id=2)), folder, NARROW)
-    moves = iter([files.move_existing] * renames_before_stop)
-    with monkeypatch.context() as broken, pytest.raises(StopIteration):
-        broken.setattr(files, "move_existing", lambda *arguments: next(moves)(*arguments))
-        production.merge_deliveries(events(spark, prompt(3, sample=awkward, attempt=2)), folder, NARROW)
+    first = events(spark, prompt(1, sample=awkward), prompt(2, file_id=2), prompt(5, file_id=3))
+    production.merge_deliveries(first, folder, NARROW)
+    renames, redelivered = iter([files.rename] * renames_before_stop), prompt(4, file_id=3, attempt=2)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(files, "rename", lambda *arguments: next(renames, None)(*arguments))
+        production.merge_deliveries(events(spark, prompt(3, sample=awkward, attempt=2), redelivered), folder, NARROW)
     with pytest.raises(RuntimeError, match="run it again"):
         read_electrons(spark, folder)
     assert not production.merge_deliveries(events(spark), folder, NARROW)
-    assert rows_of(read_electrons(spark, folder), "event_id", "sample_name") == [(2, "peak"), (3, awkward)]
+    assert rows_of(read_electrons(spark, folder), "event_id", "sample_name") == [(2, "peak"), (3, awkward), (4, "peak")]
+
+
+def test_only_replaced_deliveries_are_renamed(spark, tmp_path, folder, monkeypatch):
+    renamed, rename = [], files.rename
+    monkeypatch.setattr(files, "rename", lambda *arguments: (renamed.append(arguments[2]), rename(*arguments)))
+    production.merge_deliveries(events(spark, *(prompt(no, file_id=no) for no in range(12))), folder, NARROW)
+    production.merge_deliveries(events(spark, prompt(1, attempt=2), prompt(12, file_id=12)), folder, NARROW)
+    assert len(renamed) == pq.read_table(renamed.pop()).num_rows == 1
+
+    pq.write_table(events(spark, prompt(1)).toArrow(), tmp_path / "raw.parquet")
+    lists = {"peak": dict.fromkeys(range(12), f"{tmp_path}/raw.parquet")}
+    production.produce_from_files(spark, lists, f"{folder}-files", NARROW)
+    assert [Path(path).name for path in renamed] == ["electrons", "report"]
+    assert read_electrons(spark, f"{folder}-files").count() == 12
+
+
+def test_the_finished_tasks_of_a_killed_job_are_not_published_with_the_next(spark, folder):
+    table = events(spark, prompt(1))
+    production.write_samples(FlatTable(spark, folder), table, ["peak"], NARROW, run=1)
+    # Made up: what Hadoop's committer leaves when the application dies between its last task and its commit.
+    uncommitted = Path(folder, "electrons", "_temporary", "0", "task_0_0000_m_000000")
+    uncommitted.mkdir(parents=True)
+    Path(folder, "electrons", "sample_name=peak").rename(uncommitted / "sample_name=peak")
+    assert production.produce_pending_samples(table, folder, NARROW) == 1
+    assert spark.read.parquet(f"{folder}/electrons").count() == 1
 
 
 def test_a_large_sound_file_without_events_is_read(spark, tmp_path, folder):
