@@ -1,7 +1,7 @@
 """Reports on how working points perform on weighted, labelled rows.
 
-Each report is one scan that aggregates all working points at once; only its sums are shuffled. Weights count as
-they are, also when negative, and a share of a total that is not positive is null.
+A report is read off a ``Tally``. It makes its own, or takes one that covers its axes and that other reports share.
+Weights count as they are, also when negative, and a share of a total that is not positive is null.
 """
 
 import logging
@@ -18,6 +18,7 @@ from cutsmith.operators.columns import with_columns, with_default_weight
 from cutsmith.operators.histograms import density, histograms, on_all_bins
 from cutsmith.operators.reweighting import cell_columns, reweight_by_region, with_cells, with_mixed_cells
 from cutsmith.operators.selection import BACKGROUND, CLASSES, SIGNAL
+from cutsmith.operators.tally import Tally
 from cutsmith.operators.working_points import POINT, WorkingPoints, cut_on, removable_cuts
 from cutsmith.runtime import collect_model
 
@@ -59,9 +60,14 @@ class HeldOut:
         return replace(self, rows=with_columns(rows, old_weight="weight", weight="new_weight"))
 
 
-def efficiency(among: str = "true", passing: str = "passes", weight: str = "weight") -> str:
-    """Aggregate: the share of the weight ``among`` some rows that is ``passing``."""
-    return ratio(sum_where(f"{among} AND {passing}", weight), sum_where(among, weight))
+def efficiency(among: str, measure: str = "w") -> str:
+    """Aggregate over a tally: the share of a measure that passes, ``among`` some of its groups."""
+    return ratio(sum_where(among, f"passed_{measure}"), sum_where(among, f"total_{measure}"))
+
+
+def full_tally(held_out: HeldOut, points: WorkingPoints, *axes: Axes) -> Tally:
+    """A tally that serves the ROC points, and all curves and distributions along these axes."""
+    return Tally.of(held_out.rows, points, *axes, views=["without"], n="1L")
 
 
 def pass_counts(decided: DataFrame, keys: Sequence[str], weight: str = "weight") -> DataFrame:
@@ -77,83 +83,70 @@ def pass_counts(decided: DataFrame, keys: Sequence[str], weight: str = "weight")
     )
 
 
-def roc_points(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
+def roc_points(held_out: HeldOut, points: WorkingPoints, tally: Tally | None = None) -> DataFrame:
     """The ``efficiencies`` on held-out rows."""
-    return efficiencies(held_out.rows, points)
+    return efficiencies(held_out.rows, points, tally)
 
 
-def efficiencies(rows: DataFrame, points: WorkingPoints) -> DataFrame:
+def efficiencies(rows: DataFrame, points: WorkingPoints, tally: Tally | None = None) -> DataFrame:
     """Row counts, both efficiencies and the background rejection of each working point."""
     summary = named(
-        n_signal=sum_where(_IS_SIGNAL, "n"),
-        n_background=sum_where(_IS_BACKGROUND, "n"),
-        n_signal_passed=sum_where(f"{_IS_SIGNAL} AND passes", "n"),
-        n_background_passed=sum_where(f"{_IS_BACKGROUND} AND passes", "n"),
+        n_signal=sum_where(_IS_SIGNAL, "total_n"),
+        n_background=sum_where(_IS_BACKGROUND, "total_n"),
+        n_signal_passed=sum_where(_IS_SIGNAL, "passed_n"),
+        n_background_passed=sum_where(_IS_BACKGROUND, "passed_n"),
         eff_s=efficiency(_IS_SIGNAL),
         eff_b=efficiency(_IS_BACKGROUND),
         rejection=f"1 - {efficiency(_IS_BACKGROUND)}",
     )
-    return _verdict_sums(rows, points, ["cls"]).groupBy(*POINT).agg(*summary)
+    return (tally or Tally.of(rows, points, n="1L")).overall().groupBy(*POINT).agg(*summary)
 
 
 def reweighted_roc_points(held_out: HeldOut, points: WorkingPoints, n_bins: Mapping[str, int]) -> DataFrame:
     """Each working point's background efficiency before and after ``HeldOut.reweighted``."""
     summary = named(
         eff_s=efficiency(_IS_SIGNAL),
-        eff_b_before=efficiency(_IS_BACKGROUND, weight="old_weight"),
+        eff_b_before=efficiency(_IS_BACKGROUND, "old"),
         eff_b_after=efficiency(_IS_BACKGROUND),
     )
-    sums = _verdict_sums(held_out.reweighted(n_bins).rows, points, ["cls"], old_weight="sum(old_weight)")
-    return sums.groupBy(*POINT).agg(*summary)
+    return Tally.of(held_out.reweighted(n_bins).rows, points, old="old_weight").overall().groupBy(*POINT).agg(*summary)
 
 
-def efficiency_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> DataFrame:
+def efficiency_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes, tally: Tally | None = None) -> DataFrame:
     """Each working point's efficiency and binomial error per class, in every bin of every variable."""
     keys = [*POINT, "cls", "variable", "bin"]
-    cells = (
-        histograms(points.apply(held_out.rows), [*POINT, "passes", "cls"], axes)
-        .groupBy(*keys)
-        .agg(*named(total_w="sum(sum_w)", passed_w=sum_where("passes", "sum_w")))
-    )
-    curves = _curves(held_out.points_of(points).select(*POINT), cells, axes)
+    cells = (tally or Tally.of(held_out.rows, points, axes)).along(axes).select(*keys, "total_w", "passed_w")
+    curves = _with_errors(_on_all_bins(held_out.points_of(points).select(*POINT), cells, axes))
     return curves.select(*keys, "center", *named(half_width="width / 2"), "total_w", "passed_w", "eff", "err")
 
 
-def nminus1_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> DataFrame:
-    """``efficiency_curves`` with each cut of the source ``removed`` in turn.
-
-    Rows are tallied once by the only cut that rejects them; the removed cuts fan out over the sums, not the rows.
-    """
-    keys = [*POINT, "removed", "cls", "variable", "bin"]
-    removable = removable_cuts(points.table)
-    cells = (
-        histograms(points.apply(held_out.rows), [*POINT, "cls", "passes", "only_failed"], axes)
-        .join(removable, ["region", "source"])
-        .groupBy(*keys)
-        .agg(*named(total_w="sum(sum_w)", passed_w=sum_where("passes OR only_failed = removed", "sum_w")))
-    )
-    groups = held_out.points_of(points).select(*POINT).join(removable, ["region", "source"])
-    return _curves(groups, cells, axes).select(*keys, "total_w", "passed_w", "eff", "err")
+def nminus1_curves(held_out: HeldOut, points: WorkingPoints, axes: Axes, tally: Tally | None = None) -> DataFrame:
+    """``efficiency_curves`` with each cut of the source ``removed`` in turn."""
+    cells = (tally or Tally.of(held_out.rows, points, axes, views=["without"])).along(axes)
+    groups = held_out.points_of(points).select(*POINT).join(removable_cuts(points.table), ["region", "source"])
+    curves = _with_errors(with_columns(_on_all_bins(groups, cells, axes), passed_w=_passed_without("removed")))
+    return curves.select(*POINT, "removed", "cls", "variable", "bin", "total_w", "passed_w", "eff", "err")
 
 
-def nminus1_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> DataFrame:
+def nminus1_distributions(
+    held_out: HeldOut, points: WorkingPoints, axes: Axes, tally: Tally | None = None
+) -> DataFrame:
     """Each variable's histogram among the rows that pass all cuts on other variables, beside its own window."""
     group = [*POINT, "cls"]
-    cells = (
-        histograms(points.apply(held_out.rows).where("n_failed <= 1"), [*group, "only_failed"], axes)
-        .where("only_failed IS NULL OR only_failed = variable")
-        .groupBy(*group, "variable", "bin")
-        .agg(*named(sum_w="sum(sum_w)"))
-    )
-    groups = with_columns(held_out.points_of(points), cls=each(CLASSES))
+    cells = (tally or Tally.of(held_out.rows, points, axes, views=["without"])).along(axes)
+    filled = with_columns(_on_all_bins(held_out.points_of(points), cells, axes), sum_w=_passed_without("variable"))
     shape = named(density=density(group), lo=f"{cut_on('variable')}.lo", hi=f"{cut_on('variable')}.hi")
-    return on_all_bins(groups, cells, axes).select(*group, "variable", "bin", "sum_w", *shape)
+    return filled.select(*group, "variable", "bin", "sum_w", *shape)
 
 
-def cut_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> DataFrame:
+def cut_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes, tally: Tally | None = None) -> DataFrame:
     """Both classes' uncut density of each variable, beside every working point's upper bound on it."""
-    sums = {"signal_w": sum_where(_IS_SIGNAL, "weight"), "background_w": sum_where(_IS_BACKGROUND, "weight")}
-    cells = histograms(held_out.rows, ["region"], axes, **sums)
+    if tally:
+        sums = named(signal_w=sum_where(_IS_SIGNAL, "total_w"), background_w=sum_where(_IS_BACKGROUND, "total_w"))
+        cells = tally.along(axes).groupBy(*POINT, "variable", "bin").agg(*sums)
+    else:
+        sums = {"signal_w": sum_where(_IS_SIGNAL, "weight"), "background_w": sum_where(_IS_BACKGROUND, "weight")}
+        cells = histograms(held_out.rows, ["region"], axes, **sums)
     shapes = named(
         density_signal=density(POINT, "signal_w"),
         density_background=density(POINT, "background_w"),
@@ -166,28 +159,18 @@ def cut_distributions(held_out: HeldOut, points: WorkingPoints, axes: Axes) -> D
 def efficiency_maps(held_out: HeldOut, points: WorkingPoints, grid: Axes) -> DataFrame:
     """Each working point's efficiency per class in every occupied cell of a grid."""
     cell = ["cls", *map(quote, cell_columns(grid))]
-    sums = _verdict_sums(with_cells(held_out.rows, grid).where("in_grid"), points, cell)
-    summary = named(n="sum(n)", total_w="sum(weight)", passed_w=sum_where("passes", "weight"), eff=efficiency())
-    return sums.groupBy(*POINT, *cell).agg(*summary)
+    sums = Tally.of(with_cells(held_out.rows, grid).where("in_grid"), points, keys=cell, n="1L").overall()
+    shown = sums.selectExpr(*POINT, *cell, "total_n AS n", "total_w", "passed_w")
+    return with_columns(shown, eff=ratio("passed_w", "total_w"))
 
 
 def cut_flows(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
     """The efficiency of each cut alone, of it and all earlier ones, and of all the others."""
-    patterns = (
-        points.apply(held_out.rows)
-        .groupBy(*POINT, "cls", "failures", "n_failed")
-        .agg(*named(weight="sum(weight)"))
-        .join(points.table, list(POINT))
-    )
-    in_order = with_columns(patterns, failures=f"transform(cuts, c -> failures[{points.slot('c.variable')}])")
-    steps = in_order.selectExpr("*", "posexplode(cuts.variable) AS (place, variable)")
-    return steps.groupBy(*POINT, "cls", *named(step="place + 1"), "variable").agg(
-        *named(
-            eff_alone=efficiency(passing="failures[place] = 0"),
-            eff_so_far=efficiency(passing="array_max(slice(failures, 1, place + 1)) = 0"),
-            eff_without=efficiency(passing="n_failed = failures[place]"),
-        )
-    )
+    views = ("alone", "so_far", "without")
+    sums = Tally.of(held_out.rows, points, views=views).overall()
+    shares = named(**{f"eff_{view}": ratio(f"{view}_w[place]", "total_w") for view in views})
+    steps = sums.selectExpr("*", "posexplode(variables) AS (place, variable)")
+    return steps.select(*POINT, "cls", *named(step="place + 1"), "variable", *shares)
 
 
 def overlaps(held_out: HeldOut, points: WorkingPoints) -> DataFrame:
@@ -216,12 +199,13 @@ def overtraining(prepared: DataFrame, points: WorkingPoints) -> DataFrame:
     """Each working point's efficiency on the train and valid split, and their difference in standard errors."""
     sums = {}
     for split in ("train", "valid"):
-        sums[f"{split}_w"] = sum_where(f"split = {text(split)}", "weight")
+        sums[f"{split}_w"] = sum_where(f"split = {text(split)}", "total_w")
         sums[f"eff_{split}"] = efficiency(f"split = {text(split)}")
     spread = root("eff_train * (1 - eff_train) / train_w + eff_valid * (1 - eff_valid) / valid_w")
     pull = named(pull=ratio("eff_train - eff_valid", spread))
     return (
-        _verdict_sums(with_default_weight(prepared), points, ["cls", "split"])
+        Tally.of(with_default_weight(prepared), points, keys=["cls", "split"])
+        .overall()
         .groupBy(*POINT, "cls")
         .agg(*named(**sums))
         .where("train_w > 0 AND valid_w > 0")
@@ -229,14 +213,16 @@ def overtraining(prepared: DataFrame, points: WorkingPoints) -> DataFrame:
     )
 
 
-def _verdict_sums(rows: DataFrame, points: WorkingPoints, keys: Sequence[str], **more: str) -> DataFrame:
-    """The count ``n`` and the ``weight`` of the rows by working point, ``passes`` and some further keys."""
-    sums = named(n="count(*)", weight="sum(weight)", **more)
-    return points.apply(rows).groupBy(*POINT, "passes", *keys).agg(*sums)
+def _passed_without(variable: str) -> str:
+    """Over a tally: the weight that passes all cuts but that on the variable which a SQL expression names."""
+    return f"nvl(get(without_w, int(array_position(variables, {variable})) - 1), passed_w)"
+
+
+def _on_all_bins(groups: DataFrame, cells: DataFrame, axes: Axes) -> DataFrame:
+    return on_all_bins(with_columns(groups, cls=each(CLASSES)), cells, axes)
 
 
-def _curves(groups: DataFrame, cells: DataFrame, axes: Axes) -> DataFrame:
+def _with_errors(sums: DataFrame) -> DataFrame:
     """The error treats the sum of weights as a count."""
-    filled = on_all_bins(with_columns(groups, cls=each(CLASSES)), cells, axes)
-    with_eff = with_columns(filled, eff=ratio("passed_w", "total_w"))
+    with_eff = with_columns(sums, eff=ratio("passed_w", "total_w"))
     return with_columns(with_eff, err=root(ratio("eff * (1 - eff)", "total_w")))

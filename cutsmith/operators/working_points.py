@@ -56,8 +56,8 @@ class WorkingPoints:
         """One row per input row and working point of its region, with ``source``, ``wp`` and the verdict.
 
         ``passes`` means lo <= value <= hi for every cut and ``passes_strict`` lo < value < hi; a missing value fails.
-        ``n_failed`` counts the failed cuts, ``only_failed`` names the variable if that is a single one, and
-        ``failures`` holds a 0 or 1 for each of ``variables``. Catalyst drops whichever of these goes unused.
+        ``n_failed`` counts the failed cuts, and ``only_failed`` names the variable if that is a single one. Catalyst
+        drops whichever of these goes unused.
         """
         joined, slots = self._with_windows(rows)
         fails = [f"int({value} < {lo} OR {value} > {hi})" for value, lo, hi in slots]
@@ -67,7 +67,6 @@ class WorkingPoints:
             joined,
             tally=" + ".join(["0L", *(f"{flag} * {2**32 + slot}L" for slot, flag in enumerate(fails))]),
             passes_strict=" AND ".join(["true", *strictly_inside]),
-            failures=f"CAST({array(fails)} AS array<int>)",
         )
         return with_columns(
             tallied,

@@ -1,18 +1,17 @@
 """Publish the validation reports of a set of working points."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cutsmith.functions.numeric import is_finite
-from cutsmith.functions.sql import named, quote
+from cutsmith.functions.sql import named
 from cutsmith.operators import validation
 from cutsmith.operators.columns import require_columns
 from cutsmith.operators.thresholds import threshold_table
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints
-from cutsmith.runtime import cached, collect_model, run_together
+from cutsmith.runtime import collect_model, run_together
 from cutsmith.settings import Settings
 from cutsmith.sources import files
 from cutsmith.sources.tables import write_table
@@ -22,7 +21,7 @@ Reports = dict[str, DataFrame]
 
 def validate_working_points(prepared: DataFrame, points: WorkingPoints, settings: Settings, folder: str) -> Reports:
     """Check cuts and settings against the columns of a prepared data set, then ``write_reports`` on its valid rows."""
-    _needed_variables(prepared, points, settings)
+    _check_columns(prepared, points, settings)
     with_points = [region for (region,) in collect_model(points.table.select("region").distinct(), "regions")]
     return write_reports(HeldOut.of(prepared, with_points), points, settings, folder)
 
@@ -30,24 +29,23 @@ def validate_working_points(prepared: DataFrame, points: WorkingPoints, settings
 def write_reports(held_out: HeldOut, points: WorkingPoints, settings: Settings, folder: str) -> Reports:
     """Write every report by region, list the regions without data in ``skipped_regions.csv``, and return the reports.
 
-    The few columns that they need are read once and shared.
+    One aggregation of the rows feeds them all.
     """
     grid, spark = settings.validation_reweighting, held_out.rows.sparkSession
-    columns = dict.fromkeys(["region", "cls", "weight", *_needed_variables(held_out.rows, points, settings)])
-    with cached(held_out.rows.select(*map(quote, columns))) as rows:
-        held_out = replace(held_out, rows=rows)
-        if grid:
-            held_out = held_out.reweighted(grid, settings.validation_reweight_to)
-        reports = {
-            "roc_points": validation.roc_points(held_out, points),
-            "efficiency_curve": validation.efficiency_curves(held_out, points, settings.monitored),
-            "nminus1_efficiency": validation.nminus1_curves(held_out, points, settings.monitored),
-            "nminus1_distribution": validation.nminus1_distributions(held_out, points, settings.studied),
-            "cut_distribution": validation.cut_distributions(held_out, points, settings.studied),
-        }
-        writes = {name: partial(write_table, table, f"{folder}/{name}", ["region"]) for name, table in reports.items()}
-        writes["thresholds"] = partial(write_threshold_tables, points.table, f"{folder}/thresholds")
-        written = run_together(spark, writes)
+    _check_columns(held_out.rows, points, settings)
+    if grid:
+        held_out = held_out.reweighted(grid, settings.validation_reweight_to)
+    tally = validation.full_tally(held_out, points, settings.monitored, settings.studied).computed()
+    reports = {
+        "roc_points": validation.roc_points(held_out, points, tally),
+        "efficiency_curve": validation.efficiency_curves(held_out, points, settings.monitored, tally),
+        "nminus1_efficiency": validation.nminus1_curves(held_out, points, settings.monitored, tally),
+        "nminus1_distribution": validation.nminus1_distributions(held_out, points, settings.studied, tally),
+        "cut_distribution": validation.cut_distributions(held_out, points, settings.studied, tally),
+    }
+    writes = {name: partial(write_table, table, f"{folder}/{name}", ["region"]) for name, table in reports.items()}
+    writes["thresholds"] = partial(write_threshold_tables, points.table, f"{folder}/thresholds")
+    written = run_together(spark, writes)
     files.write_csv(spark, f"{folder}/skipped_regions.csv", [[name] for name in ("region", *held_out.skipped)])
     return written
 
@@ -71,8 +69,7 @@ def _csv_field(value: str) -> str:
     return f"""IF({value} RLIKE '[",\\r\\n]', concat('"', replace({value}, '"', '""'), '"'), {value})"""
 
 
-def _needed_variables(rows: DataFrame, points: WorkingPoints, settings: Settings) -> list[str]:
+def _check_columns(rows: DataFrame, points: WorkingPoints, settings: Settings) -> None:
     points.check(rows)
     require_columns(rows, settings.validation_reweighting, "validation_reweighting")
     require_columns(rows, [*settings.monitored, *settings.studied], "histogram variables")
-    return [*points.variables, *settings.validation_reweighting, *settings.monitored, *settings.studied]

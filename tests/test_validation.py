@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from cutsmith.functions.binning import Binning
@@ -11,11 +12,11 @@ from cutsmith.operators.columns import MissingColumnError
 from cutsmith.operators.thresholds import name_targets, one_sided_thresholds
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WORKING_POINTS_SCHEMA, WorkingPoints, selected_rows
-from cutsmith.plans.validation import validate_working_points, write_threshold_tables
+from cutsmith.plans.validation import validate_working_points, write_reports, write_threshold_tables
 from cutsmith.runtime import literal_table
 from cutsmith.settings import standard_settings
 from cutsmith.sources.tables import CUT_VARIABLES_SCHEMA
-from tests.support import NAN, near, no_spark_job, rows_of
+from tests.support import NAN, assert_same_rows, near, no_spark_job, rows_of
 
 AXES = {"a": Binning.equal(0, 6, 2)}
 BOX = [("a", None, 1), ("b", -1e30, 1)]
@@ -150,3 +151,38 @@ def test_labels_round_halves_up_in_python_and_in_spark(spark):
     assert [label for _, label in found] == [*labels.values(), None, None]
     with pytest.raises(ValueError, match="different percentages"):
         name_targets([0.901, 0.899])
+
+
+def test_many_working_points_and_many_cuts_equal_their_single_verdicts(spark, monkeypatch):
+    monkeypatch.setattr("cutsmith.operators.tally.LANES", 3)
+    rng, names = np.random.default_rng(3), [f"v{no}" for no in range(66)]
+    values = rng.choice([0, 1, 2, NAN], (60, len(names)), p=[0.9, 0.08, 0.01, 0.01]).tolist()
+    columns = f"region string, cls string, weight double, {', '.join(f'{name} double' for name in names)}"
+    rows = literal_table(spark, (("r", "signal", no, *own) for no, own in enumerate(values)), columns)
+    cuts = {f"w{no}": [(name, 0, no % 2) for name in names[no : 2 * no]] for no in range(7)}
+    points = points_in_r(spark, all=[(name, None, 1) for name in names], **cuts)
+
+    curves = validation.nminus1_curves(HeldOut(rows, ("r",), ()), points, {"weight": Binning.equal(0, 60, 1)})
+    verdicts = points.apply(rows).select("wp", "weight", "passes", "only_failed").toPandas()
+    assert rows_of(curves.where("cls = 'signal'"), "wp", "removed", "passed_w") == sorted(
+        (wp, name, own.weight[own.passes | (own.only_failed == name)].sum())
+        for wp, own in verdicts.groupby("wp")
+        for name in names
+    )
+
+
+def test_one_scan_feeds_all_reports(spark, prepared, folder):
+    read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    held_out, points = HeldOut.of(prepared), points_in_r(spark, box=BOX, lone=BOX[:1])
+    counted = HeldOut(held_out.rows.mapInArrow(count_rows, held_out.rows.schema), held_out.regions, ())
+    settings = standard_settings().override(monitored={"a": [0, 6, 2]}, studied={"a": [0, 3, 3], "b": [0, 3, 3]})
+    written = write_reports(counted, points, settings, folder)
+    assert read.value == 6
+    assert_same_rows(written["nminus1_efficiency"], validation.nminus1_curves(held_out, points, settings.monitored))
+    assert_same_rows(written["cut_distribution"], validation.cut_distributions(held_out, points, settings.studied))
