@@ -56,6 +56,13 @@ def each(names: Iterable[str]) -> str:
     return f"explode({texts(names)})"
 
 
+def let(result: str, /, **bindings: str) -> str:
+    """An expression that uses some named values, each of which is computed once and may use those before it."""
+    for name, value in reversed(bindings.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, each named after its keyword."""
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]

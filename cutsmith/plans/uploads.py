@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.sql import named, texts
 from cutsmith.operators.columns import with_columns
-from cutsmith.runtime import materialize, pin
+from cutsmith.runtime import pin
 from cutsmith.sources.store import Store
 from cutsmith.sources.wp_files import parse_uploads
 
@@ -15,7 +15,7 @@ _UPLOAD = ("source", "region", "upload_id", "saved_at")
 
 def cut_windows(uploads: DataFrame, quarantine: str) -> DataFrame:
     """One row per cut of every usable upload. The others are written to ``quarantine`` with a reason."""
-    parsed = materialize(parse_uploads(uploads))
+    parsed = parse_uploads(uploads)
     _unusable(parsed).write.parquet(quarantine)
     return (
         parsed.selectExpr("upload_id", "source", "region", "posexplode(points) AS (place, point)")
@@ -30,7 +30,7 @@ def merge_uploads(uploads: DataFrame, folder: str) -> None:
     Unusable uploads go to the store's ``quarantine`` table, once each. The order of batches does not matter.
     """
     store = Store(uploads.sparkSession, folder)
-    parsed = materialize(parse_uploads(uploads))
+    parsed = parse_uploads(uploads)
     contenders, rejected = parsed.where("reason IS NULL").select(*_UPLOAD, "points"), _unusable(parsed)
     if store.latest:
         contenders = contenders.unionByName(store.read_latest("registry"))
@@ -56,7 +56,7 @@ def newest_applicable(uploads: DataFrame, variables: Sequence[str], report: str)
         WHEN reason IS NOT NULL THEN reason
         WHEN size({cut_on}) = 0 THEN 'no cuts'
         WHEN size({unknown}) > 0 THEN concat('unknown variables: ', array_join({unknown}, ', ')) END"""
-    checked = materialize(with_columns(parse_uploads(uploads), reason=reason).drop("body"))
+    checked = with_columns(parse_uploads(uploads), reason=reason)
     chosen = pin(_newest(checked.where("reason IS NULL")))
     in_use = chosen.select("source", "region", *named(in_use="struct(saved_at, upload_id)"))
     is_newer = "in_use IS NULL OR struct(saved_at, upload_id) > in_use"

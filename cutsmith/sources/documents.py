@@ -1,7 +1,7 @@
 """Strict checking of JSON documents held in a ``body`` column.
 
-``from_json`` and ``parse_json`` accept trailing garbage, read "0.1" as a number or reject repeated keys, and cannot
-say why a document is unusable. Documents are therefore checked in Python, in Arrow batches on the executors.
+An ordinary document is taken apart in the JVM as a variant. That cannot hold repeated keys or half characters, nor say
+why a document is unusable, so whatever it does not accept is checked in Python, in Arrow batches on the executors.
 """
 
 import json
@@ -14,11 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from cutsmith.functions.sql import let, text
+
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+
 
 class UnusableDocument(ValueError):
     """A document, or a part of one, does not have the required layout."""
 
 
+def strict_variant(body: str) -> str:
+    """SQL: a JSON text as a variant; null if it is invalid, repeats a key or has the escape of a surrogate.
+
+    Spark ignores whatever follows a value. The text is therefore parsed in a list, where its own hash must follow it.
+    """
+    pair = f"try_cast(try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']')) AS array<variant>)"
+    is_whole = f"try_cast(get(pair, 1) AS bigint) = xxhash64({body}) AND {body} NOT RLIKE {text(_SURROGATE)}"
+    return let(f"IF({is_whole}, pair[0], NULL)", pair=pair)
+
+
+def members(variant: str) -> str:
+    """SQL: an object as a map to variants; null for any other value."""
+    return f"try_cast({variant} AS map<string, variant>)"
+
+
+def strict_number(variant: str) -> str:
+    """SQL: a number as a double; null for any other value, also for a text or truth value that could be cast."""
+    return f"IF(schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({variant} AS double), NULL)"
+
+
 def load_object(body: str | None) -> dict[str, Any]:
     """A JSON object in which every number is a float. Of repeated keys the last counts."""
     if body is None or not body.strip():

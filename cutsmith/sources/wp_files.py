@@ -11,12 +11,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.numeric import is_finite
-from cutsmith.functions.sql import named, number
+from cutsmith.functions.sql import let, named, number, text
+from cutsmith.operators.columns import with_columns
 from cutsmith.operators.thresholds import one_sided_thresholds
 from cutsmith.operators.working_points import CUTS_TYPE, OPEN_BOUND, POINT
-from cutsmith.runtime import literal_table, pin
+from cutsmith.runtime import literal_table, materialize, pin
 from cutsmith.sources import files
-from cutsmith.sources.documents import UnusableDocument, checked_name, is_number_list, load_object, with_parsed
+from cutsmith.sources.documents import (
+    UnusableDocument,
+    checked_name,
+    is_number_list,
+    load_object,
+    members,
+    strict_number,
+    strict_variant,
+    with_parsed,
+)
 
 # The key under which the file layout keeps an entry's target efficiency.
 TARGET_KEY = "eff_selected_from_tmva"
@@ -32,8 +42,26 @@ def file_path(folder: str, source: str, region: str) -> str:
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Give each upload its ``points`` (wp, target_eff, cuts) by rising target, or the ``reason`` why it is unusable."""
-    return with_parsed(uploads, lambda body: _points(load_object(body)), "points", f"array<struct<{_POINT_FIELDS}>>")
+    """Give each upload its ``points`` (wp, target_eff, cuts) by rising target, or the ``reason`` why it is unusable.
+
+    Cuts are in name order, and only an unusable upload keeps its ``body``. The uploads are parsed now and once; Python
+    starts only if some body is not ordinary, and sees only those.
+    """
+    tried = with_columns(uploads, points=f"explode(array({_ordinary_points('body')}))", reason="string(NULL)")
+    tried = materialize(with_columns(tried, body="IF(points IS NULL, body, NULL)"))
+    irregular = tried.where("points IS NULL").drop("points", "reason")
+    if irregular.isEmpty():
+        return tried
+    return tried.where("points IS NOT NULL").unionByName(materialize(parse_in_python(irregular)))
+
+
+def parse_in_python(uploads: DataFrame) -> DataFrame:
+    """``parse_uploads`` for any body, however irregular."""
+
+    def parse(body: str | None) -> list[tuple]:
+        return [(wp, target, sorted(cuts)) for wp, target, cuts in _points(load_object(body))]
+
+    return with_parsed(uploads, parse, "points", f"array<struct<{_POINT_FIELDS}>>")
 
 
 def write_files(working_points: DataFrame, cut_variables: DataFrame, folder: str) -> FilePaths:
@@ -86,6 +114,26 @@ def read_files(spark: SparkSession, paths: FilePaths) -> DataFrame:
     return parsed.selectExpr("source", "region", "inline(entries)")
 
 
+def _ordinary_points(body: str) -> str:
+    """SQL: the working points of a body that is usable and fits a variant; null for any other."""
+    bounds = f"transform(try_cast(cut.value AS array<variant>), bound -> {strict_number('bound')})"
+    window = let("struct(cut.key AS variable, get(w, 0) AS lo, IF(size(w) = 2, w[1], NULL) AS hi)", w=bounds)
+    limit = f"struct(cut.key AS variable, {number(-OPEN_BOUND)} AS lo, {strict_number('cut.value')} AS hi)"
+    windows, limits = (f"map_entries({members(f'own[{text(key)}]')})" for key in ("window_cuts", "cuts"))
+    cuts = f"""IF(own['window_cuts'] IS NOT NULL, transform({windows}, cut -> {window}),
+        transform(filter({limits}, cut -> NOT is_variant_null(cut.value)), cut -> {limit}))"""
+    point = "struct(entry.key AS wp, target AS target_eff, sort_array(cuts) AS cuts)"
+    is_sound = "forall(cuts, cut -> cut.lo IS NOT NULL AND cut.hi IS NOT NULL)"
+    ranked = let(
+        f"IF({is_sound}, struct(target IS NULL, target, {point} AS point), NULL)",
+        own=members("entry.value"),
+        target=strict_number(f"own[{text(TARGET_KEY)}]"),
+        cuts=cuts,
+    )
+    entries = f"transform(map_entries({members(strict_variant(body))}), entry -> {ranked})"
+    return let("IF(forall(entries, entry -> entry IS NOT NULL), sort_array(entries).point, NULL)", entries=entries)
+
+
 def _entries(document: dict[str, Any]) -> list[tuple]:
     def metadata(entry: dict[str, Any]) -> str:
         return json.dumps({key: value for key, value in entry.items() if key not in ("window_cuts", "cuts")})

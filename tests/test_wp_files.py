@@ -11,8 +11,8 @@ from cutsmith.plans.training_report import compare_claims
 from cutsmith.plans.uploads import cut_windows, merge_uploads, newest_applicable, read_registry
 from cutsmith.runtime import literal_table
 from cutsmith.sources.store import Store
-from cutsmith.sources.tables import CUT_VARIABLES_SCHEMA
-from cutsmith.sources.wp_files import TARGET_KEY, read_files, write_files
+from cutsmith.sources.tables import CUT_VARIABLES_SCHEMA, Tables
+from cutsmith.sources.wp_files import TARGET_KEY, parse_in_python, parse_uploads, read_files, write_files
 from tests.support import NAN, rows_of
 
 SOUND = '{"a": {"cuts": {"x": 1}}}'
@@ -23,6 +23,8 @@ UNUSABLE = [
     "null",
     SOUND[:-1],
     SOUND + "}",
+    SOUND + ", 1] and more",
+    '{"a": {"window_cuts": {"x": "[1, 2]"}}}',
     SOUND.replace('"', "'"),
     '{"a": {"cuts": {"x": NaN}}}',
     '{"a": {"cuts": {"x": "1"}}}',
@@ -51,6 +53,19 @@ def test_unusable_uploads_are_quarantined_whole(spark, folder):
     assert rows_of(spark.read.parquet(folder).where("reason != ''"), "upload_id", "body") == list(enumerate(UNUSABLE))
 
 
+def test_ordinary_bodies_need_no_python(spark, monkeypatch):
+    monkeypatch.setattr("cutsmith.sources.wp_files.with_parsed", None)
+    numbers = [0.1 + 0.2, 5e-324, -1e30, 2**70 + 1, 123456789.12345679]
+    entries = {"é": {"cuts": {"off": None}}, "b": {TARGET_KEY: 1, "window_cuts": {str(n): [0, n] for n in numbers}}}
+    (parsed,) = parse_uploads(uploads(spark, (1, "s", 3, json.dumps(entries)))).collect()
+    assert parsed.points == [("b", 1, sorted((str(n), 0, float(n)) for n in numbers)), ("é", None, [])]
+
+
+def test_both_parsers_give_every_stored_upload_the_same_verdict(spark, data_dir):
+    stored, columns = Tables(spark, data_dir).wp_files, ("upload_id", "points", "reason", "body")
+    assert rows_of(parse_uploads(stored), *columns) == rows_of(parse_in_python(stored), *columns)
+
+
 def test_both_layouts_ranks_and_repeated_keys(spark, folder):
     body = f"""{{
         "twice": {{"broken": true}},
