@@ -3,32 +3,31 @@
 import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations_with_replacement
+from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from cutsmith.functions.numeric import NAN, ratio
-from cutsmith.functions.sql import array, named
-from cutsmith.operators.columns import resolving
-from cutsmith.runtime import cached, literal_table, materialize
+from cutsmith.functions.descent import Descent
+from cutsmith.functions.numeric import ratio
+from cutsmith.functions.sql import array, let, named
+from cutsmith.operators.columns import resolving, with_columns
+from cutsmith.operators.joins import join_counted
+from cutsmith.runtime import cached, literal_table, materialize, pin
 
 log = logging.getLogger(__name__)
 
 # A sum of squares is trusted to this relative precision; anything smaller is rounding noise.
 SUM_PRECISION = 1e-14
-# A fit has converged once its next step would move the fitted values by less than this share of their size.
-STEP_TOLERANCE = 1e-9
-# Derivatives are central differences over this share of a parameter's size.
-DIFFERENCE_STEP = 1e-5
-# Anything smaller counts as 0, so that a fit to values that are all 0 ends, which no relative tolerance would let it.
-NEGLIGIBLE = 1e-20
-# Groups are fitted this many at a time, which bounds the state that is held outside Spark.
-GROUPS_PER_BATCH = 20_000
+# A group of up to this many points is fitted from start to end within one task.
+POINTS_PER_TASK = 32_768
+# The states of up to this many larger groups are kept in the plan, and of up to this many sent to their points.
+PINNED_FITS, BROADCAST_FITS = 1_000, 50_000
+# The log names up to this many fits that did not converge.
+LOGGED_FAILURES = 10
 
 
 def linear_fit(points: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -78,152 +77,101 @@ class Model:
         with resolving("model"):
             points.selectExpr(*(f"1D AS {name}" for name in ("x", *self.parameters))).selectExpr(self.expression)
 
-    def derivative(self, parameter: str) -> str:
-        """The derivative by one parameter, as a central difference over the column ``step_<parameter>``."""
-        above, below = (
-            re.sub(rf"\b{parameter}\b", f"({parameter} {sign} step_{parameter})", self.expression)
-            for sign in "+-"
-        )
-        return f"(({above}) - ({below})) / (2 * step_{parameter})"
+    def linear_parameters(self, spark: SparkSession) -> tuple[int, ...]:
+        """The numbers of some parameters in which the model is linear together, as far as a few samples of it show."""
+        k = len(self.parameters)
+        base, steps = 1.1 + np.sqrt(np.arange(k) + 2) / 7, np.vstack([np.eye(k) * 0.37, np.zeros(k)])
+        moves = list(combinations_with_replacement(range(k + 1), 2))
+        samples = [(x, *(base + steps[i] + steps[j])) for i, j in moves for x in (0.043, 0.71, 2.9, 23.7)]
+        table = literal_table(spark, samples, ", ".join(f"{name} double" for name in ("x", *self.parameters)))
+        values = np.array(table.selectExpr(f"double({self.expression})").collect(), float).reshape(len(moves), -1)
+        at = dict(zip(moves, values[:, np.isfinite(values).all(axis=0)]))
+        linear = []
+        for no in range(k):
+            if all(np.allclose(at[i, no] + at[k, k], at[i, k] + at[no, k], 1e-9, 0) for i in (*linear, no)):
+                linear.append(no)
+        return tuple(linear) if len(at[k, k]) else ()
 
 
 def fit_model(
-    points: DataFrame, keys: Sequence[str], formula: str, min_distinct: int = 0, max_steps: int = 200
+    points: DataFrame,
+    keys: Sequence[str],
+    formula: str,
+    min_distinct: int = 0,
+    max_steps: int = 20_000,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """Fit a user's formula in every group by Levenberg-Marquardt, starting with all parameters at 1.
 
-    A step is one aggregation over the cached points of a batch of unfinished groups, and returns only their normal
-    equations. Groups need ``min_distinct`` distinct x, and at least one per parameter. The result has the keys,
-    ``n``, ``a1``, ..., ``a1_err``, ..., ``sse``, ``n_steps`` and ``converged``. A model may have no minimum at all, so
-    a fit that has not converged after ``max_steps`` is given up, marked and logged.
+    Every fit's state is a row of a table, and executors solve its steps, so there may be any number of groups. A small
+    group takes all its steps in one task. The large ones advance together, with one aggregation for each step.
+
+    The result has the keys, ``n``, ``a1``, ..., ``a1_err``, ..., ``sse``, ``n_steps`` and ``converged``. A model may
+    have no minimum at all, so a fit is given up, marked and logged after ``max_steps`` evaluations. Groups need
+    ``min_distinct`` distinct x, and at least one per parameter; ``keep_skipped`` lists the others with no steps.
     """
-    model, spark = Model.from_formula(formula), points.sparkSession
-    key_fields = points.select(*keys).schema.fields
+    model = Model.from_formula(formula)
     model.check(points)
-    numbers = [*model.parameters, *(f"{name}_err" for name in model.parameters), "sse"]
-    results = f"n bigint, {', '.join(f'{name} double' for name in numbers)}, n_steps int, converged boolean"
-    schema = StructType([*key_fields, *StructType.fromDDL(results)])
-
-    fitted = literal_table(spark, [], schema)
-    with cached(points.select(*keys, "x", "y")) as points:
-        groups = _fittable_groups(points, keys, max(min_distinct, len(model.parameters)))
-        for batch in batched(groups, GROUPS_PER_BATCH):
-            fits = {key: _Descent(n, len(model.parameters)) for key, n in batch}
-            while running := {key: fit for key, fit in fits.items() if not fit.finished and fit.n_steps < max_steps}:
-                products = _summed_products(points, key_fields, model, running)
-                for key, fit in running.items():
-                    fit.advance(products.get(key, np.full((1, 1), math.nan)))
-            for key, fit in fits.items():
-                if not fit.converged:
-                    log.warning("the fit of %r did not converge for %s after %d steps", formula, key, fit.n_steps)
-            done = literal_table(spark, ((*key, *fit.summary()) for key, fit in fits.items()), schema)
-            fitted = fitted.union(materialize(done) if len(batch) == GROUPS_PER_BATCH else done)
-    return fitted
+    descent = Descent(model.expression, model.parameters, model.linear_parameters(points.sparkSession), max_steps)
+    needed = max(min_distinct, len(model.parameters))
+
+    grouped = points.select(*named(group=f"struct({', '.join(keys)})", point="struct(double(x) AS x, double(y) AS y)"))
+    with cached(grouped) as grouped:
+        sizes = grouped.groupBy("group").agg(*named(n="count(*)"))
+        large = pin(sizes.where(f"n > {POINTS_PER_TASK}"), PINNED_FITS)
+        sized = join_counted(grouped, large, "group", "n")
+        fits = _fit_within_tasks(sized.where("n IS NULL"), descent, needed)
+        if not large.isEmpty():
+            fits = fits.unionByName(_fit_by_scans(sized.where("n IS NOT NULL").drop("n"), descent, needed))
+        fits = with_columns(fits, errors=descent.errors("n"))
+        fitted = materialize(
+            fits.select(
+                "group.*",
+                "n",
+                *named(**{name: f"fit.best.parameters[{no}]" for no, name in enumerate(model.parameters)}),
+                *named(**{f"{name}_err": f"errors[{no}]" for no, name in enumerate(model.parameters)}),
+                *named(sse="fit.best.sse", n_steps="nvl(fit.n_steps, 0)", converged="nvl(fit.converged, false)"),
+            )
+        )
+    for *key, n_steps in fitted.where("n_steps > 0 AND NOT converged").select(*keys, "n_steps").take(LOGGED_FAILURES):
+        log.warning("the fit of %r did not converge for %s after %d steps", formula, tuple(key), n_steps)
+    return fitted if keep_skipped else fitted.where("n_steps > 0")
 
 
 def report_failures(fits: DataFrame, path: str) -> DataFrame:
     """Write the rows of ``fit_model`` that did not converge as CSV to a new folder, and return all rows."""
-    fits.where("NOT converged").coalesce(1).write.csv(path, header=True)
+    fits.where("NOT converged").hint("rebalance").write.csv(path, header=True)
     return fits
 
 
-class _Descent:
-    """The state of one group's fit: the best parameters so far, and those to try next."""
-
-    def __init__(self, n_points: int, n_parameters: int) -> None:
-        self.n_points = n_points
-        self.best = self.trial = np.ones(n_parameters)
-        self.products: np.ndarray | None = None
-        self.damping = 0.0
-        self.n_steps = 0
-        self.converged = self.finished = False
-
-    def advance(self, products: np.ndarray) -> None:
-        """Take the sums of products of (derivatives..., residual) at ``trial``, and choose the next trial.
-
-        The negligible step that signals convergence is still tried, so that the errors belong to the final parameters.
-        """
-        self.n_steps += 1
-        was_last_step = self.converged
-        ceiling = math.inf if self.products is None else self.products[-1, -1] * (1 + 100 * SUM_PRECISION)
-        if np.isfinite(products).all() and products[-1, -1] <= ceiling:
-            self.best, self.products = self.trial, products
-            self.damping /= 10
-            self.converged |= bool(self._step(0.0) @ products[:-1, -1] <= (STEP_TOLERANCE * self._size()) ** 2)
-        else:
-            self.damping = max(10 * self.damping, 1e-3)
-        self.finished = was_last_step or self.products is None or self.damping > 1e12
-        if not self.finished:
-            self.trial = self.best + self._step(self.damping)
-            self.trial[np.abs(self.trial) < NEGLIGIBLE] = 0.0
-
-    def difference_steps(self) -> np.ndarray:
-        """For each parameter, a change that moves the fitted values a little, even if the parameter is close to 0."""
-        widest = np.maximum(np.abs(self.trial), 1.0)
-        if self.products is None:
-            return DIFFERENCE_STEP * widest
-        return DIFFERENCE_STEP * np.minimum(self._size() / self._balanced()[1], widest)
-
-    def summary(self) -> tuple:
-        """The point count, parameters, errors, sum of squared residuals, step count and verdict."""
-        unknown = [None] * len(self.best)
-        if self.products is None:
-            return (self.n_points, *unknown, *unknown, None, self.n_steps, False)
-        sse, freedom = float(self.products[-1, -1]), self.n_points - len(self.best)
-        curvature, units = self._balanced()
-        errors = unknown
-        if freedom > 0 and np.linalg.matrix_rank(curvature) == len(self.best):
-            variance = sse / freedom if math.sqrt(sse) > 100 * SUM_PRECISION * self._size() else 0.0
-            errors = (np.sqrt(variance * np.abs(np.diag(np.linalg.inv(curvature)))) / units).tolist()
-        return (self.n_points, *self.best.tolist(), *errors, sse, self.n_steps, self.converged)
-
-    def _size(self) -> float:
-        """The size of the fitted values or of the residuals, whichever is larger; never quite 0."""
-        norms = np.sqrt(np.diag(self.products))
-        return max(*(np.abs(self.best) * norms[:-1]), norms[-1], NEGLIGIBLE)
-
-    def _balanced(self) -> tuple[np.ndarray, np.ndarray]:
-        """J'J rescaled to a unit diagonal, so that parameters of very different sizes are solved equally well."""
-        units = np.sqrt(np.diag(self.products)[:-1])
-        units[units == 0] = 1.0
-        return self.products[:-1, :-1] / np.outer(units, units), units
-
-    def _step(self, damping: float) -> np.ndarray:
-        curvature, units = self._balanced()
-        return np.linalg.lstsq(curvature + damping * np.eye(len(units)), self.products[:-1, -1] / units)[0] / units
-
-
-def _fittable_groups(points: DataFrame, keys: Sequence[str], min_distinct: int) -> Iterator[tuple[tuple, int]]:
-    """The size of each group with enough distinct x. The sketch has a fixed size and counts a handful exactly."""
-    distinct = "hll_sketch_estimate(hll_sketch_agg(xxhash64(x)))"
-    sizes = points.groupBy(*keys).agg(*named(n="count(*)", n_distinct=distinct))
-    return ((row[: len(keys)], row.n) for row in sizes.where(f"n_distinct >= {min_distinct}").toLocalIterator())
-
-
-def _summed_products(
-    points: DataFrame, key_fields: list, model: Model, fits: dict[tuple, _Descent]
-) -> dict[tuple, np.ndarray]:
-    """Per group, the symmetric matrix that holds J'J, J'r and r'r at the trial parameters."""
-    keys = [key.name for key in key_fields]
-    columns = [*model.parameters, *(f"step_{name}" for name in model.parameters)]
-    trials = literal_table(
-        points.sparkSession,
-        ((*key, *fit.trial, *fit.difference_steps()) for key, fit in fits.items()),
-        StructType([*key_fields, *StructType.fromDDL(", ".join(f"{name} double" for name in columns))]),
-    )
-    terms = [*map(model.derivative, model.parameters), f"y - ({model.expression})"]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    # A point where the model is undefined must spoil the trial; a null would silently drop out of the sums.
-    sums = (
-        points.join(trials, keys)
-        .selectExpr(*keys, *(f"coalesce({term}, {NAN}) AS term_{i}" for i, term in enumerate(terms)))
-        .groupBy(*keys)
-        .agg(*named(sums=array(f"sum(term_{i} * term_{j})" for i, j in pairs)))
-    )
-    matrices = {}
-    for row in sums.collect():
-        matrix = np.empty((len(terms), len(terms)))
-        for (i, j), value in zip(pairs, row.sums):
-            matrix[i, j] = matrix[j, i] = value
-        matrices[row[: len(keys)]] = matrix
-    return matrices
+def _fit_within_tasks(points: DataFrame, descent: Descent, min_distinct: int) -> DataFrame:
+    """Each ``group``'s final state ``fit``, from a loop over the list of its points."""
+    products = array(f"so_far[{no}] + term[{i}] * term[{j}]" for no, (i, j) in enumerate(descent.pairs()))
+    zeros = f"array_repeat(0D, {len(descent.pairs())})"
+    loop = descent.advance(f"aggregate(points, {zeros}, (so_far, point) -> {let(products, term=array(descent.terms()))})")
+    # SQL cannot leave a loop early, so a finished fit idles through three short nested ones instead of a long one.
+    for _ in range(3):
+        rounds = f"sequence(0, {math.ceil(math.cbrt(descent.max_steps))})"
+        loop = f"aggregate({rounds}, fit, (fit, round_no) -> IF(fit.finished, fit, {loop}))"
+    fit = f"IF(size(array_distinct(points.x)) >= {min_distinct}, {let(loop, fit=descent.start())}, NULL)"
+    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = points.repartition(n_tasks, "group").groupBy("group").agg(*named(points="sort_array(collect_list(point))"))
+    # A generator of one row makes Catalyst fit once, and not again for every field that is read.
+    return listed.select("group", *named(n="bigint(size(points))", fit=f"explode(array({fit}))"))
+
+
+def _fit_by_scans(points: DataFrame, descent: Descent, min_distinct: int) -> DataFrame:
+    """Each ``group``'s final state ``fit``, from one aggregation per step. Only its sums are shuffled."""
+    # The sketch has a fixed size and counts a handful of values exactly.
+    start = f"IF(hll_sketch_estimate(hll_sketch_agg(xxhash64(point.x))) >= {min_distinct}, {descent.start()}, NULL)"
+    terms = named(**{f"term_{no}": term for no, term in enumerate(descent.terms())})
+    products = named(totals=array(f"sum(term_{i} * term_{j})" for i, j in descent.pairs()))
+    advanced = named(fit=f"IF(totals IS NULL, fit, {descent.advance('totals')})")
+
+    states = pin(points.groupBy("group").agg(*named(n="count(*)", fit=start)), PINNED_FITS)
+    while not (running := states.where("NOT fit.finished")).isEmpty():
+        trials = with_columns(running, fit="struct(fit.trial, fit.widths)")
+        tried = join_counted(points, trials, "group", "n", "inner", BROADCAST_FITS)
+        sums = tried.select("group", *terms).groupBy("group").agg(*products)
+        states = pin(states.join(sums, "group", "left").select("group", "n", *advanced), PINNED_FITS)
+    return states

@@ -62,19 +62,24 @@ _PARAMETERS_SCHEMA = """
 
 
 def derive_corrections(
-    signal: DataFrame, definitions: Profiles, folder: str, models: Mapping[str, str] = MappingProxyType({})
+    signal: DataFrame,
+    definitions: Profiles,
+    folder: str,
+    models: Mapping[str, str] = MappingProxyType({}),
+    max_evaluations: int = 20_000,
 ) -> DataFrame:
     """Fit the corrections, write ``corrections.json`` and one CSV per correction, and return the fitted lines.
 
-    ``models`` gives some corrections a formula to fit to the same points; the line's slope stays the correction.
-    ``fits/parameters.csv`` has all parameters with errors, and ``fits/failures.csv`` the skipped and unconverged fits.
+    ``models`` gives some corrections a formula to fit to the same points, within ``max_evaluations``; the line's slope
+    stays the correction. ``fits/parameters.csv`` has all parameters with errors, and ``fits/failures.csv`` the skipped
+    and unconverged fits.
     """
     spark, fits, parameters, unconverged = signal.sparkSession, [], [], set()
     for formula in models.values():
         Model.from_formula(formula).check(signal)
     for points, lines in _fit_waves(signal, definitions, reuse_points=bool(models)):
         fits += lines
-        for line, row, names in _model_fits(points, lines, models):
+        for line, row, names in _model_fits(points, lines, models, max_evaluations):
             parameters += [_parameter(line, "model", name.upper(), row[name], row[f"{name}_err"]) for name in names]
             unconverged |= set() if row.converged else {(line.correction, line.slice_no, "model")}
     for line in fits:
@@ -192,13 +197,13 @@ def _fit_waves(
 
 
 def _model_fits(
-    points: DataFrame, lines: Sequence[SliceFit], models: Mapping[str, str]
+    points: DataFrame, lines: Sequence[SliceFit], models: Mapping[str, str], max_evaluations: int
 ) -> Iterator[tuple[SliceFit, Row, Sequence[str]]]:
     """Each slice's line, its row of ``fit_model`` and that model's parameters. Equal formulas are fitted together."""
     line_of = {line[:2]: line for line in lines if line.correction in models}
     for formula in sorted({models[name] for name, _ in line_of}):
         own = points.where(points["variable"].isin([name for name in models if models[name] == formula]))
-        for row in collect_model(fit_model(own, _SLICE, formula, min_distinct=2), "fitted slices"):
+        for row in collect_model(fit_model(own, _SLICE, formula, 2, max_evaluations), "fitted slices"):
             yield line_of[row[:2]], row, Model.from_formula(formula).parameters
 
 

@@ -15,7 +15,7 @@ from cutsmith.plans.calibration import SliceFit, derive_corrections, read_parame
 from cutsmith.queries import calibration, calibration_sql
 from cutsmith.runtime import literal_table
 from cutsmith.sources.correction_files import correction_bins, read_correction_set
-from tests.support import NAN, near, no_spark_job, rows_of, run_sql
+from tests.support import NAN, near, no_spark_job, physical_plan, rows_of, run_sql
 
 
 def points(spark, **groups):
@@ -174,10 +174,11 @@ def test_an_unusable_correction_does_not_spoil_its_set(spark, folder):
     assert quarantined == [(0, no) for no in range(len(broken))] + [(no, None) for no in range(1, len(bodies))]
 
 
-def test_more_groups_than_one_batch_are_all_fitted(spark, monkeypatch):
-    monkeypatch.setattr("cutsmith.operators.fitting.GROUPS_PER_BATCH", 2)
-    lines = points(spark, **{name: [(1, slope), (2, 2 * slope)] for slope, name in enumerate("abc", start=1)})
-    assert rows_of(fit_model(lines, ["name"], "y = A1 * x"), "a1", "a1_err") == near([(1, 0), (2, 0), (3, 0)])
+def test_a_hundred_thousand_groups_are_fitted_on_the_executors(spark):
+    lines = spark.range(200_000).selectExpr("id div 2 AS slope", "id % 2 + 1 AS x", "slope * x AS y")
+    fits = fit_model(lines, ["slope"], "y = A1 * x")
+    assert "LocalTableScan" not in physical_plan(fits)
+    assert fits.where("converged AND abs(a1 - slope) <= 1e-9 * slope AND a1_err = 0").count() == 100_000
 
 
 def test_a_fit_that_is_given_up_is_written_to_a_report(spark, folder):
