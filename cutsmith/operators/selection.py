@@ -1,19 +1,17 @@
 """Choose rows by sample, class and detector region."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from cutsmith.functions.sql import array, each, mentioned, named, text
+from cutsmith.functions.sql import array, each, is_in, mentioned, named, text
 from cutsmith.operators.columns import blank_nans, resolving, with_columns
-from cutsmith.runtime import pin
+from cutsmith.runtime import collect_model, literal_table
 
 SIGNAL = "signal"
 BACKGROUND = "background"
 CLASSES = (SIGNAL, BACKGROUND)
-# The file caps that save most are written into the scan's filter, up to this many. A join applies all caps.
-PUSHED_BOUNDS = 128
 
 
 def select_classes(electrons: DataFrame, catalog: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
@@ -37,25 +35,36 @@ def assign_regions(rows: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
 def load_samples(electrons: DataFrame, catalog: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
     """``select_classes`` over the first ``max_files`` files of each catalog row; null or <= 0 means all of them.
 
-    The last wanted file of a sample also becomes a filter on the scan, which then skips the files beyond it.
+    Files are listed from two columns of the capped samples alone. Every sample's last wanted file becomes a filter on
+    the scan, which then skips the files beyond it.
     """
-    files = electrons.select("sample_name", "file_id").distinct()
-    numbered = with_columns(files, file_no="row_number() OVER (PARTITION BY sample_name ORDER BY file_id)")
-    found = named(last_file="max(file_id) FILTER (WHERE file_no = max_files)", n_skipped="count(*) - max(max_files)")
-    last_files = pin(numbered.join(catalog, "sample_name").groupBy("sample_name", "cls").agg(*found))
-
-    per_sample = named(last_file="max(last_file)", capped="every(last_file IS NOT NULL)", n_skipped="min(n_skipped)")
-    bounds = last_files.groupBy("sample_name").agg(*per_sample).where("capped").orderBy(F.desc("n_skipped"))
-    for bound in bounds.take(PUSHED_BOUNDS):
-        electrons = electrons.where((F.col("sample_name") != bound.sample_name) | (F.col("file_id") <= bound.last_file))
+    caps = collect_model(catalog.where(is_in("cls", predicates)).select("sample_name", "cls", "max_files"), "samples")
+    capped = [cap for cap in caps if (cap.max_files or 0) > 0]
+    if not capped:
+        return select_classes(electrons, catalog, predicates)
+    nth_file = _nth_files(electrons, {(sample, n) for sample, _, n in capped})
+    wanted = _up_to(electrons, {own[0]: nth_file[own] for own in widest_caps(caps).items() if own in nth_file})
+    schema = f"sample_name string, cls string, last_file {dict(electrons.dtypes)['file_id']}"
+    last_files = literal_table(catalog.sparkSession, ((s, cls, nth_file.get((s, n))) for s, cls, n in capped), schema)
     return (
-        select_classes(electrons, catalog, predicates)
-        .join(last_files.drop("n_skipped"), ["sample_name", "cls"], "left")
+        select_classes(wanted, catalog, predicates)
+        .join(last_files.hint("broadcast"), ["sample_name", "cls"], "left")
         .where("last_file IS NULL OR file_id <= last_file")
         .drop("last_file")
     )
 
 
+def widest_caps(catalog_rows: Sequence[Row]) -> dict[str, int]:
+    """For each sample that all its classes cap, the most files that any of them wants."""
+    uncapped = {row.sample_name for row in catalog_rows if (row.max_files or 0) <= 0}
+    return dict(sorted((row.sample_name, row.max_files) for row in catalog_rows if row.sample_name not in uncapped))
+
+
+def first_files(electrons: DataFrame, listing: DataFrame, max_files: Mapping[str, int]) -> DataFrame:
+    """The electrons of each sample's first files in a listing of (sample_name, file_id), chosen without reading any."""
+    return _up_to(electrons, {sample: last for (sample, _), last in _nth_files(listing, max_files.items()).items()})
+
+
 def region_yields(selected: DataFrame, catalog: DataFrame, regions: Mapping[str, str]) -> DataFrame:
     """Electrons and their weight for every catalog row and region, empty ones included."""
     keys = ["sample_name", "cls", "region"]
@@ -67,6 +76,32 @@ def region_yields(selected: DataFrame, catalog: DataFrame, regions: Mapping[str,
     )
 
 
+def _nth_files(listing: DataFrame, places: Collection[tuple[str, int]]) -> dict[tuple[str, int], Any]:
+    """For each (sample, n), the n-th of the sample's file ids, counted from 1, if it has so many."""
+    wanted = literal_table(listing.sparkSession, places, "sample_name string, file_no int")
+    files = listing.where(is_in("sample_name", {sample for sample, _ in places})).select("sample_name", "file_id")
+    numbered = with_columns(files.distinct(), file_no="row_number() OVER (PARTITION BY sample_name ORDER BY file_id)")
+    found = collect_model(numbered.join(wanted.hint("broadcast"), wanted.columns), "file caps")
+    return {(sample, n): file_id for sample, n, file_id in found}
+
+
+def _up_to(electrons: DataFrame, last_files: Mapping[str, Any]) -> DataFrame:
+    """Drop the files behind some samples' last ones, by plain comparisons that prune partitions and row groups.
+
+    The condition bisects the samples, so a row meets few of its comparisons however many there are.
+    """
+
+    def within(samples: Sequence[str]) -> str:
+        if len(samples) == 1:
+            last = last_files[samples[0]]
+            return f"(sample_name != {text(samples[0])} OR file_id <= {text(last) if isinstance(last, str) else last})"
+        lower, upper = samples[: len(samples) // 2], samples[len(samples) // 2 :]
+        middle = text(upper[0])
+        return f"(sample_name < {middle} AND {within(lower)} OR sample_name >= {middle} AND {within(upper)})"
+
+    return electrons.where(within(sorted(last_files))) if last_files else electrons
+
+
 def _meeting_any(rows: DataFrame, predicates: Mapping[str, str], needed_by: str) -> DataFrame:
     """Filter on the stored values, which reaches the Parquet scan, then blank the NaNs that slipped through.
 
