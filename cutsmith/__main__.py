@@ -1,4 +1,4 @@
-"""The command line: ``python -m cutsmith {produce,analyse,profile} ...``."""
+"""The command line: ``python -m cutsmith {produce,analyse,profile,audit} ...``."""
 
 import argparse
 import logging
@@ -11,6 +11,7 @@ from cutsmith.functions.sql import named, text
 from cutsmith.operators.describe import describe_columns
 from cutsmith.operators.matching import NtupleSpec
 from cutsmith.plans.analysis import run_analysis
+from cutsmith.plans.audit import audit_files
 from cutsmith.plans.production import produce_from_files
 from cutsmith.settings import decode_config
 from cutsmith.sources import files
@@ -42,11 +43,19 @@ def profile(spark: SparkSession, path: str) -> DataFrame:
     return describe_columns(rows, stored_order).orderBy("column_no")
 
 
+def audit(spark: SparkSession, config_path: str) -> DataFrame:
+    """Inspect every file of a flat data set, and count each sample's files by their state."""
+    config = decode_config(files.read_text(spark, config_path), config_path)
+    report = audit_files(spark, config["electrons"], config["columns"], config["output"])
+    totals = named(n_files="count(*)", n_rows="sum(n_rows)", fewest_rows="min(n_rows)")
+    return report.groupBy("sample_name", "state").agg(*totals).orderBy("sample_name", "state")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     parser = argparse.ArgumentParser(prog="cutsmith", description="Build and validate cut-based electron IDs.")
     commands = parser.add_subparsers(required=True)
-    for command in (produce, analyse, profile):
+    for command in (produce, analyse, profile, audit):
         subparser = commands.add_parser(command.__name__, help=command.__doc__)
         subparser.add_argument("path", help="the data set" if command is profile else "the configuration file")
         subparser.set_defaults(command=command)
