@@ -6,7 +6,7 @@ pair; on a block it is a few array operations, and a task returns only sums.
 
 import math
 from collections import defaultdict
-from collections.abc import Generator, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Hashable, Iterator, Mapping, Sequence
 from typing import Any, Protocol, Self
 
 import numpy as np
@@ -40,6 +40,8 @@ class Measurement(Protocol):
 
 # A search yields what it wants measured, is sent the (signal, background) efficiencies, and returns its result.
 Search = Generator[Measurement, np.ndarray, Any]
+# For a block, the numbers of the measurements that concern it, each with its sums followed by the block's weight.
+BlockSums = Callable[[pa.StructScalar], Iterator[tuple[int, np.ndarray]]]
 
 
 def pack_rows(rows: DataFrame, regions: Sequence[str], variables: Sequence[str]) -> DataFrame:
@@ -86,7 +88,7 @@ class TrainingBlocks:
         self._variables = list(variables)
         n_splits, n_cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
         self._n_partitions = max(min(n_splits, TASKS_PER_CORE * n_cores), math.ceil(n_splits / SPLITS_PER_TASK), 1)
-        self._packed = pack_rows(rows, list(regions), self._variables)
+        self._packed = self._encoded(pack_rows(rows, list(regions), self._variables))
         self._blocks, self._merges_splits = self._packed.coalesce(self._n_partitions), self._n_partitions < n_splits
 
     def __enter__(self) -> Self:
@@ -116,7 +118,8 @@ class TrainingBlocks:
         if not measurements:
             return []
         ends = np.cumsum([math.prod(measurement.shape) + 1 for measurement in measurements])
-        partials = self._blocks.mapInArrow(_task_sums(measurements, self._variables, ends), "sums array<double>")
+        blocks, block_sums = self._scan(measurements)
+        partials = blocks.mapInArrow(_task_sums(block_sums, ends), "sums array<double>")
         sums = np.zeros(2 * ends[-1])
         if self._n_partitions <= np.clip(FETCHED_BYTES // sums.nbytes, 1, FAN_IN):
             sums = sum((part.values.to_numpy() for part in partials.toArrow()["sums"]), sums)
@@ -131,20 +134,32 @@ class TrainingBlocks:
             efficiencies.append(shares.reshape(2, *measurement.shape))
         return efficiencies
 
+    def _encoded(self, blocks: DataFrame) -> DataFrame:
+        """The form in which the blocks are cached."""
+        return blocks
 
-def _task_sums(measurements: Sequence[Measurement], variables: Sequence[str], ends: np.ndarray):
+    def _scan(self, measurements: Sequence[Measurement]) -> tuple[DataFrame, BlockSums]:
+        """What Python gets of each block, and what it makes of that."""
+        variables = self._variables
+
+        def sums(block: pa.StructScalar) -> Iterator[tuple[int, np.ndarray]]:
+            region, (columns, weights) = block["region"].as_py(), unpack(block["matrix"], variables)
+            for no, measurement in enumerate(measurements):
+                if measurement.region == region:
+                    yield no, np.append(measurement.sums(columns, weights), weights.sum())
+
+        return self._blocks, sums
+
+
+def _task_sums(block_sums: BlockSums, ends: np.ndarray):
     """The task function: one vector per class with each measurement's sums, followed by the total weight."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, ends[-1]))
         shares = np.split(sums, ends[:-1], axis=1)
-        for batch in batches:
-            for region, is_signal, matrix in zip(batch["region"].to_pylist(), batch["is_signal"], batch["matrix"]):
-                columns, weights = unpack(matrix, variables)
-                class_no = 0 if is_signal.as_py() else 1
-                for measurement, share in zip(measurements, shares):
-                    if measurement.region == region:
-                        share[class_no] += np.append(measurement.sums(columns, weights), weights.sum())
+        for block in (block for batch in batches for block in batch.to_struct_array()):
+            for no, own in block_sums(block):
+                shares[no][0 if block["is_signal"].as_py() else 1] += own
         yield pa.record_batch([pa.ListArray.from_arrays([0, sums.size], sums.ravel())], ["sums"])
 
     return measure

@@ -44,7 +44,7 @@ def passing_sums(features: Sequence[np.ndarray], limits: np.ndarray, *weightings
         levels = np.unique(own_limits[~np.isnan(own_limits)])
         masks = np.zeros((len(levels) + 1, 8 * n_words), np.uint8)
         masks[:, :n_bytes] = np.packbits(~(np.append(levels, np.inf)[:, None] > own_limits), axis=1)
-        passed &= masks.view(np.uint64).take(np.searchsorted(levels, values, side="right"), axis=0)
+        passed &= masks.view(np.uint64).take(_levels_reached(levels, values), axis=0)
     patterns = passed.view(np.uint8).T[:n_bytes]
     per_pattern = np.array([[np.bincount(byte, weights, 256) for byte in patterns] for weights in weightings])
     members = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -128,6 +128,13 @@ def each_target(targets: Mapping[str, float]) -> str:
     return f"explode(map({pairs})) AS (wp, target)"
 
 
+def _levels_reached(levels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of some sorted levels are at or below each value. Ranks are few, so they are looked up in a table."""
+    if values.dtype == np.uint16:
+        return np.bincount(levels.astype(int)).cumsum().take(values, mode="clip")
+    return np.searchsorted(levels, values, side="right")
+
+
 def _rounded(score: str) -> str:
     return f"round({score}, {RANKING_DECIMALS})"
 
