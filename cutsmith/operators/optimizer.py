@@ -91,7 +91,7 @@ def least_background(space: SearchSpace, target: float, settings: OptimizerSetti
     The loosest limits are a probe of every scan, so the result is never worse than tightening one cut alone.
     """
     rng = space.random_stream(seed)
-    grid, probes, best = _opening_grid(space), space.loose[None, :], None
+    grid, probes, best = opening_grid(space), space.loose[None, :], None
     for scan_no in count(1):
         grid = np.sort(np.hstack([grid, probes.T]), axis=1)
         signal, background = yield Curves(space, probes, grid)
@@ -112,13 +112,13 @@ def least_background(space: SearchSpace, target: float, settings: OptimizerSetti
         for proposal_no in range(settings.n_probes - 2):
             n_moving = len(space.variables) if proposal_no == 0 else rng.integers(2, max(len(space.variables), 2) + 1)
             moving = rng.permutation(len(space.variables))[:n_moving]
-            proposals.append(_joint_move(grid, *scanned[leaders[proposal_no % len(leaders)]], moving, target))
+            proposals.append(joint_move(grid, *scanned[leaders[proposal_no % len(leaders)]], moving, target))
         probes = np.array([space.loose, best.limits, *proposals])
         grid = np.array([_next_points(points, curve, target) for points, curve in zip(grid, signal[0])])
     return best
 
 
-def _opening_grid(space: SearchSpace) -> np.ndarray:
+def opening_grid(space: SearchSpace) -> np.ndarray:
     """Points spread evenly and crowding towards both ends, since an outlier can stretch a range by many orders."""
     crowded = np.geomspace(1e-8, 1, SPREAD_POINTS)
     shares = np.concatenate([np.linspace(0, 1, SPREAD_POINTS), crowded, 1 - crowded])
@@ -150,7 +150,7 @@ def _best_single_move(
     return Selection(limits, float(eff_s[winner]), float(eff_b[winner]))
 
 
-def _joint_move(
+def joint_move(
     grid: np.ndarray, probe: np.ndarray, signal: np.ndarray, background: np.ndarray, moving: np.ndarray, target: float
 ) -> np.ndarray:
     """Move some limits at once, to where they would be best if their effects were independent.

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cutsmith.operators import scoring, search_space, splitting
 from cutsmith.operators.columns import raise_negatives, with_default_weight
 from cutsmith.operators.selection import CLASSES
+from cutsmith.operators.skyline import skyline
 from cutsmith.operators.thresholds import name_targets
 from cutsmith.plans import training
 from cutsmith.plans.preparation import weighted_electrons
 from cutsmith.plans.training_report import compare_claims
 from cutsmith.queries.calibration import corrected_electrons
-from cutsmith.runtime import collect_model, scratch_folder
+from cutsmith.runtime import collect_model, materialize, scratch_folder
 from cutsmith.settings import standard_settings
 from cutsmith.sources import wp_files
 from cutsmith.sources.tables import Tables
@@ -83,6 +84,12 @@ def efficiency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.efficiency_frontier(_scores(Tables(spark, data_dir)))
 
 
+def unbeaten_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proposed threshold vectors that no other one beats in both efficiencies; of equal ones, the first."""
+    scores = _scores(Tables(spark, data_dir)).select(*_CANDIDATE, "eff_s", "eff_b")
+    return skyline(materialize(scores), ["region", "tag"], "candidate_id")
+
+
 def single_cut_at_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's tightest lone cut for each target, which shows the variables that reject most background."""
     tables, settings = Tables(spark, data_dir), standard_settings()

@@ -53,6 +53,13 @@ EFFICIENCY_FRONTIER = f"""
     FROM (SELECT *, least(greatest(floor(100 * eff_s), 0), 99)::INT AS eff_bin FROM ({SCORE_CANDIDATES}))
     QUALIFY 1 = row_number() OVER (PARTITION BY region, tag, eff_bin ORDER BY round(eff_b, 10), candidate_id)"""
 
+UNBEATEN_CANDIDATES = f"""
+    WITH scores AS MATERIALIZED (SELECT *, round(eff_s, 10) AS s, round(eff_b, 10) AS b FROM ({SCORE_CANDIDATES}))
+    SELECT candidate_id, region, tag, eff_s, eff_b FROM scores AS own
+    WHERE NOT EXISTS (
+        FROM scores WHERE region = own.region AND tag = own.tag AND s >= own.s AND b <= own.b
+            AND (s > own.s OR b < own.b OR candidate_id < own.candidate_id))"""
+
 SINGLE_CUT_AT_EFFICIENCY = f"""
     WITH cuts AS (SELECT DISTINCT region, variable, direction FROM cut_variables, {REGIONS}),
     long AS (
