@@ -18,6 +18,8 @@ from cutsmith.operators.selection import CLASSES
 from cutsmith.runtime import materialize, pin
 
 GROUP = ("region", "cls")
+# So many hexadecimal digits of a digest fit into a number that rows can be counted by.
+DIGEST_DIGITS = 15
 
 
 def split_rows(rows: DataFrame, train_ratio: float, seed: int | None, ids: DataFrame | None = None) -> DataFrame:
@@ -72,6 +74,24 @@ def capped_sample(rows: DataFrame, caps: Mapping[str, int], fit_ratio: float, se
     return with_columns(drawn, role=f"IF({position} >= first_test, 'test', 'fit')").drop(*ranks)
 
 
+def inner_split(rows: DataFrame, fit_ratio: float, seed: int) -> DataFrame:
+    """Add ``role``: the first floor(fit_ratio * n) of a group's n rows are 'fit', and the others 'test'.
+
+    Rows are ordered by the MD5 digest of ``<seed>:<row_id>``, so any other tool can repeat the split. Its first 60 bits
+    find the boundary; the rest is looked at only if rows on both sides share those. Copies of a row stay together.
+    """
+    digest = f"md5(concat('{int(seed)}:', row_id))"
+    position, n_fit = f"bigint(conv(left({digest}, {DIGEST_DIGITS}), 16, 10))", f"floor({float(fit_ratio)}BD * total)"
+    bounds = pin(_rank_values(rows, position, {"boundary": f"{n_fit} + 1"}, n_spare=f"max({n_fit} - below)"))
+    if bounds.where("n_spare > 0").isEmpty():
+        firsts = with_columns(bounds, first_test=f"lower(lpad(hex(boundary), {DIGEST_DIGITS}, '0'))")
+    else:
+        tied = rows.join(bounds, list(GROUP)).where(f"{position} = boundary").groupBy(*GROUP)
+        firsts = pin(tied.agg(*named(first_test=f"sort_array(collect_list({digest}))[int(max(n_spare))]")))
+    bounded = rows.join(firsts.select(*GROUP, "first_test"), list(GROUP), "left")
+    return with_columns(bounded, role=f"IF({digest} >= first_test, 'test', 'fit')").drop("first_test")
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Add ``row_no``, from 1 by the columns ``order`` within each group (ties in any order), and ``group_size``.
 
