@@ -47,9 +47,9 @@ class Profile:
 Profiles = Mapping[str, Profile]
 
 
-def raw_points(rows: DataFrame, profiles: Profiles) -> DataFrame:
+def raw_points(rows: DataFrame, profiles: Profiles, keys: Sequence[str] = ()) -> DataFrame:
     """Every row with finite x and y as a point (variable, slice_no, x, y), whatever the range of x."""
-    return _sliced(rows, profiles).select(*named(variable=_variable(profiles)), "slice_no", "x", "y")
+    return _sliced(rows, profiles, keys).select(*keys, *named(variable=_variable(profiles)), "slice_no", "x", "y")
 
 
 def mean_profiles(rows: DataFrame, profiles: Profiles, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Calibration studies: profiles of signal electrons, fits to them, and the corrections that result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.binning import Binning
@@ -9,6 +11,7 @@ from cutsmith.operators.profiles import Profile, Profiles, mean_profiles, profil
 from cutsmith.operators.selection import SIGNAL, assign_regions
 from cutsmith.plans import calibration
 from cutsmith.plans.preparation import classified, with_id_variables
+from cutsmith.plans.stability import fit_stability
 from cutsmith.runtime import scratch_folder
 from cutsmith.settings import standard_settings
 from cutsmith.sources.correction_files import correction_bins
@@ -23,6 +26,8 @@ RAW_VARIABLES = {
     "relhcalisowithea": "relhcaliso",
     "reltrackisowithea": "reltrackiso",
 }
+# The model of relative isolation against one over the energy.
+POWER_LAW = "y = A1 * pow(x, A2)"
 # The columns in which a study returns a correction's straight line.
 FITTED_LINE = ("correction", "slice_no", "eta_min", "eta_max", "int(n_points) AS n_points", "slope", "intercept")
 
@@ -101,13 +106,21 @@ def model_fit_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_fit_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
     """A power law of relative isolation in 1/E, fitted to all signal rows of the barrel and the endcap slice."""
-    energy, slices = "(pt * cosh(eta))", standard_settings().corrections["ie_scale"].eta_slices
-    profile = Profile(f"1 / {energy}", f"ecaliso / {energy}", slices, statistic="none")
-    points = raw_points(_signal(Tables(spark, data_dir)), {"relecaliso": profile})
-    fits = fit_model(points, ["slice_no"], "y = A1 * pow(x, A2)", min_distinct=3)
+    settings = standard_settings()
+    points = _relative_isolation(Tables(spark, data_dir), settings.corrections["ie_scale"].eta_slices)
+    fits = fit_model(points, ["slice_no"], POWER_LAW, min_distinct=3, max_steps=settings.max_fit_evaluations)
     return report_failures(fits, scratch_folder(spark, "unconverged")).drop("converged")
 
 
+def fit_stability_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power law fitted to each fine slice of every input file, and how far its exponent is from the overall one."""
+    settings = standard_settings()
+    parts, slices = settings.stability_groups, settings.corrections["ie_ea"].eta_slices
+    points = _relative_isolation(Tables(spark, data_dir), slices, parts)
+    fits = fit_stability(points, ["slice_no"], POWER_LAW, settings, scratch_folder(spark, "stability"))
+    return fits.selectExpr(*parts, "slice_no", "n", "converged", "a1", "a2", "a2_err", "sse", "a2_all", "a2_pull AS pull")
+
+
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored correction factor for every electron, by its |eta|."""
     tables = Tables(spark, data_dir)
@@ -142,6 +155,12 @@ def _signal(tables: Tables) -> DataFrame:
     return classified(tables.electrons, tables.sample_catalog, standard_settings(), [SIGNAL])
 
 
+def _relative_isolation(tables: Tables, slices: Binning, keys: Sequence[str] = ()) -> DataFrame:
+    """Each signal electron's isolation over its energy, against one over that energy."""
+    profile = Profile("1 / (pt * cosh(eta))", "ecaliso / (pt * cosh(eta))", slices, statistic="none")
+    return raw_points(_signal(tables), {"relecaliso": profile}, keys)
+
+
 def _isolation_profiles() -> Profiles:
     """The effective-area profiles, named after the isolation sum that they show."""
     return {profile.y: profile for profile in map(standard_settings().corrections.get, EFFECTIVE_AREAS)}

@@ -151,7 +151,7 @@ MODEL_FIT_QUADRATIC = f"""
     FROM spread"""
 
 POWER_LAW_POINTS = f"""
-    SELECT (abs(eta) >= 1.479)::INT AS slice_no, 1 / {_E} AS x, ecaliso / {_E} AS y
+    SELECT (abs(eta) >= 1.479)::INT AS slice_no, 1 / {_E} AS x, ecaliso / {_E} AS y, sample_name, file_id, eta
     FROM {_SIGNAL} WHERE abs(eta) < 2.5 AND isfinite(x) AND isfinite(y)"""
 
 APPLY_CORRECTIONS = f"""

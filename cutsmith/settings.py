@@ -9,6 +9,7 @@ from importlib import resources
 from typing import Any, Self
 
 from cutsmith.functions.binning import Axes, Binning
+from cutsmith.operators.exploration import FrontierSettings
 from cutsmith.operators.fitting import Model
 from cutsmith.operators.genetic import GeneticSettings
 from cutsmith.operators.matching import NtupleSpec
@@ -29,6 +30,8 @@ class Settings:
 
     corrections: Profiles
     correction_models: Mapping[str, str]
+    max_fit_evaluations: int
+    stability_groups: Sequence[str]
     variables: Mapping[str, str]
     reweight_to: str
     reweight_grid: Axes
@@ -43,7 +46,10 @@ class Settings:
     search_seed: int
     non_negative: bool
     training_caps: Mapping[str, int]
+    inner_test: bool
+    inner_ratio: float
     optimizer: OptimizerSettings
+    frontier: FrontierSettings
     genetic: GeneticSettings
     genetic_objective: str
     n_trials: int
@@ -64,8 +70,11 @@ class Settings:
             raise ValueError(f"regions must be some of {tuple(self.region_definitions)}, got {tuple(self.regions)}")
         if self.reweight_to not in (*CLASSES, "none"):
             raise ValueError(f"reweight_to must be one of {CLASSES} or 'none', got {self.reweight_to!r}")
-        if not all(0 <= share <= 1 for share in (self.train_ratio, *self.targets, *self.genetic_targets)):
-            raise ValueError("train_ratio and the target efficiencies must lie between 0 and 1")
+        shares = (self.train_ratio, self.inner_ratio, *self.targets, *self.genetic_targets)
+        if not all(0 <= share <= 1 for share in shares):
+            raise ValueError("inner_ratio, train_ratio and the target efficiencies must lie between 0 and 1")
+        if self.max_fit_evaluations < 1:
+            raise ValueError(f"max_fit_evaluations must be positive, got {self.max_fit_evaluations}")
         if {self.validation_reweighted, self.validation_reweight_to} != set(CLASSES):
             raise ValueError(f"validation_reweighted and validation_reweight_to must be one each of {CLASSES}")
         if self.genetic_objective not in ("merit", "target"):
@@ -118,6 +127,7 @@ def _each(convert: Callable[[Any], Any]) -> Callable[[Mapping], dict]:
 _CONVERTERS = {
     "ntuple": lambda spec: NtupleSpec(**spec),
     "optimizer": lambda spec: OptimizerSettings(**spec),
+    "frontier": lambda spec: FrontierSettings(**spec),
     "genetic": lambda spec: GeneticSettings(**spec),
     "validation_reweighting": _each(lambda spec: spec if isinstance(spec, int) else Binning.from_config(spec)),
     "corrections": _each(Profile.from_config),
