@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from cutsmith.functions.binning import Binning
 from cutsmith.functions.sql import is_in
 from cutsmith.operators.columns import require_columns, with_columns
-from cutsmith.operators.selection import SIGNAL
+from cutsmith.operators.selection import SIGNAL, first_files, widest_caps
 from cutsmith.operators.validation import HeldOut
 from cutsmith.operators.working_points import WorkingPoints
-from cutsmith.plans import calibration, preparation, training, validation
+from cutsmith.plans import calibration, frontier, preparation, training, validation
 from cutsmith.plans.identification import default_points
+from cutsmith.plans.inner_test import write_inner_test
 from cutsmith.plans.training_report import write_training_report
 from cutsmith.runtime import collect_model, literal_table
 from cutsmith.settings import Settings, decode_config, standard_settings
 from cutsmith.sources import files, wp_files
 from cutsmith.sources.correction_files import read_correction_set
-from cutsmith.sources.flat_table import read_electrons
+from cutsmith.sources.flat_table import read_electrons, table_path
+from cutsmith.sources.sample_folders import list_produced_files, read_sample_folders
 from cutsmith.sources.splits import read_splits
-from cutsmith.sources.tables import CATALOG_SCHEMA, CUT_VARIABLES_SCHEMA, read_sample_folders
+from cutsmith.sources.tables import CATALOG_SCHEMA, CUT_VARIABLES_SCHEMA, write_table
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +66,20 @@ class StageRun:
         return f"{_stage_root(self.output, stage)}/{files.read_text(self.spark, marker).strip()}"
 
     def electrons(self) -> DataFrame:
-        """``electrons``, a table or a production's folder, or else the catalogued samples in ``sample_folders``."""
-        if "sample_folders" not in self.inputs:
-            return read_electrons(self.spark, self._input("electrons"))
-        names = self.catalog().select("sample_name").distinct().orderBy("sample_name").toLocalIterator()
-        return read_sample_folders(self.spark, self.inputs["sample_folders"], (name for (name,) in names))
+        """``electrons``, a table or a production's folder, or else the catalogued samples in ``sample_folders``.
+
+        Where folders or names tell the files apart, caps apply to their listing, and no capped file is opened.
+        """
+        if "sample_folders" in self.inputs:
+            catalog = collect_model(self.catalog(), "samples")
+            caps = widest_caps(catalog) if self.settings.cap_files else {}
+            samples = {row.sample_name for row in catalog}
+            return read_sample_folders(self.spark, self.inputs["sample_folders"], samples, caps)
+        path = table_path(self.spark, self._input("electrons"))
+        rows = read_electrons(self.spark, path)
+        if self.settings.cap_files and (listing := list_produced_files(self.spark, path)) is not None:
+            return first_files(rows, listing, widest_caps(collect_model(self.catalog(), "samples")))
+        return rows
 
     def catalog(self) -> DataFrame:
         """``sample_catalog``: a Parquet path, or weights by class and sample.
@@ -145,7 +156,8 @@ Stage = Callable[[StageRun], DataFrame | None]
 def calibrate(run: StageRun) -> DataFrame:
     """Fit and publish the corrections."""
     signal = preparation.classified(run.electrons(), run.catalog(), run.settings, [SIGNAL])
-    return calibration.derive_corrections(signal, run.settings.corrections, run.folder, run.settings.correction_models)
+    models, max_evaluations = run.settings.correction_models, run.settings.max_fit_evaluations
+    return calibration.derive_corrections(signal, run.settings.corrections, run.folder, models, max_evaluations)
 
 
 def prepare(run: StageRun) -> DataFrame:
@@ -172,6 +184,17 @@ def train_genetic(run: StageRun) -> DataFrame:
     return _train_with(training.train_genetic_working_points, run)
 
 
+def train_frontier(run: StageRun) -> DataFrame:
+    """Store the best cuts at all signal efficiencies, from one search that needs no target."""
+    return frontier.train_frontier(run.prepared(), run.cut_variables(), run.settings, run.folder)
+
+
+def look_up_cuts(run: StageRun) -> DataFrame:
+    """Write the cuts for ``targets`` from what 'train_frontier' stored, without reading an electron."""
+    stored = frontier.read_frontier(run.spark, run.folder_of("train_frontier"))
+    return write_table(frontier.cuts_for_targets(stored, run.settings.targets), f"{run.folder}/cuts")
+
+
 def validate(run: StageRun) -> DataFrame:
     """Validate the files of ``wp_sources`` and the default working points, in the regions that have data."""
     prepared = run.prepared()
@@ -182,7 +205,8 @@ def validate(run: StageRun) -> DataFrame:
 
 
 BUILT_IN_STAGES: Mapping[str, Stage] = {
-    stage.__name__: stage for stage in (calibrate, prepare, inspect, train, train_genetic, validate)
+    stage.__name__: stage
+    for stage in (calibrate, prepare, inspect, train, train_genetic, train_frontier, look_up_cuts, validate)
 }
 
 
@@ -224,6 +248,8 @@ def _train_with(trainer: Callable[..., DataFrame], run: StageRun) -> DataFrame:
     trained = trainer(prepared, cut_variables, run.settings, run.folder)
     if run.settings.training_report:
         write_training_report(prepared, trained, cut_variables, run.cut_binnings(), run.folder)
+    if run.settings.inner_test:
+        write_inner_test(prepared, trained, cut_variables, run.settings, run.folder)
     return trained
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.functions.sql import is_in
 from cutsmith.operators.blocks import Search, TrainingBlocks
-from cutsmith.operators.columns import raise_negatives, with_default_weight
+from cutsmith.operators.columns import raise_negatives, with_columns, with_default_weight
 from cutsmith.operators.genetic import GeneticSettings, evolve, propose_settings
 from cutsmith.operators.optimizer import Selection, least_background
+from cutsmith.operators.rank_index import RankIndex
 from cutsmith.operators.search_space import Efficiencies, SearchSpace, search_spaces
-from cutsmith.operators.splitting import capped_sample
+from cutsmith.operators.splitting import capped_sample, inner_split
 from cutsmith.operators.thresholds import name_targets
 from cutsmith.operators.working_points import OPEN_BOUND
 from cutsmith.runtime import literal_table
@@ -50,9 +51,9 @@ def train_working_points(prepared: DataFrame, cut_variables: DataFrame, settings
         found = blocks.run({space: least_background(space, target, effort, seed) for space in spaces})
         return [(selection, {}) for selection in found.values()]
 
-    train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
-    rows = _optimizer_rows(train, spaces, settings)
-    return _train_nested(rows, prepared, spaces, settings.targets, settings.search_seed, find, folder).drop("tuned")
+    train, spaces = train_rows_and_spaces(prepared, cut_variables, settings)
+    blocks = training_blocks(optimizer_rows(train, spaces, settings), spaces)
+    return _train_nested(blocks, prepared, spaces, settings.targets, settings.search_seed, find, folder).drop("tuned")
 
 
 def train_genetic_working_points(
@@ -70,8 +71,9 @@ def train_genetic_working_points(
         final = blocks.run({space: _evolve(space, tuned, settings, target) for space, tuned in chosen.items()})
         return [(final[space].pick(target), {"search_settings": asdict(tuned)}) for space, tuned in chosen.items()]
 
-    train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
-    trained = _train_nested(train, prepared, spaces, settings.genetic_targets, settings.search_seed, find, folder)
+    train, spaces = train_rows_and_spaces(prepared, cut_variables, settings)
+    blocks = _genetic_blocks(train, spaces)
+    trained = _train_nested(blocks, prepared, spaces, settings.genetic_targets, settings.search_seed, find, folder)
     return trained.select("*", "tuned.*").drop("tuned")
 
 
@@ -80,13 +82,13 @@ def trade_off_curves(prepared: DataFrame, cut_variables: DataFrame, settings: Se
 
     A target takes over the cuts of a higher one where those pass less background, so ``eff_b`` never falls.
     """
-    train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
+    train, spaces = train_rows_and_spaces(prepared, cut_variables, settings)
     searches = {
         (space, target): least_background(space, target, settings.optimizer, settings.search_seed)
         for space in spaces
         for target in settings.targets
     }
-    with _blocks(_optimizer_rows(train, spaces, settings), spaces) as blocks:
+    with training_blocks(optimizer_rows(train, spaces, settings), spaces) as blocks:
         found = blocks.run(searches)
     rows = []
     for space, target in searches:
@@ -105,8 +107,8 @@ def genetic_search(
 
     The greatest and mean figure of merit of every generation go to ``<folder>/history.csv``.
     """
-    train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
-    with _blocks(train, spaces) as blocks:
+    train, spaces = train_rows_and_spaces(prepared, cut_variables, settings)
+    with _genetic_blocks(train, spaces) as blocks:
         populations = blocks.run({space: _evolve(space, settings.genetic, settings, target) for space in spaces})
     rows, history = [], [("region", "tag", "generation", "max_fom", "mean_fom")]
     for space, last in populations.items():
@@ -122,8 +124,8 @@ def genetic_search(
 
 def tune_genetic_search(prepared: DataFrame, cut_variables: DataFrame, settings: Settings, target: float) -> DataFrame:
     """Try ``settings.n_trials`` settings of the search; ``best`` marks the one whose pick rejects most background."""
-    train, spaces = _train_rows_and_spaces(prepared, cut_variables, settings)
-    with _blocks(train, spaces) as blocks:
+    train, spaces = train_rows_and_spaces(prepared, cut_variables, settings)
+    with _genetic_blocks(train, spaces) as blocks:
         trials = _run_trials(blocks, spaces, target, settings)
     rows = [
         (space.region, space.tag, trial_no, variable, *astuple(tried), threshold)
@@ -136,33 +138,49 @@ def tune_genetic_search(prepared: DataFrame, cut_variables: DataFrame, settings:
     return literal_table(prepared.sparkSession, rows, f"region string, tag string, trial int, {columns}")
 
 
-def _train_rows_and_spaces(
+def train_rows_with_roles(prepared: DataFrame, settings: Settings) -> DataFrame:
+    """The train split, or its capped sample, with the ``role`` 'fit' for rows to search on and 'test' for the others."""
+    train = with_default_weight(prepared.where("split = 'train'"))
+    if settings.training_caps:
+        fit_ratio = settings.inner_ratio if settings.inner_test else settings.train_ratio
+        return capped_sample(train, settings.training_caps, fit_ratio, settings.search_seed)
+    if settings.inner_test:
+        return inner_split(train, settings.inner_ratio, settings.search_seed)
+    return with_columns(train, role="'fit'")
+
+
+def train_rows_and_spaces(
     prepared: DataFrame, cut_variables: DataFrame, settings: Settings
 ) -> tuple[DataFrame, list[SearchSpace]]:
     """The rows to search on, and search ranges that come from the whole train split."""
     if settings.tags:
         cut_variables = cut_variables.where(is_in("tag", settings.tags))
-    train = with_default_weight(prepared.where("split = 'train'"))
-    spaces = search_spaces(train, cut_variables, settings.regions, floor=0.0 if settings.non_negative else None)
-    if settings.training_caps:
-        sample = capped_sample(train, settings.training_caps, settings.train_ratio, settings.search_seed)
-        train = sample.where("role = 'fit'")
-    return train, spaces
-
-
-def _variables(spaces: Sequence[SearchSpace]) -> list[str]:
-    return sorted({name for space in spaces for name in space.variables})
+    floor = 0.0 if settings.non_negative else None
+    spaces = search_spaces(prepared.where("split = 'train'"), cut_variables, settings.regions, floor)
+    return train_rows_with_roles(prepared, settings).where("role = 'fit'"), spaces
 
 
-def _blocks(rows: DataFrame, spaces: Sequence[SearchSpace]) -> TrainingBlocks:
+def training_blocks(rows: DataFrame, spaces: Sequence[SearchSpace]) -> TrainingBlocks:
+    """The rows of these spaces' regions, with their variables, ready to be searched."""
     return TrainingBlocks(rows, sorted({space.region for space in spaces}), _variables(spaces))
 
 
-def _optimizer_rows(train: DataFrame, spaces: Sequence[SearchSpace], settings: Settings) -> DataFrame:
+def optimizer_rows(train: DataFrame, spaces: Sequence[SearchSpace], settings: Settings) -> DataFrame:
     """Weights are always raised to 0: the optimizer relies on a looser cut never losing weight."""
     return raise_negatives(train, ["weight", *(_variables(spaces) if settings.non_negative else ())])
 
 
+def _genetic_blocks(rows: DataFrame, spaces: Sequence[SearchSpace]) -> TrainingBlocks:
+    """The rank index adds a little to the planning of every job, so it is left out for rows that fill no cluster."""
+    if rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism:
+        return training_blocks(rows, spaces)
+    return RankIndex(rows, sorted({space.region for space in spaces}), _variables(spaces))
+
+
+def _variables(spaces: Sequence[SearchSpace]) -> list[str]:
+    return sorted({name for space in spaces for name in space.variables})
+
+
 def _evolve(space: SearchSpace, genetic: GeneticSettings, settings: Settings, target: float) -> Search:
     return evolve(space, genetic, settings.search_seed, target if settings.genetic_objective == "target" else None)
 
@@ -180,7 +198,7 @@ def _best_trial(trials: Sequence[Trial]) -> int:
 
 
 def _train_nested(
-    train: DataFrame,
+    train_blocks: TrainingBlocks,
     prepared: DataFrame,
     spaces: Sequence[SearchSpace],
     targets: Sequence[float],
@@ -194,7 +212,7 @@ def _train_nested(
     run = 1 + max((entry["run"] for ladder in ladders for entry in ladder.entries.values()), default=0)
     valid = with_default_weight(prepared.where("split = 'valid'"))
 
-    with _blocks(train, spaces) as train_blocks, _blocks(valid, spaces) as valid_blocks:
+    with train_blocks, training_blocks(valid, spaces) as valid_blocks:
         for name, target in name_targets(targets).items():
             pending = [ladder for ladder in ladders if name not in ladder.entries]
             found = find(train_blocks, [ladder.space for ladder in pending], target)

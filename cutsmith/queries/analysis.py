@@ -12,7 +12,7 @@ from cutsmith.functions.sql import named, number
 from cutsmith.operators.columns import with_columns
 from cutsmith.operators.validation import efficiencies, overtraining
 from cutsmith.operators.working_points import OPEN_BOUND, POINT
-from cutsmith.plans import analysis, calibration, production, training_report
+from cutsmith.plans import analysis, calibration, inner_test, production, training_report
 from cutsmith.queries.calibration import FITTED_LINE
 from cutsmith.runtime import collect_model, scratch_folder
 from cutsmith.settings import preset, standard_settings
@@ -74,11 +74,26 @@ def trained_cut_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     inspected = preset("electron_id")["inspected"]
     for tag, variable, direction, least, most in collect_model(tables.cut_variables, "cut variables"):
         sets[tag][variable] = {"direction": direction, "min": least, "max": most, "binning": inspected[variable]}
-    prepared = tables.path("prepared_electrons").replace("{", "{{").replace("}", "}}")
-    _run(tables, folder, prepared=prepared, cut_variables=sets, stages={"train": {"training_report": True}})
+    _run(tables, folder, prepared=_prepared(tables), cut_variables=sets, stages={"train": {"training_report": True}})
     return training_report.read_shapes(spark, _finished(spark, folder).folder_of("train"))
 
 
+def train_with_inner_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on four fifths of the train split, and compare efficiencies and shapes with the fifth that was held back."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "analysis")
+    _run(tables, folder, prepared=_prepared(tables), stages={"train": {"inner_test": True}})
+    return inner_test.read_inner_test(spark, _finished(spark, folder).folder_of("train"))
+
+
+def cuts_for_any_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store each frontier once, then look up the cuts for every whole percent of signal efficiency."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "analysis")
+    stages = {"train_frontier": {}, "look_up_cuts": {"targets": [percent / 100 for percent in range(1, 101)]}}
+    cuts = _run(tables, folder, prepared=_prepared(tables), stages=stages)["look_up_cuts"]
+    percent = "int(round(100 * target)) AS target_percent"
+    return cuts.selectExpr("region", "tag", percent, "variable", "threshold", "eff_s", "eff_b", "reached")
+
+
 def analyse_production(tables: Tables, produced: str) -> DataFrame:
     """The standard analysis of a production's output folder, as one row per validated cut.
 
@@ -104,6 +119,11 @@ def overtraining_stage(run: analysis.StageRun) -> DataFrame:
     return write_table(compared, f"{run.folder}/pulls")
 
 
+def _prepared(tables: Tables) -> str:
+    """The path of the prepared table, spelled as a template in a configuration."""
+    return tables.path("prepared_electrons").replace("{", "{{").replace("}", "}}")
+
+
 def _finished(spark: SparkSession, folder: str) -> analysis.StageRun:
     """Access to the files of a standard analysis that has run."""
     return analysis.StageRun(spark, folder, standard_settings(), {})

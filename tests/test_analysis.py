@@ -18,7 +18,8 @@ from cutsmith.plans.preparation import prepare_datasets
 from cutsmith.queries import analysis, analysis_sql, calibration_sql, preparation_sql
 from cutsmith.runtime import literal_table
 from cutsmith.settings import decode_config, standard_settings
-from cutsmith.sources.tables import CATALOG_SCHEMA, Tables, read_sample_folders
+from cutsmith.sources.sample_folders import read_sample_folders
+from cutsmith.sources.tables import CATALOG_SCHEMA, Tables
 from tests.support import assert_same_rows, near, no_spark_job, rows_of, run_sql
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from cutsmith.operators.blocks import FAN_IN, TrainingBlocks
 from cutsmith.operators.genetic import GeneticSettings, evolve
 from cutsmith.operators.optimizer import OptimizerSettings, least_background
+from cutsmith.operators.rank_index import RankIndex
 from cutsmith.operators.scoring import CUTS_PER_BATCH, passing_sums, score_candidates
 from cutsmith.operators.search_space import Efficiencies, SearchSpace
 from cutsmith.operators.selection import CLASSES
@@ -23,7 +25,7 @@ from cutsmith.runtime import literal_table
 from cutsmith.settings import standard_settings
 from cutsmith.sources import wp_files
 from cutsmith.sources.tables import CANDIDATES_SCHEMA, CUT_VARIABLES_SCHEMA
-from tests.support import NAN, near, rows_of, run_sql
+from tests.support import NAN, near, rows_of, run_sql, session_setting
 
 
 class Recount:
@@ -43,15 +45,18 @@ class Recount:
         return [rows.weight[passes & (rows.cls == cls)].sum() / rows.weight[rows.cls == cls].sum() for cls in CLASSES]
 
     def best_lone_tightening(self, region, tag, loosest, target):
+        curves = self.lone_curves(region, tag, loosest)
+        return curves.background[curves.signal >= target].min()
+
+    def lone_curves(self, region, tag, loosest):
         rows, passes = self._passing(region, tag, loosest, "train", raised=True)
         shares = pd.DataFrame(
             {cls: rows.weight * (rows.cls == cls) / rows.weight[rows.cls == cls].sum() for cls in CLASSES}
         )
-        curves = (
+        return pd.concat(
             shares[passes].groupby(rows[name] * sign).sum().cumsum()
             for name, sign in self.cuts[region, tag].sign.items()
         )
-        return min(curve.background[curve.signal >= target].min() for curve in curves)
 
     def assert_allowed(self, region, tag, thresholds, loosest):
         cuts = self.cuts[region, tag]
@@ -100,6 +105,34 @@ def boxed(spark):
     return prepared.coalesce(2), literal_table(spark, variables, CUT_VARIABLES_SCHEMA)
 
 
+def test_the_rank_index_scores_like_plain_comparisons(spark):
+    rng = np.random.default_rng(5)
+    levels = [-np.inf, -0.0, 0.0, np.inf, NAN, *rng.normal(size=300)]
+    table = pd.DataFrame(rng.choice(levels, (70_000, 2)), columns=["x", "y"]).assign(region="r", cls="signal", void=NAN)
+    table["weight"] = rng.normal(1, 1, len(table))
+    space = SearchSpace("r", "t", ("y", "x"), np.array([-1.0, 1.0]), np.zeros(2), np.ones(2))
+    limits = np.vstack([rng.choice(levels[5:], (60, 2)), rng.normal(size=(9, 2)), [[0, 0], [-9, 9]]]) * space.signs
+    wanted = [Efficiencies(unit_space("void"), np.ones((1, 1))), Efficiencies(space, limits)]
+    with (
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70000"),
+        RankIndex(spark.createDataFrame(pa.table(table)).coalesce(1), ["r"], ["void", "x", "y"]) as index,
+    ):
+        void, measured = index.measure(wanted)
+    passes = (table[["y", "x"]].to_numpy() * space.signs < limits[:, None, :]).all(axis=2)
+    assert not void.any() and measured[0] == near(passes @ table.weight / table.weight.sum())
+
+
+def test_genetic_points_reach_their_targets_on_the_rank_index(spark, plain_dir, monkeypatch):
+    monkeypatch.setattr("cutsmith.operators.genetic.N_GEN_RANGE", (2, 3))
+    recount, n_cores = Recount(plain_dir), spark.sparkContext.defaultParallelism
+    split_bytes = Path(plain_dir, "prepared_electrons.parquet").stat().st_size // n_cores
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        trained = training.train_genetic_on_target(spark, plain_dir).toPandas()
+    for (region, wp), own in trained.groupby(["region", "wp"]):
+        scores = own[["train_eff_s", "train_eff_b"]].iloc[0].tolist()
+        assert scores == near(recount.efficiencies(region, "iso", thresholds_of(own))) and scores[0] >= int(wp[2:]) / 100
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(n_candidates=st.integers(1, 140), n_features=st.integers(0, 4), seed=st.integers(0, 10**6))
 def test_bit_masks_give_the_sums_of_plain_comparisons(n_candidates, n_features, seed):
