@@ -31,16 +31,18 @@ def follow(spark: SparkSession, landing: str, schema: str, files_per_batch: int
 def restartable(stream: DataFrame, folder: str, trigger: Trigger) -> Iterator[DataStreamWriter]:
     """A writer, to be started inside the block, whose progress and state are kept in ``<folder>/checkpoint``.
 
-    Unless the session names a state store, the stream gets RocksDB, which holds state on disk and not on the heap.
+    A stream that drops repeats keeps a key for every row. Unless the session names a state store, it gets RocksDB, which
+    holds state on disk and not on the heap. Running sums are small, and faster without it.
     """
     conf = stream.sparkSession.conf
-    unset = conf.get(STATE_STORE, None) is None
-    if unset:
+    keeps_keys = "Deduplicate" in stream._jdf.queryExecution().analyzed().treeString()
+    needs_disk = keeps_keys and conf.get(STATE_STORE, None) is None
+    if needs_disk:
         conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
         yield stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     finally:
-        if unset:
+        if needs_disk:
             conf.unset(STATE_STORE)
 
 
