@@ -5,7 +5,7 @@ filters of a shard are merged. A fingerprint that is counted once proves its doc
 bytes compared, so a collision of fingerprints costs a comparison and never a document.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutsmith.functions.sql import quote
-from cutsmith.llm.frames import join_counted, shuffle_partitions
+from cutsmith.llm.frames import shuffle_partitions
 from cutsmith.llm.quotient_filter import QuotientFilter
 from cutsmith.llm.scratch import Scratch, lasting_table
+from cutsmith.llm.words import gathered
+from cutsmith.operators.joins import join_counted
 
 WHITE_SPACE = " \t\n\v\f\r"
 # A task holds about this many fingerprints at a time, whether it builds filters or merges a shard.
@@ -57,7 +59,8 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int, n_rows: int) -> Da
     own_bits = max(bits - n_shards.bit_length(), 2)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers in _gathered(batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches):
+        columns = (batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches)
+        for numbers in gathered(columns, FINGERPRINTS_AT_ONCE):
             distinct, counts = np.unique(numbers, return_counts=True)
             shards, firsts = np.unique(distinct >> own_bits, return_index=True)
             parts = zip(np.split(distinct % (1 << own_bits), firsts[1:]), np.split(counts, firsts[1:]))
@@ -119,16 +122,3 @@ def _compare_bytes(suspects: DataFrame) -> DataFrame:
 
 def _without(text: Column, characters: str) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character), F.lit("")), characters, text)
-
-
-def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """The arrays joined into pieces of about ``FINGERPRINTS_AT_ONCE`` numbers, none of them empty."""
-    pending, size = [], 0
-    for numbers in arrays:
-        pending.append(numbers)
-        size += len(numbers)
-        if size >= FINGERPRINTS_AT_ONCE:
-            yield np.concatenate(pending)
-            pending, size = [], 0
-    if size:
-        yield np.concatenate(pending)

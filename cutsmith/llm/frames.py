@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 # Text is worked through in portions of about this size, which bounds the arrays that a task holds.
 PORTION_BYTES = 1 << 19
-# At most this many narrow rows are broadcast, which takes some tens of megabytes.
-BROADCAST_KEYS = 400_000
+# At most this many items of a few numbers are broadcast, which takes some tens of megabytes.
+BROADCAST_ITEMS = 1_000_000
 
 
 def unused_name() -> str:
@@ -39,19 +39,9 @@ def join_fields(docs: DataFrame, found: DataFrame, **keys: Column) -> tuple[Data
     return docs.join(found.select(F.struct("*").alias(name)), matches, "left"), name
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str, how: str = "left") -> DataFrame:
-    """An inner or left join with one narrow row per ``key``, whose column ``count`` says how many ``rows`` have it.
-
-    If the keys are few, they are broadcast and no row moves. Otherwise only the frequent ones are, of which there
-    cannot be many; the rest are joined by a shuffle, which then has no hot key.
-    """
-    n_keys, n_rows = counted.agg(F.count("*"), F.sum(count)).first()
-    if n_keys <= BROADCAST_KEYS:
-        return rows.join(counted.hint("broadcast"), key, how)
-    is_frequent = F.col(count) > n_rows // BROADCAST_KEYS
-    frequent = counted.where(is_frequent).hint("broadcast")
-    others = rows.join(frequent, key, "anti").join(counted.where(~is_frequent), key, how)
-    return rows.join(frequent, key).unionByName(others)
+def broadcast_if_few(summary: DataFrame, items: DataFrame) -> DataFrame:
+    """Let a summary of some narrow, written ``items`` be broadcast if those are few, so that no text has to move."""
+    return summary.hint("broadcast" if items.count() <= BROADCAST_ITEMS else "merge")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

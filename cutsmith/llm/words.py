@@ -1,6 +1,7 @@
 """The words and word n-grams of a batch of texts, as NumPy arrays for use inside tasks."""
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,6 +40,24 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def starts_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and each row that differs from the one before it in some column."""
+    return np.flatnonzero(reduce(np.logical_or, (np.diff(column, prepend=~column[:1]) != 0 for column in columns)))
+
+
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The arrays joined into pieces of at least ``size`` items, but for the last, and none of them empty."""
+    pending, n_items = [], 0
+    for items in arrays:
+        pending.append(items)
+        n_items += len(items)
+        if n_items >= size:
+            yield np.concatenate(pending)
+            pending, n_items = [], 0
+    if n_items:
+        yield np.concatenate(pending)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit numbers one-to-one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

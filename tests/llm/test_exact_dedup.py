@@ -42,7 +42,7 @@ def test_the_query_equals_its_sql(spark, data_dir):
 
 
 def test_colliding_fingerprints_that_are_too_many_to_broadcast_change_nothing(spark, plain_dir, monkeypatch):
-    monkeypatch.setattr("cutsmith.llm.frames.BROADCAST_KEYS", 100)
+    monkeypatch.setattr("cutsmith.operators.joins.BROADCAST_KEYS", 100)
     found = find_exact_duplicates(queries.read_table(spark, plain_dir), fingerprint_bits=7)
     assert_same_rows(found, run_sql(queries_sql.EXACT_DUPLICATES, plain_dir))
 
