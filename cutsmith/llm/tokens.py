@@ -1,6 +1,8 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
+import re
 from collections.abc import Callable
 from itertools import batched, chain
 from pathlib import Path
@@ -16,8 +18,19 @@ from cutsmith.llm.words import alphabet, as_bytes, bounds_of, hash_ranges, range
 ID = np.dtype("<u4")
 
 _BLANKS, _STOPS, _LETTERS = alphabet(rb"[ \n]"), alphabet(rb"[.,]"), alphabet(rb"[A-Za-z]")
-# Spacing and punctuation that show whether a tokenizer lets a word's ids depend on its neighbours.
-_PROBE = "It's  the end, of the day ,\n\n 12 34\t é ́x  y ΟΔΟΣ. Σ 'll . . e.g., i.e.\nU.S.\n\n漢 字 \n z...  "
+# The normalizers and pre-tokenizers of GPT-2 and of CLIP, which never join a word with a blank or stop after it.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_CLIP_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_STEPS = (
+    [_BYTE_LEVEL | {"use_regex": True}],
+    [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+        {"type": "Split", "pattern": {"Regex": _CLIP_WORDS}, "behavior": "Removed", "invert": True},
+        _BYTE_LEVEL | {"use_regex": False},
+    ],
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -25,13 +38,24 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encodes_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer's steps are known to part words, and none of its added tokens reaches across a cut."""
+    stages = ((definition["normalizer"], "normalizers"), (definition["pre_tokenizer"], "pretokenizers"))
+    steps = [step for stage, parts in stages if stage for step in stage.get(parts, [stage])]
+    reaching = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+        for token in definition["added_tokens"]
+    )
+    return steps in _WORDWISE_STEPS and not any(reaching) and not definition["model"].get("dropout")
+
+
 class Encoder:
     """A tokenizer that adds no special tokens and ends each text with ``end_id``, for use inside tasks.
 
     Many tokenizers never merge a word with the blank, full stop or comma after it. Texts are then cut there, and each
-    distinct word is encoded once and remembered, which gives the same ids many times faster. A probe text tells whether
-    that holds; other tokenizers get whole texts. With ``plain_specials``, the spelling of a special token in a text is
-    encoded as ordinary text and not as that token.
+    distinct word is encoded once and remembered, which gives the same ids many times faster. That is done only where the
+    tokenizer's definition shows it to be safe; others get whole texts. With ``plain_specials``, the spelling of a
+    special token in a text is encoded as ordinary text and not as that token.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = 0, plain_specials: bool = False) -> None:
@@ -40,10 +64,7 @@ class Encoder:
         self._state = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
         self._ends_in_space = _white_space_endings()
         self.largest_id = max(end_id, *self._library().get_vocab().values())
-        probe = _PROBE.encode()
-        cuts = np.union1d(self._word_cuts(probe), [0, len(probe)])
-        words = [probe[start:end] for start, end in zip(cuts, cuts[1:])]
-        self._by_word = np.array_equal(self._encode_each(words)[0], self._encode_each([probe])[0])
+        self._by_word = _encodes_words_apart(json.loads(self._library().to_str()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids. A null text is empty."""

@@ -57,6 +57,14 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     assert encoded(Encoder(spark, str(tmp_path / "prefixed.json")), [text]) == [[*library.encode(text).ids, 0]]
 
 
+def test_an_added_token_of_two_words_is_kept_whole(spark, tmp_path):
+    library = Tokenizer.from_file(vocabulary_file(BYTE_BPE))
+    library.add_tokens(["New York"])
+    library.save(str(tmp_path / "added.json"))
+    text = "She left New York."
+    assert encoded(Encoder(spark, str(tmp_path / "added.json")), [text]) == [[*library.encode(text).ids, 0]]
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 65, 20_000])
 def test_the_hash_is_minimal_perfect_and_small(n_keys):
     keys = np.arange(n_keys, dtype=np.uint64) * np.uint64(3)
