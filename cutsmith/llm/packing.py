@@ -46,14 +46,15 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) ->
     return map_texts(texts, "doc_id long, piece int, start long, length long, ids binary", work)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, n_classes: int | None = 128) -> DataFrame:
     """Give every row with a ``length`` a ``sequence_id`` and an ``offset`` there, gapless and within the capacity.
 
     Only the histogram of lengths reaches the planner. Its plan says where the n-th piece of each length goes, and Spark
-    numbers the pieces from a written table, so a repeated task places them alike.
+    numbers the pieces from a written table, so a repeated task places them alike. ``n_classes`` is the resolution of the
+    planner's program; None gives it the full histogram.
 
-    All columns are kept. Repeated rows are packed once each. A length that is null, below 1 or above the capacity gets
-    null for both results, and an empty table gives an empty result.
+    All columns are kept, but those named like the two results are replaced. Repeated rows are packed once each. A
+    length that is null, below 1 or above the capacity gets null for both results. An empty table gives no rows.
     """
     unplaced = pieces.drop("sequence_id", "offset")
     rows = lasting_table(unplaced.selectExpr("struct(*) AS row", "length", "monotonically_increasing_id() AS number"))
@@ -61,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     for length, count in rows.where(fits).groupBy("length").count().collect():
         counts[length] = count
 
-    slots = literal_table(pieces.sparkSession, _slots(plan_sequences(counts)), _SLOTS)
+    slots = literal_table(pieces.sparkSession, _slots(plan_sequences(counts, n_classes)), _SLOTS)
     in_slot = "piece.length = slot.length AND rank >= first_rank AND rank < first_rank + n_pieces"
     placed = _ranked(rows.where(fits), counts).alias("piece").join(slots.alias("slot"), F.expr(in_slot))
     return placed.selectExpr(

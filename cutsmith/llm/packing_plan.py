@@ -13,8 +13,6 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-# The program is stated on this many equal classes of neighbouring lengths; rounding goes back to exact lengths.
-_CLASSES = 128
 # Each class is covered in about this many steps, over which its price falls by the factor exp(-_PRICE_FALL).
 _STEPS, _PRICE_FALL = 8, 0.2
 # Only this share of a solution is rounded before the rest is solved again, which corrects what rounding shifted.
@@ -22,13 +20,16 @@ _STEPS, _PRICE_FALL = 8, 0.2
 _SHARES = (0.0, 0.0, 0.0, 0.7, 0.7, 0.7, 1.0)
 
 
-def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
+def plan_sequences(counts: np.ndarray, n_classes: int | None = 128) -> Counter[Configuration]:
     """How many sequences hold each tuple of lengths, so that length ``n`` is used exactly ``counts[n]`` times.
 
-    The capacity is ``len(counts) - 1``, and ``counts[0]`` must be 0.
+    The capacity is ``len(counts) - 1``, and ``counts[0]`` must be 0. The program is stated on ``n_classes`` equal
+    classes of neighbouring lengths, or on every length if that is None, and rounding goes back to exact lengths. More
+    classes take much longer.
     """
     stock, plan = _Stock(counts), Counter()
-    class_of = np.maximum(np.rint(np.linspace(0, min(_CLASSES, stock.capacity), len(counts))), 1).astype(np.int64)
+    n_classes = min(n_classes or stock.capacity, stock.capacity)
+    class_of = np.maximum(np.rint(np.linspace(0, n_classes, len(counts))), 1).astype(np.int64)
     prices = np.arange(class_of[-1] + 1.0)
     for share in _SHARES:
         solution, prices = solve_relaxation(np.bincount(class_of, stock.counts), prices)

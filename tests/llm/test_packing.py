@@ -56,6 +56,21 @@ def test_the_program_beats_best_fit_where_that_is_at_its_worst():
     assert plan_sequences(counts).total() <= 9_100
 
 
+def fewest_sequences(lengths, capacity, filled=()):
+    """The optimum, by trying every sequence for every piece."""
+    if not lengths:
+        return len(filled)
+    options = {(*filled[:no], used + lengths[0], *filled[no + 1 :]) for no, used in enumerate((*filled, 0))}
+    return min(fewest_sequences(lengths[1:], capacity, option) for option in options if max(option) <= capacity)
+
+
+@pytest.mark.parametrize("n_classes", [128, None])
+def test_small_plans_are_as_good_as_trying_everything(n_classes):
+    rng = np.random.default_rng(1)
+    for lengths in rng.integers(20, 110, (12, 8)).tolist():
+        assert plan_sequences(np.bincount(lengths, minlength=161), n_classes).total() == fewest_sequences(lengths, 160)
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 300])
 def test_a_plan_uses_every_piece_once(capacity):
     counts = np.random.default_rng(capacity).choice([0, 1, 5, 10**9], capacity + 1) * (np.arange(capacity + 1) > 0)
