@@ -1,5 +1,7 @@
 """How licence families are named and worded in public, and labelled paragraphs made from that."""
 
+import importlib
+import inspect
 import random
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -80,6 +82,11 @@ FAMILIES = {
     ),
 }
 
+# Wording that notices have whatever their licence.
+NOTICE_WORDING = (
+    "copyright", "licence", "licenced", "license", "licensed", "permission is granted", "permission is hereby granted",
+    "public domain", "redistribution and use", "rights reserved",
+)
 # Sentences in which a licence is cited by name.
 _NOTICES = (
     "{}",
@@ -96,6 +103,8 @@ _NOTICES = (
 )
 # Names of licences outside the families, around a made-up word.
 _OTHER_NAMES = ("{} License", "{} Licence", "{} Public License", "{} Software License, Version 2.0", "{} License 1.0")
+# Modules of Python's standard library whose documentation stands for real prose without a notice.
+_PROSE_MODULES = ("argparse", "collections", "decimal", "difflib", "json", "logging", "pickle", "statistics", "zipfile")
 # Ordinary sentences that share words with licence notices.
 _LOOKALIKES = (
     "Her fishing license expired in the spring.",
@@ -127,6 +136,7 @@ def starter_paragraphs(per_class: int = 160, seed: int = 0) -> Iterator[tuple[st
         words = passage.split()
         return " ".join(word for word in words if len(words) < 8 or draw.random() > 0.1)
 
+    yield from ((paragraph, NO_LICENCE) for paragraph in _real_prose())
     for _ in range(per_class):
         for label, family in FAMILIES.items():
             cited = family.names and (not family.passages or draw.random() < 0.7)
@@ -138,3 +148,10 @@ def starter_paragraphs(per_class: int = 160, seed: int = 0) -> Iterator[tuple[st
         yield draw.choice(_NOTICES[1:]).format(draw.choice(_OTHER_NAMES).format("Lorem")), UNKNOWN
         yield excerpt(draw.choice(_LOOKALIKES)), NO_LICENCE
         yield from ((f"lorem {chatter(most)}", NO_LICENCE) for most in (1, 2, 4, 12))
+
+
+def _real_prose() -> list[str]:
+    modules = list(map(importlib.import_module, _PROSE_MODULES))
+    documented = [*modules, *(member for module in modules for _, member in inspect.getmembers(module, callable))]
+    paragraphs = {paragraph for item in documented for paragraph in (inspect.getdoc(item) or "").split("\n\n")}
+    return sorted(text for text in paragraphs if not any(wording in text.lower() for wording in NOTICE_WORDING))

@@ -2,7 +2,8 @@
 
 A multinomial logistic regression on word unigrams and bigrams gives each paragraph a licence family, "unknown" for a
 notice of some other licence, or nothing. Its probabilities are calibrated on held-out paragraphs. A family is accepted
-only if it is likely enough and the paragraph also contains one of that family's templates.
+only if it is likely enough and the paragraph also contains one of that family's templates. Any other finding needs a
+template too, of the wording that notices have in general.
 """
 
 import json
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutsmith.llm.frames import let, training_sample
-from cutsmith.llm.licence_texts import FAMILIES, NO_LICENCE, UNKNOWN, starter_paragraphs
+from cutsmith.llm.licence_texts import FAMILIES, NO_LICENCE, NOTICE_WORDING, UNKNOWN, starter_paragraphs
+from cutsmith.runtime import SMALL_TABLE_ROWS, collect_model
 
 # Words that are no evidence alone or beside each other. Without them most paragraphs have no feature at all.
 _STOP_WORDS = frozenset(
@@ -24,8 +26,6 @@ _STOP_WORDS = frozenset(
 )
 # A blank line, or a line break after the end of a sentence; other line breaks only wrap a paragraph.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
-# The weights are broadcast, so their number is bounded: the n-grams of the most training paragraphs are kept.
-MAX_FEATURES = 50_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class LicenceModel:
 def starter_licence_model(spark: SparkSession) -> LicenceModel:
     """A model of the families in ``licence_texts``, for users who have no labelled paragraphs of their own."""
     templates = [(text, label) for label, family in FAMILIES.items() for text in (*family.names, *family.passages)]
+    templates += [(text, UNKNOWN) for text in NOTICE_WORDING]
     layout = "text string, family string"
     return train_licence_model(_table(spark, starter_paragraphs(), layout), _table(spark, templates, layout))
 
@@ -49,25 +50,26 @@ def starter_licence_model(spark: SparkSession) -> LicenceModel:
 def train_licence_model(
     labelled: DataFrame, templates: DataFrame, sample_paragraphs: int = 20_000, false_family_rate: float = 0.01
 ) -> LicenceModel:
-    """Fit a model to at most ``sample_paragraphs`` rows of each table, both with ``text`` and ``family``.
+    """Fit a model to at most ``sample_paragraphs`` ``labelled`` rows; it keeps all ``templates``.
 
-    In ``labelled`` the family may also be "unknown" or "none". A quarter of it is held out to choose the temperature of
-    the probabilities, and the least probability that accepts a wrong family in at most ``false_family_rate`` of cases.
+    Both have ``text`` and ``family``, which may also be "unknown" and, in ``labelled``, "none". Every n-gram of theirs is
+    a feature. A quarter of the sample is held out to choose the temperature of the probabilities, and the least
+    probability that accepts a wrong family in at most ``false_family_rate`` of cases.
     """
 
-    def examples(table: DataFrame) -> list:
-        sample = training_sample(table.select("text", "family").dropna(), "text", sample_paragraphs)
-        rows = sample.select("text", "family", let(_words(F.col("text")), _grams)).collect()
+    def examples(table: DataFrame, limit: int) -> list:
+        rows = collect_model(table.select("text", "family", let(_words(F.col("text")), _grams)), "paragraphs", limit)
         return sorted((text, family, list(filter(_is_telling, grams))) for text, family, grams in rows)
 
-    paragraphs, wordings = examples(labelled), examples(templates)
+    sample = training_sample(labelled.select("text", "family").dropna(), "text", sample_paragraphs)
+    paragraphs, wordings = examples(sample, sample_paragraphs), examples(templates.dropna(), SMALL_TABLE_ROWS)
     classes = sorted({UNKNOWN, NO_LICENCE, *(family for _, family, _ in paragraphs)})
-    names, counts = np.unique([gram for _, _, grams in paragraphs + wordings for gram in grams], return_counts=True)
-    vocabulary = {name: n for n, name in enumerate(names[np.argsort(-counts, kind="stable")][:MAX_FEATURES].tolist())}
+    names = sorted({gram for _, _, grams in paragraphs + wordings for gram in grams})
+    vocabulary = {name: n for n, name in enumerate(names)}
 
     def coded(held_out: bool) -> _Examples:
         rows = [row for row in paragraphs if (zlib.crc32(row[0].encode()) % 4 == 0) == held_out]
-        features = [[len(vocabulary), *(vocabulary[g] for g in grams if g in vocabulary)] for _, _, grams in rows]
+        features = [[len(vocabulary), *map(vocabulary.get, grams)] for _, _, grams in rows]
         return _Examples(features, [classes.index(family) for _, family, _ in rows])
 
     weights, check = coded(False).fit(len(vocabulary) + 1, len(classes)), coded(True)
@@ -86,10 +88,12 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
 
     Each has its number ``paragraph``, the classifier's ``predicted`` class and ``probability``, the ``template_share``
     (how much of the n-grams of that family's closest template it contains) and ``family``: the predicted one if both
-    numbers are high enough, and otherwise "unknown". Only paragraphs with an n-gram of the model are shuffled, as sums.
+    numbers are high enough, and otherwise "unknown", provided that it has a template of that class if the model has any.
+    Only the model's n-grams are shuffled.
 
-    Every row gets a result, also a repeated one or one without an id; other columns are ignored. Null or empty text has
-    an empty list. Tied classes are settled by name. Texts of any length are read whole; an empty table gives no rows.
+    Every row gets a result, also one without an id, and repeating a row changes nothing. Other columns are ignored. Null
+    or empty text has an empty list. Tied classes are settled by name. Texts of any length are read whole; an empty
+    table gives no rows.
     """
     keys, classes = ["doc_id", "text_hash"], range(len(model.classes))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -97,7 +101,8 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
     grams = paragraphs.select(*keys, "paragraph", F.explode(let(_words(F.col("content")), _grams)).alias("gram"))
     weights = F.broadcast(_table(docs.sparkSession, model.weights.items(), "gram string, weights array<double>"))
     logits = F.array(*(F.sum(F.col("weights")[n]) + model.bias[n] for n in classes))
-    scored = grams.join(weights, "gram").groupBy(*keys, "paragraph")
+    known = grams.join(weights, "gram", "semi").groupBy(*keys, "paragraph").agg(F.collect_set("gram").alias("gram"))
+    scored = known.withColumn("gram", F.explode(F.sort_array("gram"))).join(weights, "gram").groupBy(*keys, "paragraph")
     scored = scored.agg(logits.alias("logits"), F.collect_list("gram").alias("grams"))
 
     top = scored.withColumn("top", F.array_max("logits"))
@@ -108,10 +113,15 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
         }
     ).where(F.col("predicted") != NO_LICENCE)
 
-    templates = F.from_json(F.lit(json.dumps(model.templates)), "map<string, array<array<string>>>")[F.col("predicted")]
-    shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, "grams")) / F.size(template))
-    compared = predicted.withColumn("template_share", F.coalesce(F.array_max(shares), F.lit(0.0)))
+    templates = F.from_json(F.lit(json.dumps(model.templates)), "map<string, array<array<string>>>")
+
+    def best_share(family: Column) -> Column:
+        shares = F.transform(templates[family], lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own))
+        return F.array_max(shares)
+
+    compared = predicted.withColumn("template_share", F.coalesce(best_share(F.col("predicted")), F.lit(0.0)))
     accepted = (F.col("probability") >= model.min_probability) & (F.col("template_share") >= min_template_share)
+    compared = compared.where(accepted | F.coalesce(best_share(F.lit(UNKNOWN)) >= min_template_share, F.lit(True)))
     family = F.when(accepted, F.col("predicted")).otherwise(UNKNOWN).alias("family")
     finding = F.struct("paragraph", family, "predicted", "probability", "template_share")
 

@@ -1,11 +1,14 @@
 """The licence scan, on notices that are worded differently from those it was trained on."""
 
 import re
+from itertools import pairwise
+from pydoc_data.topics import topics
 
+import numpy as np
 import pytest
 
 from cutsmith.llm import queries
-from cutsmith.llm.licences import find_licences, starter_licence_model
+from cutsmith.llm.licences import LicenceModel, find_licences, starter_licence_model
 from tests.llm.support import documents, prose, stored
 from tests.support import physical_plan, rows_of
 
@@ -60,6 +63,28 @@ def test_the_query_finds_just_the_notices_in_the_corpus(spark, data_dir):
     assert rows_of(found, "doc_id", "families") == sorted(expected)
 
 
+def test_scores_equal_a_plain_sum_of_weights_however_often_a_row_is_repeated(spark, model):
+    texts, expected = [*HELD_OUT, "The MIT campus is large."], {}
+    for no, text in enumerate(texts):
+        words = re.findall(r"[^\W_]+", text.lower())
+        grams = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+        odds = np.exp(np.sum([model.bias, *(model.weights[gram] for gram in grams)], axis=0))
+        expected[no] = (model.classes[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4))
+    found = rows_of(find_licences(documents(spark, *list(enumerate(texts)) * 3), model))
+    assert [no for no, licences in found[::3] if licences] == [no for no, text in enumerate(texts) if HELD_OUT.get(text)]
+    assert all((own.predicted, own.probability) == expected[no] for no, licences in found for own in licences)
+
+
+def test_held_out_prose_has_no_notices(spark, model):
+    texts = [text for text in topics.values() if not re.search("(?i)licen[cs]|copyright", text)]
+    assert len(texts) > 50 and find_licences(documents(spark, *texts), model).where("size(licences) > 0").isEmpty()
+
+
+def test_tied_classes_are_settled_by_name(spark):
+    tied = LicenceModel(["a", "b"], [0, 0], {"word": [1, 1]}, {"a": [["word"]], "b": [["word"]]}, 0.5)
+    assert find_licences(documents(spark, "word"), tied).first().licences == [(0, "a", "a", 0.5, 1)]
+
+
 def test_odd_rows(spark, model):
     notice = "Released under the MIT License."
     rows = [(1, None), (2, ""), (None, notice), (3, f"{prose(100_000, 1)}\n{notice}"), *[(4, notice)] * 2, (4, "no")]
