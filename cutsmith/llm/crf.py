@@ -2,15 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import groupby
 
 import numpy as np
 
 Features = Sequence[str]
 
-# Training sequences are cut into parts of this length, so that all can be worked through side by side.
-_PART = 48
-
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -37,25 +34,14 @@ def fit_chain(
     sequences: Iterable[Sequence[tuple[Features, bool]]], penalty: float = 0.3, iterations: int = 120
 ) -> ChainModel:
     """Maximise the likelihood of labelled sequences, less an L2 penalty, by gradient steps that adapt per weight."""
-    parts = [part for sequence in sequences for part in batched(sequence, _PART)]
-    names = sorted({name for part in parts for features, _ in part for name in features})
-    number = {name: n for n, name in enumerate(names)}
-    labels, present = np.zeros((_PART, len(parts)), np.int64), np.zeros((_PART, len(parts)), np.bool_)
-    entries = []
-    for column, part in enumerate(parts):
-        for row, (features, label) in enumerate(part):
-            labels[row, column], present[row, column] = label, True
-            entries += [(row * len(parts) + column, number[name]) for name in features]
-    items, features = np.array(entries, np.int64).reshape(-1, 2).T
-    labels_before = np.vstack([np.zeros_like(labels[:1]), labels[:-1]])
-    seen_steps = np.bincount((2 * labels_before + labels)[present], minlength=4)
+    sequences = sorted(filter(None, sequences), key=len)
+    names = sorted({name for sequence in sequences for features, _ in sequence for name in features})
+    numbers = {name: n for n, name in enumerate(names)}
+    batches = [_Batch(list(own), numbers) for _, own in groupby(sequences, lambda items: len(items).bit_length())]
 
     weights, rates, slope = np.zeros(len(names) + 4), np.full(len(names) + 4, 0.05), 0.0
     for _ in range(iterations):
-        scores = np.bincount(items, weights[features], labels.size).reshape(labels.shape)
-        inside, expected_steps = _marginals(scores, weights[-4:].reshape(2, 2), present)
-        by_feature = np.bincount(features, (labels - inside).ravel()[items], len(names))
-        before, slope = slope, np.concatenate([by_feature, seen_steps - expected_steps.ravel()]) - penalty * weights
+        before, slope = slope, sum(batch.slope(weights) for batch in batches) - penalty * weights
         # Resilient propagation: a weight speeds up while its slope keeps its sign, and slows down when it turns.
         rates = np.minimum(rates * np.select([slope * before > 0, slope * before < 0], [1.2, 0.5], 1.0), 0.5)
         slope[slope * before < 0] = 0
@@ -63,6 +49,28 @@ def fit_chain(
     return ChainModel(dict(zip(names, weights.tolist())), weights[-4:].reshape(2, 2).tolist())
 
 
+class _Batch:
+    """Whole sequences of similar length, the longest last, one in each column so as to be worked through together."""
+
+    def __init__(self, sequences: list[Sequence[tuple[Features, bool]]], numbers: dict[str, int]) -> None:
+        shape, entries = (len(sequences[-1]), len(sequences)), []
+        self._labels, self._present = np.zeros(shape, np.int64), np.zeros(shape, np.bool_)
+        for column, sequence in enumerate(sequences):
+            for row, (features, label) in enumerate(sequence):
+                self._labels[row, column], self._present[row, column] = label, True
+                entries += [(row * len(sequences) + column, numbers[name]) for name in features]
+        self._items, self._features = np.array(entries, np.int64).reshape(-1, 2).T
+        labels_before = np.vstack([np.zeros_like(self._labels[:1]), self._labels[:-1]])
+        self._seen_steps = np.bincount((2 * labels_before + self._labels)[self._present], minlength=4)
+
+    def slope(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the log-likelihood by the features' weights and, last, the four steps."""
+        scores = np.bincount(self._items, weights[self._features], self._labels.size).reshape(self._labels.shape)
+        inside, expected_steps = _marginals(scores, weights[-4:].reshape(2, 2), self._present)
+        by_feature = np.bincount(self._features, (self._labels - inside).ravel()[self._items], len(weights) - 4)
+        return np.concatenate([by_feature, self._seen_steps - expected_steps.ravel()])
+
+
 def _marginals(scores: np.ndarray, steps: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each item's probability of the label true and the expected count of each step, by forward and backward sums."""
     factors = np.exp(steps + np.clip(scores, -50, 50)[:, :, None, None] * np.array([0, 1]))

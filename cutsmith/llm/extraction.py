@@ -35,7 +35,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     Every row gets its own result, also a repeated one or one with other columns null. A null or empty page, or one
     without an article, gives the empty text. Pages of any length and depth are read whole. On a tie, a block
-    is left out. An empty table gives an empty result.
+    is left out. A column ``text`` is replaced. An empty table gives an empty result.
     """
 
     def main_text(html: str | None) -> str:
@@ -64,6 +64,9 @@ def block_features(blocks: list[Block]) -> Iterator[list[str]]:
         yield [
             f"tag={element.tag}",
             *(f"in={tag}" for tag in sorted(element.tags)),
+            f"by_tag={element.by_tag}",
+            f"by_name={element.by_name}",
+            f"by_tag={element.by_tag},by_name={element.by_name},role={element.role}",
             f"role={role}",
             f"role={role},marked={marked}",
             f"role={role},core={core.role},near={nearness}",
@@ -74,6 +77,7 @@ def block_features(blocks: list[Block]) -> Iterator[list[str]]:
             f"sentence={text[-1] in '.!?:。'},long={size > 6}",
             f"copyright={'©' in text}",
             f"after_headline={after_headline}",
+            f"after_headline={after_headline},role={role}",
         ]
 
 
@@ -82,7 +86,8 @@ def _core(blocks: list[Block]) -> Element:
     weights = Counter()
     for block in blocks:
         element = block.element
-        trust = 0.01 if element.role == "side" else 0.1 if element.under_side else 1.0
+        doubtful = element.under_side or element.by_name == "side"
+        trust = 0.01 if element.role == "side" else 0.1 if doubtful else 1.0
         weights[element.parent or element] += trust * (len(block.text) - block.link_chars)
     return max(weights, key=weights.get, default=Element())
 

@@ -1,6 +1,8 @@
 """The leaf blocks of a web page: runs of text between block-level tags, each with the elements around it."""
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -14,6 +16,8 @@ _BLOCK_TAGS = frozenset(
 _UNSEEN_TAGS = frozenset(
     "audio canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# Elements that have no content and no end tag.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end without an end tag when one of the listed elements begins.
 _ENDED_BY = {
     "p": _BLOCK_TAGS - {"button"},
@@ -27,12 +31,15 @@ _ENDED_BY = {
 MAIN_TAGS = ("article", "main")
 MAIN_NAMES = ("article", "body", "content", "entry", "main", "post", "story", "text")
 SIDE_TAGS = ("aside", "button", "dialog", "footer", "form", "header", "menu", "nav")
-SIDE_NAMES = tuple(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+ADVERT_NAMES = ("ad", "ads", "adsbygoogle", "advert", "advertisement", "promo", "sponsor", "sponsored")
+SIDE_NAMES = ADVERT_NAMES + tuple(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disclaimer discussion foot footer header login masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo recommended related replies reply search share side sidebar
-    signup social sponsor sponsored subscribe tags toolbar widget""".split()
+    navigation newsletter notice pagination popup recommended related replies reply search share side sidebar
+    signup social subscribe tags toolbar widget""".split()
 )
+# First words of classes that say what an element is about or has beside it, and not what it is.
+_QUALIFIERS = ("author", "category", "has", "no", "tag", "topic", "with")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -41,27 +48,28 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """A block-level element, with a summary of itself and its ancestors that does not grow with their number.
 
-    ``role`` is "main" or "side" as the nearest element with a telling tag or name has it, and otherwise "none".
+    ``by_tag`` and ``by_name`` are "main" or "side" as the nearest element with a telling tag, or name, has it; a name may
+    also be "both". ``role`` is what the nearer of the two says, with "both" where they disagree. The default is "none".
     """
 
     tag: str = "body"
     parent: "Element | None" = None
     tags: frozenset[str] = frozenset()
+    by_tag: str = "none"
+    by_name: str = "none"
     role: str = "none"
     under_side: bool = False
     hidden: bool = False
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "Element":
         """The element that this start tag opens in here."""
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")) if attributes else ""
-        words = set(map(str.lower, _NAME_WORD.findall(names)))
         # A header inside the main text holds its headline.
-        side_tag = tag in SIDE_TAGS and (tag, self.role) != ("header", "main")
-        side = side_tag or any(word in SIDE_NAMES for word in words)
-        main = tag in MAIN_TAGS or not words.isdisjoint(MAIN_NAMES)
-        hidden = self.hidden or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-        role = "side" if side else "main" if main else self.role
-        return Element(tag, self, self.tags | {tag}, role, self.under_side or side, hidden)
+        side_tag = tag in SIDE_TAGS and not (tag == "header" and self.role in ("main", "both"))
+        by_tag = "side" if side_tag else "main" if tag in MAIN_TAGS else None
+        by_name = _agreed(map(_role_of_name, _names(attributes)))
+        role = _agreed([by_tag, by_name])
+        roles = (by_tag or self.by_tag, by_name or self.by_name, role or self.role, self.under_side or role == "side")
+        return Element(tag, self, self.tags | {tag}, *roles, self.hidden or _is_hidden(attributes))
 
 
 @dataclass(slots=True)
@@ -74,7 +82,7 @@ class Block:
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
-    """The visible blocks of a page in order. Unclosed and stray tags are forgiven."""
+    """The visible blocks of a page in order, without the adverts within their lines. Unclosed and stray tags are forgiven."""
     reader = _BlockReader()
     reader.feed(html or "")
     reader.close()
@@ -82,39 +90,72 @@ def leaf_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
+def _names(attributes: dict[str, str | None]) -> list[list[str]]:
+    """The words of each class, id and role that names an element."""
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split() if attributes else ()
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return [words for words in split if words and not (len(words) > 1 and words[0] in _QUALIFIERS)]
+
+
+def _role_of_name(words: list[str]) -> str | None:
+    if any(word in SIDE_NAMES for word in words):
+        return "side"
+    return "main" if any(word in MAIN_NAMES for word in words) else None
+
+
+def _agreed(roles: Iterable[str | None]) -> str | None:
+    told = set(filter(None, roles))
+    return "both" if len(told) > 1 else next(iter(told), None)
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+
+
+def _is_advert(attributes: dict[str, str | None]) -> bool:
+    return any(word in ADVERT_NAMES for words in _names(attributes) for word in words)
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._element, self._parts, self._link_chars, self._in_link, self._unseen = Element(), [], 0, False, None
+        self._element, self._parts, self._link_chars, self._in_link = Element(), [], 0, False
+        # The tag whose content is being skipped, and how many elements of each tag are open since.
+        self._unseen, self._skipped = None, Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._unseen not in _UNSEEN_TAGS and tag in _ENDED_BY.get(self._element.tag, ()):
+            self._unseen = None
         if self._unseen:
-            return
-        if tag in _BLOCK_TAGS:
+            self._skipped[tag] += 1
+        elif tag in _BLOCK_TAGS:
             self.end_block()
             while tag in _ENDED_BY.get(self._element.tag, ()):
                 self._element = self._element.parent
             self._element = self._element.child(tag, dict(attrs))
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "hr":
             self.end_block()
-        elif tag in _UNSEEN_TAGS:
-            self._unseen = tag
+        elif tag in _VOID_TAGS or tag in ("html", "body"):
+            return
+        elif tag in _UNSEEN_TAGS or attrs and (_is_hidden(dict(attrs)) or _is_advert(dict(attrs))):
+            self._unseen, self._skipped = tag, Counter([tag])
+        elif tag == "a":
+            self._in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
+        if self._unseen and self._skipped[tag]:
+            self._skipped[tag] -= 1
+            self._unseen = self._unseen if self._skipped[self._unseen] else None
         elif tag == "a":
             self._in_link = False
         elif tag in self._element.tags:
             self.end_block()
             while self._element.tag != tag:
                 self._element = self._element.parent
-            self._element, self._in_link = self._element.parent, False
+            self._element, self._in_link, self._unseen = self._element.parent, False, None
 
     def handle_data(self, data: str) -> None:
         if not self._unseen and not self._element.hidden:

@@ -12,19 +12,16 @@ from cutsmith.llm.page_blocks import MAIN_NAMES, MAIN_TAGS, SIDE_NAMES, leaf_blo
 _SYLLABLES = "ba de fi ko lu ma ne or pi ra su ten vo wi".split()
 
 
-def starter_pages(pages: DataFrame, sample_pages: int = 150, made_up_pages: int = 450) -> DataFrame:
+def starter_pages(pages: DataFrame, sample_pages: int = 150, made_up_pages: int = 700) -> DataFrame:
     """``html`` and ``main_text`` of training pages, from at most ``sample_pages`` of ``pages`` (``page_id``, ``html``).
 
-    A sampled page that marks its article with a tag or name is labelled by that markup, and its article is also given a
-    new layout. With ``made_up_pages`` of filler text, that teaches a model to do without such marks.
+    The headings and paragraphs of a sampled page are laid out anew as an article, and so is filler text for
+    ``made_up_pages`` more. Every label is thus known by construction, and none is read from a page's own markup.
     """
 
     def label(row: dict) -> Iterator[tuple[str, str]]:
         blocks = leaf_blocks(row["html"])
-        article = [block.text for block in blocks if block.element.role == "main" and not block.element.under_side]
-        if article:
-            yield row["html"], "\n\n".join(article)
-        yield made_up_page(row["seed"], article)
+        yield made_up_page(row["seed"], [block.text for block in blocks if block.element.tag in ("h1", "h2", "p")])
 
     sample = training_sample(pages.select("page_id", "html"), "page_id", sample_pages)
     blank = pages.sparkSession.range(made_up_pages, numPartitions=4).selectExpr("id", "NULL")
@@ -33,8 +30,10 @@ def starter_pages(pages: DataFrame, sample_pages: int = 150, made_up_pages: int
 
 
 def made_up_page(seed: int, article: list[str] | None = None) -> tuple[str, str]:
-    """A page and its main text. ``article`` is a headline and paragraphs, and is made up too if there is none."""
+    """A page and its main text. Without an ``article``, a headline and paragraphs, nine in ten get a made-up one."""
     layout = _Layout(random.Random(seed))
+    if not article and seed % 10 == 0:
+        return layout.page([]), ""
     article = article or layout.filler_article()
     return layout.page(article), "\n\n".join(article)
 
@@ -52,11 +51,14 @@ class _Layout:
         return [self._phrase(3, 10), *map(self._prose, sizes)]
 
     def page(self, article: list[str]) -> str:
+        if not article and self._marks == ("nothing",):
+            self._marks = ("name",)
         banner = self._side("header", f"<{(tag := self._draw.choice(['h1', 'div', 'p']))}>{self._phrase(1, 4)}</{tag}>")
         before = self._some(self._notice(), banner, self._side("nav", self._links()), self._advert(), self._sidebar())
         after = self._some(self._advert(), self._comments(), self._form(), self._sidebar())
         footer = self._side("footer", self._draw.choice(["&copy; {}", "<p>&copy; {}</p>"]).format(self._phrase(2, 12)))
-        body = f"{before}{self._article(article)}{after}{self._some(footer, self._notice())}"
+        after += self._some(footer, self._notice(), self._some(f"<div>{self._phrase(2, 12)}</div>"))
+        body = before + self._article(article) + after if article else self._some(before, self._comments(), after)
         wrappers = ["{}"] * 5 + ["<div>{}</div>", '<div id="content">{}</div>']
         wrappers += ['<div class="has-sidebar">{}</div>', "<form>{}</form>"]
         return f"<html><body>{self._draw.choice(wrappers).format(body)}</body></html>"
@@ -75,10 +77,14 @@ class _Layout:
                 parts.append(self._draw.choice([self._advert, self._notice, self._form, self._sidebar])())
         body = self._draw.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"]).format("".join(parts))
         ending = self._comments() if marked and self._draw.random() < 0.2 else ""
-        return self._marked(self._draw.choice(MAIN_TAGS), self._draw.choice(MAIN_NAMES), headline + body + ending)
+        tag, name = self._draw.choice(MAIN_TAGS), self._draw.choice(MAIN_NAMES)
+        if marked and self._draw.random() < 0.15:
+            return f'<{tag} class="{name} {self._some(self._draw.choice(SIDE_NAMES))}">{headline}{body}{ending}</{tag}>'
+        return self._marked(tag, name, headline + body + ending)
 
     def _comments(self) -> str:
         shapes = ["<div>{}</div>", "<li>{}</li>", "<article>{}</article>", '<div class="text">{}</div>']
+        shapes += ['<article class="comment">{}</article>']
         shape = shapes[0] if self._marks == ("nothing",) else self._draw.choice(shapes)
         remarks = (
             self._some(f"<div>{self._phrase(1, 3)}</div>") + f"<p>{self._prose(self._draw.randint(1, 4))}</p>"

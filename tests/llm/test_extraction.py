@@ -30,6 +30,8 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Nobody</table>",
     f"<form><div class=menu>{LINKS}</div><div id=content>{BODY}</div><div class=footer>{prose(9, 8)}</div></form>",
     f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<footer>Filed under misc.</footer></article>",
+    f"<article class='post category-social'>{BODY}</article><div>{prose(8, 9)}</div>",
+    f"<div>{prose(8, 9)}</div><article class='story sponsored'>{BODY}</article>",
 ]
 
 
@@ -78,6 +80,27 @@ def test_blocks_have_no_markup_and_no_unseen_text():
     assert (blocks[2].link_chars, blocks[2].element.tags) == (4, {"ul", "li"})
 
 
+def test_hidden_and_advertising_parts_of_a_line_are_left_out():
+    source = """<p>one <span class="ad"><span>no</span> no</span><b hidden>no</b><img hidden>two
+        <svg><svg>no</svg><text>no</text></svg> three <i hidden>never closed<p>four <a class=sponsor>no</p>five"""
+    assert [block.text for block in leaf_blocks(source)] == ["one two three", "four", "five"]
+
+
+def test_a_page_of_nothing_but_comments_has_no_text(spark, model):
+    remarks = f"<p>{prose(30, 1)}</p><p>{prose(40, 2)}</p>"
+    sources = [f"<div class='comments'>{remarks}</div>", f"<nav>{LINKS}</nav><div id=replies><div>{remarks}</div></div>"]
+    assert extracted(spark, model, *sources) == ["", ""]
+
+
+def test_a_tie_leaves_a_block_out():
+    assert ChainModel({"sure": 1}, [[0, 0], [0, 0]]).decode([["tied"], ["sure"], ["tied"]]) == [False, True, False]
+
+
+def test_long_sequences_are_trained_whole():
+    model = fit_chain([[(["opens"], True), *[(["plain"], True)] * 500], [(["plain"], False)] * 20])
+    assert model.decode([["plain"]] * 20) == [False] * 20
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(0)
     for length in range(8):
