@@ -1,8 +1,9 @@
 """Find benchmark text in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Both sides keep the smallest k-gram hash of every run of k-grams that spans one window of words. A shared window is
-thus certain to give both the same fingerprint at the same place. Fingerprints are joined, and each hit is extended to
-both sides on the words themselves, so the result is exact.
+thus certain to give both the same fingerprint at the same place. Fingerprints are joined, and each hit is extended into
+the few windows around it, which are compared word for word. The benchmark takes part with its distinct windows only, so
+a prompt that many items and documents share does not pair them.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutsmith.llm.frames import join_fields, lists, map_texts, merged_spans
-from cutsmith.llm.scratch import lasting_table
+from cutsmith.llm.frames import join_fields, lists, map_texts, merged_spans, shuffle_partitions
+from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.words import LETTERS_AND_DIGITS, Words, bounds_of, ranges
+from cutsmith.operators.joins import join_counted
 
 # The benchmark's fingerprints are summarised in this many bits (8 MiB), however many there are. Training fingerprints
 # whose bit is unset cannot match and are not shuffled; a fuller summary only lets more of them through to the join.
 _SUMMARY_BITS = 1 << 26
+# At most this many of the windows that both sides have are broadcast, the most frequent ones.
+_BROADCAST_WINDOWS = 100_000
 _PRINTS = "prints array<struct<fingerprint: long, at: long, needed: long, before: string, gram: string, after: string>>"
 
 
@@ -65,7 +69,8 @@ def find_contamination(
     texts = docs.selectExpr("cast(doc_id AS long)", "xxhash64(text) AS text_hash", "text")
     probed = map_texts(texts, f"doc_id long, text_hash long, n_words long, {_PRINTS}", probe)
     rows = lasting_table(probed.withColumn("row", F.monotonically_increasing_id()))
-    hits = _merge(_extend(rows.selectExpr("row", "inline(prints)"), tests))
+    with Scratch(docs.sparkSession) as scratch:
+        hits = lasting_table(_hits(rows.selectExpr("row", "inline(prints)"), tests, scratch))
     return rows.join(hits, "row", "left").selectExpr(
         "doc_id",
         "text_hash",
@@ -140,26 +145,35 @@ def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pc.binary_join(lists(members, bounds_of(ends - starts)), b" ").view(pa.string())
 
 
-def _extend(probes: DataFrame, tests: DataFrame) -> DataFrame:
-    """The matching words around each shared fingerprint, where they make up a whole window."""
+def _extended(prints: DataFrame) -> DataFrame:
+    """Each fingerprint with every whole ``window`` of words around it, which begins ``lead`` words before it."""
+    context = "concat_ws(' ', before, gram, after)"
+    before, words = (f"array_remove(split({text}, ' '), '')" for text in ("before", context))
+    around = prints.selectExpr("* EXCEPT (before, gram, after)", f"size({before}) AS n_before", f"{words} AS words")
+    placed = around.where("size(words) >= needed").selectExpr("*", "explode(sequence(0, size(words) - needed)) AS skip")
+    window = "struct(fingerprint, array_join(slice(words, int(skip) + 1, int(needed)), ' ') AS words) AS window"
+    return placed.selectExpr("* EXCEPT (words)", "n_before - skip AS lead", window)
 
-    def matching(side: str, outwards: str = "") -> str:
-        own, other = (f"{outwards}(array_remove(split({table}.{side}, ' '), ''))" for table in ("probe", "test"))
-        return f"array_position(zip_with({own}, {other}, (a, b) -> a <=> b) || array(false), false) - 1"
 
-    pairs = probes.alias("probe").join(tests.alias("test"), ["fingerprint", "needed", "gram"])
-    return pairs.selectExpr(
-        "row",
-        "item_id",
-        "needed",
-        f"at - ({matching('before', 'reverse')}) AS start",
-        f"at + size(split(gram, ' ')) + {matching('after')} AS end",
-    ).where("end - start >= needed")
+def _hits(probes: DataFrame, tests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``row`` with a hit: its ``spans``, their ``n_hit`` words and the ``item_ids``.
 
-
-def _merge(hits: DataFrame) -> DataFrame:
-    merged = hits.groupBy("row").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
-    )
-    return merged.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))
+    Windows that the same items have are one ``kind``. Items are listed once for each distinct set of kinds.
+    """
+    held = scratch.table(_extended(tests).select("window", "item_id").distinct())
+    span = "struct(at - lead AS start, at - lead + needed AS end) AS span"
+    windows = _extended(probes).selectExpr("row", "window", span)
+    kinds = held.groupBy("window").agg(F.expr("struct(count(*), bit_xor(xxhash64(item_id))) AS kind"))
+    shared = scratch.table(windows.groupBy("window").agg(F.count("*").alias("n")).join(kinds, "window"))
+
+    summary = (merged_spans(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("kind")).alias("kinds"))
+    merged = join_counted(windows, shared, "window", "n", "inner", _BROADCAST_WINDOWS).groupBy("row").agg(*summary)
+    merged = scratch.table(merged.withColumn("slice", F.pmod(F.xxhash64("row"), shuffle_partitions(probes))))
+
+    members = held.join(shared, "window").select("kind", "item_id").distinct()
+    sets = merged.groupBy("kinds").agg(F.collect_set("slice").alias("slices"))
+    listed = sets.selectExpr("kinds", "explode(kinds) AS kind").join(members, "kind").groupBy("kinds")
+    listed = listed.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")).join(sets, "kinds")
+    resolved = merged.join(listed.selectExpr("kinds", "explode(slices) AS slice", "item_ids"), ["kinds", "slice"])
+    n_hit = "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit"
+    return resolved.selectExpr("row", "spans", n_hit, "item_ids")

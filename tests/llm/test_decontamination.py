@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from cutsmith.llm import queries
+from cutsmith.llm import decontamination, queries
 from cutsmith.llm.decontamination import drop_contaminated, find_contamination
 from cutsmith.runtime import literal_table
 from tests.llm.support import documents, prose, stored
@@ -56,6 +56,15 @@ def test_repetitive_text_and_short_items(spark, gram):
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == list(every_window(rows, items))
 
 
+def test_a_shared_prompt_does_not_pair_documents_with_items(spark, monkeypatch):
+    prompt, join, n_hits = prose(20, "prompt"), decontamination.join_counted, []
+    monkeypatch.setattr(decontamination, "join_counted", lambda *args: n_hits.append(join(*args).count()) or join(*args))
+    rows, items = ([(no, f"{prompt} {prose(9, f'{side} {no}')}") for no in range(300)] for side in "ab")
+    found = find_contamination(documents(spark, *rows), benchmark(spark, *items))
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == list(every_window(rows, items))
+    assert n_hits[0] <= 8 * 6 * len(rows)
+
+
 def test_odd_rows(spark):
     item = prose(13, 1)
     items = benchmark(spark, (1, item), (1, item), (2, None), (3, "?!"), (None, "lonely"))
