@@ -66,7 +66,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     ``max_removed_percent`` of its word characters.
 
     Every row gets its own result, also a repeated one or one without an id. A null text is empty: its counts are 0
-    and it is not kept. Texts of any length are read whole, and an empty table gives an empty result.
+    and it is not kept. Texts of any length are read whole, and an empty table gives an empty result. A column that is
+    named like a result is replaced.
     """
     return annotate(docs, "text", _SCHEMA, lambda texts: _judge(texts, rules))
 

@@ -134,7 +134,7 @@ def scan_secrets(
     that span. The list is ordered by start, ties in the order of the patterns. There is no shuffle.
 
     Every row gets its own result, also a repeated one or one without an id. A null or empty text has an empty list.
-    Texts of any length are read whole, and an empty table gives an empty result.
+    Texts of any length are read whole, and an empty table gives an empty result. A column ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
