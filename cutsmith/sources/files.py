@@ -110,6 +110,12 @@ def move_existing(spark: SparkSession, source: str, target: str, names: Iterable
             list(pool.map(move, some))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made, in this run and under a new unique name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     file_system, location = _locate(spark, path)

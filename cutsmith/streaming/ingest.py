@@ -31,8 +31,8 @@ def follow(spark: SparkSession, landing: str, schema: str, files_per_batch: int
 def restartable(stream: DataFrame, folder: str, trigger: Trigger) -> Iterator[DataStreamWriter]:
     """A writer, to be started inside the block, whose progress and state are kept in ``<folder>/checkpoint``.
 
-    A stream that drops repeats keeps a key for every row. Unless the session names a state store, it gets RocksDB, which
-    holds state on disk and not on the heap. Running sums are small, and faster without it.
+    A stream that drops repeats keeps a key for every row. Unless the session names a state store, it gets RocksDB,
+    which holds state on disk and not on the heap. Running sums are small, and faster without it.
     """
     conf = stream.sparkSession.conf
     keeps_keys = "Deduplicate" in stream._jdf.queryExecution().analyzed().treeString()

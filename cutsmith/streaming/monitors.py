@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from cutsmith.sources.correction_files import write_correction_set
 from cutsmith.streaming.ingest import UNTIL_CAUGHT_UP, Trigger, restartable
 
 RAW_VARIABLES = ("pt", "eta", "hovere", "sigmaietaieta", "npu")
+# A reader has this many batches of time to finish with a snapshot.
+KEPT_SNAPSHOTS = 10
 
 _FITS_SCHEMA = "correction string, slice_no int, n_rows bigint, n_points int, slope double"
 
@@ -65,13 +68,18 @@ def daily_efficiency(electrons: DataFrame, catalog: DataFrame, settings: Setting
 def start_monitor(aggregate: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """After each batch, write the whole aggregate as a new snapshot and name it in ``<folder>/CURRENT``.
 
-    A batch that is replayed after a failure writes the same values again, which changes nothing.
+    A batch that is replayed after a failure writes the same values again, which changes nothing. Of the snapshots that
+    this run wrote, only the last ``KEPT_SNAPSHOTS`` stay.
     """
+    own_snapshots = deque()
 
     def publish(table: DataFrame, batch_id: int) -> None:
         snapshot = f"snapshots/{batch_id:010d}-{uuid.uuid4().hex}"
         table.hint("rebalance").write.parquet(f"{folder}/{snapshot}")
         files.write_text(table.sparkSession, f"{folder}/CURRENT", snapshot)
+        own_snapshots.append(f"{folder}/{snapshot}")
+        if len(own_snapshots) > KEPT_SNAPSHOTS:
+            files.remove_own_folder(table.sparkSession, own_snapshots.popleft())
 
     with restartable(aggregate, folder, trigger) as writer:
         return writer.outputMode("complete").foreachBatch(publish).start()

@@ -74,6 +74,16 @@ def test_monitors_of_flat_files_equal_one_pass(spark, plain_dir, folder, summary
     assert_same_rows(monitors.read_monitor(spark, folder), expected)
 
 
+def test_a_monitor_keeps_its_last_snapshots_and_its_sums_on_the_heap(spark, folder, monkeypatch):
+    monkeypatch.setattr(monitors, "KEPT_SNAPSHOTS", 2)
+    spark.range(3, numPartitions=3).write.parquet(f"{folder}/landing")
+    stream = ingest.follow(spark, f"{folder}/landing", "id long", files_per_batch=1)
+    monitors.start_monitor(stream.groupBy().count(), folder).awaitTermination()
+    assert rows_of(monitors.read_monitor(spark, folder)) == [(3,)]
+    assert len(list(Path(folder, "snapshots").iterdir())) == 2
+    assert "RocksDB" not in Path(folder, "checkpoint", "offsets", "0").read_text()
+
+
 def test_corrections_are_republished_and_a_failed_batch_counts_once(spark, folder, monkeypatch):
     schema = "eta double, rho double, iso double"
     definitions = {"area": Profile("rho", "iso", Binning.from_edges([0, 1]), Binning.equal(0, 2, 2))}
