@@ -71,16 +71,18 @@ class Descent:
         state = self._judged()
         if 0 < len(self.linear) < k:
             # Close to the minimum the step has all but solved the linear parameters already.
-            worthwhile = f"NOT better OR -projected[{k}][{k}] > 1e-6 * now.size * now.size"
-            trial = _moved("now", _step("now", "projected", k))
+            worthwhile = f"now IS NOT NULL AND (NOT better OR -projected[{k}][{k}] > 1e-6 * now.size * now.size)"
             kept = "fit.best, fit.damping, fit.overreach, fit.n_steps + 1"
-            again = f"struct(trial, {_widths('now')}, false, {kept}, false, fit.n_steps + 1 >= {self.max_steps})"
-            choice = f"IF(fit.may_project AND now IS NOT NULL AND ({worthwhile}), {_typed(again, trial=trial)}, {state})"
-            state = let(choice, projected=self._solved("now.system", "0D", only_linear=True))
+            again = _typed(
+                f"struct(trial, {_widths('now')}, false, {kept}, false, fit.n_steps + 1 >= {self.max_steps})",
+                trial=_moved("now", _step("now", "projected", k)),
+            )
+            projected = self._solved("now.system", "0D", only_linear=True)
+            state = let(f"IF(fit.may_project AND {worthwhile}, {again}, {state})", projected=projected)
         return let(state, now=self._position(sums), better=better)
 
     def errors(self, n_points: str) -> str:
-        """The parameters' standard errors; null if the normal equations are singular or no degree of freedom is left."""
+        """The standard errors; null if the normal equations are singular or no degree of freedom is left."""
         k = len(self.parameters)
         variance = f"IF(sqrt(fit.best.sse) > {ROUNDING} * fit.best.size, fit.best.sse / ({n_points} - {k}), 0D)"
         regular = " AND ".join(_is_solved("inverse", no) for no in range(k))
@@ -142,8 +144,10 @@ class Descent:
 
         The last column becomes the solution, its last cell minus the gain, and the rest minus the inverse.
         """
-        order = [*self.linear, *(() if only_linear else self._non_linear())]
-        pivots = array(f"struct({no} AS no, {'1D' if no in self.linear else f'1 + {damping}'} AS factor)" for no in order)
+        factors = dict.fromkeys(self.linear, "1D")
+        if not only_linear:
+            factors |= dict.fromkeys(self._non_linear(), f"1 + {damping}")
+        pivots = array(f"struct({no} AS no, {factor} AS factor)" for no, factor in factors.items())
         cell = """CASE WHEN i = p.no AND j = p.no THEN -1 / d WHEN i = p.no OR j = p.no THEN cell / d
             ELSE cell - line[p.no] * m[p.no][j] / d END"""
         swept = let(f"transform(m, (line, i) -> transform(line, (cell, j) -> {cell}))", d="m[p.no][p.no] * p.factor")
@@ -167,7 +171,8 @@ def _step(position: str, swept: str, k: int) -> str:
 
 def _moved(position: str, step: str) -> str:
     """A parameter that a step cancels but for the error of its derivative becomes exactly 0."""
-    return f"zip_with({position}.parameters, {step}, (a, change) -> IF(abs(a + change) > 1e-9 * abs(a), a + change, 0D))"
+    moved = "IF(abs(a + change) > 1e-9 * abs(a), a + change, 0D)"
+    return f"zip_with({position}.parameters, {step}, (a, change) -> {moved})"
 
 
 def _widths(position: str) -> str:

@@ -59,7 +59,7 @@ def each(names: Iterable[str]) -> str:
 def let(result: str, /, **bindings: str) -> str:
     """An expression that uses some named values, each of which is computed once and may use those before it."""
     for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {result})"
     return result
 
 

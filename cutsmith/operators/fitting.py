@@ -147,8 +147,8 @@ def report_failures(fits: DataFrame, path: str) -> DataFrame:
 def _fit_within_tasks(points: DataFrame, descent: Descent, min_distinct: int) -> DataFrame:
     """Each ``group``'s final state ``fit``, from a loop over the list of its points."""
     products = array(f"so_far[{no}] + term[{i}] * term[{j}]" for no, (i, j) in enumerate(descent.pairs()))
-    zeros = f"array_repeat(0D, {len(descent.pairs())})"
-    loop = descent.advance(f"aggregate(points, {zeros}, (so_far, point) -> {let(products, term=array(descent.terms()))})")
+    zeros, added = f"array_repeat(0D, {len(descent.pairs())})", let(products, term=array(descent.terms()))
+    loop = descent.advance(f"aggregate(points, {zeros}, (so_far, point) -> {added})")
     # SQL cannot leave a loop early, so a finished fit idles through three short nested ones instead of a long one.
     for _ in range(3):
         rounds = f"sequence(0, {math.ceil(math.cbrt(descent.max_steps))})"

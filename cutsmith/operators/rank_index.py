@@ -1,8 +1,8 @@
 """Training rows as ranks, for searches that score whole threshold vectors generation after generation.
 
 A block keeps each variable as its sorted distinct values and, for every row, a 16-bit rank among them. The values never
-leave the JVM: it bisects them for a generation's thresholds, and Python gets only the ranks of rows and thresholds. That
-is a quarter of the bytes, a table lookup per row instead of a search, and exact for any threshold.
+leave the JVM: it bisects them for a generation's thresholds, and Python gets only the ranks of rows and thresholds.
+That is a quarter of the bytes, a table lookup per row instead of a search, and exact for any threshold.
 """
 
 import json

@@ -67,7 +67,7 @@ class Tally:
         group = ["region", "batch_no", *keys]
         summands = {f"summand_{name}": value for name, value in measures.items()}
         narrow = rows.select("region", *keys, *named(**bins, **summands, cut_values=layout.cut_values()))
-        masked = narrow.join(layout.windows().hint("broadcast"), "region")
+        masked = narrow.join(layout.windows(), "region")
         masked = masked.select(*group, *bins, *summands, *named(**layout.failure_masks()))
 
         sums, unfolded = {}, [*POINT, *keys, "variables"]
@@ -102,7 +102,7 @@ class Tally:
 
     def _on_axes(self, numbers: Sequence[int]) -> DataFrame:
         wanted = self.sums.where(self.sums["axis_no"].isin(numbers))
-        return wanted.join(self.lanes.hint("broadcast"), ["region", "batch_no"])
+        return wanted.join(self.lanes, ["region", "batch_no"])
 
 
 class _Layout:
@@ -153,7 +153,7 @@ class _Layout:
         return " AND ".join(f"({name} & {bits}L) = 0" for name, bits in wanted.items()) or "true"
 
     def lanes(self) -> DataFrame:
-        """Each working point's batch and lane, its ``variables``, and where their sums begin among those of all cuts."""
+        """Each working point's batch and lane, its ``variables``, and where their sums begin among all cuts'."""
         first_cuts = [0, *accumulate(self.widths)]
         rows = (
             (*key, point.source, point.wp, lane, first_cuts[lane], [cut.variable for cut in point.cuts])

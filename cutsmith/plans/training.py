@@ -139,7 +139,7 @@ def tune_genetic_search(prepared: DataFrame, cut_variables: DataFrame, settings:
 
 
 def train_rows_with_roles(prepared: DataFrame, settings: Settings) -> DataFrame:
-    """The train split, or its capped sample, with the ``role`` 'fit' for rows to search on and 'test' for the others."""
+    """The train split, or its capped sample, with the ``role`` 'fit' for rows to search on, and else 'test'."""
     train = with_default_weight(prepared.where("split = 'train'"))
     if settings.training_caps:
         fit_ratio = settings.inner_ratio if settings.inner_test else settings.train_ratio

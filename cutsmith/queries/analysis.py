@@ -79,7 +79,7 @@ def trained_cut_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_with_inner_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on four fifths of the train split, and compare efficiencies and shapes with the fifth that was held back."""
+    """Train on four fifths of the train split, and compare efficiencies and shapes with the other fifth."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "analysis")
     _run(tables, folder, prepared=_prepared(tables), stages={"train": {"inner_test": True}})
     return inner_test.read_inner_test(spark, _finished(spark, folder).folder_of("train"))

@@ -118,7 +118,8 @@ def fit_stability_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     parts, slices = settings.stability_groups, settings.corrections["ie_ea"].eta_slices
     points = _relative_isolation(Tables(spark, data_dir), slices, parts)
     fits = fit_stability(points, ["slice_no"], POWER_LAW, settings, scratch_folder(spark, "stability"))
-    return fits.selectExpr(*parts, "slice_no", "n", "converged", "a1", "a2", "a2_err", "sse", "a2_all", "a2_pull AS pull")
+    numbers = ("a1", "a2", "a2_err", "sse", "a2_all", "a2_pull AS pull")
+    return fits.selectExpr(*parts, "slice_no", "n", "converged", *numbers)
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

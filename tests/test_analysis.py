@@ -15,7 +15,10 @@ from cutsmith.operators.working_points import WorkingPoints
 from cutsmith.plans.analysis import StageRun, run_stages
 from cutsmith.plans.identification import select_electrons
 from cutsmith.plans.preparation import prepare_datasets
+from cutsmith.plans.production import produce_pending_samples
 from cutsmith.queries import analysis, analysis_sql, calibration_sql, preparation_sql
+from cutsmith.queries.common_sql import selected
+from cutsmith.queries.events_sql import FLAT_ELECTRONS
 from cutsmith.runtime import literal_table
 from cutsmith.settings import decode_config, standard_settings
 from cutsmith.sources.sample_folders import read_sample_folders
@@ -256,3 +259,11 @@ def test_selected_electrons_are_written_by_sample_with_all_their_columns(spark,
     assert len(list(Path(folder).glob("sample_name=*"))) == expected.sample_name.nunique()
     assert {"written_at", *settings.variables, *settings.corrections} <= set(written.columns)
     pd.testing.assert_frame_equal(written[expected.columns], expected)
+
+
+def test_a_production_is_analysed_from_its_folder(spark, plain_dir, folder):
+    tables = Tables(spark, plain_dir)
+    produce_pending_samples(tables.collisions, folder)
+    sizes = f"SELECT region, count(*) AS n_rows FROM {selected(f'({FLAT_ELECTRONS})')} WHERE region NOT NULL GROUP BY 1"
+    analysed = analysis.analyse_production(tables, folder)
+    assert_same_rows(analysed.select("region", "n_rows").distinct(), run_sql(sizes, plain_dir))

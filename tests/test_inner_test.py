@@ -44,7 +44,8 @@ def test_distances_equal_those_of_sorted_rows(spark):
     weights, is_first = rng.choice([0, 0.5, 7], n), np.arange(n) % 3 == 0
     table = pd.DataFrame(values).assign(weight=weights, is_first=is_first).melt(["weight", "is_first"])
     found = rows_of(ks_distances(spark.createDataFrame(pa.table(table)), ["variable"], "is_first"))
-    assert found == near([(name, sorted_distance(values[name], weights, is_first)) for name in sorted(list(values)[:3])])
+    compared = ("extreme", "narrow", "spread")
+    assert found == near([(name, sorted_distance(values[name], weights, is_first)) for name in compared])
 
 
 def test_the_report_equals_a_recount_of_both_sets(spark, data_dir):

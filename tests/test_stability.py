@@ -55,7 +55,8 @@ def test_large_groups_get_the_fits_of_small_ones(spark, monkeypatch):
     whole = rows_of(fit_model(points, ["name"], calibration.POWER_LAW).drop("n_steps"))
     monkeypatch.setattr("cutsmith.operators.fitting.POINTS_PER_TASK", 10)
     monkeypatch.setattr("cutsmith.operators.fitting.BROADCAST_FITS", 1)
-    assert len(whole) == 3 and rows_of(fit_model(points, ["name"], calibration.POWER_LAW).drop("n_steps")) == near(whole)
+    assert len(whole) == 3
+    assert rows_of(fit_model(points, ["name"], calibration.POWER_LAW).drop("n_steps")) == near(whole)
 
 
 def test_a_fit_may_take_many_hundreds_of_steps(spark):

@@ -130,7 +130,8 @@ def test_genetic_points_reach_their_targets_on_the_rank_index(spark, plain_dir,
         trained = training.train_genetic_on_target(spark, plain_dir).toPandas()
     for (region, wp), own in trained.groupby(["region", "wp"]):
         scores = own[["train_eff_s", "train_eff_b"]].iloc[0].tolist()
-        assert scores == near(recount.efficiencies(region, "iso", thresholds_of(own))) and scores[0] >= int(wp[2:]) / 100
+        assert scores == near(recount.efficiencies(region, "iso", thresholds_of(own)))
+        assert scores[0] >= int(wp[2:]) / 100
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
