@@ -53,3 +53,24 @@ def test_odd_rows(spark):
     assert Counter(rows_of(cleaned, "doc_id", *BASE)) == Counter((no, *base_counts(text or "")) for no, text in rows)
     assert rows_of(cleaned.where("kept"), "doc_id", "`a.b`") == [(5, "own"), (6, "own"), (6, "own")]
     assert clean_documents(documents(spark)).collect() == []
+
+
+def breaks_a_rule(line, rules=QualityRules()):
+    words, lower = re.findall(r"(?a)\S+", line), line.lower()
+    n_separators = len(re.findall(r"(?a)\||\s[»›·•>/]\s", line))
+    return bool(words) and (
+        not re.search(r"""(?a)[.!?…؟।]["'”’»)\]]*(\s|$)|[。！？]|:\s*$""", line)
+        or sum(map(line.count, "#*$%&|<>")) > 0.2 * len("".join(words))
+        or sum(map(line.count, "!?")) > len(words)
+        or 2 <= n_separators >= (len(words) - 4) / 5
+        or re.sub(r"^[\W_]+|[\W_]+$", "", lower) in rules.navigation_phrases
+        or len(words) <= 30 and any(re.search(rf"\b{phrase}\b", lower) for phrase in rules.boilerplate_phrases)
+    )
+
+
+def test_the_cleaned_texts_equal_judging_one_line_at_a_time(spark, data_dir):
+    expected = [
+        (no, "\n".join(line for line in (text or "").split("\n") if not breaks_a_rule(line)))
+        for no, text in sorted(stored(data_dir))
+    ]
+    assert rows_of(queries.quality_verdicts(spark, data_dir), "doc_id", "clean_text") == expected

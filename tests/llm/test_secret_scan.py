@@ -2,15 +2,19 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from cutsmith.llm import queries
-from cutsmith.llm.secret_scan import scan_secrets, starter_samples, train_randomness
+from cutsmith.llm.secret_scan import ALPHABET, scan_secrets, starter_samples, train_randomness
+from cutsmith.runtime import literal_table
 from tests.llm.support import documents, stored
 from tests.support import physical_plan, rows_of
 
@@ -74,3 +78,18 @@ def test_odd_rows(spark, model):
     found = rows_of(scanned.selectExpr("doc_id", "size(secrets)", "try_element_at(secrets, -1).end"))
     assert found == [(1, 0, None), (2, 0, None), *[(3, 30_000, len(crowded) - 1)] * 2, (None, 1, 15)]
     assert scan_secrets(documents(spark), model).collect() == []
+
+
+def test_the_score_is_the_log_ratio_of_two_chains_counted_by_hand(spark):
+    samples = {True: ["x7Qz", "Q7x7"], False: ["name", "mean_x"]}
+
+    def log_chance(token, texts):
+        steps, n_states = Counter(step for text in texts for step in pairwise(" " + text)), len(ALPHABET) + 1
+        leaving = Counter(before for before, _ in steps.elements())
+        seen = ((steps[step] + 1 / n_states) / (leaving[step[0]] + 1) for step in pairwise(" " + token))
+        return sum(math.log(0.8 * chance + 0.2 / n_states) for chance in seen)
+
+    labelled = [(text, label) for label, texts in samples.items() for text in texts]
+    chains = train_randomness(literal_table(spark, labelled, "text string, is_random boolean"))
+    for token, score in documents(spark, "x7Q7", "meame", "Z").select("text", chains.score(F.col("text"))).collect():
+        assert score == pytest.approx(log_chance(token, samples[True]) - log_chance(token, samples[False]), abs=1e-3)
