@@ -52,8 +52,8 @@ def train_licence_model(
 ) -> LicenceModel:
     """Fit a model to at most ``sample_paragraphs`` ``labelled`` rows; it keeps all ``templates``.
 
-    Both have ``text`` and ``family``, which may also be "unknown" and, in ``labelled``, "none". Every n-gram of theirs is
-    a feature. A quarter of the sample is held out to choose the temperature of the probabilities, and the least
+    Both have ``text`` and ``family``, which may also be "unknown" and, in ``labelled``, "none". Every n-gram of theirs
+    is a feature. A quarter of the sample is held out to choose the temperature of the probabilities, and the least
     probability that accepts a wrong family in at most ``false_family_rate`` of cases.
     """
 
@@ -88,11 +88,11 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
 
     Each has its number ``paragraph``, the classifier's ``predicted`` class and ``probability``, the ``template_share``
     (how much of the n-grams of that family's closest template it contains) and ``family``: the predicted one if both
-    numbers are high enough, and otherwise "unknown", provided that it has a template of that class if the model has any.
-    Only the model's n-grams are shuffled.
+    numbers are high enough, and otherwise "unknown", provided that it has a template of that class if the model has
+    any. Only the model's n-grams are shuffled.
 
-    Every row gets a result, also one without an id, and repeating a row changes nothing. Other columns are ignored. Null
-    or empty text has an empty list. Tied classes are settled by name. Texts of any length are read whole; an empty
+    Every row gets a result, also one without an id, and repeating a row changes nothing. Other columns are ignored.
+    Null or empty text has an empty list. Tied classes are settled by name. Texts of any length are read whole; an empty
     table gives no rows.
     """
     keys, classes = ["doc_id", "text_hash"], range(len(model.classes))

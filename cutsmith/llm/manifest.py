@@ -61,7 +61,7 @@ class Manifest:
         return self._table("sources").selectExpr(f"{_SOURCE} AS source", "root AS subroot")
 
     def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
-        """``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof`` of every leaf, or of the ``wanted`` ids.
+        """``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof`` of every leaf or ``wanted`` id.
 
         A proof lists, level by level up to the root, the siblings' digests ``before`` and ``after`` the node.
         """
@@ -75,10 +75,11 @@ class Manifest:
         is not verified and has nothing but its id. A repeated row is verified each time; other columns are ignored.
         """
         leaves = self._table("leaves").selectExpr("doc_id", "digest AS found", "struct(tree, leaf_no) AS place")
-        same_digest, same_id = (leaves.groupBy(key).agg(F.min("place").alias(f"by_{key}")) for key in ("found", "doc_id"))
+        same_digest = leaves.groupBy("found").agg(F.min("place").alias("by_digest"))
+        same_id = leaves.groupBy("doc_id").agg(F.min("place").alias("by_id"))
         rows = docs.select("doc_id", leaf_digest(self.fields).alias("found"))
         matched = rows.join(same_digest, "found", "left").join(same_id, "doc_id", "left")
-        places = matched.selectExpr("doc_id", "found", "nvl(by_found, by_doc_id) AS place")
+        places = matched.selectExpr("doc_id", "found", "nvl(by_digest, by_id) AS place")
         places = lasting_table(places.select("doc_id", "found", "place.*"))
         folded = self._proven(places.where("tree IS NOT NULL"))
         folded = folded.withColumn("folded_root", fold_path(F.col("found"), F.col("proof"))).drop("found")
@@ -86,7 +87,8 @@ class Manifest:
         return folded.unionByName(strangers, True).selectExpr("*", "(folded_root = root) IS TRUE AS verified")
 
     def _proven(self, places: DataFrame) -> DataFrame:
-        tiers = [self.spark.read.schema(SEGMENTS).parquet(f"{self.folder}/log/leaves-{no}") for no in range(self.n_tiers)]
+        reader = self.spark.read.schema(SEGMENTS)
+        tiers = [reader.parquet(f"{self.folder}/log/leaves-{tier}") for tier in range(self.n_tiers)]
         return with_paths(places, tiers, self._table("sources"), self.shape).select(
             *places.drop("tree", "leaf_no").columns,
             F.expr(_SOURCE).alias("source"),

@@ -50,8 +50,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, n_classes: int | None = 128) -
     """Give every row with a ``length`` a ``sequence_id`` and an ``offset`` there, gapless and within the capacity.
 
     Only the histogram of lengths reaches the planner. Its plan says where the n-th piece of each length goes, and Spark
-    numbers the pieces from a written table, so a repeated task places them alike. ``n_classes`` is the resolution of the
-    planner's program; None gives it the full histogram.
+    numbers the pieces from a written table, so a repeated task places them alike. ``n_classes`` is the resolution of
+    the planner's program; None gives it the full histogram.
 
     All columns are kept, but those named like the two results are replaced. Repeated rows are packed once each. A
     length that is null, below 1 or above the capacity gets null for both results. An empty table gives no rows.

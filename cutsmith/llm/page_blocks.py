@@ -48,8 +48,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """A block-level element, with a summary of itself and its ancestors that does not grow with their number.
 
-    ``by_tag`` and ``by_name`` are "main" or "side" as the nearest element with a telling tag, or name, has it; a name may
-    also be "both". ``role`` is what the nearer of the two says, with "both" where they disagree. The default is "none".
+    ``by_tag`` and ``by_name`` are "main" or "side" as the nearest element with a telling tag, or name, has it; a name
+    may also be "both". ``role`` is what the nearer of the two says, with "both" where they disagree. The default is
+    "none".
     """
 
     tag: str = "body"
@@ -82,7 +83,7 @@ class Block:
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
-    """The visible blocks of a page in order, without the adverts within their lines. Unclosed and stray tags are forgiven."""
+    """The visible blocks of a page in order, without inline adverts. Unclosed and stray tags are forgiven."""
     reader = _BlockReader()
     reader.feed(html or "")
     reader.close()

@@ -22,7 +22,7 @@ EMPTY_PATH = "cast(array() AS array<struct<before: string, after: string>>)"
 
 @dataclass(frozen=True)
 class TreeShape:
-    """Every ``arity`` neighbouring nodes, or fewer at the end, have a parent. A builder makes ``block_height`` levels."""
+    """Every ``arity`` nodes, or fewer at a level's end, have a parent. A builder makes ``block_height`` levels."""
 
     arity: int = 3
     block_height: int = 5

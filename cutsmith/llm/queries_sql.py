@@ -2,7 +2,8 @@
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (
-    SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS rest
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS rest
     FROM documents
 )
 SELECT doc_id, first(doc_id) OVER equal AS keep_id, count(*) OVER (PARTITION BY rest) AS group_size,

@@ -101,5 +101,6 @@ class QuotientFilter:
         values, is_digit = self.slots[used], self.is_digit[used]
         firsts, digits = np.flatnonzero(~is_digit), np.flatnonzero(is_digit)
         owners, counts = np.searchsorted(firsts, digits) - 1, np.ones(len(firsts), np.int64)
-        np.add.at(counts, owners, values[digits].astype(np.int64) << (digits - firsts[owners] - 1) * self.remainder_bits)
+        shifts = (digits - firsts[owners] - 1) * self.remainder_bits
+        np.add.at(counts, owners, values[digits].astype(np.int64) << shifts)
         return homes[firsts].astype(np.uint64) << self.remainder_bits | values[firsts], counts

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutsmith.functions.sql import named
 from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.operators.joins import join_counted
 
@@ -90,7 +91,7 @@ def candidate_pairs(words: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     pending = pending.selectExpr("own", "is_chunk", "rest", "length(rest) - surplus AS size", "0L AS bucket")
     while True:
         signatures = _signatures(pending)
-        sizes = signatures.groupBy("bucket", "size").agg(F.expr("count_if(is_chunk) AS chunks"), F.expr("count(*) AS n"))
+        sizes = signatures.groupBy("bucket", "size").agg(*named(chunks="count_if(is_chunk)", n="count(*)"))
         is_crowded = f"n > {PAIRED_SIGNATURES} OR chunks * (1 - chunks / n) > {CANDIDATES_PER_SIGNATURE}"
         # With a single code point left there is nothing to cut, and the alphabet bounds the bucket.
         crowded = scratch.table(sizes.where(f"size > 1 AND ({is_crowded})").drop("size"))

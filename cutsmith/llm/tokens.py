@@ -53,8 +53,8 @@ class Encoder:
     """A tokenizer that adds no special tokens and ends each text with ``end_id``, for use inside tasks.
 
     Many tokenizers never merge a word with the blank, full stop or comma after it. Texts are then cut there, and each
-    distinct word is encoded once and remembered, which gives the same ids many times faster. That is done only where the
-    tokenizer's definition shows it to be safe; others get whole texts. With ``plain_specials``, the spelling of a
+    distinct word is encoded once and remembered, which gives the same ids many times faster. That is done only where
+    the tokenizer's definition shows it to be safe; others get whole texts. With ``plain_specials``, the spelling of a
     special token in a text is encoded as ordinary text and not as that token.
     """
 

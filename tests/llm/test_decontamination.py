@@ -58,7 +58,7 @@ def test_repetitive_text_and_short_items(spark, gram):
 
 def test_a_shared_prompt_does_not_pair_documents_with_items(spark, monkeypatch):
     prompt, join, n_hits = prose(20, "prompt"), decontamination.join_counted, []
-    monkeypatch.setattr(decontamination, "join_counted", lambda *args: n_hits.append(join(*args).count()) or join(*args))
+    monkeypatch.setattr(decontamination, "join_counted", lambda *own: n_hits.append(join(*own).count()) or join(*own))
     rows, items = ([(no, f"{prompt} {prose(9, f'{side} {no}')}") for no in range(300)] for side in "ab")
     found = find_contamination(documents(spark, *rows), benchmark(spark, *items))
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == list(every_window(rows, items))

@@ -88,7 +88,7 @@ def test_hidden_and_advertising_parts_of_a_line_are_left_out():
 
 def test_a_page_of_nothing_but_comments_has_no_text(spark, model):
     remarks = f"<p>{prose(30, 1)}</p><p>{prose(40, 2)}</p>"
-    sources = [f"<div class='comments'>{remarks}</div>", f"<nav>{LINKS}</nav><div id=replies><div>{remarks}</div></div>"]
+    sources = [f"<div class=comments>{remarks}</div>", f"<nav>{LINKS}</nav><div id=replies><div>{remarks}</div></div>"]
     assert extracted(spark, model, *sources) == ["", ""]
 
 

@@ -71,7 +71,7 @@ def test_scores_equal_a_plain_sum_of_weights_however_often_a_row_is_repeated(spa
         odds = np.exp(np.sum([model.bias, *(model.weights[gram] for gram in grams)], axis=0))
         expected[no] = (model.classes[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4))
     found = rows_of(find_licences(documents(spark, *list(enumerate(texts)) * 3), model))
-    assert [no for no, licences in found[::3] if licences] == [no for no, text in enumerate(texts) if HELD_OUT.get(text)]
+    assert [bool(licences) for _, licences in found[::3]] == [bool(HELD_OUT.get(text)) for text in texts]
     assert all((own.predicted, own.probability) == expected[no] for no, licences in found for own in licences)
 
 

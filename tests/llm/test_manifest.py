@@ -56,7 +56,8 @@ def test_changes_are_found_in_their_rows_and_sources(spark, folder):
 
 def test_odd_rows(spark, folder):
     twice = (3, "s", "", 0, "")
-    rows = [(None,) * 5, (1, "s", None, None, "x" * 2_000_000), (2, "s", "-", -1, None), twice, twice, (3, *twice[1:4], "t")]
+    rows = [(None,) * 5, (1, "s", None, None, "x" * 2_000_000), (2, "s", "-", -1, None)]
+    rows += [twice, twice, (*twice[:4], "same id")]
     docs = literal_table(spark, rows, SCHEMA).selectExpr("*", "1 AS tree", "2 AS digest", "3 AS found", "4 AS root")
     manifest = write_manifest(docs, folder)
     assert manifest.root == plain_proofs(rows)[0][3]
