@@ -1,16 +1,17 @@
 """Collinear chaining and alignment of the seed matches between two texts, for use inside tasks.
 
-An anchor ``(x, y)`` says that a seed begins at word ``x`` of one text and at word ``y`` of the other.
+An anchor ``(x, y)`` says that a seed begins at word ``x`` of one text and at word ``y`` of the other. As ``(x, y, n)``
+it also stands for the ``n - 1`` seeds that follow word by word in both.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise, product
 from typing import NamedTuple
 
-Anchor = tuple[int, int]
-
-# An extension is given up after this many edits in a row that do not pay for themselves.
-_PATIENCE = 4
+Anchor = tuple[int, ...]
+# A place on an alignment: the words of both texts before it, and the edits up to there.
+_Place = tuple[int, int, int]
 
 
 class Alignment(NamedTuple):
@@ -46,17 +47,18 @@ class _PrefixMaxima:
 def chain_anchors(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
     """Divide anchors, which rise strictly in ``x``, into chains that rise in both texts, best chain first.
 
-    A chain earns ``2 * max_gap`` for each anchor and pays 1 for each word between neighbouring anchors, in either text.
+    A chain earns ``2 * max_gap`` for each seed and pays 1 for each word between neighbouring seeds, in either text.
     That cost splits into a term for each anchor, so the best predecessor is a prefix maximum over ``y``.
     """
-    ranks = {y: rank for rank, y in enumerate(sorted({y for _, y in anchors}))}
-    earlier, scores, previous = _PrefixMaxima(len(ranks)), [], []
-    for number, (x, y) in enumerate(anchors):
-        stored, predecessor = earlier.best_below(ranks[y])
+    spans = [(x, y, n[0] - 1 if n else 0) for x, y, *n in anchors]
+    lasts = sorted({y + more for _, y, more in spans})
+    earlier, scores, previous = _PrefixMaxima(len(lasts)), [], []
+    for number, (x, y, more) in enumerate(spans):
+        stored, predecessor = earlier.best_below(bisect_left(lasts, y))
         inherited = stored - x - y
-        scores.append(2 * max_gap + max(inherited, 0))
+        scores.append(2 * max_gap * (1 + more) - 2 * more + max(inherited, 0))
         previous.append(predecessor if inherited > 0 else -1)
-        earlier.store(ranks[y], (scores[-1] + x + y, number))
+        earlier.store(bisect_left(lasts, y + more), (scores[-1] + x + y + 2 * more, number))
 
     free = set(range(len(anchors)))
     for number in sorted(free, key=lambda number: -scores[number]):
@@ -70,27 +72,41 @@ def chain_anchors(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anch
 
 
 def align_chain(
-    a: list, b: list, chain: Sequence[Anchor], seed_words: int, min_percent: int, max_gap_edits: int
+    a: list, b: list, chain: Sequence[Anchor], seed_words: int, min_words: int, min_percent: int
 ) -> Iterator[Alignment]:
-    """The stretches of a chain in which at most ``100 - min_percent`` percent of the words of ``a`` are edited.
+    """The passages along a chain of ``(x, y, n)``: ``min_words`` words of ``a`` or more, ``min_percent`` unedited.
 
-    The gaps between anchors are aligned end to end. The chain is broken at gaps that need more than ``max_gap_edits``,
-    and then at its worst gap until it is similar enough. Each part is extended outwards as far as that pays.
+    Every gap is aligned exactly, and both ends are extended as far as that pays. The longest stretches that are
+    similar enough are passages. If there is none, an end may also take in edits that do not pay, up to an equal word.
     """
-    costs = [edit_distance(a[x0:x1], b[y0:y1], max_gap_edits) for (x0, y0), (x1, y1) in pairwise(chain)]
-    breaks = [-1, *(gap for gap, cost in enumerate(costs) if cost is None), len(costs)]
-    parts = [(before + 1, last) for before, last in pairwise(breaks)]
-    while parts:
-        first, last = parts.pop()
-        (x0, y0), x1, y1 = chain[first], chain[last][0] + seed_words, chain[last][1] + seed_words
-        edits = sum(costs[first:last])
-        if 100 * edits > (100 - min_percent) * (x1 - x0):
-            worst = max(range(first, last), key=costs.__getitem__)
-            parts += [(first, worst), (worst + 1, last)]
-            continue
-        left_a, left_b, left_edits = _extension(a[:x0][::-1], b[:y0][::-1], min_percent)
-        right_a, right_b, right_edits = _extension(a[x1:], b[y1:], min_percent)
-        yield Alignment(x0 - left_a, x1 + right_a, y0 - left_b, y1 + right_b, edits + left_edits + right_edits)
+
+    def surplus(place: _Place) -> int:
+        return (100 - min_percent) * place[0] - 100 * place[2]
+
+    def alignment(start: _Place, end: _Place) -> Alignment:
+        return Alignment(start[0], end[0], start[1], end[1], end[2] - start[2])
+
+    gaps = ((a[x + n - 1 : x1], b[y + n - 1 : y1]) for (x, y, n), (x1, y1, _) in pairwise(chain))
+    edits = list(accumulate((edit_distance(*gap, sum(map(len, gap))) for gap in gaps), initial=0))
+    starts = [(x, y, before) for (x, y, _), before in zip(chain, edits)]
+    ends = [(x + n - 1 + seed_words, y + n - 1 + seed_words, before) for (x, y, n), before in zip(chain, edits)]
+
+    (x0, y0, _), (x1, y1, total), slack = starts[0], ends[-1], min_words * (100 - min_percent) // 100
+    leftwards = [(x0 - x, y0 - y, -n) for x, y, n in _extensions(a[:x0][::-1], b[:y0][::-1], min_percent, slack)]
+    rightwards = [(x1 + x, y1 + y, total + n) for x, y, n in _extensions(a[x1:], b[y1:], min_percent, slack)]
+    starts[0], ends[-1] = min(reversed(leftwards), key=surplus), max(reversed(rightwards), key=surplus)
+
+    best_ahead, covered = list(accumulate((-surplus(end) for end in reversed(ends)), min))[::-1], -1
+    for number, start in enumerate(starts):
+        last = bisect_right(best_ahead, -surplus(start)) - 1
+        if covered < number <= last and ends[last][0] - start[0] >= min_words:
+            yield alignment(start, ends[last])
+            covered = last
+    if covered < 0:
+        spans = [*product(leftwards, [*ends, *rightwards]), *product(starts, rightwards)]
+        scored = [(surplus(end) - surplus(start), start, end) for start, end in spans if end[0] - start[0] >= min_words]
+        if scored and (best := max(scored))[0] >= 0:
+            yield alignment(*best[1:])
 
 
 def edit_distance(a: list, b: list, limit: int) -> int | None:
@@ -101,17 +117,21 @@ def edit_distance(a: list, b: list, limit: int) -> int | None:
     return next((edits for edits, front in fronts if front.get(len(b) - len(a)) == len(a)), None)
 
 
-def _extension(a: list, b: list, min_percent: int) -> tuple[int, int, int]:
-    """The lengths and edits of the aligned beginnings that lie furthest above the required similarity."""
-    best_surplus, best = 0, (0, 0, 0)
+def _extensions(a: list, b: list, min_percent: int, slack: int) -> Iterator[_Place]:
+    """For 0, 1, 2, ... edits, the longest aligned beginnings that are empty or end in an equal word.
+
+    The search stops ``slack`` edits behind the last extension that paid, which is all that a short passage can afford.
+    """
+    best_surplus = best_edits = 0
     for edits, front in enumerate(_wavefronts(a, b)):
-        shift = max(front, key=front.get)
-        surplus = (100 - min_percent) * front[shift] - 100 * edits
-        if surplus >= best_surplus:
-            best_surplus, best = surplus, (front[shift], front[shift] + shift, edits)
-        elif edits - best[2] >= _PATIENCE:
-            break
-    return best
+        equal = [(x, x + shift) for shift, x in front.items() if min(x, x + shift) > 0 and a[x - 1] == b[x + shift - 1]]
+        if equal or not edits:
+            x, y = max(equal, default=(0, 0))
+            yield x, y, edits
+            if (surplus := (100 - min_percent) * x - 100 * edits) >= best_surplus:
+                best_surplus, best_edits = surplus, edits
+        if edits - best_edits >= slack:
+            return
 
 
 def _wavefronts(a: list, b: list) -> Iterator[dict[int, int]]:

@@ -1,72 +1,99 @@
-"""Find and remove passages that a document shares, exactly or nearly, with an earlier one.
+"""Find and remove passages that repeat earlier text, exactly or nearly.
 
-Word k-mers are the seeds. Each is first joined with its first occurrence in the corpus alone, so a passage in a million
-documents gives a million matches and not their square. The matches between two documents are chained, and each chain is
-aligned on the words around it. A seed that leads to no passage may still belong to one that begins in a later document
-than the seed does. So the runs of words at all such seeds are compared exactly, and where two seeds that are still left
-lie a passage apart, the text is aligned with every earlier one that has both.
+Every run of a few words is a seed. Each is joined with its first occurrence in the corpus alone, so a passage in a
+million documents gives a million matches and not their square. The matches between two documents are chained, and each
+chain is aligned on the words around it.
+
+A passage's source need not be the first to have its seeds, as when fragments of it came earlier. The source is then
+dense with matches itself. So a second search is made among the dense stretches only, in which each seed, each two seeds
+half or a whole passage apart, and each run of seeds as long as a passage are joined with their first holder.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from cutsmith.llm.chaining import Anchor, align_chain, chain_anchors
-from cutsmith.llm.frames import join_fields, let, map_rows, map_texts, merged_spans, unique_documents, with_texts
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from cutsmith.llm.chaining import Alignment, Anchor, align_chain, chain_anchors
+from cutsmith.llm.frames import (
+    broadcast_if_few,
+    join_fields,
+    let,
+    map_rows,
+    map_texts,
+    merged_spans,
+    portions,
+    shuffle_partitions,
+    unique_documents,
+)
 from cutsmith.llm.scratch import Scratch, lasting_table
-from cutsmith.llm.words import Words, ranges, scramble
+from cutsmith.llm.seeds import MARKED, PARCELS, SEEDS_AT_ONCE, SILENT, first_occurrences, parcels, seed_records
+from cutsmith.llm.words import Words, scramble, starts_of_runs
 
-_SEEDS = "doc_id long, at int, seed long"
+_EXCERPT = "struct<doc_id: long, start: int, end: int, copy_no: int>"
+_CHAINS = f"own {_EXCERPT}, source {_EXCERPT}, anchors array<array<int>>"
 _PASSAGES = "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
-# Brackets are formed for this many seeds at a time, which bounds the arrays that a task holds.
-_SEEDS_AT_ONCE = 4096
+# Used only to size the parts of the work: a word takes about this many bytes, and one seed in so many is repeated.
+_WORD_BYTES, _SEEDS_PER_MATCH = 6, 2
+# A popular excerpt is cut out up to this many times, so that as many tasks share the chains into it.
+_EXCERPT_COPIES = 251
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has ``min_words`` words or more, of which at most ``100 - min_percent`` percent are edited.
 
-    It takes in an edit at its edge only if enough equal words follow, so at 80% it begins and ends with 4 of them.
+    It begins and ends with an unedited word. With the standard settings it shares at least 7 seeds with its source: of
+    the 47 runs of 4 words among 50, each of 10 edits spoils 4.
 
-    One seed of ``seed_words`` words is taken from every ``seed_window`` neighbouring ones, so a passage is seen if it
-    has one unedited stretch of ``seed_words + seed_window - 1`` words. With the standard settings every passage has:
-    10 edits cut the other 40 of 50 words into at most 11 stretches, so one of them has 4 words.
+    The seeds are shuffled in ``n_passes`` slices of their hashes. More passes need less disk and read the texts more
+    often; they do not change the result.
     """
 
     min_words: int = 50
     min_percent: int = 80
     seed_words: int = 4
-    seed_window: int = 1
-    max_gap: int = 64
-    max_gap_edits: int = 12
+    n_passes: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.seed_window) < 1 or self.seed_words + self.seed_window - 1 > self.min_words:
-            raise ValueError("a window of seeds must fit into the shortest passage")
+        if not 1 <= self.seed_words <= self.min_words or self.n_passes < 1:
+            raise ValueError("a seed must fit into the shortest passage, and there must be a pass")
 
     @property
-    def margin(self) -> int:
-        """The words around a chain that its alignment may take in."""
-        return max(self.min_words, self.max_gap)
+    def max_edits(self) -> int:
+        """The edits that the shortest passage may have."""
+        return self.min_words * (100 - self.min_percent) // 100
+
+    @property
+    def n_seeds(self) -> int:
+        """The seeds of the shortest passage."""
+        return self.min_words - self.seed_words + 1
+
+    @property
+    def min_seeds(self) -> int:
+        """The seeds that make a chain worth aligning: half of those that a passage is sure to share."""
+        return max((self.n_seeds - self.seed_words * self.max_edits + 1) // 2, 1)
 
     @property
-    def min_span(self) -> int:
-        """The least distance between the first and the last seed of a passage."""
-        return max(self.min_words - self.seed_words - 2 * (self.seed_window - 1), 0)
+    def margin(self) -> int:
+        """The words around a chain that its alignment may take in, and the longest gap within one."""
+        return self.min_words + self.max_edits + self.seed_words
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """Per passage: words ``start:end`` of ``doc_id`` repeat ``source_start:source_end`` of a smaller ``source_id``.
+    """Per passage: words ``start:end`` of ``doc_id`` repeat ``source_start:source_end`` of ``source_id``.
 
-    Words are split at ASCII white space, counted from 0 and compared by hash with A-Z lower-cased; ``edits`` of them
-    differ. Every run of ``min_words`` words that an earlier document has too overlaps a passage. Passages may overlap
-    each other. Repeats within one document are not looked for.
+    The source has a smaller id, or begins at least ``min_words`` earlier in the same document. Words are split at ASCII
+    white space, counted from 0 and compared by hash with A-Z lower-cased; ``edits`` of them differ. Passages may
+    overlap each other. One is missed only if nearly all seeds and pairs of seeds that it shares with its source also
+    occur in other, still earlier text.
 
     A null or empty text has no passages. Rows without an id are left out, and rows that share an id are one document
     with the greatest of their texts. Other columns are ignored. Texts of any length are read whole, and an empty table
@@ -81,12 +108,12 @@ def drop_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageS
     Documents are those of ``find_passages``. A passage goes with the white space before it, and a null text stays null.
     """
     texts = unique_documents(docs)
-    passages = _find(texts, settings).groupBy("doc_id")
-    found = passages.agg(
+    passages = _find(texts, settings)
+    found = passages.groupBy("doc_id").agg(
         merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
-    joined, name = join_fields(texts, found, doc_id=F.col("doc_id"))
+    joined, name = join_fields(texts, broadcast_if_few(found, passages), doc_id=F.col("doc_id"))
     spans = F.col(name)["spans"]
 
     def outside_spans(words: Column) -> Column:
@@ -104,165 +131,129 @@ def drop_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageS
 
 
 def _find(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    with Scratch(texts.sparkSession) as scratch:
-        shared = _with_first_occurrence(_seeds(texts, settings), scratch)
-        matches = shared.where("doc_id > source_id")
-        chains = scratch.table(_chain(matches, settings))
-        aligned = scratch.table(_align(chains, scratch.table(_excerpts(texts, chains)), settings))
-
-        unexplained = _unexplained(matches, aligned, "at").select("seed").distinct()
-        holders = scratch.table(shared.join(scratch.table(unexplained), "seed").select("doc_id", "at", "seed"))
-        repeats = _with_first_occurrence(_runs(texts, holders, settings), scratch).where("doc_id > source_id")
-        found = aligned.unionByName(scratch.table(_join_runs(repeats, settings)))
-        return lasting_table(_with_later_sources(texts, holders, found, settings, scratch).distinct())
+    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _WORD_BYTES
 
+    def n_parts(n_items: int) -> int:
+        return max(n_items // SEEDS_AT_ONCE, 2 * shuffle_partitions(texts))
 
-def _unexplained(seeds: DataFrame, passages: DataFrame, *places: str) -> DataFrame:
-    """The rows of which one of the columns ``places`` points outside all passages of the document."""
-    covered = passages.groupBy("doc_id").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    inside = " AND ".join(f"exists(spans, part -> part.start <= {at} AND {at} < part.end)" for at in places)
-    return seeds.join(covered, "doc_id", "left").where(f"({inside}) IS NOT TRUE").drop("spans")
-
+    def by_document(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), n_match_parts)).groupBy("part")
 
-def _with_later_sources(
-    texts: DataFrame, holders: DataFrame, found: DataFrame, settings: PassageSettings, scratch: Scratch
-) -> DataFrame:
-    """Add to ``found`` the passages whose source is not the first document to have their seeds.
+    def aligned(matches: DataFrame) -> DataFrame:
+        chains = scratch.table(_chain(by_document(matches.where(is_apart)), settings))
+        return scratch.table(_align(chains, scratch.table(_excerpts(texts, chains)), settings))
 
-    Documents meet on brackets, so a common phrase alone pairs none of them. The first holder of a bracket is tried
-    first, which explains a crowd of near copies in linear time. What it leaves is tried with all other earlier holders.
-    """
+    n_seed_parts, n_match_parts = n_parts(n_words // settings.n_passes), n_parts(n_words // _SEEDS_PER_MATCH)
+    is_apart = f"doc_id != source_id OR at - source_at >= {settings.min_words}"
+    with Scratch(texts.sparkSession) as scratch:
+        passes = (_word_seeds(texts, pass_no, n_seed_parts, settings) for pass_no in range(settings.n_passes))
+        matches = reduce(DataFrame.union, (first_occurrences(seeds, scratch) for seeds in passes)).drop("marked")
+        found = aligned(matches)
 
-    def excerpt(doc_id: str, at: str) -> str:
-        start = f"int({at} div {settings.margin} - 1) * {settings.margin}"
-        return f"struct({doc_id} AS doc_id, greatest({start}, 0) AS start, {start} + {5 * settings.margin} AS end)"
-
-    def aligned(pairs: DataFrame) -> DataFrame:
-        places = pairs.selectExpr(excerpt("doc_id", "at"), excerpt("source_id", "source_at")).toDF("own", "source")
-        places = scratch.table(places.distinct())
-        if places.isEmpty():
-            return found.limit(0)
-        return scratch.table(_align(places, scratch.table(_excerpts(texts, places)), settings))
-
-    def per_excerpt(rows: DataFrame) -> DataFrame:
-        # Periodic text has the same bracket many times over, and all of them would ask for the same alignment.
-        at = F.expr(f"at - at % {settings.margin} AS at")
-        return rows.groupBy("seed", "doc_id", at).agg(F.min("span").alias("shortest"), F.max("span").alias("longest"))
-
-    brackets = _with_first_occurrence(_brackets(holders, settings), scratch)
-    left = brackets.where(f"doc_id > source_id AND span >= {settings.min_span}")
-    left = scratch.table(_unexplained(left, found, "at", "at + span"))
-    if left.isEmpty():
-        return found
-    found = found.unionByName(aligned(left))
-
-    left = scratch.table(per_excerpt(_unexplained(left, found, "at", "at + span")))
-    others = scratch.table(per_excerpt(brackets.join(left.select("seed").distinct(), "seed")))
-    others = others.toDF("seed", "source_id", "source_at", "source_shortest", "source_longest")
-    difference = "greatest(source_shortest - longest, shortest - source_longest)"
-    alike = f"100 * {difference} <= {100 - settings.min_percent} * (longest + {settings.seed_words})"
-    return found.unionByName(aligned(left.join(others, "seed").where(f"doc_id > source_id AND {alike}")))
-
-
-def _brackets(holders: DataFrame, settings: PassageSettings) -> DataFrame:
-    """As one ``seed``, each two that lie ``span`` words apart and so may enclose a passage or its source.
-
-    That covers passages of up to twice ``min_words``; longer ones are found in overlapping parts.
-    """
-    slack = -(-settings.min_words * (100 - settings.min_percent) // 100)
-    nearest, furthest = max(settings.min_span - slack, 0), 2 * (settings.min_words + slack) - settings.seed_words
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, seeds = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
-            owners, hashes = batch["seeds"].value_parent_indices().to_numpy(), seeds.view(np.uint64)
-            places = (owners.astype(np.int64) << 32) + at
-            for some in np.array_split(np.arange(len(at)), len(at) // _SEEDS_AT_ONCE + 1):
-                starts = np.searchsorted(places, places[some] + nearest)
-                sizes = np.searchsorted(places, places[some] + furthest, "right") - starts
-                first, last = np.repeat(some, sizes), ranges(starts, sizes)
-                both = (scramble(hashes[first]) + hashes[last]).view(np.int64)
-                columns = [batch["doc_id"].take(owners[first]), at[first], both, at[last] - at[first]]
-                yield pa.record_batch(columns, ["doc_id", "at", "seed", "span"])
-
-    listed = holders.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(at, seed))) AS seeds"))
-    return listed.mapInArrow(run, f"{_SEEDS}, span int")
-
-
-def _seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    def work(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"], lower_ascii=True)
-        return _seed_columns(batch, words, *words.winnow(settings.seed_words, settings.seed_window))
+        dense = _dense_seeds(by_document(matches), by_document(found), n_match_parts, settings)
+        later = first_occurrences(dense, scratch)
+        found = found.union(aligned(later.drop("marked")))
+        runs = _as_passages(later.where("marked").where(is_apart), settings)
+        return lasting_table(found.unionByName(_unexplained(runs, found)).distinct())
 
-    return map_texts(texts, _SEEDS, work)
 
+def _word_seeds(texts: DataFrame, pass_no: int, n_parts: int, settings: PassageSettings) -> DataFrame:
+    """Parcels of the seeds that belong to one pass."""
 
-def _seed_columns(batch: pa.RecordBatch, words: Words, numbers: np.ndarray, hashes: np.ndarray) -> dict:
-    owners = words.owner[numbers]
-    return {"doc_id": batch["doc_id"].take(owners), "at": numbers - words.bounds[owners], "seed": hashes}
+    def occurrences(batch: pa.RecordBatch) -> np.ndarray:
+        words = Words(batch["text"], lower_ascii=True)
+        seeds = words.grams(settings.seed_words)
+        is_due = seeds.astype(np.uint16) % settings.n_passes == pass_no
+        numbers = np.flatnonzero(words.fits(settings.seed_words) & is_due)
+        owners = words.owner[numbers]
+        return seed_records(seeds[numbers], batch["doc_id"].to_numpy()[owners], numbers - words.bounds[owners])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parcels((occurrences(portion) for batch in batches for portion in portions(batch)), n_parts)
 
-def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """The occurrences of seeds that several documents have, with ``source_id`` and ``source_at`` of the first."""
-    seeds = scratch.table(seeds)
-    spread = seeds.groupBy("seed").agg(F.expr("min(struct(doc_id, at)) AS first"), F.max("doc_id").alias("last"))
-    source = ("first.doc_id AS source_id", "first.at AS source_at")
-    firsts = spread.where("first.doc_id < last").selectExpr("seed", *source)
-    return scratch.table(seeds.join(scratch.table(firsts), "seed"))
+    return texts.mapInArrow(pack, PARCELS)
 
 
-def _chain(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each chain's anchors as ``xs`` and ``ys``, and the excerpts of both documents in which to align it."""
-    margin = settings.margin
+def _dense_seeds(matches: GroupedData, passages: GroupedData, n_parts: int, settings: PassageSettings) -> DataFrame:
+    """Parcels of the seeds, pairs and ``MARKED`` runs in stretches of which half the seeds have occurred before.
 
-    def excerpt(doc_id: int, places: tuple[int, ...]) -> tuple[int, int, int]:
+    A seed is known by its first occurrence, so no text is read. One within a passage is only offered as a source,
+    and not even that deep inside an exact one, whose own source has the same words.
+    """
+    reach, half = settings.n_seeds - 1, settings.n_seeds // 2
+
+    def occurrences(own: pa.Table, found: pa.Table) -> Iterator[np.ndarray]:
+        doc_ids, at, source_ids, source_at = _sorted_columns(own, "doc_id", "at")
+        documents = doc_ids[starts_of_runs(doc_ids)]
+        places = (np.searchsorted(documents, doc_ids) << 32) + at
+        openings = np.flatnonzero(places[half:] - places[: len(places[half:])] <= reach)
+        origins, is_exact = np.searchsorted(documents, found["doc_id"].to_numpy()) << 32, found["edits"].to_numpy() == 0
+        starts, ends = origins + found["start"].to_numpy(), origins + found["end"].to_numpy()
+        nothing_new = _within(places, starts[is_exact] + reach, ends[is_exact] - settings.min_words)
+        dense = _within(np.arange(len(places)), openings, openings + half + 1) & ~nothing_new
+        doc_ids, at, places = doc_ids[dense], at[dense], places[dense]
+        seeds = scramble(scramble(source_ids[dense].astype(np.uint64)) + source_at[dense].astype(np.uint64) + 1)
+
+        flags = SILENT * _within(places, starts, ends)
+        yield seed_records(seeds, doc_ids, at, flags)
+        for distance in (half, reach):
+            partners = np.searchsorted(places, places + distance)
+            first = np.flatnonzero(np.append(places, -1)[partners] == places + distance)
+            both = scramble(scramble(seeds[first] + distance) + seeds[partners[first]])
+            yield seed_records(both, doc_ids[first], at[first], flags[first])
+        first = np.flatnonzero(places[reach:] - places[: len(places[reach:])] == reach)
+        parts = (seeds[first + step] for step in (*range(0, reach, settings.seed_words), reach))
+        runs = reduce(lambda run, part: scramble(run + part), parts, np.uint64(0))
+        yield seed_records(runs, doc_ids[first], at[first], flags[first] | MARKED)
+
+    def pack(own: pa.Table, found: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(parcels(occurrences(own, found), n_parts), layout)
+
+    layout = pa.schema(to_arrow_type(StructType.fromDDL(PARCELS)))
+    return matches.cogroup(passages).applyInArrow(pack, PARCELS)
+
+
+def _chain(matches: GroupedData, settings: PassageSettings) -> DataFrame:
+    """Each chain's ``anchors``, and the excerpts of both documents in which to align it."""
+    margin, layout = settings.margin, to_arrow_type(StructType.fromDDL(_CHAINS))
+
+    def excerpt(doc_id: int, first: int, last: int, copy_no: int) -> tuple[int, int, int, int]:
         # Rounded outwards, so that the many chains into one popular passage ask for the same few excerpts.
-        return doc_id, max(places[0] // margin - 1, 0) * margin, (places[-1] // margin + 2) * margin
-
-    def work(row: dict) -> Iterator[tuple]:
-        anchors = list(zip(row["at"], row["source_at"]))
-        gaps = (no for no, (a, b) in enumerate(pairwise(row["at"]), 1) if b - a > margin)
-        for first, end in pairwise([0, *gaps, len(anchors)]):
-            if end - first > 2 and anchors[end - 1][0] - anchors[first][0] >= settings.min_span:
-                for chain in _chains(anchors[first:end], settings):
-                    xs, ys = zip(*chain)
-                    yield excerpt(row["doc_id"], xs), excerpt(row["source_id"], ys), xs, ys
-
-    # Matches that are too few or too close for a passage stay unexplained, so the later steps take them up.
-    pairs = matches.groupBy("doc_id", "source_id").agg(F.expr("sort_array(collect_list(struct(at, source_at))) AS a"))
-    pairs = pairs.where(f"size(a) > 2 AND element_at(a, -1).at - a[0].at >= {settings.min_span}")
-    place = "struct<doc_id: long, start: int, end: int>"
-    schema = f"own {place}, source {place}, xs array<int>, ys array<int>"
-    return map_rows(pairs.select("doc_id", "source_id", "a.at", "a.source_at"), schema, work)
+        return doc_id, max(first // margin - 1, 0) * margin, (last // margin + 2) * margin, copy_no
+
+    def work(part: pa.Table) -> pa.Table:
+        rows = []
+        for doc_id, source_id, anchors in _neighbouring_anchors(part, settings):
+            for chain in _chains(anchors, settings):
+                (x0, y0, _), (x1, y1, n) = chain[0], chain[-1]
+                source = excerpt(source_id, y0, y1 + n - 1, doc_id % _EXCERPT_COPIES)
+                rows.append((excerpt(doc_id, x0, x1 + n - 1, 0), source, chain))
+        return pa.Table.from_struct_array(pa.array(rows, layout))
+
+    return matches.applyInArrow(work, _CHAINS)
+
+
+def _neighbouring_anchors(matches: pa.Table, settings: PassageSettings) -> Iterator[tuple[int, int, list[Anchor]]]:
+    """Each document, source and set of enough matches that lie close together, as one anchor per unedited stretch."""
+    columns = _sorted_columns(matches, "doc_id", "source_id", "at", "source_at")
+    distinct = starts_of_runs(columns[0], columns[1], columns[2])
+    doc_ids, at, source_ids, source_at = (column[distinct] for column in columns)
+    n_leaps = np.cumsum(np.diff(at, prepend=0) > settings.margin)
+    sets = np.append(starts_of_runs(doc_ids, source_ids, n_leaps), len(at))
+    stretches = starts_of_runs(doc_ids, source_ids, at - np.arange(len(at)), at - source_at)
+    anchors = np.stack([at[stretches], source_at[stretches], np.diff(stretches, append=len(at))], axis=1)
+    bounds = np.searchsorted(stretches, sets)
+    for no in np.flatnonzero(np.diff(sets) >= settings.min_seeds):
+        yield int(doc_ids[sets[no]]), int(source_ids[sets[no]]), anchors[bounds[no] : bounds[no + 1]].tolist()
 
 
 def _chains(anchors: list[Anchor], settings: PassageSettings) -> Iterator[list[Anchor]]:
-    """Chain the anchors, less those that tell nothing new."""
-    # In periodic text, every period matches the same place of the source; one anchor per margin is enough.
-    spaced, latest = [], {}
-    for x, y in anchors:
-        if x - latest.get(y, -settings.margin) >= settings.margin:
-            spaced.append((x, y))
-            latest[y] = x
-    # Inside an unedited stretch, the seeds that do not overlap are enough.
-    inner = {(x + 1, y + 1) for x, y in spaced} & {(x - 1, y - 1) for x, y in spaced}
-    telling = [(x, y) for x, y in spaced if x % settings.seed_words == 0 or (x, y) not in inner]
-    return chain_anchors(telling, settings.max_gap)
-
-
-def _all_chains(a: list[int], b: list[int], settings: PassageSettings) -> Iterator[list[Anchor]]:
-    """The chains that are long enough for a passage, among all seeds that two excerpts share."""
-
-    def seeds(words: list[int]) -> Iterator[tuple[int, tuple]]:
-        return enumerate(zip(*(words[step:] for step in range(settings.seed_words))))
-
-    places = defaultdict(list)
-    for y, seed in seeds(b):
-        places[seed].append(y)
-    # With its places in falling order, no chain can use a seed of ``a`` twice.
-    anchors = [(x, y) for x, seed in seeds(a) if seed in places for y in reversed(places[seed])]
-    chains = chain_anchors(anchors, settings.max_gap)
-    return (chain for chain in chains if chain[-1][0] - chain[0][0] >= settings.min_span)
+    """The chains with enough seeds. They are cut at gaps longer than a passage, which would have a seed."""
+    for chain in chain_anchors(anchors, settings.margin):
+        gaps = (max(x1 - x, y1 - y) - n for (x, y, n), (x1, y1, _) in pairwise(chain))
+        for first, end in pairwise([0, *(no for no, gap in enumerate(gaps, 1) if gap >= settings.margin), len(chain)]):
+            if sum(n for _, _, n in chain[first:end]) >= settings.min_seeds:
+                yield chain[first:end]
 
 
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
@@ -277,54 +268,48 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
 
     places = chains.selectExpr("explode(array(own, source)) AS place")
     wanted = places.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place").alias("places"))
-    return map_texts(with_texts(wanted, texts), f"place {places.dtypes[0][1]}, words binary", work)
+    return map_texts(texts.join(broadcast_if_few(wanted, chains), "doc_id"), f"place {_EXCERPT}, words binary", work)
 
 
 def _align(chains: DataFrame, excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The passages between excerpts ``own`` and ``source``, along the anchors ``xs`` and ``ys`` if those are given."""
+    """The passages along each chain."""
 
     def work(row: dict) -> Iterator[tuple]:
         own, source = row["own"], row["source"]
         a, b = (np.frombuffer(row[side], np.uint32).tolist() for side in ("own_words", "source_words"))
-        if "xs" in row:
-            chained = [[(x - own["start"], y - source["start"]) for x, y in zip(row["xs"], row["ys"])]]
-        else:
-            chained = _all_chains(a, b, settings)
+        chain = [(x - own["start"], y - source["start"], n) for x, y, n in row["anchors"]]
         origins = (own["start"], own["start"], source["start"], source["start"], 0)
-        for chain in chained:
-            for found in align_chain(a, b, chain, settings.seed_words, settings.min_percent, settings.max_gap_edits):
-                if found.end - found.start >= settings.min_words:
-                    yield own["doc_id"], source["doc_id"], *map(sum, zip(found, origins))
+        for found in align_chain(a, b, chain, settings.seed_words, settings.min_words, settings.min_percent):
+            passage = Alignment(*map(sum, zip(found, origins)))
+            if own["doc_id"] != source["doc_id"] or passage.start - passage.source_start >= settings.min_words:
+                yield own["doc_id"], source["doc_id"], *passage
 
     with_own = chains.join(excerpts.toDF("own", "own_words"), "own")
     return map_rows(with_own.join(excerpts.toDF("source", "source_words"), "source"), _PASSAGES, work)
 
 
-def _runs(texts: DataFrame, holders: DataFrame, settings: PassageSettings) -> DataFrame:
-    """As long seeds, the runs of ``min_words`` words that have one of these occurrences in their first seed window."""
+def _as_passages(runs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Repeated runs as passages. Of those that begin within one run's length, the first and the last cover all."""
+    outer = F.expr("array(min(struct(at, source_id, source_at)), max(struct(at, source_id, source_at))) AS both")
+    chosen = runs.groupBy("doc_id", F.expr(f"at div {settings.min_words}")).agg(outer)
+    chosen = chosen.select("doc_id", F.inline("both"))
+    ends = (f"at + {settings.min_words} AS end", f"source_at + {settings.min_words} AS source_end")
+    return chosen.selectExpr("doc_id", "source_id", "at AS start", "source_at AS source_start", *ends, "0 AS edits")
 
-    def work(batch: pa.RecordBatch) -> dict:
-        words, places = Words(batch["text"], lower_ascii=True), batch["places"]
-        starts = np.maximum(np.subtract.outer(places.flatten().to_numpy(), np.arange(settings.seed_window)), 0)
-        wanted = np.zeros(len(words.owner), np.bool_)
-        wanted[starts + np.repeat(words.bounds[:-1], places.value_lengths())[:, None]] = True
-        numbers = np.flatnonzero(wanted & words.fits(settings.min_words))
-        return _seed_columns(batch, words, numbers, words.grams(settings.min_words)[numbers].view(np.int64))
-
-    wanted = holders.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    return map_texts(with_texts(wanted, texts), _SEEDS, work)
-
-
-def _join_runs(repeats: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Make one passage of the repeated runs that follow each other word by word in both documents."""
-    diagonal = ["doc_id", "source_id", "shift"]
-    shifted = repeats.withColumn("shift", F.expr("source_at - at"))
-    place = F.row_number().over(Window.partitionBy(diagonal).orderBy("at"))
-    streaks = shifted.withColumn("streak", F.col("at") - place)
-    joined = streaks.groupBy(*diagonal, "streak").agg(
-        F.min("at").alias("start"), (F.max("at") + settings.min_words).alias("end")
-    )
-    return joined.selectExpr(
-        *("doc_id", "source_id", "start", "end"),
-        *("start + shift AS source_start", "end + shift AS source_end", "0 AS edits"),
-    )
+
+def _unexplained(runs: DataFrame, passages: DataFrame) -> DataFrame:
+    """The runs that do not lie within the passages of their document, as in text with too short a period to chain."""
+    covered = passages.groupBy("doc_id").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    inside = "exists(spans, part -> part.start <= start AND end <= part.end)"
+    return runs.join(covered, "doc_id", "left").where(f"{inside} IS NOT TRUE").drop("spans")
+
+
+def _sorted_columns(matches: pa.Table, *order: str) -> list[np.ndarray]:
+    rows = matches.sort_by([(name, "ascending") for name in order])
+    return [rows[name].to_numpy() for name in ("doc_id", "at", "source_id", "source_at")]
+
+
+def _within(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which places lie in some span from a start up to its end."""
+    n_begun, n_ended = (np.searchsorted(np.sort(edges[starts < ends]), places, "right") for edges in (starts, ends))
+    return n_begun > n_ended

@@ -3,13 +3,14 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cutsmith.llm import queries
 from cutsmith.llm.chaining import chain_anchors, edit_distance
-from cutsmith.llm.passages import drop_repeated_passages, find_passages
-from tests.llm.support import documents, levenshtein, stored, words
+from cutsmith.llm.passages import PassageSettings, drop_repeated_passages, find_passages
+from tests.llm.support import documents, edited, levenshtein, stored, words
 from tests.support import rows_of
 
 
@@ -28,7 +29,8 @@ def test_every_exact_repeat_is_hit_and_every_passage_is_a_true_one(spark, data_d
     for passage in find_passages(queries.read_table(spark, data_dir)).collect():
         own = split[passage.doc_id][passage.start : passage.end]
         source = split[passage.source_id][passage.source_start : passage.source_end]
-        assert passage.source_id < passage.doc_id and len(own) >= max(50, 5 * passage.edits)
+        assert (passage.source_id, passage.source_start) <= (passage.doc_id, passage.start - 50)
+        assert len(own) >= max(50, 5 * passage.edits)
         assert edit_distance(own, source, passage.edits) is not None
         covered[passage.doc_id].update(range(passage.start, passage.end))
     runs = list(repeated_runs(split))
@@ -74,6 +76,36 @@ def test_an_edited_passage_whose_seeds_all_occur_in_earlier_fragments(spark):
     assert found == [(3, 2, 0, 60, 0, 60, 1), (9, 8, 0, 60, 0, 60, 1)]
 
 
+def has_passage(a, b):
+    """Whether 50 or more words of ``a`` align with some of ``b`` at 20% edits or fewer, between two equal words."""
+    for x, y in ((x, y) for x in range(len(a) - 49) for y in range(len(b)) if a[x] == b[y]):
+        rest, steps = np.array(b[y:]), np.arange(len(b) - y + 1)
+        row = steps
+        for length, word in enumerate(a[x:], 1):
+            if length >= 50 and (5 * row[:-1][rest == word] <= length).any():
+                return True
+            row = np.append(length, np.minimum(row[1:] + 1, row[:-1] + (rest != word)))
+            row = np.minimum.accumulate(row - steps) + steps
+    return False
+
+
+def test_edited_copies_are_found_as_by_aligning_everything(spark):
+    cases = [(length, length * percent // 100) for length in (50, 55, 60, 100) for percent in (4, 10, 20, 25)] * 15
+    originals = [words(length, no) for no, (length, _) in enumerate(cases)]
+    copies = [edited(original, n_edits, no) for no, (original, (_, n_edits)) in enumerate(zip(originals, cases))]
+    texts = [words(12, f"before {no}") + own + words(12, f"after {no}") for no, own in enumerate(originals + copies)]
+    found = {source for (source,) in rows_of(find_passages(documents(spark, *map(" ".join, texts))), "source_id")}
+    expected = {no for no in range(len(cases)) if has_passage(texts[len(cases) + no], texts[no])}
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 150
+
+
+def test_a_repeat_within_one_document_goes_and_its_first_occurrence_stays(spark):
+    passage, between = words(200, 1), words(30, 2)
+    docs = documents(spark, " ".join(passage + between + passage[:90] + ["changed"] + passage[91:]))
+    shortened = drop_repeated_passages(docs, PassageSettings(n_passes=1))
+    assert rows_of(shortened) == [(0, " ".join(passage + between), 200, [0])]
+
+
 def test_odd_rows(spark):
     long, laughter = " ".join(words(100_000, 1)), "ha " * 5_000
     rows = [(1, None), (2, ""), (None, long), (3, long), (3, long), (4, f"before\n{long}\nafter "), (5, laughter)]
@@ -82,7 +114,7 @@ def test_odd_rows(spark):
         (2, "", 0, []),
         (3, long, 0, []),
         (4, "before\nafter ", 100_000, [3]),
-        (5, laughter, 0, []),
+        (5, "ha " * 51, 4_949, [5]),
         (6, " ", 5_000, [5]),
     ]
     assert drop_repeated_passages(documents(spark)).collect() == []
