@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cutsmith.functions.numeric import is_finite
 from cutsmith.functions.sql import array, named, number
 from cutsmith.operators.columns import with_columns
-from cutsmith.runtime import pin
+from cutsmith.runtime import pin_small
 
 CELLS_PER_OCTAVE = 32
 SUBDIVISIONS = 16_384
@@ -81,7 +81,7 @@ def _first_cells(cells: DataFrame, keys: Sequence[str], qualifies: str) -> DataF
     """Per group and goal, the lowest qualifying cell."""
     first = named(**{name: f"min_by({name}, lo)" for name in ("total", "below", "reached", "n", "lo", "hi")})
     qualifying = with_columns(cells, reached="below + cell_weight").where(qualifies)
-    return pin(qualifying.groupBy(*keys, "goal_no").agg(*first))
+    return pin_small(qualifying.groupBy(*keys, "goal_no").agg(*first))
 
 
 def _subdivide(values: DataFrame, brackets: DataFrame, keys: Sequence[str], subdivisions: int) -> DataFrame:

@@ -15,7 +15,7 @@ from cutsmith.functions.sql import each, named, number, text
 from cutsmith.operators.columns import with_columns
 from cutsmith.operators.quantiles import least_values_reaching
 from cutsmith.operators.selection import CLASSES
-from cutsmith.runtime import materialize, pin
+from cutsmith.runtime import materialize, pin, pin_small
 
 GROUP = ("region", "cls")
 # So many hexadecimal digits of a digest fit into a number that rows can be counted by.
@@ -32,7 +32,7 @@ def split_rows(rows: DataFrame, train_ratio: float, seed: int | None, ids: DataF
         return numbered_split(rows, train_ratio).drop("row_no")
     position, n_train = _shuffled(seed), _train_size("total", train_ratio)
     ranks, spare = {"first_valid": f"{n_train} + 1"}, f"max({n_train} - below)"
-    bounds = pin(_rank_values(rows if ids is None else ids, position, ranks, n_spare=spare))
+    bounds = pin_small(_rank_values(rows if ids is None else ids, position, ranks, n_spare=spare))
     bounded = rows.join(bounds, list(GROUP), "left")
     labelled = with_columns(bounded, split=f"IF({position} >= first_valid, 'valid', 'train')")
     if not bounds.where("n_spare > 0").isEmpty():
@@ -82,12 +82,12 @@ def inner_split(rows: DataFrame, fit_ratio: float, seed: int) -> DataFrame:
     """
     digest = f"md5(concat('{int(seed)}:', row_id))"
     position, n_fit = f"bigint(conv(left({digest}, {DIGEST_DIGITS}), 16, 10))", f"floor({float(fit_ratio)}BD * total)"
-    bounds = pin(_rank_values(rows, position, {"boundary": f"{n_fit} + 1"}, n_spare=f"max({n_fit} - below)"))
+    bounds = pin_small(_rank_values(rows, position, {"boundary": f"{n_fit} + 1"}, n_spare=f"max({n_fit} - below)"))
     if bounds.where("n_spare > 0").isEmpty():
         firsts = with_columns(bounds, first_test=f"lower(lpad(hex(boundary), {DIGEST_DIGITS}, '0'))")
     else:
         tied = rows.join(bounds, list(GROUP)).where(f"{position} = boundary").groupBy(*GROUP)
-        firsts = pin(tied.agg(*named(first_test=f"sort_array(collect_list({digest}))[int(max(n_spare))]")))
+        firsts = pin_small(tied.agg(*named(first_test=f"sort_array(collect_list({digest}))[int(max(n_spare))]")))
     bounded = rows.join(firsts.select(*GROUP, "first_test"), list(GROUP), "left")
     return with_columns(bounded, role=f"IF({digest} >= first_test, 'test', 'fit')").drop("first_test")
 

@@ -20,7 +20,7 @@ from cutsmith.functions.numeric import NAN, sum_where
 from cutsmith.functions.sql import array, named, quote, texts
 from cutsmith.operators.columns import require_columns, with_columns
 from cutsmith.operators.working_points import POINT, WorkingPoints
-from cutsmith.runtime import collect_model, literal_table, pin
+from cutsmith.runtime import collect_model, literal_table, pin_small
 
 # A region's working points are tallied in batches of this many, which bounds the width of the plan.
 LANES = 32
@@ -88,7 +88,7 @@ class Tally:
 
     def computed(self) -> Self:
         """Scan the rows now, so that any number of reports can share that one scan."""
-        return replace(self, sums=pin(self.sums))
+        return replace(self, sums=pin_small(self.sums))
 
     def overall(self) -> DataFrame:
         """The sums per working point and group."""

@@ -53,8 +53,13 @@ def pin(frame: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
     knows the true size, and broadcasts the result only if it is under the session's threshold.
     """
     with cached(frame):
-        head = frame.limit(limit + 1).toArrow()
-        return materialize(frame) if head.num_rows > limit else frame.sparkSession.createDataFrame(head, frame.schema)
+        return pin_small(frame, limit)
+
+
+def pin_small(frame: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``pin`` for a few rows per configured group. It saves the cache, so a result that is large is computed twice."""
+    head = frame.limit(limit + 1).toArrow()
+    return materialize(frame) if head.num_rows > limit else frame.sparkSession.createDataFrame(head, frame.schema)
 
 
 def collect_model(frame: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
