@@ -1,6 +1,5 @@
 """Intermediate tables of a multi-step operator, kept in the shared folder so that they outlive any executor."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -17,31 +16,28 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark, self._folder, self._numbers = spark, scratch_folder(spark, "work"), count()
-        self._registered: list[str] = []
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        for name in self._registered:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-        own = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
+        self._remove(self._folder)
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute a table now. It can be read until the block ends."""
         return _write(frame, f"{self._folder}/{next(self._numbers)}")
 
-    def bucketed_table(self, frame: DataFrame, key: str) -> DataFrame:
-        """``table`` for rows that are grouped by ``key``. Later joins and groupings on it will not shuffle them.
-
-        Spark knows that layout only of tables in its catalog, so this one is listed there until the block ends.
-        """
-        self._registered.append(name := f"scratch_{uuid.uuid4().hex}")
-        writer = frame.write.bucketBy(int(self._spark.conf.get("spark.sql.shuffle.partitions")), key)
-        with _releasing_shuffles(self._spark):
-            writer.saveAsTable(name, "parquet", path=f"{self._folder}/{next(self._numbers)}")
-        return self._spark.table(name)
+    def replace_all(self, frame: DataFrame) -> DataFrame:
+        """``table``, after which all earlier tables of this block are removed."""
+        earlier, self._folder = self._folder, scratch_folder(self._spark, "work")
+        try:
+            return self.table(frame)
+        finally:
+            self._remove(earlier)
+
+    def _remove(self, own_folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def lasting_table(frame: DataFrame) -> DataFrame:

@@ -1,64 +1,47 @@
-"""SimHash (Charikar, 2002) as a DataFrame aggregation: each bit is the majority of that bit in the features' hashes.
+"""A sparse SimHash (Charikar, 2002) of a line of words, in SQL: each bit is a majority of its features' hashes.
 
-The projection is sparse: a feature votes in one block of the hash only. A changed feature therefore leaves all other
-blocks as they were, whereas in a dense SimHash of a short text it flips some bits of every block.
-
-One sum per bit would be slow, so a long holds several counters side by side. A row adds up 7 features in 21 counters of
-3 bits, and the aggregation adds up the rows in 3 counters of 21 bits.
+In a dense SimHash every feature votes on every bit. Replacing a tenth of a line's words then flips a seventh of all
+bits, so no block that is wide enough to tell billions of lines apart survives. Here a block of 64 bits has three
+voters, neighbours in the order of their hashes, and there are as many blocks as features. A changed feature spoils at
+most five blocks, so by the pigeonhole principle lines with few changes agree in all the others.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_NARROW, _WIDE, _PER_ROW = 3, 21, 7
-_NARROW_ONES, _WIDE_ONES = (sum(1 << at for at in range(0, _NARROW * _WIDE, width)) for width in (_NARROW, _WIDE))
+from cutsmith.functions.sql import let
 
-# With at most this many features, no wide counter overflows and its top bit is free to hold the verdict.
-MAX_FEATURES = 1 << (_WIDE - 1)
+# A word of fewer bytes than this is likely to be common, and is a feature only together with the next word.
+LONG_WORD = 6
+# A line is hashed by its long words if it has the first number of them, and by all its words if it has not the second.
+# The two overlap, so that similar lines have a way in common.
+ENOUGH_LONG_WORDS, MANY_LONG_WORDS = 8, 13
+_SHARES = 1 << 16
 
 
-def simhash_blocks(rows: DataFrame, blocks: int, block_bits: int) -> DataFrame:
-    """Replace ``features``, integers from 0, by each block's ``bits_<n>`` and its number of ``voters_<n>``.
+def with_blocks(lines: DataFrame, n_blocks: int) -> DataFrame:
+    """Add the ``blocks`` of a list of ``words``.
 
-    The other columns must identify a row, and there is no shuffle if the rows are already grouped by one of them.
-    A tied bit is 0, and so is a block without voters.
+    There are about ``n_blocks`` by its long words, and half as many again by all its words, where an edit spoils more.
     """
-    keys, n_sums, places = rows.drop("features").columns, -(-block_bits // _NARROW), range(_PER_ROW)
-    starts = f"explode(sequence(0, greatest(size(features) - 1, 0), {_PER_ROW})) AS start"
-    chunks = rows.selectExpr("*", starts)
-    chunks = chunks.selectExpr(*keys, *(f"nvl(get(features, start + {p}), -1) AS feature_{p}" for p in places))
-    ballots = chunks.selectExpr(
-        *keys,
-        *(f"feature_{p} % {blocks} AS block_{p}" for p in places),
-        *(f"xxhash64(feature_{p}) AS ballot_{p}" for p in places),
+    is_long = f"octet_length(word) >= {LONG_WORD}"
+    long_words = f"array_remove(transform(words, word -> IF({is_long}, xxhash64(word), 0L)), 0L)"
+    all_words = f"transform(words, (word, at) -> IF({is_long}, xxhash64(word), xxhash64(word, get(words, at + 1))))"
+    hashed = lines.selectExpr("*", f"sort_array(array_distinct({long_words})) AS by_long")
+    hashed = hashed.selectExpr(
+        "*", f"IF(size(by_long) < {MANY_LONG_WORDS}, sort_array(array_distinct({all_words})), NULL) AS by_all"
     )
+    blocks = f"""array_union(
+        IF(size(by_long) >= {ENOUGH_LONG_WORDS}, {simhash_blocks("by_long", n_blocks)}, array()),
+        IF(by_all IS NOT NULL, {simhash_blocks("by_all", n_blocks * 3 // 2)}, array()))"""
+    return hashed.selectExpr("* EXCEPT (by_long, by_all)", f"{blocks} AS blocks")
 
-    def row_tallies(n: int) -> list[str]:
-        tallies = [" + ".join(f"if(block_{p} = {n}, 1, 0)" for p in places) + f" AS filled_{n}"]
-        for shift in range(-(-n_sums // _PER_ROW)):
-            votes = (f"if(block_{p} = {n}, (ballot_{p} >>> {shift}) & {_NARROW_ONES}L, 0L)" for p in places)
-            tallies.append(" + ".join(votes) + f" AS narrow_{n}_{shift}")
-        return tallies
-
-    def totals(n: int) -> list[str]:
-        counters = (f"narrow_{n}_{no // _PER_ROW} >>> {no % _PER_ROW * _NARROW}" for no in range(n_sums))
-        summands = {f"votes_{n}_{no}": f"({some}) & {_PER_ROW * _WIDE_ONES}L" for no, some in enumerate(counters)}
-        summands[f"voters_{n}"] = f"filled_{n}"
-        # Without tests for null, the code that follows stays small enough for the JVM to compile.
-        return [f"nvl(sum({summand}), 0L) AS {name}" for name, summand in summands.items()]
 
-    def majorities(n: int) -> str:
-        # Adding this to a counter sets its top bit just if more than half of the voters chose it.
-        lift = f"({MAX_FEATURES - 1} - (voters_{n} >> 1)) * {_WIDE_ONES}L"
-        verdicts = (f"((votes_{n}_{no} + {lift}) >>> {_WIDE - 1}) & {_WIDE_ONES}L" for no in range(n_sums))
-        return " | ".join(f"(({verdict}) << {no})" for no, verdict in enumerate(verdicts))
+def simhash_blocks(features: str, n_blocks: int) -> str:
+    """About ``n_blocks`` blocks of the SimHash of a column of rising hashes, or all of them if there are no more.
 
-    def without_gaps(n: int) -> str:
-        parts = (f"(((bits_{n} >>> {c * _WIDE}) & {(1 << n_sums) - 1}L) << {c * n_sums})" for c in range(_NARROW))
-        return f"({' | '.join(parts)}) & {(1 << block_bits) - 1}L"
-
-    counted = ballots.selectExpr(*keys, *(tally for n in range(blocks) for tally in row_tallies(n)))
-    hashes = counted.groupBy(*keys).agg(*(F.expr(total) for n in range(blocks) for total in totals(n)))
-    for step in (majorities, without_gaps):
-        hashes = hashes.withColumns({f"bits_{n}": F.expr(step(n)) for n in range(blocks)})
-    return hashes.select(*keys, *(f"{part}_{n}" for n in range(blocks) for part in ("bits", "voters")))
+    A block is chosen by its first voter, so lines of similar length choose the same ones among those that they share.
+    """
+    chosen = f"filter(sequence(0, size({features}) - 1), at -> (ring[at] & {_SHARES - 1}L) < share)"
+    majority = "(ring[at] & ring[at + 1]) | (ring[at + 2] & (ring[at] | ring[at + 1]))"
+    ring = f"concat({features}, slice({features}, 1, 2), slice({features}, 1, 1))"
+    return let(f"transform({chosen}, at -> {majority})", ring=ring, share=f"{n_blocks * _SHARES}L div size({features})")

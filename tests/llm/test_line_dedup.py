@@ -46,7 +46,7 @@ def test_the_groups_are_those_of_all_pairs(spark, monkeypatch):
     lines = [edited(words(20, no % 4), no % 7, no) for no in range(120)]
     lines += [words(60, "drift")[start : start + 20] for start in range(0, 40, 2)]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
-    settings = LineSettings()
+    settings = LineSettings(exhaustive=True)
     deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)), settings)
     kept = [no for (no,) in rows_of(deduplicated.where("text != ''"), "doc_id")]
     assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
@@ -56,11 +56,11 @@ def test_the_standard_blocks_find_most_lines_with_one_changed_word(spark):
     originals = [words(100, no) for no in range(200)]
     texts = [" ".join(line) for line in originals + [edited(line, 1, no) for no, line in enumerate(originals)]]
     removed = [n for _, n in rows_of(drop_repeated_lines(documents(spark, *texts)), "doc_id", "n_removed_lines")]
-    assert sum(removed[:200]) == 0 and sum(removed[200:]) >= 0.8 * 200
+    assert sum(removed[:200]) == 0 and sum(removed[200:]) == 200
 
 
 def test_changed_words_are_found_in_lines_of_ordinary_length(spark):
-    least_found = {(10, 1): 0.75, (15, 1): 0.95, (20, 1): 0.98, (50, 1): 1, (20, 2): 0.75, (100, 2): 0.85}
+    least_found = {(6, 1): 1, (10, 1): 1, (15, 1): 1, (20, 1): 1, (50, 1): 1, (20, 2): 0.99, (100, 2): 0.99}
     cases = [(length, n_edits) for length, n_edits in least_found for _ in range(200)]
     originals = [words(length, no) for no, (length, _) in enumerate(cases)]
     variants = [edited(line, n_edits, no) for no, (line, (_, n_edits)) in enumerate(zip(originals, cases))]
@@ -81,8 +81,11 @@ def test_every_line_within_the_allowed_edits_is_found(spark):
     cases = [(length, length * percent // 100) for length in (20, 50, 100) for percent in (5, 10, 15, 20)] * 50
     originals = [words(length, no) for no, (length, _) in enumerate(cases)]
     variants = [edited(line, n_edits, no) for no, (line, (_, n_edits)) in enumerate(zip(originals, cases))]
-    result = drop_repeated_lines(documents(spark, *("\n".join(map(" ".join, side)) for side in (originals, variants))))
+    docs = documents(spark, *("\n".join(map(" ".join, side)) for side in (originals, variants)))
+    result = drop_repeated_lines(docs, LineSettings(exhaustive=True))
     assert rows_of(result, "doc_id", "n_removed_lines") == [(0, 0), (1, len(cases))]
+    (_, in_originals), (_, by_simhash) = rows_of(drop_repeated_lines(docs), "doc_id", "n_removed_lines")
+    assert in_originals == 0 and by_simhash >= 0.95 * len(cases)
 
 
 def test_short_lines_are_grouped_as_by_all_pairs(spark):
@@ -90,20 +93,42 @@ def test_short_lines_are_grouped_as_by_all_pairs(spark):
     lines = originals + [edited(line, 1, no) for no, line in enumerate(originals)]
     lines += [draw.choices("abcd", k=draw.randint(1, 16)) for _ in range(400)]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
-    deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)))
+    deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)), LineSettings(exhaustive=True))
     kept = [no for (no,) in rows_of(deduplicated.where("text != ''"), "doc_id")]
     assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
 
 
 def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
-    rows = spark.range(40).selectExpr("id", "sequence(int(id * id), int(id * id + id)) AS features")
-    ballots = dict(rows.selectExpr("explode(features) AS f").selectExpr("f", "xxhash64(f)").collect())
-    places = [21 * counter + 3 * no for counter in range(3) for no in range(6)][:17]
-    for row in simhash_blocks(rows, 4, 17).collect():
-        for block in range(4):
-            own = [ballots[f] for f in range(row.id**2, row.id**2 + row.id + 1) if f % 4 == block]
-            bits = sum((2 * sum(b >> place & 1 for b in own) > len(own)) << at for at, place in enumerate(places))
-            assert (row[f"bits_{block}"], row[f"voters_{block}"]) == (bits, len(own))
+    rows = spark.range(12).selectExpr("sort_array(transform(sequence(0, id), no -> xxhash64(id, no))) AS features")
+    for features, blocks in rows.selectExpr("features", simhash_blocks("features", 12)).collect():
+        voters = [(features * 3)[at : at + 3] for at in range(len(features))]
+        expected = [sum((sum(b >> bit & 1 for b in own) > 1) << bit for bit in range(64)) for own in voters]
+        assert [block % 2**64 for block in blocks] == expected
+
+
+def test_simhash_finds_nine_in_ten_of_the_variants_that_the_exhaustive_search_finds(spark, plain_dir):
+    lines = [line for _, text in stored(plain_dir) for line in map(normalised, (text or "").split("\n")) if line]
+    docs, n_copies = queries.read_table(spark, plain_dir), len(lines) - len(set(lines))
+    found, everything = (
+        drop_repeated_lines(docs, LineSettings(exhaustive=exhaustive)).selectExpr("sum(n_removed_lines)").first()[0]
+        for exhaustive in (False, True)
+    )
+    assert 0.9 * (everything - n_copies) <= found - n_copies <= everything - n_copies
+
+
+def test_a_crowd_is_linked_through_its_original_and_a_common_phrase_links_nothing(spark):
+    original, phrase = words(40, "original"), words(30, "phrase")
+    lines = [*(edited(original, 6, no) for no in range(300)), original]
+    lines += [words(12, no) + phrase + words(12, -no - 0.5) for no in range(300)]
+    result = drop_repeated_lines(documents(spark, *map(" ".join, [*lines, edited(lines[-1], 2, 0)])))
+    removed = [n for _, n in rows_of(result, "doc_id", "n_removed_lines")]
+    assert sum(removed[:301]) >= 0.95 * 300 and removed[301:] == [0] * 300 + [1]
+
+
+def test_lines_without_spaces_match_fuzzily(spark):
+    line = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 80)))
+    docs = documents(spark, line, f"{line[:30]}改{line[31:]}。", line[::-1])
+    assert rows_of(drop_repeated_lines(docs), "doc_id", "n_removed_lines") == [(0, 0), (1, 1), (2, 0)]
 
 
 def test_odd_rows(spark):
