@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from cutsmith.runtime import scratch_folder
+from cutsmith.sources import files
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,7 +22,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        self._remove(self._folder)
+        files.remove_own_folder(self._spark, self._folder)
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute a table now. It can be read until the block ends."""
@@ -33,11 +34,7 @@ class Scratch:
         try:
             return self.table(frame)
         finally:
-            self._remove(earlier)
-
-    def _remove(self, own_folder: str) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            files.remove_own_folder(self._spark, earlier)
 
 
 def lasting_table(frame: DataFrame) -> DataFrame:
