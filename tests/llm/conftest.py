@@ -9,3 +9,11 @@ from tests.support import session_setting
 def few_partitions(spark):
     with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
         yield
+
+
+@pytest.fixture
+def large_corpus_plans(monkeypatch):
+    """Make the operators join as they do when their findings are too many to broadcast."""
+    limits = ("frames.BROADCAST_ITEMS", "line_dedup.BROADCAST_ITEMS", "decontamination._BROADCAST_WINDOWS")
+    for limit in ("operators.joins.BROADCAST_KEYS", *(f"llm.{name}" for name in limits)):
+        monkeypatch.setattr(f"cutsmith.{limit}", 1)

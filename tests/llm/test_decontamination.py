@@ -56,7 +56,7 @@ def test_repetitive_text_and_short_items(spark, gram):
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == list(every_window(rows, items))
 
 
-def test_a_shared_prompt_does_not_pair_documents_with_items(spark, monkeypatch):
+def test_a_shared_prompt_does_not_pair_documents_with_items(spark, monkeypatch, large_corpus_plans):
     prompt, join, n_hits = prose(20, "prompt"), decontamination.join_counted, []
     monkeypatch.setattr(decontamination, "join_counted", lambda *own: n_hits.append(join(*own).count()) or join(*own))
     rows, items = ([(no, f"{prompt} {prose(9, f'{side} {no}')}") for no in range(300)] for side in "ab")

@@ -67,7 +67,7 @@ def test_copies_are_found_however_evenly_their_edits_are_spread(spark):
     assert rows_of(find_passages(documents(spark, *map(" ".join, originals + copies)))) == expected
 
 
-def test_an_edited_passage_whose_seeds_all_occur_in_earlier_fragments(spark):
+def test_an_edited_passage_whose_seeds_all_occur_in_earlier_fragments(spark, large_corpus_plans):
     a, b = words(60, 1), words(60, 2)
     texts = [a[:40], a[20:], a, [*a[:30], "changed", *a[31:]]]
     # Documents 6 and 7 have both ends of the second passage at the right distance, but too little between them.

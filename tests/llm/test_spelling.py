@@ -15,7 +15,7 @@ def occurrences(spark, counts):
     return literal_table(spark, ((word,) for word in Counter(counts).elements()), "word string")
 
 
-def test_a_dense_vocabulary_equals_trying_every_edit(spark):
+def test_a_dense_vocabulary_equals_trying_every_edit(spark, large_corpus_plans):
     draw = random.Random(1)
     words = ("".join(draw.choices("abé𝒳", k=draw.randint(1, 9))) for _ in range(4000))
     counts = {word: draw.choice([1, 1, 2, 4, 9]) for word in words}
