@@ -15,18 +15,20 @@ LONG_WORD = 6
 # A line is hashed by its long words if it has the first number of them, and by all its words if it has not the second.
 # The two overlap, so that similar lines have a way in common.
 ENOUGH_LONG_WORDS, MANY_LONG_WORDS = 8, 13
-_SHARES = 1 << 16
 
 
 def with_blocks(lines: DataFrame, n_blocks: int) -> DataFrame:
-    """Add the ``blocks`` of a list of ``words``.
+    """Add the ``length`` in words and the ``blocks`` of ``content``, whose words single spaces separate.
 
-    There are about ``n_blocks`` by its long words, and half as many again by all its words, where an edit spoils more.
+    There are ``n_blocks`` by its long words, and half as many again by all its words, where an edit spoils more.
     """
     is_long = f"octet_length(word) >= {LONG_WORD}"
-    long_words = f"array_remove(transform(words, word -> IF({is_long}, xxhash64(word), 0L)), 0L)"
     all_words = f"transform(words, (word, at) -> IF({is_long}, xxhash64(word), xxhash64(word, get(words, at + 1))))"
-    hashed = lines.selectExpr("*", f"sort_array(array_distinct({long_words})) AS by_long")
+    all_words = let(all_words, words="split(content, ' ')")
+    # The words themselves never become a column, since a list of strings is slow to write and to read again.
+    marks = f"transform(split(content, ' '), word -> IF({is_long}, xxhash64(word), 0L)) AS marks"
+    by_long = "sort_array(array_distinct(array_remove(marks, 0L))) AS by_long"
+    hashed = lines.selectExpr("*", marks).selectExpr("* EXCEPT (marks)", "size(marks) AS length", by_long)
     hashed = hashed.selectExpr(
         "*", f"IF(size(by_long) < {MANY_LONG_WORDS}, sort_array(array_distinct({all_words})), NULL) AS by_all"
     )
@@ -37,11 +39,12 @@ def with_blocks(lines: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def simhash_blocks(features: str, n_blocks: int) -> str:
-    """About ``n_blocks`` blocks of the SimHash of a column of rising hashes, or all of them if there are no more.
+    """``n_blocks`` blocks of the SimHash of a column of rising hashes, or all of them if there are no more.
 
-    A block is chosen by its first voter, so lines of similar length choose the same ones among those that they share.
+    Blocks are ranked by the lower half of their first voter, so similar lines choose alike among those that they share.
     """
-    chosen = f"filter(sequence(0, size({features}) - 1), at -> (ring[at] & {_SHARES - 1}L) < share)"
+    ranked = f"sort_array(transform({features}, (voter, at) -> shiftleft(voter, 32) | at))"
+    chosen = f"transform(slice({ranked}, 1, {n_blocks}), rank -> int(rank & {2**32 - 1}L))"
     majority = "(ring[at] & ring[at + 1]) | (ring[at + 2] & (ring[at] | ring[at + 1]))"
     ring = f"concat({features}, slice({features}, 1, 2), slice({features}, 1, 1))"
-    return let(f"transform({chosen}, at -> {majority})", ring=ring, share=f"{n_blocks * _SHARES}L div size({features})")
+    return let(f"transform({chosen}, at -> {majority})", ring=ring)
