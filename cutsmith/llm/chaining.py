@@ -5,7 +5,7 @@ it also stands for the ``n - 1`` seeds that follow word by word in both.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, islice, pairwise, product
 from typing import NamedTuple
 
@@ -86,14 +86,27 @@ def align_chain(
     def alignment(start: _Place, end: _Place) -> Alignment:
         return Alignment(start[0], end[0], start[1], end[1], end[2] - start[2])
 
+    # An edit spoils at most two pairs of neighbouring words.
+    slack = min_words * (100 - min_percent) // 100
+    if _shared_runs(a, b, 2) < min_words - 1 - 2 * (slack + 1):
+        return
+
     gaps = ((a[x + n - 1 : x1], b[y + n - 1 : y1]) for (x, y, n), (x1, y1, _) in pairwise(chain))
     edits = list(accumulate((edit_distance(*gap, sum(map(len, gap))) for gap in gaps), initial=0))
     starts = [(x, y, before) for (x, y, _), before in zip(chain, edits)]
     ends = [(x + n - 1 + seed_words, y + n - 1 + seed_words, before) for (x, y, n), before in zip(chain, edits)]
 
-    (x0, y0, _), (x1, y1, total), slack = starts[0], ends[-1], min_words * (100 - min_percent) // 100
-    leftwards = [(x0 - x, y0 - y, -n) for x, y, n in _extensions(a[:x0][::-1], b[:y0][::-1], min_percent, slack)]
-    rightwards = [(x1 + x, y1 + y, total + n) for x, y, n in _extensions(a[x1:], b[y1:], min_percent, slack)]
+    (x0, y0, _), (x1, y1, total) = starts[0], ends[-1]
+    is_passage = x1 - x0 >= min_words and surplus(ends[-1]) >= surplus(starts[0])
+
+    def extensions(own: list, other: list) -> Iterable[_Place]:
+        """A chain that is a passage already needs only extensions that pay, and those have a run of equal words."""
+        paying_run = max(min_percent // max(100 - min_percent, 1), 1)
+        futile = is_passage and own[:1] != other[:1] and not _shared_runs(own, other, paying_run)
+        return [(0, 0, 0)] if futile else _extensions(own, other, min_percent, slack)
+
+    leftwards = [(x0 - x, y0 - y, -n) for x, y, n in extensions(a[:x0][::-1], b[:y0][::-1])]
+    rightwards = [(x1 + x, y1 + y, total + n) for x, y, n in extensions(a[x1:], b[y1:])]
     starts[0], ends[-1] = min(reversed(leftwards), key=surplus), max(reversed(rightwards), key=surplus)
 
     best_ahead, covered = list(accumulate((-surplus(end) for end in reversed(ends)), min))[::-1], -1
@@ -117,6 +130,12 @@ def edit_distance(a: list, b: list, limit: int) -> int | None:
     return next((edits for edits, front in fronts if front.get(len(b) - len(a)) == len(a)), None)
 
 
+def _shared_runs(a: list, b: list, size: int) -> int:
+    """How many of the runs of ``size`` words in ``a`` occur in ``b``."""
+    own, other = (zip(*(words[step:] for step in range(size))) for words in (a, b))
+    return sum(map(set(other).__contains__, own))
+
+
 def _extensions(a: list, b: list, min_percent: int, slack: int) -> Iterator[_Place]:
     """For 0, 1, 2, ... edits, the longest aligned beginnings that are empty or end in an equal word.
 

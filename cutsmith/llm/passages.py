@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -37,6 +38,7 @@ from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.seeds import MARKED, PARCELS, SEEDS_AT_ONCE, SILENT, first_occurrences, parcels, seed_records
 from cutsmith.llm.words import Words, scramble, starts_of_runs
 
+_MATCH = ("doc_id", "at", "source_id", "source_at")
 _EXCERPT = "struct<doc_id: long, start: int, end: int, copy_no: int>"
 _CHAINS = f"own {_EXCERPT}, source {_EXCERPT}, anchors array<array<int>>"
 _PASSAGES = "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
@@ -183,11 +185,10 @@ def _dense_seeds(matches: GroupedData, passages: GroupedData, n_parts: int, sett
     reach, half = settings.n_seeds - 1, settings.n_seeds // 2
 
     def occurrences(own: pa.Table, found: pa.Table) -> Iterator[np.ndarray]:
-        doc_ids, at, source_ids, source_at = _sorted_columns(own, "doc_id", "at")
-        documents = doc_ids[starts_of_runs(doc_ids)]
-        places = (np.searchsorted(documents, doc_ids) << 32) + at
+        places, (doc_ids, at, source_ids, source_at) = _in_order(own, by_source=False)
         openings = np.flatnonzero(places[half:] - places[: len(places[half:])] <= reach)
-        origins, is_exact = np.searchsorted(documents, found["doc_id"].to_numpy()) << 32, found["edits"].to_numpy() == 0
+        firsts, is_exact = starts_of_runs(doc_ids), found["edits"].to_numpy() == 0
+        origins = (places - at)[firsts[pc.index_in(found["doc_id"], pa.array(doc_ids[firsts])).to_numpy()]]
         starts, ends = origins + found["start"].to_numpy(), origins + found["end"].to_numpy()
         nothing_new = _within(places, starts[is_exact] + reach, ends[is_exact] - settings.min_words)
         dense = _within(np.arange(len(places)), openings, openings + half + 1) & ~nothing_new
@@ -235,12 +236,12 @@ def _chain(matches: GroupedData, settings: PassageSettings) -> DataFrame:
 
 def _neighbouring_anchors(matches: pa.Table, settings: PassageSettings) -> Iterator[tuple[int, int, list[Anchor]]]:
     """Each document, source and set of enough matches that lie close together, as one anchor per unedited stretch."""
-    columns = _sorted_columns(matches, "doc_id", "source_id", "at", "source_at")
-    distinct = starts_of_runs(columns[0], columns[1], columns[2])
-    doc_ids, at, source_ids, source_at = (column[distinct] for column in columns)
-    n_leaps = np.cumsum(np.diff(at, prepend=0) > settings.margin)
-    sets = np.append(starts_of_runs(doc_ids, source_ids, n_leaps), len(at))
-    stretches = starts_of_runs(doc_ids, source_ids, at - np.arange(len(at)), at - source_at)
+    places, (doc_ids, at, source_ids, source_at) = _in_order(matches, by_source=True)
+    distinct = starts_of_runs(places)
+    source_at = np.minimum.reduceat(source_at, distinct)
+    places, doc_ids, at, source_ids = (column[distinct] for column in (places, doc_ids, at, source_ids))
+    sets = np.append(np.flatnonzero(np.diff(places, prepend=-(1 << 32)) > settings.margin), len(at))
+    stretches = starts_of_runs(places - np.arange(len(at)), at - source_at)
     anchors = np.stack([at[stretches], source_at[stretches], np.diff(stretches, append=len(at))], axis=1)
     bounds = np.searchsorted(stretches, sets)
     for no in np.flatnonzero(np.diff(sets) >= settings.min_seeds):
@@ -304,9 +305,13 @@ def _unexplained(runs: DataFrame, passages: DataFrame) -> DataFrame:
     return runs.join(covered, "doc_id", "left").where(f"{inside} IS NOT TRUE").drop("spans")
 
 
-def _sorted_columns(matches: pa.Table, *order: str) -> list[np.ndarray]:
-    rows = matches.sort_by([(name, "ascending") for name in order])
-    return [rows[name].to_numpy() for name in ("doc_id", "at", "source_id", "source_at")]
+def _in_order(matches: pa.Table, by_source: bool) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A rising place for each match, far from those of other documents or sources, and the columns in that order."""
+    doc_ids, at, source_ids, _ = columns = [matches[name].to_numpy() for name in _MATCH]
+    keys = scramble(doc_ids.astype(np.uint64)) + source_ids.astype(np.uint64) * by_source
+    places = (np.unique(keys, return_inverse=True)[1] << 32) + at
+    order = np.argsort(places)
+    return places[order], [column[order] for column in columns]
 
 
 def _within(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
