@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from cutsmith.functions import sql
 from cutsmith.llm.components import connected_components
-from cutsmith.llm.frames import BROADCAST_ITEMS, broadcast_if_few, join_fields, let, record
+from cutsmith.llm.frames import BROADCAST_ITEMS, broadcast_if_few, join_fields, let, record, shuffle_partitions
 from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.simhash import with_blocks
 from cutsmith.operators.joins import join_counted
 
 _PLACE = "struct(doc_id, text_hash, line_no)"
+_WITHOUT_GAP = "xxhash64(concat_ws(' ', slice(words, 1, gap), slice(words, gap + 2, length)))"
 # A letter of the scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 # Characters that need no normalising. They are spelled out, since Java tests a list of them faster than ranges.
 _PLAIN = " " + string.digits + string.ascii_lowercase + "".join(map(chr, range(ord("ß"), ord("ÿ") + 1)))
 # A bucket that its leader does not connect is searched in slices of about this many lines.
 _SLICE_LINES = 1000
-# In a crowded bucket, this many more lines are tried after the leader.
-_DEPUTIES = 4
+# The words that a line shares with others in a crowded bucket are hashed into this many masks of 64 bits.
+_MASKS = 8
 # Where rows are narrow and cheap to shuffle, only this many of the most frequent keys are broadcast.
 _FREQUENT_KEYS = 10_000
 
@@ -37,10 +38,10 @@ class LineSettings:
 
     Edit similarity is one minus the words inserted, deleted or replaced over the words of the longer line.
 
-    A line is looked up by ``n_blocks`` blocks of its SimHash. A block that more than ``max_paired`` lines share
-    stands for a common phrase, and brings each of them together with a few typical ones only. Both miss some pairs
-    near the limit of similarity. An ``exhaustive`` search misses none, but shuffles about a row for every word, and
-    takes quadratic time among lines that share a phrase without being similar.
+    A line is looked up by ``n_blocks`` blocks of its SimHash, and similar lines that share one always end in the same
+    group. Where more than ``max_paired`` lines share a block, they are paired by their rarest words, which changes
+    only the cost. Some pairs near the limit of similarity share no block. An ``exhaustive`` search finds those too, but
+    shuffles about a row for every word, and takes quadratic time among lines that share a phrase without being similar.
     """
 
     min_percent: int = 80
@@ -74,9 +75,9 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
         members = members.selectExpr("*", "bucket != line AS is_block")
         if settings.exhaustive:
             members = members.unionByName(_word_runs(contents, settings))
-        links = _links(members, contents.select("line", "content"), settings, scratch)
+        roots = _roots(members, contents.select("line", "content"), settings, scratch)
 
-        rooted = lines.join(connected_components(links, scratch).toDF("line", "root"), "line", "left")
+        rooted = lines.join(roots, "line", "left")
         grouped = scratch.table(rooted.selectExpr("line", "first", "copies", "nvl(root, line) AS group"))
         firsts = grouped.groupBy("group").agg(F.min("first").alias("keeper"), F.sum("copies").alias("n"))
         keepers = join_counted(grouped, scratch.table(firsts.where("n > 1")), "group", "n", "inner", _FREQUENT_KEYS)
@@ -107,8 +108,7 @@ def _occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
     lines = _normalised(lines.where(F.col("content").rlike(r"\p{LD}")))
     lines = lines.selectExpr(f"{_PLACE} AS place", "xxhash64(content) AS line", "content")
 
-    remainder = "concat_ws(' ', slice(words, 1, gap), slice(words, gap + 2, length))"
-    less_one_word = sql.let(f"transform(words, (word, gap) -> xxhash64({remainder}))", words="split(content, ' ')")
+    less_one_word = sql.let(f"transform(words, (word, gap) -> {_WITHOUT_GAP})", words="split(content, ' ')")
     longest_partner = f"(length * 100L div {settings.min_percent})"
     needs_blocks = "false" if settings.exhaustive else f"{_allowed(longest_partner, settings)} > 1"
     buckets = f"IF({_allowed('length', settings)} = 1, {less_one_word}, array()) || IF({needs_blocks}, blocks, array())"
@@ -194,12 +194,12 @@ def _in_reach(block: str, run: str, settings: LineSettings) -> str:
     return f"{run}.length <= {block}.length AND {needed} <= {_allowed(f'{block}.length', settings)}"
 
 
-def _links(members: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
-    """Enough links to connect the similar lines that share a bucket, found without forming all their pairs.
+def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """Each ``line`` that reaches a smaller ``root`` through similar lines in a bucket, without forming all their pairs.
 
     Every line is first compared with the most typical line that has its bucket as a block, which connects a crowd of
-    variants in linear time. Only the strays that this leaves are compared with the bucket's other lines, or in a
-    crowded bucket with a few typical ones of those that the leader has linked.
+    variants in linear time. Only the strays that this leaves are compared with the bucket's other lines. A crowded
+    bucket with strays is divided by narrower keys, whose lines meet their leader and then all that are still apart.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -231,15 +231,102 @@ def _links(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
         f"ceil(n / {_SLICE_LINES}) AS n_slices",
     )
     rest = scratch.table(rest)
-    deputies = rest.where("crowded AND NOT stray").groupBy("bucket", F.pmod("line", _DEPUTIES))
-    deputies = deputies.agg(F.expr("max_by(struct(*), struct(typicality, line)) AS own")).select("own.*")
-    blocks = rest.where("is_block AND NOT crowded").unionByName(deputies)
-    blocks = blocks.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
+    blocks = rest.where("is_block AND NOT crowded").withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
     sides = "explode(array_distinct(array(true, NOT stray))) AS stray"
-    blocks = blocks.selectExpr("bucket", "slice", sides, "line AS x", "run AS block", "crowded")
-    runs = rest.selectExpr("bucket", "pmod(line, n_slices) AS slice", "stray", "line AS y", "run")
-    met = blocks.join(runs, ["bucket", "slice", "stray"]).where(may_link("block", "crowded"))
-    return by_leader.union(verified(met))
+    blocks = blocks.selectExpr("bucket", "slice", sides, "line AS x", "run AS block")
+    runs = rest.where("NOT crowded").selectExpr("bucket", "pmod(line, n_slices) AS slice", "stray", "line AS y", "run")
+    met = blocks.join(runs, ["bucket", "slice", "stray"]).where(may_link("block", "false")).select("x", "y")
+
+    def connected(links: DataFrame) -> DataFrame:
+        return connected_components(links, scratch).toDF("line", "root")
+
+    if rest.where("crowded AND stray").isEmpty():
+        return connected(by_leader.union(verified(met)))
+    keys = scratch.table(_narrow_keys(rest.where("crowded"), contents, settings, scratch))
+    roots = connected(by_leader.union(verified(met.union(_pairs_with_leaders(keys, settings, scratch)))))
+    bridges = scratch.table(verified(_pairs_across_groups(keys, roots, settings, scratch)))
+    return roots if bridges.isEmpty() else connected(roots.union(bridges))
+
+
+def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """Rows of ``key``, ``line``, ``typicality`` and ``sketch``. Similar lines in a bucket with strays share a key.
+
+    Where one edit is allowed, the key is its place. Otherwise the rarest word that two similar lines have in common
+    follows only words that need an edit, so it is among the first few of both (Chaudhuri, Ganti and Kaushik, 2006).
+    Words are counted per bucket, which puts the phrase that crowds it last.
+
+    A sketch has the line's ``length``, the number ``n_shared`` and the ``masks`` of its words that recur in the bucket,
+    and ``n_from_key``, how many of those at most are no rarer than the key.
+    """
+    is_short = F.expr(f"{_allowed('max(run.length)', settings)} <= 1 AS is_short")
+    buckets = crowds.groupBy("bucket").agg(is_short, F.count("*").alias("n"), F.bool_or("stray").alias("has_strays"))
+    members = join_counted(crowds, scratch.table(buckets.where("has_strays")), "bucket", "n", "inner", _FREQUENT_KEYS)
+    listed = members.groupBy("line", "typicality").agg(F.expr("collect_list(struct(bucket, is_short)) AS buckets"))
+    lines = scratch.table(listed.join(contents.hint("merge"), "line"))
+    lines = lines.repartition(shuffle_partitions(lines), "line").withColumn("words", F.split("content", " "))
+    lines = lines.selectExpr("line", "typicality", "words", "size(words) AS length", "inline(buckets)")
+    own = ("bucket", "line", "typicality", "length")
+
+    gaps = f"IF(bucket = line, sequence(0, length), filter(sequence(0, length - 1), gap -> {_WITHOUT_GAP} = bucket))"
+    unbounded = ("length AS n_shared", "length AS n_from_key", f"array_repeat(0L, {_MASKS}) AS masks")
+    by_gap = lines.where("is_short").selectExpr(*own, *unbounded, f"explode({gaps}) AS mark")
+
+    words = lines.where("NOT is_short").selectExpr(*own, "explode(words) AS word")
+    words = words.selectExpr(*own, "xxhash64(bucket, word) AS mark")
+    counts = scratch.table(words.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"))
+    bit = "shiftleft(1L, int(mark & 63))"
+    masks = sql.array(f"bit_or(IF(pmod(mark div 64, {_MASKS}) = {no}, {bit}, 0L))" for no in range(_MASKS))
+    rarest = "array_distinct(slice(marks, 1, greatest(n_keys, 0)))"
+    by_word = (
+        join_counted(words, counts, "mark", "n", "inner", BROADCAST_ITEMS)
+        .groupBy(*own)
+        .agg(F.expr("sort_array(collect_list(struct(n, mark))).mark AS marks"), F.expr(f"{masks} AS masks"))
+        .selectExpr("*", f"size(marks) - length + {_allowed('length', settings)} + 1 AS n_keys")
+        .selectExpr(*own, "size(marks) AS n_shared", "masks", f"posexplode({rarest}) AS (rank, mark)")
+        .selectExpr("* EXCEPT (rank)", "n_shared - rank AS n_from_key")
+    )
+    sketch = "struct(length, n_shared, n_from_key, masks) AS sketch"
+    return by_word.unionByName(by_gap).selectExpr("xxhash64(bucket, mark) AS key", "line", "typicality", sketch)
+
+
+def _may_be_similar(a: str, b: str, settings: LineSettings) -> str:
+    """Whether two sketches leave enough words to match. Those of similar lines do, at their rarest common key."""
+
+    def matches(own: str, other: str) -> str:
+        lacking = " + ".join(f"bit_count({own}.masks[{no}] & ~{other}.masks[{no}])" for no in range(_MASKS))
+        return f"least({own}.n_from_key, {own}.n_shared - ({lacking}))"
+
+    longest = f"greatest({a}.length, {b}.length)"
+    return f"least({matches(a, b)}, {matches(b, a)}) >= {longest} - {_allowed(longest, settings)}"
+
+
+def _pairs_with_leaders(keys: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """The most typical line ``x`` of each narrow key, with every line ``y`` of that key that may be similar."""
+    leader = F.expr("max(struct(typicality, line, sketch)) AS leader")
+    leaders = scratch.table(keys.groupBy("key").agg(leader, F.count("*").alias("n")).where("n > 1"))
+    led = join_counted(keys, leaders, "key", "n", "inner", _FREQUENT_KEYS)
+    led = led.where(f"line != leader.line AND {_may_be_similar('leader.sketch', 'sketch', settings)}")
+    return led.selectExpr("leader.line AS x", "line AS y")
+
+
+def _pairs_across_groups(keys: DataFrame, roots: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """All lines ``x`` and ``y`` that share a narrow key and may be similar, but have different roots.
+
+    The largest group of a key is its host, and is on one side of the join only, so a crowd never meets itself.
+    """
+    grouped = scratch.table(keys.join(roots, "line", "left").selectExpr("*", "nvl(root, line) AS group"))
+    host = F.expr("max_by(group, struct(count, group)) AS host")
+    hosts = grouped.groupBy("key", "group").count().groupBy("key")
+    hosts = hosts.agg(host, F.sum("count").alias("n"), F.count("*").alias("n_groups")).where("n_groups > 1")
+    apart = join_counted(grouped, scratch.table(hosts), "key", "n", "inner", BROADCAST_ITEMS)
+    apart = apart.withColumn("n_slices", F.expr(f"ceil(n / {_SLICE_LINES})"))
+    guests = apart.where("group != host").selectExpr(
+        "key", "explode(sequence(0, n_slices - 1)) AS slice", "line AS x", "group AS guest", "sketch AS guest_sketch"
+    )
+    others = apart.selectExpr("key", "pmod(line, n_slices) AS slice", "line AS y", "group", "host", "sketch")
+    met = others.repartition(shuffle_partitions(keys), "key", "slice").join(guests.hint("merge"), ["key", "slice"])
+    met = met.where(f"(group = host OR guest < group) AND {_may_be_similar('guest_sketch', 'sketch', settings)}")
+    return met.select("x", "y")
 
 
 def _edits(a: Column, b: Column, limit: Column) -> Column:

@@ -43,6 +43,13 @@ def edited(original, n_edits, seed):
     return result
 
 
+def twins_in_a_crowd(n_pairs):
+    """Unlike lines, then a twin of each. All have the same long words, and so the same blocks of their SimHash."""
+    phrase = words(14, "phrase")
+    originals = [phrase + [f"{letter}{no}" for letter in "abcdefghijklmn"] for no in range(n_pairs)]
+    return originals + [[*line[:-2], f"x{no}", line[-1]] for no, line in enumerate(originals)]
+
+
 def levenshtein(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -9,7 +9,7 @@ import regex
 from cutsmith.llm import queries
 from cutsmith.llm.line_dedup import LineSettings, drop_repeated_lines
 from cutsmith.llm.simhash import simhash_blocks
-from tests.llm.support import documents, edited, levenshtein, prose, smallest_reachable, stored, words
+from tests.llm.support import documents, edited, levenshtein, prose, smallest_reachable, stored, twins_in_a_crowd, words
 from tests.support import rows_of
 
 
@@ -125,6 +125,17 @@ def test_a_crowd_is_linked_through_its_original_and_a_common_phrase_links_nothin
     assert sum(removed[:301]) >= 0.95 * 300 and removed[301:] == [0] * 300 + [1]
 
 
+def test_crowded_buckets_are_grouped_as_by_all_pairs(spark, monkeypatch, large_corpus_plans):
+    monkeypatch.setattr("cutsmith.llm.line_dedup._SLICE_LINES", 10)
+    lines, phrase, draw = twins_in_a_crowd(40), words(13, "other phrase"), random.Random(2)
+    lines += [phrase + draw.choices("abcdef", k=draw.randint(9, 13)) for _ in range(150)]
+    lines += [[*phrase[:gap], f"n{gap}x{no}", *phrase[gap:5]] for gap in (0, 2, 5) for no in range(40)]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(lines[a], lines[b])]
+    deduplicated = drop_repeated_lines(documents(spark, *map(" ".join, lines)))
+    kept = [no for (no,) in rows_of(deduplicated.where("text != ''"), "doc_id")]
+    assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
+
+
 def test_lines_without_spaces_match_fuzzily(spark):
     line = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 80)))
     docs = documents(spark, line, f"{line[:30]}改{line[31:]}。", line[::-1])
