@@ -5,6 +5,7 @@ fails. A threshold that is missing or not finite is no cut.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cutsmith.functions.numeric import is_finite, ratio, root, sum_where
 from cutsmith.functions.sql import named, number, text, texts
-from cutsmith.operators.blocks import pack_rows, unpack
+from cutsmith.operators.blocks import Block, BlockWork, map_blocks
 from cutsmith.operators.columns import with_columns
 from cutsmith.runtime import collect_model, materialize
 
@@ -72,13 +73,12 @@ def score_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         .agg(*named(members="collect_list(struct(candidate_id, limits))"))
         .selectExpr("region", "members.candidate_id AS ids", "flatten(members.limits) AS limits")
     )
-    blocks, n_waves = pack_rows(rows, regions, variables), math.ceil(sum(use.n for use in usage) / CUTS_PER_BROADCAST)
+    n_waves = math.ceil(sum(use.n for use in usage) / CUTS_PER_BROADCAST)
 
     def wave_sums(wave: DataFrame) -> DataFrame:
-        paired = blocks.join(wave.hint("broadcast"), "region").select("is_signal", "matrix", "ids", "limits")
         sums = {"n": "bigint", "w": "double", "n_passed": "bigint", "passed_w": "double"}
         schema = f"candidate_id bigint, is_signal boolean, {', '.join(map(' '.join, sums.items()))}"
-        per_block = paired.mapInArrow(_block_scores(variables, features), schema)
+        per_block = map_blocks(rows, regions, variables, _block_scores(wave, variables, features), schema)
         return per_block.groupBy("candidate_id", "is_signal").agg(*named(**{name: f"sum({name})" for name in sums}))
 
     # Each wave but the last is finished first, so that only one broadcast is in use at a time.
@@ -147,28 +147,28 @@ def _upper_limits(features: Sequence[tuple[str, str]]) -> str:
     return f"zip_with({variables}, {directions}, (v, d) -> array_min(transform(cuts, c -> {limit})))"
 
 
-def _block_scores(variables: Sequence[str], features: Sequence[tuple[str, str]]):
-    """The task function: for each pair of a block and a batch of candidates, one row of sums per candidate."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for is_signal, matrix, ids, limits in zip(*batch.columns):
-                columns, weights = unpack(matrix, variables)
-                n_passed, passed_w = passing_sums(
-                    [sign(direction) * columns[variable] for variable, direction in features],
-                    limits.values.to_numpy(zero_copy_only=False).reshape(len(ids), len(features)),
-                    np.ones_like(weights),
-                    weights,
-                )
-                yield pa.record_batch(
-                    {
-                        "candidate_id": ids.values,
-                        "is_signal": np.full(len(ids), is_signal.as_py()),
-                        "n": np.full(len(ids), len(weights)),
-                        "w": np.full(len(ids), weights.sum()),
-                        "n_passed": n_passed.astype(np.int64),
-                        "passed_w": passed_w,
-                    }
-                )
+def _block_scores(wave: DataFrame, variables: Sequence[str], features: Sequence[tuple[str, str]]) -> BlockWork:
+    """Broadcast a wave of candidates. The work on a block gives one row of sums per candidate of its region."""
+    by_region = defaultdict(list)
+    for region, ids, limits in zip(*wave.toArrow().columns):
+        table = limits.values.to_numpy(zero_copy_only=False).reshape(len(ids), len(features))
+        by_region[region.as_py()].append((ids.as_py(), table))
+    batches = wave.sparkSession.sparkContext.broadcast(by_region)
+
+    def score(block: Block) -> Iterator[pa.RecordBatch]:
+        weights, *columns = block.matrix
+        signed = [sign(direction) * columns[variables.index(variable)] for variable, direction in features]
+        for ids, limits in batches.value[block.region]:
+            n_passed, passed_w = passing_sums(signed, limits, np.ones_like(weights), weights)
+            yield pa.record_batch(
+                {
+                    "candidate_id": pa.array(ids, pa.int64()),
+                    "is_signal": np.full(len(ids), block.is_signal),
+                    "n": np.full(len(ids), len(weights)),
+                    "w": np.full(len(ids), weights.sum()),
+                    "n_passed": n_passed.astype(np.int64),
+                    "passed_w": passed_w,
+                }
+            )
 
     return score

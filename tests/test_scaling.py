@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from cutsmith.operators.blocks import TASKS_PER_CORE, TrainingBlocks
+from cutsmith.operators.scoring import score_candidates
 from cutsmith.operators.validation import HeldOut, overlaps
 from cutsmith.operators.working_points import WorkingPoints, selected_rows
 from cutsmith.queries import calibration, events, preparation, training, training_sql, validation, validation_sql
@@ -117,6 +118,18 @@ def test_training_rows_are_read_once_and_before_their_splits_are_merged(spark):
     assert read.value == 100
 
 
+def signal_rows(spark, n_rows):
+    return spark.range(n_rows, numPartitions=1).selectExpr("'r' AS region", "'signal' AS cls", "1D AS weight", "id")
+
+
+def test_candidates_are_scored_by_one_python_process_per_task(spark):
+    cuts = "array(struct('id' AS variable, 'less' AS direction, 10D * id AS threshold)) AS cuts"
+    candidates = spark.range(3).selectExpr("id AS candidate_id", "'r' AS region", "'t' AS tag", cuts)
+    scores = score_candidates(signal_rows(spark, 100), candidates)
+    assert physical_plan(scores).count("MapInArrow") == 1
+    assert rows_of(scores, "candidate_id", "n_signal_passed") == [(0, 0), (1, 10), (2, 20)]
+
+
 def test_a_large_summary_is_computed_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
