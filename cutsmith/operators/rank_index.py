@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cutsmith.functions.sql import array, text
-from cutsmith.operators.blocks import BlockSums, TrainingBlocks, unpack
+from cutsmith.operators.blocks import Block, BlockSums, BlockWork, TrainingBlocks
 from cutsmith.operators.scoring import passing_sums
 from cutsmith.operators.search_space import Efficiencies
 
@@ -27,25 +27,22 @@ _INDEX_SCHEMA = "region string, is_signal boolean, weights binary, ranks binary,
 class RankIndex(TrainingBlocks):
     """``TrainingBlocks`` that measure only ``Efficiencies``, with the same results and less work for each row."""
 
-    def _encoded(self, blocks: DataFrame) -> DataFrame:
-        variables = self._variables
+    def _encoding(self) -> tuple[BlockWork, str]:
+        def index(block: Block) -> Iterator[pa.RecordBatch]:
+            for first in range(0, block.matrix.shape[1], _MOST_ROWS):
+                weights, *columns = block.matrix[:, first : first + _MOST_ROWS]
+                levels, ranks = zip(*(np.unique(own, return_inverse=True) for own in columns))
+                yield pa.record_batch(
+                    {
+                        "region": [block.region],
+                        "is_signal": [block.is_signal],
+                        "weights": [weights.tobytes()],
+                        "ranks": [np.array(ranks, np.uint16).tobytes()],
+                        "levels": [[own[~np.isnan(own)] for own in levels]],
+                    }
+                )
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for region, is_signal, matrix in (block for batch in batches for block in zip(*batch.columns)):
-                columns, weights = unpack(matrix, variables)
-                for rows in (slice(first, first + _MOST_ROWS) for first in range(0, len(weights), _MOST_ROWS)):
-                    levels, ranks = zip(*(np.unique(own[rows], return_inverse=True) for own in columns.values()))
-                    yield pa.record_batch(
-                        {
-                            "region": [region],
-                            "is_signal": [is_signal],
-                            "weights": [weights[rows].tobytes()],
-                            "ranks": [np.array(ranks, np.uint16).tobytes()],
-                            "levels": [[own[~np.isnan(own)] for own in levels]],
-                        }
-                    )
-
-        return blocks.mapInArrow(index, _INDEX_SCHEMA)
+        return index, _INDEX_SCHEMA
 
     def _scan(self, measurements: Sequence[Efficiencies]) -> tuple[DataFrame, BlockSums]:
         asked, spans = defaultdict(list), []

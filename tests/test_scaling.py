@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from cutsmith.operators.blocks import TASKS_PER_CORE, TrainingBlocks
+from cutsmith.operators.rank_index import RankIndex
 from cutsmith.operators.scoring import score_candidates
 from cutsmith.operators.validation import HeldOut, overlaps
 from cutsmith.operators.working_points import WorkingPoints, selected_rows
@@ -122,6 +123,10 @@ def signal_rows(spark, n_rows):
     return spark.range(n_rows, numPartitions=1).selectExpr("'r' AS region", "'signal' AS cls", "1D AS weight", "id")
 
 
+def test_the_rank_index_is_built_by_one_python_process_per_task(spark):
+    assert physical_plan(RankIndex(signal_rows(spark, 10), ["r"], ["id"])._blocks).count("MapInArrow") == 1
+
+
 def test_candidates_are_scored_by_one_python_process_per_task(spark):
     cuts = "array(struct('id' AS variable, 'less' AS direction, 10D * id AS threshold)) AS cuts"
     candidates = spark.range(3).selectExpr("id AS candidate_id", "'r' AS region", "'t' AS tag", cuts)
