@@ -127,6 +127,18 @@ def test_the_rank_index_is_built_by_one_python_process_per_task(spark):
     assert physical_plan(RankIndex(signal_rows(spark, 10), ["r"], ["id"])._blocks).count("MapInArrow") == 1
 
 
+def test_no_scan_has_to_build_its_blocks_even_if_splits_are_few(spark):
+    rows, read = signal_rows(spark, 100), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    with RankIndex(rows.mapInArrow(count_rows, rows.schema), ["r"], ["id"]):
+        assert read.value == 100
+
+
 def test_candidates_are_scored_by_one_python_process_per_task(spark):
     cuts = "array(struct('id' AS variable, 'less' AS direction, 10D * id AS threshold)) AS cuts"
     candidates = spark.range(3).selectExpr("id AS candidate_id", "'r' AS region", "'t' AS tag", cuts)
