@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from cutsmith.operators.blocks import TASKS_PER_CORE, TrainingBlocks
@@ -127,6 +128,18 @@ def test_the_rank_index_is_built_by_one_python_process_per_task(spark):
     assert physical_plan(RankIndex(signal_rows(spark, 10), ["r"], ["id"])._blocks).count("MapInArrow") == 1
 
 
+def test_a_scan_holds_only_a_few_of_its_blocks_at_once(spark, monkeypatch):
+    def report_largest_batch(batches):
+        yield pa.record_batch({"sums": [[float(max(batch.nbytes for batch in batches)), 1.0, 0.0, 0.0]]})
+
+    monkeypatch.setattr("cutsmith.operators.blocks._task_sums", lambda *_: report_largest_batch)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    with TrainingBlocks(signal_rows(spark, 1_000_000), ["r"], ["id"]) as blocks:
+        (largest,) = blocks.measure([SimpleNamespace(region="r", shape=(1,))])
+    assert 0 < largest[0, 0] < 4_000_000 and spark.conf.get(setting) == before
+
+
 def test_no_scan_has_to_build_its_blocks_even_if_splits_are_few(spark):
     rows, read = signal_rows(spark, 100), spark.sparkContext.accumulator(0)
 
