@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, each as ``f(spark, data_dir)`` over whole tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found."""
-    docs = read_table(spark, data_dir)
-    scanned = scan_secrets(docs, train_randomness(starter_samples(docs)))
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns' whole matches."""
+    docs, patterns = read_table(spark, data_dir), [replace(pattern, whole_match=True) for pattern in PATTERNS]
+    scanned = scan_secrets(docs, train_randomness(starter_samples(docs)), patterns)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

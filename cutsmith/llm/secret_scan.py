@@ -35,12 +35,16 @@ IDENTIFIER_WORDS = """
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A secret is a ``group`` of ``regex`` that has ``min_length`` characters or more. It must end the match."""
+    """A secret is a ``group`` of ``regex`` that has ``min_length`` characters or more. It must end the match.
+
+    Its span is that of the group, or with ``whole_match`` that of all the match, such as a name with its value.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 PATTERNS = (
@@ -131,7 +135,7 @@ def scan_secrets(
 
     Each pattern gives its leftmost matches that do not overlap. The kind "random" is added for every run of at least
     ``min_length`` characters of ``ALPHABET`` that has a letter and scores ``min_log_ratio``, unless a pattern gave just
-    that span. The list is ordered by start, ties in the order of the patterns. There is no shuffle.
+    that secret. The list is ordered by start, ties in the order of the patterns. There is no shuffle.
 
     Every row gets its own result, also a repeated one or one without an id. A null or empty text has an empty list.
     Texts of any length are read whole, and an empty table gives an empty result. A column ``secrets`` is replaced.
@@ -142,31 +146,41 @@ def scan_secrets(
         return token.rlike("[A-Za-z]") & (model.score(token) >= min_log_ratio)
 
     def known_shape(pattern: SecretPattern) -> Column:
-        return _spans(text, pattern.regex, pattern.group, lambda secret: F.length(secret) >= pattern.min_length)
+        return _spans(text, pattern, lambda secret: F.length(secret) >= pattern.min_length)
 
-    random = _spans(text, f"[{ALPHABET}]{{{min_length},}}", 0, looks_random)
-    shaped = F.array(*map(known_shape, patterns)).cast("array<array<struct<start: long, end: long>>>")
-    by_kind = let(shaped, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
-    ranked = F.transform(
-        by_kind, lambda spans, rank: F.transform(spans, lambda span: record(start=span.start, rank=rank, end=span.end))
-    )
+    def with_random(found: Column) -> Column:
+        random = _spans(text, SecretPattern("random", f"[{ALPHABET}]{{{min_length},}}"), looks_random)
+        known = F.transform(F.flatten(found), lambda span: span.withField("lead", F.lit(0)))
+        return F.array_append(found, F.array_except(random, known))
+
+    def with_rank(spans: Column, rank: Column) -> Column:
+        return F.transform(spans, lambda span: record(start=span.start - span.lead, rank=rank, end=span.end))
+
+    shaped = F.array(*map(known_shape, patterns)).cast("array<array<struct<start: long, end: long, lead: int>>>")
+    ranked = F.transform(let(shaped, with_random), with_rank)
     kinds = F.lit([*(pattern.kind for pattern in patterns), "random"])
     in_order = F.sort_array(F.flatten(ranked))
     named = F.transform(in_order, lambda span: record(kind=F.get(kinds, span.rank), start=span.start, end=span.end))
     return docs.withColumn("secrets", named)
 
 
-def _spans(text: Column, regex: str, group: int, accept: Callable[[Column], Column]) -> Column:
-    """The places of a group in all matches. They follow from the lengths of the matches and of the gaps between."""
+def _spans(text: Column, pattern: SecretPattern, accept: Callable[[Column], Column]) -> Column:
+    """The place of the secret in each match, and the ``lead``: how much of the match before it belongs to the span.
+
+    Places follow from the lengths of the matches and of the gaps between.
+    """
+    regex, group = pattern.regex, pattern.group
 
     def place(matches: Column) -> Column:
+        def span(found: Column, end: Column) -> Column:
+            length = F.length(found.secret)
+            lead = F.length(found.match) - length if pattern.whole_match else F.lit(0)
+            return F.when(accept(found.secret), record(start=end - length, end=end, lead=lead))
+
         strides = F.zip_with(F.split(text, regex), matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, F.lit(regex), group) if group else matches
-        spans = F.zip_with(
-            secrets,
-            _running_totals(strides.cast("array<long>"), F.size(matches)),
-            lambda secret, end: F.when(accept(secret), record(start=end - F.length(secret), end=end)),
-        )
+        paired = F.zip_with(matches, secrets, lambda match, secret: record(match=match, secret=secret))
+        spans = F.zip_with(paired, _running_totals(strides.cast("array<long>"), F.size(matches)), span)
         return F.when(F.size(matches) > 0, F.array_compact(spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), place)

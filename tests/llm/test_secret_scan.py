@@ -25,13 +25,14 @@ KINDS = {
 }
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_match=False):
     found = [
-        (kind, *match.span(group), least)
+        (kind, *match.span(0 if whole_match else group))
         for kind, (regex, group, least) in KINDS.items()
         for match in re.finditer(regex, text)
+        if len(match[group]) >= least
     ]
-    return sorted(((kind, start, end) for kind, start, end, least in found if end - start >= least), key=lambda s: s[1])
+    return sorted(found, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,7 @@ def model(spark):
 def test_the_query_finds_the_pattern_spans_and_leaves_prose_alone(spark, data_dir):
     expected = []
     for no, text in sorted(stored(data_dir)):
-        spans = pattern_spans(text or "")
+        spans = pattern_spans(text or "", whole_match=True)
         spelled = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         expected.append((no, *counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled))
@@ -51,6 +52,14 @@ def test_the_query_finds_the_pattern_spans_and_leaves_prose_alone(spark, data_di
     assert rows_of(found) == expected
 
 
+def test_the_query_spans_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    texts = ['😀 Token: "hunter22"', "password=short", "api_key=" + "0a" * 12]
+    documents(spark, *texts).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    spans = ["assign:2:18", "", "assign:0:32,hex:8:32"]
+    expected = [(no, hashlib.sha256(own.encode()).hexdigest(), own) for no, own in enumerate(spans)]
+    assert rows_of(queries.secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == expected
+
+
 def test_positions_equal_python_matches_in_tangled_text(spark, model):
     draw = random.Random(5)
     parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "😀", "é", "AKIA", "A1B2C3D4", "0123456789ab", "\n"]
