@@ -3,22 +3,25 @@
 Lines meet on the blocks of their SimHash. A line that allows just one edit is too short for that, and meets others on
 itself less each word in turn. Lines that meet are linked if their edit similarity is high enough, and each connected
 group keeps one occurrence. Only hashes are shuffled to find the lines that meet, and then only those lines' words.
+An exhaustive search follows that with an exact join between the groups, which finds every link that is still missing.
 """
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutsmith.functions import sql
-from cutsmith.llm.components import connected_components
+from cutsmith.llm.components import connected_components, with_roots
 from cutsmith.llm.frames import BROADCAST_ITEMS, broadcast_if_few, join_fields, let, record, shuffle_partitions
 from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.simhash import with_blocks
 from cutsmith.operators.joins import join_counted
 
 _PLACE = "struct(doc_id, text_hash, line_no)"
+_SKETCH = "struct(length, n_shared, n_from_key, masks) AS sketch"
 _WITHOUT_GAP = "xxhash64(concat_ws(' ', slice(words, 1, gap), slice(words, gap + 2, length)))"
 # A letter of the scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
@@ -30,6 +33,8 @@ _SLICE_LINES = 1000
 _MASKS = 8
 # Where rows are narrow and cheap to shuffle, only this many of the most frequent keys are broadcast.
 _FREQUENT_KEYS = 10_000
+# The exhaustive search shuffles its runs of words in this many parts, each of which frees the disk for the next.
+_PASSES = 5
 
 
 @dataclass(frozen=True)
@@ -40,8 +45,8 @@ class LineSettings:
 
     A line is looked up by ``n_blocks`` blocks of its SimHash, and similar lines that share one always end in the same
     group. Where more than ``max_paired`` lines share a block, they are paired by their rarest words, which changes
-    only the cost. Some pairs near the limit of similarity share no block. An ``exhaustive`` search finds those too, but
-    shuffles about a row for every word, and takes quadratic time among lines that share a phrase without being similar.
+    only the cost. Some pairs near the limit of similarity share no block. An ``exhaustive`` search finds those too, so
+    its groups are those of comparing all pairs, but it shuffles about a row for every word.
     """
 
     min_percent: int = 80
@@ -68,17 +73,9 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     """
     with Scratch(docs.sparkSession) as scratch:
         occurrences = scratch.table(_occurrences(docs, settings))
-        lines = scratch.table(_lines_that_meet(occurrences, settings, scratch))
-        contents = _with_words(lines if settings.exhaustive else lines.where("size(shared) > 0"), docs, scratch)
-
-        members = lines.selectExpr("line", "typicality", "length", "0 AS at", "explode(shared) AS bucket")
-        members = members.selectExpr("*", "bucket != line AS is_block")
+        grouped = _grouped_by_blocks(occurrences, docs, settings, scratch)
         if settings.exhaustive:
-            members = members.unionByName(_word_runs(contents, settings))
-        roots = _roots(members, contents.select("line", "content"), settings, scratch)
-
-        rooted = lines.join(roots, "line", "left")
-        grouped = scratch.table(rooted.selectExpr("line", "first", "copies", "nvl(root, line) AS group"))
+            grouped = _completed(grouped, docs, settings, scratch)
         firsts = grouped.groupBy("group").agg(F.min("first").alias("keeper"), F.sum("copies").alias("n"))
         keepers = join_counted(grouped, scratch.table(firsts.where("n > 1")), "group", "n", "inner", _FREQUENT_KEYS)
         keepers = scratch.table(keepers.select("line", "copies", "keeper"))
@@ -101,18 +98,21 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     ).drop(removal)
 
 
-def _occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
-    """The ``place``, hash ``line``, ``length`` and ``buckets`` of every line that has a letter or digit."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The ``place``, hash ``line`` and normalised ``content`` of every line that has a letter or digit."""
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
     lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     lines = _normalised(lines.where(F.col("content").rlike(r"\p{LD}")))
-    lines = lines.selectExpr(f"{_PLACE} AS place", "xxhash64(content) AS line", "content")
+    return lines.selectExpr(f"{_PLACE} AS place", "xxhash64(content) AS line", "content")
+
 
+def _occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
+    """The ``place``, hash ``line``, ``length`` and ``buckets`` of every line that has a letter or digit."""
     less_one_word = sql.let(f"transform(words, (word, gap) -> {_WITHOUT_GAP})", words="split(content, ' ')")
     longest_partner = f"(length * 100L div {settings.min_percent})"
-    needs_blocks = "false" if settings.exhaustive else f"{_allowed(longest_partner, settings)} > 1"
+    needs_blocks = f"{_allowed(longest_partner, settings)} > 1"
     buckets = f"IF({_allowed('length', settings)} = 1, {less_one_word}, array()) || IF({needs_blocks}, blocks, array())"
-    hashed = with_blocks(lines, settings.n_blocks)
+    hashed = with_blocks(_lines(docs), settings.n_blocks)
     return hashed.selectExpr("place", "line", "length", f"{buckets} AS buckets")
 
 
@@ -126,7 +126,18 @@ def _normalised(lines: DataFrame) -> DataFrame:
     return lowered.withColumn("content", F.trim(cleaned))
 
 
-def _lines_that_meet(occurrences: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+def _grouped_by_blocks(occurrences: DataFrame, docs: DataFrame, settings: LineSettings, result: Scratch) -> DataFrame:
+    """Each ``line`` that meets another or has ``copies``, its ``first`` place, and its ``group``'s least line."""
+    with Scratch(docs.sparkSession) as scratch:
+        lines = scratch.table(_lines_that_meet(occurrences, scratch))
+        contents = _with_words(lines.where("size(shared) > 0"), docs, scratch)
+        members = lines.selectExpr("line", "typicality", "length", "explode(shared) AS bucket")
+        roots = _roots(members.selectExpr("*", "bucket != line AS is_block"), contents, settings, scratch)
+        rooted = lines.join(roots, "line", "left")
+        return result.table(rooted.selectExpr("line", "first", "copies", "nvl(root, line) AS group"))
+
+
+def _lines_that_meet(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``line`` that has ``copies`` or is in buckets ``shared`` with other lines, and its ``first`` place.
 
     Its ``typicality`` is its copies times the mean size of its buckets: greatest for the original of many variants.
@@ -134,7 +145,7 @@ def _lines_that_meet(occurrences: DataFrame, settings: LineSettings, scratch: Sc
     spread = occurrences.selectExpr("*", "size(buckets) AS n_buckets", "explode(array_append(buckets, line)) AS bucket")
     summary = (F.count("*").alias("n"), F.min("line").alias("least"), F.expr("min(line) < max(line) AS mixed"))
     # A large bucket is listed even if it has just one line, so that the join knows of every hot key.
-    wanted = f"mixed OR n > {_SLICE_LINES} OR least = bucket AND n > {0 if settings.exhaustive else 1}"
+    wanted = f"mixed OR n > {_SLICE_LINES} OR least = bucket AND n > 1"
     sizes = scratch.table(spread.groupBy("bucket").agg(*summary).where(wanted).drop("least"))
     return (
         join_counted(spread, sizes, "bucket", "n", "inner", BROADCAST_ITEMS)
@@ -149,13 +160,13 @@ def _lines_that_meet(occurrences: DataFrame, settings: LineSettings, scratch: Sc
 
 
 def _with_words(lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``line``, its ``typicality`` and its normalised ``content``, read again from its first occurrence."""
-    listed = F.expr("collect_list(struct(first.line_no, line, typicality)) AS lines")
+    """Each ``line`` and its normalised ``content``, read again from its first occurrence."""
+    listed = F.expr("collect_list(struct(first.line_no, line)) AS lines")
     wanted = broadcast_if_few(lines.groupBy("first.doc_id", "first.text_hash").agg(listed), lines)
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
     joined, own = join_fields(docs.select("doc_id", "text"), wanted, **keys)
     split = joined.where(F.col(own).isNotNull()).select(f"{own}.lines", F.split("text", "\n").alias("old"))
-    found = split.selectExpr("inline(lines)", "old").selectExpr("line", "typicality", "old[line_no] AS content")
+    found = split.selectExpr("inline(lines)", "old").selectExpr("line", "old[line_no] AS content")
     contents = scratch.table(_normalised(found))
     # Only a document that is listed twice gives a line twice.
     return contents if contents.count() == lines.count() else scratch.table(contents.distinct())
@@ -166,32 +177,16 @@ def _allowed(length: str, settings: LineSettings) -> str:
     return f"int({length} * {100 - settings.min_percent}L div 100)"
 
 
-def _word_runs(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """As ``bucket``, a hash of each run of a line's words that ``is_block`` of it, or may be one of a similar line.
+def _verified(pairs: DataFrame, contents: DataFrame, words: str, settings: LineSettings) -> DataFrame:
+    """The pairs of lines ``x`` and ``y`` that are similar, once each as ``a`` and ``b``.
 
-    A line that may have ``k > 1`` edits gets ``k + 1`` blocks of neighbouring words. A similar line that is no longer
-    has one of them unedited and near the same place (Li, Deng, Wang and Feng, 2011).
+    Other columns of ``contents`` come along, ending in ``_a`` and ``_b``. ``words`` is SQL for those of side ``{}``.
     """
-
-    def block_width(length: str) -> str:
-        return f"int({length} div ({_allowed(length, settings)} + 1))"
-
-    split = lines.selectExpr("*", "split(content, ' ') AS words").withColumn("length", F.size("words"))
-    partners = f"sequence(length, int(length * 100L div {settings.min_percent}))"
-    partners = f"filter({partners}, n -> {_allowed('n', settings)} != 1)"
-    runs = split.selectExpr("*", f"explode(array_distinct(transform({partners}, n -> {block_width('n')}))) AS width")
-    runs = runs.where("width <= length").selectExpr("*", "explode(sequence(0, length - width)) AS at")
-    edits = _allowed("length", settings)
-    is_block = f"{edits} != 1 AND width = {block_width('length')} AND at % width = 0 AND at div width <= {edits}"
-    own = ("line", "typicality", "length")
-    return runs.selectExpr(*own, "at", f"{is_block} AS is_block", "xxhash64(slice(words, at + 1, width)) AS bucket")
-
-
-def _in_reach(block: str, run: str, settings: LineSettings) -> str:
-    """Whether a block's line is at least as long as that of an equal run, and its edits can make the two line up."""
-    shift = f"({block}.at - {run}.at)"
-    needed = f"abs({shift}) + abs({block}.length - {run}.length - {shift})"
-    return f"{run}.length <= {block}.length AND {needed} <= {_allowed(f'{block}.length', settings)}"
+    both = pairs.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+    for side in "ab":
+        names = (side if name == "line" else f"{name}_{side}" for name in contents.columns)
+        both = both.join(contents.toDF(*names).hint("merge"), side)
+    return both.where(_is_similar(F.expr(words.format("a")), F.expr(words.format("b")), settings.min_percent))
 
 
 def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
@@ -200,42 +195,37 @@ def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
     Every line is first compared with the most typical line that has its bucket as a block, which connects a crowd of
     variants in linear time. Only the strays that this leaves are compared with the bucket's other lines. A crowded
     bucket with strays is divided by narrower keys, whose lines meet their leader and then all that are still apart.
+    An exhaustive search takes that last step later, for all lines at once.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
-        for side in "ab":
-            both = both.join(contents.toDF(side, f"words_{side}").hint("merge"), side)
-        is_similar = _is_similar(F.split("words_a", " "), F.split("words_b", " "), settings.min_percent)
-        return both.where(is_similar).select("a", "b")
-
-    def may_link(block: str, stands_for_many: str) -> str:
-        """A line that stands for many may match at another place too, so only the lengths can rule a pair out."""
-        allowed = _allowed(f"greatest({block}.length, run.length)", settings)
-        lengths_fit = f"abs({block}.length - run.length) <= {allowed}"
-        return f"x != y AND if({stands_for_many}, {lengths_fit}, {_in_reach(block, 'run', settings)})"
-
-    leader = F.expr("max(struct(typicality, line, length, at)) FILTER (WHERE is_block) AS leader")
+        return _verified(pairs, contents, "split(content_{}, ' ')", settings).select("a", "b")
+
+    def may_link(other_length: str) -> str:
+        return f"x != y AND abs({other_length} - length) <= {_allowed(f'greatest({other_length}, length)', settings)}"
+
+    leader = F.expr("max(struct(typicality, line, length)) FILTER (WHERE is_block) AS leader")
     leaders = members.groupBy("bucket").agg(leader, F.count_if("is_block").alias("n_blocks"), F.count("*").alias("n"))
     leaders = scratch.table(leaders.where("n > 1 AND n_blocks > 0"))
     followers = join_counted(members, leaders, "bucket", "n", "inner", _FREQUENT_KEYS).where("line != leader.line")
-    followers = scratch.table(followers.selectExpr("* EXCEPT (length, at)", "struct(length, at) AS run"))
-    led = followers.selectExpr("*", "leader.line AS x", "line AS y").where(may_link("leader", "n_blocks > 1"))
+    followers = scratch.table(followers)
+    led = followers.selectExpr("*", "leader.line AS x", "line AS y").where(may_link("leader.length"))
     by_leader = scratch.table(verified(led))
 
     rest = followers.where("n_blocks > 1 AND n > 2")
     rest = rest.selectExpr("*", "least(line, leader.line) AS a", "greatest(line, leader.line) AS b")
     rest = rest.join(by_leader.withColumn("linked", F.lit(True)), ["a", "b"], "left").selectExpr(
-        *("bucket", "line", "typicality", "run", "is_block", "linked IS NULL AS stray"),
+        *("bucket", "line", "typicality", "length", "is_block", "linked IS NULL AS stray"),
         f"n > {settings.max_paired} AND {not settings.exhaustive} AS crowded",
         f"ceil(n / {_SLICE_LINES}) AS n_slices",
     )
     rest = scratch.table(rest)
     blocks = rest.where("is_block AND NOT crowded").withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
     sides = "explode(array_distinct(array(true, NOT stray))) AS stray"
-    blocks = blocks.selectExpr("bucket", "slice", sides, "line AS x", "run AS block")
-    runs = rest.where("NOT crowded").selectExpr("bucket", "pmod(line, n_slices) AS slice", "stray", "line AS y", "run")
-    met = blocks.join(runs, ["bucket", "slice", "stray"]).where(may_link("block", "false")).select("x", "y")
+    blocks = blocks.selectExpr("bucket", "slice", sides, "line AS x", "length AS block_length")
+    others = rest.where("NOT crowded").withColumn("slice", F.expr("pmod(line, n_slices)"))
+    others = others.selectExpr("bucket", "slice", "stray", "line AS y", "length")
+    met = blocks.join(others, ["bucket", "slice", "stray"]).where(may_link("block_length")).select("x", "y")
 
     def connected(links: DataFrame) -> DataFrame:
         return connected_components(links, scratch).toDF("line", "root")
@@ -244,21 +234,20 @@ def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
         return connected(by_leader.union(verified(met)))
     keys = scratch.table(_narrow_keys(rest.where("crowded"), contents, settings, scratch))
     roots = connected(by_leader.union(verified(met.union(_pairs_with_leaders(keys, settings, scratch)))))
-    bridges = scratch.table(verified(_pairs_across_groups(keys, roots, settings, scratch)))
+    if settings.exhaustive:
+        return roots
+    grouped = scratch.table(keys.join(roots, "line", "left").selectExpr("*", "nvl(root, line) AS group"))
+    bridges = scratch.table(verified(_pairs_across_groups(grouped, settings, scratch)))
     return roots if bridges.isEmpty() else connected(roots.union(bridges))
 
 
 def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
     """Rows of ``key``, ``line``, ``typicality`` and ``sketch``. Similar lines in a bucket with strays share a key.
 
-    Where one edit is allowed, the key is its place. Otherwise the rarest word that two similar lines have in common
-    follows only words that need an edit, so it is among the first few of both (Chaudhuri, Ganti and Kaushik, 2006).
-    Words are counted per bucket, which puts the phrase that crowds it last.
-
-    A sketch has the line's ``length``, the number ``n_shared`` and the ``masks`` of its words that recur in the bucket,
-    and ``n_from_key``, how many of those at most are no rarer than the key.
+    Where one edit is allowed, the key is its place. Otherwise the keys are the line's rarest words, counted per bucket,
+    which puts the phrase that crowds it last.
     """
-    is_short = F.expr(f"{_allowed('max(run.length)', settings)} <= 1 AS is_short")
+    is_short = F.expr(f"{_allowed('max(length)', settings)} <= 1 AS is_short")
     buckets = crowds.groupBy("bucket").agg(is_short, F.count("*").alias("n"), F.bool_or("stray").alias("has_strays"))
     members = join_counted(crowds, scratch.table(buckets.where("has_strays")), "bucket", "n", "inner", _FREQUENT_KEYS)
     listed = members.groupBy("line", "typicality").agg(F.expr("collect_list(struct(bucket, is_short)) AS buckets"))
@@ -272,12 +261,25 @@ def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings,
     by_gap = lines.where("is_short").selectExpr(*own, *unbounded, f"explode({gaps}) AS mark")
 
     words = lines.where("NOT is_short").selectExpr(*own, "explode(words) AS word")
-    words = words.selectExpr(*own, "xxhash64(bucket, word) AS mark")
+    by_word = _rarest_words(words.selectExpr(*own, "xxhash64(bucket, word) AS mark"), settings, scratch)
+    return by_word.unionByName(by_gap).selectExpr("xxhash64(bucket, mark) AS key", "line", "typicality", _SKETCH)
+
+
+def _rarest_words(words: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """Of a row for each word's ``mark``, keep the rarest of each line, and add the fields of a sketch.
+
+    The rarest word that two similar lines have in common follows only words that need an edit, so it is among the
+    first few of both (Chaudhuri, Ganti and Kaushik, 2006).
+
+    A sketch has the line's ``length``, the number ``n_shared`` and the ``masks`` of its words that recur, and
+    ``n_from_key``, how many of those at most are no rarer than the key.
+    """
+    own = words.drop("mark").columns
     counts = scratch.table(words.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"))
     bit = "shiftleft(1L, int(mark & 63))"
     masks = sql.array(f"bit_or(IF(pmod(mark div 64, {_MASKS}) = {no}, {bit}, 0L))" for no in range(_MASKS))
     rarest = "array_distinct(slice(marks, 1, greatest(n_keys, 0)))"
-    by_word = (
+    return (
         join_counted(words, counts, "mark", "n", "inner", BROADCAST_ITEMS)
         .groupBy(*own)
         .agg(F.expr("sort_array(collect_list(struct(n, mark))).mark AS marks"), F.expr(f"{masks} AS masks"))
@@ -285,8 +287,6 @@ def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings,
         .selectExpr(*own, "size(marks) AS n_shared", "masks", f"posexplode({rarest}) AS (rank, mark)")
         .selectExpr("* EXCEPT (rank)", "n_shared - rank AS n_from_key")
     )
-    sketch = "struct(length, n_shared, n_from_key, masks) AS sketch"
-    return by_word.unionByName(by_gap).selectExpr("xxhash64(bucket, mark) AS key", "line", "typicality", sketch)
 
 
 def _may_be_similar(a: str, b: str, settings: LineSettings) -> str:
@@ -309,12 +309,11 @@ def _pairs_with_leaders(keys: DataFrame, settings: LineSettings, scratch: Scratc
     return led.selectExpr("leader.line AS x", "line AS y")
 
 
-def _pairs_across_groups(keys: DataFrame, roots: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
-    """All lines ``x`` and ``y`` that share a narrow key and may be similar, but have different roots.
+def _pairs_across_groups(grouped: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """All lines ``x`` and ``y`` that share a ``key`` and may be similar by their ``sketch``, but not a ``group``.
 
     The largest group of a key is its host, and is on one side of the join only, so a crowd never meets itself.
     """
-    grouped = scratch.table(keys.join(roots, "line", "left").selectExpr("*", "nvl(root, line) AS group"))
     host = F.expr("max_by(group, struct(count, group)) AS host")
     hosts = grouped.groupBy("key", "group").count().groupBy("key")
     hosts = hosts.agg(host, F.sum("count").alias("n"), F.count("*").alias("n_groups")).where("n_groups > 1")
@@ -324,11 +323,78 @@ def _pairs_across_groups(keys: DataFrame, roots: DataFrame, settings: LineSettin
         "key", "explode(sequence(0, n_slices - 1)) AS slice", "line AS x", "group AS guest", "sketch AS guest_sketch"
     )
     others = apart.selectExpr("key", "pmod(line, n_slices) AS slice", "line AS y", "group", "host", "sketch")
-    met = others.repartition(shuffle_partitions(keys), "key", "slice").join(guests.hint("merge"), ["key", "slice"])
+    met = others.repartition(shuffle_partitions(grouped), "key", "slice").join(guests.hint("merge"), ["key", "slice"])
     met = met.where(f"(group = host OR guest < group) AND {_may_be_similar('guest_sketch', 'sketch', settings)}")
     return met.select("x", "y")
 
 
+def _completed(grouped: DataFrame, docs: DataFrame, settings: LineSettings, result: Scratch) -> DataFrame:
+    """Merge the groups, and the lines outside them, that any two similar lines link. Words count by 64-bit hash."""
+    with Scratch(docs.sparkSession) as scratch:
+        hashed = _lines(docs).withColumn("words", F.expr("transform(split(content, ' '), word -> xxhash64(word))"))
+        lines = hashed.groupBy("line").agg(*sql.named(first="min(place)", copies="count(*)", words="first(words)"))
+        lines = lines.join(grouped.selectExpr("line", "group AS known").hint("merge"), "line", "left")
+        lines = scratch.table(lines.selectExpr("*", "nvl(known, line) AS group", "size(words) AS length"))
+
+        suspects = scratch.table(lines.join(_shared_runs(lines, settings, scratch).hint("merge"), "line"))
+        pairs = _pairs_across_groups(scratch.table(_run_keys(suspects, settings, scratch)), settings, scratch)
+        bridges = _verified(pairs, suspects.select("line", "group", "words"), "words_{}", settings)
+        roots = with_roots(connected_components(bridges.select("group_a", "group_b"), scratch)).toDF("group", "root")
+        merged = lines.join(roots, "group", "left").selectExpr("line", "first", "copies", "nvl(root, known) AS group")
+        return result.table(merged.where("group IS NOT NULL"))
+
+
+def _shared_runs(lines: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """Each ``line`` that may link with another group, by which rare ``runs``, and whether by a ``common`` one.
+
+    A line that may have ``k`` edits has ``k + 1`` segments of neighbouring words. A similar line that is no longer has
+    one of them unedited, as a run of words near the same place (Li, Deng, Wang and Feng, 2011).
+    """
+
+    def width(length: str) -> str:
+        return f"int({length} div ({_allowed(length, settings)} + 1))"
+
+    def hashed(places: DataFrame) -> DataFrame:
+        return places.selectExpr("xxhash64(slice(words, at + 1, width)) AS run", "line", "group", "length", "at")
+
+    edits = _allowed("length", settings)
+    segments = lines.where(f"{edits} > 0").selectExpr("*", f"{width('length')} AS width")
+    segments = segments.selectExpr("*", f"explode(sequence(0, {edits} * width, width)) AS at")
+    partners = f"filter(sequence(length, int(length * 100L div {settings.min_percent})), n -> {width('n')} < n)"
+    runs = lines.selectExpr("*", f"explode_outer(array_distinct(transform({partners}, n -> {width('n')}))) AS width")
+    runs = runs.where("width <= length").selectExpr("*", "explode(sequence(0, length - width)) AS at")
+
+    shift = "(greatest(earliest, least(latest, at)) - at)"
+    in_reach = f"length <= longer AND abs({shift}) + abs(longer - length - {shift}) <= {_allowed('longer', settings)}"
+
+    def meet(part: int) -> DataFrame:
+        in_part = f"pmod(words[at] ^ shiftright(words[at + width - 1], 1), {_PASSES}) = {part}"
+        # A crowd of variants shrinks to a few rows, so its runs are not held against each of its lines.
+        held = hashed(segments.where(in_part)).groupBy("run", "group", "length").agg(F.min("at"), F.max("at"))
+        held = held.toDF("segment", "holder", "longer", "earliest", "latest").hint("merge")
+        meets = F.expr(f"run = segment AND group != holder AND {in_reach}")
+        return scratch.table(hashed(runs.where(in_part)).join(held, meets, "semi").select("run", "line", "group"))
+
+    met = reduce(DataFrame.union, map(meet, range(_PASSES)))
+    counts = met.groupBy("run").agg(*sql.named(n="count(*)", common=f"count(DISTINCT group) > {_SLICE_LINES}"))
+    holders = hashed(segments).select("run", "line").union(met.drop("group"))
+    holders = join_counted(holders, scratch.table(counts), "run", "n", "inner").groupBy("line")
+    return holders.agg(*sql.named(runs="collect_set(run) FILTER (WHERE NOT common)", common="bool_or(common)"))
+
+
+def _run_keys(suspects: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """Rows of ``key``, ``line``, ``group`` and ``sketch``. A run is a key, and rare words stand in for common runs."""
+    own = ("line", "group", "length")
+    with_bit = f"IF(shiftright(word, 6) & {_MASKS - 1} = no, mask | shiftleft(1L, int(word & 63)), mask)"
+    masks = f"transform(sequence(0L, {_MASKS - 1}L), no -> aggregate(words, 0L, (mask, word) -> {with_bit})) AS masks"
+    keys = suspects.selectExpr(*own, "runs", "length AS n_shared", "length AS n_from_key", masks)
+    keys = keys.selectExpr("* EXCEPT (runs)", "explode(runs) AS mark")
+    if not (crowd := suspects.where("common")).isEmpty():
+        words = crowd.repartition(shuffle_partitions(crowd), "line").selectExpr(*own, "explode(words) AS mark")
+        keys = keys.unionByName(_rarest_words(words, settings, scratch))
+    return keys.selectExpr("mark AS key", "line", "group", _SKETCH)
+
+
 def _edits(a: Column, b: Column, limit: Column) -> Column:
     """The edit distance of two lists of words, or -1 if it is above the limit.
 

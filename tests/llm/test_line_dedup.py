@@ -136,6 +136,20 @@ def test_crowded_buckets_are_grouped_as_by_all_pairs(spark, monkeypatch, large_c
     assert kept == sorted(set(smallest_reachable(range(len(lines)), links).values()))
 
 
+def test_twins_that_share_only_a_common_run_of_words_are_found(spark, monkeypatch, large_corpus_plans):
+    monkeypatch.setattr("cutsmith.llm.line_dedup._SLICE_LINES", 10)
+
+    # Made up for the test: a twin differs in all long words, one of which spoils every segment but the first.
+    def line(no, side):
+        middle = (f"a{no} {word} b{no} c{no}" for word in words(13, f"{side} {no}"))
+        return " ".join(["it is as if", *middle, *(f"{letter}{no}" for letter in "defghijkl")])
+
+    texts = [line(no, side) for side in ("original", "twin") for no in range(20)]
+    docs = documents(spark, *texts, texts[-1], None, "", "one", "One.")
+    result = drop_repeated_lines(docs, LineSettings(exhaustive=True))
+    assert [n for _, n in rows_of(result, "doc_id", "n_removed_lines")] == [0] * 20 + [1] * 21 + [0, 0, 0, 1]
+
+
 def test_lines_without_spaces_match_fuzzily(spark):
     line = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 80)))
     docs = documents(spark, line, f"{line[:30]}改{line[31:]}。", line[::-1])
