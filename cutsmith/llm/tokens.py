@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from cutsmith.llm.frames import map_rows
 from cutsmith.llm.words import alphabet, as_bytes, bounds_of, hash_ranges, ranges
 
 # Ids travel between tasks as the bytes of little-endian unsigned 32-bit integers.
@@ -63,8 +64,9 @@ class Encoder:
         # A worker keeps its copy of a broadcast between tasks, and with it the loaded tokenizer and the known words.
         self._state = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
         self._ends_in_space = _white_space_endings()
-        self.largest_id = max(end_id, *self._library().get_vocab().values())
-        self._by_word = _encodes_words_apart(json.loads(self._library().to_str()))
+        # The workers load the tokenizer anyway, so one of them describes it and the driver is spared its memory.
+        described = map_rows(spark.range(1, numPartitions=1), "largest_id long, by_word boolean", self._describe)
+        [(self.largest_id, self._by_word)] = described.collect()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids. A null text is empty."""
@@ -82,6 +84,10 @@ class Encoder:
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
+    def _describe(self, _row: dict) -> list[tuple[int, bool]]:
+        library = self._library()
+        return [(max(self.end_id, *library.get_vocab().values()), _encodes_words_apart(json.loads(library.to_str())))]
+
     def _word_cuts(self, data: bytes) -> np.ndarray:
         """The places of the blanks that do not follow white space, and of the stops that follow a letter."""
         padded = b"  " + data
