@@ -22,7 +22,8 @@ from cutsmith.operators.joins import join_counted
 
 _PLACE = "struct(doc_id, text_hash, line_no)"
 _SKETCH = "struct(length, n_shared, n_from_key, masks) AS sketch"
-_WITHOUT_GAP = "xxhash64(concat_ws(' ', slice(words, 1, gap), slice(words, gap + 2, length)))"
+_AROUND_GAP = "substring_index(content, ' ', gap), substring_index(content, ' ', gap + 1 - length)"
+_WITHOUT_GAP = f"xxhash64(trim(concat_ws(' ', {_AROUND_GAP})))"
 # A letter of the scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 # Characters that need no normalising. They are spelled out, since Java tests a list of them faster than ranges.
@@ -102,13 +103,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     """The ``place``, hash ``line`` and normalised ``content`` of every line that has a letter or digit."""
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
     lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    lines = _normalised(lines.where(F.col("content").rlike(r"\p{LD}")))
+    # A line that begins with an ASCII letter need not be decoded for the pattern.
+    content = F.col("content")
+    lines = _normalised(lines.where(content.between("A", "Z") | content.between("a", "z") | content.rlike(r"\p{LD}")))
     return lines.selectExpr(f"{_PLACE} AS place", "xxhash64(content) AS line", "content")
 
 
 def _occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """The ``place``, hash ``line``, ``length`` and ``buckets`` of every line that has a letter or digit."""
-    less_one_word = sql.let(f"transform(words, (word, gap) -> {_WITHOUT_GAP})", words="split(content, ' ')")
+    less_one_word = f"transform(array_repeat(0, length), (unused, gap) -> {_WITHOUT_GAP})"
     longest_partner = f"(length * 100L div {settings.min_percent})"
     needs_blocks = f"{_allowed(longest_partner, settings)} > 1"
     buckets = f"IF({_allowed('length', settings)} = 1, {less_one_word}, array()) || IF({needs_blocks}, blocks, array())"
@@ -253,7 +256,7 @@ def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings,
     listed = members.groupBy("line", "typicality").agg(F.expr("collect_list(struct(bucket, is_short)) AS buckets"))
     lines = scratch.table(listed.join(contents.hint("merge"), "line"))
     lines = lines.repartition(shuffle_partitions(lines), "line").withColumn("words", F.split("content", " "))
-    lines = lines.selectExpr("line", "typicality", "words", "size(words) AS length", "inline(buckets)")
+    lines = lines.selectExpr("line", "typicality", "content", "words", "size(words) AS length", "inline(buckets)")
     own = ("bucket", "line", "typicality", "length")
 
     gaps = f"IF(bucket = line, sequence(0, length), filter(sequence(0, length - 1), gap -> {_WITHOUT_GAP} = bucket))"

@@ -44,7 +44,7 @@ def simhash_blocks(features: str, n_blocks: int) -> str:
     Blocks are ranked by the lower half of their first voter, so similar lines choose alike among those that they share.
     """
     ranked = f"sort_array(transform({features}, (voter, at) -> shiftleft(voter, 32) | at))"
-    chosen = f"transform(slice({ranked}, 1, {n_blocks}), rank -> int(rank & {2**32 - 1}L))"
-    majority = "(ring[at] & ring[at + 1]) | (ring[at + 2] & (ring[at] | ring[at + 1]))"
-    ring = f"concat({features}, slice({features}, 1, 2), slice({features}, 1, 1))"
-    return let(f"transform({chosen}, at -> {majority})", ring=ring)
+    # Items are picked by index, since Spark does not compile a slice or concat in a lambda, and boxes all their items.
+    chosen = f"transform(array_repeat(0, least(n, {n_blocks})), (unused, no) -> int(ranked[no] & {2**32 - 1}L))"
+    a, b, c = (f"{features}[{at}]" for at in ("at", "(at + 1) % n", "(at + 2) % n"))
+    return let(f"transform({chosen}, at -> ({a} & {b}) | ({c} & ({a} | {b})))", n=f"size({features})", ranked=ranked)

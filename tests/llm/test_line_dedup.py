@@ -7,7 +7,7 @@ from itertools import chain, combinations
 import regex
 
 from cutsmith.llm import queries
-from cutsmith.llm.line_dedup import LineSettings, drop_repeated_lines
+from cutsmith.llm.line_dedup import LineSettings, _occurrences, drop_repeated_lines
 from cutsmith.llm.simhash import simhash_blocks
 from tests.llm.support import documents, edited, levenshtein, prose, smallest_reachable, stored, twins_in_a_crowd, words
 from tests.support import rows_of
@@ -106,6 +106,17 @@ def test_each_bit_of_a_block_is_the_majority_of_its_own_features(spark):
         assert sorted(block % 2**64 for block in blocks) == sorted(expected)
 
 
+def test_lines_are_hashed_without_copying_their_lists(spark, capsys):
+    short = words(5, 1)
+    lines = [short, *(short[:gap] + short[gap + 1 :] for gap in range(5))]
+    hashed = _occurrences(documents(spark, *map(" ".join, lines)), LineSettings())
+    whole, *shortened = hashed.orderBy("place").collect()
+    assert whole.buckets == [row.line for row in shortened]
+    hashed.explain()
+    plan = capsys.readouterr().out
+    assert "AS buckets" in plan and "slice(" not in plan
+
+
 def test_simhash_finds_nine_in_ten_of_the_variants_that_the_exhaustive_search_finds(spark, plain_dir):
     lines = [line for _, text in stored(plain_dir) for line in map(normalised, (text or "").split("\n")) if line]
     docs, n_copies = queries.read_table(spark, plain_dir), len(lines) - len(set(lines))
