@@ -198,7 +198,7 @@ def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
     Every line is first compared with the most typical line that has its bucket as a block, which connects a crowd of
     variants in linear time. Only the strays that this leaves are compared with the bucket's other lines. A crowded
     bucket with strays is divided by narrower keys, whose lines meet their leader and then all that are still apart.
-    An exhaustive search takes that last step later, for all lines at once.
+    An exhaustive search leaves the strays of crowded buckets for later, when it takes all lines at once.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
     rest = rest.selectExpr("*", "least(line, leader.line) AS a", "greatest(line, leader.line) AS b")
     rest = rest.join(by_leader.withColumn("linked", F.lit(True)), ["a", "b"], "left").selectExpr(
         *("bucket", "line", "typicality", "length", "is_block", "linked IS NULL AS stray"),
-        f"n > {settings.max_paired} AND {not settings.exhaustive} AS crowded",
+        f"n > {settings.max_paired} AS crowded",
         f"ceil(n / {_SLICE_LINES}) AS n_slices",
     )
     rest = scratch.table(rest)
@@ -233,12 +233,10 @@ def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
     def connected(links: DataFrame) -> DataFrame:
         return connected_components(links, scratch).toDF("line", "root")
 
-    if rest.where("crowded AND stray").isEmpty():
+    if settings.exhaustive or rest.where("crowded AND stray").isEmpty():
         return connected(by_leader.union(verified(met)))
     keys = scratch.table(_narrow_keys(rest.where("crowded"), contents, settings, scratch))
     roots = connected(by_leader.union(verified(met.union(_pairs_with_leaders(keys, settings, scratch)))))
-    if settings.exhaustive:
-        return roots
     grouped = scratch.table(keys.join(roots, "line", "left").selectExpr("*", "nvl(root, line) AS group"))
     bridges = scratch.table(verified(_pairs_across_groups(grouped, settings, scratch)))
     return roots if bridges.isEmpty() else connected(roots.union(bridges))
@@ -340,18 +338,54 @@ def _completed(grouped: DataFrame, docs: DataFrame, settings: LineSettings, resu
         lines = scratch.table(lines.selectExpr("*", "nvl(known, line) AS group", "size(words) AS length"))
 
         suspects = scratch.table(lines.join(_shared_runs(lines, settings, scratch).hint("merge"), "line"))
-        pairs = _pairs_across_groups(scratch.table(_run_keys(suspects, settings, scratch)), settings, scratch)
-        bridges = _verified(pairs, suspects.select("line", "group", "words"), "words_{}", settings)
-        roots = with_roots(connected_components(bridges.select("group_a", "group_b"), scratch)).toDF("group", "root")
-        merged = lines.join(roots, "group", "left").selectExpr("line", "first", "copies", "nvl(root, known) AS group")
+        keys = scratch.table(_run_keys(suspects, settings, scratch))
+        roots = with_roots(_merged_groups(keys, suspects.select("line", "group", "words"), settings, scratch))
+        merged = lines.join(roots.toDF("group", "root"), "group", "left")
+        merged = merged.selectExpr("line", "first", "copies", "nvl(root, known) AS group")
         return result.table(merged.where("group IS NOT NULL"))
 
 
-def _shared_runs(lines: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+def _merged_groups(keys: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
+    """Each group, as a ``node``, that reaches a smaller ``root`` through similar lines that share a ``key``.
+
+    Where a key has many groups, its lines first meet just one of them, which merges a crowd in linear time. Such rounds
+    go on while they merge a tenth of the key's groups. Only the lines that are then still apart are paired.
+    """
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, contents, "words_{}", settings).selectExpr("group_a AS node", "group_b AS root")
+
+    # Each key draws its own leader, from its smallest groups, so one odd line cannot hold a crowd up.
+    drawn = F.expr("min(struct(xxhash64(key, line) AS lot, line)) AS drawn")
+    summary = sql.named(leader="min(struct(size, drawn)).drawn.line", n="sum(size)", n_groups="count(*)")
+    roots, grouped, crowds = keys.selectExpr("group AS node", "group AS root").limit(0), keys, None
+    while True:
+        crowded = grouped if crowds is None else join_counted(grouped, crowds, "key", "n", "inner", BROADCAST_ITEMS)
+        sizes = crowded.groupBy("key", "group").agg(F.count("*").alias("size"), drawn).groupBy("key").agg(*summary)
+        if crowds is not None:
+            sizes = sizes.join(crowds.selectExpr("key", "n_groups AS before"), "key").where("n_groups <= 0.9 * before")
+        crowds = scratch.table(sizes.where(f"n_groups > {settings.max_paired}").drop("before"))
+        if crowds.isEmpty():
+            break
+        leaders = join_counted(grouped, crowds, "key", "n", "inner", BROADCAST_ITEMS).where("line = leader")
+        leaders = scratch.table(leaders.selectExpr("key", "n", "struct(line, group, sketch) AS x"))
+        led = join_counted(grouped, leaders, "key", "n", "inner", BROADCAST_ITEMS // _MASKS)
+        led = led.where(f"group != x.group AND {_may_be_similar('x.sketch', 'sketch', settings)}")
+        found = scratch.table(links(led.selectExpr("x.line AS x", "line AS y")))
+        if found.isEmpty():
+            break
+        roots = connected_components(roots.union(found), scratch)
+        grouped = keys.join(broadcast_if_few(roots, roots), F.expr("group = node"), "left")
+        grouped = grouped.selectExpr("key", "line", "nvl(root, group) AS group", "sketch")
+    return connected_components(roots.union(links(_pairs_across_groups(grouped, settings, scratch))), scratch)
+
+
+def _shared_runs(lines: DataFrame, settings: LineSettings, result: Scratch) -> DataFrame:
     """Each ``line`` that may link with another group, by which rare ``runs``, and whether by a ``common`` one.
 
     A line that may have ``k`` edits has ``k + 1`` segments of neighbouring words. A similar line that is no longer has
-    one of them unedited, as a run of words near the same place (Li, Deng, Wang and Feng, 2011).
+    one of them unedited, as a run of words near the same place (Li, Deng, Wang and Feng, 2011). A run is common if many
+    lines have it, also those of one group: a line near a crowd would meet each of its lines again at every run.
     """
 
     def width(length: str) -> str:
@@ -370,19 +404,25 @@ def _shared_runs(lines: DataFrame, settings: LineSettings, scratch: Scratch) ->
     shift = "(greatest(earliest, least(latest, at)) - at)"
     in_reach = f"length <= longer AND abs({shift}) + abs(longer - length - {shift}) <= {_allowed('longer', settings)}"
 
-    def meet(part: int) -> DataFrame:
+    def meet(part: int, scratch: Scratch) -> DataFrame:
         in_part = f"pmod(words[at] ^ shiftright(words[at + width - 1], 1), {_PASSES}) = {part}"
         # A crowd of variants shrinks to a few rows, so its runs are not held against each of its lines.
         held = hashed(segments.where(in_part)).groupBy("run", "group", "length").agg(F.min("at"), F.max("at"))
         held = held.toDF("segment", "holder", "longer", "earliest", "latest").hint("merge")
         meets = F.expr(f"run = segment AND group != holder AND {in_reach}")
-        return scratch.table(hashed(runs.where(in_part)).join(held, meets, "semi").select("run", "line", "group"))
-
-    met = reduce(DataFrame.union, map(meet, range(_PASSES)))
-    counts = met.groupBy("run").agg(*sql.named(n="count(*)", common=f"count(DISTINCT group) > {_SLICE_LINES}"))
-    holders = hashed(segments).select("run", "line").union(met.drop("group"))
-    holders = join_counted(holders, scratch.table(counts), "run", "n", "inner").groupBy("line")
-    return holders.agg(*sql.named(runs="collect_set(run) FILTER (WHERE NOT common)", common="bool_or(common)"))
+        return scratch.table(hashed(runs.where(in_part)).join(held, meets, "semi").select("run", "line"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("run").agg(F.count("*").alias("n"))
+
+    with Scratch(lines.sparkSession) as scratch:
+        met = reduce(DataFrame.union, (meet(part, scratch) for part in range(_PASSES)))
+        held = join_counted(hashed(segments), scratch.table(counted(met)), "run", "n", "inner")
+        holders = met.union(scratch.table(held.select("run", "line")))
+        common = scratch.table(counted(holders).where(f"n > {_SLICE_LINES}"))
+        holders = join_counted(holders, common, "run", "n").groupBy("line")
+        shared = sql.named(runs="collect_set(run) FILTER (WHERE n IS NULL)", common="count(n) > 0")
+        return result.table(holders.agg(*shared))
 
 
 def _run_keys(suspects: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cutsmith.llm import line_dedup
 from tests.support import session_setting
 
 
@@ -17,3 +18,16 @@ def large_corpus_plans(monkeypatch):
     limits = ("frames.BROADCAST_ITEMS", "line_dedup.BROADCAST_ITEMS", "decontamination._BROADCAST_WINDOWS")
     for limit in ("operators.joins.BROADCAST_KEYS", *(f"llm.{name}" for name in limits)):
         monkeypatch.setattr(f"cutsmith.{limit}", 1)
+
+
+@pytest.fixture
+def compared_lines(monkeypatch):
+    """A list that gets the number of pairs each time that lines are compared word by word."""
+    counts, verified = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.selectExpr("least(x, y)", "greatest(x, y)").distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return counts
