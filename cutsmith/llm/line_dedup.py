@@ -26,6 +26,8 @@ _AROUND_GAP = "substring_index(content, ' ', gap), substring_index(content, ' ',
 _WITHOUT_GAP = f"xxhash64(trim(concat_ws(' ', {_AROUND_GAP})))"
 # A letter of the scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
 _UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+# Text whose characters all come before those scripts.
+_ONLY_SPACED = r"^[\x00-\u0DFF]*\z"
 # Characters that need no normalising. They are spelled out, since Java tests a list of them faster than ranges.
 _PLAIN = " " + string.digits + string.ascii_lowercase + "".join(map(chr, range(ord("ß"), ord("ÿ") + 1)))
 # A bucket that its leader does not connect is searched in slices of about this many lines.
@@ -120,13 +122,16 @@ def _occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _normalised(lines: DataFrame) -> DataFrame:
-    """Reduce ``content`` to its words, one space apart. A line with only stops and commas skips the slower patterns."""
+    """Reduce ``content`` to its words, one space apart. A line skips each slow pattern that cannot change it."""
     content = F.col("content")
-    is_plain = content.rlike(rf"^[{_PLAIN}]*\z") & ~content.contains("  ")
-    spaced = F.regexp_replace(F.regexp_replace(content, _UNSPACED, " $0 "), r"\p{P}", "")
-    cleaned = F.when(is_plain, content).otherwise(F.regexp_replace(spaced, r"[ \t\r]+", " "))
-    lowered = lines.withColumn("content", F.expr("replace(replace(lower(content), '.'), ',')"))
-    return lowered.withColumn("content", F.trim(cleaned))
+    spaced = F.when(content.rlike(_ONLY_SPACED), content).otherwise(F.regexp_replace(content, _UNSPACED, " $0 "))
+    bare = F.regexp_replace(spaced, r"\p{P}", "")
+    for blank in "\t\r":
+        bare = F.replace(bare, F.lit(blank), F.lit(" "))
+    lines = lines.withColumn("content", F.expr("replace(replace(lower(content), '.'), ',')"))
+    lines = lines.withColumn("content", F.when(content.rlike(rf"^[{_PLAIN}]*\z"), content).otherwise(bare))
+    narrowed = F.when(content.contains("  "), F.regexp_replace(content, " +", " ")).otherwise(content)
+    return lines.withColumn("content", F.trim(narrowed))
 
 
 def _grouped_by_blocks(occurrences: DataFrame, docs: DataFrame, settings: LineSettings, result: Scratch) -> DataFrame:
@@ -243,19 +248,20 @@ def _roots(members: DataFrame, contents: DataFrame, settings: LineSettings, scra
 
 
 def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
-    """Rows of ``key``, ``line``, ``typicality`` and ``sketch``. Similar lines in a bucket with strays share a key.
+    """Rows of ``key``, ``line``, ``typicality``, ``stray`` and ``sketch``. Similar lines in a bucket share a key.
 
-    Where one edit is allowed, the key is its place. Otherwise the keys are the line's rarest words, counted per bucket,
-    which puts the phrase that crowds it last.
+    Only buckets with strays have keys. Where one edit is allowed, the key is its place. Otherwise the keys are the
+    line's rarest words, counted per bucket, which puts the phrase that crowds it last.
     """
     is_short = F.expr(f"{_allowed('max(length)', settings)} <= 1 AS is_short")
     buckets = crowds.groupBy("bucket").agg(is_short, F.count("*").alias("n"), F.bool_or("stray").alias("has_strays"))
     members = join_counted(crowds, scratch.table(buckets.where("has_strays")), "bucket", "n", "inner", _FREQUENT_KEYS)
-    listed = members.groupBy("line", "typicality").agg(F.expr("collect_list(struct(bucket, is_short)) AS buckets"))
+    listed = F.expr("collect_list(struct(bucket, is_short, stray)) AS buckets")
+    listed = members.groupBy("line", "typicality").agg(listed)
     lines = scratch.table(listed.join(contents.hint("merge"), "line"))
     lines = lines.repartition(shuffle_partitions(lines), "line").withColumn("words", F.split("content", " "))
     lines = lines.selectExpr("line", "typicality", "content", "words", "size(words) AS length", "inline(buckets)")
-    own = ("bucket", "line", "typicality", "length")
+    own = ("bucket", "line", "typicality", "stray", "length")
 
     gaps = f"IF(bucket = line, sequence(0, length), filter(sequence(0, length - 1), gap -> {_WITHOUT_GAP} = bucket))"
     unbounded = ("length AS n_shared", "length AS n_from_key", f"array_repeat(0L, {_MASKS}) AS masks")
@@ -263,7 +269,8 @@ def _narrow_keys(crowds: DataFrame, contents: DataFrame, settings: LineSettings,
 
     words = lines.where("NOT is_short").selectExpr(*own, "explode(words) AS word")
     by_word = _rarest_words(words.selectExpr(*own, "xxhash64(bucket, word) AS mark"), settings, scratch)
-    return by_word.unionByName(by_gap).selectExpr("xxhash64(bucket, mark) AS key", "line", "typicality", _SKETCH)
+    keys = by_word.unionByName(by_gap)
+    return keys.selectExpr("xxhash64(bucket, mark) AS key", "line", "typicality", "stray", _SKETCH)
 
 
 def _rarest_words(words: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
@@ -302,10 +309,13 @@ def _may_be_similar(a: str, b: str, settings: LineSettings) -> str:
 
 
 def _pairs_with_leaders(keys: DataFrame, settings: LineSettings, scratch: Scratch) -> DataFrame:
-    """The most typical line ``x`` of each narrow key, with every line ``y`` of that key that may be similar."""
-    leader = F.expr("max(struct(typicality, line, sketch)) AS leader")
-    leaders = scratch.table(keys.groupBy("key").agg(leader, F.count("*").alias("n")).where("n > 1"))
-    led = join_counted(keys, leaders, "key", "n", "inner", _FREQUENT_KEYS)
+    """The most typical line ``x`` of each narrow key, with every line ``y`` of that key that may be similar.
+
+    One of the two is a stray, since the others are linked through their bucket's leader.
+    """
+    summary = sql.named(leader="max(struct(typicality, line, stray, sketch))", n="count(*)", wanted="bool_or(stray)")
+    leaders = scratch.table(keys.groupBy("key").agg(*summary).where("n > 1 AND wanted"))
+    led = join_counted(keys, leaders, "key", "n", "inner", _FREQUENT_KEYS).where("stray OR leader.stray")
     led = led.where(f"line != leader.line AND {_may_be_similar('leader.sketch', 'sketch', settings)}")
     return led.selectExpr("leader.line AS x", "line AS y")
 
@@ -451,11 +461,22 @@ def _edits(a: Column, b: Column, limit: Column) -> Column:
     return let(F.array_distinct(a), lambda own: F.call_function("levenshtein", spell(a, own), spell(b, own), limit))
 
 
+def _without_equal_start(pair: Column) -> Column:
+    """Two different lists ``a`` and ``b`` from their first difference on, reversed. That keeps their edit distance."""
+    a, b = pair["a"], pair["b"]
+
+    def rest(start: Column) -> Column:
+        return record(a=F.reverse(F.slice(a, start, F.size(a))), b=F.reverse(F.slice(b, start, F.size(b))))
+
+    return let(F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int"), rest)
+
+
 def _is_similar(words_a: Column, words_b: Column, min_percent: int, stretch: int = 512) -> Column:
     """Whether two lists of words are similar enough.
 
     Each word that only one of them has needs an edit. Comparing them word by word, or stretch by stretch, can only
-    overstate their distance. All that takes linear time, and whole lines are compared only if it does not decide.
+    overstate their distance. All that takes linear time. Only if it does not decide are the lines compared in full,
+    from their first to their last difference.
     """
 
     def decide(pair: Column) -> Column:
@@ -467,11 +488,12 @@ def _is_similar(words_a: Column, words_b: Column, min_percent: int, stretch: int
             F.lit(0),
             lambda edits, at: edits + _edits(F.slice(a, at, stretch), F.slice(b, at, stretch), F.lit(stretch)),
         )
+        middle = let(_without_equal_start(pair), _without_equal_start)
         return (
             F.when(F.size(F.array_remove(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), True)) <= allowed, True)
             .when(F.size(F.array_except(a, b)) > allowed, False)
             .when((longest > stretch) & (at_most <= allowed), True)
-            .otherwise(_edits(a, b, allowed) >= 0)
+            .otherwise(let(middle, lambda rest: _edits(rest["a"], rest["b"], allowed)) >= 0)
         )
 
     return let(record(a=words_a, b=words_b), decide)

@@ -8,7 +8,7 @@ most five blocks, so by the pigeonhole principle lines with few changes agree in
 
 from pyspark.sql import DataFrame
 
-from cutsmith.functions.sql import let
+from cutsmith.functions.sql import array, let
 
 # A word of fewer bytes than this is likely to be common, and is a feature only together with the next word.
 LONG_WORD = 6
@@ -32,19 +32,31 @@ def with_blocks(lines: DataFrame, n_blocks: int) -> DataFrame:
     hashed = hashed.selectExpr(
         "*", f"IF(size(by_long) < {MANY_LONG_WORDS}, sort_array(array_distinct({all_words})), NULL) AS by_all"
     )
+    hashed = hashed.selectExpr("*", f"{_ranked('by_long')} AS long_ranks", f"{_ranked('by_all')} AS all_ranks")
     blocks = f"""array_union(
-        IF(size(by_long) >= {ENOUGH_LONG_WORDS}, {simhash_blocks("by_long", n_blocks)}, array()),
-        IF(by_all IS NOT NULL, {simhash_blocks("by_all", n_blocks * 3 // 2)}, array()))"""
-    return hashed.selectExpr("* EXCEPT (by_long, by_all)", f"{blocks} AS blocks")
+        IF(size(by_long) >= {ENOUGH_LONG_WORDS}, {simhash_blocks("by_long", n_blocks, "long_ranks")}, array()),
+        IF(by_all IS NOT NULL, {simhash_blocks("by_all", n_blocks * 3 // 2, "all_ranks")}, array()))"""
+    return hashed.selectExpr("* EXCEPT (by_long, by_all, long_ranks, all_ranks)", f"{blocks} AS blocks")
 
 
-def simhash_blocks(features: str, n_blocks: int) -> str:
+def simhash_blocks(features: str, n_blocks: int, ranks: str | None = None) -> str:
     """``n_blocks`` blocks of the SimHash of a column of rising hashes, or all of them if there are no more.
 
     Blocks are ranked by the lower half of their first voter, so similar lines choose alike among those that they share.
+    ``ranks`` names a column that holds this ranking, which is otherwise worked out for every block.
     """
-    ranked = f"sort_array(transform({features}, (voter, at) -> shiftleft(voter, 32) | at))"
-    # Items are picked by index, since Spark does not compile a slice or concat in a lambda, and boxes all their items.
-    chosen = f"transform(array_repeat(0, least(n, {n_blocks})), (unused, no) -> int(ranked[no] & {2**32 - 1}L))"
-    a, b, c = (f"{features}[{at}]" for at in ("at", "(at + 1) % n", "(at + 2) % n"))
-    return let(f"transform({chosen}, at -> ({a} & {b}) | ({c} & ({a} | {b})))", n=f"size({features})", ranked=ranked)
+
+    def block(rank: str) -> str:
+        at = f"({rank} & {2**32 - 1}L)"
+        a, b, c = f"{features}[{at}]", *(f"{features}[({at} + {step}) % size({features})]" for step in (1, 2))
+        return f"({a} & {b}) | ({c} & ({a} | {b}))"
+
+    ranks = ranks or _ranked(features)
+    # The blocks are spelled out, since Spark compiles nothing inside a lambda.
+    chosen = array(block(f"{ranks}[{no}]") for no in range(n_blocks))
+    return f"IF(size({features}) >= {n_blocks}, {chosen}, transform({ranks}, rank -> {block('rank')}))"
+
+
+def _ranked(features: str) -> str:
+    """The lower half of each feature followed by its position, in rising order."""
+    return f"sort_array(transform({features}, (voter, at) -> shiftleft(voter, 32) | at))"

@@ -7,8 +7,9 @@ from itertools import chain, combinations
 import regex
 
 from cutsmith.llm import queries
-from cutsmith.llm.line_dedup import LineSettings, _occurrences, drop_repeated_lines
+from cutsmith.llm.line_dedup import LineSettings, _is_similar, _normalised, _occurrences, drop_repeated_lines
 from cutsmith.llm.simhash import simhash_blocks
+from cutsmith.runtime import literal_table
 from tests.llm.support import documents, edited, levenshtein, prose, smallest_reachable, stored, twins_in_a_crowd, words
 from tests.support import rows_of
 
@@ -161,6 +162,31 @@ def test_twins_that_share_only_a_common_run_of_words_are_found(spark, monkeypatc
     assert [n for _, n in rows_of(result, "doc_id", "n_removed_lines")] == [0] * 20 + [1] * 21 + [0, 0, 0, 1]
 
 
+def test_a_stray_does_not_make_a_crowd_compare_its_lines_again(spark, compared_lines):
+    phrase, own = words(14, "phrase"), [f"a{at}" for at in range(14)]
+    lines = [[*phrase, *own[: no % 14], f"v{no}", *own[no % 14 + 1 :]] for no in range(200)]
+    lines += [phrase + own] * 2 + [phrase + [f"b{at}" for at in range(14)]]
+    result = drop_repeated_lines(documents(spark, *map(" ".join, lines)))
+    assert rows_of(result.where("text != ''"), "doc_id") == [(0,), (202,)]
+    assert sum(compared_lines) <= len(lines)
+
+
+def test_lines_with_equal_ends_are_judged_by_their_edit_distance(spark):
+    draw = random.Random(3)
+    parts = [[draw.choices("abc", k=draw.randint(0, most)) for most in (9, 5, 5, 9)] for _ in range(2000)]
+    pairs = [(no, start + a + end, start + b + end) for no, (start, a, b, end) in enumerate(parts) if start or end]
+    table = literal_table(spark, pairs, "no long, a array<string>, b array<string>")
+    found = rows_of(table.where(_is_similar(table["a"], table["b"], 80)), "no")
+    assert found == [(no,) for no, a, b in pairs if similar(a, b)]
+
+
+def test_each_kind_of_line_is_reduced_to_its_words(spark):
+    lines = ["One, two.", " one  two ", "One\t-\ttwo!\r", "Один — два", "a 中文, b", "\U0001d538 ; ไท"]
+    found = _normalised(literal_table(spark, enumerate(lines), "no long, content string"))
+    expected = [*["one two"] * 3, "один два", "a 中 文 b", "\U0001d538 ไ ท"]
+    assert rows_of(found, "no", "content") == list(enumerate(expected))
+
+
 def test_lines_without_spaces_match_fuzzily(spark):
     line = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 80)))
     docs = documents(spark, line, f"{line[:30]}改{line[31:]}。", line[::-1])
