@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from cutsmith.functions import sql
 from cutsmith.llm.components import connected_components, with_roots
-from cutsmith.llm.frames import BROADCAST_ITEMS, broadcast_if_few, join_fields, let, record, shuffle_partitions
+from cutsmith.llm.frames import BROADCAST_ITEMS, join_fields, let, record, shuffle_partitions
 from cutsmith.llm.scratch import Scratch, lasting_table
 from cutsmith.llm.simhash import with_blocks
-from cutsmith.operators.joins import join_counted
+from cutsmith.operators.joins import join_counted, join_sieved
 
 _PLACE = "struct(doc_id, text_hash, line_no)"
 _SKETCH = "struct(length, n_shared, n_from_key, masks) AS sketch"
@@ -36,6 +36,10 @@ _SLICE_LINES = 1000
 _MASKS = 8
 # Where rows are narrow and cheap to shuffle, only this many of the most frequent keys are broadcast.
 _FREQUENT_KEYS = 10_000
+# Elsewhere this many are. Spark's driver builds each such table, and a search needs a dozen of them one after another.
+_BROADCAST_KEYS = 150_000
+# The places of lines are listed for their documents in rows of about this many.
+_LISTED_LINES = 32
 # The exhaustive search shuffles its runs of words in this many parts, each of which frees the disk for the next.
 _PASSES = 5
 
@@ -82,25 +86,46 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
         firsts = grouped.groupBy("group").agg(F.min("first").alias("keeper"), F.sum("copies").alias("n"))
         keepers = join_counted(grouped, scratch.table(firsts.where("n > 1")), "group", "n", "inner", _FREQUENT_KEYS)
         keepers = scratch.table(keepers.select("line", "copies", "keeper"))
-        repeats = join_counted(occurrences, keepers, "line", "copies", "inner", BROADCAST_ITEMS)
+        repeats = join_sieved(occurrences, keepers, "line", "copies", _FREQUENT_KEYS)
         repeats = lasting_table(repeats.where("place != keeper").select("place.*").distinct())
 
-    removals = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("numbers"))
-    removals = broadcast_if_few(removals, repeats)
-    joined, removal = join_fields(docs, removals, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    removed = F.col(removal)["numbers"]
+    joined, removal = _with_line_numbers(docs, repeats)
+    removed = F.col(removal)
     remaining = let(
         F.split("text", "\n"),
         lambda old: F.transform(F.array_except(F.sequence(F.lit(0), F.size(old) - 1), removed), lambda n: old[n]),
     )
     return joined.withColumns(
         {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(remaining, "\n")),
+            "text": F.when(F.array_size(removed) > 0, F.array_join(remaining, "\n")).otherwise(F.col("text")),
             "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)),
         }
     ).drop(removal)
 
 
+def _with_line_numbers(docs: DataFrame, places: DataFrame) -> tuple[DataFrame, str]:
+    """Add the numbers of each document's lines among the written ``places``. Returns the join and that column's name.
+
+    A document with none gets null or an empty list. Several documents share a row of plain lists, in which a place
+    takes some twenty bytes, so that even many places are a small broadcast and no text has to move.
+    """
+    n_places = places.count()
+
+    def slot(text_hash: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", text_hash), F.lit(n_places // _LISTED_LINES + 1))
+
+    listed = places.groupBy(slot(F.col("text_hash")).alias("slot")).agg(F.expr(f"collect_list({_PLACE}) AS places"))
+    listed = listed.select("slot", "places.doc_id", "places.text_hash", "places.line_no")
+    listed = listed.hint("broadcast" if n_places <= BROADCAST_ITEMS else "merge")
+    joined, name = join_fields(docs, listed, slot=slot(F.xxhash64("text")))
+    ids, hashes, numbers = (F.col(name)[field] for field in ("doc_id", "text_hash", "line_no"))
+
+    def own(text_hash: Column) -> Column:
+        return F.filter(numbers, lambda _, at: (hashes[at] == text_hash) & ids[at].eqNullSafe(F.col("doc_id")))
+
+    return joined.withColumn(name, let(F.xxhash64("text"), own)), name
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``place``, hash ``line`` and normalised ``content`` of every line that has a letter or digit."""
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
@@ -156,7 +181,7 @@ def _lines_that_meet(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
     wanted = f"mixed OR n > {_SLICE_LINES} OR least = bucket AND n > 1"
     sizes = scratch.table(spread.groupBy("bucket").agg(*summary).where(wanted).drop("least"))
     return (
-        join_counted(spread, sizes, "bucket", "n", "inner", BROADCAST_ITEMS)
+        join_sieved(spread, sizes, "bucket", "n", _FREQUENT_KEYS)
         .groupBy("line", "length")
         .agg(
             F.min("place").alias("first"),
@@ -169,13 +194,10 @@ def _lines_that_meet(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _with_words(lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``line`` and its normalised ``content``, read again from its first occurrence."""
-    listed = F.expr("collect_list(struct(first.line_no, line)) AS lines")
-    wanted = broadcast_if_few(lines.groupBy("first.doc_id", "first.text_hash").agg(listed), lines)
-    keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    joined, own = join_fields(docs.select("doc_id", "text"), wanted, **keys)
-    split = joined.where(F.col(own).isNotNull()).select(f"{own}.lines", F.split("text", "\n").alias("old"))
-    found = split.selectExpr("inline(lines)", "old").selectExpr("line", "old[line_no] AS content")
-    contents = scratch.table(_normalised(found))
+    joined, numbers = _with_line_numbers(docs.select("doc_id", "text"), lines.select("first.*"))
+    wanted = let(F.split("text", "\n"), lambda old: F.transform(numbers, lambda no: old[no]))
+    found = joined.select(F.explode(F.when(F.array_size(numbers) > 0, wanted)).alias("content"))
+    contents = scratch.table(_normalised(found).selectExpr("xxhash64(content) AS line", "content"))
     # Only a document that is listed twice gives a line twice.
     return contents if contents.count() == lines.count() else scratch.table(contents.distinct())
 
@@ -288,7 +310,7 @@ def _rarest_words(words: DataFrame, settings: LineSettings, scratch: Scratch) ->
     masks = sql.array(f"bit_or(IF(pmod(mark div 64, {_MASKS}) = {no}, {bit}, 0L))" for no in range(_MASKS))
     rarest = "array_distinct(slice(marks, 1, greatest(n_keys, 0)))"
     return (
-        join_counted(words, counts, "mark", "n", "inner", BROADCAST_ITEMS)
+        join_counted(words, counts, "mark", "n", "inner", _BROADCAST_KEYS)
         .groupBy(*own)
         .agg(F.expr("sort_array(collect_list(struct(n, mark))).mark AS marks"), F.expr(f"{masks} AS masks"))
         .selectExpr("*", f"size(marks) - length + {_allowed('length', settings)} + 1 AS n_keys")
@@ -328,7 +350,7 @@ def _pairs_across_groups(grouped: DataFrame, settings: LineSettings, scratch: Sc
     host = F.expr("max_by(group, struct(count, group)) AS host")
     hosts = grouped.groupBy("key", "group").count().groupBy("key")
     hosts = hosts.agg(host, F.sum("count").alias("n"), F.count("*").alias("n_groups")).where("n_groups > 1")
-    apart = join_counted(grouped, scratch.table(hosts), "key", "n", "inner", BROADCAST_ITEMS)
+    apart = scratch.table(join_sieved(grouped, scratch.table(hosts), "key", "n", _FREQUENT_KEYS))
     apart = apart.withColumn("n_slices", F.expr(f"ceil(n / {_SLICE_LINES})"))
     guests = apart.where("group != host").selectExpr(
         "key", "explode(sequence(0, n_slices - 1)) AS slice", "line AS x", "group AS guest", "sketch AS guest_sketch"
@@ -345,9 +367,12 @@ def _completed(grouped: DataFrame, docs: DataFrame, settings: LineSettings, resu
         hashed = _lines(docs).withColumn("words", F.expr("transform(split(content, ' '), word -> xxhash64(word))"))
         lines = hashed.groupBy("line").agg(*sql.named(first="min(place)", copies="count(*)", words="first(words)"))
         lines = lines.join(grouped.selectExpr("line", "group AS known").hint("merge"), "line", "left")
-        lines = scratch.table(lines.selectExpr("*", "nvl(known, line) AS group", "size(words) AS length"))
+        # The words of all lines are as large as the corpus, so they leave the disk before any lines are paired.
+        with Scratch(docs.sparkSession) as wide:
+            lines = wide.table(lines.selectExpr("*", "nvl(known, line) AS group", "size(words) AS length"))
+            suspects = scratch.table(lines.join(_shared_runs(lines, settings, wide).hint("merge"), "line"))
+            lines = scratch.table(lines.drop("words", "length"))
 
-        suspects = scratch.table(lines.join(_shared_runs(lines, settings, scratch).hint("merge"), "line"))
         keys = scratch.table(_run_keys(suspects, settings, scratch))
         roots = with_roots(_merged_groups(keys, suspects.select("line", "group", "words"), settings, scratch))
         merged = lines.join(roots.toDF("group", "root"), "group", "left")
@@ -370,22 +395,23 @@ def _merged_groups(keys: DataFrame, contents: DataFrame, settings: LineSettings,
     summary = sql.named(leader="min(struct(size, drawn)).drawn.line", n="sum(size)", n_groups="count(*)")
     roots, grouped, crowds = keys.selectExpr("group AS node", "group AS root").limit(0), keys, None
     while True:
-        crowded = grouped if crowds is None else join_counted(grouped, crowds, "key", "n", "inner", BROADCAST_ITEMS)
+        crowded = grouped if crowds is None else join_sieved(grouped, crowds, "key", "n", _BROADCAST_KEYS)
         sizes = crowded.groupBy("key", "group").agg(F.count("*").alias("size"), drawn).groupBy("key").agg(*summary)
         if crowds is not None:
             sizes = sizes.join(crowds.selectExpr("key", "n_groups AS before"), "key").where("n_groups <= 0.9 * before")
         crowds = scratch.table(sizes.where(f"n_groups > {settings.max_paired}").drop("before"))
         if crowds.isEmpty():
             break
-        leaders = join_counted(grouped, crowds, "key", "n", "inner", BROADCAST_ITEMS).where("line = leader")
+        leaders = join_sieved(grouped, crowds, "key", "n", _BROADCAST_KEYS).where("line = leader")
         leaders = scratch.table(leaders.selectExpr("key", "n", "struct(line, group, sketch) AS x"))
-        led = join_counted(grouped, leaders, "key", "n", "inner", BROADCAST_ITEMS // _MASKS)
+        led = join_sieved(grouped, leaders, "key", "n", _BROADCAST_KEYS // 4 + 1)
         led = led.where(f"group != x.group AND {_may_be_similar('x.sketch', 'sketch', settings)}")
         found = scratch.table(links(led.selectExpr("x.line AS x", "line AS y")))
         if found.isEmpty():
             break
         roots = connected_components(roots.union(found), scratch)
-        grouped = keys.join(broadcast_if_few(roots, roots), F.expr("group = node"), "left")
+        method = "broadcast" if roots.count() <= _BROADCAST_KEYS else "merge"
+        grouped = keys.join(roots.hint(method), F.expr("group = node"), "left")
         grouped = grouped.selectExpr("key", "line", "nvl(root, group) AS group", "sketch")
     return connected_components(roots.union(links(_pairs_across_groups(grouped, settings, scratch))), scratch)
 
@@ -427,10 +453,10 @@ def _shared_runs(lines: DataFrame, settings: LineSettings, result: Scratch) -> D
 
     with Scratch(lines.sparkSession) as scratch:
         met = reduce(DataFrame.union, (meet(part, scratch) for part in range(_PASSES)))
-        held = join_counted(hashed(segments), scratch.table(counted(met)), "run", "n", "inner")
+        held = join_sieved(hashed(segments), scratch.table(counted(met)), "run", "n", _BROADCAST_KEYS)
         holders = met.union(scratch.table(held.select("run", "line")))
         common = scratch.table(counted(holders).where(f"n > {_SLICE_LINES}"))
-        holders = join_counted(holders, common, "run", "n").groupBy("line")
+        holders = join_counted(holders, common, "run", "n", "left", _BROADCAST_KEYS).groupBy("line")
         shared = sql.named(runs="collect_set(run) FILTER (WHERE n IS NULL)", common="count(n) > 0")
         return result.table(holders.agg(*shared))
 

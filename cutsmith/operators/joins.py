@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # At most this many rows of a few numbers are broadcast, which takes some tens of megabytes.
 BROADCAST_KEYS = 400_000
+# A sieve has at most this many rows of this many masks, which takes about five megabytes however many keys it holds.
+_SIEVE_SLOTS, _SIEVE_MASKS = 1 << 16, 4
 
 
 def join_counted(
@@ -23,3 +25,23 @@ def join_counted(
     frequent = counted.where(is_frequent).hint("broadcast")
     others = rows.join(frequent, key, "anti").join(counted.where(~is_frequent), key, how)
     return rows.join(frequent, key).unionByName(others)
+
+
+def join_sieved(rows: DataFrame, counted: DataFrame, key: str, count: str, most_keys: int) -> DataFrame:
+    """An inner ``join_counted`` for ``rows`` of which many have no partner. Those are dropped before the shuffle."""
+    candidates = rows if counted.count() <= most_keys else _sieved(rows, counted, key)
+    return join_counted(candidates, counted, key, count, "inner", most_keys)
+
+
+def _sieved(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is ``listed``, and some others, by a Bloom filter that is a small table of bit masks.
+
+    It lets through two in a thousand others at a million keys, and a third at six million.
+    """
+    slot = F.expr(f"xxhash64({key}) & {_SIEVE_SLOTS - 1}")
+    shifts = {f"sieve_mask_{no}": 32 + 6 * no for no in range(_SIEVE_MASKS)}
+    bits = {mask: f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for mask, shift in shifts.items()}
+    masks = (F.expr(f"bit_or({bit}) AS {mask}") for mask, bit in bits.items())
+    sieve = listed.groupBy(slot.alias("sieve_slot")).agg(*masks)
+    passes = F.expr(" AND ".join(f"({mask} & {bit}) != 0" for mask, bit in bits.items()))
+    return rows.join(sieve.hint("broadcast"), (slot == F.col("sieve_slot")) & passes).drop(*sieve.columns)

@@ -16,6 +16,7 @@ def few_partitions(spark):
 def large_corpus_plans(monkeypatch):
     """Make the operators join as they do when their findings are too many to broadcast."""
     limits = ("frames.BROADCAST_ITEMS", "line_dedup.BROADCAST_ITEMS", "decontamination._BROADCAST_WINDOWS")
+    limits += ("line_dedup._BROADCAST_KEYS", "line_dedup._FREQUENT_KEYS")
     for limit in ("operators.joins.BROADCAST_KEYS", *(f"llm.{name}" for name in limits)):
         monkeypatch.setattr(f"cutsmith.{limit}", 1)
 

@@ -9,6 +9,7 @@ import regex
 from cutsmith.llm import queries
 from cutsmith.llm.line_dedup import LineSettings, _is_similar, _normalised, _occurrences, drop_repeated_lines
 from cutsmith.llm.simhash import simhash_blocks
+from cutsmith.operators.joins import _sieved, join_sieved
 from cutsmith.runtime import literal_table
 from tests.llm.support import documents, edited, levenshtein, prose, smallest_reachable, stored, twins_in_a_crowd, words
 from tests.support import rows_of
@@ -193,6 +194,14 @@ def test_lines_without_spaces_match_fuzzily(spark):
     assert rows_of(drop_repeated_lines(docs), "doc_id", "n_removed_lines") == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_a_sieve_drops_most_rows_without_a_partner_and_changes_no_join(spark):
+    rows = spark.range(300_000).selectExpr("id", "CASE WHEN id > 9 THEN id WHEN id > 0 THEN 0 END AS key")
+    counted = rows.where("key % 3 = 0").groupBy("key").count()
+    joined, expected = join_sieved(rows, counted, "key", "count", 50_000), rows.join(counted, "key")
+    assert joined.columns == expected.columns and rows_of(joined) == rows_of(expected)
+    assert _sieved(rows, counted, "key").count() < 1.01 * expected.count()
+
+
 def test_odd_rows(spark):
     long = prose(60_000, 1)
     rows = [(1, None), (2, ""), (3, "One, two!\n\n---\none   TWO\nlast"), (4, "---\nLast."), (None, "Nameless")]
